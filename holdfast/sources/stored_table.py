@@ -1,0 +1,156 @@
+"""Job output that can be rewritten safely on a plain file system."""
+
+import json
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from holdfast.sources import files
+from holdfast.sources.formats import read_files, write_files
+
+_PARTITION = "stored_partition"
+_WHOLE = "all"
+
+
+class StoredTable:
+    """A table whose every change appears at once or not at all.
+
+    Spark writes each change to a new folder under ``data/``. A small numbered file under
+    ``versions/`` then lists the folders that make up the table. A job that stops halfway has
+    changed nothing, a table can be rewritten from itself, and no file is ever overwritten or
+    removed. One job at a time may write to a table.
+
+    Args:
+        spark: The session.
+        path: The table's folder.
+        partition: An expression with few values, such as a date. A change only reads and writes
+            the partitions that it touches. Partitions are named by their value as text.
+        file_format: ``parquet``, ``csv`` or ``json``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition: Column | None = None,
+        file_format: str = "parquet",
+    ) -> None:
+        self._spark = spark
+        self._path = path
+        self._partition = None if partition is None else _partition_name(partition)
+        self._format = file_format
+
+    def exists(self) -> bool:
+        """Whether anything was ever written."""
+        return bool(self._versions())
+
+    def notes(self) -> dict:
+        """The facts that writers stored along with their changes."""
+        return self._current()["notes"]
+
+    def folders(self, partitions: Iterable | None = None) -> list[str]:
+        """The folders that hold the current rows of the table, or of some partitions."""
+        return self._folders(self._current(), partitions)
+
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """The current rows of the table, or of some partitions."""
+        current = self._current()
+        if current["schema"] is None:
+            raise FileNotFoundError(f"No table has been written to {self._path}")
+        schema = StructType.fromJson(current["schema"])
+        return read_files(self._spark, self._folders(current, partitions), schema, self._format)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` fall into."""
+        if self._partition is None:
+            return [_WHOLE]
+        return sorted(row[0] for row in rows.select(self._partition).distinct().collect())
+
+    def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+        """Add rows."""
+        self._commit(rows, dropped=(), notes=notes)
+
+    def replace(
+        self, rows: DataFrame, partitions: Iterable | None = None, notes: Mapping | None = None
+    ) -> None:
+        """Put ``rows`` in the place of the whole table, or of some partitions."""
+        self._commit(rows, dropped=partitions, notes=notes)
+
+    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """One row for each key that is not stored yet. Equal keys must share a partition."""
+        distinct = rows.dropDuplicates(list(key))
+        if not self.exists():
+            return distinct
+        stored = self.read(self.partitions_of(rows))
+        return distinct.join(stored, list(key), "left_anti").select(rows.columns)
+
+    def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Append the ``unseen`` rows, so that inserting the same rows again adds nothing."""
+        self.append(self.unseen(rows, key))
+
+    def upsert(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the partitions that ``rows`` touch as ``resolve(stored and new rows)``."""
+        if not self.exists():
+            self.replace(resolve(rows))
+            return
+        touched = self.partitions_of(rows)
+        self.replace(resolve(self.read(touched).unionByName(rows)), touched)
+
+    def _versions(self) -> list[str]:
+        return files.list_names(self._spark, files.join(self._path, "versions"))
+
+    def _current(self) -> dict:
+        versions = self._versions()
+        if not versions:
+            return {"version": 0, "schema": None, "partitions": {}, "notes": {}}
+        latest = files.join(self._path, "versions", versions[-1])
+        return json.loads(files.read_bytes(self._spark, latest))
+
+    def _folders(self, current: dict, partitions: Iterable | None) -> list[str]:
+        stored = current["partitions"]
+        names = stored if partitions is None else {str(name) for name in partitions}
+        return [
+            files.join(self._path, folder)
+            for name in sorted(names)
+            for folder in stored.get(name, ())
+        ]
+
+    def _commit(self, rows: DataFrame, dropped: Iterable | None, notes: Mapping | None) -> None:
+        current = self._current()
+        partitions = {} if dropped is None else current["partitions"]
+        for name in dropped or ():
+            partitions.pop(str(name), None)
+        for name, folder in self._write(rows).items():
+            partitions.setdefault(name, []).append(folder)
+        version = current["version"] + 1
+        listing = {
+            "version": version,
+            "schema": rows.schema.jsonValue(),
+            "partitions": partitions,
+            "notes": {**current["notes"], **(notes or {})},
+        }
+        path = files.join(self._path, "versions", f"{version:010d}.json")
+        files.write_bytes(self._spark, path, json.dumps(listing).encode())
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows to a new folder and tell where each partition went."""
+        folder = files.join("data", uuid.uuid4().hex)
+        path = files.join(self._path, folder)
+        if self._partition is None:
+            write_files(rows, path, self._format)
+            return {_WHOLE: folder}
+        # Rebalancing gathers a small partition in one file and splits a large one among tasks.
+        placed = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+        write_files(placed, path, self._format, [_PARTITION])
+        return {
+            unquote(name.removeprefix(f"{_PARTITION}=")): files.join(folder, name)
+            for name in files.list_names(self._spark, path)
+        }
+
+
+def _partition_name(partition: Column) -> Column:
+    return F.coalesce(F.nullif(partition.cast("string"), F.lit("")), F.lit("None"))
