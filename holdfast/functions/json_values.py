@@ -9,7 +9,7 @@ variants refuse repeated names and forget their order. Two additions close these
   reaches that element if the document is exactly one value.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,36 +17,37 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from holdfast.functions.numbers import parse_number
 
-_MARK = "$"
-_STRING = r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
+_MARK = " "
 _WHITE_SPACE = " \t\n\r"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Once escaped backslashes and quotes are spelled as code points, every quote opens or closes a
+# string. The mark is a space, which means nothing after a closing quote.
+_MARKING = {"\\\\": "\\u005c", '\\"': "\\u0022", '"': '"' + _MARK}
+
 
 def parse_document(text: Column) -> Column:
     """Parse text into ``struct<is_array, tokens>``; null unless it is one standard JSON value.
 
     ``tokens`` holds the elements of an array, or else the value itself.
     """
-    marked = F.btrim(F.regexp_replace(text, _STRING, f'"\\{_MARK}$1'), F.lit(_WHITE_SPACE))
+    marked = text
+    for old, new in _MARKING.items():
+        marked = F.replace(marked, F.lit(old), F.lit(new))
+    is_array = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("[")
+    as_array = F.when(is_array, marked).otherwise(F.concat(F.lit("["), marked, F.lit("]")))
     sentinel = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), as_array, F.lit(",["), sentinel, F.lit("]]"))
 
-    def parse(document: Column) -> Column:
-        is_array = document.startswith("[") & document.endswith("]")
-        inside = F.btrim(F.substr(document, F.lit(2), F.length(document) - 2), F.lit(_WHITE_SPACE))
-        items = F.when(is_array, F.nullif(inside, F.lit(""))).otherwise(document)
-        wrapped = F.concat(F.lit("["), F.concat_ws(",", items, sentinel), F.lit("]"))
-
-        def unwrap(tokens: Column) -> Column:
-            n_values = F.array_size(tokens) - 1
-            return F.when(
-                (F.get(tokens, n_values) == sentinel) & (is_array | (n_values == 1)),
-                F.struct(is_array.alias("is_array"), F.slice(tokens, 1, n_values).alias("tokens")),
-            )
-
-        return _evaluated_once(F.from_json(wrapped, "array<string>", _STANDARD_JSON), unwrap)
+    def unwrap(parsed: Column) -> Column:
+        tokens = F.get(parsed, 0)
+        is_whole = F.get(parsed, 1) == F.array(sentinel)
+        is_one_value = is_whole & (is_array | (F.array_size(tokens) == 1))
+        return F.when(is_one_value, F.struct(is_array.alias("is_array"), tokens.alias("tokens")))
 
-    return _evaluated_once(marked, parse)
+    # As a lambda variable, the parse is evaluated once however often it is used.
+    parsed = F.from_json(wrapped, "array<array<string>>", _STANDARD_JSON)
+    return F.transform(F.array(parsed), unwrap)[0]
 
 
 def is_object(token: Column) -> Column:
@@ -93,8 +94,3 @@ def as_number_or_numeric_text(token: Column) -> Column:
 def as_boolean_number(token: Column) -> Column:
     """1 for true and 0 for false; null for any other value."""
     return F.when(token == "true", 1.0).when(token == "false", 0.0)
-
-
-def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Bind ``value`` to a lambda variable, so that it is computed once however often it is used."""
-    return F.get(F.transform(F.array(value), use), 0)

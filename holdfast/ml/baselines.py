@@ -108,8 +108,10 @@ class LogisticModel(Stage, Model):
     intercept = param("intercept", "the logit of a row of zeros")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        terms = F.zip_with(FEATURES, F.lit(self.getOrDefault(self.coefficients)), lambda x, w: x * w)
-        logit = F.aggregate(terms, F.lit(self.getOrDefault(self.intercept)), lambda a, b: a + b)
+        coefficients = np.array(self.getOrDefault(self.coefficients))
+        terms = F.zip_with(FEATURES, F.lit(coefficients), lambda x, weight: x * weight)
+        total = F.aggregate(terms, F.lit(self.getOrDefault(self.intercept)), lambda a, b: a + b)
+        logit = F.when(F.array_size(FEATURES) == len(coefficients), total)
         return dataset.withColumn("logit", logit).withColumn("score", sigmoid(F.col("logit")))
 
 

@@ -7,13 +7,11 @@ MLlib's own stages would give other numbers: its scaler divides by the sample de
 constant columns, and its one-hot encoder drops the last category, not the first.
 """
 
-import math
 from typing import ClassVar
 
+import numpy as np
 from pyspark.ml import Estimator, Model, Pipeline, Transformer
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol, HasOutputCols
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -129,28 +127,29 @@ class ArrayScaler(Stage, Estimator, HasInputCol, HasOutputCol):
     """Learns the population deviation of each entry of an array that holds no nulls."""
 
     def _fit(self, dataset: DataFrame) -> "ArrayScalerModel":
-        if dataset.isEmpty():
+        # An inner explode would make the optimizer add a filter that builds each array again.
+        entries = dataset.select(F.posexplode_outer(self.getInputCol()))
+        deviations = sorted(entries.groupBy("pos").agg(F.stddev_pop("col")).collect())
+        if not deviations:
             raise ValueError("There are no rows to fit the scaler on")
-        moments = Summarizer.metrics("variance", "count").summary(
-            array_to_vector(F.col(self.getInputCol()))
-        )
-        variances, n = dataset.select(moments).first()[0]
         return ArrayScalerModel(
             inputCol=self.getInputCol(),
             outputCol=self.getOutputCol(),
-            deviations=[math.sqrt(variance * (n - 1) / n) or 1.0 for variance in variances],
+            deviations=[deviation or 1.0 for _, deviation in deviations],
         )
 
 
 class ArrayScalerModel(Stage, Model, HasInputCol, HasOutputCol):
-    """Brings each entry of an array to unit variance without centring it."""
+    """Brings each entry to unit variance without centring; an array of another length is null."""
 
     deviations = param("deviations", "the divisor of each entry")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        deviations = F.lit(self.getOrDefault(self.deviations))
-        scaled = F.zip_with(self.getInputCol(), deviations, lambda x, deviation: x / deviation)
-        return dataset.withColumn(self.getOutputCol(), scaled)
+        entries, deviations = self.getInputCol(), self.getOrDefault(self.deviations)
+        scaled = F.zip_with(entries, F.lit(np.array(deviations)), lambda x, divisor: x / divisor)
+        # Using the input twice also keeps it a compiled step of its own, outside the lambda.
+        checked = F.when(F.array_size(entries) == len(deviations), scaled)
+        return dataset.withColumn(self.getOutputCol(), checked)
 
 
 class ArrayAssembler(Stage, Transformer, HasInputCols, HasOutputCol):

@@ -2,18 +2,16 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 from typing import Self
 
 import numpy as np
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.ml.features import FEATURES, InputTable
 from holdfast.ml.network import NetworkModel
-from holdfast.runtime import concurrently
+from holdfast.ml.saving import has_stages, load_stages, save_stages
 from holdfast.sources import files
 
 PREPROCESSING = "preprocessing"
@@ -86,10 +84,8 @@ class ModelStore:
         """Save named stages as a new package and return its version."""
         version = max(self.versions(), default=0) + 1
         draft = files.draft_path(self._package(version))
-        concurrently(
-            self._spark,
-            *[partial(stage.save, files.join(draft, name)) for name, stage in pieces.items()],
-        )
+        for name, stage in pieces.items():
+            save_stages(self._spark, stage, files.join(draft, name))
         files.publish(self._spark, draft, self._package(version))
         return version
 
@@ -102,9 +98,9 @@ class ModelStore:
         """One stage of a package, by default of the newest."""
         package = self._package(version or self._newest())
         path = files.join(package, name)
-        if not files.exists(self._spark, path):
+        if not has_stages(self._spark, path):
             raise ModelUnavailableError(f"Model is not available: {package} lacks its {name}")
-        return DefaultParamsReader.loadParamsInstance(path, self._spark)
+        return load_stages(self._spark, path)
 
     def _newest(self) -> int:
         versions = self.versions()

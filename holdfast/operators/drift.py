@@ -8,6 +8,7 @@ tells how much it matters.
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from holdfast.functions.numbers import without_noise
 from holdfast.functions.periods import day_of, month_of, week_of
 from holdfast.functions.statistics import chi_square_p_value, ks_p_value
 from holdfast.operators.ordering import running_totals
-from holdfast.operators.records import feature_values
+from holdfast.operators.records import feature_values, per_feature
 
 # What is watched every week, and the limits of the monitoring plan.
 NUMERIC_FEATURES = ("tenure", "monthlycharges", "totalcharges")
@@ -60,12 +61,14 @@ def estimate_kolmogorov_smirnov(
     sketch's rank error each use a tenth of ``error`` per side, which leaves a wide margin.
     """
     size = round(5 / error)
-    grid = F.split(F.lit(",".join(str((i + 0.5) / size) for i in range(size))), ",")
-    quantiles = F.percentile_approx("value", grid.cast("array<double>"), round(10 / error))
+    grid = F.lit(np.linspace(0.5, size - 0.5, size) / size)
 
     def sketches(rows: DataFrame, by: list[str], side: str) -> DataFrame:
-        grouped = feature_values(rows, features, by).groupBy(*by, "feature")
-        return grouped.agg(F.count("value").alias(f"n_{side}"), quantiles.alias(side))
+        def sketch(name: str) -> dict[str, Column]:
+            quantiles = F.percentile_approx(F.col(name).cast("double"), grid, round(10 / error))
+            return {f"n_{side}": F.count(name), side: quantiles}
+
+        return per_feature(rows, features, by, sketch)
 
     pairs = sketches(current, [period], "current").join(
         sketches(baseline, [], "baseline"), "feature", "left"
@@ -257,7 +260,7 @@ def _largest_lead(first: Column, second: Column) -> Column:
         # The lead only counts once all elements of a tie have been passed.
         passed = F.when(item["value"] > state["value"], F.abs(state["lead"]))
         return F.struct(
-            item["value"].cast("double").alias("value"),
+            item["value"].alias("value"),
             (state["lead"] + item["step"]).alias("lead"),
             F.greatest(state["most"], passed).alias("most"),
         )

@@ -49,7 +49,9 @@ def running_totals(
             totals[f"{name}_before"] = through - F.sum(name).over(tied)
             totals[f"{name}_through"] = through
             totals[f"{name}_total"] = F.max(f"{name}_total").over(along)
-    return combined.withColumns(totals).where(_IS_ROW).drop(_RANGE, _IS_ROW)
+    # Hashing a few range numbers would give some tasks several ranges and others none.
+    placed = combined.repartitionById(max(ranged.rdd.getNumPartitions(), 1), _RANGE)
+    return placed.withColumns(totals).where(_IS_ROW).drop(_RANGE, _IS_ROW)
 
 
 def _openers(ranged: DataFrame, scope: Sequence[str], counts: Sequence[str]) -> DataFrame:

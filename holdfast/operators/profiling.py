@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.operators.cleaning import is_complete, is_unparseable
 from holdfast.operators.joins import join_summary
 from holdfast.operators.ordering import exact_quantiles
-from holdfast.operators.records import feature_values
+from holdfast.operators.records import feature_values, per_feature
 from holdfast.runtime import small_frame
 from holdfast.spec import TELECOM, FeatureSpec
 
@@ -25,37 +25,27 @@ def preview(rows: DataFrame, key: str, n: int = 5) -> DataFrame:
 
 def profile_columns(rows: DataFrame, spec: FeatureSpec = TELECOM) -> DataFrame:
     """Role, type and null count of every column but the row key."""
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(ordinal).alias("ordinal"),
-            F.lit(spec.role_of(name)).cast("string").alias("role"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("n_rows"),
-            F.count(name).alias("n_non_null"),
-        )
-        for ordinal, (name, data_type) in enumerate(rows.drop(spec.row_key).dtypes, 1)
-    ]
-    counted = rows.agg(F.inline(F.array(*profiles)))
-    return counted.withColumn("n_null", F.col("n_rows") - F.col("n_non_null"))
+    types = dict(rows.drop(spec.row_key).dtypes)
+    columns = list(types)
+
+    def profile(name: str) -> dict[str, Column]:
+        return {
+            "ordinal": F.lit(columns.index(name) + 1),
+            "role": F.lit(spec.role_of(name)).cast("string"),
+            "data_type": F.lit(types[name]),
+            "n_rows": F.count("*"),
+            "n_non_null": F.count(name),
+            "n_null": F.count("*") - F.count(name),
+        }
+
+    return per_feature(rows, columns, [], profile).withColumnRenamed("feature", "column_name")
 
 
 def describe_numeric(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each feature."""
-    moments = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count(name).alias("n"),
-            F.avg(name).alias("mean"),
-            F.stddev_samp(name).alias("std"),
-            F.min(name).cast("double").alias("minimum"),
-            F.max(name).cast("double").alias("maximum"),
-        )
-        for name in features
-    ]
     quartiles = exact_quantiles(feature_values(rows, features), ["feature"], "value", QUARTILES)
     return (
-        rows.agg(F.inline(F.array(*moments)))
+        per_feature(rows, features, [], lambda name: {**_basics(name), "std": F.stddev_samp(name)})
         .join(quartiles.drop("n"), "feature", "left")
         .select("feature", "n", "mean", "std", "minimum", *QUARTILES, "maximum")
     )
@@ -69,19 +59,15 @@ def sketch_numeric(
     It takes one pass and shuffles only the sketches. The rank of a quartile is off by at most
     ``rank_error`` times the count.
     """
-    value = F.col("value").cast("double")
-    sketch = F.percentile_approx(value, list(QUARTILES.values()), round(1 / rank_error))
+
+    def sketch(name: str) -> dict[str, Column]:
+        quartiles = F.percentile_approx(name, list(QUARTILES.values()), round(1 / rank_error))
+        return {**_basics(name), **{q: quartiles[i].cast("double") for i, q in enumerate(QUARTILES)}}
+
     return (
-        feature_values(rows, features, by)
-        .where(value.isNotNull())
-        .groupBy(*by, "feature")
-        .agg(
-            F.count("*").alias("n"),
-            F.avg(value).alias("mean"),
-            F.min(value).alias("minimum"),
-            *[sketch[index].alias(name) for index, name in enumerate(QUARTILES)],
-            F.max(value).alias("maximum"),
-        )
+        per_feature(rows, features, by, sketch)
+        .where(F.col("n") > 0)
+        .select(*by, "feature", "n", "mean", "minimum", *QUARTILES, "maximum")
     )
 
 
@@ -112,19 +98,16 @@ def sketch_distinct(rows: DataFrame, columns: Sequence[str], period: Column) ->
     The estimates have a standard error below 1%. The periods' sketches are merged for the total,
     so the table is read once.
     """
-    # Hashing gives all columns one type, and makes the sketch count empty text too.
-    hashed = rows.select(
-        period.alias("period"),
-        *[F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in columns],
-    )
-    sketches = (
-        feature_values(hashed, columns, ["period"])
-        .groupBy("period", F.col("feature").alias("column_name"))
-        .agg(F.count("value").alias("n"), F.hll_sketch_agg("value", _SKETCH_BITS).alias("sketch"))
-    )
+
+    def sketch(name: str) -> dict[str, Column]:
+        # Hashing makes the sketch accept any type, and count empty text too.
+        value = F.when(F.isnotnull(name), F.xxhash64(name))
+        return {"n": F.count(name), "sketch": F.hll_sketch_agg(value, _SKETCH_BITS)}
+
     return (
-        sketches.withColumn("period", F.explode(F.array("period", F.lit("all"))))
-        .groupBy("period", "column_name")
+        per_feature(rows, columns, [period.alias("period")], sketch)
+        .withColumn("period", F.explode(F.array("period", F.lit("all"))))
+        .groupBy("period", F.col("feature").alias("column_name"))
         .agg(
             F.sum("n").alias("n"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct"),
@@ -223,5 +206,14 @@ def box_stats(
     )
 
 
+def _basics(column: str) -> dict[str, Column]:
+    return {
+        "n": F.count(column),
+        "mean": F.avg(column),
+        "minimum": F.min(column).cast("double"),
+        "maximum": F.max(column).cast("double"),
+    }
+
+
 def _total(column: str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))

@@ -1,6 +1,6 @@
 """Choosing among repeated records, and turning columns into rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,3 +51,21 @@ def current_report_lines(reports: DataFrame, *columns: Column | str) -> DataFram
 def feature_values(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row of ``by``, ``feature`` and ``value`` per input row and feature, nulls included."""
     return rows.unpivot(list(by), list(features), "feature", "value")
+
+
+def per_feature(
+    rows: DataFrame,
+    features: Sequence[str],
+    by: Sequence[Column | str],
+    measures: Callable[[str], Mapping[str, Column]],
+) -> DataFrame:
+    """One row per group and ``feature``, with the aggregates that ``measures`` names for it.
+
+    All features are aggregated side by side and only the results are turned into rows, which is
+    far cheaper than grouping ``feature_values``.
+    """
+    results = [
+        F.struct(F.lit(name).alias("feature"), *[m.alias(to) for to, m in measures(name).items()])
+        for name in features
+    ]
+    return rows.groupBy(*by).agg(F.inline(F.array(*results)))

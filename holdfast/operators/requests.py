@@ -86,7 +86,8 @@ def field_errors(requests: DataFrame, spec: FeatureSpec = TELECOM) -> DataFrame:
     The faults are ``missing``, ``extra``, ``choice``, ``type``, ``range`` and ``not_object``.
     """
     records = _with_values(_records(requests, spec), spec)
-    return records.select("request_id", "pos", F.inline(_faults(spec)))
+    checked = records.withColumn("faults", _all_faults(spec))
+    return checked.select("request_id", "pos", F.inline(F.array_compact("faults")))
 
 
 def answer_requests(
@@ -110,7 +111,7 @@ def answer_requests(
     """
     records = _with_values(_with_members(_parse_bodies(requests, keep), spec), spec)
     checked = records.select(
-        "request_id", *keep, "kind", "pos", *spec.names(), F.get(_faults(spec), 0).alias("fault")
+        "request_id", *keep, "kind", "pos", *spec.names(), _first_fault(spec).alias("fault")
     )
     is_record, is_faulty = F.isnotnull("pos"), F.isnotnull("fault")
     label = yes_no(flag(F.col("score"), threshold)).alias("label")
@@ -210,14 +211,27 @@ def _extra_names(spec: FeatureSpec) -> Column:
     return F.array_except("names", F.lit([json_values.name_token(f.field) for f in spec]))
 
 
-def _faults(spec: FeatureSpec) -> Column:
-    """A record's faults in the order they are reported: by feature, then extra names as sent."""
-    of_features = F.array_compact(F.array(*map(_feature_fault, spec)))
-    of_extras = F.transform(
-        _extra_names(spec), lambda name: _fault(json_values.as_string(name), "extra", EXTRA_MESSAGE)
+def _first_fault(spec: FeatureSpec) -> Column:
+    """The fault that a record is refused for: by feature order, then extra names as sent."""
+    extra = F.get(_extra_names(spec), 0)
+    faults = [*map(_feature_fault, spec), F.when(extra.isNotNull(), _extra_fault(extra))]
+    return F.when(F.col("is_object"), F.coalesce(*faults)).otherwise(_not_object_fault())
+
+
+def _all_faults(spec: FeatureSpec) -> Column:
+    """A record's faults, with a null for each feature that is in order."""
+    faults = F.concat(
+        F.array(*map(_feature_fault, spec)), F.transform(_extra_names(spec), _extra_fault)
     )
-    not_object = F.array(_fault("", "not_object", NOT_OBJECT_MESSAGE))
-    return F.when(F.col("is_object"), F.concat(of_features, of_extras)).otherwise(not_object)
+    return F.when(F.col("is_object"), faults).otherwise(F.array(_not_object_fault()))
+
+
+def _extra_fault(name: Column) -> Column:
+    return _fault(json_values.as_string(name), "extra", EXTRA_MESSAGE)
+
+
+def _not_object_fault() -> Column:
+    return _fault("", "not_object", NOT_OBJECT_MESSAGE)
 
 
 def _feature_fault(feature: Feature) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import is_blank, is_finite, parse_number
 from holdfast.operators.cleaning import numbers_held_as_text
+from holdfast.operators.records import per_feature
 from holdfast.spec import NUMERIC, TELECOM, Feature, FeatureSpec
 
 
@@ -94,25 +95,12 @@ def quarantine(rows: DataFrame, spec: FeatureSpec = TELECOM) -> tuple[DataFrame,
 
 def input_quality(rows: DataFrame, by: Sequence[str], spec: FeatureSpec = TELECOM) -> DataFrame:
     """Count null and disallowed values per group and feature, all in one aggregation."""
-    tallies = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count(name).alias("n_filled"),
-            F.count_if(check).alias("n_allowed"),
-        )
-        for name, check in feature_checks(rows, spec).items()
-    ]
-    n_rows, n_filled, n_allowed = F.col("n_rows"), F.col("n_filled"), F.col("n_allowed")
-    return (
-        rows.groupBy(*by)
-        .agg(F.count("*").alias("n_rows"), F.array(*tallies).alias("tallies"))
-        .select(*by, "n_rows", F.inline("tallies"))
-        .select(
-            *by,
-            "feature",
-            "n_rows",
-            (n_rows - n_filled).alias("n_null"),
-            (n_filled - n_allowed).alias("n_disallowed"),
-            F.try_divide(n_rows - n_allowed, n_rows).alias("bad_share"),
-        )
-    )
+    checks = feature_checks(rows, spec)
+    n_rows = F.count("*")
+
+    def tally(name: str) -> dict[str, Column]:
+        n_filled, n_allowed = F.count(name), F.count_if(checks[name])
+        return {"n_rows": n_rows, "n_null": n_rows - n_filled, "n_disallowed": n_filled - n_allowed}
+
+    bad_share = F.try_divide(F.col("n_null") + F.col("n_disallowed"), "n_rows")
+    return per_feature(rows, spec.names(), by, tally).withColumn("bad_share", bad_share)

@@ -41,7 +41,8 @@ WEEKLY_PREDICTIONS = """(
     FROM inference_log
     WHERE customerid IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY customerid, week_start ORDER BY scored_at DESC, prediction_id DESC) = 1
+        PARTITION BY customerid, date_trunc('week', scored_at)
+        ORDER BY scored_at DESC, prediction_id DESC) = 1
 )"""
 
 CURRENT_LINES = """(
@@ -70,7 +71,7 @@ def with_actual(predictions: str) -> str:
             SELECT 1 FROM cancellations c
             WHERE c.customerid = p.customerid AND c.recorded_at < {AS_OF}
               AND c.cancelled_on - p.scored_at::DATE BETWEEN 1 AND 30
-        )::INTEGER END AS actual
+        )::INTEGER END AS actual, churn AS predicted
         FROM {predictions} p
     )"""
 

@@ -43,7 +43,7 @@ SCHEMAS = {
     "model_tensors": "tensor_name string, dims array<int>, vals array<double>",
 }
 
-_SPREAD_BELOW_BYTES_PER_CORE = 32 << 20
+_SPREAD_BELOW_BYTES_PER_CORE = 4 << 20
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
