@@ -83,7 +83,7 @@ def as_string(token: Column) -> Column:
 
 def as_number(token: Column) -> Column:
     """The value of a JSON number; null for any other value."""
-    return parse_number(token)
+    return F.when(~token.startswith(_MARK), parse_number(token))
 
 
 def as_number_or_numeric_text(token: Column) -> Column:

@@ -1,7 +1,7 @@
 """Calendar periods of dates and zone-less timestamps.
 
-``date_trunc`` would take a detour through the session's time zone and shift the hours around a
-daylight-saving change. These expressions give the same result in every zone.
+``date_trunc`` and ``timestamp_diff`` would take a detour through the session's time zone and shift
+the hours around a daylight-saving change. These expressions give the same result in every zone.
 """
 
 from pyspark.sql import Column
@@ -38,11 +38,16 @@ def midnight_of(moment: Column | str) -> Column:
     return day_of(moment).cast("timestamp_ntz")
 
 
-def hour_of(moment: Column | str) -> Column:
-    """The start of the clock hour, as a zone-less timestamp."""
-    return add_hours(midnight_of(moment), F.hour(moment))
+def hour_number(moment: Column | str) -> Column:
+    """The whole hours from the start of 1970 to a timestamp."""
+    return F.unix_date(day_of(moment)).cast("bigint") * 24 + F.hour(moment)
 
 
-def add_hours(moment: Column | str, hours: Column | str) -> Column:
-    """A zone-less timestamp moved by whole hours."""
-    return F.timestamp_add("HOUR", hours, moment)
+def second_number(moment: Column | str) -> Column:
+    """The whole seconds from the start of 1970 to a timestamp."""
+    return (hour_number(moment) * 60 + F.minute(moment)) * 60 + F.second(moment)
+
+
+def start_of(unit: str, number: Column | str) -> Column:
+    """The zone-less timestamp at which a numbered ``HOUR`` or ``SECOND`` starts."""
+    return F.timestamp_add(unit, number, F.lit("1970-01-01").cast("timestamp_ntz"))

@@ -1,6 +1,7 @@
 """The two models that any other must beat: the majority class and logistic regression."""
 
 import math
+from functools import partial
 
 import numpy as np
 from pyspark.ml import Estimator, Model
@@ -17,6 +18,7 @@ from holdfast.ml.shards import Shard, Shards
 
 _CONVERGED_STEP = 1e-6
 _LOSS_NOISE = 1e-12
+_MIN_SHARD_ROWS = 10_000
 
 
 class MajorityClassifier(Estimator):
@@ -64,7 +66,7 @@ class LogisticClassifier(Estimator):
         self.max_newton_width = max_newton_width
 
     def _fit(self, dataset: DataFrame) -> "LogisticModel":
-        shards = Shards(dataset, self.key)
+        shards = Shards(dataset, self.key, min_rows=_MIN_SHARD_ROWS)
         if shards.width > self.max_newton_width:
             *coefficients, intercept = self._by_lbfgs(dataset)
         else:
@@ -78,7 +80,8 @@ class LogisticClassifier(Estimator):
         weights, step, lowest = np.zeros(n), np.zeros(n), math.inf
         for _ in range(self.max_iterations):
             trial = weights - step
-            loss, gradient, hessian = np.split(shards.total(_derivatives, trial), [1, n + 1])
+            sums = shards.total(partial(_derivatives, weights=trial))
+            loss, gradient, hessian = np.split(sums, [1, n + 1])
             objective = loss[0] + penalty @ trial**2 / 2
             if objective > lowest * (1 + _LOSS_NOISE):
                 step /= 2

@@ -90,12 +90,12 @@ class NetworkClassifier(Estimator):
             raise ValueError("Training needs rows in both the train and the validation split")
         is_weighted = settings.balance_classes and 0 < n_positive < n_train
         pos_weight = (n_train - n_positive) / n_positive if is_weighted else 1.0
+        task = partial(validate_and_train, settings=settings, pos_weight=pos_weight)
 
         def run(state: np.ndarray, epoch: int) -> tuple[float, float, np.ndarray]:
-            wanted = epoch if epoch <= settings.max_epochs else None
-            task = partial(validate_and_train, settings=settings, pos_weight=pos_weight, epoch=wanted)
-            sums = shards.total(task, state)
-            return sums[0] / n_validation, sums[1] / n_train, (sums[2:] / n_train).astype(np.float32)
+            sums = shards.total(partial(task, vector=state, epoch=epoch))
+            average = (sums[2:] / n_train).astype(np.float32)
+            return sums[0] / n_validation, sums[1] / n_train, average
 
         fingerprint = hashlib.sha256(repr((settings, checksum)).encode()).hexdigest()[:16]
         folder = self.progress_dir and files.join(self.progress_dir, fingerprint)
@@ -168,7 +168,7 @@ class NetworkModel(Stage, Model):
         return with_logit.withColumn("score", sigmoid(F.col("logit")))
 
 
-def _census(shard: Shard, _: None) -> np.ndarray:
+def _census(shard: Shard) -> np.ndarray:
     """A shard's training rows, their positives, its validation rows and a checksum of it all."""
     checksum = zlib.crc32(b"".join(array.tobytes() for array in shard[1:]))
     training = shard.labels[~shard.held_out]

@@ -1,7 +1,8 @@
 """Parsing, checking and answering raw scoring requests.
 
 A request has a ``request_id`` and a ``body``, which should be one JSON *record* (an object of
-exactly the features) or an array of records. Rows with the same id are copies.
+exactly the features) or an array of records. Rows with the same id are copies. They are dropped
+from the results, which are much smaller than the bodies, so that no body is ever shuffled.
 """
 
 from collections.abc import Callable, Sequence
@@ -31,9 +32,8 @@ def classify_bodies(requests: DataFrame) -> DataFrame:
 
     The kinds are ``empty``, ``malformed``, ``scalar``, ``object`` and ``array``.
     """
-    return _parse_bodies(requests).select(
-        "request_id", "kind", _body_error().alias("error"), F.array_size("records").alias("n_records")
-    )
+    error, n_records = _body_error().alias("error"), F.array_size("records").alias("n_records")
+    return _parse_bodies(requests).select("request_id", "kind", error, n_records).distinct()
 
 
 def explode_records(requests: DataFrame, spec: FeatureSpec = TELECOM) -> DataFrame:
@@ -44,13 +44,14 @@ def explode_records(requests: DataFrame, spec: FeatureSpec = TELECOM) -> DataFra
             return json_values.as_number_or_numeric_text(_token(feature))
         return json_values.as_string(_token(feature))
 
-    return _records(requests, spec).select(
+    records = _records(requests, spec).select(
         "request_id",
         "pos",
         "is_object",
         *[typed(feature).alias(feature.name) for feature in spec],
         F.array_size(_extra_names(spec)).alias("n_extra"),
     )
+    return records.distinct()
 
 
 def read_charges(requests: DataFrame, spec: FeatureSpec = TELECOM) -> DataFrame:
@@ -77,7 +78,7 @@ def read_charges(requests: DataFrame, spec: FeatureSpec = TELECOM) -> DataFrame:
 
     readings = F.when(F.col("is_object"), F.array(*map(reading, charges)))
     records = _with_values(_records(requests, charges), charges)
-    return records.select("request_id", "pos", F.inline(readings))
+    return records.select("request_id", "pos", F.inline(readings)).distinct()
 
 
 def field_errors(requests: DataFrame, spec: FeatureSpec = TELECOM) -> DataFrame:
@@ -86,8 +87,8 @@ def field_errors(requests: DataFrame, spec: FeatureSpec = TELECOM) -> DataFrame:
     The faults are ``missing``, ``extra``, ``choice``, ``type``, ``range`` and ``not_object``.
     """
     records = _with_values(_records(requests, spec), spec)
-    checked = records.withColumn("faults", _all_faults(spec))
-    return checked.select("request_id", "pos", F.inline(F.array_compact("faults")))
+    checked = records.withColumn("faults", _faults(spec))
+    return checked.select("request_id", "pos", F.inline(F.array_compact("faults"))).distinct()
 
 
 def answer_requests(
@@ -99,8 +100,8 @@ def answer_requests(
 ) -> DataFrame:
     """Answer each request with a label per record, in order, or refuse it with its first error.
 
-    One bad record refuses its whole request. The requests are shuffled once, to drop copies; a
-    request's records never leave their partition and are no more than its one body holds.
+    One bad record refuses its whole request. A request's labels are gathered as a set of
+    positions, so however many copies it has, they are no more than its one body holds.
 
     Args:
         requests: Raw requests.
@@ -110,22 +111,27 @@ def answer_requests(
         spec: The record layout.
     """
     records = _with_values(_with_members(_parse_bodies(requests, keep), spec), spec)
-    checked = records.select(
-        "request_id", *keep, "kind", "pos", *spec.names(), _first_fault(spec).alias("fault")
+    request = ["request_id", *keep, "kind"]
+    faults = F.array_compact("faults")
+    checked = (
+        records.select(*request, "pos", *spec.names(), _faults(spec).alias("faults"))
+        .withColumns({"is_faulty": F.array_size(faults) > 0, "fault": F.get(faults, 0)})
+        .drop("faults")
     )
-    is_record, is_faulty = F.isnotnull("pos"), F.isnotnull("fault")
+    is_record, is_faulty = F.isnotnull("pos"), F.col("is_faulty")
     label = yes_no(flag(F.col("score"), threshold)).alias("label")
     answers = (
         score(checked, ~is_faulty)
-        .groupBy("request_id", *keep, "kind")
+        .groupBy(*request)
         .agg(
             F.min(F.when(is_record & is_faulty, F.struct("pos", "fault.*"))).alias("first"),
-            F.sort_array(F.collect_list(F.when(is_record, F.struct("pos", label)))).alias("labels"),
+            F.sort_array(F.collect_set(F.when(is_record, F.struct("pos", label)))).alias("labels"),
         )
     )
     is_batch = F.col("kind") == "array"
     position = F.when(is_batch, F.concat("first.pos", F.lit("."))).otherwise("")
-    error = F.coalesce(_body_error(), F.concat(position, "first.field", F.lit(": "), "first.message"))
+    field_error = F.concat(position, "first.field", F.lit(": "), "first.message")
+    error = F.coalesce(_body_error(), field_error)
     return answers.select(
         "request_id",
         *keep,
@@ -151,7 +157,6 @@ def _parse_bodies(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     records = F.when(kind.isin("object", "array"), document["tokens"])
     return (
         requests.select("request_id", *keep, "body")
-        .dropDuplicates(["request_id"])
         .withColumn("document", json_values.parse_document(body))
         .select("request_id", *keep, kind.alias("kind"), records.alias("records"))
     )
@@ -211,14 +216,7 @@ def _extra_names(spec: FeatureSpec) -> Column:
     return F.array_except("names", F.lit([json_values.name_token(f.field) for f in spec]))
 
 
-def _first_fault(spec: FeatureSpec) -> Column:
-    """The fault that a record is refused for: by feature order, then extra names as sent."""
-    extra = F.get(_extra_names(spec), 0)
-    faults = [*map(_feature_fault, spec), F.when(extra.isNotNull(), _extra_fault(extra))]
-    return F.when(F.col("is_object"), F.coalesce(*faults)).otherwise(_not_object_fault())
-
-
-def _all_faults(spec: FeatureSpec) -> Column:
+def _faults(spec: FeatureSpec) -> Column:
     """A record's faults, with a null for each feature that is in order."""
     faults = F.concat(
         F.array(*map(_feature_fault, spec)), F.transform(_extra_names(spec), _extra_fault)

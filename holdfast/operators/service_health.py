@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.labels import Limits
-from holdfast.functions.periods import add_hours, day_of, hour_of
+from holdfast.functions.periods import day_of, hour_number, start_of
 from holdfast.operators.ordering import exact_quantiles
 
 # The service's log events, its scoring path and the limits of the monitoring plan.
@@ -23,15 +23,15 @@ _HOURS_PER_SPAN = 10_000
 def hourly_latency(log: DataFrame, limits: Limits = LATENCY_MS) -> DataFrame:
     """The exact 95th percentile of the scoring path's response time in each hour."""
     timings = _distinct_lines(log.where(_is_timed_scoring()), "duration_ms")
-    hours = exact_quantiles(timings, ["hour_start"], "duration_ms", {"p95_ms": 0.95})
-    return hours.withColumn("status", limits.above(F.col("p95_ms")))
+    hours = exact_quantiles(timings, ["hour"], "duration_ms", {"p95_ms": 0.95})
+    return hours.select(_hour_start(), "n", "p95_ms", limits.above(F.col("p95_ms")).alias("status"))
 
 
 def hourly_errors(log: DataFrame, limits: Limits = ERROR_RATE) -> DataFrame:
     """Each hour's share of requests that ended in a 4xx or 5xx status or in a crash."""
     return (
         _distinct_lines(log.where(_has_ended()), "event_name", "status_code")
-        .groupBy("hour_start")
+        .groupBy(_hour_start())
         .agg(
             F.count("*").alias("n"),
             F.count_if(_has_status(400, 499)).alias("n_4xx"),
@@ -47,23 +47,26 @@ def hourly_volume(
     log: DataFrame, trailing_hours: int = 24, limits: Limits = VOLUME_SHARE
 ) -> DataFrame:
     """Each hour's requests against the mean of the hours before it, silent hours included."""
-    counts = _distinct_lines(log.where(F.col("event_name") == STARTED)).groupBy("hour_start").count()
+    started = log.where(F.col("event_name") == STARTED)
     lag = F.col("lag")
     sums = (
-        counts.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(trailing_hours))))
-        .groupBy(add_hours("hour_start", lag).alias("hour_start"))
+        _distinct_lines(started)
+        .groupBy("hour")
+        .count()
+        .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(trailing_hours))))
+        .groupBy((F.col("hour") + lag).alias("hour"))
         .agg(
             F.sum(F.when(lag == 0, F.col("count"))).alias("n"),
             F.sum(F.when(lag > 0, F.col("count"))).alias("n_before"),
         )
     )
-    hours_before = F.least("index", F.lit(trailing_hours))
+    hours_before = F.least(F.col("hour") - F.col("first_hour"), F.lit(trailing_hours))
     return (
-        _every_hour(counts)
-        .join(sums, "hour_start", "left")
+        _every_hour(started)
+        .join(sums, "hour", "left")
         .fillna(0)
         .select(
-            "hour_start",
+            _hour_start(),
             "n",
             F.try_divide("n_before", hours_before).alias("trailing_mean"),
             limits.below(F.try_divide(F.col("n") * hours_before, "n_before")).alias("status"),
@@ -77,7 +80,7 @@ def client_latency(log: DataFrame) -> DataFrame:
     percentiles = F.percentile_approx("duration_ms", [0.5, 0.95], _SKETCH_ACCURACY)
     return (
         _distinct_lines(log.where(_is_timed_scoring()), client, "duration_ms")
-        .groupBy(day_of("hour_start").alias("logged_on"), "client_ip")
+        .groupBy(day_of(_hour_start()).alias("logged_on"), "client_ip")
         .agg(
             F.count("*").alias("n"),
             percentiles[0].alias("p50_ms"),
@@ -118,7 +121,11 @@ def summarize_health(events: DataFrame, period: Column) -> DataFrame:
 
 
 def _distinct_lines(log: DataFrame, *columns: Column | str) -> DataFrame:
-    return log.select("line_id", hour_of("logged_at").alias("hour_start"), *columns).distinct()
+    return log.select("line_id", hour_number("logged_at").alias("hour"), *columns).distinct()
+
+
+def _hour_start() -> Column:
+    return start_of("HOUR", "hour").alias("hour_start")
 
 
 def _has_ended() -> Column:
@@ -137,17 +144,16 @@ def _is_timed_scoring() -> Column:
     return _has_ended() & (F.col("url_path") == SCORING_PATH) & F.isnotnull("duration_ms")
 
 
-def _every_hour(hours: DataFrame) -> DataFrame:
-    """Every ``hour_start`` from the first to the last, with its ``index`` from 0.
+def _every_hour(log: DataFrame) -> DataFrame:
+    """Every ``hour`` from the log's ``first_hour`` to its last.
 
     It is generated span by span, so that a timestamp that is centuries off builds no huge array.
     """
-    first, start = F.min("hour_start"), F.col("start")
-    last_index = F.timestamp_diff("HOUR", first, F.max("hour_start"))
-    span_end = F.least(start + (_HOURS_PER_SPAN - 1), "last_index")
+    first, last = hour_number(F.min("logged_at")), hour_number(F.max("logged_at"))
+    span_starts = F.sequence("first_hour", "last_hour", F.lit(_HOURS_PER_SPAN))
+    span = F.sequence("start", F.least(F.col("start") + (_HOURS_PER_SPAN - 1), "last_hour"))
     return (
-        hours.agg(first.alias("first"), last_index.alias("last_index"))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), "last_index", F.lit(_HOURS_PER_SPAN))))
-        .withColumn("index", F.explode(F.sequence(start, span_end)))
-        .select(add_hours("first", "index").alias("hour_start"), "index")
+        log.agg(first.alias("first_hour"), last.alias("last_hour"))
+        .withColumn("start", F.explode(span_starts))
+        .select("first_hour", F.explode(span).alias("hour"))
     )

@@ -2,40 +2,29 @@
 
 Every row draws a *ticket*, a seeded hash of its key, so no result depends on how the input is
 ordered or partitioned. Keys must be unique for the sizes to be exact.
-
-Exact sizes need no sort. A few passes over the key and label find the tickets at which each class
-must be cut, and assigning the rows is then a plain projection.
 """
 
 import math
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from fractions import Fraction
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import exact_fraction
+from holdfast.operators.dealing import ClassCounts, deal
 
 TRAIN = "train"
 VALIDATION = "validation"
 TEST = "test"
 DEFAULT_SEED = 42
+MIN_SHARD_ROWS = 1_000
 MAX_SHARD_ROWS = 250_000
 
-_TICKET_BITS = 64
-_BITS_PER_PASS = 10
-_ROWS_BEFORE_SHARDING = 1_000
-
-ClassCounts = dict[int, int]
-
 
 def ticket(key: str, seed: int, purpose: Column | str) -> Column:
     """A pseudo-random 64-bit number per key, independent for each seed and purpose."""
-    return F.xxhash64(F.lit(seed), F.lit(purpose), key)
+    return F.xxhash64(F.xxhash64(F.lit(seed), F.lit(purpose)), key)
 
 
 def stratified_split(
@@ -50,7 +39,8 @@ def stratified_split(
     ``test`` is a share of all rows and ``validation`` a share of the rest, each rounded up. A
     validation share of 0 gives a plain holdout.
     """
-    return rows.withColumn("split", _split_column(rows, key, test, validation, seed))
+    split = _split_column(rows, F.col("label"), key, test, validation, seed)
+    return rows.withColumn("split", split)
 
 
 def stratified_folds(rows: DataFrame, key: str, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -65,7 +55,8 @@ def stratified_folds(rows: DataFrame, key: str, k: int = 5, seed: int = DEFAULT_
             for fold in range(k - 1)
         ]
 
-    return rows.withColumn("fold", _deal(rows, ticket(key, seed, "fold"), sizes, range(k)))
+    fold = deal(rows, F.col("label"), ticket(key, seed, "fold"), range(k), sizes)
+    return rows.withColumn("fold", fold)
 
 
 def split_by_group(
@@ -79,8 +70,8 @@ def split_by_group(
 
     The shares count groups, not rows, and are met exactly.
     """
-    groups = rows.select(group).distinct().withColumn("label", F.lit(0))
-    return rows.withColumn("split", _split_column(groups, group, test, validation, seed))
+    groups = rows.select(group).distinct()
+    return rows.withColumn("split", _split_column(groups, F.lit(0), group, test, validation, seed))
 
 
 def split_balance(rows: DataFrame) -> DataFrame:
@@ -104,14 +95,14 @@ def split_balance(rows: DataFrame) -> DataFrame:
     )
 
 
-def shard_count(n_rows: int, max_rows: int = MAX_SHARD_ROWS) -> int:
-    """How many shards to train on, so that none holds much more than ``max_rows``.
+def shard_count(n_rows: int, min_rows: int = MIN_SHARD_ROWS, max_rows: int = MAX_SHARD_ROWS) -> int:
+    """How many shards to train on, so that each holds about ``min_rows`` to ``max_rows`` rows.
 
-    More shards give more parallelism but fewer consecutive steps per epoch; below the size limit
+    More shards give more parallelism but fewer consecutive steps per epoch; between the limits
     both grow with the square root of the data. The count does not depend on the cluster, so
     neither does a trained model.
     """
-    balanced = 2 ** round(math.log2(max(n_rows / _ROWS_BEFORE_SHARDING, 1)) / 2)
+    balanced = 2 ** round(math.log2(max(n_rows / min_rows, 1)) / 2)
     return max(balanced, math.ceil(n_rows / max_rows))
 
 
@@ -145,7 +136,9 @@ def assign_batches(
     )
 
 
-def _split_column(rows: DataFrame, key: str, test: float, validation: float, seed: int) -> Column:
+def _split_column(
+    rows: DataFrame, label: Column, key: str, test: float, validation: float, seed: int
+) -> Column:
     shares = [exact_fraction(test), exact_fraction(validation)]
 
     def sizes(left: ClassCounts) -> list[ClassCounts]:
@@ -155,7 +148,7 @@ def _split_column(rows: DataFrame, key: str, test: float, validation: float, see
             left = {label: n - draws[-1][label] for label, n in left.items()}
         return draws
 
-    return _deal(rows, ticket(key, seed, "split"), sizes, [TEST, VALIDATION, TRAIN])
+    return deal(rows, label, ticket(key, seed, "split"), [TEST, VALIDATION, TRAIN], sizes)
 
 
 def _proportional_draw(counts: ClassCounts, share: Fraction) -> ClassCounts:
@@ -163,92 +156,3 @@ def _proportional_draw(counts: ClassCounts, share: Fraction) -> ClassCounts:
     size = math.ceil(n * share)
     positives = math.floor(Fraction(size * counts[1], n) + Fraction(1, 2)) if n else 0
     return {0: size - positives, 1: positives}
-
-
-@dataclass(frozen=True)
-class _Cut:
-    """The search for the place after the ``rank``-th smallest ticket of a class.
-
-    That ticket is among the ``size`` whose bits above ``shift`` equal ``prefix``, and ``rank``
-    counts within those.
-    """
-
-    label: int
-    rank: int
-    size: int
-    shift: int = _TICKET_BITS
-    prefix: int = 0
-
-    @property
-    def found(self) -> bool:
-        return self.rank in (0, self.size) or self.shift == 0
-
-    @property
-    def next_shift(self) -> int:
-        """Tickets are listed one by one as soon as they are no more than a histogram's bins."""
-        return 0 if self.size <= 2**_BITS_PER_PASS else max(self.shift - _BITS_PER_PASS, 0)
-
-    def narrowed(self, histogram: Mapping[int, int], shift: int) -> "_Cut":
-        if self.rank == 0:
-            return self
-        prefixes = sorted(histogram)
-        through = list(accumulate(histogram[prefix] for prefix in prefixes))
-        index = bisect_left(through, self.rank)
-        size = histogram[prefixes[index]]
-        return _Cut(self.label, self.rank - (through[index] - size), size, shift, prefixes[index])
-
-    def is_candidate(self, tickets: Column) -> Column:
-        return (F.col("label") == self.label) & (F.shiftright(tickets, self.shift) == self.prefix)
-
-    def is_before(self, tickets: Column) -> Column:
-        if self.rank == 0:
-            return F.lit(False)
-        return (F.col("label") == self.label) & (F.shiftright(tickets, self.shift) <= self.prefix)
-
-
-def _deal(
-    rows: DataFrame,
-    tickets: Column,
-    sizes: Callable[[ClassCounts], list[ClassCounts]],
-    parts: Sequence,
-) -> Column:
-    """Hand out ``parts`` in ticket order. ``sizes`` tells, for all but the last, how many."""
-    shift = _TICKET_BITS - _BITS_PER_PASS
-    known_label = F.when(F.col("label").isin(0, 1), F.col("label"))
-    histograms = _histograms(rows.select(known_label, F.shiftright(tickets, shift)))
-    if None in histograms:
-        raise ValueError("Stratifying needs a label column that holds only 0 and 1")
-    counts = {label: sum(histograms[label].values()) for label in (0, 1)}
-    cuts = [
-        _Cut(label, rank, counts[label]).narrowed(histograms[label], shift)
-        for label in (0, 1)
-        for rank in accumulate(size[label] for size in sizes(counts))
-    ]
-    while not all(cut.found for cut in cuts):
-        cuts = _narrow(rows, tickets, cuts)
-    named = zip(cuts, 2 * list(parts[:-1]), strict=True)
-    choices = [F.when(cut.is_before(tickets), part) for cut, part in named]
-    return F.coalesce(*choices, F.lit(parts[-1]))
-
-
-def _narrow(rows: DataFrame, tickets: Column, cuts: list[_Cut]) -> list[_Cut]:
-    """Advance all open searches by one pass over the rows."""
-    prefixes = [
-        F.lit(None).cast("bigint")
-        if cut.found
-        else F.when(cut.is_candidate(tickets), F.shiftright(tickets, cut.next_shift))
-        for cut in cuts
-    ]
-    histograms = _histograms(rows.select(F.posexplode(F.array(*prefixes))).dropna())
-    return [
-        cut if cut.found else cut.narrowed(histograms[index], cut.next_shift)
-        for index, cut in enumerate(cuts)
-    ]
-
-
-def _histograms(pairs: DataFrame) -> dict[int, dict[int, int]]:
-    """Count (histogram, bin) pairs. A histogram has at most 1,024 bins, whatever the data."""
-    histograms = defaultdict(dict)
-    for name, prefix, count in pairs.toDF("name", "bin").groupBy("name", "bin").count().collect():
-        histograms[name][prefix] = count
-    return histograms

@@ -2,10 +2,10 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.periods import add_hours, day_of
+from holdfast.functions.periods import day_of, hour_number, second_number, start_of
 from holdfast.operators.service_health import request_events, summarize_health
 from holdfast.runtime import concurrently
 from holdfast.streaming.base import TableStream
@@ -49,14 +49,14 @@ class ApiHealth(PeriodTotals):
     periods_per_partition = 24
 
     def facts(self, batch: DataFrame) -> DataFrame:
-        hour = F.unix_date(day_of("logged_at")) * 24 + F.hour("logged_at")
-        return request_events(batch).withColumn("period", hour).drop("logged_at")
+        events = request_events(batch)
+        return events.withColumn("period", hour_number("logged_at")).drop("logged_at")
 
     def summarize(self, facts: DataFrame) -> DataFrame:
         return summarize_health(facts, F.col("period"))
 
     def read(self) -> DataFrame:
-        hours = self._totals.read().withColumn("period", add_hours(_epoch(), "period"))
+        hours = self._totals.read().withColumn("period", start_of("HOUR", "period"))
         return hours.withColumnRenamed("period", "hour_start")
 
 
@@ -89,7 +89,7 @@ def live_health(log: DataFrame, window: str = "1 hour", lateness: str = "10 minu
     come after their window was emitted are missing here, but ``ApiHealth`` still counts them.
     """
     # Watermarks need an instant. Counting from the epoch keeps the session's time zone out of it.
-    instant = F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), "logged_at"))
+    instant = F.timestamp_seconds(second_number("logged_at"))
     events = (
         request_events(log)
         .withColumn("instant", instant)
@@ -97,9 +97,5 @@ def live_health(log: DataFrame, window: str = "1 hour", lateness: str = "10 minu
         .dropDuplicates(["line_id", "instant"])
     )
     windows = summarize_health(events, F.window("instant", window))
-    start = F.timestamp_add("SECOND", F.unix_seconds("window.start"), _epoch())
+    start = start_of("SECOND", F.unix_seconds("window.start"))
     return windows.select(start.alias("window_start"), *windows.columns[1:])
-
-
-def _epoch() -> Column:
-    return F.lit("1970-01-01").cast("timestamp_ntz")

@@ -1,7 +1,9 @@
 """Builders for small inputs, and ways to compare results. All customers here are made up."""
 
+import io
 import json
 import math
+from contextlib import redirect_stdout
 from datetime import date, datetime
 
 import duckdb
@@ -106,6 +108,13 @@ def rows(frame, *columns):
     return sorted((tuple(record.values()) for record in records(chosen)), key=_sort_key)
 
 
+def plan_of(frame):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as output:
+        frame.explain("formatted")
+    return output.getvalue()
+
+
 def run_sql(data_dir, sql):
     """The result of a DuckDB statement over the tables of a data folder, as an Arrow table."""
     with duckdb.connect() as connection:

@@ -1,11 +1,12 @@
 """Every query whose result SQL can state agrees with that statement, as run by DuckDB."""
 
+import re
 from importlib import import_module
 
 import pytest
 
 from holdfast.plans import monitoring, monitoring_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 TOPICS = ("profiling", "preparation", "tracking", "evaluation", "scoring", "retention", "monitoring")
 
@@ -20,7 +21,9 @@ def stated_queries():
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
 def test_query_matches_its_sql(spark, small_data, many_partitions, query, sql):
-    assert_matches_sql(query(spark, small_data), small_data, sql)
+    result = query(spark, small_data)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, small_data, sql)
 
 
 def test_monitoring_record_holds_every_check(spark, medium_data):
