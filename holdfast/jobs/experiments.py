@@ -19,6 +19,7 @@ from holdfast.ml.descent import NetworkSettings
 from holdfast.ml.features import FEATURES, ArrayAssembler, baseline_pipeline
 from holdfast.ml.model import ChurnModel, ModelStore
 from holdfast.ml.network import PLAIN_NETWORK, SMALL_NETWORK, WEIGHTED_NETWORK, NetworkClassifier
+from holdfast.ml.shards import in_shards
 from holdfast.ml.trees import tree_classifiers
 from holdfast.operators.classification import CONFUSION, with_costs
 from holdfast.operators.cleaning import with_label
@@ -28,6 +29,7 @@ from holdfast.operators.splitting import (
     TEST,
     TRAIN,
     VALIDATION,
+    shard_count,
     stratified_folds,
     stratified_split,
 )
@@ -174,8 +176,9 @@ def _three_way_split(rows: DataFrame, settings: NetworkSettings) -> DataFrame:
 
 
 def _encoded_once(prepared: Prepared) -> DataFrame:
-    """The encoded rows, stored so that several learners need not each encode them."""
-    return checkpoint(prepared.rows.select(_KEY, "split", "label", FEATURES))
+    """The encoded rows, stored in a repeatable layout for several learners to share."""
+    rows = prepared.rows.select(_KEY, "split", "label", FEATURES)
+    return checkpoint(in_shards(rows, _KEY, shard_count(rows.count())).drop("shard"))
 
 
 def _fit_each(learners: Mapping[str, Estimator], rows: DataFrame) -> dict[str, Transformer]:

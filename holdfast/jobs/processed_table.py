@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.ml.features import CategoryEncoder, ColumnScaler
 from holdfast.operators.cleaning import (
     booleans_to_integers,
+    columns_of_type,
     quoted,
     repair_numbers,
     truncate_floats,
@@ -52,10 +53,14 @@ def process_table(table: DataFrame, spec: FeatureSpec = TELECOM) -> ProcessedTab
 
 
 def export_table(table: DataFrame, path: str, spec: FeatureSpec = TELECOM) -> None:
-    """Write the processed table as CSV with a header, in the place of any earlier export."""
-    processed = process_table(table, spec)
+    """Write the processed table as CSV with a header, in the place of any earlier export.
+
+    Empty text is written as null, since most tools that read CSV cannot tell the two apart.
+    """
+    rows, indicators = process_table(table, spec)
+    without_empty = {name: F.nullif(name, F.lit("")) for name in columns_of_type(rows, "string")}
     export = StoredTable(table.sparkSession, path, file_format="csv")
-    export.replace(processed.rows, notes={"indicators": processed.indicators})
+    export.replace(rows.withColumns(without_empty), notes={"indicators": indicators})
 
 
 def read_export(spark: SparkSession, path: str) -> ProcessedTable:

@@ -94,14 +94,14 @@ class ColumnScaler(Stage, Estimator, HasInputCols, HasOutputCols):
         columns = self.getInputCols()
         means, deviations = dataset.agg(
             _doubles([F.avg(name) for name in columns]),
-            _doubles([F.stddev_pop(name) for name in columns]),
+            _doubles([_divisor(name) for name in columns]),
         ).first()
         return ColumnScalerModel(
             inputCols=columns,
             outputCols=self.getOutputCols(),
             centre=self.getOrDefault(self.centre),
             means=means,
-            deviations=[1.0 if deviation == 0 else deviation for deviation in deviations],
+            deviations=deviations,
         )
 
 
@@ -129,13 +129,13 @@ class ArrayScaler(Stage, Estimator, HasInputCol, HasOutputCol):
     def _fit(self, dataset: DataFrame) -> "ArrayScalerModel":
         # An inner explode would make the optimizer add a filter that builds each array again.
         entries = dataset.select(F.posexplode_outer(self.getInputCol()))
-        deviations = sorted(entries.groupBy("pos").agg(F.stddev_pop("col")).collect())
+        deviations = sorted(entries.groupBy("pos").agg(_divisor("col")).collect())
         if not deviations:
             raise ValueError("There are no rows to fit the scaler on")
         return ArrayScalerModel(
             inputCol=self.getInputCol(),
             outputCol=self.getOutputCol(),
-            deviations=[deviation or 1.0 for _, deviation in deviations],
+            deviations=[deviation for _, deviation in deviations],
         )
 
 
@@ -224,5 +224,10 @@ def configured(stage: Transformer | Estimator, **values: object) -> Transformer
     return stage.copy({stage.getParam(name): value for name, value in values.items()})
 
 
+def _divisor(column: str) -> Column:
+    """The population deviation, or 1 for a constant, whose computed deviation is rounding noise."""
+    return F.when(F.min(column) == F.max(column), 1.0).otherwise(F.stddev_pop(column))
+
+
 def _doubles(entries: list[Column]) -> Column:
     return F.array(*entries).cast("array<double>")

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from holdfast.ml.features import FEATURES, configured
 from holdfast.ml.params import Stage
-from holdfast.ml.shards import in_shards
-from holdfast.operators.splitting import DEFAULT_SEED, shard_count
+from holdfast.operators.splitting import DEFAULT_SEED
 
 _VECTOR = "_vector"
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -18,22 +17,17 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 class TreeClassifier(Estimator):
     """Fits an MLlib classifier on ``features`` and ``label``; the model adds ``score``.
 
-    MLlib samples by partition, so the rows are first laid out by ``key`` to make a fit repeatable.
+    MLlib samples by partition. Lay the rows out with ``in_shards`` to make a fit repeatable.
     """
 
-    def __init__(self, learner: Estimator, key: str = "line_no") -> None:
+    def __init__(self, learner: Estimator) -> None:
         super().__init__()
         self.learner = learner
-        self.key = key
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
-        rows = dataset.select(self.key, FEATURES, F.col("label").alias("label", metadata=_TWO_CLASSES))
-        vectors = ToVector().transform(in_shards(rows, self.key, shard_count(dataset.count())))
-        cached = vectors.select(_VECTOR, "label").persist()
-        try:
-            model = configured(self.learner, featuresCol=_VECTOR).fit(cached)
-        finally:
-            cached.unpersist()
+        label = F.col("label").alias("label", metadata=_TWO_CLASSES)
+        vectors = ToVector().transform(dataset).select(_VECTOR, label)
+        model = configured(self.learner, featuresCol=_VECTOR).fit(vectors)
         return PipelineModel([ToVector(), model, ToScore()])
 
 
@@ -52,7 +46,7 @@ class ToScore(Stage, Transformer):
         return scored.drop(_VECTOR, "rawPrediction", "probability", "prediction")
 
 
-def tree_classifiers(seed: int = DEFAULT_SEED, key: str = "line_no") -> dict[str, TreeClassifier]:
+def tree_classifiers(seed: int = DEFAULT_SEED) -> dict[str, TreeClassifier]:
     """A single tree, a forest and a boosted ensemble, by name.
 
     Every level of every boosted tree is a pass over the data, hence few, shallow, bold steps.
@@ -63,4 +57,4 @@ def tree_classifiers(seed: int = DEFAULT_SEED, key: str = "line_no") -> dict[str
         "random_forest": RandomForestClassifier(numTrees=40, maxDepth=7, **common),
         "gradient_boosting": GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, **common),
     }
-    return {name: TreeClassifier(learner, key) for name, learner in learners.items()}
+    return {name: TreeClassifier(learner) for name, learner in learners.items()}

@@ -7,20 +7,24 @@ from pyspark.sql import functions as F
 
 _SALT = "_salt"
 _SMALLEST_HOT_SHARE = 1e-4
+_SAMPLED_ROWS_PER_HOT_KEY = 100
 _BROADCAST_ROWS = 100_000
 _BROADCAST_BYTES = 32 << 20
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> Column:
-    """A condition on ``key`` that holds for every value filling half a shuffle partition or more.
+    """A condition on ``key`` that holds for the values filling about half a shuffle partition.
 
-    It takes one pass over the key columns and no shuffle of rows. The frequent-items summary has
-    a fixed size of at most 10,000 hashes; it may include cold keys, which does no harm.
+    They are spotted in a sample of fixed size, and there can be no more than about twice as many
+    as partitions. A wrong guess costs balance but never changes the result of a join.
     """
-    fingerprint = F.xxhash64(*key)
+    n_rows = rows.count()
     share = max(0.5 / _shuffle_partitions(rows), _SMALLEST_HOT_SHARE)
-    frequent = rows.select(fingerprint.alias("key")).freqItems(["key"], share).first()[0]
-    return fingerprint.isin(frequent)
+    fraction = _SAMPLED_ROWS_PER_HOT_KEY / max(share * n_rows, _SAMPLED_ROWS_PER_HOT_KEY)
+    fingerprint = F.xxhash64(*key)
+    counts = rows.select(fingerprint.alias("key")).sample(fraction, seed=0).groupBy("key").count()
+    frequent = counts.where(F.col("count") >= _SAMPLED_ROWS_PER_HOT_KEY)
+    return fingerprint.isin([row["key"] for row in frequent.collect()])
 
 
 def salted_join(

@@ -21,6 +21,10 @@ _OPTIONS = {
     },
 }
 
+# In files written here, lines end in a line feed, empty text is quoted and null is not. Naming a
+# null value that never occurs makes the reader tell those two apart.
+_OWN_FILE_OPTIONS = {"csv": {"lineSep": "\n", "nullValue": "\0"}}
+
 
 def format_options(file_format: str) -> dict[str, str]:
     """Reader and writer options for ``parquet``, ``json`` or ``csv``.
@@ -35,10 +39,18 @@ def format_options(file_format: str) -> dict[str, str]:
 
 
 def read_files(
-    spark: SparkSession, paths: str | list[str], schema: StructType | str, file_format: str
+    spark: SparkSession, path: str, schema: StructType | str, file_format: str
 ) -> DataFrame:
     """Read files with a declared schema, which saves the pass that inferring one would take."""
-    return spark.read.load(paths, file_format, schema, **format_options(file_format))
+    return spark.read.load(path, file_format, schema, **format_options(file_format))
+
+
+def read_back(
+    spark: SparkSession, paths: list[str], schema: StructType, file_format: str
+) -> DataFrame:
+    """Read files that ``write_files`` made, where nothing need be guessed and empty text stays."""
+    options = format_options(file_format) | _OWN_FILE_OPTIONS.get(file_format, {})
+    return spark.read.load(paths, file_format, schema, **options)
 
 
 def write_files(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.sources import files
-from holdfast.sources.formats import read_files, write_files
+from holdfast.sources.formats import read_back, write_files
 
 _PARTITION = "stored_partition"
 _WHOLE = "all"
@@ -62,7 +62,7 @@ class StoredTable:
         if current["schema"] is None:
             raise FileNotFoundError(f"No table has been written to {self._path}")
         schema = StructType.fromJson(current["schema"])
-        return read_files(self._spark, self._folders(current, partitions), schema, self._format)
+        return read_back(self._spark, self._folders(current, partitions), schema, self._format)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into."""

@@ -96,6 +96,13 @@ def test_steps_of_the_production_pipeline_can_be_replaced(pair, spec):
     assert rows(encoded, "features") == [([0, 1, 0, 0.5, 1],), ([1, 0, 1, 6, 1],)]
 
 
+def test_a_constant_column_is_recognized_across_partitions(spark):
+    constant = spark.range(49 * 3, numPartitions=3).select("id", F.lit(1.0).alias("x"))
+    spec = FeatureSpec.infer(constant.schema, row_key="id")
+    for pipeline, value in ((features.production_pipeline, 1.0), (features.baseline_pipeline, 0.0)):
+        assert pipeline(spec).fit(constant).transform(constant).first().features == [value]
+
+
 def test_a_column_never_seen_filled_scales_to_null(spark):
     empty = small_frame(spark, [(None,)], "x double")
     scaler = features.ColumnScaler(inputCols=["x"], outputCols=["z"], centre=False).fit(empty)
@@ -141,7 +148,7 @@ def test_splits_are_encoded_by_their_training_rows_alone(spark, small_data, tmp_
 
 
 def test_the_export_keeps_awkward_indicators_apart_and_is_replaced_by_a_rerun(spark, tmp_path):
-    contracts = ["A", "Two year", "two year", "Two year ", 'x.`y`, "z"\nw', None]
+    contracts = ["A", "B\r\nb", "Two year", "two year", "Two year ", 'x.`y`, "z"\nw', None]
     lines = [customer(line_no=i, contract=contract) for i, contract in enumerate(contracts)]
     path = str(tmp_path / "export")
     processed_table.export_table(table(spark, "subscribers", lines[:2]), path)

@@ -86,6 +86,13 @@ def test_exports_can_be_merged_as_they_were_written(spark, model, tables):
     assert rows(tables.accounts.read()) == [("a", None, 1, datetime(2025, 6, 2))]
 
 
+def test_call_lists_are_written_per_week_with_ids_as_they_are(spark, tables):
+    log = [prediction(1, "", MONDAY, score=0.9), prediction(2, " a,b ", NEXT_MONDAY, score=0.1)]
+    weekly.write_call_lists(table(spark, "inference_log", log), tables)
+    assert rows(tables.call_lists.read([MONDAY])) == [(MONDAY, "", 1, 0.9)]
+    assert rows(tables.call_lists.read([NEXT_MONDAY]), "customerid") == [(" a,b ",)]
+
+
 def test_the_cycle_survives_a_stop_and_repeats_no_week(spark, small_data, model, tables, monkeypatch):
     reports, accounts = (read_table(spark, small_data, name) for name in ("crm_reports", "crm_accounts"))
     summer = date(2025, 7, 7)
