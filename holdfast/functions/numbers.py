@@ -33,7 +33,7 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def without_noise(difference: Column) -> Column:
-    """A difference rounded so that, if it lies exactly on a limit, it does not pass it by a hair."""
+    """A difference rounded so that one exactly on a limit does not pass it by a hair."""
     return F.round(difference, 12)
 
 

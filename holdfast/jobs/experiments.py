@@ -53,7 +53,10 @@ def compare_baselines(extract: DataFrame, output_dir: str, seed: int = DEFAULT_S
     models = _fit_baselines(rows)
     comparison, facts = _compare_and_publish(rows, models, output_dir)
     logistic = LogisticClassifier()
-    settings = {MAJORITY: {}, LOGISTIC: {"c": logistic.c, "max_iterations": logistic.max_iterations}}
+    settings = {
+        MAJORITY: {},
+        LOGISTIC: {"c": logistic.c, "max_iterations": logistic.max_iterations},
+    }
     runs = [
         Run("baselines", {"model": name, "seed": seed, **settings[name], **facts}, results)
         for name, results in _results_by_model(comparison).items()
@@ -85,7 +88,10 @@ def cross_validate(
         encoded = encode(rows, baseline_pipeline(), ~is_held_out).rows
         classifier = (learner or LogisticClassifier()).fit(encoded.where(~is_held_out))
         return classifier.transform(encoded.where(is_held_out)).select(
-            "fold", F.col("label").alias("actual"), "score", _more_likely_to_leave().alias("predicted")
+            "fold",
+            "score",
+            F.col("label").alias("actual"),
+            _more_likely_to_leave().alias("predicted"),
         )
 
     folds = concurrently(extract.sparkSession, *[partial(held_out_scores, i) for i in range(k)])
@@ -114,7 +120,8 @@ def compare_plain_network(
         spark, lambda: _fit_baselines(rows), lambda: _fit_plain(rows, output_dir, settings)
     )
     comparison, facts = _compare_and_publish(rows, {**baselines, PLAIN: plain}, output_dir)
-    run = network_run(PLAIN, settings, plain.classifier, facts, _results_by_model(comparison)[PLAIN])
+    results = _results_by_model(comparison)[PLAIN]
+    run = network_run(PLAIN, settings, plain.classifier, facts, results)
     curve = StoredTable(spark, files.join(output_dir, "loss_curve"), file_format="csv")
     concurrently(
         spark,
@@ -229,7 +236,8 @@ def _compare_and_publish(
         return (
             models[name]
             .score(rows.where(in_split(TEST)))
-            .select(F.lit(name).alias("model"), "label", predicted.alias("predicted"), score.alias("score"))
+            .withColumns({"model": F.lit(name), "predicted": predicted, "score": score})
+            .select("model", "label", "predicted", "score")
         )
 
     facts = rows.agg(

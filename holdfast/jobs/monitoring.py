@@ -28,7 +28,7 @@ _LIMITS_IN_WORDS = {
     **{name: limits.describe("below") for name, limits in alerting.QUALITY_LIMITS.items()},
     "f1": "reported without limits",
 }
-_DEFAULT_ACTION = "Look for the cause, such as drift, season or a data fault, and watch for two weeks"
+_DEFAULT_ACTION = "Look for drift, a seasonal effect or a data fault, and watch for two weeks"
 
 
 class MonitoredData(NamedTuple):
@@ -103,7 +103,7 @@ def record_cycle(data: MonitoredData, analyst: str, output_dir: str) -> DataFram
     checks = alerting.with_response(run_checks(data))
     start = F.col("period_start")
     end = F.when(F.col("cycle") == WEEKLY, F.date_add(start, 6)).otherwise(F.last_day(start))
-    limits = F.map_from_arrays(F.lit(list(_LIMITS_IN_WORDS)), F.lit(list(_LIMITS_IN_WORDS.values())))
+    limits = F.create_map(*[F.lit(text) for entry in _LIMITS_IN_WORDS.items() for text in entry])
     action = F.when(F.col("status") != OK, F.coalesce("action", F.lit(_DEFAULT_ACTION)))
     record = checks.select(
         "cycle",
@@ -136,9 +136,11 @@ def routed_alerts(data: MonitoredData, api_log: DataFrame) -> DataFrame:
         return hours.select(F.lit(metric).alias("metric"), "period_start", "status")
 
     def periodic(check: Check) -> DataFrame:
-        return check(data).select("metric", midnight_of("period_start").alias("period_start"), "status")
+        start = midnight_of("period_start").alias("period_start")
+        return check(data).select("metric", start, "status")
 
-    builders = [*(partial(periodic, c) for c in ALL_CHECKS), *(partial(hourly, m) for m in monitors)]
+    builders = [partial(periodic, check) for check in ALL_CHECKS]
+    builders += [partial(hourly, metric) for metric in monitors]
     checks = _side_by_side(api_log.sparkSession, builders)
     return alerting.with_response(alerting.raised_alerts(checks))
 
@@ -153,7 +155,9 @@ def _side_by_side(spark: SparkSession, builders: Sequence[Callable[[], DataFrame
     return reduce(DataFrame.unionByName, results)
 
 
-def _as_checks(results: DataFrame, cycle: str, metric: Column, period: str, value: str) -> DataFrame:
+def _as_checks(
+    results: DataFrame, cycle: str, metric: Column, period: str, value: str
+) -> DataFrame:
     baseline = F.col("baseline") if "baseline" in results.columns else F.lit(None).cast("double")
     return results.select(
         F.lit(cycle).alias("cycle"),

@@ -47,7 +47,9 @@ def process_table(table: DataFrame, spec: FeatureSpec = TELECOM) -> ProcessedTab
     kept = repaired.drop(*spec.text).columns
     names = [f"{feature}_{category}" for feature, category in encoder.categories()]
     columns = _distinct_ignoring_case(names, taken=kept)
-    indicators = [test.alias(name) for test, name in zip(encoder.indicators(), columns, strict=True)]
+    indicators = [
+        test.alias(name) for test, name in zip(encoder.indicators(), columns, strict=True)
+    ]
     rows = booleans_to_integers(scaler.transform(repaired).select(*kept, *indicators), columns)
     return ProcessedTable(rows, dict(zip(columns, names, strict=True)))
 

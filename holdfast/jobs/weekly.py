@@ -38,17 +38,16 @@ class WeeklyTables:
     """
 
     def __init__(self, spark: SparkSession, folder: str, export_format: str = "csv") -> None:
-        def table(name: str, partition: str | None = None, form: str = "parquet") -> StoredTable:
-            return StoredTable(spark, files.join(folder, name), partition and F.col(partition), form)
-
-        self.accepted = table("accepted", "report_date")
-        self.quarantine = table("quarantine", "report_date")
-        self.exports = table("exports", "report_date", export_format)
-        self.audit_log = table("audit_log", "report_date")
-        self.accounts = table("accounts")
-        self.unmatched = table("unmatched")
-        self.ledger = table("ledger")
-        self.call_lists = table("call_lists", "week_start", "csv")
+        path = partial(files.join, folder)
+        week = F.col("report_date")
+        self.accepted = StoredTable(spark, path("accepted"), week)
+        self.quarantine = StoredTable(spark, path("quarantine"), week)
+        self.exports = StoredTable(spark, path("exports"), week, export_format)
+        self.audit_log = StoredTable(spark, path("audit_log"), week)
+        self.accounts = StoredTable(spark, path("accounts"))
+        self.unmatched = StoredTable(spark, path("unmatched"))
+        self.ledger = StoredTable(spark, path("ledger"))
+        self.call_lists = StoredTable(spark, path("call_lists"), F.col("week_start"), "csv")
 
 
 def screen_reports(reports: DataFrame, tables: WeeklyTables) -> None:
@@ -181,12 +180,12 @@ def _stamped_scores(
 
 def _store_runs(lines: DataFrame, weeks: Sequence[str], tables: WeeklyTables) -> None:
     scored = lines.where("fit").select(*REPORT_KEY, "churn", "score", "scored_at")
-    refused = with_bad_fields(lines.where("not fit").select("line_no", *REPORT_KEY, "extracted_at", "raw.*"))
+    refused = lines.where(~F.col("fit")).select("line_no", *REPORT_KEY, "extracted_at", "raw.*")
     concurrently(
         lines.sparkSession,
         partial(tables.audit_log.replace, scored, weeks),
         partial(tables.exports.replace, scored.drop("score"), weeks),
-        partial(tables.quarantine.replace, refused, weeks),
+        partial(tables.quarantine.replace, with_bad_fields(refused), weeks),
     )
 
 

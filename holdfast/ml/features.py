@@ -113,7 +113,8 @@ class ColumnScalerModel(Stage, Model, HasInputCols, HasOutputCols):
     deviations = param("deviations", "the divisor of each input column")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        centre, means, deviations = map(self.getOrDefault, (self.centre, self.means, self.deviations))
+        centre = self.getOrDefault(self.centre)
+        means, deviations = self.getOrDefault(self.means), self.getOrDefault(self.deviations)
         fitted = zip(self.getOutputCols(), self.getInputCols(), means, deviations, strict=True)
         return dataset.withColumns(
             {
@@ -158,10 +159,11 @@ class ArrayAssembler(Stage, Transformer, HasInputCols, HasOutputCol):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         types = dict(dataset.dtypes)
         pieces = [
-            (F.col(name) if types[name].startswith("array") else F.array(name)).cast("array<double>")
+            F.col(name) if types[name].startswith("array") else F.array(name)
             for name in self.getInputCols()
         ]
-        return dataset.withColumn(self.getOutputCol(), F.concat(*pieces))
+        joined = F.concat(*[piece.cast("array<double>") for piece in pieces])
+        return dataset.withColumn(self.getOutputCol(), joined)
 
 
 class InputTable(Stage, Transformer):

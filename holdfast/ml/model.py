@@ -40,9 +40,11 @@ class ChurnModel:
     def from_tables(cls, inputs: DataFrame, tensors: DataFrame) -> Self:
         """A network published as one table of input rules and one of named tensors."""
         rules = sorted(_model_rows(inputs, PREPROCESSING), key=lambda rule: rule["slot"])
-        network = NetworkModel.from_tensors(
-            {t["tensor_name"]: np.reshape(t["vals"], t["dims"]) for t in _model_rows(tensors, WEIGHTS)}
-        )
+        weights = {
+            tensor["tensor_name"]: np.reshape(tensor["vals"], tensor["dims"])
+            for tensor in _model_rows(tensors, WEIGHTS)
+        }
+        network = NetworkModel.from_tensors(weights)
         if [rule["slot"] for rule in rules] != list(range(network.width)):
             raise ValueError(f"The preprocessing must fill each of {network.width} slots once")
         table = InputTable(inputs=[[r["feature"], r["category"], r["sigma"]] for r in rules])

@@ -74,7 +74,8 @@ class NetworkClassifier(Estimator):
     def _fit(self, dataset: DataFrame) -> "NetworkModel":
         split = F.col("split")
         rows = dataset.where(split.isin(TRAIN, VALIDATION))
-        with Shards(rows, self.key, np.float32, split == VALIDATION, self.settings.n_shards) as shards:
+        shards = Shards(rows, self.key, np.float32, split == VALIDATION, self.settings.n_shards)
+        with shards:
             progress = self._run_epochs(dataset.sparkSession, shards)
         if progress.best_epoch == 0:
             raise ArithmeticError("Training diverged: no epoch had a finite validation loss")
@@ -150,9 +151,11 @@ class NetworkModel(Stage, Model):
         return self.getOrDefault(self.bestEpoch)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        stored = self.getOrDefault(self.tensors)
-        layers = fold_normalization({n: np.reshape(t["vals"], t["dims"]) for n, t in stored.items()})
-        width = self.width
+        tensors = {
+            name: np.reshape(tensor["vals"], tensor["dims"])
+            for name, tensor in self.getOrDefault(self.tensors).items()
+        }
+        layers, width = fold_normalization(tensors), self.width
 
         @F.arrow_udf("double")
         def network_logit(features: pa.Array) -> pa.Array:

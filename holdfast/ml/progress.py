@@ -33,7 +33,9 @@ class Progress:
         """The validation loss of the best epoch."""
         return self.history[self.best_epoch - 1].val_loss if self.best_epoch else math.inf
 
-    def record(self, state: np.ndarray, train_loss: float, val_loss: float, min_delta: float) -> None:
+    def record(
+        self, state: np.ndarray, train_loss: float, val_loss: float, min_delta: float
+    ) -> None:
         """Add an epoch. It becomes the best if its loss is more than ``min_delta`` lower."""
         epoch = len(self.history) + 1
         if val_loss < self.best_loss - min_delta:

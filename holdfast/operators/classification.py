@@ -126,9 +126,10 @@ def sweep_thresholds(scored: DataFrame, by: Sequence[str] = (), steps: int = 100
     # Multiplying may land a hair off a step, so the nearest step is confirmed by comparison.
     nearest = F.rint(score * steps)
     reached = F.when(score >= nearest / steps, nearest).otherwise(nearest - 1)
+    within_grid = F.greatest(F.least(reached, F.lit(steps)), F.lit(0))
     histograms = (
         scored.dropna(subset=["actual", "score"])
-        .groupBy(*by, "actual", F.greatest(F.least(reached, F.lit(steps)), F.lit(0)).alias("reached"))
+        .groupBy(*by, "actual", within_grid.alias("reached"))
         .count()
         .groupBy(*by)
         .agg(F.collect_list(F.struct("actual", "reached", "count")).alias("bins"))

@@ -190,14 +190,13 @@ def score_distribution_shift(log: DataFrame, limits: Limits = SCORE_P_VALUE) ->
     """The exact Kolmogorov-Smirnov test of each month's scores against the first week's."""
     scored = log.where(F.isnotnull("score"))
     first_week = scored.agg(F.min(week_of("scored_at"))).scalar()
-    month, as_baseline = month_of("day"), F.lit(None)
-    samples = F.when(week_of("day") == first_week, F.array(month, as_baseline))
+    month_only, with_baseline = F.array(month_of("day")), F.array(month_of("day"), F.lit(None))
+    samples = F.when(week_of("day") == first_week, with_baseline).otherwise(month_only)
     counts = (
-        scored.select("prediction_id", day_of("scored_at").alias("day"), F.col("score").alias("value"))
+        scored.select("prediction_id", day_of("scored_at").alias("day"), "score")
         .distinct()
-        .select("value", samples.otherwise(F.array(month)).alias("samples"))
-        .select("value", F.explode_outer("samples").alias("month_start"))
-        .groupBy("month_start", "value")
+        .withColumn("month_start", F.explode(samples))
+        .groupBy("month_start", F.col("score").alias("value"))
         .agg(F.count("*").alias("n"))
     )
     return _ks_from_counts(counts, [], "month_start", limits)
@@ -265,6 +264,8 @@ def _largest_lead(first: Column, second: Column) -> Column:
             F.greatest(state["most"], passed).alias("most"),
         )
 
-    start = F.struct(F.lit(-math.inf).alias("value"), F.lit(0).alias("lead"), F.lit(0).alias("most"))
+    start = F.struct(
+        F.lit(-math.inf).alias("value"), F.lit(0).alias("lead"), F.lit(0).alias("most")
+    )
     merged = F.sort_array(F.concat(steps(first, 1), steps(second, -1)))
     return F.aggregate(merged, start, walk)["most"]

@@ -51,7 +51,7 @@ def _distinct_cancellations(cancellations: DataFrame) -> DataFrame:
 
 
 def _with_empty_periods(totals: DataFrame, period: str, months_per_period: int) -> DataFrame:
-    """Fill the gaps in a table of one row per period, which the calendar keeps small, with nulls."""
+    """Give the missing periods a row of nulls. The calendar keeps this table small."""
     until = F.coalesce(F.date_sub(F.lead(period).over(Window.orderBy(period)), 1), period)
     starts = F.sequence(period, "_until", F.make_ym_interval(months=F.lit(months_per_period)))
 

@@ -87,7 +87,11 @@ def warnings_before(
     tallies = (
         predictions.where(F.isnotnull("customerid"))
         .groupBy("customerid", day_of("scored_at").alias("day"))
-        .agg(F.count("*").alias("n"), F.count(warning).alias("warned"), F.min(warning).alias("first"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count(warning).alias("warned"),
+            F.min(warning).alias("first"),
+        )
         .withColumn("_block", _blocks(F.date_add(day, 1), horizon_days))
         .groupBy(*_BLOCK_KEY)
         .agg(F.collect_list(F.struct("day", "n", "warned", "first")).alias("days"))

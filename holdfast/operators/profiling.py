@@ -61,8 +61,9 @@ def sketch_numeric(
     """
 
     def sketch(name: str) -> dict[str, Column]:
-        quartiles = F.percentile_approx(name, list(QUARTILES.values()), round(1 / rank_error))
-        return {**_basics(name), **{q: quartiles[i].cast("double") for i, q in enumerate(QUARTILES)}}
+        value = F.col(name).cast("double")
+        estimates = F.percentile_approx(value, list(QUARTILES.values()), round(1 / rank_error))
+        return _basics(name) | {quartile: estimates[i] for i, quartile in enumerate(QUARTILES)}
 
     return (
         per_feature(rows, features, by, sketch)

@@ -196,7 +196,10 @@ def _with_values(records: DataFrame, spec: FeatureSpec) -> DataFrame:
         token = _token(feature)
         if feature.role != NUMERIC:
             return json_values.as_string(token)
-        readings = [json_values.as_number_or_numeric_text(token), json_values.as_boolean_number(token)]
+        readings = [
+            json_values.as_number_or_numeric_text(token),
+            json_values.as_boolean_number(token),
+        ]
         if feature.blank_is_zero:
             readings.append(F.when(is_blank(json_values.as_string(token)), 0.0))
         return F.coalesce(*readings)

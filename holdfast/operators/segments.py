@@ -55,9 +55,11 @@ def missed_churners(
 
 def revenue_at_risk(reports: DataFrame, log: DataFrame, segment: str = "contract") -> DataFrame:
     """Customers and monthly revenue per report and segment, in all and where flagged that week."""
-    lines = current_report_lines(reports, segment, "monthlycharges", is_valid(reports).alias("valid"))
+    valid = is_valid(reports).alias("valid")
+    lines = current_report_lines(reports, segment, "monthlycharges", valid)
     flags = weekly_predictions(log, "churn").withColumnRenamed("week_start", "report_date")
     is_flagged = F.col("churn") == 1
+    flagged_charges = F.when(is_flagged, F.col("monthlycharges")).otherwise(0)
     return (
         lines.where("valid")
         .join(flags, list(REPORT_KEY), "left")
@@ -67,7 +69,7 @@ def revenue_at_risk(reports: DataFrame, log: DataFrame, segment: str = "contract
             F.count("churn").alias("n_scored"),
             F.count_if(is_flagged).alias("n_flagged"),
             F.sum("monthlycharges").alias("revenue"),
-            F.sum(F.when(is_flagged, F.col("monthlycharges")).otherwise(0)).alias("revenue_at_risk"),
+            F.sum(flagged_charges).alias("revenue_at_risk"),
         )
     )
 

@@ -119,7 +119,8 @@ WITH counts AS (
     FROM {_SCORED}
     WINDOW falling AS (PARTITION BY model_name ORDER BY score DESC)
 ), curve AS (
-    SELECT model_name, threshold, n_flagged, tp / n_flagged AS "precision", tp / positives AS recall,
+    SELECT model_name, threshold, n_flagged, tp / n_flagged AS "precision",
+           tp / positives AS recall,
            (50 * (n_flagged - tp) + 500 * (positives - tp))::BIGINT AS cost
     FROM counts WHERE positives > 0
 )

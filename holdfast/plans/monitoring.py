@@ -20,7 +20,8 @@ from holdfast.spec import TELECOM
 
 def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's exact test of whether tenure and charges are distributed as in training."""
-    return drift.kolmogorov_smirnov(*_inputs(spark, data_dir), drift.NUMERIC_FEATURES, "report_date")
+    samples = _inputs(spark, data_dir)
+    return drift.kolmogorov_smirnov(*samples, drift.NUMERIC_FEATURES, "report_date")
 
 
 def numeric_drift_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,8 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def positive_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's share of customers predicted to leave against the first week's."""
-    shifts = drift.prediction_shifts(read_table(spark, data_dir, "inference_log"), ["positive_rate"])
+    log = read_table(spark, data_dir, "inference_log")
+    shifts = drift.prediction_shifts(log, ["positive_rate"])
     rate = F.col("value").alias("positive_rate")
     return shifts.select("week_start", "n", rate, "baseline", "status")
 
@@ -77,7 +79,9 @@ def missed_churner_profile(
     """The customer groups in which each model version misses those who really leave."""
     outcomes = weekly_outcomes(*_history(spark, data_dir), as_of, "model_version")
     reports = read_table(spark, data_dir, "crm_reports")
-    return segments.missed_churners(outcomes, reports, drift.CATEGORICAL_FEATURES, ["model_version"])
+    return segments.missed_churners(
+        outcomes, reports, drift.CATEGORICAL_FEATURES, ["model_version"]
+    )
 
 
 def rollback_comparison(

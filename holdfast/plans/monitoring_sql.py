@@ -27,7 +27,7 @@ def _status(critical: str, alert: str) -> str:
 
 
 def _paired_counts(baseline: str, current: str) -> str:
-    """Per ``period``, ``feature`` and ``value``: the baseline's count ``a`` and the period's ``b``."""
+    """Per period, feature and value: the baseline's count ``a`` and the period's ``b``."""
     return f"""(
         SELECT period, feature, value, count(value) FILTER (is_baseline) AS a,
                count(value) FILTER (NOT is_baseline) AS b,
@@ -48,8 +48,8 @@ def _ks_tests(baseline: str, current: str) -> str:
         FROM (
             SELECT period, feature, n AS n_baseline, m AS n_current, max(gap) AS ks,
                    ks * sqrt(n * m / nullif(n + m, 0)) AS scaled
-            FROM (SELECT *, abs(sum(a) OVER rising / nullif(n, 0) - sum(b) OVER rising / nullif(m, 0))
-                      AS gap
+            FROM (SELECT *, abs(sum(a) OVER rising / nullif(n, 0)
+                                - sum(b) OVER rising / nullif(m, 0)) AS gap
                   FROM {_paired_counts(baseline, current)}
                   WINDOW rising AS (PARTITION BY period, feature ORDER BY value))
             GROUP BY period, feature, n, m)
@@ -238,7 +238,8 @@ WITH checks AS (
     SELECT 'weekly' AS "cycle", feature AS metric, report_date AS period_start, p_value AS value,
            NULL::DOUBLE AS baseline, status
     FROM ({NUMERIC_DRIFT})
-    UNION ALL SELECT 'weekly', feature, report_date, p_value, NULL, status FROM ({CATEGORICAL_DRIFT})
+    UNION ALL SELECT 'weekly', feature, report_date, p_value, NULL, status
+    FROM ({CATEGORICAL_DRIFT})
     UNION ALL SELECT 'weekly', metric, week_start, value, baseline, status FROM ({SCORE_DRIFT})
     UNION ALL SELECT 'weekly', 'positive_rate', week_start, positive_rate, baseline, status
     FROM ({POSITIVE_RATE_DRIFT})

@@ -62,7 +62,8 @@ def encode_binary_features(spark: SparkSession, data_dir: str, strict: bool = Fa
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report lines as indicators of the extract's categories, in full and without each first."""
-    encoder = features.CategoryEncoder(inputCols=TELECOM.names(CATEGORICAL), outputCol="all_categories")
+    columns = TELECOM.names(CATEGORICAL)
+    encoder = features.CategoryEncoder(inputCols=columns, outputCol="all_categories")
     full = encoder.fit(read_table(spark, data_dir, "subscribers"))
     reduced = features.configured(full, dropFirst=True, outputCol="drop_first")
     encoded = reduced.transform(full.transform(read_table(spark, data_dir, "crm_reports")))
@@ -73,17 +74,17 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_strict(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Each report line's tenure as a category of the extract; 0 and unseen values are rejected."""
-    extract, reports = (read_table(spark, data_dir, name) for name in ("subscribers", "crm_reports"))
+    extract = read_table(spark, data_dir, "subscribers")
+    reports = read_table(spark, data_dir, "crm_reports")
     return encoding.index_categories(extract, reports, "tenure", "line_no", "0", strict)
 
 
 def scale_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports' numbers on the scale of the extract, both uncentred and centred."""
-    extract, reports = (
-        cleaning.repair_numbers(read_table(spark, data_dir, name))
-        for name in ("subscribers", "crm_reports")
-    )
-    scaled, standardized = ([f"{name}_{end}" for name in TELECOM.numeric] for end in ("scaled", "z"))
+    extract = cleaning.repair_numbers(read_table(spark, data_dir, "subscribers"))
+    reports = cleaning.repair_numbers(read_table(spark, data_dir, "crm_reports"))
+    scaled = [f"{name}_scaled" for name in TELECOM.numeric]
+    standardized = [f"{name}_z" for name in TELECOM.numeric]
     centred = features.ColumnScaler(inputCols=TELECOM.numeric, outputCols=standardized).fit(extract)
     uncentred = features.configured(centred, centre=False, outputCols=scaled)
     return centred.transform(uncentred.transform(reports)).select("line_no", *scaled, *standardized)

@@ -23,14 +23,16 @@ def _with_fit(table: str, usable: str = "true") -> str:
     ]
     return f"""(
         SELECT * FROM {repaired(table)}, (
-            SELECT {", ".join(vocabularies + moments)} FROM {repaired("subscribers")} WHERE {usable})
+            SELECT {", ".join(vocabularies + moments)}
+            FROM {repaired("subscribers")} WHERE {usable})
         WHERE {usable}
     )"""
 
 
 def _indicators(names: list[str], first: int) -> str:
     return " || ".join(
-        f"[({name} IS NOT DISTINCT FROM v)::INTEGER FOR v IN {name}_values[{first}:]]" for name in names
+        f"[({name} IS NOT DISTINCT FROM v)::INTEGER FOR v IN {name}_values[{first}:]]"
+        for name in names
     )
 
 
@@ -59,8 +61,8 @@ SELECT split, label, if(label = 1, positives, split_rows - positives) AS n, spli
        n / split_rows AS share,
        if(label = 1, (train - train_ones) / nullif(train_ones, 0), 1) AS weight
 FROM sizes,
-     (VALUES ('test', test, test_ones), ('validation', held, held_ones), ('train', train, train_ones))
-         splits(split, split_rows, positives),
+     (VALUES ('test', test, test_ones), ('validation', held, held_ones),
+             ('train', train, train_ones)) splits(split, split_rows, positives),
      (VALUES (0), (1)) classes(label)
 WHERE n > 0
 """
@@ -119,7 +121,8 @@ GROUP BY line_no
 """
 
 BASELINE_FEATURES = f"""
-SELECT line_no, [{", ".join(map(_z, TELECOM.numeric))}] || {_indicators(TELECOM.text, 1)} AS features
+SELECT line_no,
+       [{", ".join(map(_z, TELECOM.numeric))}] || {_indicators(TELECOM.text, 1)} AS features
 FROM {_with_fit("crm_reports", _IS_COMPLETE)}
 """
 

@@ -87,7 +87,7 @@ def weekly_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different customers and feature values the reports hold, by month and in all."""
+    """About how many different customers and values the reports hold, by month and in all."""
     reports = read_table(spark, data_dir, "crm_reports")
     month = F.substring(F.col("report_date").cast("string"), 1, len("yyyy-mm"))
     return profiling.sketch_distinct(reports, ["customerid", *TELECOM.names()], month)

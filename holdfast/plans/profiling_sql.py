@@ -1,6 +1,13 @@
 """The profiling queries in DuckDB's SQL."""
 
-from holdfast.plans.shared_sql import FEATURES, IS_ALLOWED, LABEL, PARSED_CHARGES, long_form, repaired
+from holdfast.plans.shared_sql import (
+    FEATURES,
+    IS_ALLOWED,
+    LABEL,
+    PARSED_CHARGES,
+    long_form,
+    repaired,
+)
 from holdfast.spec import TELECOM
 
 _COLUMNS = ["customerid", *TELECOM.names(), "churn"]

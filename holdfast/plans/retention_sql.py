@@ -1,8 +1,16 @@
 """The retention queries in DuckDB's SQL."""
 
-from holdfast.plans.shared_sql import AS_OF, CURRENT_LINES, IS_VALID, WEEKLY_PREDICTIONS, with_actual
+from holdfast.plans.shared_sql import (
+    AS_OF,
+    CURRENT_LINES,
+    IS_VALID,
+    WEEKLY_PREDICTIONS,
+    with_actual,
+)
 
-_ENDS = "(SELECT DISTINCT customerid, cancelled_on FROM cancellations WHERE cancelled_on IS NOT NULL)"
+_ENDS = """(
+    SELECT DISTINCT customerid, cancelled_on FROM cancellations WHERE cancelled_on IS NOT NULL
+)"""
 _RANK = "row_number() OVER (PARTITION BY week_start ORDER BY score DESC, customerid)"
 
 
@@ -39,7 +47,8 @@ GROUP BY week_start, top_pct
 
 WEEKLY_RISK_TREND = f"""
 WITH weeks AS (
-    SELECT week_start, count(*) AS n_customers, avg(score) AS mean_score, avg(churn) AS flagged_share
+    SELECT week_start, count(*) AS n_customers, avg(score) AS mean_score,
+           avg(churn) AS flagged_share
     FROM {WEEKLY_PREDICTIONS} GROUP BY week_start
 )
 SELECT w.*, w.mean_score - b.mean_score AS score_change,
@@ -98,7 +107,8 @@ GROUP BY month_start
 QUARTERLY_CANCELLATION_GOAL = f"""
 WITH quarters AS (
     SELECT quarter_start, count(cancelled_on) AS n
-    FROM {_calendar("quarter")} LEFT JOIN {_ENDS} ON date_trunc('quarter', cancelled_on) = quarter_start
+    FROM {_calendar("quarter")}
+    LEFT JOIN {_ENDS} ON date_trunc('quarter', cancelled_on) = quarter_start
     GROUP BY quarter_start
 )
 SELECT q.quarter_start, q.n AS n_cancellations, b.n AS n_year_before,

@@ -103,8 +103,8 @@ def merge_risk_flags(
 ) -> DataFrame:
     """Update a stored copy of the accounts from the logged predictions, and return it."""
     tables = weekly.WeeklyTables(spark, output_dir or scratch_folder(spark, "weekly"))
-    accounts, log = (read_table(spark, data_dir, name) for name in ("crm_accounts", "inference_log"))
-    weekly.merge_predictions(accounts, log, tables)
+    accounts = read_table(spark, data_dir, "crm_accounts")
+    weekly.merge_predictions(accounts, read_table(spark, data_dir, "inference_log"), tables)
     return tables.accounts.read()
 
 

@@ -45,7 +45,8 @@ SELECT a.customerid, opened_on, coalesce(churn, risk_flag) AS risk_flag,
 FROM crm_accounts a
 LEFT JOIN (
     SELECT * FROM inference_log
-    QUALIFY row_number() OVER (PARTITION BY customerid ORDER BY scored_at DESC, prediction_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY customerid ORDER BY scored_at DESC, prediction_id DESC) = 1
 ) p ON p.customerid = a.customerid AND (a.flagged_at IS NULL OR a.flagged_at < p.scored_at)
 """
 

@@ -60,7 +60,9 @@ def repaired(table: str) -> str:
 
 def long_form(table: str, features: list[str] | tuple[str, ...], keep: str = "line_no") -> str:
     """One row of ``keep``, ``feature`` and ``value`` per row and feature."""
-    parts = [f"SELECT {keep}, '{name}' AS feature, {name} AS value FROM {table}" for name in features]
+    parts = [
+        f"SELECT {keep}, '{name}' AS feature, {name} AS value FROM {table}" for name in features
+    ]
     return f"({' UNION ALL '.join(parts)})"
 
 
@@ -88,12 +90,12 @@ def with_network_score(lines: str) -> str:
         if n_out > 1:
             parts |= {f"n_{part}": f"norm{k}.{part}" for part in ("weight", "bias", "mean", "var")}
             output = f"greatest(0, ({output} - n_mean) / sqrt(n_var + 1e-5) * n_weight + n_bias)"
+        matrix = tensor(f"linear{k}.weight")
+        numbers = ", ".join(f"{tensor(name)}[unit + 1] AS {to}" for to, name in parts.items())
         return f"""(
             SELECT line_no, list({output} ORDER BY unit) AS x
             FROM {inputs}, (
-                SELECT unit,
-                       {tensor(f"linear{k}.weight")}[unit * {n_in} + 1 : (unit + 1) * {n_in}] AS weights,
-                       {", ".join(f"{tensor(name)}[unit + 1] AS {to}" for to, name in parts.items())}
+                SELECT unit, {matrix}[unit * {n_in} + 1 : (unit + 1) * {n_in}] AS weights, {numbers}
                 FROM range({n_out}) units(unit))
             GROUP BY line_no
         )"""

@@ -38,4 +38,6 @@ def best_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "training_runs").select("run_id", "experiment", *_SETTINGS),
         read_table(spark, data_dir, "batch_losses"),
     )
-    return ranked.select("run_id", "experiment", "run_rank", "best_epoch", "best_val_loss", *_SETTINGS)
+    return ranked.select(
+        "run_id", "experiment", "run_rank", "best_epoch", "best_val_loss", *_SETTINGS
+    )

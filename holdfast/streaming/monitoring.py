@@ -32,7 +32,9 @@ class PeriodTotals(TableStream):
     def absorb(self, batch: DataFrame) -> None:
         facts = self.facts(batch)
         touched, _ = concurrently(
-            self._spark, facts.select("period").distinct().collect, lambda: self._archive.append(facts)
+            self._spark,
+            facts.select("period").distinct().collect,
+            lambda: self._archive.append(facts),
         )
         periods = [row["period"] for row in touched]
         is_touched = F.col("period").isin(periods)

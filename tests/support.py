@@ -88,13 +88,19 @@ def cancellation(cancel_id, customerid, cancelled_on, recorded_at="2020-01-01"):
 
 def request(request_id, body, received_at="2026-03-20"):
     text = body if body is None or isinstance(body, str) else json.dumps(body)
-    return {"request_id": request_id, "received_at": datetime.fromisoformat(received_at), "body": text}
+    return {
+        "request_id": request_id,
+        "received_at": datetime.fromisoformat(received_at),
+        "body": text,
+    }
 
 
 def table(spark, name, records):
     """Rows of one of the known tables, given as dicts; absent columns are null."""
     columns = StructType.fromDDL(SCHEMAS[name]).names
-    return small_frame(spark, [[r.get(column) for column in columns] for r in records], SCHEMAS[name])
+    return small_frame(
+        spark, [[r.get(column) for column in columns] for r in records], SCHEMAS[name]
+    )
 
 
 def records(frame):
@@ -139,7 +145,9 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 
 def _sort_key(row):
     exact = [repr(v) if isinstance(v, list) else v for v in row]
-    return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in exact]
+    return [
+        (value is None, round(value, 6) if isinstance(value, float) else value) for value in exact
+    ]
 
 
 def _is_close(got, wanted, tolerance):

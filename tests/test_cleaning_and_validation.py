@@ -20,12 +20,15 @@ def test_only_an_exact_yes_is_churn(spark):
 
 
 def test_floats_are_truncated_and_booleans_become_integers(spark):
-    frame = small_frame(spark, [(1.7, -0.9, True, "x")], "a double, `b.c` double, d boolean, e string")
+    frame = small_frame(
+        spark, [(1.7, -0.9, True, "x")], "a double, `b.c` double, d boolean, e string"
+    )
     assert rows(cleaning.booleans_to_integers(cleaning.truncate_floats(frame))) == [(1, 0, 1, "x")]
 
 
 def test_roles_are_inferred_from_types(spark):
-    schema = "line_no int, customerid string, plan string, age int, vip string, fee double, churn string"
+    schema = """line_no int, customerid string, plan string, age int, vip string, fee double,
+        churn string"""
     frame = small_frame(spark, [], schema)
     spec = FeatureSpec.infer(frame.schema, binary=["vip"])
     assert (spec.names(BINARY), spec.names(CATEGORICAL)) == (["vip"], ["plan"])

@@ -40,5 +40,7 @@ def test_mistakes_are_explained(capsys, arguments, message):
 
 def test_a_result_can_be_saved(spark, small_data, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    cli.main(["run", "error_cost", small_data, "--save", str(tmp_path / "costs"), "--format", "json"])
+    cli.main(
+        ["run", "error_cost", small_data, "--save", str(tmp_path / "costs"), "--format", "json"]
+    )
     assert "cost_without_model" in spark.read.json(str(tmp_path / "costs")).columns

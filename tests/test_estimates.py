@@ -67,7 +67,8 @@ def test_distinct_counts(spark, large_data):
 
 def test_client_latency(spark, large_data):
     sql = """
-        SELECT logged_at::DATE, coalesce(client_ip, 'unknown'), list(duration_ms ORDER BY duration_ms)
+        SELECT logged_at::DATE, coalesce(client_ip, 'unknown'),
+               list(duration_ms ORDER BY duration_ms)
         FROM (SELECT DISTINCT * FROM api_log)
         WHERE event_name IN ('request_finished', 'request_failed') AND url_path = '/predict'
           AND duration_ms IS NOT NULL
@@ -101,7 +102,8 @@ def test_numeric_drift(spark, large_data):
 def test_ranking_metrics(spark, large_data):
     sql = f"""
         SELECT model_name, n_positive, n_negative, roc_auc, average_precision
-        FROM ({evaluation_sql.ROC_AUC}) JOIN ({evaluation_sql.AVERAGE_PRECISION}) USING (model_name)"""
+        FROM ({evaluation_sql.ROC_AUC})
+        JOIN ({evaluation_sql.AVERAGE_PRECISION}) USING (model_name)"""
     result = evaluation.ranking_metrics_approx(spark, large_data)
     for estimate, exact in paired(result, large_data, sql, 1):
         assert estimate == pytest.approx(exact, abs=0.005)

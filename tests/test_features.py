@@ -26,7 +26,9 @@ SCHEMA = "line_no int, gender string, plan string, months bigint, fixed double"
 
 @pytest.fixture
 def pair(spark):
-    return small_frame(spark, [(1, "Male", "basic", 1, 3.0), (2, "female", "plus", 12, 3.0)], SCHEMA)
+    return small_frame(
+        spark, [(1, "Male", "basic", 1, 3.0), (2, "female", "plus", 12, 3.0)], SCHEMA
+    )
 
 
 @pytest.fixture

@@ -23,7 +23,20 @@ def test_numeric_text_is_parsed(spark):
 
 
 def test_other_text_is_no_number(spark):
-    texts = [None, "", " ", ".", "NaN", "Infinity", "12d", "1f", "0x1p3", "1_0", "1.234,50", "1e999"]
+    texts = [
+        None,
+        "",
+        " ",
+        ".",
+        "NaN",
+        "Infinity",
+        "12d",
+        "1f",
+        "0x1p3",
+        "1_0",
+        "1.234,50",
+        "1e999",
+    ]
     texts += ["$8", "1 2", "1e", "\u0663", "\u00a07", "9" * 100_000 + "x"]
     assert apply(spark, numbers.parse_number, "string", texts) == [None] * len(texts)
 

@@ -56,7 +56,9 @@ def test_areas_match_brute_force_and_mllib(spark, many_partitions):
     frame = scored(spark, **models)
     result = rows(ranking.evaluate(frame, ["model"]), "model", "roc_auc", "pr_auc")
     assert_same_rows(result, [(name, *brute_force_areas(pairs)) for name, pairs in models.items()])
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="actual", numBins=0)
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="score", labelCol="actual", numBins=0
+    )
     assert result[0][1] == pytest.approx(evaluator.evaluate(frame.where("model = 'coarse'")))
 
 
@@ -83,14 +85,18 @@ def test_a_score_exactly_on_a_threshold_is_flagged(spark):
 
 def test_best_thresholds_break_ties_toward_the_higher_score(spark):
     best = ranking.best_thresholds(
-        scored(spark, m=[(0.9, 1), (0.6, 0), (0.4, 1)]), min_recall=1, prices=classification.Prices(1, 1)
+        scored(spark, m=[(0.9, 1), (0.6, 0), (0.4, 1)]),
+        min_recall=1,
+        prices=classification.Prices(1, 1),
     )
     assert rows(best, "goal", "threshold", "cost") == [("cost", 0.9, 1), ("recall", 0.4, 1)]
 
 
 def test_a_target_is_met_on_the_limit_but_not_by_a_missing_metric(spark):
     metrics = small_frame(spark, [(7 / 10, None)], "recall double, roc_auc double")
-    checked = classification.check_targets(metrics, targets={"slo": {"recall": 0.7, "roc_auc": 0.5}})
+    checked = classification.check_targets(
+        metrics, targets={"slo": {"recall": 0.7, "roc_auc": 0.5}}
+    )
     verdicts = [("recall", True, False), ("roc_auc", False, False)]
     assert rows(checked, "metric", "passed", "set_passed") == verdicts
 

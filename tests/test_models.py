@@ -34,8 +34,12 @@ def points():
 @pytest.fixture(scope="module")
 def examples(spark, points):
     splits = ["train", "train", "train", "validation", "test"]
-    cases = [(i, x.tolist(), int(y), splits[i % 5]) for i, (x, y) in enumerate(zip(*points, strict=True))]
-    return small_frame(spark, cases, "line_no bigint, features array<double>, label int, split string")
+    cases = [
+        (i, x.tolist(), int(y), splits[i % 5]) for i, (x, y) in enumerate(zip(*points, strict=True))
+    ]
+    return small_frame(
+        spark, cases, "line_no bigint, features array<double>, label int, split string"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +59,9 @@ def test_gradients_match_finite_differences(points, batch_norm):
 
     def mean_loss_and_gradients():
         gradients = {name: np.zeros(tensor.shape) for name, tensor in state.gradients.items()}
-        loss = layers.backpropagate(tensors, gradients, x, labels, 2.5, 0.3, np.random.default_rng(0))
+        loss = layers.backpropagate(
+            tensors, gradients, x, labels, 2.5, 0.3, np.random.default_rng(0)
+        )
         return loss / len(x), gradients
 
     for name, gradient in mean_loss_and_gradients()[1].items():
@@ -136,7 +142,9 @@ def test_equal_features_give_equal_scores_and_missing_ones_none(spark, trained):
     assert missing is None
 
 
-def test_shard_sums_are_whole_through_a_deep_tree_and_after_losing_the_cache(spark, examples, points):
+def test_shard_sums_are_whole_through_a_deep_tree_and_after_losing_the_cache(
+    spark, examples, points
+):
     def column_sums(shard):
         return shard.features.sum(axis=0)
 
@@ -152,7 +160,8 @@ def test_the_logistic_fit_is_the_minimum_by_either_method(examples, points):
     newton = LogisticClassifier(c=0.5).fit(examples)
     weights, intercept = map(newton.getOrDefault, ("coefficients", "intercept"))
     errors = layers.probability(x @ weights + intercept) - labels
-    assert [*(errors @ x + np.divide(weights, 0.5)), errors.sum()] == pytest.approx([0] * 4, abs=1e-8)
+    gradient = [*(errors @ x + np.divide(weights, 0.5)), errors.sum()]
+    assert gradient == pytest.approx([0] * 4, abs=1e-8)
     scores = [score for _, score in rows(newton.transform(examples), "line_no", "score")]
     assert scores == pytest.approx(errors + labels)
 
@@ -200,7 +209,9 @@ def test_a_missing_piece_is_named(spark, trained, tmp_path):
         published_model(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("missing", ["linear1.weight", "linear2.bias", "norm1.var", "linear3.weight"])
+@pytest.mark.parametrize(
+    "missing", ["linear1.weight", "linear2.bias", "norm1.var", "linear3.weight"]
+)
 def test_a_missing_tensor_is_named(missing):
     tensors = TrainingState(3, TINY).tensors
     del tensors[missing]

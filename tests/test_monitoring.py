@@ -28,12 +28,16 @@ def week(number):
 def weekly_log(spark, *weeks):
     """A log with the given scores in consecutive weeks; scores from 0.5 up are flagged."""
     scores = [(week(number), score) for number, values in enumerate(weeks) for score in values]
-    log = [prediction(i, "a", day, int(score >= 0.5), score) for i, (day, score) in enumerate(scores)]
+    log = [
+        prediction(i, "a", day, int(score >= 0.5), score) for i, (day, score) in enumerate(scores)
+    ]
     return table(spark, "inference_log", log + log[:3])
 
 
 def checks(spark, *entries):
-    return small_frame(spark, entries, "metric string, period_start date, status string, value double")
+    return small_frame(
+        spark, entries, "metric string, period_start date, status string, value double"
+    )
 
 
 def test_ks_finds_gaps_on_either_side_of_a_value(spark, many_partitions):
@@ -48,7 +52,14 @@ def test_ks_finds_gaps_on_either_side_of_a_value(spark, many_partitions):
         between=[2.5, 3.0],
         empty=[None],
     )
-    expected = [("above", 1), ("below", 1), ("between", 0.75), ("empty", None), ("same", 0), ("tied", 0.25)]
+    expected = [
+        ("above", 1),
+        ("below", 1),
+        ("between", 0.75),
+        ("empty", None),
+        ("same", 0),
+        ("tied", 0.25),
+    ]
     tests = drift.kolmogorov_smirnov(*both, ["x"], "period")
     assert rows(tests, "period", "ks") == expected
     assert rows(tests.where("period = 'empty'")) == [("empty", "x", 4, 0, None, None, "ok")]
@@ -58,26 +69,41 @@ def test_ks_finds_gaps_on_either_side_of_a_value(spark, many_partitions):
 
 def test_an_empty_baseline_raises_no_alert(spark):
     both = samples(spark, "double", [], now=[1.0])
-    assert rows(drift.kolmogorov_smirnov(*both, ["x"], "period")) == [("now", "x", 0, 1, None, None, "ok")]
-    assert rows(drift.chi_square(*both, ["x"], "period")) == [("now", "x", 0, 1, None, None, None, "ok")]
+    assert rows(drift.kolmogorov_smirnov(*both, ["x"], "period")) == [
+        ("now", "x", 0, 1, None, None, "ok")
+    ]
+    assert rows(drift.chi_square(*both, ["x"], "period")) == [
+        ("now", "x", 0, 1, None, None, None, "ok")
+    ]
 
 
 def test_chi_square_agrees_with_mllib_when_each_side_lacks_a_category(spark):
     baseline, current = samples(spark, "double", [0.0] * 9 + [1.0] * 5, now=[1.0] * 6 + [2.0] * 2)
-    (ours,) = rows(drift.chi_square(baseline, current, ["x"], "period"), "chi_square", "dof", "p_value")
+    (ours,) = rows(
+        drift.chi_square(baseline, current, ["x"], "period"), "chi_square", "dof", "p_value"
+    )
     sides = baseline.select("x", F.lit(0.0).alias("side")).union(current.select("x", F.lit(1.0)))
     vectors = sides.select(array_to_vector(F.array("x")).alias("x"), "side")
     theirs = ChiSquareTest.test(vectors, "x", "side", flatten=True).first()
-    assert ours == pytest.approx((theirs.statistic, theirs.degreesOfFreedom, theirs.pValue), abs=1e-6)
+    assert ours == pytest.approx(
+        (theirs.statistic, theirs.degreesOfFreedom, theirs.pValue), abs=1e-6
+    )
 
 
 def test_chi_square_of_one_category_or_none(spark):
-    tests = drift.chi_square(*samples(spark, "string", ["a"], one=["a", None], none=[None]), ["x"], "period")
-    assert rows(tests) == [("none", "x", 1, 0, None, None, None, "ok"), ("one", "x", 1, 1, 0, 0, 1, "ok")]
+    tests = drift.chi_square(
+        *samples(spark, "string", ["a"], one=["a", None], none=[None]), ["x"], "period"
+    )
+    assert rows(tests) == [
+        ("none", "x", 1, 0, None, None, None, "ok"),
+        ("one", "x", 1, 1, 0, 0, 1, "ok"),
+    ]
 
 
 def test_a_shift_exactly_on_a_limit_does_not_pass_it(spark):
-    log = weekly_log(spark, *[[1.0] * flagged + [0.0] * (10 - flagged) for flagged in (7, 8, 9, 10, 4)])
+    log = weekly_log(
+        spark, *[[1.0] * flagged + [0.0] * (10 - flagged) for flagged in (7, 8, 9, 10, 4)]
+    )
     statuses = rows(drift.prediction_shifts(log, ["positive_rate"]), "week_start", "status")
     assert [status for _, status in statuses] == ["ok", "ok", "alert", "critical", "critical"]
 
@@ -124,7 +150,18 @@ def test_retraining_needs_the_same_two_features_in_adjacent_weeks(spark):
 
 
 def test_an_alert_that_outlasts_the_watch_is_escalated(spark):
-    statuses = ["alert", "alert", "ok", "alert", "alert", "alert", "ok", "alert", "critical", "alert"]
+    statuses = [
+        "alert",
+        "alert",
+        "ok",
+        "alert",
+        "alert",
+        "alert",
+        "ok",
+        "alert",
+        "critical",
+        "alert",
+    ]
     entries = [("mean_score", week(n), status, 0.0) for n, status in enumerate(statuses)]
     assert rows(alerting.incidents(checks(spark, *entries, ("tenure", week(0), "alert", 0.0)))) == [
         ("mean_score", week(0), week(1), 2, None, False),
@@ -150,7 +187,9 @@ def test_a_steady_decline_calls_for_retraining_although_every_month_is_ok(spark)
 
 def test_the_quarterly_review_and_the_incidents_account_for_the_same_drift(spark, medium_data):
     quarters = records(monitoring.quarterly_model_review(spark, medium_data))
-    incidents = records(monitoring.alert_incidents(spark, medium_data).where("metric = 'feature_drift'"))
+    incidents = records(
+        monitoring.alert_incidents(spark, medium_data).where("metric = 'feature_drift'")
+    )
     assert sum(q["n_drift_weeks"] for q in quarters) == sum(i["n_weeks"] for i in incidents) > 0
     n_months = monitoring.performance_alerts(spark, medium_data).count()
     assert sum(quarter["n_months_judged"] for quarter in quarters) == n_months

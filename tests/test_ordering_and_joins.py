@@ -20,7 +20,9 @@ GROUPS = ["hot"] * 6 + ["a", "b", None]
 @pytest.fixture
 def points():
     draw = random.Random(1)
-    return [(i, draw.choice(GROUPS), float(draw.randrange(40)), draw.randrange(4)) for i in range(600)]
+    return [
+        (i, draw.choice(GROUPS), float(draw.randrange(40)), draw.randrange(4)) for i in range(600)
+    ]
 
 
 @pytest.fixture
@@ -77,7 +79,10 @@ def test_ordering_nothing_gives_nothing(frame):
 def test_latest_keeps_the_nulls_of_the_chosen_row(spark):
     lines = [("a", 1, 9, "old"), ("a", 2, 1, "tied"), ("a", 2, 2, None), (None, 1, 1, "alone")]
     frame = small_frame(spark, lines, "key string, at int, line int, note string")
-    assert rows(latest(frame, ["key"], ["at", "line"])) == [("a", 2, 2, None), (None, 1, 1, "alone")]
+    assert rows(latest(frame, ["key"], ["at", "line"])) == [
+        ("a", 2, 2, None),
+        (None, 1, 1, "alone"),
+    ]
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
@@ -88,7 +93,9 @@ def test_a_salted_join_equals_the_plain_one(spark, frame, how):
 
 
 def test_a_salted_join_spreads_the_hot_key(spark):
-    facts = spark.range(9_000).withColumn("key", F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")))
+    facts = spark.range(9_000).withColumn(
+        "key", F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id"))
+    )
     lookup = spark.range(-1, 9_000).select(F.col("id").alias("key"), F.col("id").alias("code"))
     joined = joins.salted_join(facts, lookup, ["key"], joins.hot_keys(facts, ["key"]), "id")
     assert largest_share(joined.checkpoint()) < 0.3

@@ -45,7 +45,9 @@ def test_outcomes_match_brute_force(spark, many_partitions, history, horizon):
             return None
         return int(any(1 <= days_between(made, end) <= horizon for end in known))
 
-    log, cancellations = table(spark, "inference_log", predictions * 2), table(spark, "cancellations", ends * 2)
+    log, cancellations = table(spark, "inference_log", predictions * 2), table(
+        spark, "cancellations", ends * 2
+    )
     labelled = outcomes.prediction_outcomes(log, cancellations, AS_OF, horizon)
     assert rows(labelled, "prediction_id", "actual") == list(enumerate(map(actual, predictions)))
 
@@ -56,7 +58,9 @@ def test_warnings_match_brute_force(spark, many_partitions, history):
     for end in ends[:-1]:
         before = [made for made in predictions if 1 <= days_between(made, end) <= 30]
         warned_at = [made["scored_at"] for made in before if made["churn"]]
-        expected.append((end["cancel_id"], len(before), len(warned_at), min(warned_at, default=None)))
+        expected.append(
+            (end["cancel_id"], len(before), len(warned_at), min(warned_at, default=None))
+        )
     matched = outcomes.warnings_before(
         table(spark, "cancellations", ends), table(spark, "inference_log", predictions)
     )
@@ -64,9 +68,19 @@ def test_warnings_match_brute_force(spark, many_partitions, history):
 
 
 def test_the_horizon_runs_from_the_next_day_to_the_thirtieth(spark):
-    days = [date(2025, 3, 1), date(2025, 3, 2), date(2025, 4, 1), date(2025, 5, 1), date(2025, 5, 2)]
+    days = [
+        date(2025, 3, 1),
+        date(2025, 3, 2),
+        date(2025, 4, 1),
+        date(2025, 5, 1),
+        date(2025, 5, 2),
+    ]
     observations = small_frame(spark, [("a", day) for day in days], "customerid string, day date")
-    ends = table(spark, "cancellations", [cancellation(1, "a", "2025-04-01"), cancellation(2, "a", "2025-05-09")])
+    ends = table(
+        spark,
+        "cancellations",
+        [cancellation(1, "a", "2025-04-01"), cancellation(2, "a", "2025-05-09")],
+    )
     labelled = outcomes.label_churn(observations, ends, "day", AS_OF)
     assert [label for _, label in rows(labelled, "day", "label")] == [0, 1, 0, 1, None]
 
@@ -84,9 +98,12 @@ def test_the_call_list_takes_the_last_run_and_breaks_ties_by_id(spark):
 
 def test_a_missing_week_is_not_bridged(spark):
     weeks = {"2025-06-02": 0, "2025-06-09": 1, "2025-06-23": 0}
-    log = table(spark, "inference_log", [prediction(i, "a", *week) for i, week in enumerate(weeks.items())])
+    log = table(
+        spark, "inference_log", [prediction(i, "a", *week) for i, week in enumerate(weeks.items())]
+    )
     assert rows(risk.flag_changes(log), "week_start", "direction") == [(date(2025, 6, 9), "raised")]
-    assert [change for _, change in rows(risk.risk_trend(log), "week_start", "flagged_change")] == [None, 1, None]
+    trend = rows(risk.risk_trend(log), "week_start", "flagged_change")
+    assert [change for _, change in trend] == [None, 1, None]
 
 
 def test_rule_scores_of_hand_checked_customers(spark):
@@ -102,7 +119,9 @@ def test_rule_scores_of_hand_checked_customers(spark):
 
 def test_quiet_periods_appear_and_the_goal_is_met_on_its_limit(spark):
     days = ["2024-01-05"] * 4 + ["2025-02-01"] * 3 + ["2025-04-30"]
-    ends = table(spark, "cancellations", [cancellation(i, f"c{i}", day) for i, day in enumerate(days)] * 2)
+    ends = table(
+        spark, "cancellations", [cancellation(i, f"c{i}", day) for i, day in enumerate(days)] * 2
+    )
     assert [quarter[1:] for quarter in rows(kpis.yearly_reduction(ends))] == [
         (4, None, None, None),
         *[(0, None, None, None)] * 3,
@@ -110,7 +129,9 @@ def test_quiet_periods_appear_and_the_goal_is_met_on_its_limit(spark):
         (1, 0, None, None),
     ]
     opened = {"c0": date(2024, 1, 1), "c1": date(2024, 2, 1), "c2": None}
-    accounts = table(spark, "crm_accounts", [{"customerid": c, "opened_on": d} for c, d in opened.items()])
+    accounts = table(
+        spark, "crm_accounts", [{"customerid": c, "opened_on": d} for c, d in opened.items()]
+    )
     months = rows(kpis.monthly_cancellations(ends, accounts))
     assert len(months) == 16
     assert months[:2] == [(date(2024, 1, 1), 4, 4, 1, 4.0), (date(2024, 2, 1), 0, 0, 0, None)]

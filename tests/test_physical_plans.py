@@ -50,4 +50,6 @@ def test_filters_and_projections_reach_the_scan(spark, small_data):
     plan = plan_of(retention.label_observations(spark, small_data))
     assert "GreaterThanOrEqual(report_date,2025-04-01)" in plan
     assert "ReadSchema: struct<customerid:string,report_date:date>" in plan
-    assert "EqualTo(url_path,/predict)" in plan_of(monitoring.client_latency_approx(spark, small_data))
+    assert "EqualTo(url_path,/predict)" in plan_of(
+        monitoring.client_latency_approx(spark, small_data)
+    )

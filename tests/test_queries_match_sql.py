@@ -8,7 +8,15 @@ import pytest
 from holdfast.plans import monitoring, monitoring_sql
 from tests.support import assert_matches_sql, plan_of
 
-TOPICS = ("profiling", "preparation", "tracking", "evaluation", "scoring", "retention", "monitoring")
+TOPICS = (
+    "profiling",
+    "preparation",
+    "tracking",
+    "evaluation",
+    "scoring",
+    "retention",
+    "monitoring",
+)
 
 
 def stated_queries():

@@ -21,7 +21,20 @@ MALFORMED = object()
 VALID = json.dumps(RISKY_RECORD)
 
 ODD_BODIES = [
-    *(None, "", " ", "null", "17", '"text"', "true", json.dumps(VALID), "[]", " [ ] ", "{}", "[[]]"),
+    *(
+        None,
+        "",
+        " ",
+        "null",
+        "17",
+        '"text"',
+        "true",
+        json.dumps(VALID),
+        "[]",
+        " [ ] ",
+        "{}",
+        "[[]]",
+    ),
     *(VALID + VALID, VALID + " x", VALID + "]", VALID + "," + VALID, VALID[:-1], f"[{VALID},]"),
     *("[1],[2]", "1],[2", "[1]]", "[1],null", "[NaN]", "[Infinity]", "[01]", "[1.]", "{'a': 1}"),
     *("\ufeff{}", "{}\x0c", '["a\tb"]', r'["\x"]', '["\\', "[1] // note", r'[\"a\"]', '{"a" "b"}'),
@@ -109,7 +122,9 @@ def as_requests(spark, bodies):
 
 
 def by_rule(customers, only):
-    scored = with_rule_score(customers.withColumn("seniorcitizen", F.when(only, F.col("seniorcitizen"))))
+    scored = with_rule_score(
+        customers.withColumn("seniorcitizen", F.when(only, F.col("seniorcitizen")))
+    )
     return scored.withColumn("score", F.when(only, F.col("score")))
 
 
@@ -155,8 +170,10 @@ def test_records_are_exploded_and_typed(sent, bodies):
 
 
 def test_every_fault_is_listed(sent, bodies):
-    expected = [(i, pos, *fault) for i, pos, record in elements(bodies) for fault in faults_of(record)]
-    assert rows(requests.field_errors(sent), "request_id", "pos", "field", "fault") == sorted(expected)
+    expected = [
+        (i, pos, *fault) for i, pos, record in elements(bodies) for fault in faults_of(record)
+    ]
+    assert rows(requests.field_errors(sent).drop("message")) == sorted(expected)
 
 
 def test_charges_are_read_strictly(sent, bodies):
@@ -191,7 +208,8 @@ def test_a_request_is_refused_for_its_first_fault(spark, sent, bodies, medium_da
 
     answers = requests.answer_requests(sent, scoring.published_model(spark, medium_data).score)
     n_labels = F.array_size(F.array_compact("predictions"))
-    assert rows(answers, "request_id", "status_code", n_labels, "error_pos", "error_field") == expected
+    verdicts = rows(answers, "request_id", "status_code", n_labels, "error_pos", "error_field")
+    assert verdicts == expected
 
 
 def test_answers_and_error_texts(spark):

@@ -33,8 +33,12 @@ def stored(spark, tmp_path):
 
 
 def test_values_survive_the_csv_and_its_landed_copy(spark, tmp_path):
-    lines = [customer(line_no=i, contract=text, churn=text) for i, text in enumerate([*AWKWARD_TEXT, ""])]
-    absent, source, landing = (Source(str(tmp_path / name)) for name in ("absent", "source", "landing"))
+    lines = [
+        customer(line_no=i, contract=text, churn=text) for i, text in enumerate([*AWKWARD_TEXT, ""])
+    ]
+    absent, source, landing = (
+        Source(str(tmp_path / name)) for name in ("absent", "source", "landing")
+    )
     write_files(table(spark, "subscribers", lines), source.path, "csv")
 
     first = load_extract(spark, [absent, source], landing)
@@ -46,7 +50,11 @@ def test_values_survive_the_csv_and_its_landed_copy(spark, tmp_path):
 def test_a_header_may_name_any_columns_in_any_case(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"TotalCharges,Tenure\r\n10.5,3\r\n ,0\r\njunk,1\r\n")
     (tmp_path / "b.csv").write_bytes(b"region,code\nnorth,01\n")
-    assert rows(load_extract(spark, [Source(str(tmp_path / "a.csv"))])) == [(0, 0), (0, 1), (10.5, 3)]
+    assert rows(load_extract(spark, [Source(str(tmp_path / "a.csv"))])) == [
+        (0, 0),
+        (0, 1),
+        (10.5, 3),
+    ]
     assert rows(load_extract(spark, [Source(str(tmp_path / "b.csv"))])) == [("north", "01")]
 
 
@@ -99,7 +107,9 @@ def test_a_file_is_never_overwritten(spark, tmp_path):
 
 def test_only_numbers_are_logged_and_each_run_once(spark, tmp_path):
     store = ExperimentStore(spark, str(tmp_path))
-    first = Run("a", {"rate": 0.1, "unset": None}, {"f1": 0.5, "ok": True, "note": "1"}, [{"loss": 2}])
+    first = Run(
+        "a", {"rate": 0.1, "unset": None}, {"f1": 0.5, "ok": True, "note": "1"}, [{"loss": 2}]
+    )
     store.log(first)
     store.log(first, Run("b", {}, {"f1": 0.7}))
     assert rows(store.parameters(), "name", "value") == [("rate", "0.1")]

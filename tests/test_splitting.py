@@ -56,7 +56,9 @@ def test_sizes_stay_exact_when_the_search_takes_more_passes(spark):
 def test_a_split_depends_on_the_seed_but_not_on_the_layout(spark):
     table = labelled(spark, 3000, 800)
     split = rows(splitting.stratified_split(table, "id"))
-    assert rows(splitting.stratified_split(table.repartition(5).orderBy(F.desc("id")), "id")) == split
+    assert rows(
+        splitting.stratified_split(table.repartition(5).orderBy(F.desc("id")), "id")
+    ) == split
     assert rows(splitting.stratified_split(table, "id", seed=7)) != split
     positions = [i for i, _, name in split if name == "test"]
     assert sum(positions) / len(positions) == pytest.approx(1500, abs=100)
@@ -94,7 +96,9 @@ def test_the_class_weight_is_null_without_churners_in_training(spark):
 
 def test_batches_are_full_reshuffled_and_repeatable(spark):
     table = spark.range(5000)
-    dealt = rows(splitting.assign_batches(table, "id", range(3)), "epoch", "shard", "id", "batch_no")
+    dealt = rows(
+        splitting.assign_batches(table, "id", range(3)), "epoch", "shard", "id", "batch_no"
+    )
     numbers = defaultdict(list)
     for epoch, shard, _, batch_no in dealt:
         numbers[epoch, shard].append(batch_no)

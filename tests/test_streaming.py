@@ -74,17 +74,25 @@ def test_each_request_is_answered_once(follow, model):
 @pytest.mark.parametrize("order", [1, -1], ids=["in order", "corrections first"])
 def test_corrections_win_whenever_they_arrive(follow, model, order):
     originals = [report_line(1, "a"), report_line(2, "b"), report_line(3, None)]
-    corrections = [report_line(4, "a", hour=5, record=LOYAL_RECORD), report_line(5, "b", gender="?")]
+    corrections = [
+        report_line(4, "a", hour=5, record=LOYAL_RECORD),
+        report_line(5, "b", gender="?"),
+    ]
     deliveries = [originals, corrections][::order]
     job = follow(partial(ReportScores, model=model), "crm_reports", *deliveries, originals)
     assert rows(job.read(), "customerid", "line_no", "churn") == [("a", 4, 0), ("b", 5, None)]
-    assert rows(job.quarantine.read(), "line_no", "bad_fields") == [(3, ["customerid"]), (5, ["gender"])]
+    assert rows(job.quarantine.read(), "line_no", "bad_fields") == [
+        (3, ["customerid"]),
+        (5, ["gender"]),
+    ]
 
 
 def test_an_old_prediction_does_not_replace_a_newer_one(follow):
     first = [prediction(5, "a", "2025-06-09", 1, None), prediction(6, "b", "2025-06-02", 0, 0.1)]
     late = [prediction(7, "a", "2025-06-02", 0, 0.2), prediction(8, "b", "2025-06-02", 1, 0.9)]
-    job = follow(CurrentRisk, "inference_log", first, [*late, prediction(9, None, "2025-06-02")], first)
+    job = follow(
+        CurrentRisk, "inference_log", first, [*late, prediction(9, None, "2025-06-02")], first
+    )
     assert [row[:4] for row in rows(job.read())] == [("a", 5, 1, None), ("b", 8, 1, 0.9)]
 
 
@@ -98,11 +106,18 @@ def test_a_batch_that_crashes_after_writing_is_not_counted_twice(follow):
     with pytest.raises(StreamingQueryException):
         follow(Crashing, "inference_log", first)
     job = follow(PositiveRate, "inference_log", [prediction(3, "a", "2025-01-06", 0, 0.25)], [])
-    assert rows(job.read()) == [(date(2025, 1, 6), 2, 1, 0.5, 0.5), (date(2025, 9, 1), 1, 0, 0, None)]
+    assert rows(job.read()) == [
+        (date(2025, 1, 6), 2, 1, 0.5, 0.5),
+        (date(2025, 9, 1), 1, 0, 0, None),
+    ]
 
 
 def test_late_lines_are_folded_into_their_hour(follow):
-    first = [log_line(1, 2, "request_started", None, None), log_line(2, 2), log_line(3, 20, path="/")]
+    first = [
+        log_line(1, 2, "request_started", None, None),
+        log_line(2, 2),
+        log_line(3, 20, path="/"),
+    ]
     late = [log_line(2, 2), log_line(4, 2, "request_failed", None, 2500.0), log_line(5, 9, "other")]
     assert rows(follow(ApiHealth, "api_log", first, late).read()) == [
         (datetime(2026, 3, 8, 2), 1, 2, 1, "critical", 2500.0, "critical"),
@@ -121,7 +136,9 @@ def test_cancellations_and_predictions_meet_whichever_comes_first(spark, tmp_pat
     ]
     for ends, predictions in deliveries:
         job = ConfirmedChurn(spark, str(tmp_path / "output"))
-        job.catch_up(job.events(deliver("cancellations", ends), deliver("inference_log", predictions)))
+        job.catch_up(
+            job.events(deliver("cancellations", ends), deliver("inference_log", predictions))
+        )
     assert rows(job.read()) == [
         (1, "a", date(2025, 3, 31), 2, 2, datetime(2025, 3, 1)),
         (3, "b", date(2025, 8, 31), 1, 0, None),
@@ -129,14 +146,14 @@ def test_cancellations_and_predictions_meet_whichever_comes_first(spark, tmp_pat
 
 
 def test_the_live_feed_emits_each_closed_window_once(spark, tmp_path, deliver):
-    output = str(tmp_path / "windows")
+    output, state = str(tmp_path / "windows"), str(tmp_path / "state")
     for delivery in (
         [log_line(1, 2)],
         [log_line(1, 2), log_line(2, 2, status=500), log_line(3, 4)],
         [log_line(4, 2), log_line(5, 6)],
     ):
         windows = live_health(deliver("api_log", delivery)).writeStream.trigger(availableNow=True)
-        windows.start(output, "parquet", checkpointLocation=str(tmp_path / "state")).awaitTermination()
+        windows.start(output, "parquet", checkpointLocation=state).awaitTermination()
     assert rows(spark.read.parquet(output), "window_start", "n_ended", "n_errors") == [
         (datetime(2026, 3, 8, 2), 2, 1),
         (datetime(2026, 3, 8, 4), 1, 0),

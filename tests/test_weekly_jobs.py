@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from holdfast.jobs import weekly
 from holdfast.plans import scoring, scoring_sql
 from holdfast.sources.tables import read_table
-from tests.support import LOYAL_RECORD, MONDAY, assert_matches_sql, prediction, report_line, rows, table
+from tests.support import (
+    LOYAL_RECORD,
+    MONDAY,
+    assert_matches_sql,
+    prediction,
+    report_line,
+    rows,
+    table,
+)
 
 NEXT_MONDAY = MONDAY + timedelta(7)
 
@@ -50,7 +58,10 @@ def test_rerunning_a_week_replaces_only_that_week(spark, model, tmp_path):
     rerun = table(spark, "crm_reports", [report_line(4, "b")])
     weekly.export_scores(rerun, model, tables, scored_at=F.lit("2025-06-03 08:00:00"))
 
-    assert rows(tables.audit_log.read(), "customerid", "report_date") == [("a", NEXT_MONDAY), ("b", MONDAY)]
+    assert rows(tables.audit_log.read(), "customerid", "report_date") == [
+        ("a", NEXT_MONDAY),
+        ("b", MONDAY),
+    ]
     assert tables.quarantine.read().isEmpty()
     (folder,) = tables.exports.folders([MONDAY])
     (export,) = Path(folder).glob("*.json")
@@ -70,12 +81,22 @@ def test_flags_can_be_merged_in_any_order_and_again(spark, tables):
     accounts = table(
         spark,
         "crm_accounts",
-        [{"customerid": "a"}, {"customerid": "b", "risk_flag": 0, "flagged_at": by_hand}, {"customerid": "c"}],
+        [
+            {"customerid": "a"},
+            {"customerid": "b", "risk_flag": 0, "flagged_at": by_hand},
+            {"customerid": "c"},
+        ],
     )
-    later = [prediction(i, name, "2025-06-09", 1) for i, name in enumerate(["a", "b", "stranger", None])]
+    later = [
+        prediction(i, name, "2025-06-09", 1) for i, name in enumerate(["a", "b", "stranger", None])
+    ]
     for export in (later, [prediction(9, "a", "2025-06-02", 0)], later):
         weekly.merge_predictions(accounts, table(spark, "inference_log", export), tables)
-    assert rows(tables.accounts.read(), "customerid", "risk_flag") == [("a", 1), ("b", 0), ("c", None)]
+    assert rows(tables.accounts.read(), "customerid", "risk_flag") == [
+        ("a", 1),
+        ("b", 0),
+        ("c", None),
+    ]
     assert rows(tables.unmatched.read(), "customerid") == [("stranger",), (None,)]
 
 
@@ -93,8 +114,12 @@ def test_call_lists_are_written_per_week_with_ids_as_they_are(spark, tables):
     assert rows(tables.call_lists.read([NEXT_MONDAY]), "customerid") == [(" a,b ",)]
 
 
-def test_the_cycle_survives_a_stop_and_repeats_no_week(spark, small_data, model, tables, monkeypatch):
-    reports, accounts = (read_table(spark, small_data, name) for name in ("crm_reports", "crm_accounts"))
+def test_the_cycle_survives_a_stop_and_repeats_no_week(
+    spark, small_data, model, tables, monkeypatch
+):
+    reports, accounts = (
+        read_table(spark, small_data, name) for name in ("crm_reports", "crm_accounts")
+    )
     summer = date(2025, 7, 7)
     assert weekly.run_cycle(reports, accounts, model, tables, last_week=summer).count() < 30
     finished = tables.audit_log.folders()
