@@ -85,12 +85,13 @@ def missed_churner_profile(
 
 
 def rollback_comparison(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Each retired version against the published model, on the same customers and outcomes."""
     outcomes = weekly_outcomes(*_history(spark, data_dir), as_of, "model_version")
     reports = read_table(spark, data_dir, "crm_reports")
-    rescored = score_current_lines(reports, published_model(spark, data_dir)).where("fit")
+    model = published_model(spark, data_dir, model_dir)
+    rescored = score_current_lines(reports, model).where("fit")
     return with_costs(with_rates(segments.compare_with_logged(outcomes, rescored))).select(
         "model_version", "source", *CONFUSION, "accuracy", "precision", "recall", "cost"
     )

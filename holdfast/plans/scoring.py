@@ -15,8 +15,10 @@ from holdfast.runtime import scratch_folder
 from holdfast.sources.tables import has_table, read_table
 
 
-def published_model(spark: SparkSession, data_dir: str) -> ChurnModel:
-    """The model that a data folder publishes in ``model_inputs`` and ``model_tensors``."""
+def published_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> ChurnModel:
+    """The newest package in ``model_dir``, or else the model in the data folder's model tables."""
+    if model_dir:
+        return ModelStore(spark, model_dir).load()
     names = ("model_inputs", "model_tensors")
     for name in names:
         if not has_table(spark, data_dir, name):
@@ -45,18 +47,21 @@ def normalize_request_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_predict_requests(
-    spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """The answer to each request: a label per record, or the first error."""
-    model = published_model(spark, data_dir)
+    model = published_model(spark, data_dir, model_dir)
     bodies = read_table(spark, data_dir, "predict_requests", spread=True)
     return requests.answer_requests(bodies, model.score, threshold)
 
 
-def network_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The published model's logit, score and label for every valid report line."""
     lines = valid_rows(read_table(spark, data_dir, "crm_reports", spread=True))
-    scored = published_model(spark, data_dir).score(lines)
+    scored = published_model(spark, data_dir, model_dir).score(lines)
     return scored.select("line_no", "logit", "score", _prediction())
 
 
@@ -89,12 +94,16 @@ def quarantine_report_rows(
 
 
 def weekly_scoring_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Score and export every weekly report, and return the audit log."""
     tables = weekly.WeeklyTables(spark, output_dir or scratch_folder(spark, "weekly"))
     reports = read_table(spark, data_dir, "crm_reports")
-    weekly.export_scores(reports, published_model(spark, data_dir), tables)
+    weekly.export_scores(reports, published_model(spark, data_dir, model_dir), tables, threshold)
     return tables.audit_log.read()
 
 
@@ -112,17 +121,20 @@ def weekly_retention_cycle(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    model_dir: str | None = None,
     first_week: date = date.min,
     last_week: date = date.max,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Take every unfinished week from report to CRM flags, and account for each of its lines."""
     return weekly.run_cycle(
         read_table(spark, data_dir, "crm_reports"),
         read_table(spark, data_dir, "crm_accounts"),
-        published_model(spark, data_dir),
+        published_model(spark, data_dir, model_dir),
         weekly.WeeklyTables(spark, output_dir or scratch_folder(spark, "weekly")),
         first_week,
         last_week,
+        threshold,
     )
 
 

@@ -56,6 +56,13 @@ class StoredTable:
         """The folders that hold the current rows of the table, or of some partitions."""
         return self._folders(self._current(), partitions)
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that hold no current rows. Remove them only while no job is running."""
+        data = files.join(self._path, "data")
+        in_use = {folder.removeprefix(data).split("/")[1] for folder in self.folders()}
+        written = files.list_names(self._spark, data)
+        return [files.join(data, name) for name in written if name not in in_use]
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The current rows of the table, or of some partitions."""
         current = self._current()

@@ -16,13 +16,14 @@ class Feature:
     """One model input and the rule that its values must follow.
 
     Attributes:
-        field: The spelling in JSON records. Table columns carry it in lower case.
+        field: The spelling in JSON records.
         role: ``BINARY``, ``CATEGORICAL`` or ``NUMERIC``.
         choices: The allowed values of a text feature. Without any, all text is allowed.
         whole: Whether a number must be an integer.
         minimum: The smallest allowed number.
         maximum: The largest allowed number.
         blank_is_zero: Whether blank text stands for 0, as for a customer not billed yet.
+        column: The spelling in tables, if it is not ``field`` in lower case.
     """
 
     field: str
@@ -32,11 +33,12 @@ class Feature:
     minimum: float | None = None
     maximum: float | None = None
     blank_is_zero: bool = False
+    column: str | None = None
 
     @property
     def name(self) -> str:
         """The name of the feature's column."""
-        return self.field.lower()
+        return self.column or self.field.lower()
 
 
 @dataclass(frozen=True)
@@ -88,11 +90,10 @@ class FeatureSpec:
         spec = cls((), **columns)
         features = []
         for field in schema:
-            if field.name in binary:
-                features.append(Feature(field.name, BINARY))
-            elif field.name not in (spec.row_key, spec.customer, spec.target):
-                is_number = isinstance(field.dataType, NumericType)
-                features.append(Feature(field.name, NUMERIC if is_number else CATEGORICAL))
+            if field.name not in (spec.row_key, spec.customer, spec.target):
+                by_type = NUMERIC if isinstance(field.dataType, NumericType) else CATEGORICAL
+                role = BINARY if field.name in binary else by_type
+                features.append(Feature(field.name, role, column=field.name))
         return replace(spec, features=tuple(features))
 
 

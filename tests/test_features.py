@@ -21,7 +21,7 @@ from holdfast.sources.tables import read_table
 from holdfast.spec import FeatureSpec
 from tests.support import assert_same_rows, customer, rows, table
 
-SCHEMA = "line_no int, gender string, plan string, months bigint, fixed double"
+SCHEMA = "line_no int, gender string, Plan string, Months bigint, fixed double"
 
 
 @pytest.fixture

@@ -80,6 +80,15 @@ def test_replacing_partitions_leaves_the_others_alone(stored, entries):
     assert rows(stored.read(["tue"])) == []
 
 
+def test_a_folder_is_superseded_once_none_of_its_partitions_is_current(stored, entries):
+    stored.append(entries(("mon", 1, 1), ("tue", 2, 1)))
+    (tuesday,) = stored.folders(["tue"])
+    stored.replace(entries(("mon", 1, 2)), ["mon"])
+    assert stored.superseded_folders() == []
+    stored.replace(entries(("tue", 2, 2)), ["tue"])
+    assert stored.superseded_folders() == [tuesday.rpartition("/")[0]]
+
+
 def test_inserts_and_upserts_can_be_repeated(stored, entries):
     for _ in range(2):
         stored.insert_new(entries(("mon", 1, 1), ("mon", 1, 1), ("tue", 2, 5)), ["id"])

@@ -72,7 +72,8 @@ def test_screening_accounts_for_every_line(spark, small_data, tables):
     reports = read_table(spark, small_data, "crm_reports")
     weekly.screen_reports(reports, tables)
     accepted, quarantined = tables.accepted.read(), tables.quarantine.read()
-    assert sorted(rows(accepted, "line_no") + rows(quarantined, "line_no")) == rows(reports, "line_no")
+    stored = rows(accepted, "line_no") + rows(quarantined, "line_no")
+    assert sorted(stored) == rows(reports, "line_no")
     assert dict(accepted.dtypes)["totalcharges"] == "double"
 
 
