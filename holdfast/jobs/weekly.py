@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.labels import DEFAULT_THRESHOLD, flag
 from holdfast.functions.periods import midnight_of, week_of
 from holdfast.ml.model import ChurnModel
-from holdfast.operators.joins import hot_keys, salted_join
+from holdfast.operators.joins import join_summary
 from holdfast.operators.records import PREDICTION_ORDER, REPORT_KEY, REPORT_ORDER, latest
 from holdfast.operators.risk import apply_flags, is_newer_than_flag, top_risk, weekly_scores
 from holdfast.operators.validation import is_valid, quarantine, with_bad_fields, with_parsed_numbers
@@ -114,11 +114,10 @@ def merge_predictions(accounts: DataFrame, predictions: DataFrame, tables: Weekl
     named = predictions.where(F.isnotnull("customerid")).select("customerid", "churn", *order)
 
     def set_aside() -> None:
-        hot = hot_keys(predictions, ["customerid"])
-        distinct = predictions.distinct().withColumn("entry", F.md5(F.to_json(F.struct("*"))))
-        known = current.select("customerid")
-        strays = salted_join(distinct, known, ["customerid"], hot, "entry", "left_anti")
-        tables.unmatched.insert_new(strays, ["entry"])
+        strangers = predictions.select("customerid").distinct().join(current, "customerid", "anti")
+        strays = join_summary(predictions, strangers, ["customerid"])
+        fingerprint = F.md5(F.to_json(F.struct(*predictions.columns)))
+        tables.unmatched.insert_new(strays.withColumn("fingerprint", fingerprint), ["fingerprint"])
 
     concurrently(
         accounts.sparkSession,
@@ -140,7 +139,8 @@ def run_cycle(
 
     The outcome is that of taking the weeks one after another, but they share one pass. The weeks
     count as finished in the same commit that changes the accounts, so after a stop at any point
-    the job can simply be run again.
+    the job can simply be run again. To take in lines that came after their week was finished, use
+    ``export_scores`` or the ``ReportScores`` stream.
     """
     finished = tables.accounts.notes().get(_FINISHED_WEEKS, [])
     is_finished = F.col("report_date").isin([date.fromisoformat(week) for week in finished])

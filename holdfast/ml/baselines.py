@@ -19,6 +19,7 @@ from holdfast.ml.shards import Shard, Shards
 _CONVERGED_STEP = 1e-6
 _LOSS_NOISE = 1e-12
 _MIN_SHARD_ROWS = 10_000
+_ROWS_PER_BLOCK = 2_048
 
 
 class MajorityClassifier(Estimator):
@@ -120,8 +121,14 @@ class LogisticModel(Stage, Model):
 
 def _derivatives(shard: Shard, weights: np.ndarray) -> np.ndarray:
     """A shard's logistic loss, gradient and Hessian as one vector; the intercept comes last."""
-    x = np.column_stack([shard.features, np.ones(len(shard.labels))])
+    cuts = range(_ROWS_PER_BLOCK, len(shard.labels), _ROWS_PER_BLOCK)
+    blocks = zip(np.split(shard.features, cuts), np.split(shard.labels, cuts), strict=True)
+    return sum(_block_derivatives(features, labels, weights) for features, labels in blocks)
+
+
+def _block_derivatives(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    x = np.column_stack([features, np.ones(len(labels))])
     logit = x @ weights
-    gradient = (probability(logit) - shard.labels) @ x
+    gradient = (probability(logit) - labels) @ x
     x *= np.sqrt(probability(logit) * probability(-logit))[:, None]
-    return np.concatenate([[cross_entropy(logit, shard.labels)], gradient, (x.T @ x).ravel()])
+    return np.concatenate([[cross_entropy(logit, labels)], gradient, (x.T @ x).ravel()])

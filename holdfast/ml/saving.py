@@ -6,6 +6,7 @@ saved beside the list by its own writer.
 """
 
 import json
+from pkgutil import resolve_name
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.util import DefaultParamsReader
@@ -22,9 +23,10 @@ def save_stages(spark: SparkSession, fitted: Transformer, folder: str) -> None:
     stages = fitted.stages if isinstance(fitted, PipelineModel) else [fitted]
     entries = []
     for position, stage in enumerate(stages):
-        if type(stage) in Stage.__subclasses__():
+        if isinstance(stage, Stage):
+            kind = f"{type(stage).__module__}:{type(stage).__qualname__}"
             values = {param.name: value for param, value in stage.extractParamMap().items()}
-            entries.append({"stage": type(stage).__name__, "params": values})
+            entries.append({"stage": kind, "params": values})
         else:
             stage.save(files.join(folder, str(position)))
             entries.append({"folder": str(position)})
@@ -38,11 +40,15 @@ def has_stages(spark: SparkSession, folder: str) -> bool:
 
 def load_stages(spark: SparkSession, folder: str) -> Transformer:
     """What ``save_stages`` wrote: the one stage, or a pipeline of several."""
-    known = {kind.__name__: kind for kind in Stage.__subclasses__()}
-    stages = [
-        known[entry["stage"]](**entry["params"])
-        if "stage" in entry
-        else DefaultParamsReader.loadParamsInstance(files.join(folder, entry["folder"]), spark)
-        for entry in json.loads(files.read_bytes(spark, files.join(folder, _LIST)))
-    ]
+    entries = json.loads(files.read_bytes(spark, files.join(folder, _LIST)))
+    stages = [_load_stage(spark, folder, entry) for entry in entries]
     return stages[0] if len(stages) == 1 else PipelineModel(stages)
+
+
+def _load_stage(spark: SparkSession, folder: str, entry: dict) -> Transformer:
+    if "folder" in entry:
+        return DefaultParamsReader.loadParamsInstance(files.join(folder, entry["folder"]), spark)
+    kind = resolve_name(entry["stage"])
+    if not (isinstance(kind, type) and issubclass(kind, Stage)):
+        raise TypeError(f"{folder} names {entry['stage']}, which is not a stage")
+    return kind(**entry["params"])

@@ -51,7 +51,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> Data
     """Give each row the columns of its group's ``summary`` row; null is a group like any other.
 
     The summary is measured first. If it is small it is broadcast, so that ``rows`` stay where
-    they are; if not, the two are joined by a shuffle.
+    they are. If not, both are shuffled, and adaptive execution splits the partitions of hot groups.
     """
     head = summary.limit(_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows <= _BROADCAST_ROWS and head.nbytes <= _BROADCAST_BYTES:

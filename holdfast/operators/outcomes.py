@@ -82,6 +82,8 @@ def warnings_before(
 
     Both inputs must be free of copies. Predictions are reduced to one tally per customer and day.
     """
+    dated = cancellations.where(F.isnotnull("cancelled_on"))
+    blocked = dated.withColumn("_block", block_of(F.col("cancelled_on"), horizon_days))
     warning = F.when(F.col("churn") == 1, F.col("scored_at"))
     day = F.col("day")
     tallies = (
@@ -93,11 +95,10 @@ def warnings_before(
             F.min(warning).alias("first"),
         )
         .withColumn("_block", _blocks(F.date_add(day, 1), horizon_days))
+        .join(blocked.select(_BLOCK_KEY).distinct(), _BLOCK_KEY, "left_semi")
         .groupBy(*_BLOCK_KEY)
         .agg(F.collect_list(F.struct("day", "n", "warned", "first")).alias("days"))
     )
-    dated = cancellations.where(F.isnotnull("cancelled_on"))
-    blocked = dated.withColumn("_block", block_of(F.col("cancelled_on"), horizon_days))
     hot = hot_keys(dated, ["customerid"])
     days = F.filter("days", lambda d: F.datediff("cancelled_on", d["day"]).between(1, horizon_days))
 

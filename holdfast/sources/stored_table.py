@@ -14,6 +14,7 @@ from holdfast.sources.formats import read_back, write_files
 
 _PARTITION = "stored_partition"
 _WHOLE = "all"
+_MAX_FOLDERS_PER_PARTITION = 64
 
 
 class StoredTable:
@@ -43,10 +44,11 @@ class StoredTable:
         self._path = path
         self._partition = None if partition is None else _partition_name(partition)
         self._format = file_format
+        self._last_seen = 0
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
-        return bool(self._versions())
+        return self._latest_version() > 0
 
     def notes(self) -> dict:
         """The facts that writers stored along with their changes."""
@@ -78,8 +80,12 @@ class StoredTable:
         return sorted(row[0] for row in rows.select(self._partition).distinct().collect())
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        """Add rows."""
+        """Add rows. A partition that many appends have fragmented is rewritten in one piece."""
         self._commit(rows, dropped=(), notes=notes)
+        stored = self._current()["partitions"]
+        fragmented = [name for name in stored if len(stored[name]) > _MAX_FOLDERS_PER_PARTITION]
+        if fragmented:
+            self.replace(self.read(fragmented), fragmented)
 
     def replace(
         self, rows: DataFrame, partitions: Iterable | None = None, notes: Mapping | None = None
@@ -87,17 +93,18 @@ class StoredTable:
         """Put ``rows`` in the place of the whole table, or of some partitions."""
         self._commit(rows, dropped=partitions, notes=notes)
 
-    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """One row for each key that is not stored yet. Equal keys must share a partition."""
-        distinct = rows.dropDuplicates(list(key))
-        if not self.exists():
-            return distinct
-        stored = self.read(self.partitions_of(rows))
-        return distinct.join(stored, list(key), "left_anti").select(rows.columns)
+    def insert_new(
+        self, rows: DataFrame, key: Sequence[str], partitions: Iterable | None = None
+    ) -> None:
+        """Add one row for each key that is not stored yet, so that a repeat adds nothing.
 
-    def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the ``unseen`` rows, so that inserting the same rows again adds nothing."""
-        self.append(self.unseen(rows, key))
+        Equal keys must share a partition. Naming the rows' ``partitions`` saves a pass over them.
+        """
+        unseen = rows.dropDuplicates(list(key))
+        if self.exists():
+            stored = self.read(self.partitions_of(rows) if partitions is None else partitions)
+            unseen = unseen.join(stored, list(key), "left_anti").select(rows.columns)
+        self.append(unseen)
 
     def upsert(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``rows`` touch as ``resolve(stored and new rows)``."""
@@ -107,15 +114,23 @@ class StoredTable:
         touched = self.partitions_of(rows)
         self.replace(resolve(self.read(touched).unionByName(rows)), touched)
 
-    def _versions(self) -> list[str]:
-        return files.list_names(self._spark, files.join(self._path, "versions"))
+    def _version_path(self, version: int) -> str:
+        return files.join(self._path, "versions", f"{version:010d}.json")
+
+    def _latest_version(self) -> int:
+        """List the versions once; after that, only look for successors of the last one seen."""
+        if not self._last_seen:
+            names = files.list_names(self._spark, files.join(self._path, "versions"))
+            self._last_seen = int(names[-1].removesuffix(".json")) if names else 0
+        while files.exists(self._spark, self._version_path(successor := self._last_seen + 1)):
+            self._last_seen = successor
+        return self._last_seen
 
     def _current(self) -> dict:
-        versions = self._versions()
-        if not versions:
+        version = self._latest_version()
+        if not version:
             return {"version": 0, "schema": None, "partitions": {}, "notes": {}}
-        latest = files.join(self._path, "versions", versions[-1])
-        return json.loads(files.read_bytes(self._spark, latest))
+        return json.loads(files.read_bytes(self._spark, self._version_path(version)))
 
     def _folders(self, current: dict, partitions: Iterable | None) -> list[str]:
         stored = current["partitions"]
@@ -140,8 +155,7 @@ class StoredTable:
             "partitions": partitions,
             "notes": {**current["notes"], **(notes or {})},
         }
-        path = files.join(self._path, "versions", f"{version:010d}.json")
-        files.write_bytes(self._spark, path, json.dumps(listing).encode())
+        files.write_bytes(self._spark, self._version_path(version), json.dumps(listing).encode())
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder and tell where each partition went."""

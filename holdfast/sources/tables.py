@@ -55,7 +55,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """Read one table of a data folder with its declared schema.
 
     Ask for ``spread`` ahead of work that is heavy per row. A table in a few small files, which
-    would occupy only a few cores, is then dealt out by its id; a large table is left as it lies.
+    would occupy only a few cores, is then dealt out to all; a large table is left as it lies.
     """
     path = _table_path(data_dir, name)
     table = read_files(spark, path, SCHEMAS[name], "parquet")
@@ -65,7 +65,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
         and len(table.inputFiles()) < cores
         and files.size(spark, path) < cores * _SPREAD_BELOW_BYTES_PER_CORE
     ):
-        return table.repartition(cores, table.columns[0])
+        return table.repartition(cores)
     return table
 
 

@@ -34,7 +34,7 @@ class PeriodTotals(TableStream):
         touched, _ = concurrently(
             self._spark,
             facts.select("period").distinct().collect,
-            lambda: self._archive.append(facts),
+            lambda: self._archive.append(facts.distinct()),
         )
         periods = [row["period"] for row in touched]
         is_touched = F.col("period").isin(periods)
@@ -92,12 +92,13 @@ def live_health(log: DataFrame, window: str = "1 hour", lateness: str = "10 minu
     """
     # Watermarks need an instant. Counting from the epoch keeps the session's time zone out of it.
     instant = F.timestamp_seconds(second_number("logged_at"))
-    events = (
-        request_events(log)
-        .withColumn("instant", instant)
-        .withWatermark("instant", lateness)
-        .dropDuplicates(["line_id", "instant"])
+    events = request_events(log).withColumn("instant", instant).drop("logged_at")
+    # Unlike dropDuplicates, grouping merges the copies of a line before they are shuffled.
+    lines = (
+        events.withWatermark("instant", lateness)
+        .groupBy(F.window("instant", window), *events.drop("instant").columns)
+        .count()
     )
-    windows = summarize_health(events, F.window("instant", window))
+    windows = summarize_health(lines, F.col("window"))
     start = start_of("SECOND", F.unix_seconds("window.start"))
     return windows.select(start.alias("window_start"), *windows.columns[1:])

@@ -17,7 +17,7 @@ from holdfast.streaming.base import TableStream
 
 
 class RequestAnswers(TableStream):
-    """One stored answer per request, refusals included. A repeat is not even parsed again."""
+    """One stored answer per request, refusals included, however often it is delivered."""
 
     def __init__(
         self,
@@ -32,10 +32,8 @@ class RequestAnswers(TableStream):
         self._answers = self._table("answers", day_of("received_at"))
 
     def absorb(self, batch: DataFrame) -> None:
-        unanswered = self._answers.unseen(batch, ["request_id"])
-        self._answers.append(
-            answer_requests(unanswered, self._model.score, self._threshold, keep=["received_at"])
-        )
+        answers = answer_requests(batch, self._model.score, self._threshold, keep=["received_at"])
+        self._answers.insert_new(answers, ["request_id"], self._answers.partitions_of(batch))
 
     def read(self) -> DataFrame:
         return self._answers.read()

@@ -68,8 +68,11 @@ def test_limits_are_strict(spark):
 
 
 def test_an_hour_that_the_session_zone_skips_keeps_its_place(spark):
+    def hour_of(moment):
+        return periods.start_of("HOUR", periods.hour_number(moment))
+
     skipped = datetime(2026, 3, 8, 2, 30)
-    assert apply(spark, periods.hour_of, "timestamp_ntz", [skipped]) == [datetime(2026, 3, 8, 2)]
+    assert apply(spark, hour_of, "timestamp_ntz", [skipped]) == [datetime(2026, 3, 8, 2)]
 
 
 def test_weeks_start_on_monday(spark):

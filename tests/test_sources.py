@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.records import latest
 from holdfast.runtime import scratch_folder, shared_folder, small_frame
-from holdfast.sources import files
+from holdfast.sources import files, stored_table
 from holdfast.sources.extract import Source, load_extract
 from holdfast.sources.formats import write_files
 from holdfast.sources.stored_table import StoredTable
@@ -89,6 +89,16 @@ def test_a_folder_is_superseded_once_none_of_its_partitions_is_current(stored, e
     assert stored.superseded_folders() == [tuesday.rpartition("/")[0]]
 
 
+def test_many_appends_are_compacted_and_seen_by_other_readers(
+    spark, stored, entries, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(stored_table, "_MAX_FOLDERS_PER_PARTITION", 2)
+    reader = StoredTable(spark, str(tmp_path / "table"))
+    for n, n_folders in enumerate([1, 2, 1, 2], 1):
+        stored.append(entries(("mon", n, 1)))
+        assert (reader.read().count(), len(reader.folders())) == (n, n_folders)
+
+
 def test_inserts_and_upserts_can_be_repeated(stored, entries):
     for _ in range(2):
         stored.insert_new(entries(("mon", 1, 1), ("mon", 1, 1), ("tue", 2, 5)), ["id"])
