@@ -16,8 +16,10 @@ from holdfast.functions.labels import CRITICAL, Limits
 from holdfast.functions.numbers import without_noise
 from holdfast.functions.periods import day_of, month_of, week_of
 from holdfast.functions.statistics import chi_square_p_value, ks_p_value
+from holdfast.operators.joins import join_summary
 from holdfast.operators.ordering import running_totals
 from holdfast.operators.records import feature_values, per_feature
+from holdfast.runtime import checkpoint
 
 # What is watched every week, and the limits of the monitoring plan.
 NUMERIC_FEATURES = ("tenure", "monthlycharges", "totalcharges")
@@ -43,8 +45,7 @@ def kolmogorov_smirnov(
     limits: Limits = FEATURE_P_VALUE,
 ) -> DataFrame:
     """The exact two-sample test of each numeric feature, for each period against the baseline."""
-    samples = _both_samples(baseline, current, features, period)
-    counts = samples.groupBy(period, "feature", "value").agg(F.count("value").alias("n"))
+    counts = _value_counts(baseline, current, features, period)
     return _ks_from_counts(counts, ["feature"], period, limits)
 
 
@@ -88,22 +89,22 @@ def chi_square(
 ) -> DataFrame:
     """Pearson's homogeneity test of each text feature, for each period against the baseline."""
     group = [period, "feature"]
-    known = feature_values(baseline, features).dropna().groupBy("feature", "value")
-    expected = known.agg(F.count("*").alias("a"))
-    observed = (
-        feature_values(current, features, [period])
-        .groupBy(*group, "value")
-        .agg(F.count("value").alias("b"))
-    )
-    baseline_sizes = expected.groupBy("feature").agg(
-        F.sum("a").alias("n_baseline"), F.count("*").alias("n_known")
-    )
-    cells = (
-        observed.join(expected, ["feature", "value"], "left")
-        .join(observed.groupBy(*group).agg(F.sum("b").alias("n_current")), group)
-        .join(baseline_sizes, "feature", "left")
-        .fillna(0, ["a", "n_baseline", "n_known"])
+    counts = checkpoint(_value_counts(baseline, current, features, period))
+
+    def of_baseline(column: str, *keys: str) -> Column:
+        # These windows hold one row per period.
+        in_baseline = F.when(F.isnull(period), F.col(column)).otherwise(0)
+        return F.max(in_baseline).over(Window.partitionBy(*keys))
+
+    sizes = (
+        counts.groupBy(*group)
+        .agg(F.sum("n").alias("n_current"), F.count("value").alias("n_categories"))
+        .withColumn("n_baseline", of_baseline("n_current", "feature"))
+        .withColumn("n_known", of_baseline("n_categories", "feature"))
+        .where(F.isnotnull(period))
     )
+    pairs = counts.withColumns({"a": of_baseline("n", "feature", "value"), "b": F.col("n")})
+    cells = join_summary(pairs, sizes, group)
     a, b, n, m = (F.col(name).cast("double") for name in ("a", "b", "n_baseline", "n_current"))
     # A baseline category that a period lacks adds a * m / n, so such cells need no rows.
     of_present = F.sum(F.try_divide(F.pow(a * m - b * n, 2), n * m * (a + b)))
@@ -202,13 +203,17 @@ def score_distribution_shift(log: DataFrame, limits: Limits = SCORE_P_VALUE) ->
     return _ks_from_counts(counts, [], "month_start", limits)
 
 
-def _both_samples(
+def _value_counts(
     baseline: DataFrame, current: DataFrame, features: Sequence[str], period: str
 ) -> DataFrame:
-    """The values of both tables in long form; those of the baseline have a null period."""
-    return feature_values(current.where(F.isnotnull(period)), features, [period]).unionByName(
+    """The count ``n`` of each feature's values per period; the baseline has a null period.
+
+    Nulls get a count of 0, which keeps a period without any value in the result.
+    """
+    samples = feature_values(current.where(F.isnotnull(period)), features, [period]).unionByName(
         feature_values(baseline, features), allowMissingColumns=True
     )
+    return samples.groupBy(period, "feature", "value").agg(F.count("value").alias("n"))
 
 
 def _ks_from_counts(counts: DataFrame, by: list[str], period: str, limits: Limits) -> DataFrame:

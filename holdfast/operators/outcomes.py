@@ -2,7 +2,7 @@
 
 A customer has churned, as seen from some day, if a cancellation takes effect after that day and
 at most ``horizon_days`` later. The range condition is turned into an equi-join on the customer
-and a block of days, so a customer with many rows on both sides never yields all their pairs.
+and the week, so a customer with many rows on both sides never yields all their pairs.
 """
 
 from datetime import date
@@ -10,13 +10,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.periods import block_of, day_of, midnight_of
+from holdfast.functions.periods import block_of, day_of, midnight_of, week_of
 from holdfast.operators.joins import hot_keys, salted_join
 from holdfast.operators.records import weekly_predictions
 
 HORIZON_DAYS = 30
 HISTORY_MONTHS = 12
 
+_WEEK_KEY = ["customerid", "week_start"]
 _BLOCK_KEY = ["customerid", "_block"]
 
 
@@ -37,9 +38,10 @@ def label_churn(
     Only cancellations recorded before ``as_of`` are known. Both columns are null while the
     horizon is still open, and without a ``customerid``.
     """
-    blocked = observations.withColumn("_block", block_of(F.col(observed_on), horizon_days))
+    in_weeks = observations.withColumn("week_start", week_of(observed_on))
     nearby = _nearby_cancellations(cancellations, as_of, horizon_days)
-    return _decide(blocked.join(nearby, _BLOCK_KEY, "left"), observed_on, as_of, horizon_days)
+    decided = _decide(in_weeks.join(nearby, _WEEK_KEY, "left"), observed_on, as_of, horizon_days)
+    return decided.select(*observations.columns, "label", "cancelled_on")
 
 
 def prediction_outcomes(
@@ -49,11 +51,11 @@ def prediction_outcomes(
     predictions = (
         log.select("prediction_id", "customerid", day_of("scored_at").alias("scored_on"), "churn")
         .distinct()
-        .withColumn("_block", block_of(F.col("scored_on"), horizon_days))
+        .withColumn("week_start", week_of("scored_on"))
     )
     nearby = _nearby_cancellations(cancellations, as_of, horizon_days)
     hot = hot_keys(log, ["customerid"])
-    joined = salted_join(predictions, nearby, _BLOCK_KEY, hot, spread_by="prediction_id")
+    joined = salted_join(predictions, nearby, _WEEK_KEY, hot, spread_by="prediction_id")
     return _decide(joined, "scored_on", as_of, horizon_days).select(
         "prediction_id", "customerid", "scored_on", "churn", F.col("label").alias("actual")
     )
@@ -65,11 +67,16 @@ def weekly_outcomes(
     """Each customer's weekly prediction as ``predicted``, where its ``actual`` outcome is known.
 
     Returns these two, ``customerid``, ``week_start``, ``scored_on`` and the log's ``columns``.
+    Choosing the predictions and joining them share one shuffle.
     """
-    weekly = weekly_predictions(log, "churn", *columns).withColumn("scored_on", day_of("scored_at"))
-    return (
-        label_churn(weekly, cancellations, "scored_on", as_of)
+    weekly = (
+        weekly_predictions(log, "churn", *columns)
+        .withColumn("scored_on", day_of("scored_at"))
         .where(_is_decided("scored_on", as_of, HORIZON_DAYS))
+    )
+    nearby = _nearby_cancellations(cancellations, as_of, HORIZON_DAYS)
+    return (
+        _decide(weekly.join(nearby, _WEEK_KEY, "left"), "scored_on", as_of, HORIZON_DAYS)
         .withColumnsRenamed({"churn": "predicted", "label": "actual"})
         .select("customerid", "week_start", "scored_on", "predicted", "actual", *columns)
     )
@@ -80,7 +87,8 @@ def warnings_before(
 ) -> DataFrame:
     """For each dated cancellation, the predictions and warnings in the horizon before it.
 
-    Both inputs must be free of copies. Predictions are reduced to one tally per customer and day.
+    Both inputs must be free of copies. Predictions are reduced to one tally per customer and day,
+    and matched in blocks of days that are one horizon long.
     """
     dated = cancellations.where(F.isnotnull("cancelled_on"))
     blocked = dated.withColumn("_block", block_of(F.col("cancelled_on"), horizon_days))
@@ -123,12 +131,14 @@ def _blocks(first_day: Column, length: int) -> Column:
 
 
 def _nearby_cancellations(cancellations: DataFrame, as_of: date, horizon_days: int) -> DataFrame:
-    """Per customer and block, the days within reach on which they cancelled: under two horizons."""
+    """Per customer and week, the distinct days of cancellations within reach of that week."""
     is_known = F.col("recorded_at") < midnight_of(F.lit(as_of))
+    first, last = (week_of(F.date_sub("cancelled_on", days)) for days in (horizon_days, 1))
+    offsets = F.sequence(F.lit(0), F.datediff(last, first), F.lit(7))
     return (
         cancellations.where(is_known & F.isnotnull("cancelled_on"))
-        .withColumn("_block", _blocks(F.date_sub("cancelled_on", horizon_days), horizon_days))
-        .groupBy(*_BLOCK_KEY)
+        .withColumn("offset", F.explode(offsets))
+        .groupBy("customerid", F.date_add(first, "offset").alias("week_start"))
         .agg(F.collect_set("cancelled_on").alias("_nearby"))
     )
 
@@ -140,8 +150,5 @@ def _is_decided(observed_on: str, as_of: date, horizon_days: int) -> Column:
 def _decide(joined: DataFrame, observed_on: str, as_of: date, horizon_days: int) -> DataFrame:
     following = F.filter("_nearby", lambda d: F.datediff(d, observed_on).between(1, horizon_days))
     is_decided = _is_decided(observed_on, as_of, horizon_days)
-    return joined.withColumn("cancelled_on", F.when(is_decided, F.array_min(following))).select(
-        *joined.drop("_block", "_nearby").columns,
-        F.when(is_decided, F.isnotnull("cancelled_on").cast("int")).alias("label"),
-        "cancelled_on",
-    )
+    dated = joined.withColumn("cancelled_on", F.when(is_decided, F.array_min(following)))
+    return dated.withColumn("label", F.when(is_decided, F.isnotnull("cancelled_on").cast("int")))

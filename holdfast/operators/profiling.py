@@ -158,13 +158,14 @@ def readiness(extract: DataFrame) -> DataFrame:
 
 def value_shares(rows: DataFrame, column: str) -> DataFrame:
     """Count, share and percentage of each non-null value of a column."""
-    total = rows.agg(F.count(column)).scalar()
-    n = F.col("n")
+    n, total = F.col("n"), F.col("total")
     return (
         rows.where(F.isnotnull(column))
         .groupBy(column)
         .agg(F.count("*").alias("n"))
+        .withColumn("total", rows.agg(F.count(column)).scalar())
         .withColumns({"share": n / total, "percent": F.rint(n * 10_000.0 / total) / 100})
+        .drop("total")
     )
 
 

@@ -145,7 +145,7 @@ def answer_requests(
 
 
 def _parse_bodies(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per request, with its ``kind`` and, for an object or array, its ``records``."""
+    """Each request's ``kind`` and, for an object or array, its ``records``."""
     body, document = F.col("body"), F.col("document")
     kind = (
         F.when(body.isNull() | (body == ""), "empty")

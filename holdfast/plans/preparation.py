@@ -93,7 +93,7 @@ def scale_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def production_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report lines as the network's input vectors, with preprocessing fitted on the extract."""
     extract = datasets.encodable_rows(read_table(spark, data_dir, "subscribers"))
-    reports = datasets.encodable_rows(read_table(spark, data_dir, "crm_reports", spread=True))
+    reports = datasets.encodable_rows(read_table(spark, data_dir, "crm_reports"))
     encoded = features.production_pipeline().fit(extract).transform(reports)
     return encoded.select("line_no", "features")
 
@@ -101,7 +101,7 @@ def production_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report lines as the baselines' input vectors, with preprocessing fitted on the extract."""
     extract = cleaning.complete_rows(read_table(spark, data_dir, "subscribers"))
-    reports = cleaning.complete_rows(read_table(spark, data_dir, "crm_reports", spread=True))
+    reports = cleaning.complete_rows(read_table(spark, data_dir, "crm_reports"))
     encoded = features.baseline_pipeline().fit(extract).transform(reports)
     return encoded.select("line_no", "features")
 

@@ -28,22 +28,22 @@ def published_model(spark: SparkSession, data_dir: str, model_dir: str | None =
 
 def classify_request_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request's body is empty, malformed, a scalar, one record or a batch."""
-    return requests.classify_bodies(read_table(spark, data_dir, "predict_requests", spread=True))
+    return requests.classify_bodies(_requests(spark, data_dir))
 
 
 def explode_request_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all requests as typed rows, with their position in the body."""
-    return requests.explode_records(read_table(spark, data_dir, "predict_requests", spread=True))
+    return requests.explode_records(_requests(spark, data_dir))
 
 
 def request_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every missing, extra, disallowed, mistyped or out-of-range field in the requests."""
-    return requests.field_errors(read_table(spark, data_dir, "predict_requests", spread=True))
+    return requests.field_errors(_requests(spark, data_dir))
 
 
 def normalize_request_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two charges of each request record, as the service reads them."""
-    return requests.read_charges(read_table(spark, data_dir, "predict_requests", spread=True))
+    return requests.read_charges(_requests(spark, data_dir))
 
 
 def answer_predict_requests(
@@ -54,13 +54,12 @@ def answer_predict_requests(
 ) -> DataFrame:
     """The answer to each request: a label per record, or the first error."""
     model = published_model(spark, data_dir, model_dir)
-    bodies = read_table(spark, data_dir, "predict_requests", spread=True)
-    return requests.answer_requests(bodies, model.score, threshold)
+    return requests.answer_requests(_requests(spark, data_dir), model.score, threshold)
 
 
 def network_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The published model's logit, score and label for every valid report line."""
-    lines = valid_rows(read_table(spark, data_dir, "crm_reports", spread=True))
+    lines = valid_rows(read_table(spark, data_dir, "crm_reports"))
     scored = published_model(spark, data_dir, model_dir).score(lines)
     return scored.select("line_no", "logit", "score", _prediction())
 
@@ -77,7 +76,7 @@ def model_package_round_trip(
     """Package the published model, load it back, and score the extract with the loaded copy."""
     store = ModelStore(spark, output_dir or scratch_folder(spark, "models"))
     loaded = store.load(store.publish(published_model(spark, data_dir)))
-    scored = loaded.score(valid_rows(read_table(spark, data_dir, "subscribers", spread=True)))
+    scored = loaded.score(valid_rows(read_table(spark, data_dir, "subscribers")))
     return scored.select("line_no", "score", _prediction())
 
 
@@ -138,5 +137,9 @@ def weekly_retention_cycle(
     )
 
 
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "predict_requests", spread=True)
+
+
 def _prediction() -> Column:
     return yes_no(flag(F.col("score"))).alias("prediction")

@@ -42,6 +42,11 @@ def test_one_scan_and_no_needless_shuffle(spark, small_data, query, n_shuffles,
     assert count(r"\w*Python", plan) == n_python_steps
 
 
+def test_weekly_joins_reuse_the_partitioning_by_customer_and_week(spark, small_data):
+    plan = plan_of(monitoring.missed_churner_profile(spark, small_data))
+    assert count("Exchange", plan) == count("Scan", plan) + 1 == 4
+
+
 def test_each_body_and_each_record_is_parsed_once(spark, small_data):
     assert plan_of(scoring.answer_predict_requests(spark, small_data)).count("from_json(") == 2
 
