@@ -18,6 +18,7 @@ from holdfast.plans import (
     profiling,
     retention,
     scoring,
+    streams,
     tracking,
     training,
 )
@@ -26,7 +27,17 @@ from holdfast.sources.formats import write_files
 
 Query = Callable[..., DataFrame]
 
-_TOPICS = (profiling, preparation, training, tracking, evaluation, scoring, retention, monitoring)
+_TOPICS = (
+    profiling,
+    preparation,
+    training,
+    tracking,
+    evaluation,
+    scoring,
+    retention,
+    monitoring,
+    streams,
+)
 
 
 def available_queries() -> dict[str, Query]:

@@ -87,11 +87,11 @@ def warnings_before(
 ) -> DataFrame:
     """For each dated cancellation, the predictions and warnings in the horizon before it.
 
-    Both inputs must be free of copies. Predictions are reduced to one tally per customer and day,
-    and matched in blocks of days that are one horizon long.
+    The predictions must be free of copies. They are reduced to one tally per customer and day, and
+    matched in blocks of days that are one horizon long.
     """
-    dated = cancellations.where(F.isnotnull("cancelled_on"))
-    blocked = dated.withColumn("_block", block_of(F.col("cancelled_on"), horizon_days))
+    dated = cancellations.select("cancel_id", "customerid", "cancelled_on").dropna()
+    blocked = dated.distinct().withColumn("_block", block_of(F.col("cancelled_on"), horizon_days))
     warning = F.when(F.col("churn") == 1, F.col("scored_at"))
     day = F.col("day")
     tallies = (

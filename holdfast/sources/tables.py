@@ -46,9 +46,14 @@ SCHEMAS = {
 _SPREAD_BELOW_BYTES_PER_CORE = 4 << 20
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """The file or folder that holds a table."""
+    return files.join(data_dir, f"{name}.parquet")
+
+
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether a data folder holds a table."""
-    return files.exists(spark, _table_path(data_dir, name))
+    return files.exists(spark, table_path(data_dir, name))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
@@ -57,7 +62,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     Ask for ``spread`` ahead of work that is heavy per row. A table in a few small files, which
     would occupy only a few cores, is then dealt out to all; a large table is left as it lies.
     """
-    path = _table_path(data_dir, name)
+    path = table_path(data_dir, name)
     table = read_files(spark, path, SCHEMAS[name], "parquet")
     cores = spark.sparkContext.defaultParallelism
     if (
@@ -71,17 +76,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 def stream_table(
     spark: SparkSession,
-    folder: str,
+    data_dir: str,
     name: str,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Read the files that land in ``folder`` as a stream, with the schema of table ``name``."""
+    """Read the files that land in ``<name>.<file_format>`` as a stream, with the table's schema."""
     reader = spark.readStream.schema(SCHEMAS[name]).options(**format_options(file_format))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.format(file_format).load(folder)
-
-
-def _table_path(data_dir: str, name: str) -> str:
-    return files.join(data_dir, f"{name}.parquet")
+    # Written as a pattern, the path may be a single file as well as a folder.
+    return reader.format(file_format).load(files.join(data_dir, f"{{{name}.{file_format}}}"))

@@ -39,9 +39,10 @@ class TableStream(ABC):
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Absorb all that has arrived since the last run, then stop."""
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Absorb all that has arrived since the last run, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
+        return self.read()
 
     def _table(self, name: str, partition: Column | None = None) -> StoredTable:
         return StoredTable(self._spark, files.join(self._output_dir, name), partition)

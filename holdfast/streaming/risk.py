@@ -67,12 +67,12 @@ class ConfirmedChurn(TableStream):
     def absorb(self, batch: DataFrame) -> None:
         predictions = batch.select(_PREDICTION).dropna()
         cancellations = batch.select(_CANCELLATION).dropna()
-        predicted_in, cancelled_in, _ = concurrently(
+        predicted_in, cancelled_in = concurrently(
             self._spark,
             partial(self._predictions.partitions_of, predictions),
             partial(self._outcomes.partitions_of, cancellations),
-            partial(self._predictions.insert_new, predictions, ["prediction_id"]),
         )
+        self._predictions.insert_new(predictions, ["prediction_id"], predicted_in)
         # Blocks are one horizon long, so a prediction concerns its own block and the next.
         affected = {int(block) + step for block in predicted_in for step in (0, 1)}
         affected |= set(map(int, cancelled_in))
@@ -80,7 +80,7 @@ class ConfirmedChurn(TableStream):
             stored = self._outcomes.read(affected).select(_CANCELLATION)
             cancellations = cancellations.unionByName(stored)
         earlier = self._predictions.read({block - step for block in affected for step in (0, 1)})
-        outcomes = warnings_before(cancellations.distinct(), earlier, self._horizon_days)
+        outcomes = warnings_before(cancellations, earlier, self._horizon_days)
         self._outcomes.replace(outcomes, affected)
 
     def read(self) -> DataFrame:

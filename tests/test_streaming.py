@@ -6,9 +6,10 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from holdfast.plans import streams
 from holdfast.plans.scoring import published_model
-from holdfast.sources.tables import stream_table
-from holdfast.streaming.monitoring import ApiHealth, PositiveRate, live_health
+from holdfast.sources.tables import stream_table, table_path
+from holdfast.streaming.monitoring import ApiHealth, PositiveRate
 from holdfast.streaming.risk import ConfirmedChurn, CurrentRisk
 from holdfast.streaming.scoring import ReportScores, RequestAnswers
 from tests.support import (
@@ -31,9 +32,9 @@ def model(spark, small_data):
 @pytest.fixture
 def deliver(spark, tmp_path):
     def land(name, delivery):
-        inbox = str(tmp_path / name)
+        inbox = table_path(str(tmp_path), name)
         table(spark, name, delivery).coalesce(1).write.mode("append").parquet(inbox)
-        return stream_table(spark, inbox, name)
+        return stream_table(spark, str(tmp_path), name)
 
     return land
 
@@ -146,15 +147,20 @@ def test_cancellations_and_predictions_meet_whichever_comes_first(spark, tmp_pat
 
 
 def test_the_live_feed_emits_each_closed_window_once(spark, tmp_path, deliver):
-    output, state = str(tmp_path / "windows"), str(tmp_path / "state")
     for delivery in (
         [log_line(1, 2)],
         [log_line(1, 2), log_line(2, 2, status=500), log_line(3, 4)],
         [log_line(4, 2), log_line(5, 6)],
     ):
-        windows = live_health(deliver("api_log", delivery)).writeStream.trigger(availableNow=True)
-        windows.start(output, "parquet", checkpointLocation=state).awaitTermination()
-    assert rows(spark.read.parquet(output), "window_start", "n_ended", "n_errors") == [
+        deliver("api_log", delivery)
+        feed = streams.follow_live_health(spark, str(tmp_path), str(tmp_path / "output"))
+    assert rows(feed, "window_start", "n_ended", "n_errors") == [
         (datetime(2026, 3, 8, 2), 2, 1),
         (datetime(2026, 3, 8, 4), 1, 0),
     ]
+
+
+def test_a_table_in_a_single_file_can_be_followed_too(spark, small_data, tmp_path):
+    first, again = (streams.follow_risk(spark, small_data, str(tmp_path)) for _ in range(2))
+    assert not first.isEmpty()
+    assert again.inputFiles() == first.inputFiles()
