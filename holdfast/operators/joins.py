@@ -47,18 +47,29 @@ def salted_join(
     return facts.withColumn(_SALT, salt).join(copies, [*on, _SALT], how).drop(_SALT)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame | None:
+    """A table marked for broadcast, or None if it turns out to have too many rows or bytes."""
+    head = table.limit(_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > _BROADCAST_ROWS or head.nbytes > _BROADCAST_BYTES:
+        return None
+    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each row the columns of its group's ``summary`` row; null is a group like any other.
 
-    The summary is measured first. If it is small it is broadcast, so that ``rows`` stay where
-    they are. If not, both are shuffled, and adaptive execution splits the partitions of hot groups.
+    The summary is measured first, so a costly one should be stored. If it is small it is broadcast
+    and ``rows`` stay where they are. If not, both are shuffled with the hot groups salted.
     """
-    head = summary.limit(_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows <= _BROADCAST_ROWS and head.nbytes <= _BROADCAST_BYTES:
-        summary = F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
-    keyed = summary.withColumnsRenamed({name: f"_{name}" for name in by})
-    same_group = [F.equal_null(name, f"_{name}") for name in by]
-    return rows.join(keyed, same_group).drop(*[f"_{name}" for name in by])
+    if (small := broadcast_if_small(summary)) is not None:
+        keyed = small.withColumnsRenamed({name: f"_{name}" for name in by})
+        same_group = [F.equal_null(name, f"_{name}") for name in by]
+        return rows.join(keyed, same_group).drop(*[f"_{name}" for name in by])
+    # Structs are equal where both have nulls.
+    facts = rows.withColumns({"_group": F.struct(*by), "_row": F.xxhash64("*")})
+    lookup = summary.withColumn("_group", F.struct(*by)).drop(*by)
+    hot = hot_keys(facts, ["_group"])
+    return salted_join(facts, lookup, ["_group"], hot, "_row", "inner").drop("_group", "_row")
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

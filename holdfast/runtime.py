@@ -44,11 +44,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, but as a table, from which later passes read only what they need."""
+    path = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def small_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
+    """A few literal rows as an Arrow table."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few literal rows as a DataFrame that the JVM reads without starting Python workers."""
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(small_table(rows, struct), struct)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

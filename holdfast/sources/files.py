@@ -1,6 +1,7 @@
 """Small files and folder listings, through the file systems and credentials that Spark uses."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -67,6 +68,17 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise FileExistsError(f"Cannot publish {path}: another writer got there first")
 
 
+def move(spark: SparkSession, names: Iterable[str], source: str, target: str) -> None:
+    """Move some files or folders from one folder to another, where their names must be free."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    taken = set(list_names(spark, target))
+    for name in names:
+        if name in taken or not system.rename(path(join(source, name)), path(join(target, name))):
+            raise FileExistsError(f"Cannot move {name} from {source} to {target}")
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
