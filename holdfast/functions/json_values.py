@@ -7,34 +7,74 @@ variants refuse repeated names and forget their order. Two additions close these
   JSON type. Such text is called a *token* here; a JSON null is a null token.
 * The document is parsed inside an array that ends with the document's own hash. The parser only
   reaches that element if the document is exactly one value.
+
+Only texts that the parser rejects and that are long enough to pass one of its size limits are
+handed to Python, for a second opinion.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from holdfast.functions import oversized_json
 from holdfast.functions.numbers import parse_number
+from holdfast.functions.oversized_json import ITS_VALUE, LONG_NAME, MARK
+
+# Tasks carry this module, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(oversized_json)
 
-_MARK = " "
+_SMALLEST_LIMIT = 1000
 _WHITE_SPACE = " \t\n\r"
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 
 # Once escaped backslashes and quotes are spelled as code points, every quote opens or closes a
 # string. The mark is a space, which means nothing after a closing quote.
-_MARKING = {"\\\\": "\\u005c", '\\"': "\\u0022", '"': '"' + _MARK}
+_MARKING = {"\\\\": "\\u005c", '\\"': "\\u0022", '"': '"' + MARK}
 
 
-def parse_document(text: Column) -> Column:
-    """Parse text into ``struct<is_array, tokens>``; null unless it is one standard JSON value.
+def with_document(rows: DataFrame, column: str) -> DataFrame:
+    """Add ``document``, a ``struct<is_array, tokens>``; null unless the text is one JSON value.
 
     ``tokens`` holds the elements of an array, or else the value itself.
     """
+
+    @F.arrow_udf("array<string>")
+    def reparse(texts: pa.Array) -> pa.Array:
+        tokens = [text and oversized_json.parse_tokens(text) for text in texts.to_pylist()]
+        return pa.array(tokens, pa.list_(pa.string()))
+
+    text = F.col(column)
+    is_doubtful = F.isnull("document") & (F.octet_length(text) >= _SMALLEST_LIMIT)
+    tokens = F.coalesce("document", reparse.asNondeterministic()(F.when(is_doubtful, text)))
+    document = F.struct(_is_array(text).alias("is_array"), F.col("document").alias("tokens"))
+    return (
+        rows.withColumn("document", _parse_tokens(text))
+        .withColumn("document", tokens)
+        .withColumn("document", F.when(F.isnotnull("document"), document))
+    )
+
+
+def _is_array(text: Column) -> Column:
+    return F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("[")
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """As a lambda variable, a costly value is evaluated once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _parse_tokens(text: Column) -> Column:
     marked = text
     for old, new in _MARKING.items():
         marked = F.replace(marked, F.lit(old), F.lit(new))
-    is_array = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("[")
+    is_array = _is_array(text)
     as_array = F.when(is_array, marked).otherwise(F.concat(F.lit("["), marked, F.lit("]")))
     sentinel = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit("["), as_array, F.lit(",["), sentinel, F.lit("]]"))
@@ -43,11 +83,9 @@ def parse_document(text: Column) -> Column:
         tokens = F.get(parsed, 0)
         is_whole = F.get(parsed, 1) == F.array(sentinel)
         is_one_value = is_whole & (is_array | (F.array_size(tokens) == 1))
-        return F.when(is_one_value, F.struct(is_array.alias("is_array"), tokens.alias("tokens")))
+        return F.when(is_one_value, tokens)
 
-    # As a lambda variable, the parse is evaluated once however often it is used.
-    parsed = F.from_json(wrapped, "array<array<string>>", _STANDARD_JSON)
-    return F.transform(F.array(parsed), unwrap)[0]
+    return _once(F.from_json(wrapped, "array<array<string>>", _STANDARD_JSON), unwrap)
 
 
 def is_object(token: Column) -> Column:
@@ -55,35 +93,51 @@ def is_object(token: Column) -> Column:
     return F.coalesce(token.startswith("{"), F.lit(False))
 
 
-def member_names(token: Column) -> Column:
-    """An object's names in document order, as string tokens."""
-    return F.json_object_keys(token)
+def members(token: Column) -> Column:
+    """An object as ``struct<names, values>``, two arrays of tokens in document order."""
+
+    def split(parsed: Column) -> Column:
+        names, values = F.map_keys(parsed), F.map_values(parsed)
+
+        def rejoin(entries: Column) -> Column:
+            def whole(entry: Column, at: Column) -> Column:
+                name = F.when(entry["key"] == ITS_VALUE, entries[at - 1]["value"])
+                return entry.withField("key", F.coalesce(name, entry["key"]))
+
+            kept = F.filter(F.transform(entries, whole), lambda entry: entry["key"] != LONG_NAME)
+            return F.struct(kept["key"].alias("names"), kept["value"].alias("values"))
+
+        plain = F.struct(names.alias("names"), values.alias("values"))
+        has_long_name = F.array_contains(names, LONG_NAME)
+        return F.when(has_long_name, _once(F.map_entries(parsed), rejoin)).otherwise(plain)
+
+    return _once(F.from_json(token, "map<string, string>", _STANDARD_JSON), split)
 
 
 def name_token(name: str) -> str:
-    """The token under which ``member_names`` lists a name."""
-    return _MARK + name
+    """The token under which ``members`` lists a name."""
+    return MARK + name
 
 
-def members(token: Column, names: Sequence[str]) -> Column:
-    """An object's members as a struct of tokens, keyed by ``name_token``; the last repeat wins."""
-    fields = [StructField(name_token(name), StringType()) for name in names]
-    return F.from_json(token, StructType(fields))
+def pick(members: Column, names: Sequence[str]) -> Column:
+    """Some of an object's ``members`` as a struct keyed by ``name_token``; the last repeat wins."""
+    backwards = F.reverse(members["names"])
 
+    def value(token: str) -> Column:
+        from_end = F.array_position(backwards, token).cast("int")
+        return F.get(members["values"], F.array_size(backwards) - from_end).alias(token)
 
-def entries(token: Column) -> Column:
-    """All of an object's members in document order, as ``struct<key, value>`` of tokens."""
-    return F.map_entries(F.from_json(token, "map<string, string>"))
+    return F.struct(*[value(name_token(name)) for name in names])
 
 
 def as_string(token: Column) -> Column:
     """The text of a JSON string; null for any other value."""
-    return F.when(token.startswith(_MARK), F.substr(token, F.lit(2)))
+    return F.when(token.startswith(MARK), F.substr(token, F.lit(2)))
 
 
 def as_number(token: Column) -> Column:
     """The value of a JSON number; null for any other value."""
-    return F.when(~token.startswith(_MARK), parse_number(token))
+    return F.when(~token.startswith(MARK), parse_number(token))
 
 
 def as_number_or_numeric_text(token: Column) -> Column:

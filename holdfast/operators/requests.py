@@ -155,11 +155,8 @@ def _parse_bodies(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         .otherwise("scalar")
     )
     records = F.when(kind.isin("object", "array"), document["tokens"])
-    return (
-        requests.select("request_id", *keep, "body")
-        .withColumn("document", json_values.parse_document(body))
-        .select("request_id", *keep, kind.alias("kind"), records.alias("records"))
-    )
+    parsed = json_values.with_document(requests.select("request_id", *keep, "body"), "body")
+    return parsed.select("request_id", *keep, kind.alias("kind"), records.alias("records"))
 
 
 def _body_error() -> Column:
@@ -174,11 +171,12 @@ def _with_members(bodies: DataFrame, spec: FeatureSpec) -> DataFrame:
     return (
         bodies.select(*bodies.drop("records").columns, F.posexplode_outer("records"))
         .withColumnRenamed("col", "record")
+        .withColumn("members", F.when(is_object, json_values.members(record)))
         .withColumns(
             {
                 "is_object": is_object,
-                "names": F.when(is_object, json_values.member_names(record)),
-                "members": F.when(is_object, json_values.members(record, fields)),
+                "names": F.col("members.names"),
+                "members": json_values.pick(F.col("members"), fields),
             }
         )
     )

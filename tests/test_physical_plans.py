@@ -26,8 +26,8 @@ def count(operator, plan):
         (preparation.stratified_folds, 0, 0),
         (scoring.rule_risk_scores, 0, 0),
         (scoring.network_scores, 0, 1),
-        (scoring.request_field_errors, 1, 0),
-        (scoring.answer_predict_requests, 1, 1),
+        (scoring.request_field_errors, 1, 1),
+        (scoring.answer_predict_requests, 1, 2),
         (profiling.weekly_input_quality, 1, 0),
         (profiling.weekly_quartiles_approx, 1, 0),
         (evaluation.classification_report, 1, 0),

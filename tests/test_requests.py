@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from holdfast.functions import oversized_json
 from holdfast.operators import requests
 from holdfast.operators.risk import with_rule_score
 from holdfast.plans import scoring
@@ -51,6 +52,10 @@ ODD_BODIES = [
         for value in (None, True, "true", 7, 7.0, 7.5, -1, "7", " 7.0\t", "", " ", "12d", [1], {})
     ),
     *(RISKY_RECORD | {"gender": text} for text in (" Male", "Male ", 'a" b', "\\", '\\"', "é😀")),
+    *("[" * 1000 + "]" * 1000, "[" * 1001 + "]" * 1000, "[" * 1500 + "1 2" + "]" * 1500),
+    *("0." + "3" * 1100, VALID.replace("195.0", "195." + "0" * 1100), f"[{VALID * 3}"),
+    VALID[:-1] + f', "{"é" * 60_000}": 1, "z": [], "{"é" * 60_000}": 2, "name": "value"}}',
+    '[null, "a", 1e999, {"tenure": ' + '{"a":' * 3000 + "1" + "}" * 3001 + f", {VALID}]",
 ]
 
 
@@ -154,6 +159,13 @@ def test_random_json_fragments_are_classified(spark, draw):
     assert rows(classified, "request_id", "kind", "n_records") == expected
 
 
+@settings(max_examples=3000, database=None)
+@given(st.lists(st.sampled_from([*'[[]]{},:"\\ 1-.', '"a":', "[[[", "]]]", "null", "NaN"])))
+def test_the_parser_without_limits_is_as_strict(pieces):
+    text = "".join(pieces)
+    assert (oversized_json.parse_tokens(text) is None) == (load(text) is MALFORMED)
+
+
 def test_records_are_exploded_and_typed(sent, bodies):
     def typed(record):
         if not isinstance(record, dict):
