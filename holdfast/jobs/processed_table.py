@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.ml.features import CategoryEncoder, ColumnScaler
+from holdfast.ml.features import CategoryEncoder, CategoryModel, ColumnScaler
 from holdfast.operators.cleaning import (
     booleans_to_integers,
     columns_of_type,
@@ -19,7 +19,7 @@ from holdfast.operators.cleaning import (
     truncate_floats,
 )
 from holdfast.runtime import concurrently
-from holdfast.sources.stored_table import StoredTable
+from holdfast.sources.export_folder import ExportFolder
 from holdfast.spec import TELECOM, FeatureSpec
 
 
@@ -38,20 +38,28 @@ class ProcessedTable(NamedTuple):
 
 def process_table(table: DataFrame, spec: FeatureSpec = TELECOM) -> ProcessedTable:
     """Standardize the numbers and give each text value but the first a column; others stay."""
-    repaired = repair_numbers(table, spec)
-    scaler, encoder = concurrently(
-        table.sparkSession,
-        lambda: ColumnScaler(inputCols=spec.numeric, outputCols=spec.numeric).fit(repaired),
-        lambda: CategoryEncoder(inputCols=spec.text, dropFirst=True).fit(repaired),
-    )
-    kept = repaired.drop(*spec.text).columns
+    scaled, encoder = _standardize(table, spec)
+    kept = scaled.drop(*spec.text).columns
     names = [f"{feature}_{category}" for feature, category in encoder.categories()]
     columns = _distinct_ignoring_case(names, taken=kept)
-    indicators = [
-        test.alias(name) for test, name in zip(encoder.indicators(), columns, strict=True)
+    positions = [f"_position_{feature}" for feature in spec.text]
+    tests = [
+        F.equal_null(position, F.lit(place))
+        for position, width in zip(positions, encoder.widths(), strict=True)
+        for place in range(width)
     ]
-    rows = booleans_to_integers(scaler.transform(repaired).select(*kept, *indicators), columns)
-    return ProcessedTable(rows, dict(zip(columns, names, strict=True)))
+    indicators = [test.alias(name) for test, name in zip(tests, columns, strict=True)]
+    rows = encoder.with_positions(scaled, positions).select(*kept, *indicators)
+    indicator_names = dict(zip(columns, names, strict=True))
+    return ProcessedTable(booleans_to_integers(rows, columns), indicator_names)
+
+
+def integer_table(table: DataFrame, spec: FeatureSpec = TELECOM) -> DataFrame:
+    """What ``as_integers`` makes of a processed table, without a column per value on the way."""
+    scaled, encoder = _standardize(table, spec)
+    encoded = encoder.transform(scaled).drop(*spec.text)
+    flags = F.col("indicators").cast("array<int>")
+    return truncate_floats(encoded.withColumn("indicators", flags), spec.numeric)
 
 
 def export_table(table: DataFrame, path: str, spec: FeatureSpec = TELECOM) -> None:
@@ -61,13 +69,13 @@ def export_table(table: DataFrame, path: str, spec: FeatureSpec = TELECOM) -> No
     """
     rows, indicators = process_table(table, spec)
     without_empty = {name: F.nullif(name, F.lit("")) for name in columns_of_type(rows, "string")}
-    export = StoredTable(table.sparkSession, path, file_format="csv")
+    export = ExportFolder(table.sparkSession, path)
     export.replace(rows.withColumns(without_empty), notes={"indicators": indicators})
 
 
 def read_export(spark: SparkSession, path: str) -> ProcessedTable:
     """The table that ``export_table`` last wrote."""
-    export = StoredTable(spark, path, file_format="csv")
+    export = ExportFolder(spark, path)
     return ProcessedTable(export.read(), export.notes()["indicators"])
 
 
@@ -86,6 +94,18 @@ def as_integers(processed: ProcessedTable, spec: FeatureSpec = TELECOM) -> DataF
     return truncate_floats(_folded(processed, flags), spec.numeric)
 
 
+def _standardize(table: DataFrame, spec: FeatureSpec) -> tuple[DataFrame, CategoryModel]:
+    """The table with standardized numbers, and the encoder fitted on its text."""
+    repaired = repair_numbers(table, spec)
+    categories = CategoryEncoder(inputCols=spec.text, outputCol="indicators", dropFirst=True)
+    scaler, encoder = concurrently(
+        table.sparkSession,
+        lambda: ColumnScaler(inputCols=spec.numeric, outputCols=spec.numeric).fit(repaired),
+        lambda: categories.fit(repaired),
+    )
+    return scaler.transform(repaired), encoder
+
+
 def _folded(processed: ProcessedTable, indicators: Column) -> DataFrame:
     others = [name for name in processed.rows.columns if name not in processed.indicators]
     return processed.rows.select(*others, indicators.alias("indicators"))

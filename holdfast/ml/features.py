@@ -1,23 +1,29 @@
 """Encoders, scalers and the two preprocessing pipelines.
 
-Fitting is an aggregation of which only vocabularies and moments are collected. Transforming is a
-projection, so fitted stages need no shuffle and work on streams.
+Fitting is an aggregation of which only moments are collected; vocabularies stay tables.
+Transforming is a projection and one lookup per text column, so fitted stages work on streams, and
+need no shuffle while the vocabulary is small enough to broadcast.
 
 MLlib's own stages would give other numbers: its scaler divides by the sample deviation and zeroes
 constant columns, and its one-hot encoder drops the last category, not the first.
 """
 
-from typing import ClassVar
+from collections.abc import Sequence
+from typing import ClassVar, Self
 
 import numpy as np
 from pyspark.ml import Estimator, Model, Pipeline, Transformer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol, HasOutputCols
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.ml.params import Stage, param
+from holdfast.ml.params import Stage, TableStage, param
 from holdfast.operators.encoding import FALSE_WORDS, TRUE_WORDS, binary_codes
-from holdfast.operators.records import feature_values
+from holdfast.operators.joins import broadcast_if_small
+from holdfast.operators.ordering import rank_within
+from holdfast.runtime import checkpoint
 from holdfast.spec import BINARY, CATEGORICAL, TELECOM, FeatureSpec
 
 FEATURES = "features"
@@ -38,50 +44,76 @@ class BinaryEncoder(Stage, Transformer, HasInputCols, HasOutputCol):
 
 
 class CategoryEncoder(Stage, Estimator, HasInputCols, HasOutputCol):
-    """Learns each column's non-null values, in code point order, for one-hot encoding."""
+    """Learns each column's non-null values, in code point order, however many there are."""
 
     dropFirst = param("dropFirst", "whether each column's first category gets no indicator")
-    maxCategories = param("maxCategories", "the most indicators that a row may get in all")
-    defaults: ClassVar = {"dropFirst": False, "maxCategories": 10_000}
+    defaults: ClassVar = {"dropFirst": False}
 
     def _fit(self, dataset: DataFrame) -> "CategoryModel":
-        columns, most = self.getInputCols(), self.getOrDefault(self.maxCategories)
-        seen = []
-        if columns:
-            as_text = dataset.select(*[F.col(name).cast("string") for name in columns])
-            seen = feature_values(as_text, columns).dropna().distinct().take(most + 1)
-        if len(seen) > most:
-            raise ValueError(
-                f"{columns} hold over {most} categories, too many for a column each. "
-                "Raise maxCategories, or use index_categories for such columns."
-            )
-        return CategoryModel(
+        columns = self.getInputCols()
+        texts = F.array(*[F.col(name).cast("string") for name in columns]).cast("array<string>")
+        seen = dataset.select(F.posexplode(texts).alias("column", "category")).dropna().distinct()
+        ranked = rank_within(seen, ["column"], ["category"])
+        position = (F.col("rank") - 1).cast("int").alias("position")
+        vocabulary = checkpoint(ranked.select("column", "category", position, "group_size"))
+        sizes = dict(vocabulary.where("position = 0").select("column", "group_size").collect())
+        model = CategoryModel(
             inputCols=columns,
             outputCol=self.getOutputCol(),
             dropFirst=self.getOrDefault(self.dropFirst),
-            vocabularies=[sorted(v for feature, v in seen if feature == name) for name in columns],
+            sizes=[sizes.get(number, 0) for number in range(len(columns))],
         )
+        return model.with_table(vocabulary.drop("group_size"))
+
 
+class CategoryModel(TableStage, Model, HasInputCols, HasOutputCol):
+    """Turns text columns into an array of indicators. Null and unseen values set none.
 
-class CategoryModel(Stage, Model, HasInputCols, HasOutputCol):
-    """Turns text columns into an array of indicators. Null and unseen values set none."""
+    Its table has the ``position`` of every ``category`` of every numbered ``column``.
+    """
 
     dropFirst = param("dropFirst", "whether each column's first category gets no indicator")
-    vocabularies = param("vocabularies", "the ordered categories of each input column")
+    sizes = param("sizes", "the number of categories of each input column")
 
-    def categories(self) -> list[tuple[str, str]]:
-        """The column and category behind each indicator."""
-        skipped = int(self.getOrDefault(self.dropFirst))
-        pairs = zip(self.getInputCols(), self.getOrDefault(self.vocabularies), strict=True)
-        return [(name, category) for name, vocabulary in pairs for category in vocabulary[skipped:]]
+    def widths(self) -> list[int]:
+        """The number of indicators of each column."""
+        return [max(size - self._skipped(), 0) for size in self.getOrDefault(self.sizes)]
 
-    def indicators(self) -> list[Column]:
-        """The indicators as boolean expressions."""
-        text = {name: F.col(name).cast("string") for name in self.getInputCols()}
-        return [F.equal_null(text[name], F.lit(category)) for name, category in self.categories()]
+    def categories(self) -> list[tuple[str, str]]:
+        """The column and category behind each indicator, for output that must name them all."""
+        named = self.table.where(F.col("position") >= self._skipped())
+        rows = sorted(named.select("column", "position", "category").collect())
+        return [(self.getInputCols()[column], category) for column, _, category in rows]
+
+    def with_positions(self, dataset: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Add for each column, under these names, which of its indicators is set; else null."""
+        for column, name in zip(self.getInputCols(), names, strict=True):
+            lookup = self._lookup.toDF(f"{name}_category", name)
+            matches = F.col(column).cast("string") == F.col(f"{name}_category")
+            dataset = dataset.join(lookup, matches, "left")
+        shifted = {name: F.col(name)[n] - self._skipped() for n, name in enumerate(names)}
+        positions = {name: F.nullif(position, F.lit(-1)) for name, position in shifted.items()}
+        return dataset.withColumns(positions).drop(*[f"{name}_category" for name in names])
+
+    def with_table(self, table: DataFrame) -> Self:
+        # All columns join this same table, so that a small one is broadcast only once.
+        positions = F.map_from_entries(F.collect_list(F.struct("column", "position")))
+        lookup = table.groupBy("category").agg(positions.alias("positions"))
+        self._lookup = broadcast_if_small(lookup) or lookup
+        return super().with_table(table)
+
+    def _skipped(self) -> int:
+        return int(self.getOrDefault(self.dropFirst))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(self.getOutputCol(), _doubles(self.indicators()))
+        names = [f"_position_{number}" for number in range(len(self.getInputCols()))]
+        runs = [_doubles([])]
+        for name, width in zip(names, self.widths(), strict=True):
+            before = F.coalesce(name, F.lit(width))
+            lengths = before, F.isnotnull(name).cast("int"), width - 1 - before
+            runs += map(F.array_repeat, map(F.lit, (0.0, 1.0, 0.0)), lengths)
+        placed = self.with_positions(dataset, names)
+        return placed.withColumn(self.getOutputCol(), F.concat(*runs)).drop(*names)
 
 
 class ColumnScaler(Stage, Estimator, HasInputCols, HasOutputCols):
@@ -128,15 +160,16 @@ class ArrayScaler(Stage, Estimator, HasInputCol, HasOutputCol):
     """Learns the population deviation of each entry of an array that holds no nulls."""
 
     def _fit(self, dataset: DataFrame) -> "ArrayScalerModel":
-        # An inner explode would make the optimizer add a filter that builds each array again.
-        entries = dataset.select(F.posexplode_outer(self.getInputCol()))
-        deviations = sorted(entries.groupBy("pos").agg(_divisor("col")).collect())
-        if not deviations:
+        if dataset.isEmpty():
             raise ValueError("There are no rows to fit the scaler on")
+        moments = Summarizer.metrics("count", "variance", "min", "max")
+        summary = moments.summary(array_to_vector(F.col(self.getInputCol())))
+        n, variance, lowest, highest = dataset.select(summary).first()[0]
+        deviations = np.sqrt(variance.toArray() * (n - 1) / n)
         return ArrayScalerModel(
             inputCol=self.getInputCol(),
             outputCol=self.getOutputCol(),
-            deviations=[deviation for _, deviation in deviations],
+            deviations=np.where(lowest.toArray() == highest.toArray(), 1.0, deviations).tolist(),
         )
 
 

@@ -1,10 +1,16 @@
 """The parameter handling that all stages share."""
 
 from collections.abc import Mapping
-from typing import Any, ClassVar
+from typing import Any, ClassVar, Self
 
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+)
+from pyspark.sql import DataFrame
 
 
 def param(name: str, doc: str) -> Param:
@@ -21,3 +27,32 @@ class Stage(DefaultParamsReadable, DefaultParamsWritable):
         super().__init__()
         self._setDefault(**self.defaults)
         self._set(**values)
+
+
+class TableStage(Stage):
+    """A fitted stage that also has a ``table``, which may be too large to be a parameter."""
+
+    table: DataFrame
+
+    def with_table(self, table: DataFrame) -> Self:
+        """Give the stage its table."""
+        self.table = table
+        return self
+
+    def write(self) -> DefaultParamsWriter:
+        return _TableWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _TableReader(cls)
+
+
+class _TableWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.table.write.parquet(f"{path}/table")
+
+
+class _TableReader(DefaultParamsReader):
+    def load(self, path: str) -> TableStage:
+        return super().load(path).with_table(self.sparkSession.read.parquet(f"{path}/table"))

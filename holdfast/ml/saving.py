@@ -1,8 +1,8 @@
 """Saving fitted stages, and pipelines of them, to a folder.
 
 ``stages.json`` lists the stages in order. Those of this library consist of a few parameters, which
-stand right in that file; ``PipelineModel.save`` would run a Spark job for each. Any other stage is
-saved beside the list by its own writer.
+stand right in that file; ``PipelineModel.save`` would run a Spark job for each. A stage's table
+lies beside the list, and so does any other stage, saved by its own writer.
 """
 
 import json
@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import SparkSession
 
-from holdfast.ml.params import Stage
+from holdfast.ml.params import Stage, TableStage
 from holdfast.sources import files
 
 _LIST = "stages.json"
@@ -27,6 +27,9 @@ def save_stages(spark: SparkSession, fitted: Transformer, folder: str) -> None:
             kind = f"{type(stage).__module__}:{type(stage).__qualname__}"
             values = {param.name: value for param, value in stage.extractParamMap().items()}
             entries.append({"stage": kind, "params": values})
+            if isinstance(stage, TableStage):
+                stage.table.write.parquet(files.join(folder, str(position)))
+                entries[-1] |= {"table": str(position), "columns": stage.table.schema.toDDL()}
         else:
             stage.save(files.join(folder, str(position)))
             entries.append({"folder": str(position)})
@@ -51,4 +54,8 @@ def _load_stage(spark: SparkSession, folder: str, entry: dict) -> Transformer:
     kind = resolve_name(entry["stage"])
     if not (isinstance(kind, type) and issubclass(kind, Stage)):
         raise TypeError(f"{folder} names {entry['stage']}, which is not a stage")
-    return kind(**entry["params"])
+    stage = kind(**entry["params"])
+    if "table" in entry:
+        reader = spark.read.schema(entry["columns"])
+        return stage.with_table(reader.parquet(files.join(folder, entry["table"])))
+    return stage

@@ -12,7 +12,7 @@ from holdfast.spec import BINARY, CATEGORICAL, NUMERIC, TELECOM
 
 
 def clean_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extract as models see it: a 0/1 label and the features, with charges repaired."""
+    """Every line with a 0/1 label and repaired charges, also those too incomplete to train on."""
     extract = cleaning.repair_numbers(_labelled_extract(spark, data_dir))
     return cleaning.select_features(extract, keep=["line_no", "label"])
 
@@ -109,7 +109,7 @@ def baseline_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def integer_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract as small integers: indicators, and standardized numbers cut to whole ones."""
     extract = cleaning.complete_rows(read_table(spark, data_dir, "subscribers"))
-    integers = processed_table.as_integers(processed_table.process_table(extract))
+    integers = processed_table.integer_table(extract)
     return integers.select("line_no", *TELECOM.numeric, "indicators")
 
 

@@ -1,0 +1,89 @@
+"""Files for other systems, at paths that stay the same from run to run."""
+
+import json
+import uuid
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from holdfast.sources import files
+from holdfast.sources.formats import read_back, write_files
+
+_WEEK = "week"
+
+
+class ExportFolder:
+    """A folder in which any reader of CSV or JSON finds each current row exactly once.
+
+    New files are written aside and moved into place when they are complete. The files that they
+    replace are kept under ``history``, as a record of what was sent. A job that stops while moving
+    may leave a week missing, but never doubled, until it is run again.
+
+    Args:
+        spark: The session.
+        path: The folder that readers are given.
+        history: The folder for drafts and replaced files; by default hidden inside ``path``.
+        week: A date column. Each of its values gets the folder ``week=<value>``.
+        file_format: ``csv`` or ``json``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        history: str | None = None,
+        week: str | None = None,
+        file_format: str = "csv",
+    ) -> None:
+        self._spark = spark
+        self._path = path
+        self._history = history or files.join(path, "_history")
+        self._layouts = files.join(self._history, "layouts")
+        self._week = week
+        self._format = file_format
+
+    def folders(self, weeks: Iterable | None = None) -> list[str]:
+        """The folders that hold all files, or those of some weeks."""
+        if self._week is None:
+            return [self._path]
+        return [files.join(self._path, name) for name in self._entries(self._path, weeks)]
+
+    def notes(self) -> dict:
+        """The facts that the last writer stored along with its rows."""
+        return self._layout()["notes"]
+
+    def read(self, weeks: Iterable | None = None) -> DataFrame:
+        """All rows, or those of some weeks, with the types that they were written with."""
+        schema = StructType.fromJson(self._layout()["schema"])
+        return read_back(self._spark, self.folders(weeks), schema, self._format)
+
+    def replace(
+        self, rows: DataFrame, weeks: Iterable | None = None, notes: Mapping | None = None
+    ) -> None:
+        """Put ``rows`` in the place of the whole export, or of some ``weeks``, theirs included."""
+        spark, run = self._spark, files.join(self._history, uuid.uuid4().hex)
+        draft, replaced = files.join(run, "draft"), files.join(run, "replaced")
+        if self._week is None:
+            write_files(rows, draft, self._format)
+        else:
+            placed = rows.withColumn(_WEEK, F.col(self._week)).hint("rebalance", _WEEK)
+            write_files(placed, draft, self._format, [_WEEK])
+        files.move(spark, self._entries(self._path, weeks), self._path, replaced)
+        layout = json.dumps({"schema": rows.schema.jsonValue(), "notes": notes or {}})
+        number = len(files.list_names(spark, self._layouts)) + 1
+        files.write_bytes(spark, files.join(self._layouts, f"{number:010d}.json"), layout.encode())
+        files.move(spark, self._entries(draft), draft, self._path)
+
+    def _entries(self, folder: str, weeks: Iterable | None = None) -> list[str]:
+        """The names in a folder that an export has written; anything else there is not ours."""
+        prefix = "part-" if self._week is None else f"{_WEEK}="
+        names = {name for name in files.list_names(self._spark, folder) if name.startswith(prefix)}
+        return sorted(names if weeks is None else names & {f"{prefix}{week}" for week in weeks})
+
+    def _layout(self) -> dict:
+        names = files.list_names(self._spark, self._layouts)
+        if not names:
+            raise FileNotFoundError(f"Nothing has been exported to {self._path}")
+        return json.loads(files.read_bytes(self._spark, files.join(self._layouts, names[-1])))

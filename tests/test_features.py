@@ -1,6 +1,7 @@
 """Encoders, scalers, pipelines and the processed table."""
 
 import csv
+import io
 from pathlib import Path
 
 import numpy as np
@@ -13,13 +14,13 @@ from holdfast.jobs import datasets, processed_table
 from holdfast.ml import features
 from holdfast.ml.baselines import MajorityModel
 from holdfast.ml.model import ChurnModel, ModelStore
-from holdfast.operators import encoding
+from holdfast.operators import encoding, joins
 from holdfast.operators.validation import valid_rows
 from holdfast.runtime import small_frame
 from holdfast.sources.stored_table import StoredTable
 from holdfast.sources.tables import read_table
 from holdfast.spec import FeatureSpec
-from tests.support import assert_same_rows, customer, rows, table
+from tests.support import assert_same_rows, customer, plan_of, rows, table
 
 SCHEMA = "line_no int, gender string, Plan string, Months bigint, fixed double"
 
@@ -67,10 +68,19 @@ def test_categories_are_ordered_as_text(spark, many_partitions):
         encoding.index_categories(training, fresh, "months", "id", strict=True).collect()
 
 
-def test_too_many_categories_are_refused_clearly(spark):
-    ids = spark.range(50).select(F.col("id").cast("string"))
-    with pytest.raises(ValueError, match="over 10 categories"):
-        features.CategoryEncoder(inputCols=["id"], maxCategories=10).fit(ids)
+def test_any_number_of_categories_is_encoded_by_the_same_plan(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_BROADCAST_ROWS", 20_000)
+    probes = small_frame(spark, enumerate(["0", "7", "unseen", None]), "n int, id string")
+    plans = []
+    for size in 10, 12_000, 25_000:
+        ids = spark.range(size).select(F.col("id").cast("string"))
+        encoder = features.CategoryEncoder(inputCols=["id"], outputCol="hot", dropFirst=True)
+        encoded = encoder.fit(ids).transform(probes.repartition(2))
+        plans.append(plan_of(encoded))
+        arrays = np.array([hot for _, hot in rows(encoded, "n", "hot")])
+        assert arrays.shape == (4, size - 1)
+        assert np.argwhere(arrays).tolist() == [[1, sorted(map(str, range(size))).index("7") - 1]]
+    assert len(plans[1]) < 1.1 * len(plans[0])
 
 
 def test_production_inputs_are_scaled_but_not_centred(spark, pair, spec):
@@ -159,6 +169,6 @@ def test_the_export_keeps_awkward_indicators_apart_and_is_replaced_by_a_rerun(sp
     exported = processed_table.with_indicator_names(processed_table.read_export(spark, path))
     names = [[f"contract_{contract}"] for contract in contracts[1:-1]]
     assert rows(exported, "line_no", "indicators") == list(enumerate([[], *names, []]))
-    (folder,) = StoredTable(spark, path).folders()
-    with next(Path(folder).glob("*.csv")).open(newline="") as file:
-        assert "contract_two year#2" in next(csv.reader(file))
+    parts = [io.StringIO(part.read_bytes().decode(), "") for part in Path(path).glob("*.csv")]
+    found = [line["contract_two year#2"] for part in parts for line in csv.DictReader(part)]
+    assert sorted(found) == ["0"] * 6 + ["1"]
