@@ -1,12 +1,11 @@
 """The two models that any other must beat: the majority class and logistic regression."""
 
 import math
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +17,11 @@ from holdfast.ml.shards import Shard, Shards
 
 _CONVERGED_STEP = 1e-6
 _LOSS_NOISE = 1e-12
-_MIN_SHARD_ROWS = 10_000
-_ROWS_PER_BLOCK = 2_048
+_SOLVED_SHARE = 1e-6
+_INPUTS_PER_BLOCK = 256
+_ROWS_PER_PART = 2_048
+
+LinearMap = Callable[[np.ndarray], np.ndarray]
 
 
 class MajorityClassifier(Estimator):
@@ -43,66 +45,56 @@ class LogisticClassifier(Estimator):
     """Minimizes the summed logistic loss plus the squared coefficients divided by ``2 * c``.
 
     Full indicators are collinear and rare categories barely constrained, which costs MLlib's
-    L-BFGS hundreds of passes. With few inputs the Hessian is small, so the shards sum it too and
-    Newton's method reaches the minimum in about eight. Wider inputs are left to MLlib.
+    L-BFGS hundreds of passes and leaves it short of the minimum. Newton's method needs about eight
+    steps. Each is solved by conjugate gradients, so the Hessian is never formed. Its diagonal
+    blocks precondition them, and all that travels grows only in proportion to the inputs.
 
     Args:
         c: The inverse strength of the penalty. The intercept is not penalized.
-        max_iterations: The most passes over the rows.
+        max_iterations: The most Newton steps.
         key: A column that is unique to each row.
-        max_newton_width: The most inputs for which the Hessian is used.
     """
 
-    def __init__(
-        self,
-        c: float = 1.0,
-        max_iterations: int = 1000,
-        key: str = "line_no",
-        max_newton_width: int = 512,
-    ) -> None:
+    def __init__(self, c: float = 1.0, max_iterations: int = 1000, key: str = "line_no") -> None:
         super().__init__()
         self.c = c
         self.max_iterations = max_iterations
         self.key = key
-        self.max_newton_width = max_newton_width
 
     def _fit(self, dataset: DataFrame) -> "LogisticModel":
-        shards = Shards(dataset, self.key, min_rows=_MIN_SHARD_ROWS)
-        if shards.width > self.max_newton_width:
-            *coefficients, intercept = self._by_lbfgs(dataset)
-        else:
-            with shards:
-                *coefficients, intercept = self._by_newton(shards)
+        # The minimum does not depend on the shards, so there may be one for every core.
+        cores = dataset.sparkSession.sparkContext.defaultParallelism
+        with Shards(dataset, self.key, min_shards=cores) as shards:
+            *coefficients, intercept = self._minimize(shards).tolist()
         return LogisticModel(coefficients=coefficients, intercept=intercept)
 
-    def _by_newton(self, shards: Shards) -> list[float]:
+    def _minimize(self, shards: Shards) -> np.ndarray:
         n = shards.width + 1
         penalty = np.append(np.full(shards.width, 1 / self.c), 0.0)
+        # Frequent inputs interact most, so they share the first block.
+        order = np.argsort(-shards.total(_squares), kind="stable")
+        blocks = np.split(order, range(_INPUTS_PER_BLOCK, n, _INPUTS_PER_BLOCK))
+        cuts = np.cumsum([1, n, *[len(block) ** 2 for block in blocks[:-1]]])
+
+        def curvature_times(direction: np.ndarray) -> np.ndarray:
+            product = partial(_hessian_times, weights=weights, direction=direction)
+            return shards.total(product) + penalty * direction
+
         weights, step, lowest = np.zeros(n), np.zeros(n), math.inf
         for _ in range(self.max_iterations):
             trial = weights - step
-            sums = shards.total(partial(_derivatives, weights=trial))
-            loss, gradient, hessian = np.split(sums, [1, n + 1])
+            sums = shards.total(partial(_derivatives, weights=trial, blocks=blocks))
+            loss, gradient, *hessians = np.split(sums, cuts)
             objective = loss[0] + penalty @ trial**2 / 2
             if objective > lowest * (1 + _LOSS_NOISE):
                 step /= 2
                 continue
             weights, lowest = trial, objective
-            curvature = hessian.reshape(n, n) + np.diag(penalty)
-            step = np.linalg.lstsq(curvature, gradient + penalty * weights, rcond=1e-15)[0]
+            precondition = _block_solver(blocks, hessians, penalty)
+            step = _conjugate_gradients(curvature_times, precondition, gradient + penalty * weights)
             if np.abs(step).max() < _CONVERGED_STEP:
                 break
-        return (weights - step).tolist()
-
-    def _by_lbfgs(self, dataset: DataFrame) -> list[float]:
-        vectors = dataset.select(array_to_vector(F.col(FEATURES)).alias(FEATURES), "label")
-        model = LogisticRegression(
-            regParam=1 / (self.c * dataset.count()),
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=_LOSS_NOISE,
-        ).fit(vectors)
-        return [*model.coefficients.toArray().tolist(), model.intercept]
+        return weights - step
 
 
 class LogisticModel(Stage, Model):
@@ -119,16 +111,63 @@ class LogisticModel(Stage, Model):
         return dataset.withColumn("logit", logit).withColumn("score", sigmoid(F.col("logit")))
 
 
-def _derivatives(shard: Shard, weights: np.ndarray) -> np.ndarray:
-    """A shard's logistic loss, gradient and Hessian as one vector; the intercept comes last."""
-    cuts = range(_ROWS_PER_BLOCK, len(shard.labels), _ROWS_PER_BLOCK)
-    blocks = zip(np.split(shard.features, cuts), np.split(shard.labels, cuts), strict=True)
-    return sum(_block_derivatives(features, labels, weights) for features, labels in blocks)
+def _block_solver(blocks: list, hessians: list, penalty: np.ndarray) -> LinearMap:
+    inverses = [
+        np.linalg.pinv(hessian.reshape(len(block), -1) + np.diag(penalty[block]), hermitian=True)
+        for block, hessian in zip(blocks, hessians, strict=True)
+    ]
+
+    def solve(vector: np.ndarray) -> np.ndarray:
+        solution = np.empty_like(vector)
+        for block, inverse in zip(blocks, inverses, strict=True):
+            solution[block] = inverse @ vector[block]
+        return solution
+
+    return solve
+
+
+def _conjugate_gradients(times: LinearMap, precondition: LinearMap, goal: np.ndarray) -> np.ndarray:
+    """The vector that ``times`` takes close to ``goal``."""
+    solution, residual, direction = np.zeros_like(goal), goal, precondition(goal)
+    error = initial_error = residual @ direction
+    for _ in goal:
+        if error <= _SOLVED_SHARE * initial_error:
+            break
+        image = times(direction)
+        length = error / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        guess = precondition(residual)
+        error, previous_error = residual @ guess, error
+        direction = guess + error / previous_error * direction
+    return solution
+
+
+def _parts(shard: Shard) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A shard's inputs, with a last one for the intercept, and labels, a few rows at a time."""
+    cuts = range(_ROWS_PER_PART, len(shard.labels), _ROWS_PER_PART)
+    for x, labels in zip(np.split(shard.features, cuts), np.split(shard.labels, cuts), strict=True):
+        yield np.column_stack([x, np.ones(len(labels))]), labels
+
+
+def _squares(shard: Shard) -> np.ndarray:
+    return sum(np.square(x).sum(axis=0) for x, _ in _parts(shard))
+
+
+def _variance(logit: np.ndarray) -> np.ndarray:
+    return probability(logit) * probability(-logit)
+
+
+def _hessian_times(shard: Shard, weights: np.ndarray, direction: np.ndarray) -> np.ndarray:
+    return sum((_variance(x @ weights) * (x @ direction)) @ x for x, _ in _parts(shard))
 
 
-def _block_derivatives(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    x = np.column_stack([features, np.ones(len(labels))])
-    logit = x @ weights
-    gradient = (probability(logit) - labels) @ x
-    x *= np.sqrt(probability(logit) * probability(-logit))[:, None]
-    return np.concatenate([[cross_entropy(logit, labels)], gradient, (x.T @ x).ravel()])
+def _derivatives(shard: Shard, weights: np.ndarray, blocks: list[np.ndarray]) -> np.ndarray:
+    """A shard's logistic loss, its gradient and the blocks of its Hessian as one vector."""
+    total = 0.0
+    for x, labels in _parts(shard):
+        logit = x @ weights
+        gradient = (probability(logit) - labels) @ x
+        x *= np.sqrt(_variance(logit))[:, None]
+        hessians = [(inputs.T @ inputs).ravel() for inputs in (x[:, block] for block in blocks)]
+        total += np.concatenate([[cross_entropy(logit, labels)], gradient, *hessians])
+    return total

@@ -155,19 +155,22 @@ def test_shard_sums_are_whole_through_a_deep_tree_and_after_losing_the_cache(
     assert total == pytest.approx(points[0].sum(axis=0))
 
 
-def test_the_logistic_fit_is_the_minimum_by_either_method(examples, points):
-    x, labels = points
-    newton = LogisticClassifier(c=0.5).fit(examples)
-    weights, intercept = map(newton.getOrDefault, ("coefficients", "intercept"))
+@pytest.mark.parametrize("width", [3, 45, 600])
+def test_the_logistic_fit_is_the_minimum_at_any_width(spark, points, width):
+    numbers, labels = points
+    # Two sets of indicators, each with a few frequent categories and many rare ones.
+    categories = np.random.default_rng(width).zipf(1.2, (900, 2, 1)) % max(width - 3, 1)
+    x = np.column_stack([numbers, (categories == np.arange(width - 3)).any(axis=1)])
+    cases = zip(range(900), x.tolist(), labels.tolist(), strict=True)
+    examples = small_frame(spark, cases, "line_no bigint, features array<double>, label int")
+    fitted = LogisticClassifier(c=0.5).fit(examples)
+    weights, intercept = map(fitted.getOrDefault, ("coefficients", "intercept"))
     errors = layers.probability(x @ weights + intercept) - labels
     gradient = [*(errors @ x + np.divide(weights, 0.5)), errors.sum()]
-    assert gradient == pytest.approx([0] * 4, abs=1e-8)
-    scores = [score for _, score in rows(newton.transform(examples), "line_no", "score")]
+    assert gradient == pytest.approx([0] * (width + 1), abs=1e-8)
+    scores = [score for _, score in rows(fitted.transform(examples), "line_no", "score")]
     assert scores == pytest.approx(errors + labels)
 
-    lbfgs = LogisticClassifier(c=0.5, max_newton_width=0).fit(examples)
-    assert lbfgs.getOrDefault("coefficients") == pytest.approx(weights, abs=1e-5)
-
 
 def test_a_single_class_is_learned_without_failing(examples):
     stayers = examples.where("label = 0")
