@@ -72,7 +72,7 @@ def weekly_outcomes(
     weekly = (
         weekly_predictions(log, "churn", *columns)
         .withColumn("scored_on", day_of("scored_at"))
-        .where(_is_decided("scored_on", as_of, HORIZON_DAYS))
+        .where(is_decided("scored_on", as_of, HORIZON_DAYS))
     )
     nearby = _nearby_cancellations(cancellations, as_of, HORIZON_DAYS)
     return (
@@ -82,27 +82,38 @@ def weekly_outcomes(
     )
 
 
+def daily_warnings(predictions: DataFrame) -> DataFrame:
+    """Per customer and ``day``: ``n`` predictions, how many ``warned``, and the ``first`` warning.
+
+    The predictions must be free of copies.
+    """
+    warning = F.when(F.col("churn") == 1, F.col("scored_at"))
+    days = predictions.where(F.isnotnull("customerid")).groupBy(
+        "customerid", day_of("scored_at").alias("day")
+    )
+    return days.agg(
+        F.count("*").alias("n"), F.count(warning).alias("warned"), F.min(warning).alias("first")
+    )
+
+
+def merge_daily_warnings(parts: DataFrame) -> DataFrame:
+    """Combine the ``daily_warnings`` of separate sets of predictions."""
+    return parts.groupBy("customerid", "day").agg(
+        F.sum("n").alias("n"), F.sum("warned").alias("warned"), F.min("first").alias("first")
+    )
+
+
 def warnings_before(
-    cancellations: DataFrame, predictions: DataFrame, horizon_days: int = HORIZON_DAYS
+    cancellations: DataFrame, daily: DataFrame, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """For each dated cancellation, the predictions and warnings in the horizon before it.
 
-    The predictions must be free of copies. They are reduced to one tally per customer and day, and
-    matched in blocks of days that are one horizon long.
+    ``daily`` holds the ``daily_warnings``. They are matched in blocks of days one horizon long.
     """
     dated = cancellations.select("cancel_id", "customerid", "cancelled_on").dropna()
     blocked = dated.distinct().withColumn("_block", block_of(F.col("cancelled_on"), horizon_days))
-    warning = F.when(F.col("churn") == 1, F.col("scored_at"))
-    day = F.col("day")
     tallies = (
-        predictions.where(F.isnotnull("customerid"))
-        .groupBy("customerid", day_of("scored_at").alias("day"))
-        .agg(
-            F.count("*").alias("n"),
-            F.count(warning).alias("warned"),
-            F.min(warning).alias("first"),
-        )
-        .withColumn("_block", _blocks(F.date_add(day, 1), horizon_days))
+        daily.withColumn("_block", _blocks(F.date_add("day", 1), horizon_days))
         .join(blocked.select(_BLOCK_KEY).distinct(), _BLOCK_KEY, "left_semi")
         .groupBy(*_BLOCK_KEY)
         .agg(F.collect_list(F.struct("day", "n", "warned", "first")).alias("days"))
@@ -124,6 +135,25 @@ def warnings_before(
     )
 
 
+def known_cancellations(cancellations: DataFrame, as_of: date) -> DataFrame:
+    """The dated cancellations that were recorded before ``as_of``."""
+    is_known = F.col("recorded_at") < midnight_of(F.lit(as_of))
+    return cancellations.where(is_known & F.isnotnull("cancelled_on"))
+
+
+def in_reach_of_weeks(cancellations: DataFrame, horizon_days: int) -> DataFrame:
+    """Each cancellation once per ``week_start`` from whose days it can lie within the horizon."""
+    first, last = (week_of(F.date_sub("cancelled_on", days)) for days in (horizon_days, 1))
+    offsets = F.explode(F.sequence(F.lit(0), F.datediff(last, first), F.lit(7)))
+    weeks = cancellations.withColumn("week_start", offsets)
+    return weeks.withColumn("week_start", F.date_add(first, "week_start"))
+
+
+def is_decided(observed_on: str, as_of: date, horizon_days: int) -> Column:
+    """Whether a row has a customer and a horizon that has ended before ``as_of``."""
+    return F.isnotnull("customerid") & (F.date_add(observed_on, horizon_days) < F.lit(as_of))
+
+
 def _blocks(first_day: Column, length: int) -> Column:
     """A row for each of the one or two blocks that ``length`` days from ``first_day`` touch."""
     last_day = F.date_add(first_day, length - 1)
@@ -132,23 +162,12 @@ def _blocks(first_day: Column, length: int) -> Column:
 
 def _nearby_cancellations(cancellations: DataFrame, as_of: date, horizon_days: int) -> DataFrame:
     """Per customer and week, the distinct days of cancellations within reach of that week."""
-    is_known = F.col("recorded_at") < midnight_of(F.lit(as_of))
-    first, last = (week_of(F.date_sub("cancelled_on", days)) for days in (horizon_days, 1))
-    offsets = F.sequence(F.lit(0), F.datediff(last, first), F.lit(7))
-    return (
-        cancellations.where(is_known & F.isnotnull("cancelled_on"))
-        .withColumn("offset", F.explode(offsets))
-        .groupBy("customerid", F.date_add(first, "offset").alias("week_start"))
-        .agg(F.collect_set("cancelled_on").alias("_nearby"))
-    )
-
-
-def _is_decided(observed_on: str, as_of: date, horizon_days: int) -> Column:
-    return F.isnotnull("customerid") & (F.date_add(observed_on, horizon_days) < F.lit(as_of))
+    weeks = in_reach_of_weeks(known_cancellations(cancellations, as_of), horizon_days)
+    return weeks.groupBy(*_WEEK_KEY).agg(F.collect_set("cancelled_on").alias("_nearby"))
 
 
 def _decide(joined: DataFrame, observed_on: str, as_of: date, horizon_days: int) -> DataFrame:
     following = F.filter("_nearby", lambda d: F.datediff(d, observed_on).between(1, horizon_days))
-    is_decided = _is_decided(observed_on, as_of, horizon_days)
-    dated = joined.withColumn("cancelled_on", F.when(is_decided, F.array_min(following)))
-    return dated.withColumn("label", F.when(is_decided, F.isnotnull("cancelled_on").cast("int")))
+    is_over = is_decided(observed_on, as_of, horizon_days)
+    dated = joined.withColumn("cancelled_on", F.when(is_over, F.array_min(following)))
+    return dated.withColumn("label", F.when(is_over, F.isnotnull("cancelled_on").cast("int")))

@@ -17,6 +17,7 @@ ERROR_RATE = Limits(0.01, 0.05)
 VOLUME_SHARE = Limits(0.5, 0.2)
 
 _SKETCH_ACCURACY = 2_000
+_MERGEABLE_SKETCH_SIZE = 2_000
 _HOURS_PER_SPAN = 10_000
 
 
@@ -106,12 +107,39 @@ def summarize_health(events: DataFrame, period: Column) -> DataFrame:
 
     It is a single aggregation, so it works on streams as well.
     """
-    totals = events.groupBy(period).agg(
+    p95 = F.percentile_approx("scoring_ms", 0.95, _SKETCH_ACCURACY).alias("p95_ms")
+    return _with_statuses(events.groupBy(period).agg(*_event_counts(), p95))
+
+
+def partial_health(events: DataFrame, period: str) -> DataFrame:
+    """Counts and a latency sketch per period, which ``merge_health`` can add to others."""
+    sketch = F.kll_sketch_agg_double("scoring_ms", _MERGEABLE_SKETCH_SIZE).alias("latencies")
+    return events.groupBy(period).agg(*_event_counts(), sketch)
+
+
+def merge_health(parts: DataFrame, period: str) -> DataFrame:
+    """The ``partial_health`` of the union of the events behind several."""
+    counts = [F.sum(name).alias(name) for name in parts.drop(period, "latencies").columns]
+    sketch = F.kll_merge_agg_double("latencies", _MERGEABLE_SKETCH_SIZE).alias("latencies")
+    return parts.groupBy(period).agg(*counts, sketch)
+
+
+def finish_health(merged: DataFrame) -> DataFrame:
+    """Turn ``partial_health`` into the columns of ``summarize_health``."""
+    is_timed = F.kll_sketch_get_n_double("latencies") > 0
+    p95 = F.when(is_timed, F.kll_sketch_get_quantile_double("latencies", F.lit(0.95)))
+    return _with_statuses(merged.withColumn("p95_ms", p95).drop("latencies"))
+
+
+def _event_counts() -> list[Column]:
+    return [
         F.count_if(~F.col("has_ended")).alias("n_started"),
         F.count_if("has_ended").alias("n_ended"),
         F.count_if("is_error").alias("n_errors"),
-        F.percentile_approx("scoring_ms", 0.95, _SKETCH_ACCURACY).alias("p95_ms"),
-    )
+    ]
+
+
+def _with_statuses(totals: DataFrame) -> DataFrame:
     return totals.select(
         *totals.drop("p95_ms").columns,
         ERROR_RATE.above(F.try_divide("n_errors", "n_ended")).alias("error_status"),

@@ -6,30 +6,39 @@ returns the result so far. To keep a stream running instead, start its job from
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.functions.labels import DEFAULT_THRESHOLD
 from holdfast.plans.scoring import published_model
 from holdfast.runtime import scratch_folder
 from holdfast.sources import files
-from holdfast.sources.tables import stream_table
-from holdfast.streaming.monitoring import ApiHealth, PositiveRate, live_health
+from holdfast.sources.tables import read_table, stream_table
+from holdfast.streaming.monitoring import ApiHealth, PositiveRate, account_for_feed, live_health
 from holdfast.streaming.risk import ConfirmedChurn, CurrentRisk
 from holdfast.streaming.scoring import ReportScores, RequestAnswers
 
 
 def follow_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Answer the scoring requests that have arrived, each exactly once."""
     model = published_model(spark, data_dir, model_dir)
-    job = RequestAnswers(spark, output_dir or scratch_folder(spark, "answers"), model)
+    job = RequestAnswers(spark, output_dir or scratch_folder(spark, "answers"), model, threshold)
     return job.catch_up(stream_table(spark, data_dir, "predict_requests"))
 
 
 def follow_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Score the report lines that have arrived, letting corrections replace earlier scores."""
     model = published_model(spark, data_dir, model_dir)
-    job = ReportScores(spark, output_dir or scratch_folder(spark, "scores"), model)
+    job = ReportScores(spark, output_dir or scratch_folder(spark, "scores"), model, threshold)
     return job.catch_up(stream_table(spark, data_dir, "crm_reports"))
 
 
@@ -71,10 +80,15 @@ def follow_live_health(
     window: str = "1 hour",
     lateness: str = "10 minutes",
 ) -> DataFrame:
-    """Append the health of each window that has closed to a feed that is never revised."""
+    """Append the health of each window that has closed to a feed that is never revised.
+
+    The result sets the feed against the whole log: it also has the windows that are still open, and
+    counts the lines that came too late for theirs.
+    """
     folder = output_dir or scratch_folder(spark, "live")
     feed, state = files.join(folder, "windows"), files.join(folder, "checkpoint")
     health = live_health(stream_table(spark, data_dir, "api_log"), window, lateness)
     writer = health.writeStream.option("checkpointLocation", state).trigger(availableNow=True)
     writer.start(feed, "parquet").awaitTermination()
-    return spark.read.schema(health.schema).parquet(feed)
+    sent = spark.read.schema(health.schema).parquet(feed)
+    return account_for_feed(sent, read_table(spark, data_dir, "api_log"), window, lateness)

@@ -19,6 +19,9 @@ from holdfast.spec import TELECOM
 
 logger = logging.getLogger(__name__)
 
+_MIN_LANDED_FILES = 8
+_LANDED_FILE_BYTES = 32 << 20
+
 
 class Source(NamedTuple):
     """A file or folder that may hold the extract, as ``csv`` or ``parquet``."""
@@ -26,6 +29,11 @@ class Source(NamedTuple):
     path: str
     file_format: str = "csv"
 
+    @classmethod
+    def at(cls, path: str) -> "Source":
+        """The source at a path: Parquet if the path ends in ``.parquet``, and else CSV."""
+        return cls(path, "parquet" if path.rstrip("/").endswith(".parquet") else "csv")
+
 
 def read_extract(spark: SparkSession, source: Source) -> DataFrame:
     """One source's rows with their raw values.
@@ -43,25 +51,35 @@ def read_extract(spark: SparkSession, source: Source) -> DataFrame:
     return read_files(spark, source.path, schema, source.file_format)
 
 
+def find_source(spark: SparkSession, sources: Sequence[Source | None]) -> Source:
+    """The first of these sources that exists.
+
+    Raises:
+        FileNotFoundError: If none does.
+    """
+    candidates = list(filter(None, sources))
+    for source in candidates:
+        if files.list_names(spark, source.path):
+            return source
+    raise FileNotFoundError(f"None of these exists: {[source.path for source in candidates]}")
+
+
 def load_extract(
     spark: SparkSession, sources: Sequence[Source], landing: Source | None = None
 ) -> DataFrame:
     """The extract from the first source that exists, with its total charges repaired.
 
-    ``landing`` is tried first. If it is absent, it receives a raw copy of what was read, so that
-    later runs no longer depend on the other sources; a failed copy only logs a warning.
+    ``landing`` is tried first. If it is absent, it receives a raw copy in many files, from which
+    this run and all later ones go on. A single CSV file, which only one task can parse, is thus
+    parsed once. A failed copy only logs a warning.
 
     Raises:
         FileNotFoundError: If no source exists.
     """
-    candidates = [landing, *sources] if landing else list(sources)
-    for source in candidates:
-        if files.list_names(spark, source.path):
-            raw = read_extract(spark, source)
-            if landing and source != landing:
-                _land(raw, landing)
-            return repair_numbers(raw)
-    raise FileNotFoundError(f"None of these exists: {[source.path for source in candidates]}")
+    source = find_source(spark, [landing, *sources])
+    if landing and source != landing:
+        source = _land(spark, source, landing)
+    return repair_numbers(read_extract(spark, source))
 
 
 def with_line_numbers(extract: DataFrame) -> DataFrame:
@@ -71,10 +89,14 @@ def with_line_numbers(extract: DataFrame) -> DataFrame:
     return checkpoint(extract.select(F.monotonically_increasing_id().alias(TELECOM.row_key), "*"))
 
 
-def _land(raw: DataFrame, landing: Source) -> None:
-    draft = files.draft_path(landing.path)
+def _land(spark: SparkSession, source: Source, landing: Source) -> Source:
+    """Copy a source, and return whichever of the two can be read from now on."""
+    raw, draft = read_extract(spark, source), files.draft_path(landing.path)
+    n_files = max(_MIN_LANDED_FILES, files.size(spark, source.path) // _LANDED_FILE_BYTES)
     try:
-        write_files(raw, draft, landing.file_format)
-        files.publish(raw.sparkSession, draft, landing.path)
+        write_files(raw.repartition(n_files), draft, landing.file_format)
+        files.publish(spark, draft, landing.path)
     except (OSError, Py4JJavaError, PySparkException) as error:
         logger.warning("Could not copy the extract to %s: %s", landing.path, error)
+        return source
+    return landing

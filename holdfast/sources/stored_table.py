@@ -1,20 +1,32 @@
 """Job output that can be rewritten safely on a plain file system."""
 
+import io
+import itertools
 import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdfast.runtime import small_table
 from holdfast.sources import files
 from holdfast.sources.formats import read_back, write_files
 
 _PARTITION = "stored_partition"
 _WHOLE = "all"
-_MAX_FOLDERS_PER_PARTITION = 64
+_MAX_FOLDERS_PER_TIER = 24
+
+
+class Extent(NamedTuple):
+    """Where some rows lie: their partitions, and a condition that spans their keys."""
+
+    partitions: list[str]
+    key_range: Column
 
 
 class StoredTable:
@@ -31,6 +43,9 @@ class StoredTable:
         partition: An expression with few values, such as a date. A change only reads and writes
             the partitions that it touches. Partitions are named by their value as text.
         file_format: ``parquet``, ``csv`` or ``json``.
+        merge: Combines the rows that belong together, which must share a partition; for example,
+            keeps the latest of each key. An update is then a mere ``append``. It is applied on
+            reading and when small folders are joined, so it must accept its own output.
     """
 
     def __init__(
@@ -39,11 +54,13 @@ class StoredTable:
         path: str,
         partition: Column | None = None,
         file_format: str = "parquet",
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         self._spark = spark
         self._path = path
         self._partition = None if partition is None else _partition_name(partition)
         self._format = file_format
+        self._merge = merge
         self._last_seen = 0
 
     def exists(self) -> bool:
@@ -65,13 +82,19 @@ class StoredTable:
         written = files.list_names(self._spark, data)
         return [files.join(data, name) for name in written if name not in in_use]
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The current rows of the table, or of some partitions."""
+    def read(
+        self,
+        partitions: Iterable | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The current rows of the table, or of some partitions.
+
+        ``narrow`` may pick out whole keys, so that only their rows have to be merged.
+        """
         current = self._current()
         if current["schema"] is None:
             raise FileNotFoundError(f"No table has been written to {self._path}")
-        schema = StructType.fromJson(current["schema"])
-        return read_back(self._spark, self._folders(current, partitions), schema, self._format)
+        return self._merge(narrow(self._read_folders(current, self._folders(current, partitions))))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into."""
@@ -79,40 +102,70 @@ class StoredTable:
             return [_WHOLE]
         return sorted(row[0] for row in rows.select(self._partition).distinct().collect())
 
+    def extent_of(self, rows: DataFrame, key: str) -> Extent:
+        """The partitions that ``rows`` fall into, and the range of one of their columns."""
+        name = F.lit(_WHOLE) if self._partition is None else self._partition
+        names, lowest, highest = rows.agg(F.collect_set(name), F.min(key), F.max(key)).first()
+        return Extent(sorted(names), F.col(key).between(lowest, highest))
+
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        """Add rows. A partition that many appends have fragmented is rewritten in one piece."""
-        self._commit(rows, dropped=(), notes=notes)
-        stored = self._current()["partitions"]
-        fragmented = [name for name in stored if len(stored[name]) > _MAX_FOLDERS_PER_PARTITION]
-        if fragmented:
-            self.replace(self.read(fragmented), fragmented)
+        """Add rows, writing only them."""
+        self._commit(self._current(), rows.schema, self._write(rows), notes=notes)
+        self._compact()
+
+    def append_few(self, rows: Iterable[Sequence], schema: str) -> None:
+        """Add a few literal rows to an unpartitioned Parquet table, without a Spark job."""
+        struct, content, folder = StructType.fromDDL(schema), io.BytesIO(), _new_folder(tier=0)
+        pq.write_table(small_table(rows, struct), content)
+        path = files.join(self._path, folder, "rows.parquet")
+        files.write_bytes(self._spark, path, content.getvalue())
+        self._commit(self._current(), struct, {_WHOLE: folder})
+        self._compact()
 
     def replace(
         self, rows: DataFrame, partitions: Iterable | None = None, notes: Mapping | None = None
     ) -> None:
         """Put ``rows`` in the place of the whole table, or of some partitions."""
-        self._commit(rows, dropped=partitions, notes=notes)
+        current = self._current()
+        dropped = self._folders(current, partitions)
+        self._commit(current, rows.schema, self._write(rows), dropped, notes)
 
     def insert_new(
-        self, rows: DataFrame, key: Sequence[str], partitions: Iterable | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        extent: Extent | None = None,
+        notes: Mapping | None = None,
     ) -> None:
         """Add one row for each key that is not stored yet, so that a repeat adds nothing.
 
-        Equal keys must share a partition. Naming the rows' ``partitions`` saves a pass over them.
+        Equal keys must share a partition. Only the stored keys within the rows' extent are read,
+        and giving that ``extent`` saves a pass over the rows.
         """
         unseen = rows.dropDuplicates(list(key))
         if self.exists():
-            stored = self.read(self.partitions_of(rows) if partitions is None else partitions)
+            partitions, key_range = extent or self.extent_of(rows, key[0])
+            stored = self.read(partitions).where(key_range)
             unseen = unseen.join(stored, list(key), "left_anti").select(rows.columns)
-        self.append(unseen)
-
-    def upsert(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``rows`` touch as ``resolve(stored and new rows)``."""
-        if not self.exists():
-            self.replace(resolve(rows))
-            return
-        touched = self.partitions_of(rows)
-        self.replace(resolve(self.read(touched).unionByName(rows)), touched)
+        self.append(unseen, notes)
+
+    def _compact(self) -> None:
+        """Join the many folders of one tier into one of the next, so large ones are left alone."""
+        for tier in itertools.count():
+            current, crowded = self._current(), []
+            prefix = files.join(self._path, _tier_prefix(tier))
+            for name in current["partitions"]:
+                peers = [path for path in self._folders(current, [name]) if path.startswith(prefix)]
+                if len(peers) > _MAX_FOLDERS_PER_TIER:
+                    crowded += peers
+            if not crowded:
+                return
+            rows = self._merge(self._read_folders(current, crowded))
+            self._commit(current, rows.schema, self._write(rows, tier + 1), crowded)
+
+    def _read_folders(self, current: dict, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(current["schema"])
+        return read_back(self._spark, folders, schema, self._format)
 
     def _version_path(self, version: int) -> str:
         return files.join(self._path, "versions", f"{version:010d}.json")
@@ -141,25 +194,31 @@ class StoredTable:
             for folder in stored.get(name, ())
         ]
 
-    def _commit(self, rows: DataFrame, dropped: Iterable | None, notes: Mapping | None) -> None:
-        current = self._current()
-        partitions = {} if dropped is None else current["partitions"]
-        for name in dropped or ():
-            partitions.pop(str(name), None)
-        for name, folder in self._write(rows).items():
-            partitions.setdefault(name, []).append(folder)
+    def _commit(
+        self,
+        current: dict,
+        schema: StructType,
+        added: Mapping[str, str],
+        dropped: Iterable[str] = (),
+        notes: Mapping | None = None,
+    ) -> None:
+        gone, partitions = set(dropped), {}
+        stored = [(name, each) for name, own in current["partitions"].items() for each in own]
+        for name, folder in [*stored, *added.items()]:
+            if files.join(self._path, folder) not in gone:
+                partitions.setdefault(name, []).append(folder)
         version = current["version"] + 1
         listing = {
             "version": version,
-            "schema": rows.schema.jsonValue(),
+            "schema": schema.jsonValue(),
             "partitions": partitions,
             "notes": {**current["notes"], **(notes or {})},
         }
         files.write_bytes(self._spark, self._version_path(version), json.dumps(listing).encode())
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, tier: int = 0) -> dict[str, str]:
         """Write rows to a new folder and tell where each partition went."""
-        folder = files.join("data", uuid.uuid4().hex)
+        folder = _new_folder(tier)
         path = files.join(self._path, folder)
         if self._partition is None:
             write_files(rows, path, self._format)
@@ -173,5 +232,13 @@ class StoredTable:
         }
 
 
+def _tier_prefix(tier: int) -> str:
+    return f"data/tier{tier}-"
+
+
+def _new_folder(tier: int) -> str:
+    return _tier_prefix(tier) + uuid.uuid4().hex
+
+
 def _partition_name(partition: Column) -> Column:
     return F.coalesce(F.nullif(partition.cast("string"), F.lit("")), F.lit("None"))

@@ -2,11 +2,12 @@
 
 Their inputs arrive days or months late and must still count, exactly once. A watermark would drop
 such rows, and state without a watermark would grow for ever. So the history lives in partitioned
-tables, of which a micro-batch reads only the partitions that it touches. Absorbing the same rows
-twice changes nothing, which makes restarts and repeated deliveries equally harmless.
+tables. A micro-batch appends only what it changes, and readers merge the changes. Absorbing the
+same rows twice changes nothing, which makes restarts and repeated deliveries equally harmless.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -44,5 +45,10 @@ class TableStream(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.read()
 
-    def _table(self, name: str, partition: Column | None = None) -> StoredTable:
-        return StoredTable(self._spark, files.join(self._output_dir, name), partition)
+    def _table(
+        self,
+        name: str,
+        partition: Column | None = None,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> StoredTable:
+        return StoredTable(self._spark, files.join(self._output_dir, name), partition, merge=merge)

@@ -1,87 +1,82 @@
 """Continuous figures on the scoring service and on the predictions that it makes."""
 
-from abc import abstractmethod
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.periods import day_of, hour_number, second_number, start_of
-from holdfast.operators.service_health import request_events, summarize_health
-from holdfast.runtime import concurrently
+from holdfast.functions.periods import block_of, day_of, hour_number, second_number, start_of
+from holdfast.operators.service_health import (
+    finish_health,
+    merge_health,
+    partial_health,
+    request_events,
+    summarize_health,
+)
 from holdfast.streaming.base import TableStream
+from holdfast.streaming.tally import Tally
 
+_HOURS_PER_PARTITION = 24
+_DAYS_PER_PARTITION = 28
 
-class PeriodTotals(TableStream):
-    """Totals per numbered ``period``, recomputed for exactly the periods that a batch touches."""
 
-    periods_per_partition: int
+class ApiHealth(TableStream):
+    """Hourly volume, errors and latency of the service, with lines counted however late."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self._archive = self._table("facts", F.floor(F.col("period") / self.periods_per_partition))
-        self._totals = self._table("totals")
-
-    @abstractmethod
-    def facts(self, batch: DataFrame) -> DataFrame:
-        """The few columns to keep of each row: its id, its ``period`` and what is measured."""
-
-    @abstractmethod
-    def summarize(self, facts: DataFrame) -> DataFrame:
-        """One row per ``period`` of facts without copies."""
-
-    def absorb(self, batch: DataFrame) -> None:
-        facts = self.facts(batch)
-        touched, _ = concurrently(
-            self._spark,
-            facts.select("period").distinct().collect,
-            lambda: self._archive.append(facts.distinct()),
+        self._lines = Tally(
+            self._table("facts", F.floor(F.col("hour") / _HOURS_PER_PARTITION)),
+            self._table("totals", merge=partial(merge_health, period="hour")),
+            "line_id",
+            partial(partial_health, period="hour"),
         )
-        periods = [row["period"] for row in touched]
-        is_touched = F.col("period").isin(periods)
-        stored = self._archive.read({period // self.periods_per_partition for period in periods})
-        totals = self.summarize(stored.where(is_touched).distinct())
-        if self._totals.exists():
-            totals = totals.unionByName(self._totals.read().where(~is_touched)).hint("rebalance")
-        self._totals.replace(totals)
-
-
-class ApiHealth(PeriodTotals):
-    """Hourly volume, errors and latency of the service, with lines counted however late."""
 
-    periods_per_partition = 24
-
-    def facts(self, batch: DataFrame) -> DataFrame:
-        events = request_events(batch)
-        return events.withColumn("period", hour_number("logged_at")).drop("logged_at")
-
-    def summarize(self, facts: DataFrame) -> DataFrame:
-        return summarize_health(facts, F.col("period"))
+    def absorb(self, batch: DataFrame) -> None:
+        events = request_events(batch).withColumn("hour", hour_number("logged_at"))
+        self._lines.add(events.drop("logged_at"))
 
     def read(self) -> DataFrame:
-        hours = self._totals.read().withColumn("period", start_of("HOUR", "period"))
-        return hours.withColumnRenamed("period", "hour_start")
+        hours = finish_health(self._lines.totals.read())
+        return hours.select(start_of("HOUR", "hour").alias("hour_start"), *hours.columns[1:])
 
 
-class PositiveRate(PeriodTotals):
+class PositiveRate(TableStream):
     """The daily share of positive predictions and the mean score, counted however late."""
 
-    periods_per_partition = 28
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        super().__init__(spark, output_dir)
+        self._predictions = Tally(
+            self._table("facts", block_of(F.col("scored_on"), _DAYS_PER_PARTITION)),
+            self._table("totals", merge=self._merge),
+            "prediction_id",
+            self._summarize,
+        )
 
-    def facts(self, batch: DataFrame) -> DataFrame:
-        day = F.unix_date(day_of("scored_at"))
-        return batch.select("prediction_id", day.alias("period"), "churn", "score")
+    def absorb(self, batch: DataFrame) -> None:
+        day = day_of("scored_at").alias("scored_on")
+        self._predictions.add(batch.select("prediction_id", day, "churn", "score"))
 
-    def summarize(self, facts: DataFrame) -> DataFrame:
-        return facts.groupBy("period").agg(
+    def read(self) -> DataFrame:
+        return self._predictions.totals.read().select(
+            *("scored_on", "n", "n_positive"),
+            (F.col("n_positive") / F.col("n")).alias("positive_rate"),
+            F.try_divide("score_sum", "n_scores").alias("mean_score"),
+        )
+
+    @staticmethod
+    def _summarize(predictions: DataFrame) -> DataFrame:
+        return predictions.groupBy("scored_on").agg(
             F.count("*").alias("n"),
             F.count_if(F.col("churn") == 1).alias("n_positive"),
-            F.avg("churn").alias("positive_rate"),
-            F.avg("score").alias("mean_score"),
+            F.count("score").alias("n_scores"),
+            F.sum("score").alias("score_sum"),
         )
 
-    def read(self) -> DataFrame:
-        days = self._totals.read().withColumn("period", F.date_from_unix_date("period"))
-        return days.withColumnRenamed("period", "scored_on")
+    @staticmethod
+    def _merge(parts: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in parts.drop("scored_on").columns]
+        return parts.groupBy("scored_on").agg(*sums)
 
 
 def live_health(log: DataFrame, window: str = "1 hour", lateness: str = "10 minutes") -> DataFrame:
@@ -90,15 +85,46 @@ def live_health(log: DataFrame, window: str = "1 hour", lateness: str = "10 minu
     This is the feed for paging: its state is bounded and it reads no stored history. Lines that
     come after their window was emitted are missing here, but ``ApiHealth`` still counts them.
     """
+    return _health_by_window(_timed_events(log).withWatermark("instant", lateness), window)
+
+
+def account_for_feed(feed: DataFrame, log: DataFrame, window: str, lateness: str) -> DataFrame:
+    """Every window of ``log`` with its ``state`` in the live ``feed``, and the lines it dropped.
+
+    An ``emitted`` window has the figures that were sent. An ``open`` one has those so far. A
+    ``missed`` one had closed before any of its lines came, and has none.
+    """
+    events = _timed_events(log)
+    watermark = events.agg(F.max("instant") - F.expr(f"interval {lateness}")).scalar()
+    start = F.timestamp_seconds(second_number("window_start"))
+    figures = feed.drop("window_start").columns
+
+    def as_struct(health: DataFrame, name: str) -> DataFrame:
+        return health.select("window_start", F.struct(*figures).alias(name))
+
+    def n_lines(name: str) -> Column:
+        return F.zeroifnull(F.col(name)["n_started"] + F.col(name)["n_ended"])
+
+    is_open = start + F.expr(f"interval {window}") > watermark
+    state = F.when(F.isnotnull("sent"), "emitted").when(is_open, "open").otherwise("missed")
+    return (
+        as_struct(_health_by_window(events, window), "logged")
+        .join(as_struct(feed, "sent"), "window_start", "left")
+        .withColumn("shown", F.coalesce("sent", F.when(is_open, F.col("logged"))))
+        .withColumns({"state": state, "n_dropped": n_lines("logged") - n_lines("shown")})
+        .select("window_start", "shown.*", "state", "n_dropped")
+    )
+
+
+def _timed_events(log: DataFrame) -> DataFrame:
     # Watermarks need an instant. Counting from the epoch keeps the session's time zone out of it.
     instant = F.timestamp_seconds(second_number("logged_at"))
-    events = request_events(log).withColumn("instant", instant).drop("logged_at")
+    return request_events(log).withColumn("instant", instant).drop("logged_at")
+
+
+def _health_by_window(events: DataFrame, window: str) -> DataFrame:
     # Unlike dropDuplicates, grouping merges the copies of a line before they are shuffled.
-    lines = (
-        events.withWatermark("instant", lateness)
-        .groupBy(F.window("instant", window), *events.drop("instant").columns)
-        .count()
-    )
+    lines = events.groupBy(F.window("instant", window), *events.drop("instant").columns).count()
     windows = summarize_health(lines, F.col("window"))
     start = start_of("SECOND", F.unix_seconds("window.start"))
     return windows.select(start.alias("window_start"), *windows.columns[1:])

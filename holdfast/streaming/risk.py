@@ -6,32 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.periods import block_of, day_of
-from holdfast.operators.outcomes import HORIZON_DAYS, warnings_before
+from holdfast.operators.joins import broadcast_if_small
+from holdfast.operators.outcomes import (
+    HORIZON_DAYS,
+    daily_warnings,
+    merge_daily_warnings,
+    warnings_before,
+)
 from holdfast.operators.records import PREDICTION_ORDER, latest
-from holdfast.runtime import concurrently
+from holdfast.runtime import checkpoint, concurrently
+from holdfast.sources.stored_table import StoredTable
 from holdfast.streaming.base import TableStream
+from holdfast.streaming.tally import Tally
 
 _CANCELLATION = ["cancel_id", "customerid", "cancelled_on"]
 _PREDICTION = ["prediction_id", "customerid", "scored_at", "churn"]
 
 
 class CurrentRisk(TableStream):
-    """Each customer's latest prediction.
+    """Each customer's latest prediction."""
 
-    Customers are hashed into ``n_buckets`` partitions, so a batch about a few of them rewrites
-    only part of the table. The number must stay the same for the life of the table.
-    """
-
-    def __init__(self, spark: SparkSession, output_dir: str, n_buckets: int = 16) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self._risk = self._table("risk", F.pmod(F.xxhash64("customerid"), F.lit(n_buckets)))
+        self._risk = self._table("risk", merge=_latest_predictions)
 
     def absorb(self, batch: DataFrame) -> None:
         named = batch.where(F.isnotnull("customerid"))
-        self._risk.upsert(
-            named.select("customerid", *PREDICTION_ORDER, "churn", "score"),
-            partial(latest, key=["customerid"], order=PREDICTION_ORDER),
-        )
+        predictions = named.select("customerid", *PREDICTION_ORDER, "churn", "score")
+        self._risk.append(_latest_predictions(predictions))
 
     def read(self) -> DataFrame:
         return self._risk.read().select(
@@ -54,8 +56,16 @@ class ConfirmedChurn(TableStream):
     ) -> None:
         super().__init__(spark, output_dir)
         self._horizon_days = horizon_days
-        self._predictions = self._table("predictions", block_of(day_of("scored_at"), horizon_days))
-        self._outcomes = self._table("outcomes", block_of(F.col("cancelled_on"), horizon_days))
+        self._predictions = Tally(
+            self._table("predictions", block_of(day_of("scored_at"), horizon_days)),
+            self._table("warnings", block_of(F.col("day"), horizon_days), merge_daily_warnings),
+            "prediction_id",
+            daily_warnings,
+        )
+        # Predictions only accumulate, so the outcome that counts most of them is the newest.
+        newest = partial(latest, key=_CANCELLATION, order=["n_predictions"])
+        block = block_of(F.col("cancelled_on"), horizon_days)
+        self._outcomes = self._table("outcomes", block, newest)
 
     @staticmethod
     def events(cancellations: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -65,23 +75,37 @@ class ConfirmedChurn(TableStream):
         )
 
     def absorb(self, batch: DataFrame) -> None:
+        batch = checkpoint(batch)
         predictions = batch.select(_PREDICTION).dropna()
         cancellations = batch.select(_CANCELLATION).dropna()
-        predicted_in, cancelled_in = concurrently(
+        named = batch.select("customerid").distinct()
+        predicted_in, cancelled_in, customers = concurrently(
             self._spark,
-            partial(self._predictions.partitions_of, predictions),
+            partial(self._predictions.add, predictions),
             partial(self._outcomes.partitions_of, cancellations),
+            lambda: broadcast_if_small(named) or named,
         )
-        self._predictions.insert_new(predictions, ["prediction_id"], predicted_in)
+
+        def history(table: StoredTable, blocks: set[int]) -> DataFrame:
+            return table.read(blocks, lambda rows: rows.join(customers, "customerid", "left_semi"))
+
         # Blocks are one horizon long, so a prediction concerns its own block and the next.
         affected = {int(block) + step for block in predicted_in for step in (0, 1)}
         affected |= set(map(int, cancelled_in))
-        if self._outcomes.exists():
-            stored = self._outcomes.read(affected).select(_CANCELLATION)
-            cancellations = cancellations.unionByName(stored)
-        earlier = self._predictions.read({block - step for block in affected for step in (0, 1)})
-        outcomes = warnings_before(cancellations, earlier, self._horizon_days)
-        self._outcomes.replace(outcomes, affected)
+        earlier = {block - step for block in affected for step in (0, 1)}
+        daily = history(self._predictions.totals, earlier)
+        if not self._outcomes.exists():
+            self._outcomes.append(warnings_before(cancellations, daily, self._horizon_days))
+            return
+        stored = checkpoint(history(self._outcomes, affected))
+        cancellations = cancellations.unionByName(stored.select(_CANCELLATION))
+        outcomes = warnings_before(cancellations, daily, self._horizon_days)
+        changed = outcomes.join(stored, ["cancel_id", "n_predictions"], "left_anti")
+        self._outcomes.append(changed.select(outcomes.columns))
 
     def read(self) -> DataFrame:
         return self._outcomes.read()
+
+
+def _latest_predictions(predictions: DataFrame) -> DataFrame:
+    return latest(predictions, ["customerid"], PREDICTION_ORDER)

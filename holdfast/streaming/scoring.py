@@ -12,7 +12,7 @@ from holdfast.ml.model import ChurnModel
 from holdfast.operators.records import REPORT_KEY, REPORT_ORDER, latest
 from holdfast.operators.requests import answer_requests
 from holdfast.operators.validation import quarantine
-from holdfast.runtime import checkpoint, concurrently
+from holdfast.runtime import concurrently
 from holdfast.streaming.base import TableStream
 
 
@@ -33,7 +33,8 @@ class RequestAnswers(TableStream):
 
     def absorb(self, batch: DataFrame) -> None:
         answers = answer_requests(batch, self._model.score, self._threshold, keep=["received_at"])
-        self._answers.insert_new(answers, ["request_id"], self._answers.partitions_of(batch))
+        extent = self._answers.extent_of(batch, "request_id")
+        self._answers.insert_new(answers, ["request_id"], extent)
 
     def read(self) -> DataFrame:
         return self._answers.read()
@@ -55,7 +56,8 @@ class ReportScores(TableStream):
         super().__init__(spark, output_dir)
         self._model = model
         self._threshold = threshold
-        self._scores = self._table("scores", F.col("report_date"))
+        last_line = partial(latest, key=REPORT_KEY, order=REPORT_ORDER)
+        self._scores = self._table("scores", F.col("report_date"), last_line)
         self.quarantine = self._table("quarantine", F.col("report_date"))
 
     def absorb(self, batch: DataFrame) -> None:
@@ -72,5 +74,4 @@ class ReportScores(TableStream):
     def _upsert_scores(self, batch: DataFrame) -> None:
         scored = score_current_lines(batch, self._model, self._threshold)
         named = scored.where(F.isnotnull("customerid"))
-        changes = checkpoint(named.select(*REPORT_KEY, *REPORT_ORDER, "score", "churn"))
-        self._scores.upsert(changes, partial(latest, key=REPORT_KEY, order=REPORT_ORDER))
+        self._scores.append(named.select(*REPORT_KEY, *REPORT_ORDER, "score", "churn"))

@@ -1,0 +1,51 @@
+"""Totals that count every fact exactly once, at a cost that follows the new facts."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.sources.stored_table import StoredTable
+
+
+class Tally:
+    """Keeps the distinct facts of a stream in one table and their partial totals in another.
+
+    The unseen facts of a batch are stored as a numbered delivery, and then its totals are appended
+    under the same number. If a job stops between the two, the next batch makes up for it first.
+
+    Args:
+        facts: Holds the facts; those with equal ``key`` are copies.
+        totals: Holds the partial totals, and merges them when it is read.
+        key: The column that identifies a fact.
+        summarize: Turns facts into partial totals.
+    """
+
+    def __init__(
+        self,
+        facts: StoredTable,
+        totals: StoredTable,
+        key: str,
+        summarize: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        self.facts = facts
+        self.totals = totals
+        self._key = key
+        self._summarize = summarize
+
+    def add(self, facts: DataFrame) -> Sequence[str]:
+        """Count the facts that were not seen before, and return the partitions of all of them."""
+        self._settle()
+        number = self.facts.notes().get("delivery", 0) + 1
+        extent = self.facts.extent_of(facts, self._key)
+        notes = {"delivery": number, "partitions": extent.partitions}
+        numbered = facts.withColumn("delivery", F.lit(number))
+        self.facts.insert_new(numbered, [self._key], extent, notes)
+        self._settle()
+        return extent.partitions
+
+    def _settle(self) -> None:
+        last = self.facts.notes()
+        if last and last["delivery"] > self.totals.notes().get("delivery", 0):
+            new = self.facts.read(last["partitions"]).where(F.col("delivery") == last["delivery"])
+            self.totals.append(self._summarize(new), {"delivery": last["delivery"]})

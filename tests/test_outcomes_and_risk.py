@@ -61,9 +61,8 @@ def test_warnings_match_brute_force(spark, many_partitions, history):
         expected.append(
             (end["cancel_id"], len(before), len(warned_at), min(warned_at, default=None))
         )
-    matched = outcomes.warnings_before(
-        table(spark, "cancellations", ends), table(spark, "inference_log", predictions)
-    )
+    daily = outcomes.daily_warnings(table(spark, "inference_log", predictions))
+    matched = outcomes.warnings_before(table(spark, "cancellations", ends), daily)
     assert rows(matched.drop("customerid", "cancelled_on")) == expected
 
 

@@ -1,5 +1,6 @@
 """Reading extracts, and storing results so that stops and reruns do no harm."""
 
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -58,6 +59,15 @@ def test_a_header_may_name_any_columns_in_any_case(spark, tmp_path):
     assert rows(load_extract(spark, [Source(str(tmp_path / "b.csv"))])) == [("north", "01")]
 
 
+def test_one_file_is_parsed_once_and_lands_as_many(spark, tmp_path):
+    source = tmp_path / "source.csv"
+    source.write_text("tenure\n" + "".join(f"{n}\n" for n in range(100)))
+    extract = load_extract(spark, [Source(str(source))], Source(str(tmp_path / "landing")))
+    assert len(extract.inputFiles()) > 1
+    assert all("/landing/" in path for path in extract.inputFiles())
+    assert rows(extract) == list(zip(range(100)))
+
+
 def test_a_failed_copy_only_warns(spark, tmp_path, caplog):
     source = tmp_path / "source.csv"
     source.write_text("tenure\n4\n")
@@ -92,18 +102,19 @@ def test_a_folder_is_superseded_once_none_of_its_partitions_is_current(stored, e
 def test_many_appends_are_compacted_and_seen_by_other_readers(
     spark, stored, entries, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(stored_table, "_MAX_FOLDERS_PER_PARTITION", 2)
+    monkeypatch.setattr(stored_table, "_MAX_FOLDERS_PER_TIER", 2)
     reader = StoredTable(spark, str(tmp_path / "table"))
-    for n, n_folders in enumerate([1, 2, 1, 2], 1):
+    for n, n_folders in enumerate([1, 2, 1, 2, 3, 2, 3, 4, 1], 1):
         stored.append(entries(("mon", n, 1)))
         assert (reader.read().count(), len(reader.folders())) == (n, n_folders)
 
 
-def test_inserts_and_upserts_can_be_repeated(stored, entries):
+def test_inserts_and_updates_can_be_repeated(spark, tmp_path, entries):
+    newest = partial(latest, key=["day", "id"], order=["version"])
+    stored = StoredTable(spark, str(tmp_path), F.col("day"), merge=newest)
     for _ in range(2):
         stored.insert_new(entries(("mon", 1, 1), ("mon", 1, 1), ("tue", 2, 5)), ["id"])
-        changes = entries(("mon", 1, 2), ("tue", 2, 4))
-        stored.upsert(changes, lambda both: latest(both, ["day", "id"], ["version"]))
+        stored.append(entries(("mon", 1, 2), ("tue", 2, 4)))
     assert rows(stored.read()) == [("mon", 1, 2), ("tue", 2, 5)]
 
 

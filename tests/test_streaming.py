@@ -3,12 +3,14 @@
 from datetime import date, datetime
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from holdfast.plans import streams
 from holdfast.plans.scoring import published_model
-from holdfast.sources.tables import stream_table, table_path
+from holdfast.sources.tables import read_table, stream_table, table_path
 from holdfast.streaming.monitoring import ApiHealth, PositiveRate
 from holdfast.streaming.risk import ConfirmedChurn, CurrentRisk
 from holdfast.streaming.scoring import ReportScores, RequestAnswers
@@ -113,6 +115,21 @@ def test_a_batch_that_crashes_after_writing_is_not_counted_twice(follow):
     ]
 
 
+def test_a_crash_between_storing_facts_and_counting_them_loses_nothing(
+    spark, tmp_path, monkeypatch
+):
+    def crash(*_):
+        raise ConnectionError
+
+    batch = table(spark, "inference_log", [prediction(1, "a", "2025-01-06", 1, 0.75)])
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(PositiveRate, "_summarize", crash)
+        PositiveRate(spark, str(tmp_path)).absorb(batch)
+    job = PositiveRate(spark, str(tmp_path))
+    job.absorb(batch)
+    assert rows(job.read()) == [(date(2025, 1, 6), 1, 1, 1, 0.75)]
+
+
 def test_late_lines_are_folded_into_their_hour(follow):
     first = [
         log_line(1, 2, "request_started", None, None),
@@ -150,16 +167,43 @@ def test_the_live_feed_emits_each_closed_window_once(spark, tmp_path, deliver):
     for delivery in (
         [log_line(1, 2)],
         [log_line(1, 2), log_line(2, 2, status=500), log_line(3, 4)],
-        [log_line(4, 2), log_line(5, 6)],
+        [log_line(4, 2), log_line(5, 6), log_line(6, 3)],
     ):
         deliver("api_log", delivery)
         feed = streams.follow_live_health(spark, str(tmp_path), str(tmp_path / "output"))
-    assert rows(feed, "window_start", "n_ended", "n_errors") == [
-        (datetime(2026, 3, 8, 2), 2, 1),
-        (datetime(2026, 3, 8, 4), 1, 0),
+    assert rows(feed, "window_start", "n_ended", "n_errors", "state", "n_dropped") == [
+        (datetime(2026, 3, 8, 2), 2, 1, "emitted", 1),
+        (datetime(2026, 3, 8, 3), None, None, "missed", 1),
+        (datetime(2026, 3, 8, 4), 1, 0, "emitted", 0),
+        (datetime(2026, 3, 8, 6), 1, 0, "open", 0),
     ]
 
 
+@pytest.mark.parametrize(
+    "kind", [CurrentRisk, PositiveRate, ApiHealth, ReportScores, ConfirmedChurn]
+)
+def test_a_small_batch_writes_little_however_long_the_history(
+    spark, medium_data, tmp_path, model, kind
+):
+    name = {ApiHealth: "api_log", ReportScores: "crm_reports"}.get(kind, "inference_log")
+    everything = read_table(spark, medium_data, name)
+    key = everything.columns[0]
+    is_new = F.col(key).isin([number for (number,) in rows(everything, key)[-60:]])
+    history, batch = everything.where(~is_new), everything.where(is_new)
+    if kind is ConfirmedChurn:
+        ends = read_table(spark, medium_data, "cancellations")
+        history, batch = kind.events(ends, history), kind.events(ends.limit(0), batch)
+
+    def rows_written():
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("**/*.parquet"))
+
+    job = kind(spark, str(tmp_path), *([model] if kind is ReportScores else []))
+    job.absorb(history)
+    before = rows_written()
+    job.absorb(batch)
+    assert 0 < rows_written() - before <= 3 * 60 < before / 2
+
+
 def test_a_table_in_a_single_file_can_be_followed_too(spark, small_data, tmp_path):
     first, again = (streams.follow_risk(spark, small_data, str(tmp_path)) for _ in range(2))
     assert not first.isEmpty()
