@@ -10,7 +10,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from holdfast.ml.descent import NetworkSettings
 from holdfast.plans import (
     evaluation,
     monitoring,
@@ -54,10 +53,10 @@ def available_queries() -> dict[str, Query]:
 
 
 def query_arguments(query: Query, assignments: Sequence[str]) -> dict[str, object]:
-    """Turn ``name=value`` texts into a query's keyword arguments, or into its network settings."""
+    """Turn ``name=value`` texts into a query's keyword arguments, or into its model settings."""
     parameters = dict(list(inspect.signature(query).parameters.items())[2:])
     settings = parameters.pop("settings", None)
-    hyperparameters = [field.name for field in fields(NetworkSettings)] if settings else []
+    hyperparameters = [field.name for field in fields(settings.default)] if settings else []
     arguments, overrides = {}, {}
     for assignment in assignments:
         name, _, text = assignment.partition("=")
@@ -100,7 +99,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parse(text: str, like: object) -> object:
     if isinstance(like, date):
-        return date.fromisoformat(text)
+        return type(like).fromisoformat(text)
     return text if like is None or isinstance(like, str) else ast.literal_eval(text)
 
 

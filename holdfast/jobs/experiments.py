@@ -20,7 +20,7 @@ from holdfast.ml.features import FEATURES, ArrayAssembler, baseline_pipeline
 from holdfast.ml.model import ChurnModel, ModelStore
 from holdfast.ml.network import PLAIN_NETWORK, SMALL_NETWORK, WEIGHTED_NETWORK, NetworkClassifier
 from holdfast.ml.shards import in_shards
-from holdfast.ml.trees import tree_classifiers
+from holdfast.ml.trees import TreeSettings, tree_classifiers
 from holdfast.operators.classification import CONFUSION, with_costs
 from holdfast.operators.cleaning import with_label
 from holdfast.operators.ranking import METRICS, evaluate, summarize_folds
@@ -151,18 +151,18 @@ def judge_small_network(
     )
 
 
-def score_with_trees(extract: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def score_with_trees(extract: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Fit the three tree models on four fifths of the extract, and score every row with each."""
-    rows = stratified_split(labelled_rows(extract), _KEY, validation=0, seed=seed)
+    rows = stratified_split(labelled_rows(extract), _KEY, validation=0, seed=settings.seed)
     encoded = _encoded_once(encode(rows, baseline_pipeline(), in_split(TRAIN)))
-    classifiers = _fit_each(tree_classifiers(seed), encoded.where(in_split(TRAIN)))
+    classifiers = _fit_each(tree_classifiers(settings), encoded.where(in_split(TRAIN)))
     return _score_with_each(classifiers, encoded).withColumn("prediction", flag(F.col("score")))
 
 
 def compare_families(extract: DataFrame, settings: NetworkSettings = WEIGHTED_NETWORK) -> DataFrame:
     """Judge and price the production network, logistic regression and the three tree models."""
     encoded = _encoded_once(production_splits(extract, seed=settings.seed))
-    others = {LOGISTIC: LogisticClassifier(), **tree_classifiers(settings.seed)}
+    others = {LOGISTIC: LogisticClassifier(), **tree_classifiers(TreeSettings(seed=settings.seed))}
     network, classifiers = concurrently(
         extract.sparkSession,
         lambda: NetworkClassifier(settings).fit(encoded),

@@ -10,6 +10,7 @@ import hashlib
 import logging
 import time
 import zlib
+from collections.abc import Callable
 from functools import partial
 from typing import ClassVar, Self
 
@@ -56,6 +57,7 @@ class NetworkClassifier(Estimator):
         progress_dir: Where to keep snapshots. A fit with the same rows and settings resumes from
             the last one and ends with the model that it would have reached without the stop.
         snapshot_seconds: The least time between two snapshots.
+        on_epoch: Is told of every epoch as it ends, and first of those that a snapshot restores.
     """
 
     def __init__(
@@ -64,12 +66,14 @@ class NetworkClassifier(Estimator):
         key: str = "line_no",
         progress_dir: str | None = None,
         snapshot_seconds: float = 60.0,
+        on_epoch: Callable[[EpochLosses], None] = lambda losses: None,
     ) -> None:
         super().__init__()
         self.settings = settings
         self.key = key
         self.progress_dir = progress_dir
         self.snapshot_seconds = snapshot_seconds
+        self.on_epoch = on_epoch
 
     def _fit(self, dataset: DataFrame) -> "NetworkModel":
         split = F.col("split")
@@ -102,6 +106,8 @@ class NetworkClassifier(Estimator):
         folder = self.progress_dir and files.join(self.progress_dir, fingerprint)
         initial = TrainingState(shards.width, settings).vector
         progress = (folder and Progress.resume(spark, folder)) or Progress(initial, initial)
+        for losses in progress.history:
+            self.on_epoch(losses)
 
         # One pass over the shards validates an epoch's average and already trains the next epoch.
         _, train_loss, state = run(progress.state, len(progress.history) + 1)
@@ -110,6 +116,7 @@ class NetworkClassifier(Estimator):
             val_loss, next_train_loss, next_state = run(state, len(progress.history) + 2)
             progress.record(state, train_loss, val_loss, settings.min_delta)
             logger.info("Epoch %d: training loss %.5f, validation loss %.5f", *progress.history[-1])
+            self.on_epoch(progress.history[-1])
             train_loss, state = next_train_loss, next_state
             if folder and time.monotonic() - saved_at >= self.snapshot_seconds:
                 progress.save(spark, folder)

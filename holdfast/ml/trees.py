@@ -1,5 +1,7 @@
 """MLlib's tree learners, fitted and applied like the other classifiers here."""
 
+from dataclasses import dataclass
+
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -46,15 +48,32 @@ class ToScore(Stage, Transformer):
         return scored.drop(_VECTOR, "rawPrediction", "probability", "prediction")
 
 
-def tree_classifiers(seed: int = DEFAULT_SEED) -> dict[str, TreeClassifier]:
-    """A single tree, a forest and a boosted ensemble, by name.
+@dataclass(frozen=True)
+class TreeSettings:
+    """Every level of every boosted tree is a pass over the data, hence few, shallow, bold steps."""
 
-    Every level of every boosted tree is a pass over the data, hence few, shallow, bold steps.
-    """
-    common = {"minInstancesPerNode": 20, "seed": seed}
+    depth: int = 7
+    min_leaf_rows: int = 20
+    forest_trees: int = 40
+    boosted_trees: int = 15
+    boosted_depth: int = 3
+    boosting_step: float = 0.3
+    seed: int = DEFAULT_SEED
+
+
+def tree_classifiers(settings: TreeSettings = TreeSettings()) -> dict[str, TreeClassifier]:
+    """A single tree, a forest and a boosted ensemble, by name."""
+    common = {"minInstancesPerNode": settings.min_leaf_rows, "seed": settings.seed}
     learners = {
-        "decision_tree": DecisionTreeClassifier(maxDepth=7, **common),
-        "random_forest": RandomForestClassifier(numTrees=40, maxDepth=7, **common),
-        "gradient_boosting": GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, **common),
+        "decision_tree": DecisionTreeClassifier(maxDepth=settings.depth, **common),
+        "random_forest": RandomForestClassifier(
+            numTrees=settings.forest_trees, maxDepth=settings.depth, **common
+        ),
+        "gradient_boosting": GBTClassifier(
+            maxIter=settings.boosted_trees,
+            maxDepth=settings.boosted_depth,
+            stepSize=settings.boosting_step,
+            **common,
+        ),
     }
     return {name: TreeClassifier(learner) for name, learner in learners.items()}
