@@ -48,6 +48,13 @@ class MonitoredData(NamedTuple):
     cancellations: DataFrame
     as_of: date
 
+    def so_far(self) -> "MonitoredData":
+        """Only the reports and predictions from before ``as_of``."""
+        return self._replace(
+            reports=self.reports.where(F.col("report_date") < F.lit(self.as_of)),
+            log=self.log.where(F.col("scored_at") < midnight_of(F.lit(self.as_of))),
+        )
+
 
 Check = Callable[[MonitoredData], DataFrame]
 

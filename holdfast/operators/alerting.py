@@ -192,7 +192,8 @@ def review_quarters(checks: DataFrame, tolerance: float = 0.05) -> DataFrame:
       twice, and lost more than ``tolerance`` of its value on the way. No limit need be passed.
     * ``lasting_drift``: two or more features drifted in at least half of the weeks.
 
-    Otherwise it is ``watch`` if any alert was raised, and else ``keep``.
+    Otherwise it is ``watch`` if any alert was raised, and ``keep`` only if some month's predictions
+    could be judged against real outcomes. Any other quarter has ``not enough evidence``.
     """
     metric, value = F.col("metric"), F.col("value")
     months = Window.partitionBy("metric").orderBy("period_start")
@@ -234,7 +235,8 @@ def review_quarters(checks: DataFrame, tolerance: float = 0.05) -> DataFrame:
     advice = (
         F.when(F.array_size(reasons) > 0, "retrain")
         .when(F.col("n_alerts") > 0, "watch")
-        .otherwise("keep")
+        .when(F.col("n_months_judged") > 0, "keep")
+        .otherwise("not enough evidence")
     )
     return quarters.withColumns({"reasons": reasons, "advice": advice}).drop("is_poor")
 

@@ -154,8 +154,9 @@ def retraining_triggers(
 def quarterly_model_review(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Each quarter's drift and quality as a whole, with the advice to retrain, watch or keep."""
-    return alerting.review_quarters(monitoring.run_checks(_monitored(spark, data_dir, as_of)))
+    """Each quarter's drift and quality so far, with the advice to retrain, watch or keep."""
+    past = _monitored(spark, data_dir, as_of).so_far()
+    return alerting.review_quarters(monitoring.run_checks(past))
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.operators import alerting, drift, service_health
 from holdfast.plans import monitoring
 from holdfast.runtime import small_frame
+from holdfast.sources.stored_table import StoredTable
 from tests.support import MONDAY, assert_same_rows, prediction, records, rows, table
 
 
@@ -193,3 +194,28 @@ def test_the_quarterly_review_and_the_incidents_account_for_the_same_drift(spark
     assert sum(q["n_drift_weeks"] for q in quarters) == sum(i["n_weeks"] for i in incidents) > 0
     n_months = monitoring.performance_alerts(spark, medium_data).count()
     assert sum(quarter["n_months_judged"] for quarter in quarters) == n_months
+
+
+def test_a_quarter_without_judged_months_is_never_kept(spark):
+    review = alerting.review_quarters(checks(spark, ("mean_score", MONDAY, "ok", 0.3)))
+    assert rows(review, "advice") == [("not enough evidence",)]
+
+
+def test_the_review_ends_at_its_date(spark, small_data):
+    review = monitoring.quarterly_model_review(spark, small_data, as_of=date(2025, 4, 14))
+    assert rows(review, "quarter_start", "n_months_judged", "n_reports")[-1] == (
+        date(2025, 4, 1),
+        0,
+        1,
+    )
+
+
+def test_a_new_evaluation_keeps_the_earlier_ones(spark, small_data, tmp_path):
+    days = [date(2025, 6, 1), date(2025, 9, 1)]
+    first, _ = (
+        rows(monitoring.monitoring_cycle_report(spark, small_data, str(tmp_path), day))
+        for day in days
+    )
+    stored = StoredTable(spark, str(tmp_path))
+    assert rows(stored.read().select("evaluated_on").distinct()) == list(zip(days))
+    assert rows(stored.read(days[:1])) == first
