@@ -11,11 +11,14 @@ from holdfast.functions.labels import DEFAULT_THRESHOLD, flag
 from holdfast.functions.periods import midnight_of, week_of
 from holdfast.ml.model import ChurnModel
 from holdfast.operators.joins import join_summary
+from holdfast.operators.outcomes import HORIZON_DAYS, label_churn, within_history
+from holdfast.operators.ranking import recall_threshold
 from holdfast.operators.records import PREDICTION_ORDER, REPORT_KEY, REPORT_ORDER, latest
 from holdfast.operators.risk import apply_flags, is_newer_than_flag, top_risk, weekly_scores
 from holdfast.operators.validation import is_valid, quarantine, with_bad_fields, with_parsed_numbers
 from holdfast.runtime import checkpoint, concurrently
 from holdfast.sources import files
+from holdfast.sources.export_folder import ExportFolder
 from holdfast.sources.stored_table import StoredTable
 from holdfast.spec import TELECOM
 
@@ -27,14 +30,15 @@ class WeeklyTables:
 
     Attributes:
         accepted: Report lines that passed screening, with numeric charges.
-        quarantine: Report lines that could not be scored, raw and with their ``bad_fields``.
-        exports: What the CRM picks up: ``customerid``, ``churn`` and ``scored_at`` as CSV or JSON.
-            ``exports.folders([week])`` tells where a run's files are.
+        quarantine: All other report lines, raw and with their ``bad_fields``.
+        export_quarantine: Likewise, the lines that an export chose but could not score.
+        exports: What the CRM picks up: ``customerid``, ``churn`` and ``scored_at`` as CSV or JSON,
+            in ``exports/week=<report date>``.
         audit_log: Every prediction with its score.
         accounts: The copy of the CRM's accounts whose risk flags are kept up to date.
         unmatched: Predictions that found no account.
         ledger: What became of the lines of each finished week.
-        call_lists: Each week's riskiest customers, as CSV.
+        call_lists: Each week's riskiest customers, as CSV in ``call_lists/week=<Monday>``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, export_format: str = "csv") -> None:
@@ -42,12 +46,17 @@ class WeeklyTables:
         week = F.col("report_date")
         self.accepted = StoredTable(spark, path("accepted"), week)
         self.quarantine = StoredTable(spark, path("quarantine"), week)
-        self.exports = StoredTable(spark, path("exports"), week, export_format)
+        self.export_quarantine = StoredTable(spark, path("export_quarantine"), week)
+        self.exports = ExportFolder(
+            spark, path("exports"), path("history", "exports"), "report_date", export_format
+        )
         self.audit_log = StoredTable(spark, path("audit_log"), week)
         self.accounts = StoredTable(spark, path("accounts"))
         self.unmatched = StoredTable(spark, path("unmatched"))
         self.ledger = StoredTable(spark, path("ledger"))
-        self.call_lists = StoredTable(spark, path("call_lists"), F.col("week_start"), "csv")
+        self.call_lists = ExportFolder(
+            spark, path("call_lists"), path("history", "call_lists"), "week_start"
+        )
 
 
 def screen_reports(reports: DataFrame, tables: WeeklyTables) -> None:
@@ -103,6 +112,34 @@ def export_scores(
     _store_runs(lines, tables.audit_log.partitions_of(reports), tables)
 
 
+def roll_out_threshold(
+    reports: DataFrame,
+    cancellations: DataFrame,
+    model: ChurnModel,
+    tables: WeeklyTables,
+    as_of: date,
+    scored_at: Column,
+    recall: float,
+) -> tuple[float, list[str]]:
+    """Tune the threshold on a year of real outcomes, and export the weeks still open anew with it.
+
+    It is the highest that would have caught ``recall`` of the weekly observations that ended in a
+    cancellation, or the default without any. Returns it and the reissued weeks. Weeks whose outcome
+    is known keep their exports, and a second run writes the same rows again.
+    """
+    history = reports.where(within_history("report_date", as_of))
+    lines = _stamped_scores(history, model, DEFAULT_THRESHOLD, scored_at)
+    scored = lines.where("fit").select(*REPORT_KEY, "score")
+    churners = label_churn(scored, cancellations, "report_date", as_of).where(F.col("label") == 1)
+    tuned = recall_threshold(churners, recall)
+    threshold = DEFAULT_THRESHOLD if tuned is None else tuned
+
+    still_open = lines.where(F.date_add("report_date", HORIZON_DAYS) >= F.lit(as_of))
+    weeks = tables.audit_log.partitions_of(still_open)
+    _store_runs(still_open.withColumn("churn", flag(F.col("score"), threshold)), weeks, tables)
+    return threshold, weeks
+
+
 def merge_predictions(accounts: DataFrame, predictions: DataFrame, tables: WeeklyTables) -> None:
     """Update the stored accounts from each customer's latest prediction.
 
@@ -115,7 +152,7 @@ def merge_predictions(accounts: DataFrame, predictions: DataFrame, tables: Weekl
 
     def set_aside() -> None:
         strangers = predictions.select("customerid").distinct().join(current, "customerid", "anti")
-        strays = join_summary(predictions, strangers, ["customerid"])
+        strays = join_summary(predictions, checkpoint(strangers), ["customerid"])
         fingerprint = F.md5(F.to_json(F.struct(*predictions.columns)))
         tables.unmatched.insert_new(strays.withColumn("fingerprint", fingerprint), ["fingerprint"])
 
@@ -167,8 +204,12 @@ def run_cycle(
 
 def write_call_lists(log: DataFrame, tables: WeeklyTables, fraction: float = 0.10) -> None:
     """Write the riskiest ``fraction`` of customers for every week in the inference log."""
-    weeks = tables.call_lists.partitions_of(log.select(week_of("scored_at").alias("week_start")))
-    tables.call_lists.replace(top_risk(weekly_scores(log), fraction), weeks)
+    weeks, lists = concurrently(
+        log.sparkSession,
+        log.select(week_of("scored_at")).distinct().collect,
+        lambda: top_risk(weekly_scores(log), fraction),
+    )
+    tables.call_lists.replace(lists, [week for (week,) in weeks])
 
 
 def _stamped_scores(
@@ -185,7 +226,7 @@ def _store_runs(lines: DataFrame, weeks: Sequence[str], tables: WeeklyTables) ->
         lines.sparkSession,
         partial(tables.audit_log.replace, scored, weeks),
         partial(tables.exports.replace, scored.drop("score"), weeks),
-        partial(tables.quarantine.replace, with_bad_fields(refused), weeks),
+        partial(tables.export_quarantine.replace, with_bad_fields(refused), weeks),
     )
 
 

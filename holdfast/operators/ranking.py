@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import ratio
+from holdfast.functions.numbers import ceil_share, ratio
 from holdfast.operators.classification import (
     CONFUSION,
     DEFAULT_PRICES,
@@ -19,6 +19,7 @@ from holdfast.operators.classification import (
     with_costs,
     with_rates,
 )
+from holdfast.operators.joins import join_summary
 from holdfast.operators.ordering import running_totals
 from holdfast.runtime import checkpoint
 
@@ -118,7 +119,7 @@ def estimate_ranking_metrics(
     """``roc_auc`` and ``pr_auc`` within the given absolute errors, from a histogram of the scores.
 
     A group shrinks to at most 16,385 bins before the shuffle. The bins also show how far off the
-    estimate can be. Should scores crowd so closely that this is too far, the exact method is used.
+    estimate can be. A group whose scores crowd so closely that this is too far is ranked exactly.
     """
     score = F.col("score")
     logit = F.when(score >= 1, _LARGEST_LOGIT).when(score > 0, F.log(score / (1 - score)))
@@ -130,8 +131,20 @@ def estimate_ranking_metrics(
     totals = bins.withColumns({f"{n}_through": F.sum(n).over(downwards) for n in ("pos", "neg")})
     estimates = checkpoint(totals.groupBy(*by).agg(*_class_sizes(), *_areas(), *_area_errors()))
     too_coarse = (F.col("roc_error") > roc_error) | (F.col("pr_error") > pr_error)
-    metrics = estimates if estimates.where(too_coarse).isEmpty() else ranking_metrics(scored, by)
-    return metrics.select(*by, "n_positive", "n_negative", *AREAS)
+    columns = [*by, "n_positive", "n_negative", *AREAS]
+    crowded, metrics = estimates.where(too_coarse), estimates.where(~too_coarse).select(columns)
+    if crowded.isEmpty():
+        return metrics
+    rest = join_summary(scored, crowded.select(*by), by) if by else scored
+    return metrics.unionByName(ranking_metrics(rest, by).select(columns))
+
+
+def recall_threshold(churners: DataFrame, recall: float) -> float | None:
+    """The highest ``score`` that at least a share ``recall`` of these rows reach; None if empty."""
+    counts = churners.groupBy("score").agg(F.count("*").alias("n"))
+    totals = running_totals(counts, [], [F.desc("score")], ["n"])
+    enough = totals.where(F.col("n_through") >= ceil_share(F.col("n_total"), recall))
+    return enough.agg(F.max("score")).first()[0]
 
 
 def _class_counts(scored: DataFrame, by: Sequence[str], level: Column, *more: Column) -> DataFrame:

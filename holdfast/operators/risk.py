@@ -24,6 +24,7 @@ RULE_WEIGHTS = {
 RULE_INTERCEPT = -2.0
 # The rule can be served as a network, whose three unit normalizations shrink the sum this much.
 _RULE_SHRINKAGE = 1.00001**1.5
+_SCORE_LEVELS = 1000
 
 
 def with_rule_score(customers: DataFrame) -> DataFrame:
@@ -53,10 +54,26 @@ def rank_by_risk(scores: DataFrame) -> DataFrame:
 
 
 def top_risk(scores: DataFrame, fraction: float = 0.10) -> DataFrame:
-    """Exactly the riskiest ``fraction`` of each week's customers, rounded up; ties go by id."""
+    """Exactly the riskiest ``fraction`` of each week's customers, rounded up; ties go by id.
+
+    A histogram of the scores tells down to which one the list reaches, and only the customers from
+    there on are ranked.
+    """
+    scores, score = checkpoint(scores), F.col("score")
+    level = F.floor(F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)) * _SCORE_LEVELS)
+    week = Window.partitionBy("week_start")
+    cutoffs = (
+        scores.groupBy("week_start", level.alias("level"))
+        .agg(F.count("*").alias("n"), F.min(score).alias("cutoff"))
+        .withColumn("quota", ceil_share(F.sum("n").over(week), fraction))
+        .withColumn("reached", F.sum("n").over(week.orderBy(F.desc("level"))))
+        .where(F.col("quota").between(F.col("reached") - F.col("n") + 1, F.col("reached")))
+        .select("week_start", "quota", "cutoff")
+    )
+    candidates = join_summary(scores, cutoffs, ["week_start"]).where(score >= F.col("cutoff"))
     return (
-        rank_by_risk(scores)
-        .where(F.col("rank") <= ceil_share(F.col("group_size"), fraction))
+        rank_by_risk(candidates)
+        .where(F.col("rank") <= F.col("quota"))
         .select("week_start", "customerid", F.col("rank").alias("risk_rank"), "score")
     )
 

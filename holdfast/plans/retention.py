@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.jobs import weekly
-from holdfast.operators import kpis, outcomes, risk, segments
+from holdfast.operators import campaigns, kpis, label_checks, outcomes, risk, segments
 from holdfast.operators.records import REPORT_KEY
 from holdfast.plans import DEFAULT_AS_OF
 from holdfast.runtime import scratch_folder
@@ -64,6 +64,18 @@ def label_observations(
     return outcomes.label_churn(observations, cancellations, "report_date", as_of)
 
 
+def label_validation(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The churn labels that the CRM's own reports and cancellations cast doubt on, and why."""
+    reports, ends = (read_table(spark, data_dir, name) for name in ("crm_reports", "cancellations"))
+    return label_checks.doubtful_labels(label_observations(spark, data_dir, as_of), reports, ends)
+
+
+def offer_outcomes(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """What each retention offer cost per contract type, and how often the customer then stayed."""
+    names = ("campaign_contacts", "crm_reports", "cancellations")
+    return campaigns.offer_outcomes(*[read_table(spark, data_dir, name) for name in names], as_of)
+
+
 def attach_outcomes(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Every logged prediction with what the customer really did, once that is known."""
     log, ends = (read_table(spark, data_dir, name) for name in ("inference_log", "cancellations"))

@@ -88,6 +88,45 @@ FROM (
       AND report_date < {AS_OF})
 """
 
+LABEL_VALIDATION = f"""
+SELECT customerid, report_date, issue, label
+FROM (
+    SELECT customerid, report_date, label, unnest([
+        if(EXISTS (
+            FROM cancellations c
+            WHERE c.customerid = o.customerid AND c.cancelled_on <= o.report_date
+        ), 'already_cancelled', NULL),
+        if((
+            SELECT bool_and(recorded_at::DATE > o.report_date + 30) FROM cancellations c
+            WHERE c.customerid = o.customerid AND c.cancelled_on - o.report_date BETWEEN 1 AND 30
+        ), 'recorded_late', NULL),
+        if(label = 1 AND last_seen > cancelled_on, 'still_reported', NULL),
+        if(label = 0 AND EXISTS (
+            FROM (SELECT DISTINCT report_date FROM crm_reports) r
+            WHERE r.report_date > last_seen AND r.report_date - o.report_date BETWEEN 1 AND 30
+        ), 'vanished', NULL)]) AS issue
+    FROM ({LABEL_OBSERVATIONS}) o
+    JOIN (SELECT customerid, max(report_date) AS last_seen FROM crm_reports GROUP BY ALL)
+        USING (customerid))
+WHERE label IS NOT NULL AND issue IS NOT NULL
+"""
+
+OFFER_OUTCOMES = f"""
+SELECT coalesce(offer, 'unknown') AS offer, coalesce(contract, 'unknown') AS segment,
+       count(*) AS n_contacts, count(DISTINCT customerid) AS n_customers,
+       count(*) FILTER (lost) AS n_lost, avg((NOT lost)::INTEGER) AS stay_rate,
+       sum(coalesce(cost_cents, 5000)) / 100 AS cost
+FROM (
+    SELECT k.*, contract, EXISTS (
+        FROM cancellations c
+        WHERE c.customerid = k.customerid AND c.recorded_at < {AS_OF}
+          AND cancelled_on <= contacted_on + 30) AS lost
+    FROM (SELECT DISTINCT * FROM campaign_contacts WHERE contacted_on + 30 < {AS_OF}) k
+    ASOF LEFT JOIN {CURRENT_LINES} r ON r.customerid = k.customerid AND contacted_on >= report_date
+    WHERE k.customerid IS NOT NULL)
+GROUP BY 1, 2
+"""
+
 ATTACH_OUTCOMES = f"""
 SELECT DISTINCT prediction_id, customerid, scored_at::DATE AS scored_on, churn, actual
 FROM {with_actual("inference_log")}

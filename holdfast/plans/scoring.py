@@ -1,6 +1,6 @@
 """Putting the published model to work on requests and CRM reports."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from holdfast.ml.model import ChurnModel, ModelStore, ModelUnavailableError
 from holdfast.operators import requests
 from holdfast.operators.risk import RULE_WEIGHTS, with_rule_score
 from holdfast.operators.validation import valid_rows
+from holdfast.plans import DEFAULT_AS_OF
 from holdfast.runtime import scratch_folder
 from holdfast.sources.tables import has_table, read_table
 
@@ -57,27 +58,37 @@ def answer_predict_requests(
     return requests.answer_requests(_requests(spark, data_dir), model.score, threshold)
 
 
-def network_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def network_scores(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
     """The published model's logit, score and label for every valid report line."""
     lines = valid_rows(read_table(spark, data_dir, "crm_reports"))
     scored = published_model(spark, data_dir, model_dir).score(lines)
-    return scored.select("line_no", "logit", "score", _prediction())
+    return scored.select("line_no", "logit", "score", _prediction(threshold))
 
 
-def rule_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_risk_scores(
+    spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """Six readable risk features for every valid report line, and their fixed-weight score."""
     scored = with_rule_score(valid_rows(read_table(spark, data_dir, "crm_reports")))
-    return scored.select("line_no", *RULE_WEIGHTS, "score", _prediction())
+    return scored.select("line_no", *RULE_WEIGHTS, "score", _prediction(threshold))
 
 
 def model_package_round_trip(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Package the published model, load it back, and score the extract with the loaded copy."""
     store = ModelStore(spark, output_dir or scratch_folder(spark, "models"))
     loaded = store.load(store.publish(published_model(spark, data_dir)))
     scored = loaded.score(valid_rows(read_table(spark, data_dir, "subscribers")))
-    return scored.select("line_no", "score", _prediction())
+    return scored.select("line_no", "score", _prediction(threshold))
 
 
 def quarantine_report_rows(
@@ -98,14 +109,50 @@ def weekly_scoring_export(
     output_dir: str | None = None,
     model_dir: str | None = None,
     threshold: float = DEFAULT_THRESHOLD,
+    scored_at: datetime | str | None = None,
 ) -> DataFrame:
-    """Score and export every weekly report, and return the audit log."""
+    """Score and export every weekly report, and return the audit log.
+
+    Runs are stamped ``scored_at``, or else each with the midnight of its report.
+    """
     tables = weekly.WeeklyTables(spark, output_dir or scratch_folder(spark, "weekly"))
     reports = read_table(spark, data_dir, "crm_reports")
-    weekly.export_scores(reports, published_model(spark, data_dir, model_dir), tables, threshold)
+    model = published_model(spark, data_dir, model_dir)
+    weekly.export_scores(reports, model, tables, threshold, scored_at and _timestamp(scored_at))
     return tables.audit_log.read()
 
 
+def threshold_rollout(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    recall: float = 0.70,
+    as_of: date = DEFAULT_AS_OF,
+    scored_at: datetime | str | None = None,
+) -> DataFrame:
+    """Tune the threshold to a recall target, and reissue the open weeks' exports with it.
+
+    Returns the reissued predictions, each beside the flag that the default threshold gives. They
+    are stamped ``scored_at``, or else six in the morning of ``as_of``.
+    """
+    tables = weekly.WeeklyTables(spark, output_dir or scratch_folder(spark, "weekly"))
+    threshold, weeks = weekly.roll_out_threshold(
+        read_table(spark, data_dir, "crm_reports"),
+        read_table(spark, data_dir, "cancellations"),
+        published_model(spark, data_dir, model_dir),
+        tables,
+        as_of,
+        _timestamp(scored_at or f"{as_of} 06:00:00"),
+        recall,
+    )
+    return tables.audit_log.read(weeks).select(
+        *("customerid", "report_date", "score", F.lit(threshold).alias("threshold"), "churn"),
+        flag(F.col("score")).alias("previous_churn"),
+        "scored_at",
+    )
+
+
 def merge_risk_flags(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -141,5 +188,9 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "predict_requests", spread=True)
 
 
-def _prediction() -> Column:
-    return yes_no(flag(F.col("score"))).alias("prediction")
+def _timestamp(moment: datetime | str) -> Column:
+    return F.lit(str(moment)).cast("timestamp_ntz")
+
+
+def _prediction(threshold: float) -> Column:
+    return yes_no(flag(F.col("score"), threshold)).alias("prediction")

@@ -1,5 +1,6 @@
 """The report-scoring queries in DuckDB's SQL."""
 
+from holdfast.plans.retention_sql import LABEL_OBSERVATIONS
 from holdfast.plans.shared_sql import CURRENT_LINES, IS_ALLOWED, IS_VALID, with_network_score
 
 _PREDICTION = "if(score >= 0.5, 'Yes', 'No') AS prediction"
@@ -39,6 +40,19 @@ SELECT customerid, report_date, (score >= 0.5)::INTEGER AS churn, score,
 FROM {with_network_score(CURRENT_LINES)}
 """
 
+THRESHOLD_ROLLOUT = f"""
+WITH scored AS (
+    SELECT customerid, report_date, score, label
+    FROM ({WEEKLY_SCORING_EXPORT}) JOIN ({LABEL_OBSERVATIONS}) USING (customerid, report_date)),
+tuned AS (
+    SELECT coalesce(max(score), 0.5) AS threshold FROM (
+        SELECT score FROM scored WHERE label = 1
+        QUALIFY 10 * count(*) OVER (ORDER BY score DESC) >= 7 * count(*) OVER ()))
+SELECT customerid, report_date, score, threshold, (score >= threshold)::INTEGER AS churn,
+       (score >= 0.5)::INTEGER AS previous_churn, TIMESTAMP '2026-04-01 06:00:00' AS scored_at
+FROM scored, tuned WHERE label IS NULL
+"""
+
 MERGE_RISK_FLAGS = """
 SELECT a.customerid, opened_on, coalesce(churn, risk_flag) AS risk_flag,
        coalesce(scored_at, flagged_at) AS flagged_at

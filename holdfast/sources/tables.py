@@ -39,6 +39,9 @@ SCHEMAS = {
         learning_rate double, dropout double, patience int, min_delta double,
         summary_json string""",
     "batch_losses": "run_id bigint, epoch int, phase string, batch_no int, n_rows int, loss double",
+    "campaign_contacts": """
+        contact_id bigint, customerid string, contacted_on date, recorded_at timestamp_ntz,
+        channel string, offer string, cost_cents bigint""",
     "model_inputs": "input_name string, slot int, feature string, category string, sigma double",
     "model_tensors": "tensor_name string, dims array<int>, vals array<double>",
 }

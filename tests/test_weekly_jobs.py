@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.jobs import weekly
+from holdfast.operators.joins import join_summary
 from holdfast.plans import scoring, scoring_sql
 from holdfast.sources.tables import read_table
 from tests.support import (
     LOYAL_RECORD,
     MONDAY,
     assert_matches_sql,
+    cancellation,
     prediction,
     report_line,
     rows,
@@ -44,7 +46,7 @@ def test_the_last_line_decides_even_if_it_is_bad(spark, model, tables):
     ]
     weekly.export_scores(table(spark, "crm_reports", lines), model, tables)
     assert rows(tables.exports.read()) == [("corrected", MONDAY, 0, datetime(2025, 6, 2))]
-    assert rows(tables.quarantine.read(), "line_no", "bad_fields", "totalcharges") == [
+    assert rows(tables.export_quarantine.read(), "line_no", "bad_fields", "totalcharges") == [
         (4, ["totalcharges"], "n/a"),
         (5, ["customerid"], "195.0"),
         (6, ["customerid"], "195.0"),
@@ -62,15 +64,18 @@ def test_rerunning_a_week_replaces_only_that_week(spark, model, tmp_path):
         ("a", NEXT_MONDAY),
         ("b", MONDAY),
     ]
-    assert tables.quarantine.read().isEmpty()
+    assert tables.export_quarantine.read().isEmpty()
+    assert rows(spark.read.json(str(tmp_path / "exports")), "customerid") == [("a",), ("b",)]
+    assert len(list(tmp_path.glob("exports/**/*.json"))) == 2
     (folder,) = tables.exports.folders([MONDAY])
     (export,) = Path(folder).glob("*.json")
     assert json.loads(export.read_text())["scored_at"] == "2025-06-03T08:00:00.000000"
 
 
-def test_screening_accounts_for_every_line(spark, small_data, tables):
+def test_screening_accounts_for_every_line_also_after_an_export(spark, small_data, model, tables):
     reports = read_table(spark, small_data, "crm_reports")
     weekly.screen_reports(reports, tables)
+    weekly.export_scores(reports, model, tables)
     accepted, quarantined = tables.accepted.read(), tables.quarantine.read()
     stored = rows(accepted, "line_no") + rows(quarantined, "line_no")
     assert sorted(stored) == rows(reports, "line_no")
@@ -101,6 +106,36 @@ def test_flags_can_be_merged_in_any_order_and_again(spark, tables):
     assert rows(tables.unmatched.read(), "customerid") == [("stranger",), (None,)]
 
 
+def test_the_house_account_is_spread_when_unknown_ids_are_too_many_to_broadcast(
+    spark, many_partitions
+):
+    name = F.when(F.col("id") % 3 == 0, "POOL").otherwise(F.col("id").cast("string"))
+    log = spark.range(180_000).withColumn("customerid", name)
+    joined = join_summary(log, log.select("customerid").distinct(), ["customerid"])
+    sizes = [n for _, n in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 180_000
+    assert max(sizes) < 50_000
+
+
+def test_a_rollout_reissues_only_the_open_weeks(spark, model, tables, tmp_path):
+    late = MONDAY + timedelta(35)
+    lines = [
+        report_line(1, "a", record=LOYAL_RECORD),
+        report_line(2, "b", late, record=LOYAL_RECORD, contract="One year", tenure=50),
+    ]
+    reports = table(spark, "crm_reports", lines)
+    ends = table(spark, "cancellations", [cancellation(1, "a", NEXT_MONDAY)])
+    weekly.export_scores(reports, model, tables)
+    for _ in range(2):
+        threshold, weeks = weekly.roll_out_threshold(
+            reports, ends, model, tables, late + timedelta(30), F.lit("2025-08-06"), 0.7
+        )
+    assert threshold < 0.5 and weeks == [str(late)]
+    exported = spark.read.csv(str(tmp_path / "exports"), header=True)
+    assert rows(exported, "customerid", "churn") == [("a", "0"), ("b", "1")]
+    assert rows(tables.audit_log.read().drop("score")) == rows(tables.exports.read())
+
+
 def test_exports_can_be_merged_as_they_were_written(spark, model, tables):
     weekly.export_scores(table(spark, "crm_reports", [report_line(1, "a")]), model, tables)
     accounts = table(spark, "crm_accounts", [{"customerid": "a"}])
