@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.decontamination import drop_contaminated
-from holdfast.llm.frames import materialize
 from holdfast.llm.mixing import mix_sources
 from holdfast.llm.quality import drop_low_quality, train_quality_model
 from holdfast.llm.queries import export_tokens, source_weights
 from holdfast.llm.simhash import drop_near_duplicates
 from holdfast.llm.tables import read_table, read_test_items
+from holdfast.runtime import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
