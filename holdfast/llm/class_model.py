@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import bytes_of, offsets_of, scramble
 from holdfast.llm.exchange import BOUNDARY, PAIR_PACKETS, Clustering, cluster_words, pack_pairs
-from holdfast.llm.frames import broadcast, materialize
+from holdfast.llm.frames import broadcast
 from holdfast.llm.words import Words, count_words, text_slices
+from holdfast.runtime import materialize
 
 SMOOTHING = 0.1
 

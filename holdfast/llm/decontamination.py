@@ -20,9 +20,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from holdfast.llm.arrays import owners_of, ranges
-from holdfast.llm.frames import broadcast, map_texts, materialize, parts_for
+from holdfast.llm.frames import broadcast, map_texts, parts_for
 from holdfast.llm.wand import Bm25Index
 from holdfast.llm.words import Words
+from holdfast.runtime import materialize
 
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…–—"
 _ITEM_OVERHEAD_BYTES = 64

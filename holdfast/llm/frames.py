@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.words import slice_bounds
 from holdfast.operators.joins import hot_keys, salted_join
-from holdfast.runtime import scratch_folder
 
 
 def spare_name() -> str:
@@ -60,13 +59,6 @@ class _WithCode:
         return pickle.loads, (cloudpickle.dumps(self._model),)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, as a table that can be pruned."""
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def look_up(
     facts: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:

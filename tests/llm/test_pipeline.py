@@ -3,8 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from holdfast.llm.frames import materialize
-from holdfast.runtime import small_frame
+from holdfast.runtime import materialize, small_frame
 from tests.llm.support import documents, odd_rows, prose, with_clashes, words
 
 
