@@ -139,14 +139,10 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     n_shingles = np.maximum(words.lengths - shingle_words + 1, np.minimum(words.lengths, 1))
     owners = arrays.owners_of(n_shingles)
     firsts = arrays.ranges(words.offsets[:-1], n_shingles)
-    ends = np.minimum(firsts + shingle_words, words.offsets[1:][owners])
-
-    # With all words joined by one space, a shingle is a slice of bytes.
-    spelled = words.vocabulary.take(words.codes)
-    everything = pa.ListArray.from_arrays([0, len(spelled)], spelled.cast(pa.binary()))
-    joined = pc.binary_join(everything, b" ")[0].as_py()
-    at = arrays.offsets_of(pc.binary_length(spelled).to_numpy() + 1)
-    shingles = map(joined.__getitem__, map(slice, at[firsts].data, (at[ends] - 1).data))
+    lengths = np.minimum(words.lengths, shingle_words)[owners]
+    spelled = words.vocabulary.cast(pa.binary()).take(words.codes[arrays.ranges(firsts, lengths)])
+    joined = pc.binary_join(pa.ListArray.from_arrays(arrays.offsets_of(lengths), spelled), b" ")
+    shingles = joined.to_numpy(zero_copy_only=False)
     digests = map(xxhash.xxh64_intdigest, shingles, itertools.repeat(_SEED))
     hashes = np.fromiter(digests, "<u8", len(firsts))
 
