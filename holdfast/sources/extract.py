@@ -38,16 +38,12 @@ class Source(NamedTuple):
 def read_extract(spark: SparkSession, source: Source) -> DataFrame:
     """One source's rows with their raw values.
 
-    A CSV header may name its columns in any order and case. Known columns get their declared
-    types, without a pass to infer them, and others are read as text.
+    A source may have any columns, in any order and case. Known columns get their declared types,
+    without a pass to infer them. Others keep their own type, which in CSV is text.
     """
-    schema = StructType.fromDDL(SCHEMAS["subscribers"])
-    if source.file_format == "csv":
-        declared = {field.name: field for field in schema}
-        header = spark.read.options(**format_options("csv")).csv(source.path).columns
-        schema = StructType(
-            [declared.get(name.lower(), StructField(name, StringType())) for name in header]
-        )
+    declared = {field.name: field for field in StructType.fromDDL(SCHEMAS["subscribers"])}
+    found = spark.read.load(source.path, source.file_format, **format_options(source.file_format))
+    schema = StructType([declared.get(field.name.lower(), field) for field in found.schema])
     return read_files(spark, source.path, schema, source.file_format)
 
 
