@@ -42,9 +42,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row to token files in the shared folder, and return its place and checksum."""
-    return export_tokens(docs)
+def encode(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None
+) -> DataFrame:
+    """Write every row to token files, and return its place and checksum. No text is one end id."""
+    return export_tokens(docs, token_dir)
 
 
 STAGES = [
@@ -56,9 +58,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet and read again.
+
+    The token files go to the new folder ``token_dir``, or else to the shared folder.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        options = {"token_dir": token_dir} if stage is encode else {}
+        docs = materialize(stage(spark, docs, sf_dir, **options), name)
     return docs
