@@ -45,6 +45,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, data_dir):
     assert all(row.n_chars == len(row.text) for row in results[3])
 
 
-def test_an_empty_corpus_runs_through(spark, data_dir):
+def test_an_empty_corpus_runs_through(spark, data_dir, tmp_path):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
-    assert corpus_pipeline.run(spark, data_dir).collect() == []
+    assert corpus_pipeline.run(spark, data_dir, str(tmp_path / "tokens")).collect() == []
+    assert (tmp_path / "tokens" / "manifest.json").exists()
