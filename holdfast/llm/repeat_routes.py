@@ -23,6 +23,7 @@ CHUNK_WINDOWS = 128
 
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 _FOLLOWERS_PER_SOURCE = 256
+_PACKETS = "bucket long, columns array<binary>"
 
 # The hash, the document id and the place in the document of some occurrences, in corpus order.
 Occurrences = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -67,7 +68,7 @@ def find_routes(corpus: DataFrame, window: int, n_bytes: int) -> DataFrame:
     suspects = cut_chunks(corpus, hints.select(F.inline(F.array(*ends))), window)
     in_order = suspects.sortWithinPartitions("doc_id", "chunk", "version")
     links = _link_equal_hashes(in_order, windows, np.uint64, n_buckets)
-    return links.toDF("doc_id", "chunk", "source_id", "source_chunk").distinct()
+    return links.toDF("doc_id", "chunk", "source_id", "source_chunk")
 
 
 def cut_chunks(corpus: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
@@ -93,49 +94,40 @@ def _link_equal_hashes(
     hash_type: type,
     n_buckets: int,
 ) -> DataFrame:
-    """Link every occurrence of a hash but the first to an earlier one.
+    """The distinct links from every occurrence of a hash but the first to an earlier one.
 
-    Occurrences travel to their hash's bucket as compressed arrays rather than as rows.
+    Occurrences travel to the bucket of their hash, and links to that of their document. There are
+    nearly as many of them as words, so they travel as compressed arrays rather than as rows.
     """
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             hashes, ids, places = _salt_repeats(*occurrences(batch))
-            buckets = ((hashes >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
-            order = np.argsort(buckets, kind="stable")
-            firsts = np.flatnonzero(run_starts(buckets[order]))
-            parts = np.split(order, firsts)[1:]
-            if parts:
-                yield pa.record_batch(
-                    {
-                        "bucket": buckets[order[firsts]].astype(np.int64),
-                        "hashes": [hashes[part].astype(hash_type).tobytes() for part in parts],
-                        "ids": [_deflate(ids[part]) for part in parts],
-                        "places": [_deflate(places[part]) for part in parts],
-                    }
-                )
+            yield _pack(hashes, n_buckets, hashes.astype(hash_type), ids, places.astype(np.int32))
 
     def link(bucket: pa.Table) -> pa.Table:
-        hashes = np.frombuffer(b"".join(bucket["hashes"].to_pylist()), hash_type)
-        shared = repeated(hashes)
-        ids, places = (
-            np.concatenate(list(map(_inflate, bucket[name].to_pylist())))[shared]
-            for name in ("ids", "places")
-        )
-        order = np.lexsort((places, ids, hashes[shared]))
+        hashes, ids, places = _unpack(bucket, hash_type, np.int64, np.int32)
+        order = repeated(hashes)
+        order = order[np.lexsort((places[order], ids[order], hashes[order]))]
         positions = np.arange(len(order))
-        rank = positions - np.maximum.accumulate(positions * run_starts(hashes[shared][order]))
+        rank = positions - np.maximum.accumulate(positions * run_starts(hashes[order]))
         later = np.flatnonzero(rank)
         # Any earlier occurrence will do, so a frequent hash is given many sources.
         later, source = order[later], order[later - 1 - (rank[later] - 1) % _FOLLOWERS_PER_SOURCE]
-        names = ["doc_id", "place", "source_id", "source_place"]
-        places = places.astype(np.int32)
-        links = pa.table([ids[later], places[later], ids[source], places[source]], names)
-        return links.group_by(names, use_threads=False).aggregate([])
-
-    packets = texts.mapInArrow(scatter, "bucket long, hashes binary, ids binary, places binary")
-    links = "doc_id long, place int, source_id long, source_place int"
-    return packets.groupBy("bucket").applyInArrow(link, links)
+        links = _distinct(ids[later], places[later], ids[source], places[source])
+        return pa.table(_pack(scramble(links[0]), n_buckets, *links))
+
+    def gather(bucket: pa.Table) -> pa.Table:
+        links = _distinct(*_unpack(bucket, np.int64, np.int32, np.int64, np.int32))
+        return pa.table(links, ["doc_id", "place", "source_id", "source_place"])
+
+    return (
+        texts.mapInArrow(scatter, _PACKETS)
+        .groupBy("bucket")
+        .applyInArrow(link, _PACKETS)
+        .groupBy("bucket")
+        .applyInArrow(gather, "doc_id long, place int, source_id long, source_place int")
+    )
 
 
 def _salt_repeats(hashes: np.ndarray, ids: np.ndarray, places: np.ndarray) -> Occurrences:
@@ -154,9 +146,27 @@ def _salt_repeats(hashes: np.ndarray, ids: np.ndarray, places: np.ndarray) -> Oc
     return salted, ids[sent], places[sent]
 
 
-def _deflate(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.diff(values.astype(np.int64), prepend=0).tobytes(), 1)
+def _distinct(*columns: np.ndarray) -> list[np.ndarray]:
+    order = np.lexsort(columns[::-1])
+    order = order[run_starts(*(column[order] for column in columns))]
+    return [column[order] for column in columns]
+
+
+def _pack(hashes: np.ndarray, n_buckets: int, *columns: np.ndarray) -> pa.RecordBatch:
+    """Deal rows out by the upper half of a hash. A bucket gets each column as compressed steps."""
+    buckets = ((hashes >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(buckets, kind="stable")
+    firsts = np.flatnonzero(run_starts(buckets[order]))
+
+    def deflate(values: np.ndarray) -> bytes:
+        return zstandard.compress(np.ediff1d(values, to_begin=values[0]).tobytes(), 1)
+
+    packed = [[deflate(column[rows]) for column in columns] for rows in np.split(order, firsts)[1:]]
+    numbers = buckets[order[firsts]].astype(np.int64)
+    return pa.record_batch({"bucket": numbers, "columns": pa.array(packed, pa.list_(pa.binary()))})
 
 
-def _inflate(packed: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(zstandard.decompress(packed), np.int64))
+def _unpack(bucket: pa.Table, *types: type) -> Iterator[np.ndarray]:
+    for kind, *parts in zip(types, *bucket["columns"].to_pylist(), strict=True):
+        steps = (np.frombuffer(zstandard.decompress(part), kind) for part in parts)
+        yield np.concatenate([np.cumsum(each, dtype=kind) for each in steps])
