@@ -17,7 +17,7 @@ from holdfast.llm.arrays import owners_of, ranges
 from holdfast.llm.frames import parts_for, text_bytes
 from holdfast.llm.repeat_routes import CHUNK_WINDOWS, cut_chunks, find_routes
 from holdfast.llm.suffix_automaton import SuffixAutomaton
-from holdfast.llm.words import Words, words_of
+from holdfast.llm.words import Words, single_spaced
 
 # Neighbouring chunks share a shard, so that a copy of them visits few shards.
 _CHUNKS_TOGETHER = 32
@@ -50,20 +50,23 @@ def remove_repeated_spans(
         lambda span: span.dropFields("version"),
     )
     rows = rows.withColumn("version", F.xxhash64("text")).select(
-        "doc_id", words_of("text").alias("words"), F.coalesce(own, F.array()).alias("spans")
+        "doc_id", single_spaced("text").alias("text"), F.coalesce(own, F.array()).alias("spans")
     )
+    # Most texts lose nothing, and those are never taken apart.
+    rows = rows.withColumn("words", F.when(F.size("spans") > 0, F.split("text", " ")))
     gaps = F.zip_with(
         F.array_prepend(F.col("spans.end"), 0),
         F.array_append(F.col("spans.start"), F.size("words")),
         lambda start, end: F.slice("words", start + 1, end - start),
     )
+    n_spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" ")))
     removed = F.aggregate("spans", F.lit(0), lambda n, span: n + span["end"] - span["start"])
     return rows.select(
         "doc_id",
-        F.size("words").cast("long").alias("n_words"),
+        (n_spaces + (F.col("text") != "").cast("long")).alias("n_words"),
         removed.cast("long").alias("n_removed"),
         "spans",
-        F.array_join(F.flatten(gaps), " ").alias("text"),
+        F.coalesce(F.array_join(F.flatten(gaps), " "), "text").alias("text"),
     )
 
 

@@ -23,6 +23,12 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
 
+def single_spaced(text: Column | str) -> Column:
+    """The words of a text, joined by one space."""
+    irregular = rf"{SPACE}(?:{SPACE}++|(?<!\x20))"
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), irregular, " "))
+
+
 class Words(NamedTuple):
     """Text ``i`` consists of ``vocabulary[codes[offsets[i]:offsets[i + 1]]]``.
 
