@@ -25,7 +25,7 @@ _TEXT_BYTES_PER_BUCKET = 8 << 20
 _FOLLOWERS_PER_SOURCE = 256
 _PACKETS = "bucket long, columns array<binary>"
 
-# The hash, the document id and the place in the document of some occurrences, in corpus order.
+# The hash, the document id and the place in the document of some occurrences.
 Occurrences = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -33,7 +33,7 @@ def find_routes(corpus: DataFrame, window: int, n_bytes: int) -> DataFrame:
     """Pairs of a chunk (``doc_id``, ``chunk``) and a source (``source_id``, ``source_chunk``).
 
     Every window that also starts earlier does so in a source of its chunk. ``corpus`` holds
-    ``n_bytes`` of text and is sorted by id within partitions that a retry reproduces.
+    ``n_bytes`` of text and is partitioned by id.
     """
     reach = window * 2 // 5
 
@@ -58,8 +58,10 @@ def find_routes(corpus: DataFrame, window: int, n_bytes: int) -> DataFrame:
         return hashes, batch["doc_id"].to_numpy()[text], batch["chunk"].to_numpy()[text]
 
     n_buckets = parts_for(n_bytes, _TEXT_BYTES_PER_BUCKET)
+    # Repeats are salted by batch. Sorting makes a retried task form the same batches again.
+    in_order = corpus.sortWithinPartitions("doc_id", "text")
     # A chance match here only costs time later, so short hashes will do.
-    hints = _link_equal_hashes(corpus, minimizers, np.uint32, n_buckets)
+    hints = _link_equal_hashes(in_order, minimizers, np.uint32, n_buckets)
     ends = [
         F.struct(F.col(doc_id).alias("doc_id"), F.shiftright(F.col(place) + up, 1).alias("chunk"))
         for doc_id, place in [("doc_id", "place"), ("source_id", "source_place")]
