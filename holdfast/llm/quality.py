@@ -178,7 +178,9 @@ def _pair_slots(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The text and the slot of every two consecutive words."""
     starts = words.window_starts(2)
     pairs = arrays.window_hashes(words.vocabulary_hashes()[words.codes], 2)
-    return words.owners()[starts], _slots(pairs[starts])
+    # All doubled words share a slot, so that stuttering is recognized whichever word it repeats.
+    is_doubled = words.codes[starts] == words.codes[starts + 1]
+    return words.owners()[starts], np.where(is_doubled, 0, _slots(pairs[starts]))
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:

@@ -58,6 +58,20 @@ def test_unseen_documents_are_judged_well_and_with_calibrated_odds(spark, medium
     assert np.mean([(row.quality - row.truth) ** 2 for row in rows]) < 0.02
 
 
+def test_stuttering_is_recognized_in_words_that_training_never_saw(spark):
+    def stutter(text):
+        """A text corrupted on purpose."""
+        return " ".join(f"{word} {word} {word}" for word in words(text))
+
+    rows = [(n, prose(n, 60) if n % 3 else stutter(prose(n, 20))) for n in range(150)]
+    labels = small_frame(spark, [(n, int(n % 3 > 0)) for n in range(150)], LABELS)
+    model = train_quality_model(documents(spark, rows), labels)
+    foreign = " ".join(f"x{n}" for n in range(30))
+    scored = score_quality(documents(spark, [(1, foreign), (2, stutter(foreign))]), model)
+    verdicts = scored.select("doc_id", "base_failed", "kept").collect()
+    assert sorted(verdicts) == [(1, False, True), (2, False, False)]
+
+
 def test_filtering_keeps_the_columns_as_they_were(spark):
     docs = with_clashes(documents(spark, odd_rows()), "kept", "quality", "label")
     labels = small_frame(spark, [(9007, None), (None, 0), (9001, 0)], LABELS)
