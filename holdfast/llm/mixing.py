@@ -237,8 +237,9 @@ def _pieces(documents: DataFrame, slots: DataFrame, block_words: int) -> DataFra
     blocks = documents.where(F.col("size") > 0).withColumn("block", F.explode(touched))
     first = F.greatest(start, F.col("block") * block_words)
     last = F.least(end, F.col("block") * block_words + F.col("filled"))
+    # The optimizer sizes the slots by the few shard numbers behind them, and would broadcast them.
     return (
-        blocks.join(slots, ["source_no", "block"])
+        blocks.join(slots.hint("merge"), ["source_no", "block"])
         .where(first < last)
         .select(
             *("shard", "slot", "epoch", "key", "start", "size"),

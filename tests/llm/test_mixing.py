@@ -6,6 +6,7 @@ import pytest
 from holdfast.llm.mixing import mix_sources, permute, share_budget
 from holdfast.llm.queries import source_weights
 from tests.llm.support import documents, odd_rows, unordered, with_clashes, words
+from tests.support import plan_of
 
 
 def numbered(doc_id, n_words, source):
@@ -85,5 +86,9 @@ def test_odd_rows_count_like_any_other(spark):
     assert unordered(mix.excerpts(docs).collect()) == unordered(with_words)
 
 
+def test_the_slots_are_never_broadcast(spark):
+    assert "Broadcast" not in plan_of(plan(documents(spark, ROWS)).pieces)
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert plan(documents(spark, [])).usage().collect() == []
