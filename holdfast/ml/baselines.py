@@ -77,6 +77,10 @@ class LogisticClassifier(Estimator):
         cuts = np.cumsum([1, n, *[len(block) ** 2 for block in blocks[:-1]]])
 
         def curvature_times(direction: np.ndarray) -> np.ndarray:
+            # A single block is the whole Hessian, so the same product needs no pass.
+            if len(blocks) == 1:
+                product = hessians[0].reshape(n, n) @ direction[order]
+                return product[np.argsort(order)] + penalty * direction
             product = partial(_hessian_times, weights=weights, direction=direction)
             return shards.total(product) + penalty * direction
 

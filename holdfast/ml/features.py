@@ -16,7 +16,7 @@ from pyspark.ml import Estimator, Model, Pipeline, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol, HasOutputCols
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.ml.params import Stage, TableStage, param
@@ -28,6 +28,8 @@ from holdfast.spec import BINARY, CATEGORICAL, TELECOM, FeatureSpec
 
 FEATURES = "features"
 
+_CATEGORIES_PER_TASK = 1_000_000
+
 
 class BinaryEncoder(Stage, Transformer, HasInputCols, HasOutputCol):
     """Turns two-valued columns into an array of 0 and 1, with null for an unrecognized value."""
@@ -53,17 +55,21 @@ class CategoryEncoder(Stage, Estimator, HasInputCols, HasOutputCol):
         columns = self.getInputCols()
         texts = F.array(*[F.col(name).cast("string") for name in columns]).cast("array<string>")
         seen = dataset.select(F.posexplode(texts).alias("column", "category")).dropna().distinct()
-        ranked = rank_within(seen, ["column"], ["category"])
+        seen = checkpoint(seen)
+        sizes = dict(seen.groupBy("column").count().collect())
+        if max(sizes.values(), default=0) <= _CATEGORIES_PER_TASK:
+            in_order = Window.partitionBy("column").orderBy("category")
+            ranked = seen.withColumn("rank", F.row_number().over(in_order))
+        else:
+            ranked = rank_within(seen, ["column"], ["category"])
         position = (F.col("rank") - 1).cast("int").alias("position")
-        vocabulary = checkpoint(ranked.select("column", "category", position, "group_size"))
-        sizes = dict(vocabulary.where("position = 0").select("column", "group_size").collect())
         model = CategoryModel(
             inputCols=columns,
             outputCol=self.getOutputCol(),
             dropFirst=self.getOrDefault(self.dropFirst),
             sizes=[sizes.get(number, 0) for number in range(len(columns))],
         )
-        return model.with_table(vocabulary.drop("group_size"))
+        return model.with_table(ranked.select("column", "category", position))
 
 
 class CategoryModel(TableStage, Model, HasInputCols, HasOutputCol):
@@ -107,13 +113,10 @@ class CategoryModel(TableStage, Model, HasInputCols, HasOutputCol):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         names = [f"_position_{number}" for number in range(len(self.getInputCols()))]
-        runs = [_doubles([])]
-        for name, width in zip(names, self.widths(), strict=True):
-            before = F.coalesce(name, F.lit(width))
-            lengths = before, F.isnotnull(name).cast("int"), width - 1 - before
-            runs += map(F.array_repeat, map(F.lit, (0.0, 1.0, 0.0)), lengths)
+        widths = F.lit(np.array(self.widths(), np.int32))
+        indicators = F.zip_with(F.array(*names).cast("array<int>"), widths, _one_hot)
         placed = self.with_positions(dataset, names)
-        return placed.withColumn(self.getOutputCol(), F.concat(*runs)).drop(*names)
+        return placed.withColumn(self.getOutputCol(), F.flatten(indicators)).drop(*names)
 
 
 class ColumnScaler(Stage, Estimator, HasInputCols, HasOutputCols):
@@ -160,11 +163,13 @@ class ArrayScaler(Stage, Estimator, HasInputCol, HasOutputCol):
     """Learns the population deviation of each entry of an array that holds no nulls."""
 
     def _fit(self, dataset: DataFrame) -> "ArrayScalerModel":
-        if dataset.isEmpty():
-            raise ValueError("There are no rows to fit the scaler on")
         moments = Summarizer.metrics("count", "variance", "min", "max")
         summary = moments.summary(array_to_vector(F.col(self.getInputCol())))
-        n, variance, lowest, highest = dataset.select(summary).first()[0]
+        # With a grouping key, no rows give no summary rather than a failed task.
+        summaries = dataset.groupBy(F.lit(True)).agg(summary).collect()
+        if not summaries:
+            raise ValueError("There are no rows to fit the scaler on")
+        n, variance, lowest, highest = summaries[0][1]
         deviations = np.sqrt(variance.toArray() * (n - 1) / n)
         return ArrayScalerModel(
             inputCol=self.getInputCol(),
@@ -259,6 +264,12 @@ def configured(stage: Transformer | Estimator, **values: object) -> Transformer
     return stage.copy({stage.getParam(name): value for name, value in values.items()})
 
 
+def _one_hot(position: Column, width: Column) -> Column:
+    zeros, value = F.array_repeat(F.lit(0.0), width - 1), position.isNotNull().cast("double")
+    indicators = F.array_insert(zeros, F.coalesce(position, F.lit(0)) + 1, value)
+    return F.when(width > 0, indicators).otherwise(zeros)
+
+
 def _divisor(column: str) -> Column:
     """The population deviation, or 1 for a constant, whose computed deviation is rounding noise."""
     return F.when(F.min(column) == F.max(column), 1.0).otherwise(F.stddev_pop(column))

@@ -70,6 +70,7 @@ def test_categories_are_ordered_as_text(spark, many_partitions):
 
 def test_any_number_of_categories_is_encoded_by_the_same_plan(spark, monkeypatch):
     monkeypatch.setattr(joins, "_BROADCAST_ROWS", 20_000)
+    monkeypatch.setattr(features, "_CATEGORIES_PER_TASK", 20_000)
     probes = small_frame(spark, enumerate(["0", "7", "unseen", None]), "n int, id string")
     plans = []
     for size in 10, 12_000, 25_000:
