@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from holdfast.llm.arrays import owners_of, ranges
 from holdfast.llm.frames import parts_for, text_bytes
@@ -37,8 +38,8 @@ def remove_repeated_spans(
     A null text has no words. A row without an id has no place in the order, so it neither loses
     words nor causes a loss. Rows that share an id are not earlier than one another.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    # All three passes over the texts read this one shuffle.
+    # All passes over the texts read one shuffle. Even a needless cast would set one of them apart.
+    texts = docs.to(StructType.fromDDL("doc_id long, text string"))
     corpus = texts.where(F.col("doc_id").isNotNull()).repartition("doc_id")
     spans = _maximal(_matched_spans(corpus, min_words, text_bytes(texts), shard_bytes))
     rows = corpus.join(spans, "doc_id", "left").unionByName(
