@@ -51,30 +51,32 @@ def _is_phone(value: Column) -> Column:
 
 
 class Generator(NamedTuple):
-    """Proposes the matches of ``pattern``. Those that pass ``certain`` need no model."""
+    """Proposes the matches of ``pattern``. Those that pass ``certain`` need no model.
+
+    Every match holds a character of the class ``needs``, so texts without one are not scanned.
+    """
 
     kind: str
     pattern: str
     certain: Callable[[Column], Column] | None = None
+    needs: str = "0-9"
 
 
 _MAILBOX = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
-_SPELLED_DOT = r"(?:\.| ?[\[(]dot[\])] ?| dot )"
+_SPELLED_DOMAIN = r"[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?| dot )[\w-]++)++"
 GENERATORS = (
-    Generator("email", rf"{_MAILBOX}@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", F.isnotnull),
-    Generator("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_ip),
+    Generator("email", rf"{_MAILBOX}@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", F.isnotnull, needs="@"),
+    Generator("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_ip),
     Generator("card", r"[0-9](?:[ -]?[0-9])++", _is_card),
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
-    Generator("email", rf"{_MAILBOX} ?[\[(]at[\])] ?[\w-]++(?:{_SPELLED_DOT}[\w-]++)++"),
-    Generator("ip", r"(?<![\w:])\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){2,7}+"),
+    Generator("email", rf"{_MAILBOX} ?[\[(]at[\])] ?{_SPELLED_DOMAIN}", needs=r"\[("),
+    Generator("ip", r"(?<![\w:])\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){2,7}+", needs=":"),
     Generator("card", r"(?<![0-9])[0-9]{4}(?:[ .-]?[0-9]{4}){3}(?![0-9])"),
     Generator("phone", r"(?<!\w)(?:\+\d{1,3} ?)?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\w)"),
     Generator("ssn", r"(?<![\w-])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])"),
     Generator("iban", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?!\w)"),
     Generator("secret", r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])[\w-]{20,}+"),
 )
-# No generator matches in a text without one of these, and most texts have none.
-_TRIGGER = r"[0-9@]|at[\])]|:\p{XDigit}"
 
 
 def propose_spans(texts: DataFrame) -> DataFrame:
@@ -83,16 +85,25 @@ def propose_spans(texts: DataFrame) -> DataFrame:
     Returns ``key``, ``generator``, ``kind``, ``start`` and exclusive ``end`` in code points,
     ``value``, the context ``before`` and ``after`` it, and whether it is ``certain``.
     """
+    text = F.col("text")
+    found = {
+        f"values_{number}": F.when(
+            text.rlike(f"[{each.needs}]"), F.regexp_extract_all(text, F.lit(each.pattern), 0)
+        )
+        for number, each in enumerate(GENERATORS)
+    }
     scans = [
         F.struct(
-            F.regexp_extract_all("text", F.lit(each.pattern), 0).alias("values"),
-            F.split("text", each.pattern).alias("gaps"),
+            F.col(values).alias("values"),
+            F.when(F.array_size(values) > 0, F.split(text, each.pattern)).alias("gaps"),
         )
-        for each in GENERATORS
+        for values, each in zip(found, GENERATORS, strict=True)
     ]
+    needed = "".join(dict.fromkeys(each.needs for each in GENERATORS))
     gap, following = F.col("scan.gaps")[F.col("n")], F.col("scan.gaps")[F.col("n") + 1]
     matches = (
-        texts.where(F.col("text").rlike(_TRIGGER))
+        texts.where(text.rlike(f"[{needed}]"))
+        .withColumns(found)
         .select("key", F.posexplode(F.array(*scans)).alias("generator", "scan"))
         .select("*", F.posexplode("scan.values").alias("n", "value"))
         .select(
