@@ -44,14 +44,17 @@ class Lexicon(NamedTuple):
         """The boundary, the endings and the clustered words."""
         return _FIRST_FREQUENT + self.n_clustered
 
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's rank, or -1 in the tail, and the symbol as which it is clustered."""
-        ranks = pc.fill_null(pc.index_in(words, self.words), -1).to_numpy()
+    def ranks(self, words: pa.Array) -> np.ndarray:
+        """Each word's rank, or -1 in the tail."""
+        return pc.fill_null(pc.index_in(words, self.words), -1).to_numpy()
+
+    def symbols(self, words: pa.Array) -> np.ndarray:
+        """The symbol as which each word is clustered: its own, or that of its last two bytes."""
+        ranks = self._replace(words=self.words[: self.n_clustered]).ranks(words)
         data, cuts = bytes_of(words)
         last_two = data[cuts[1:] - 1] + 256 * data[np.maximum(cuts[1:] - 2, cuts[:-1])].astype(int)
         endings = 1 + (scramble(last_two) % _N_ENDINGS).astype(np.int32)
-        is_clustered = (ranks >= 0) & (ranks < self.n_clustered)
-        return ranks, np.where(is_clustered, _FIRST_FREQUENT + ranks, endings).astype(np.uint16)
+        return np.where(ranks >= 0, _FIRST_FREQUENT + ranks, endings).astype(np.uint16)
 
 
 class ClassModel(NamedTuple):
@@ -103,7 +106,7 @@ def train_class_model(
     clustering = cluster_words(packets, lexicon.n_symbols, n_classes, n_passes)
 
     def class_of(words: pa.Array) -> pa.Array:
-        return pa.array(clustering.classes[shared.value.look_up(words)[1]])
+        return pa.array(clustering.classes[shared.value.symbols(words)])
 
     sizes = dict(counts.groupBy(F.arrow_udf(class_of, "int")("word")).count().collect())
     sizes[BOUNDARY] = int(clustering.transitions.any())
@@ -150,7 +153,7 @@ def _symbol_runs(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterato
     run = []
     for batch in text_slices(batches):
         words = Words.of(batch["text"], lower=True)
-        symbols = lexicon.look_up(words.vocabulary)[1][words.codes]
+        symbols = lexicon.symbols(words.vocabulary)[words.codes]
         run.append(np.insert(symbols, words.offsets[1:], BOUNDARY))
         if sum(map(len, run)) >= _TOKENS_PER_PACKET:
             yield np.concatenate(run)
@@ -169,7 +172,8 @@ def _partial_scores(docs: DataFrame, model: ClassModel) -> DataFrame:
         log_counts = np.log10(np.append(shared.value.counts, 0) + SMOOTHING)
         for batch in text_slices(batches):
             words = Words.of(batch["text"], lower=True)
-            ranks, symbols = shared.value.look_up(words.vocabulary)
+            ranks = shared.value.ranks(words.vocabulary)
+            symbols = shared.value.symbols(words.vocabulary)
             path = np.insert(classes[symbols][words.codes], words.offsets[1:], BOUNDARY)
             in_tail = (ranks < 0)[words.codes]
             n_tail = words.sum_by_text(in_tail)

@@ -20,7 +20,7 @@ def tokens(text):
 
 
 def classes_of(model, spellings):
-    symbols = model.lexicon.look_up(pa.array(spellings))[1]
+    symbols = model.lexicon.symbols(pa.array(spellings))
     return dict(zip(spellings, model.clustering.classes[symbols].tolist(), strict=True))
 
 
