@@ -29,6 +29,9 @@ from holdfast.spec import BINARY, CATEGORICAL, TELECOM, FeatureSpec
 FEATURES = "features"
 
 _CATEGORIES_PER_TASK = 1_000_000
+_LISTED_CATEGORIES = 500
+_LISTED_BYTES = 1 << 20
+_SPELLED_OUT_WIDTH = 16
 
 
 class BinaryEncoder(Stage, Transformer, HasInputCols, HasOutputCol):
@@ -93,19 +96,31 @@ class CategoryModel(TableStage, Model, HasInputCols, HasOutputCol):
 
     def with_positions(self, dataset: DataFrame, names: Sequence[str]) -> DataFrame:
         """Add for each column, under these names, which of its indicators is set; else null."""
-        for column, name in zip(self.getInputCols(), names, strict=True):
-            lookup = self._lookup.toDF(f"{name}_category", name)
-            matches = F.col(column).cast("string") == F.col(f"{name}_category")
-            dataset = dataset.join(lookup, matches, "left")
-        shifted = {name: F.col(name)[n] - self._skipped() for n, name in enumerate(names)}
-        positions = {name: F.nullif(position, F.lit(-1)) for name, position in shifted.items()}
-        return dataset.withColumns(positions).drop(*[f"{name}_category" for name in names])
+        texts = [F.col(column).cast("string") for column in self.getInputCols()]
+        keys = [f"{name}_category" for name in names]
+        if isinstance(self._lookup, list):
+            found = [F.array_position(*pair) - 1 for pair in zip(self._lookup, texts, strict=True)]
+        else:
+            for text, key, name in zip(texts, keys, names, strict=True):
+                dataset = dataset.join(self._lookup.toDF(key, name), text == F.col(key), "left")
+            found = [F.col(name)[number] for number, name in enumerate(names)]
+        shifted = [(position - self._skipped()).cast("int") for position in found]
+        positions = [F.when(position >= 0, position) for position in shifted]
+        return dataset.withColumns(dict(zip(names, positions, strict=True))).drop(*keys)
 
     def with_table(self, table: DataFrame) -> Self:
-        # All columns join this same table, so that a small one is broadcast only once.
-        positions = F.map_from_entries(F.collect_list(F.struct("column", "position")))
-        lookup = table.groupBy("category").agg(positions.alias("positions"))
-        self._lookup = broadcast_if_small(lookup) or lookup
+        head = table.limit(_LISTED_CATEGORIES + 1).toArrow()
+        if head.num_rows <= _LISTED_CATEGORIES and head.nbytes <= _LISTED_BYTES:
+            # Searching a short list costs less than even planning a join.
+            lists = [[] for _ in self.getInputCols()]
+            for row in head.sort_by("position").to_pylist():
+                lists[row["column"]].append(row["category"])
+            self._lookup = [F.lit(categories).cast("array<string>") for categories in lists]
+        else:
+            # All columns join this same table, so that it is broadcast at most once.
+            positions = F.map_from_entries(F.collect_list(F.struct("column", "position")))
+            lookup = table.groupBy("category").agg(positions.alias("positions"))
+            self._lookup = broadcast_if_small(lookup) or lookup
         return super().with_table(table)
 
     def _skipped(self) -> int:
@@ -113,10 +128,10 @@ class CategoryModel(TableStage, Model, HasInputCols, HasOutputCol):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         names = [f"_position_{number}" for number in range(len(self.getInputCols()))]
-        widths = F.lit(np.array(self.widths(), np.int32))
-        indicators = F.zip_with(F.array(*names).cast("array<int>"), widths, _one_hot)
+        indicators = map(_one_hot, map(F.col, names), self.widths())
         placed = self.with_positions(dataset, names)
-        return placed.withColumn(self.getOutputCol(), F.flatten(indicators)).drop(*names)
+        encoded = placed.withColumn(self.getOutputCol(), F.concat(_doubles([]), *indicators))
+        return encoded.drop(*names)
 
 
 class ColumnScaler(Stage, Estimator, HasInputCols, HasOutputCols):
@@ -264,10 +279,12 @@ def configured(stage: Transformer | Estimator, **values: object) -> Transformer
     return stage.copy({stage.getParam(name): value for name, value in values.items()})
 
 
-def _one_hot(position: Column, width: Column) -> Column:
-    zeros, value = F.array_repeat(F.lit(0.0), width - 1), position.isNotNull().cast("double")
-    indicators = F.array_insert(zeros, F.coalesce(position, F.lit(0)) + 1, value)
-    return F.when(width > 0, indicators).otherwise(zeros)
+def _one_hot(position: Column, width: int) -> Column:
+    if width <= _SPELLED_OUT_WIDTH:
+        return _doubles([position.eqNullSafe(place).cast("double") for place in range(width)])
+    before = F.coalesce(position, F.lit(width))
+    lengths = before, position.isNotNull().cast("int"), width - 1 - before
+    return F.concat(*map(F.array_repeat, map(F.lit, (0.0, 1.0, 0.0)), lengths))
 
 
 def _divisor(column: str) -> Column:

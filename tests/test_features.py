@@ -73,7 +73,7 @@ def test_any_number_of_categories_is_encoded_by_the_same_plan(spark, monkeypatch
     monkeypatch.setattr(features, "_CATEGORIES_PER_TASK", 20_000)
     probes = small_frame(spark, enumerate(["0", "7", "unseen", None]), "n int, id string")
     plans = []
-    for size in 10, 12_000, 25_000:
+    for size in 10, 1_000, 12_000, 25_000:
         ids = spark.range(size).select(F.col("id").cast("string"))
         encoder = features.CategoryEncoder(inputCols=["id"], outputCol="hot", dropFirst=True)
         encoded = encoder.fit(ids).transform(probes.repartition(2))
@@ -81,7 +81,7 @@ def test_any_number_of_categories_is_encoded_by_the_same_plan(spark, monkeypatch
         arrays = np.array([hot for _, hot in rows(encoded, "n", "hot")])
         assert arrays.shape == (4, size - 1)
         assert np.argwhere(arrays).tolist() == [[1, sorted(map(str, range(size))).index("7") - 1]]
-    assert len(plans[1]) < 1.1 * len(plans[0])
+    assert len(plans[2]) < 1.1 * len(plans[1])
 
 
 def test_production_inputs_are_scaled_but_not_centred(spark, pair, spec):
