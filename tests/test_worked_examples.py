@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast.jobs.datasets import check_readiness
 from holdfast.operators import (
@@ -153,6 +154,25 @@ def test_recall_on_a_limit_raises_no_alert_and_alerts_follow_the_playbook(spark)
     ]
 
 
+def test_a_loss_of_exactly_five_percent_calls_for_no_retraining(spark):
+    months = small_frame(spark, [(day(0), 0.665), (day(30), 0.63)], "month_start date, x double")
+    rates = {name: F.col("x") for name in classification.RATES}
+    statuses = {f"{name}_status": F.lit("ok") for name in alerting.QUALITY_LIMITS}
+    losses = alerting.quality_loss(months.withColumns(rates | statuses))
+    found = rows(losses.where("metric = 'precision'"), "relative_loss", "retrain")
+    assert_same_rows(found, [(0.05, False), (0.1, True)])
+
+
+def test_a_months_scores_are_set_against_the_first_week(spark):
+    scores = [(0, 0.1), (0, 0.2), (0, 0.3), (0, 0.4), (35, 0.3), (35, 0.9)]
+    log = [prediction(n, "a", day(on), score=score) for n, (on, score) in enumerate(scores)]
+    shifts = drift.score_distribution_shift(table(spark, "inference_log", log))
+    assert rows(shifts, "month_start", "n_baseline", "n_current", "ks", "status") == [
+        (date(2025, 6, 1), 4, 4, 0, "ok"),
+        (date(2025, 7, 1), 4, 2, 0.5, "ok"),
+    ]
+
+
 def test_a_new_category_counts_from_one_percent(spark):
     known = small_frame(spark, [("old",)], "x string")
     values = ["new"] * 2 + ["rare"] + [None] * 7 + ["old"] * 190
