@@ -79,14 +79,15 @@ def find_personal_data(docs: DataFrame, model: RedactionModel, threshold: float
     stay. Another is added from ``threshold`` on, unless a chosen span contains it. Overlapping
     spans are redacted under the tag of the first.
 
-    Null and empty texts have no spans and are unchanged. Ids may be null or repeated.
+    Null and empty texts have no spans and are unchanged. Ids may be null or repeated. A text is
+    redacted in one pass, however many spans it has.
     """
-    key = spare_name()
+    key, cuts = spare_name(), spare_name()
     proposed = propose_spans(docs.select(document_key("text").alias("key"), "text"))
-    found = _select(proposed, model, threshold).withColumnRenamed("key", key)
+    found = _select(proposed, model, threshold).toDF(key, "spans", cuts)
     rows = docs.drop("spans").withColumn(key, document_key("text")).join(found, key, "left")
     rows = rows.drop(key).withColumn("spans", F.coalesce("spans", F.array()))
-    return rows.withColumn("redacted", _redact(F.col("text"), F.col("spans")))
+    return rows.withColumn("redacted", _redact(F.col("text"), F.col(cuts))).drop(cuts)
 
 
 def _as_sql(node, weight: float, names: list[str]) -> str:
@@ -101,7 +102,7 @@ def _as_sql(node, weight: float, names: list[str]) -> str:
 def _select(proposed: DataFrame, model: RedactionModel, threshold: float) -> DataFrame:
     certain = F.col("certain")
     scored = proposed.withColumns(span_features()).select(
-        *("key", "start", "end", "kind", "certain"),
+        *("key", "start", "end", "start_byte", "end_byte", "kind", "certain"),
         F.when(certain, 1.0).otherwise(model.probability()).alias("probability"),
         F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank"),
     )
@@ -114,21 +115,28 @@ def _select(proposed: DataFrame, model: RedactionModel, threshold: float) -> Dat
     )
     span = F.struct("start", "rank", "end", "kind", "probability", "certain")
     spans = F.transform(F.sort_array(F.collect_list(span)), lambda each: each.dropFields("rank"))
-    return chosen.groupBy("key").agg(spans.alias("spans"))
+    listed = Window.partitionBy("key").orderBy("start", "rank", "end")
+    hidden = F.max("end_byte").over(listed.rowsBetween(Window.unboundedPreceding, -1))
+    cuts = F.sort_array(F.collect_list(F.struct("start_byte", "hidden", "end_byte", "kind")))
+    placed = chosen.withColumn("hidden", F.zeroifnull(hidden))
+    return placed.groupBy("key").agg(spans.alias("spans"), cuts.alias("cuts"))
 
 
-def _redact(text: Column, spans: Column) -> Column:
-    def state(done: Column, reached: Column) -> Column:
-        return F.struct(done.alias("done"), reached.alias("reached"))
+def _redact(text: Column, cuts: Column) -> Column:
+    """Each cut knows up to which byte those before it have ``hidden`` the text.
 
-    def replace(so_far: Column, span: Column) -> Column:
-        done, reached = so_far["done"], so_far["reached"]
-        gap = F.substring(text, reached + 1, span["start"] - reached)
-        longer = F.concat(done, gap, F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-        done = F.when(span["start"] >= reached, longer).otherwise(done)
-        return state(done, F.greatest(reached, span["end"]))
+    Bytes can be sliced at once, whereas a code point is found only by counting from the start.
+    """
+
+    def rewrite(encoded: Column) -> Column:
+        def up_to_tag(cut: Column) -> Column:
+            n_kept = cut["start_byte"] - cut["hidden"]
+            kept = F.substring(encoded, cut["hidden"] + 1, n_kept).cast("string")
+            return F.when(n_kept >= 0, F.concat(kept, F.lit("<"), F.upper(cut["kind"]), F.lit(">")))
 
-    def finish(so_far: Column) -> Column:
-        return F.concat(so_far["done"], F.substr(text, so_far["reached"] + 1))
+        rest = F.substr(encoded, F.array_max(cuts["end_byte"]) + 1).cast("string")
+        return F.concat(F.array_join(F.transform(cuts, up_to_tag), ""), rest)
 
-    return F.aggregate(spans, state(F.lit(""), F.lit(0)), replace, finish)
+    # As the argument of a lambda, the text is encoded once rather than for each cut.
+    rewritten = F.transform(F.array(text.cast("binary")), rewrite)[0]
+    return F.when(cuts.isNull(), text).otherwise(rewritten)

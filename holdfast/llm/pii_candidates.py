@@ -82,8 +82,9 @@ GENERATORS = (
 def propose_spans(texts: DataFrame) -> DataFrame:
     """One row per distinct ``key`` and match in its ``text``.
 
-    Returns ``key``, ``generator``, ``kind``, ``start`` and exclusive ``end`` in code points,
-    ``value``, the context ``before`` and ``after`` it, and whether it is ``certain``.
+    Returns ``key``, ``generator``, ``kind``, ``start`` and exclusive ``end`` in code points, the
+    same in UTF-8 as ``start_byte`` and ``end_byte``, the ``value``, the context ``before`` and
+    ``after`` it, and whether it is ``certain``.
     """
     text = F.col("text")
     found = {
@@ -100,17 +101,25 @@ def propose_spans(texts: DataFrame) -> DataFrame:
         for values, each in zip(found, GENERATORS, strict=True)
     ]
     needed = "".join(dict.fromkeys(each.needs for each in GENERATORS))
-    gap, following = F.col("scan.gaps")[F.col("n")], F.col("scan.gaps")[F.col("n") + 1]
+    # A match takes only its own two gaps along, so that no row carries a whole text.
+    n_matches = F.array_size("scan.values")
+    surrounded = F.arrays_zip(
+        F.col("scan.values").alias("value"),
+        F.slice("scan.gaps", 1, n_matches).alias("before"),
+        F.slice("scan.gaps", 2, n_matches).alias("after"),
+    )
+    passed = F.concat("match.before", "match.value")
     matches = (
         texts.where(text.rlike(f"[{needed}]"))
         .withColumns(found)
         .select("key", F.posexplode(F.array(*scans)).alias("generator", "scan"))
-        .select("*", F.posexplode("scan.values").alias("n", "value"))
+        .select("key", "generator", F.posexplode(surrounded).alias("n", "match"))
         .select(
-            *("key", "generator", "n", "value"),
-            F.length(gap).alias("gap"),
-            F.right(gap, F.lit(_CONTEXT_CHARACTERS)).alias("before"),
-            F.left(following, F.lit(_CONTEXT_CHARACTERS)).alias("after"),
+            *("key", "generator", "n", "match.value"),
+            F.length(passed).alias("n_characters"),
+            F.octet_length(passed).alias("n_bytes"),
+            F.right("match.before", F.lit(_CONTEXT_CHARACTERS)).alias("before"),
+            F.left("match.after", F.lit(_CONTEXT_CHARACTERS)).alias("after"),
         )
         .repartition("key")
         .distinct()
@@ -118,7 +127,7 @@ def propose_spans(texts: DataFrame) -> DataFrame:
     # Gaps and matches alternate, so their running length is where a match ends.
     along = Window.partitionBy("key", "generator").orderBy("n")
     value, generator = F.col("value"), F.col("generator")
-    end = F.sum(F.col("gap") + F.length(value)).over(along).cast("int")
+    end, end_byte = (F.sum(size).over(along).cast("int") for size in ("n_characters", "n_bytes"))
     checks = [
         F.when(generator == number, each.certain(value))
         for number, each in enumerate(GENERATORS)
@@ -129,6 +138,8 @@ def propose_spans(texts: DataFrame) -> DataFrame:
         F.lit([each.kind for each in GENERATORS])[generator].alias("kind"),
         (end - F.length(value)).alias("start"),
         end.alias("end"),
+        (end_byte - F.octet_length(value)).alias("start_byte"),
+        end_byte.alias("end_byte"),
         F.coalesce(*checks, F.lit(False)).alias("certain"),
     )
 

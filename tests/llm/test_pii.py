@@ -37,6 +37,15 @@ def certain_spans(text):
     return sorted(spans, key=lambda span: span[1])
 
 
+def redacted(text, spans):
+    done, reached = "", 0
+    for span in spans:
+        if span.start >= reached:
+            done += f"{text[reached : span.start]}<{span.kind.upper()}>"
+        reached = max(reached, span.end)
+    return text and done + text[reached:]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return train_redaction_model(made_up_examples(spark))
@@ -53,6 +62,7 @@ def test_certain_spans_equal_plain_matching(spark, model):
     assert len(found) == len(rows)
     for row in found:
         assert [(s.kind, s.start, s.end) for s in row.spans if s.certain] == certain_spans(row.text)
+        assert row.redacted == redacted(row.text, row.spans)
     assert {s.kind for row in found for s in row.spans if s.certain} == set(PLAIN_RULES)
 
 
@@ -72,6 +82,12 @@ def test_context_decides_what_else_is_redacted(spark, model):
     assert not re.search("Python|Arrow", found._jdf.queryExecution().executedPlan().toString())
 
 
+def test_a_long_text_full_of_spans_is_redacted_whole(spark, model):
+    docs = documents(spark, [(1, "é😀 write a@b.cd " * 30_000 + "ü")])
+    found = find_personal_data(docs, model).selectExpr("size(spans)", "redacted").collect()
+    assert found == [(30_000, "é😀 write <EMAIL> " * 30_000 + "ü")]
+
+
 def test_unseen_examples_are_annotated_rightly(spark, model):
     examples = made_up_examples(spark, 1000, seed=7).selectExpr("0 doc_id", "text", "spans truth")
     found = find_personal_data(examples, model).collect()
