@@ -10,7 +10,7 @@ import itertools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,11 +55,6 @@ def remove_repeated_spans(
     )
     # Most texts lose nothing, and those are never taken apart.
     rows = rows.withColumn("words", F.when(F.size("spans") > 0, F.split("text", " ")))
-    gaps = F.zip_with(
-        F.array_prepend(F.col("spans.end"), 0),
-        F.array_append(F.col("spans.start"), F.size("words")),
-        lambda start, end: F.slice("words", start + 1, end - start),
-    )
     n_spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" ")))
     removed = F.aggregate("spans", F.lit(0), lambda n, span: n + span["end"] - span["start"])
     return rows.select(
@@ -67,10 +62,22 @@ def remove_repeated_spans(
         (n_spaces + (F.col("text") != "").cast("long")).alias("n_words"),
         removed.cast("long").alias("n_removed"),
         "spans",
-        F.coalesce(F.array_join(F.flatten(gaps), " "), "text").alias("text"),
+        F.coalesce(F.array_join(_outside("words", "spans"), " "), "text").alias("text"),
     )
 
 
+def _outside(words: str, spans: str) -> Column:
+    """The words, with null for those in a span. Slicing would copy them all once for each span."""
+
+    def marks(span: Column, number: Column) -> Column:
+        n_before = span["start"] - F.zeroifnull(F.get(spans, number - 1)["end"])
+        inside = F.array_repeat(F.lit(True), span["end"] - span["start"])
+        return F.concat(F.array_repeat(F.lit(False), n_before), inside)
+
+    is_removed = F.flatten(F.transform(spans, marks))
+    return F.zip_with(words, is_removed, lambda word, gone: F.when(~gone.eqNullSafe(True), word))
+
+
 def _matched_spans(corpus: DataFrame, min_words: int, n_bytes: int, shard_bytes: int) -> DataFrame:
     neighbourhood = F.xxhash64("source_id", F.floor(F.col("source_chunk") / _CHUNKS_TOGETHER))
     shard = F.pmod(neighbourhood, F.lit(parts_for(n_bytes, shard_bytes)))

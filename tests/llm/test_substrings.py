@@ -72,3 +72,10 @@ def test_spans_are_maximal_and_belong_to_their_own_text(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
+
+
+def test_a_long_text_loses_thousands_of_separate_spans(spark):
+    passage, own = prose("refrain", 20), [f"w{number}" for number in range(10_000)]
+    docs = documents(spark, [(1, " ".join(f"{passage} {word}" for word in own))])
+    cleaned = remove_repeated_spans(docs).selectExpr("size(spans)", "text").collect()
+    assert cleaned == [(9_999, " ".join([passage, *own]))]
