@@ -1,7 +1,9 @@
 """Quality filtering: fixed rules, then a calibrated logistic model of hashed n-grams.
 
 A text's features are its words, its word pairs and the character n-grams of its words, hashed
-into a fixed number of slots and divided by its number of words. Scoring needs no shuffle.
+into a fixed number of slots and divided by its number of words. The labelled sample is dealt into
+shards of bounded size, each is fitted in one task, and the weights are averaged. Training is thus
+one pass, of which only the finished weights leave the executors. Scoring needs no shuffle.
 """
 
 from collections.abc import Iterator
@@ -10,16 +12,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from holdfast.llm import arrays
 from holdfast.llm.calibration import platt_scaling, sigmoid
 from holdfast.llm.frames import broadcast, map_texts, parts_for, with_fields
+from holdfast.llm.sparse_logistic import Entries, fit_logistic
 from holdfast.llm.words import Words, text_slices
 from holdfast.runtime import checkpoint
 
@@ -30,7 +29,7 @@ SYMBOLS = b"#*$%&|<>"
 
 _N_SLOTS = 1 << 17
 _CHARACTER_GRAMS = (2, 3)
-_ROWS_PER_FIT_TASK = 1024
+_SAMPLE_ROWS_PER_TASK = 1024
 _CALIBRATION_FOLDS = 5
 _SCORES = """struct<
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
@@ -54,27 +53,31 @@ class QualityModel(NamedTuple):
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 8192, penalty: float = 0.02
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = 8192,
+    penalty: float = 0.02,
+    shard_bytes: int = 24 << 20,
 ) -> QualityModel:
     """Fit on ``labels`` (``doc_id``, ``quality`` 0 or 1) and calibrate on a fifth held out.
 
     At most ``max_rows`` labelled documents are used, chosen by a hash of their id. Those that
     fail the fixed rules are left out, since the model never decides them. Null ids and labels are
     ignored, and of conflicting labels the lower counts. With only one class to learn from, the
-    model gives every text that class; with no labels at all, it gives every text one half.
+    model gives every text that class; with no labels at all, it gives every text one half. One
+    task fits about ``shard_bytes`` of whole texts.
     """
     untrained = QualityModel(np.zeros(_N_SLOTS), 0.0)
     judged = score_quality(_labelled_sample(docs, labels, max_rows), untrained)
     sample = checkpoint(judged.where(~F.col("base_failed")).select("doc_id", "text", "label"))
     held_out = F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_FOLDS)) == 0
     training = sample.where(~held_out)
-    n_bad, n_good = training.agg(*[F.count_if(F.col("label") == k) for k in (0, 1)]).first()
+    classes = [F.count_if(F.col("label") == label) for label in (0, 1)]
+    n_bad, n_good, n_bytes = training.agg(*classes, F.sum(F.octet_length("text"))).first()
     if not n_bad or not n_good:
         return untrained._replace(bias=float(np.log((n_good + 1) / (n_bad + 1))))
 
-    learner = LogisticRegression(regParam=penalty, elasticNetParam=0.5, maxIter=40, tol=1e-4)
-    fitted = learner.fit(checkpoint(_feature_vectors(training)))
-    raw = QualityModel(fitted.coefficients.toArray(), fitted.intercept)
+    raw = _averaged_fit(training, n_bad + n_good, parts_for(n_bytes, shard_bytes), penalty)
     margins = score_quality(sample.where(held_out), raw).select("quality_logit", "label").toArrow()
     slope, shift = platt_scaling(*(column.to_numpy() for column in margins.columns))
     return QualityModel(slope * raw.weights, slope * raw.bias + shift)
@@ -118,30 +121,32 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-    return sample.coalesce(parts_for(max_rows, _ROWS_PER_FIT_TASK))
+    return sample.coalesce(parts_for(max_rows, _SAMPLE_ROWS_PER_TASK))
 
 
-def _feature_vectors(sample: DataFrame) -> DataFrame:
-    vector = to_arrow_type(VectorUDT.sqlType())
+def _averaged_fit(training: DataFrame, n_rows: int, n_shards: int, penalty: float) -> QualityModel:
+    """The mean of the shards' models, each weighted by its rows. The bias takes one more slot."""
 
-    def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, labels = [], []
         for batch in text_slices(batches):
-            offsets, slots, values = _sparse_features(Words.of(batch["text"]))
-            sparse = [
-                np.zeros(len(batch), np.int8),
-                np.full(len(batch), _N_SLOTS, np.int32),
-                pa.ListArray.from_arrays(offsets, slots.astype(np.int32)),
-                pa.ListArray.from_arrays(offsets, pa.array(values, pa.float64())),
-            ]
-            features = pa.StructArray.from_arrays(sparse, vector.names).cast(vector)
-            yield pa.record_batch({"label": batch["label"], "features": features})
-
-    schema = StructType().add("label", "double").add("features", VectorUDT())
-    return sample.select("text", "label").mapInArrow(vectorize, schema)
-
-
-def _sparse_features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The feature vectors as row offsets, slots and values."""
+            parts.append(_sparse_features(Words.of(batch["text"]), len(labels)))
+            labels += batch["label"].to_pylist()
+        if labels:
+            fitted = np.append(*fit_logistic(parts, np.array(labels), _N_SLOTS, penalty))
+            used = np.flatnonzero(fitted)
+            yield pa.record_batch({"slot": used, "weight": fitted[used] * len(labels) / n_rows})
+
+    shards = training.repartitionById(n_shards, F.hash("doc_id", F.lit("shard")))
+    shares = shards.sortWithinPartitions("doc_id").mapInArrow(fit, "slot long, weight double")
+    means = shares.groupBy("slot").agg(F.sum("weight").alias("weight")).toArrow()
+    weights = np.zeros(_N_SLOTS + 1)
+    weights[means["slot"].to_numpy()] = means["weight"].to_numpy()
+    return QualityModel(weights[:-1], float(weights[-1]))
+
+
+def _sparse_features(words: Words, first_row: int) -> Entries:
+    """The feature vectors, as the rows from ``first_row`` on."""
     word, slot = _word_slots(words)
     slot = slot[np.argsort(word, kind="stable")]
     n_slots = np.bincount(word, minlength=len(words.vocabulary))
@@ -154,7 +159,11 @@ def _sparse_features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         used, counts = np.unique(np.concatenate([own_words, own_pairs]), return_counts=True)
         slots.append(used)
         values.append(counts / max(len(codes), 1))
-    return arrays.offsets_of(list(map(len, slots))), np.concatenate(slots), np.concatenate(values)
+    return Entries(
+        (first_row + arrays.owners_of(list(map(len, slots)))).astype(np.int32),
+        np.concatenate(slots, dtype=np.int32),
+        np.concatenate(values, dtype=np.float32),
+    )
 
 
 def _word_slots(words: Words) -> tuple[np.ndarray, np.ndarray]:

@@ -58,6 +58,14 @@ def test_unseen_documents_are_judged_well_and_with_calibrated_odds(spark, medium
     assert np.mean([(row.quality - row.truth) ** 2 for row in rows]) < 0.02
 
 
+def test_a_sample_of_several_shards_is_learned_as_well(spark, medium_data):
+    docs, labels = (read_table(spark, medium_data, name) for name in ("documents", "labels"))
+    model = train_quality_model(docs, labels.where("doc_id % 3 > 0"), shard_bytes=200_000)
+    unseen = labels.where("doc_id % 3 = 0").select("doc_id", F.col("quality").alias("truth"))
+    rows = score_quality(docs, model).join(unseen, "doc_id").where("NOT base_failed").collect()
+    assert np.mean([row.kept == row.truth for row in rows]) >= 0.98
+
+
 def test_stuttering_is_recognized_in_words_that_training_never_saw(spark):
     def stutter(text):
         """A text corrupted on purpose."""
