@@ -57,6 +57,8 @@ class TextEncoder:
             return self._encode_each(texts)
         data, bounds = bytes_of(texts)
         is_cut = self._safe_cuts(data)
+        # White space that ends a text does not lead the first word of the next one.
+        is_cut[bounds[1:] - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_array(data, cuts).dictionary_encode()

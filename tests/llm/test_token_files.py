@@ -5,7 +5,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -38,6 +38,7 @@ def ids_of(tokenizer_dir):
 
 @settings(max_examples=500, deadline=None)
 @given(batch=st.lists(texts, min_size=1, max_size=5))
+@example(batch=["", "\n\n", "0", "end.\n\n", None, "next"])
 def test_remembered_pieces_give_the_ids_of_whole_texts(encoders, batch):
     encoder, tokenizer = encoders
     ids, cuts = encoder.encode(pa.array(batch, pa.string()))
