@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -66,3 +67,16 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compress integers that are not negative. Bytes of equal significance are kept together."""
+    narrow = values.astype(np.min_scalar_type(values.max(initial=0)))
+    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
+    return bytes([narrow.itemsize]) + zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
+
+
+def unpack(data: bytes) -> np.ndarray:
+    """The integers that ``pack`` was given."""
+    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    return np.stack(planes, axis=1).view(f"u{data[0]}").ravel().astype(np.int64)

@@ -1,9 +1,9 @@
 """Perplexity under a Brown class-based bigram model.
 
-``P(word | previous) = P(class | previous class) * P(word | class)``. The frequent words are
-clustered one by one. Every other word, seen or not, is clustered together with those that end like
-it. All words keep their exact counts: the frequent ones in a broadcast of fixed size, and the long
-tail in a table that is joined. Words are lower-cased in A-Z, and every text ends in an end token.
+``P(word | previous) = P(class | previous class) * P(word | class)``. Every training word is
+clustered by its own neighbours. A word never seen takes the class that best fits those that end
+like it. The frequent words are looked up in a broadcast of fixed size, and the long tail in a table
+that is joined. Words are lower-cased in A-Z, and every text ends in an end token.
 """
 
 from collections.abc import Iterator
@@ -12,58 +12,64 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import bytes_of, offsets_of, scramble
-from holdfast.llm.exchange import BOUNDARY, PAIR_PACKETS, Clustering, cluster_words, pack_pairs
-from holdfast.llm.frames import broadcast
+from holdfast.llm.arrays import bytes_of, offsets_of, owners_of, pack, scramble, unpack
+from holdfast.llm.exchange import (
+    BOUNDARY,
+    PAIR_PACKETS,
+    Clustering,
+    Numbering,
+    cluster_words,
+    pack_pairs,
+)
+from holdfast.llm.frames import broadcast, materialize_by, parts_for
 from holdfast.llm.words import Words, count_words, text_slices
 from holdfast.runtime import materialize
 
 SMOOTHING = 0.1
 
 _N_ENDINGS = 512
-_FIRST_FREQUENT = 1 + _N_ENDINGS
+_IN_TAIL = -1
 _MAX_FREQUENT_BYTES = 64
+_TAIL_BYTES_PER_PACKET = 16 << 20
+_TOKENS_PER_GROUP = 1 << 20
 _TOKENS_PER_PACKET = 4 << 20
 _PARTIAL_SCORES = """
     doc_id long, n_tokens long, n_known long, log_counts double, log_classes double,
-    tail array<string>"""
+    tail array<string>, contexts array<int>"""
 
 
 class Lexicon(NamedTuple):
-    """The most frequent words in descending order. The first ``n_clustered`` have own symbols."""
+    """The most frequent words in descending order, with their ids or classes as ``labels``."""
 
     words: pa.Array
     counts: np.ndarray
-    n_clustered: int
+    labels: np.ndarray
 
-    @property
-    def n_symbols(self) -> int:
-        """The boundary, the endings and the clustered words."""
-        return _FIRST_FREQUENT + self.n_clustered
+    @classmethod
+    def of(cls, vocabulary: DataFrame, label: str, size: int) -> "Lexicon":
+        """Collect at most ``size`` short words of a table with ``word`` and ``count``."""
+        short = vocabulary.where(F.octet_length("word") <= _MAX_FREQUENT_BYTES)
+        head = short.orderBy(F.desc("count"), "word").limit(size).toArrow()
+        return cls(head["word"].combine_chunks(), head["count"].to_numpy(), head[label].to_numpy())
 
     def ranks(self, words: pa.Array) -> np.ndarray:
         """Each word's rank, or -1 in the tail."""
         return pc.fill_null(pc.index_in(words, self.words), -1).to_numpy()
 
-    def symbols(self, words: pa.Array) -> np.ndarray:
-        """The symbol as which each word is clustered: its own, or that of its last two bytes."""
-        ranks = self._replace(words=self.words[: self.n_clustered]).ranks(words)
-        data, cuts = bytes_of(words)
-        last_two = data[cuts[1:] - 1] + 256 * data[np.maximum(cuts[1:] - 2, cuts[:-1])].astype(int)
-        endings = 1 + (scramble(last_two) % _N_ENDINGS).astype(np.int32)
-        return np.where(ranks >= 0, _FIRST_FREQUENT + ranks, endings).astype(np.uint16)
-
 
 class ClassModel(NamedTuple):
-    """A trained model. ``class_words`` counts the distinct words of each class."""
+    """A trained model, whose clustering has each training ``word``, its ``count`` and ``class``.
+
+    ``class_words`` counts the distinct words of each class, and ``ending_words`` those by ending.
+    """
 
-    counts: DataFrame
     lexicon: Lexicon
     clustering: Clustering
     class_words: np.ndarray
+    ending_words: np.ndarray
 
     @property
     def n_tokens(self) -> int:
@@ -78,40 +84,48 @@ class ClassModel(NamedTuple):
         emitted = self.clustering.transitions.sum(axis=0) + SMOOTHING * outcomes
         return np.log10(transitions / transitions.sum(axis=1, keepdims=True) / emitted)
 
+    def ending_classes(self) -> np.ndarray:
+        """For each ending, the class under which the usual neighbours of its words score best."""
+        pairs, factors = self.clustering.transitions, self.log_class_factors()
+        # The mean score of the steps to and from a word of one class, if it is taken for another.
+        fits = (pairs.T @ factors + pairs @ factors.T) / np.maximum(pairs.sum(axis=1), 1)[:, None]
+        # An ending that was never seen counts as one average word.
+        weights = self.ending_words + self.class_words / max(self.class_words.sum(), 1)
+        return 1 + np.argmax((weights @ fits)[:, 1:], axis=1)
+
+
+def endings_of(words: pa.Array) -> np.ndarray:
+    """Each word's place in ``ClassModel.ending_classes``: a hash of its last two bytes."""
+    data, cuts = bytes_of(words)
+    last_two = data[cuts[1:] - 1] + 256 * data[np.maximum(cuts[1:] - 2, cuts[:-1])].astype(int)
+    return (scramble(last_two) % _N_ENDINGS).astype(np.int32)
+
 
 def train_class_model(
-    docs: DataFrame,
-    n_classes: int = 48,
-    n_clustered: int = 8192,
-    n_passes: int = 6,
-    n_broadcast: int = 1 << 18,
+    docs: DataFrame, n_classes: int = 48, *, n_passes: int = 6, n_broadcast: int = 1 << 18
 ) -> ClassModel:
     """Learn from all of every ``text``. Null and empty texts are an end token; repeats count.
 
-    ``n_broadcast``, which is at least ``n_clustered``, changes only the speed.
+    Every word may move once in two passes. ``n_broadcast`` changes only the speed.
     """
-    counts = materialize(count_words(docs), "word-counts")
-    short = counts.where(F.octet_length("word") <= _MAX_FREQUENT_BYTES)
-    head = short.orderBy(F.desc("count"), "word").limit(max(n_broadcast, n_clustered)).toArrow()
-    lexicon = Lexicon(
-        head["word"].combine_chunks(), head["count"].to_numpy(), min(n_clustered, len(head))
-    )
-    shared = broadcast(docs.sparkSession, lexicon)
-
-    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for symbols in _symbol_runs(batches, shared.value):
-            yield pack_pairs(np.roll(symbols, 1), symbols, shared.value.n_symbols)
-
-    packets = docs.select("text").mapInArrow(pair_up, PAIR_PACKETS)
-    clustering = cluster_words(packets, lexicon.n_symbols, n_classes, n_passes)
-
-    def class_of(words: pa.Array) -> pa.Array:
-        return pa.array(clustering.classes[shared.value.symbols(words)])
-
-    sizes = dict(counts.groupBy(F.arrow_udf(class_of, "int")("word")).count().collect())
-    sizes[BOUNDARY] = int(clustering.transitions.any())
-    class_words = np.array([sizes.get(number, 0) for number in range(n_classes)])
-    return ClassModel(counts, lexicon, clustering, class_words)
+    vocabulary, numbering = _number_words(materialize(count_words(docs), "word-counts"))
+    frequent = Lexicon.of(vocabulary, "id", n_broadcast)
+    packets = _count_pairs(docs, vocabulary, frequent, numbering)
+    by_id, transitions = cluster_words(packets, numbering, n_classes, n_passes)
+    words = materialize(vocabulary.join(by_id, "id").drop("id"), "word-classes")
+
+    def ending(spellings: pa.Array) -> pa.Array:
+        return pa.array(endings_of(spellings))
+
+    tallies = words.groupBy(F.arrow_udf(ending, "int")("word"), "class").count().toArrow()
+    endings, classes, n_words = (column.to_numpy() for column in tallies.columns)
+    sizes = np.zeros((_N_ENDINGS, n_classes), np.int64)
+    sizes[endings, classes] = n_words
+    class_words = sizes.sum(axis=0)
+    class_words[BOUNDARY] = int(transitions.any())
+    least = int(frequent.counts[-1]) if len(frequent.counts) else 0
+    lexicon = Lexicon.of(words.where(F.col("count") >= least), "class", n_broadcast)
+    return ClassModel(lexicon, Clustering(words, transitions), class_words, sizes)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -121,23 +135,26 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     ``unigram_score`` is the score under smoothed word counts alone. A null or empty text is the
     end token. Rows are scored independently, so ids may be null or repeated.
     """
+    n_classes = len(model.class_words)
     # Once written, the row numbers no longer depend on which executor computes them.
     numbered = _partial_scores(docs, model).withColumn("row", F.monotonically_increasing_id())
     partial = materialize(numbered, "partial-scores")
     # The first pass took tail words for unseen. Hot words are frequent, so none gets here.
     corrections = (
-        partial.select("row", F.explode("tail").alias("word"))
-        .join(model.counts, "word")
+        partial.select("row", F.posexplode("tail").alias("place", "word"))
+        .join(model.clustering.classes, "word")
         .groupBy("row")
         .agg(
             F.count("*").alias("tail_known"),
             F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("tail_gain"),
+            F.collect_list(F.col("place").cast("long") * n_classes + F.col("class")).alias("found"),
         )
     )
     rows = partial.drop("tail").join(corrections, "row", "left")
+    rows = rows.withColumn("tail_steps", _tail_steps(model))
     log_counts = F.col("log_counts") + F.zeroifnull("tail_gain")
     all_counts = model.n_tokens + SMOOTHING * (model.class_words.sum() + 1)
-    score = log_counts + F.col("log_classes")
+    score = log_counts + F.col("log_classes") + F.col("tail_steps")
     return rows.select(
         "doc_id",
         "n_tokens",
@@ -148,38 +165,85 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
-def _symbol_runs(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[np.ndarray]:
-    """The texts as symbols, each with its boundary after it, a few million at a time."""
-    run = []
+def _number_words(counts: DataFrame) -> tuple[DataFrame, Numbering]:
+    """Give each word an ``id`` above ``BOUNDARY`` that does not depend on the partitioning."""
+    n_groups = parts_for(counts.agg(F.sum("count")).first()[0] or 0, _TOKENS_PER_GROUP)
+    group = F.pmod(F.xxhash64("word"), F.lit(n_groups))
+    member = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("count"), "word"))
+    words = materialize(counts.withColumn("id", member.cast("long") * n_groups + group), "word-ids")
+    return words, Numbering(n_groups, 1 + (words.agg(F.max("id")).first()[0] or BOUNDARY))
+
+
+def _count_pairs(
+    docs: DataFrame, vocabulary: DataFrame, frequent: Lexicon, numbering: Numbering
+) -> DataFrame:
+    """All word pairs of the texts as ``PAIR_PACKETS``. Only tail words are joined for their ids."""
+    shared = broadcast(docs.sparkSession, frequent)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for paths, tails in _id_runs(batches, shared.value):
+            path, tail = np.concatenate(paths), pa.concat_arrays(tails).dictionary_encode()
+            # Until their ids are known, a run's tail words take the numbers after the last id.
+            path[path == _IN_TAIL] = numbering.n_ids + tail.indices.to_numpy().astype(np.int64)
+            spellings = pa.ListArray.from_arrays([0, len(tail.dictionary)], tail.dictionary)
+            yield pa.record_batch({"path": [pack(path)], "tail": spellings})
+
+    def pair_up(run: pa.Table, found: pa.Table) -> pa.Table:
+        path = unpack(run["path"][0].as_py())
+        in_tail = path >= numbering.n_ids
+        path[in_tail] = found.sort_by("place")["id"].to_numpy()[path[in_tail] - numbering.n_ids]
+        return pack_pairs(path, numbering)
+
+    encoded = docs.select("text").mapInArrow(encode, "path binary, tail array<string>")
+    numbered = encoded.withColumn("run", F.monotonically_increasing_id())
+    runs = materialize_by(numbered, "run", numbering.n_groups, "word-runs")
+    tails = runs.select(F.col("run").alias("owner"), F.posexplode("tail").alias("place", "word"))
+    ids = tails.join(vocabulary, "word").select("owner", "place", "id").groupBy("owner")
+    return runs.drop("tail").groupBy("run").cogroup(ids).applyInArrow(pair_up, PAIR_PACKETS)
+
+
+def _id_runs(
+    batches: Iterator[pa.RecordBatch], frequent: Lexicon
+) -> Iterator[tuple[list[np.ndarray], list[pa.Array]]]:
+    """The texts as ids, each with its boundary after it, a few million at a time; and the tail."""
+    known, paths, tails = np.append(frequent.labels, _IN_TAIL), [], []
     for batch in text_slices(batches):
         words = Words.of(batch["text"], lower=True)
-        symbols = lexicon.symbols(words.vocabulary)[words.codes]
-        run.append(np.insert(symbols, words.offsets[1:], BOUNDARY))
-        if sum(map(len, run)) >= _TOKENS_PER_PACKET:
-            yield np.concatenate(run)
-            run = []
-    if run:
-        yield np.concatenate(run)
+        ids = known[frequent.ranks(words.vocabulary)][words.codes]
+        paths.append(np.insert(ids, words.offsets[1:], BOUNDARY))
+        tails.append(words.vocabulary.take(words.codes[ids == _IN_TAIL]))
+        tail_bytes = sum(tail.nbytes for tail in tails)
+        if sum(map(len, paths)) >= _TOKENS_PER_PACKET or tail_bytes >= _TAIL_BYTES_PER_PACKET:
+            yield paths, tails
+            paths, tails = [], []
+    if paths:
+        yield paths, tails
 
 
 def _partial_scores(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """All of a text's score that the broadcast settles, and its ``tail`` words."""
+    """All of a text's score that the broadcast settles, and its ``tail`` words.
+
+    ``contexts`` has three classes for each of those: before it, of its ending, and after it.
+    """
     shared = broadcast(docs.sparkSession, model.lexicon)
-    classes, factors = model.clustering.classes, model.log_class_factors()
+    ending_classes, factors = model.ending_classes(), _settled_factors(model)
     n_ends = model.clustering.transitions[BOUNDARY].sum()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log_counts = np.log10(np.append(shared.value.counts, 0) + SMOOTHING)
+        classes = np.append(shared.value.labels, _IN_TAIL)
         for batch in text_slices(batches):
             words = Words.of(batch["text"], lower=True)
             ranks = shared.value.ranks(words.vocabulary)
-            symbols = shared.value.symbols(words.vocabulary)
-            path = np.insert(classes[symbols][words.codes], words.offsets[1:], BOUNDARY)
+            path = np.insert(classes[ranks][words.codes], words.offsets[1:], BOUNDARY)
             in_tail = (ranks < 0)[words.codes]
             n_tail = words.sum_by_text(in_tail)
             of_words = words.sum_by_text(log_counts[ranks][words.codes])
             steps = factors[np.roll(path, 1), path]
             tail = words.vocabulary.take(words.codes[in_tail])
+            places = np.flatnonzero(path == _IN_TAIL)
+            around = [path[places - 1], ending_classes[endings_of(tail)], path[places + 1]]
+            contexts = np.stack(around, axis=1).ravel().astype(np.int32)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -188,7 +252,31 @@ def _partial_scores(docs: DataFrame, model: ClassModel) -> DataFrame:
                     "log_counts": of_words + np.log10(n_ends + SMOOTHING),
                     "log_classes": np.add.reduceat(steps, offsets_of(words.lengths + 1)[:-1]),
                     "tail": pa.ListArray.from_arrays(offsets_of(n_tail), tail),
+                    "contexts": pa.ListArray.from_arrays(3 * offsets_of(n_tail), contexts),
                 }
             )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, _PARTIAL_SCORES)
+
+
+def _tail_steps(model: ClassModel) -> Column:
+    """The class factors of a text's steps to and from tail words, with the classes ``found``."""
+    factors, n_classes = _settled_factors(model), len(model.class_words)
+
+    def add_up(contexts: pa.Array, found: pa.Array) -> pa.Array:
+        before, own, after = contexts.flatten().to_numpy().reshape(-1, 3).T.copy()
+        n_tail = contexts.value_lengths().to_numpy() // 3
+        texts = owners_of(pc.fill_null(found.value_lengths(), 0).to_numpy())
+        places, classes = np.divmod(found.flatten().to_numpy(), n_classes)
+        own[offsets_of(n_tail)[texts] + places] = classes
+        # A step between two tail words is counted with the second.
+        before = np.where(before == _IN_TAIL, np.roll(own, 1), before)
+        steps = factors[before, own] + factors[own, after]
+        return pa.array(np.bincount(owners_of(n_tail), steps, len(n_tail)), pa.float64())
+
+    return F.arrow_udf(add_up, "double")("contexts", "found")
+
+
+def _settled_factors(model: ClassModel) -> np.ndarray:
+    """The log class factors, and zeros for the steps to and from ``_IN_TAIL``."""
+    return np.pad(model.log_class_factors(), (0, 1))

@@ -1,12 +1,13 @@
 """Exchange clustering: word classes under which a class bigram model fits a corpus best.
 
-Words are numbered. Each keeps the counts of its successors and predecessors in one table row, whose
-length the number of words bounds. In a pass, each word is taken out of its class and put
-into the one where it raises the likelihood most. Words do not see each other's moves, so only a
-random half of them moves per pass, and the best classes seen are the result.
+Words are numbered and dealt into groups. One table row holds the counts of all successors and
+predecessors of a group's words. It stays where it is, and the groups send each other the classes of
+the words they have as neighbours. In a pass, each word is taken out of its class and put into the
+one where it raises the likelihood most. Words do not see each other's moves, so a random half of
+them moves in one pass and the rest in the next, and the best classes seen are the result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,22 +15,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import offsets_of, owners_of, run_starts
-from holdfast.llm.frames import parts_for
+from holdfast.llm.arrays import offsets_of, owners_of, pack, run_starts, scramble, unpack
+from holdfast.llm.frames import materialize_by
 from holdfast.runtime import materialize
 
 BOUNDARY = 0
-PAIR_PACKETS = "group int, pairs binary, counts binary"
+PAIR_PACKETS = "group long, cells binary, counts binary"
 
-_MAX_WORDS = 1 << 16
-_WORDS_PER_GROUP = 64
-_NEIGHBOURS = "word int, neighbours array<int>, counts array<long>"
+_CELLS_PER_MERGE = 1 << 20
+_WORDS_PER_STEP = 1024
+_NEIGHBOURS = "group long, lengths binary, slots binary, counts binary, loops binary, routes binary"
+_MESSAGES = "group long, sender long, classes binary"
+
+
+class Numbering(NamedTuple):
+    """Word ``member * n_groups + group`` belongs to ``group``. All numbers are below ``n_ids``."""
+
+    n_groups: int
+    n_ids: int
 
 
 class Clustering(NamedTuple):
-    """The class of each word, and how often each class is followed by each other."""
+    """The table of the words' classes, and how often each class is followed by each other."""
 
-    classes: np.ndarray
+    classes: DataFrame
     transitions: np.ndarray
 
     def likelihood(self) -> float:
@@ -37,139 +46,237 @@ class Clustering(NamedTuple):
         return _x_log_x(self.transitions).sum() - 2 * _x_log_x(self.transitions.sum(axis=1)).sum()
 
 
-def pack_pairs(first: np.ndarray, second: np.ndarray, n_words: int) -> pa.RecordBatch:
-    """Count some consecutive pairs, as ``PAIR_PACKETS`` for the groups of both their words."""
-    pairs, counts = np.unique(first.astype(np.uint32) * n_words + second, return_counts=True)
-    first, second = np.divmod(pairs.astype(np.uint32), n_words)
-    # Neighbour n is word n as a successor, and neighbour n_words + n is word n as a predecessor.
-    word, neighbour = np.concatenate([first, second]), np.concatenate([second, first + n_words])
-    member, group = np.divmod(word, _n_groups(n_words))
-    order = np.argsort(group.astype(np.uint16), kind="stable")
-    starts = np.flatnonzero(run_starts(group[order]))
-    cells = (member * (2 * n_words) + neighbour)[order]
-    counts = np.tile(counts.astype(np.uint32), 2)[order]
-    return pa.record_batch(
-        {
-            "group": group[order[starts]].astype(np.int32),
-            "pairs": [part.tobytes() for part in np.split(cells, starts[1:])],
-            "counts": [part.tobytes() for part in np.split(counts, starts[1:])],
-        }
-    )
+def pack_pairs(path: np.ndarray, numbering: Numbering) -> pa.Table:
+    """Count the pairs on a closed path, as ``PAIR_PACKETS`` for the groups of both their words."""
+    n_groups, n_ids = numbering
+    groups = (path % n_groups).astype(np.min_scalar_type(n_groups))
+    order = np.argsort(groups, kind="stable")
+    packets = []
+    for places in np.split(order, np.flatnonzero(run_starts(groups[order]))[1:]):
+        # Line 2m has the successors of member m, and line 2m + 1 its predecessors.
+        lines = 2 * (path[places] // n_groups)
+        after = lines * n_ids + path.take(places + 1, mode="wrap")
+        before = (lines + 1) * n_ids + path[places - 1]
+        cells, counts = np.unique(np.concatenate([after, before]), return_counts=True)
+        gaps = pack(np.diff(cells, prepend=0))
+        packets.append({"group": int(groups[places[0]]), "cells": gaps, "counts": pack(counts)})
+    return pa.Table.from_pylist(packets)
 
 
 def cluster_words(
-    packets: DataFrame, n_words: int, n_classes: int, n_passes: int, seed: int = 42
+    packets: DataFrame, numbering: Numbering, n_classes: int, n_passes: int, seed: int = 42
 ) -> Clustering:
-    """Cluster the words of all ``pack_pairs``. ``BOUNDARY`` keeps class 0 to itself."""
-    if n_words > _MAX_WORDS or n_classes < 2:
-        raise ValueError(f"Clustering takes at most {_MAX_WORDS} words and at least two classes")
-    table = materialize(_neighbour_table(packets, n_words), "word-neighbours")
+    """Give each ``id`` of all ``pack_pairs`` a ``class``. ``BOUNDARY`` keeps class 0 to itself."""
+    if n_classes < 2:
+        raise ValueError("Clustering takes at least two classes")
+    n_groups = numbering.n_groups
+    table = materialize_by(_neighbour_table(packets, numbering), "group", n_groups, "neighbours")
+
+    def settle(messages: DataFrame) -> Clustering:
+        stored = materialize(messages, "neighbour-classes")
+        return Clustering(stored, _count_transitions(table, stored, n_classes))
+
     random = np.random.default_rng(seed)
-    classes = np.append(BOUNDARY, 1 + np.arange(n_words - 1) % (n_classes - 1)).astype(np.int32)
-    best = current = Clustering(classes, _count_transitions(table, classes, n_classes))
+    best = current = settle(_first_classes(table, n_groups, n_classes))
     for number in range(n_passes):
         if number % 2 == 0:
-            half = random.integers(2, size=n_words)
-        classes = _exchange(table, current, movable=half == number % 2)
-        current = Clustering(classes, _count_transitions(table, classes, n_classes))
+            draw = int(random.integers(1 << 62))
+        current = settle(_exchange(table, current, n_groups, draw, half=number % 2))
         best = max(best, current, key=Clustering.likelihood)
-    return best
+    return best._replace(classes=_classes_by_id(best.classes, n_groups))
 
 
-def best_class(transitions: np.ndarray, after: np.ndarray, before: np.ndarray, loops: float) -> int:
-    """Where a word that belongs to no class adds most to the likelihood.
+def best_classes(
+    transitions: np.ndarray,
+    own: np.ndarray,
+    after: np.ndarray,
+    before: np.ndarray,
+    loops: np.ndarray,
+) -> np.ndarray:
+    """Where each word adds most to the likelihood, if it alone is taken out of its class ``own``.
 
     It follows itself ``loops`` times; ``after`` and ``before`` count its other neighbours by class.
     """
-    now, own, sizes = _x_log_x(transitions), np.diag(transitions), transitions.sum(axis=1) + before
-    as_first = (_x_log_x(transitions + after) - now).sum(axis=1)
-    as_second = (_x_log_x(transitions + before[:, None]) - now).sum(axis=0)
+    gains = _row_gains(transitions, own, after, before, loops)
+    gains += _row_gains(transitions.T, own, before, after, loops)
     # The diagonal cell grows by all three counts at once, not by each apart.
-    together = _x_log_x(own + after + before + loops) + _x_log_x(own)
-    apart = _x_log_x(own + after) + _x_log_x(own + before)
-    grown = _x_log_x(sizes + after.sum() + loops) - _x_log_x(sizes)
-    return 1 + int(np.argmax((as_first + as_second + together - apart - 2 * grown)[1:]))
+    word, target = np.nonzero((after > 0) & (before > 0) | (loops > 0)[:, None])
+    one, two = after[word, target], before[word, target]
+    together = one + two + loops[word]
+    cell = transitions[target, target] - together * (target == own[word])
+    gains[word, target] += _growth(cell, together) - _growth(cell, one) - _growth(cell, two)
+    sizes, counts = transitions.sum(axis=1), after.sum(axis=1) + loops
+    kinds, kind = np.unique(counts, return_inverse=True)
+    grown = _growth(sizes, kinds[:, None])[kind]
+    grown[np.arange(len(own)), own] = _growth(sizes[own] - counts, counts)
+    return 1 + np.argmax((gains - 2 * grown)[:, 1:], axis=1)
+
+
+def _row_gains(
+    transitions: np.ndarray,
+    own: np.ndarray,
+    after: np.ndarray,
+    before: np.ndarray,
+    loops: np.ndarray,
+) -> np.ndarray:
+    """What each word's successors add to each class's row, once the word has left ``own``."""
+    n_classes = len(transitions)
+    word, column = np.nonzero(after)
+    count = after[word, column]
+    # Most counts are small, so many words share each term.
+    kinds, kind = np.unique(count * n_classes + column, return_inverse=True)
+    terms = _growth(transitions.T[kinds % n_classes], kinds[:, None] // n_classes)[kind]
+    # Only the column and the row of a word's own class have lost anything by its leaving.
+    inside = column == own[word]
+    left = transitions.T[column[inside]] - before[word[inside]]
+    terms[inside] = _growth(left, count[inside, None])
+    left = transitions[own[word], column] - count - inside * (before[word, column] + loops[word])
+    terms[np.arange(len(word)), own[word]] = _growth(left, count)
+    gains, starts = np.zeros(after.shape), np.flatnonzero(run_starts(word))
+    gains[word[starts]] = np.add.reduceat(terms, starts)
+    return gains
+
+
+def _neighbour_table(packets: DataFrame, numbering: Numbering) -> DataFrame:
+    """One row of packed arrays per group.
+
+    Its lines have ``lengths`` cells. Each cell has one of the ``counts``, and one of the ``slots``:
+    where its neighbour's class stands in the messages to the group, in the order of their senders.
+    ``routes`` lists which members' classes each group is sent. A group sends itself all of them.
+    """
+    n_groups, n_ids = numbering
+    width = n_ids // n_groups + 1
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, n_waiting = [], 0
+        for packet in (packet for batch in batches for packet in batch.to_pylist()):
+            parts.append((np.cumsum(unpack(packet["cells"])), unpack(packet["counts"])))
+            n_waiting += len(parts[-1][0])
+            if n_waiting > max(_CELLS_PER_MERGE, len(parts[0][0])):
+                parts, n_waiting = [_merge(parts)], 0
+        cells, counts = _merge(parts)
+        parts.clear()
+        lines, neighbours = np.divmod(cells, n_ids)
+        group, members = packet["group"], lines // 2
+        n_members = members[-1] + 1
+        is_loop = (neighbours == members * n_groups + group) & (lines % 2 == 0)
+        # Both its words hold a pair, so sender and receiver list the same members on their own.
+        theirs, everyone = neighbours % n_groups * width, group * width + np.arange(n_members)
+        routes = np.sort(np.append(theirs + members, everyone))
+        routes = routes[run_starts(routes)]
+        wanted = np.append(theirs + neighbours // n_groups, everyone)
+        arrays = {
+            "lengths": np.bincount(lines, minlength=2 * n_members),
+            "slots": np.unique(wanted, return_inverse=True)[1][: len(cells)],
+            "counts": counts,
+            "loops": np.bincount(members[is_loop], counts[is_loop], n_members).astype(np.int64),
+            "routes": np.diff(routes // width * n_members + routes % width, prepend=0),
+        }
+        yield pa.record_batch({"group": [group]} | {name: [pack(arrays[name])] for name in arrays})
 
-def _n_groups(n_words: int) -> int:
-    return parts_for(n_words, _WORDS_PER_GROUP)
+    return packets.groupBy("group").applyInArrow(add_up, _NEIGHBOURS)
 
 
-def _few_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first in range(0, len(batch), _WORDS_PER_GROUP):
-            yield batch.slice(first, _WORDS_PER_GROUP)
+def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells of some lists of cells and counts, ascending, with their totals."""
+    cells, counts = map(np.concatenate, zip(*parts, strict=True))
+    order = np.argsort(cells, kind="stable")
+    starts = np.flatnonzero(run_starts(cells[order]))
+    return cells[order[starts]], np.add.reduceat(counts[order], starts)
 
 
-def _neighbour_table(packets: DataFrame, n_words: int) -> DataFrame:
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(_WORDS_PER_GROUP * 2 * n_words, np.int64)
-        for packet in (packet for batch in batches for packet in batch.to_pylist()):
-            cells, counts = (np.frombuffer(packet[name], np.uint32) for name in ("pairs", "counts"))
-            totals[cells] += counts
-        cells = np.flatnonzero(totals)
-        member, neighbour = np.divmod(cells.astype(np.int32), 2 * n_words)
-        members, n_neighbours = np.unique(member, return_counts=True)
-        yield pa.record_batch(
-            {
-                "word": members * _n_groups(n_words) + packet["group"],
-                "neighbours": pa.ListArray.from_arrays(offsets_of(n_neighbours), neighbour),
-                "counts": pa.ListArray.from_arrays(offsets_of(n_neighbours), totals[cells]),
-            }
-        )
+def _messages(row: dict, classes: np.ndarray) -> pa.Table:
+    """Tell each group the classes of those members that it has as neighbours."""
+    receivers, members = np.divmod(np.cumsum(unpack(row["routes"])), len(classes))
+    starts = np.flatnonzero(run_starts(receivers))
+    return pa.table(
+        {
+            "group": receivers[starts],
+            "sender": np.full(len(starts), row["group"]),
+            "classes": [pack(part) for part in np.split(classes[members], starts[1:])],
+        }
+    )
+
+
+def _visit(
+    table: DataFrame,
+    messages: DataFrame,
+    function: Callable[[dict, np.ndarray, np.ndarray], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call a function with each group's row, its members' classes and those of its cells."""
+
+    def deliver(rows: pa.Table, inbox: pa.Table) -> pa.Table:
+        (row,) = rows.to_pylist()
+        sent = {each["sender"]: unpack(each["classes"]) for each in inbox.to_pylist()}
+        known = np.concatenate([sent[sender] for sender in sorted(sent)])
+        return function(row, sent[row["group"]], known[unpack(row["slots"])])
+
+    return table.groupBy("group").cogroup(messages.groupBy("group")).applyInArrow(deliver, schema)
 
-    return packets.groupBy("group").applyInArrow(add_up, _NEIGHBOURS)
 
+def _first_classes(table: DataFrame, n_groups: int, n_classes: int) -> DataFrame:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            ids = np.arange(len(unpack(row["loops"]))) * n_groups + row["group"]
+            classes = np.where(ids == BOUNDARY, BOUNDARY, 1 + (ids - 1) % (n_classes - 1))
+            yield from _messages(row, classes).to_batches()
 
-def _profiles(batch: pa.RecordBatch, classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, ...]:
-    """The words of a batch, their successors and predecessors by class, and their own repeats."""
-    words, counts = batch["word"].to_numpy(), batch["counts"].flatten().to_numpy()
-    row = owners_of(batch["neighbours"].value_lengths().to_numpy())
-    neighbours = batch["neighbours"].flatten().to_numpy()
-    cells = row * (2 * n_classes) + np.concatenate([classes, classes + n_classes])[neighbours]
-    sums = np.bincount(cells, counts, len(words) * 2 * n_classes).reshape(-1, 2, n_classes)
-    is_loop = neighbours == words[row]
-    return words, sums[:, 0], sums[:, 1], np.bincount(row[is_loop], counts[is_loop], len(words))
+    return table.select("group", "loops", "routes").mapInArrow(deal, _MESSAGES)
 
 
-def _count_transitions(table: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((n_classes, n_classes))
-        for batch in _few_words(batches):
-            words, after, _, _ = _profiles(batch, classes, n_classes)
-            np.add.at(totals, classes[words], after)
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "count": totals.ravel()[cells]})
+def _count_transitions(table: DataFrame, messages: DataFrame, n_classes: int) -> np.ndarray:
+    def count(row: dict, own: np.ndarray, around: np.ndarray) -> pa.Table:
+        firsts = (2 * own[:, None] + np.arange(2)).ravel() * n_classes
+        cells = np.repeat(firsts, unpack(row["lengths"])) + around
+        sums = np.bincount(cells, unpack(row["counts"]), 2 * n_classes**2)
+        totals = sums.reshape(n_classes, 2, n_classes)[:, 0].ravel()
+        return pa.table({"cell": np.flatnonzero(totals), "count": totals[totals > 0]})
 
-    sums = table.mapInArrow(count, "cell long, count double").groupBy("cell").agg(F.sum("count"))
+    partial = _visit(table.drop("routes"), messages, count, "cell long, count double")
+    sums = partial.groupBy("cell").agg(F.sum("count"))
     cells, counts = (column.to_numpy() for column in sums.toArrow().columns)
     return np.bincount(cells, counts, n_classes**2).reshape(n_classes, n_classes).astype(float)
 
 
-def _exchange(table: DataFrame, current: Clustering, movable: np.ndarray) -> np.ndarray:
-    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transitions = current.transitions
-        for batch in _few_words(batches):
-            words = batch["word"].to_numpy()
-            batch = batch.filter(movable[words] & (words != BOUNDARY))
-            chosen = []
-            for word, after, before, loops in zip(
-                *_profiles(batch, current.classes, len(transitions)), strict=True
-            ):
-                own = current.classes[word]
-                after[own] -= loops
-                before[own] -= loops
-                without = transitions.copy()
-                without[own] -= after
-                without[:, own] -= before
-                without[own, own] -= loops
-                chosen.append(best_class(without, after, before, loops))
-            yield pa.record_batch({"word": batch["word"], "class": np.array(chosen, np.int32)})
-
-    moves = table.mapInArrow(move, "word int, class int").toArrow()
-    classes = current.classes.copy()
-    classes[moves["word"].to_numpy()] = moves["class"].to_numpy()
-    return classes
+def _exchange(
+    table: DataFrame, current: Clustering, n_groups: int, draw: int, half: int
+) -> DataFrame:
+    transitions, n_classes = current.transitions, len(current.transitions)
+
+    def move(row: dict, own: np.ndarray, around: np.ndarray) -> pa.Table:
+        lengths, counts, loops = (unpack(row[name]) for name in ("lengths", "counts", "loops"))
+        ids = np.arange(len(own)) * n_groups + row["group"]
+        movable = (scramble(ids + draw) % 2 == half) & (ids != BOUNDARY)
+        offsets, classes = offsets_of(lengths), own.copy()
+        for first in range(0, len(own), _WORDS_PER_STEP):
+            last = min(first + _WORDS_PER_STEP, len(own))
+            span = slice(offsets[2 * first], offsets[2 * last])
+            cells = owners_of(lengths[2 * first : 2 * last]) * n_classes + around[span]
+            sums = np.bincount(cells, counts[span], (last - first) * 2 * n_classes)
+            words = first + np.flatnonzero(movable[first:last])
+            sums = sums.reshape(-1, 2, n_classes)[words - first].astype(np.int64)
+            sums[np.arange(len(words)), :, own[words]] -= loops[words, None]
+            after, before = sums[:, 0], sums[:, 1]
+            classes[words] = best_classes(transitions, own[words], after, before, loops[words])
+        return _messages(row, classes)
+
+    return _visit(table, current.classes, move, _MESSAGES)
+
+
+def _classes_by_id(messages: DataFrame, n_groups: int) -> DataFrame:
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            classes = unpack(row["classes"]).astype(np.int32)
+            ids = np.arange(len(classes)) * n_groups + row["group"]
+            yield pa.record_batch({"id": ids, "class": classes})
+
+    own = messages.where(F.col("group") == F.col("sender"))
+    return own.mapInArrow(spread, "id long, class int")
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.words import slice_bounds
 from holdfast.operators.joins import hot_keys, salted_join
+from holdfast.runtime import scratch_folder
 
 
 def spare_name() -> str:
@@ -66,6 +67,18 @@ def look_up(
     return salted_join(facts, table, on, hot_keys(facts, on), spread_by, how)
 
 
+def materialize_by(rows: DataFrame, key: str, n_keys: int, purpose: str) -> DataFrame:
+    """Like ``materialize``, but in buckets, so that grouping by ``key`` never shuffles the rows."""
+    spark, name = rows.sparkSession, spare_name()
+    n_buckets = min(n_keys, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    path = scratch_folder(spark, purpose)
+    rows.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=path, compression="zstd")
+    stored = spark.table(name)
+    # Only the catalog's entry goes. The files stay, and the DataFrame knows their buckets.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts in UTF-8."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

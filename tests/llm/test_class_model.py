@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from holdfast.llm import class_model, exchange
 from holdfast.llm.class_model import score_texts, train_class_model
-from holdfast.llm.exchange import Clustering, best_class
+from holdfast.llm.exchange import Clustering
 from tests.llm.support import documents, lower, odd_rows, prose, with_clashes, words
 
 END = " "
@@ -20,8 +21,9 @@ def tokens(text):
 
 
 def classes_of(model, spellings):
-    symbols = model.lexicon.symbols(pa.array(spellings))
-    return dict(zip(spellings, model.clustering.classes[symbols].tolist(), strict=True))
+    seen = dict(model.clustering.classes.select("word", "class").collect())
+    unseen = model.ending_classes()[class_model.endings_of(pa.array(spellings))].tolist()
+    return {word: seen.get(word, other) for word, other in zip(spellings, unseen, strict=True)}
 
 
 def sentences(seed):
@@ -32,7 +34,7 @@ def sentences(seed):
 def test_scores_equal_counting_by_hand(spark, many_partitions):
     training = [(n, prose(n, 80)) for n in range(40)] + odd_rows()
     rows = [*training, (50, f"{prose(50, 200)} never SEEN")]
-    model = train_class_model(documents(spark, training), 5, 30, n_passes=2, n_broadcast=100)
+    model = train_class_model(documents(spark, training), 5, n_passes=2, n_broadcast=100)
     counts = Counter(token for _, text in training for token in tokens(text))
     group = classes_of(model, list({w for _, text in rows for w in words(lower(text))})) | {END: 0}
     pairs = Counter(
@@ -79,9 +81,52 @@ def test_a_move_goes_where_the_likelihood_is_highest(seed):
         return np.bincount(placed[:-1] * 6 + placed[1:], minlength=36).reshape(6, 6)
 
     apart = transitions(5)
-    chosen = best_class(apart[:5, :5], apart[5, :5], apart[:5, 5], apart[5, 5])
+    profile = apart[None, 5, :5], apart[None, :5, 5], apart[None, 5, 5]
     likelihoods = [Clustering(classes, transitions(own)).likelihood() for own in range(1, 5)]
-    assert likelihoods[chosen - 1] == pytest.approx(max(likelihoods))
+    for own in range(1, 5):
+        (chosen,) = exchange.best_classes(transitions(own)[:5, :5], np.array([own]), *profile)
+        assert likelihoods[chosen - 1] == pytest.approx(max(likelihoods))
+
+
+def test_rare_words_that_end_alike_are_told_apart_by_their_neighbours(spark):
+    def text(first, one="noun", two="verb"):
+        return " ".join(f"the {n}{one}-x is to {n}{two}-x it" for n in range(first, first + 100))
+
+    # Of these 70,000 words, each is seen once.
+    model = train_class_model(documents(spark, [(n, text(n)) for n in range(0, 35_000, 100)]))
+    rows = [(1, text(9900)), (2, text(9900, "verb", "noun"))]
+    fluent, swapped = sorted(score_texts(documents(spark, rows), model).collect())
+    assert fluent.unigram_score == pytest.approx(swapped.unigram_score)
+    assert 10 * fluent.perplexity < swapped.perplexity
+
+
+def test_every_word_of_every_group_moves_by_its_own_counts(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(class_model, "_TOKENS_PER_GROUP", 100)
+    monkeypatch.setattr(exchange, "_CELLS_PER_MERGE", 10)
+    monkeypatch.setattr(exchange, "_WORDS_PER_STEP", 7)
+    rows = [(n, f"{prose(n, 30)} so so {'long' * 20}") for n in range(15)] + [(15, None)]
+    path = [END, *(token for _, text in rows for token in tokens(text))]
+    spellings = sorted(set(path) - {END})
+
+    def count(group):
+        placed = np.array([group[token] for token in path])
+        return np.bincount(placed[:-1] * 5 + placed[1:], minlength=25).reshape(5, 5)
+
+    def train(n_passes, n_broadcast):
+        docs = documents(spark, rows, partitions=2 + n_passes)
+        model = train_class_model(docs, 5, n_passes=n_passes, n_broadcast=n_broadcast)
+        group = classes_of(model, spellings) | {END: 0}
+        assert (model.clustering.transitions == count(group)).all()
+        return group
+
+    def went_to_best(word, old, new):
+        fits = [Clustering(None, count(old | {word: own})).likelihood() for own in range(1, 5)]
+        return fits[new[word] - 1] == pytest.approx(max(fits))
+
+    start, middle, end = train(0, 1000), train(1, 10), train(2, 0)
+    for word in spellings:
+        early = went_to_best(word, start, middle) and middle[word] == end[word]
+        assert early or (start[word] == middle[word] and went_to_best(word, middle, end))
 
 
 def test_a_model_of_nothing_knows_nothing(spark):
