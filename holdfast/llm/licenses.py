@@ -5,7 +5,9 @@ words and word pairs, as a join on the term. A file that names no licence inheri
 nearest directory above it with a licence file. Only notices are shuffled, each distinct one once.
 """
 
-from collections.abc import Mapping, Sequence
+import json
+import re
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -16,11 +18,13 @@ from holdfast.llm.frames import document_key, look_up
 from holdfast.llm.license_templates import FALLBACK, TEMPLATES
 from holdfast.runtime import checkpoint, small_frame
 
-# A line or comment block is a header if it holds one of these, in any case.
+# A line, paragraph or run of lines may be a header if it holds one of these, in any case.
 CUES = ("licen", "rights reserved", "permission", "public domain", "redistribut", "proprietary")
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser))?$"
 _COMMENT = r"[ \t]*+[#/*;%-]++[ \t]*+\S"
+_CUE = "|".join(CUES).replace(" ", r"\W++")
+_WORD = r"[\p{L}\p{N}]++"
 _MAX_TEMPLATE_CHARACTERS = 16 << 20
 
 
@@ -31,8 +35,8 @@ def scan_licenses(
 
     Returns ``doc_id``, ``path``, ``license``, ``cosine``, ``evidence`` (header, license_file or
     inherited) and ``evidence_path``; the last four are null if no licence is found. A header may
-    stand anywhere in a text. Of several matches the highest cosine wins, then the first name. A
-    licence file that matches no template passes nothing on.
+    stand anywhere in a text and be wrapped at any width. Of several matches the highest cosine
+    wins, then the first name. A licence file that matches no template passes nothing on.
 
     A null or empty text can only inherit, and a null path can neither inherit nor pass on.
     Repeated rows get the same answer, and ids may be null.
@@ -44,7 +48,7 @@ def scan_licenses(
             "path",
             F.regexp_extract("path", "(?s)^.*/", 0).alias("directory"),
             is_license_file.alias("is_license_file"),
-            _notices(F.col("text"), is_license_file).alias("notices"),
+            _notices(F.col("text"), is_license_file, templates).alias("notices"),
         )
     )
     notices = rows.select("key", F.explode("notices").alias("notice"))
@@ -68,26 +72,82 @@ def scan_licenses(
 
 
 def _has_cue(text: Column) -> Column:
-    return reduce(or_, (text.contains(cue) for cue in CUES))
+    """The words of a cue may stand on two lines. A plain search spares most texts the pattern."""
+    return reduce(or_, (text.contains(cue.split()[-1]) for cue in CUES)) & text.rlike(_CUE)
 
 
-def _notices(text: Column, is_license_file: Column) -> Column:
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """As the argument of a lambda, a value is computed once rather than at each use."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _notices(
+    text: Column, is_license_file: Column, templates: Mapping[str, Sequence[str]]
+) -> Column:
     """The lower-cased parts of a text that are compared with the templates.
 
-    These are the lines and the paragraphs of comments that have a cue. In a licence file, plain
-    paragraphs and the whole text count as well.
+    These are the lines, the paragraphs of comments and of plain text, and the runs of lines that
+    have a cue. In a licence file, the whole text counts as well.
     """
 
     def parts(lower: Column) -> Column:
         continued = rf"(?m)^({_COMMENT}.*)\r?\n(?={_COMMENT})"
         blocks = F.split(F.regexp_replace(lower, continued, "$1 "), "\n")
-        paragraphs = F.array_append(F.split(lower, r"\n[ \t\r]*\n"), lower)
-        more = F.when(is_license_file, paragraphs).otherwise(F.array())
-        cued = F.filter(F.concat(F.split(lower, "\n"), blocks, more), _has_cue)
-        return F.when(_has_cue(lower), F.array_distinct(cued))
+        lines, paragraphs = F.split(lower, "\n"), F.split(lower, r"\n[ \t\r]*\n")
+        whole = F.when(is_license_file, F.array(lower)).otherwise(F.array())
+        every = F.concat(lines, blocks, paragraphs, _runs(lower, templates), whole)
+        return F.when(_has_cue(lower), F.array_distinct(F.filter(every, _has_cue)))
+
+    return _let(F.lower(text), parts)
+
+
+def _runs(lower: Column, templates: Mapping[str, Sequence[str]]) -> Column:
+    """Around each cue, the lines that each template with that cue would fill if it stood there.
+
+    They set a wrapped notice apart from the code or prose that shares its paragraph.
+    """
+    reaches = F.from_json(F.lit(json.dumps(_reaches(templates))), "map<string, array<array<int>>>")
 
-    # As the argument of a lambda, the text is lower-cased once rather than at each use.
-    return F.transform(F.array(F.lower(text)), parts)[0]
+    def line_numbers(line: Column, number: Column) -> Column:
+        return F.array_repeat(number.cast("long"), F.regexp_count(line, F.lit(_WORD)))
+
+    def runs(text: Column) -> Column:
+        lines, words, n_lines = text["lines"], text["words"], F.size(text["lines"])
+
+        def line_of(place: Column) -> Column:
+            return text["line_of"][F.greatest(F.least(place, F.size(words) - 1), F.lit(0))]
+
+        def spans_at(word: Column, place: Column) -> Column:
+            # As one number, a first and a last line are made distinct in linear time.
+            return F.transform(
+                F.try_element_at(reaches, word),
+                lambda reach: line_of(place - reach[0]) * n_lines + line_of(place + reach[1]),
+            )
+
+        def joined(span: Column) -> Column:
+            first, last = F.call_function("div", span, n_lines), span % n_lines
+            return F.array_join(F.slice(lines, first + 1, last - first + 1), "\n")
+
+        spans = F.flatten(F.array_compact(F.transform(words, spans_at)))
+        return F.transform(F.array_distinct(spans), joined)
+
+    split = F.struct(
+        F.split(lower, "\n").alias("lines"),
+        F.regexp_extract_all(lower, F.lit(_WORD), 0).alias("words"),
+        F.flatten(F.transform(F.split(lower, "\n"), line_numbers)).alias("line_of"),
+    )
+    return _let(split, runs)
+
+
+def _reaches(templates: Mapping[str, Sequence[str]]) -> dict[str, list[tuple[int, int]]]:
+    """For the word at which a template's first cue starts, how many come before and after it."""
+    reaches = {}
+    for text in (text for notices in templates.values() for text in notices):
+        words = re.findall(r"[^\W_]+", text.lower())
+        if cue := re.search(_CUE, " ".join(words)):
+            place = cue.string.count(" ", 0, cue.start())
+            reaches.setdefault(words[place], set()).add((place, len(words) - 1 - place))
+    return {word: sorted(own) for word, own in reaches.items()}
 
 
 def _term_frequencies(texts: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:

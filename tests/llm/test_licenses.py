@@ -13,8 +13,8 @@ from tests.llm.support import prose, unordered, with_clashes
 FILES = "doc_id long, path string, text string"
 
 
-def wrapped(name, mark=""):
-    lines = textwrap.wrap(" ".join(TEMPLATES[name][-1].split()), 60)
+def wrapped(name, mark="", width=60):
+    lines = textwrap.wrap(" ".join(TEMPLATES[name][-1].split()), width)
     return "\n".join(mark + line for line in lines)
 
 
@@ -43,6 +43,30 @@ def test_headers_come_first_and_then_the_nearest_licence_file(spark):
     assert unordered(rows) == unordered((path, *result) for path, _, *result in cases)
 
 
+def test_wrapped_headers_are_found_in_any_file(spark):
+    # The files and their copyright holder are made up for the test.
+    filler = textwrap.fill(prose(4, 400))
+    layouts = {
+        "plain.txt": f"{{}}\n\n{filler}",
+        "docstring.py": f'"""{{}}\n"""\n{filler}',
+        "page.html": f"<!--\n{{}}\n-->\n{filler}",
+        "block.c": f"/*\n{{}} */\n{filler}".replace("\n", "\r\n"),
+        "unbroken.txt": f"{filler}\n{{}}\n{filler}",
+    }
+    cases = [("LICENSE", wrapped("ISC"), "ISC", "license_file")]
+    for name, width, gap, layout in itertools.product(
+        ["MIT", "BSD-3-Clause", "GPL-2.0", "GPL-3.0"], [20, 80], ["\n", "\n\n"], layouts
+    ):
+        header = f"Copyright 2020 Nobody\nAll rights reserved.{gap}{wrapped(name, '  ', width)}"
+        path = f"{name}/{width}/{len(gap)}/{layout}"
+        cases.append((path, layouts[layout].format(header), name, "header"))
+    broken_cue = "# This is free and unencumbered software released into the public\n# domain."
+    cases.append(("free.sh", broken_cue, "Unlicense", "header"))
+    files = small_frame(spark, [(None, path, text) for path, text, *_ in cases], FILES)
+    rows = scan_licenses(files).select("path", "license", "evidence").collect()
+    assert unordered(rows) == unordered((path, *result) for path, _, *result in cases)
+
+
 def test_the_cosine_equals_that_of_dense_vectors_and_ties_go_by_name(spark):
     templates = {"b": ["open open licence terms"], "a": ["open open licence terms"], "c": ["shut"]}
     notice = "an open licence with open terms"
