@@ -4,16 +4,20 @@ import math
 import pickle
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import mul
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdfast.llm.words import slice_bounds
+from holdfast.llm.words import SMALL_SLICE_BYTES, slice_bounds
 from holdfast.operators.joins import hot_keys, salted_join
 from holdfast.runtime import scratch_folder
 
+_LISTS_MERGED_AT_ONCE = 32
+
 
 def spare_name() -> str:
     """A name for a working column that clashes with none of the caller's."""
@@ -38,10 +42,11 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
-    """Apply a vectorized function to the column ``text``, a few megabytes at a time."""
+    """Apply a vectorized function to the column ``text``, about a megabyte at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[bounds]) for bounds in slice_bounds(texts)])
+        slices = slice_bounds(texts, SMALL_SLICE_BYTES)
+        return pa.concat_arrays([function(texts[bounds]) for bounds in slices])
 
     # Declared so, the function is not evaluated a second time for a filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(F.col("text").cast("string"))
@@ -67,10 +72,33 @@ def look_up(
     return salted_join(facts, table, on, hot_keys(facts, on), spread_by, how)
 
 
+def top_ranks(rows: DataFrame, by: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
+    """The first ``n`` rows of each group, with their ``rank``. ``order`` must tell rows apart.
+
+    A group is dealt over all shuffle partitions, whose best rows are then merged as a tree.
+    """
+
+    def best(rows: DataFrame, *within: Column) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*by, *within).orderBy(*order))
+        return rows.withColumn("rank", rank).where(F.col("rank") <= n)
+
+    n_lists = _LISTS_MERGED_AT_ONCE * shuffle_partitions(rows)
+    row = F.xxhash64(*rows.columns)
+    while (n_lists := n_lists // _LISTS_MERGED_AT_ONCE) > 1:
+        rows = best(rows, F.pmod(row, F.lit(n_lists)))
+    return best(rows)
+
+
+def exact_quotient(numerators: Sequence[Column], denominators: Sequence[Column]) -> Column:
+    """The whole part of one product of integers over another. Each may have 38 digits."""
+    wide = ([each.cast("decimal(38, 0)") for each in side] for side in (numerators, denominators))
+    return F.call_function("div", *(reduce(mul, factors) for factors in wide))
+
+
 def materialize_by(rows: DataFrame, key: str, n_keys: int, purpose: str) -> DataFrame:
     """Like ``materialize``, but in buckets, so that grouping by ``key`` never shuffles the rows."""
     spark, name = rows.sparkSession, spare_name()
-    n_buckets = min(n_keys, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_buckets = min(n_keys, shuffle_partitions(rows))
     path = scratch_folder(spark, purpose)
     rows.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=path, compression="zstd")
     stored = spark.table(name)
@@ -79,6 +107,11 @@ def materialize_by(rows: DataFrame, key: str, n_keys: int, purpose: str) -> Data
     return stored
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts in UTF-8."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -15,6 +15,9 @@ from holdfast.llm.arrays import offsets_of, owners_of, ranges, run_starts
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
 
+# For work that builds many arrays per word, and gains little from seeing more texts at once.
+SMALL_SLICE_BYTES = 1 << 20
+
 _SLICE_BYTES = 3 << 20
 
 
@@ -83,17 +86,19 @@ class Words(NamedTuple):
         return totals
 
 
-def slice_bounds(texts: pa.Array) -> Iterator[slice]:
+def slice_bounds(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
     """Cut texts into runs of a few megabytes, which bounds a task's memory. No text is split."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
-    firsts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // _SLICE_BYTES)).tolist()
+    firsts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // slice_bytes)).tolist()
     return map(slice, firsts, [*firsts[1:], len(texts)])
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with a few megabytes of ``text`` each."""
     for batch in batches:
-        for bounds in slice_bounds(batch["text"]):
+        for bounds in slice_bounds(batch["text"], slice_bytes):
             yield batch[bounds]
 
 
