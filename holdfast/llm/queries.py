@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm import class_model, pii, quality, token_files, urls
+from holdfast.llm import class_model, pii, quality, token_files, toxicity, urls
+from holdfast.llm.collocations import mine_collocations
 from holdfast.llm.decontamination import find_leaks
+from holdfast.llm.divergence import audit_sources
 from holdfast.llm.mixing import Weights, mix_sources
 from holdfast.llm.pii_examples import made_up_examples
 from holdfast.llm.simhash import near_duplicate_groups
@@ -133,7 +135,7 @@ def export_tokens(
 def perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's score under a class-based model that nine tenths of them trained."""
     docs = read_table(spark, data_dir, "documents")
-    held_out = (F.crc32(F.col("doc_id").cast("string")) % 10).eqNullSafe(0)
+    held_out = _is_held_out(one_in=10)
     model = class_model.train_class_model(docs.where(~held_out))
     return class_model.score_texts(docs, model).select(
         "doc_id",
@@ -145,3 +147,31 @@ def perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         "perplexity",
     )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic and where, learned from the labels of four fifths."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _is_held_out(one_in=5)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, labels)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+        "toxic_spans",
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and its ten most typical terms."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def _is_held_out(one_in: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % one_in).eqNullSafe(0)
