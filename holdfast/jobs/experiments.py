@@ -35,7 +35,7 @@ from holdfast.operators.splitting import (
 )
 from holdfast.runtime import checkpoint, concurrently, small_frame
 from holdfast.sources import files
-from holdfast.sources.stored_table import StoredTable
+from holdfast.sources.result_folder import ResultFolder
 from holdfast.sources.tracking import ExperimentStore, Run
 from holdfast.spec import TELECOM
 
@@ -67,7 +67,7 @@ def compare_baselines(extract: DataFrame, output_dir: str, seed: int = DEFAULT_S
 
 def fit_logistic(extract: DataFrame, output_dir: str, c: float = 1.0) -> DataFrame:
     """Fit and publish the logistic baseline on all usable rows, and score these rows with it."""
-    prepared = encode(labelled_rows(extract), baseline_pipeline(), F.lit(True))
+    prepared = encode(labelled_rows(extract), baseline_pipeline(sparse=True), F.lit(True))
     classifier = LogisticClassifier(c).fit(prepared.rows)
     model = ChurnModel(prepared.preprocessing, classifier)
     _publish(extract.sparkSession, output_dir, LOGISTIC, model)
@@ -85,7 +85,7 @@ def cross_validate(
 
     def held_out_scores(fold: int) -> DataFrame:
         is_held_out = F.col("fold") == fold
-        encoded = encode(rows, baseline_pipeline(), ~is_held_out).rows
+        encoded = encode(rows, baseline_pipeline(sparse=learner is None), ~is_held_out).rows
         classifier = (learner or LogisticClassifier()).fit(encoded.where(~is_held_out))
         return classifier.transform(encoded.where(is_held_out)).select(
             "fold",
@@ -122,7 +122,7 @@ def compare_plain_network(
     comparison, facts = _compare_and_publish(rows, {**baselines, PLAIN: plain}, output_dir)
     results = _results_by_model(comparison)[PLAIN]
     run = network_run(PLAIN, settings, plain.classifier, facts, results)
-    curve = StoredTable(spark, files.join(output_dir, "loss_curve"), file_format="csv")
+    curve = ResultFolder(spark, files.join(output_dir, "loss_curve"), file_format="csv")
     concurrently(
         spark,
         lambda: ExperimentStore(spark, files.join(output_dir, "runs")).log(run),
@@ -194,7 +194,7 @@ def _fit_each(learners: Mapping[str, Estimator], rows: DataFrame) -> dict[str, T
 
 
 def _fit_baselines(rows: DataFrame) -> dict[str, ChurnModel]:
-    prepared = encode(rows, baseline_pipeline(), ~in_split(TEST))
+    prepared = encode(rows, baseline_pipeline(sparse=True), ~in_split(TEST))
     learners = {MAJORITY: MajorityClassifier(), LOGISTIC: LogisticClassifier()}
     fitted = _fit_each(learners, prepared.rows.where(~in_split(TEST)))
     return {name: ChurnModel(prepared.preprocessing, model) for name, model in fitted.items()}

@@ -13,7 +13,7 @@ from holdfast.functions.periods import midnight_of
 from holdfast.operators import alerting, drift, service_health
 from holdfast.operators.cleaning import repair_numbers
 from holdfast.runtime import checkpoint, concurrently
-from holdfast.sources.stored_table import StoredTable
+from holdfast.sources.result_folder import ResultFolder
 
 WEEKLY = "weekly"
 MONTHLY = "monthly"
@@ -125,7 +125,7 @@ def record_cycle(data: MonitoredData, analyst: str, output_dir: str) -> DataFram
         action.alias("action"),
         F.lit(analyst).alias("analyst"),
     )
-    records = StoredTable(checks.sparkSession, output_dir, F.col("evaluated_on"))
+    records = ResultFolder(checks.sparkSession, output_dir, "evaluated_on")
     records.replace(record, [data.as_of])
     return records.read([data.as_of])
 

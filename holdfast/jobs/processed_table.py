@@ -9,57 +9,49 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from holdfast.ml.features import CategoryEncoder, CategoryModel, ColumnScaler
+from holdfast.ml.features import CategoryEncoder, ColumnScaler
 from holdfast.operators.cleaning import (
     booleans_to_integers,
     columns_of_type,
-    quoted,
     repair_numbers,
     truncate_floats,
 )
-from holdfast.runtime import concurrently
-from holdfast.sources.export_folder import ExportFolder
+from holdfast.runtime import concurrently, small_frame
+from holdfast.sources.indicator_csv import read_indicator_csv, write_indicator_csv
+from holdfast.sources.result_folder import ResultFolder
 from holdfast.spec import TELECOM, FeatureSpec
 
 
 class ProcessedTable(NamedTuple):
-    """A table of standardized numbers and 0/1 indicator columns.
+    """A table of standardized numbers and indicators.
 
     Attributes:
-        rows: The table.
-        indicators: The ``feature_value`` name behind each indicator column. The two differ only
-            where a column needed a suffix to tell it from one that is spelled in another case.
+        rows: The table. Its column ``indicators`` lists the numbers of those that are set.
+        names: Each indicator's name, as ``feature_value``.
     """
 
     rows: DataFrame
-    indicators: dict[str, str]
+    names: list[str]
+
+    def column_names(self) -> list[str]:
+        """The names, with a suffix where one differs from another column only in case."""
+        return _distinct_ignoring_case(self.names, taken=self.rows.drop("indicators").columns)
 
 
 def process_table(table: DataFrame, spec: FeatureSpec = TELECOM) -> ProcessedTable:
-    """Standardize the numbers and give each text value but the first a column; others stay."""
-    scaled, encoder = _standardize(table, spec)
-    kept = scaled.drop(*spec.text).columns
-    names = [f"{feature}_{category}" for feature, category in encoder.categories()]
-    columns = _distinct_ignoring_case(names, taken=kept)
-    positions = [f"_position_{feature}" for feature in spec.text]
-    tests = [
-        F.equal_null(position, F.lit(place))
-        for position, width in zip(positions, encoder.widths(), strict=True)
-        for place in range(width)
-    ]
-    indicators = [test.alias(name) for test, name in zip(tests, columns, strict=True)]
-    rows = encoder.with_positions(scaled, positions).select(*kept, *indicators)
-    indicator_names = dict(zip(columns, names, strict=True))
-    return ProcessedTable(booleans_to_integers(rows, columns), indicator_names)
-
-
-def integer_table(table: DataFrame, spec: FeatureSpec = TELECOM) -> DataFrame:
-    """What ``as_integers`` makes of a processed table, without a column per value on the way."""
-    scaled, encoder = _standardize(table, spec)
-    encoded = encoder.transform(scaled).drop(*spec.text)
-    flags = F.col("indicators").cast("array<int>")
-    return truncate_floats(encoded.withColumn("indicators", flags), spec.numeric)
+    """Standardize the numbers and give each text value but the first an indicator; others stay."""
+    repaired = repair_numbers(table, spec)
+    categories = CategoryEncoder(inputCols=spec.text, outputCol="_set", dropFirst=True, sparse=True)
+    scaler, encoder = concurrently(
+        table.sparkSession,
+        lambda: ColumnScaler(inputCols=spec.numeric, outputCols=spec.numeric).fit(repaired),
+        lambda: categories.fit(repaired),
+    )
+    encoded = encoder.transform(scaler.transform(repaired))
+    rows = encoded.withColumn("indicators", F.col("_set.indices")).drop("_set", *spec.text)
+    return ProcessedTable(rows, [f"{feature}_{value}" for feature, value in encoder.categories()])
 
 
 def export_table(table: DataFrame, path: str, spec: FeatureSpec = TELECOM) -> None:
@@ -67,48 +59,47 @@ def export_table(table: DataFrame, path: str, spec: FeatureSpec = TELECOM) -> No
 
     Empty text is written as null, since most tools that read CSV cannot tell the two apart.
     """
-    rows, indicators = process_table(table, spec)
-    without_empty = {name: F.nullif(name, F.lit("")) for name in columns_of_type(rows, "string")}
-    export = ExportFolder(table.sparkSession, path)
-    export.replace(rows.withColumns(without_empty), notes={"indicators": indicators})
+    processed = process_table(table, spec)
+    texts = columns_of_type(processed.rows, "string")
+    rows = processed.rows.withColumns({name: F.nullif(name, F.lit("")) for name in texts})
+    ResultFolder(table.sparkSession, path).replace_files(
+        lambda draft: write_indicator_csv(rows, processed.column_names(), draft),
+        {"others": rows.drop("indicators").schema.jsonValue(), "indicators": processed.names},
+    )
 
 
 def read_export(spark: SparkSession, path: str) -> ProcessedTable:
     """The table that ``export_table`` last wrote."""
-    export = ExportFolder(spark, path)
-    return ProcessedTable(export.read(), export.notes()["indicators"])
+    description = ResultFolder(spark, path).description()
+    others, names = StructType.fromJson(description["others"]), description["indicators"]
+    return ProcessedTable(read_indicator_csv(spark, path, others, len(names)), names)
 
 
-def with_indicator_names(processed: ProcessedTable) -> DataFrame:
-    """Fold the indicator columns into ``indicators``, the list of the names that are set."""
-    names = [
-        F.when(F.equal_null(quoted(column), F.lit(1)), name)
-        for column, name in processed.indicators.items()
-    ]
-    return _folded(processed, F.array_compact(F.array(*names).cast("array<string>")))
+def with_indicator_columns(processed: ProcessedTable) -> DataFrame:
+    """Give each indicator a 0/1 column of its own, which suits up to some hundreds of them."""
+    columns = processed.column_names()
+    flags = [F.array_contains("indicators", n).alias(name) for n, name in enumerate(columns)]
+    return booleans_to_integers(processed.rows.select("*", *flags).drop("indicators"), columns)
 
 
-def as_integers(processed: ProcessedTable, spec: FeatureSpec = TELECOM) -> DataFrame:
-    """Truncate the standardized numbers, and fold the indicators into an array of 0 and 1."""
-    flags = F.array(*map(quoted, processed.indicators)).cast("array<int>")
-    return truncate_floats(_folded(processed, flags), spec.numeric)
+def with_indicator_names(processed: ProcessedTable) -> DataFrame:
+    """Make ``indicators`` the list of the names that are set."""
+    names = small_frame(processed.rows.sparkSession, [(processed.names,)], "names array<string>")
+    named = F.transform("indicators", lambda number: F.col("_names")[number])
+    rows = processed.rows.withColumn("_names", names.scalar())
+    return rows.withColumn("indicators", named).drop("_names")
 
 
-def _standardize(table: DataFrame, spec: FeatureSpec) -> tuple[DataFrame, CategoryModel]:
-    """The table with standardized numbers, and the encoder fitted on its text."""
-    repaired = repair_numbers(table, spec)
-    categories = CategoryEncoder(inputCols=spec.text, outputCol="indicators", dropFirst=True)
-    scaler, encoder = concurrently(
-        table.sparkSession,
-        lambda: ColumnScaler(inputCols=spec.numeric, outputCols=spec.numeric).fit(repaired),
-        lambda: categories.fit(repaired),
-    )
-    return scaler.transform(repaired), encoder
+def as_integers(processed: ProcessedTable, spec: FeatureSpec = TELECOM) -> DataFrame:
+    """Truncate the standardized numbers, and make ``indicators`` an array of 0 and 1."""
 
+    def run_up_to(previous: Column, number: Column) -> Column:
+        return F.array_append(F.array_repeat(F.lit(0), number - previous - 1), 1)
 
-def _folded(processed: ProcessedTable, indicators: Column) -> DataFrame:
-    others = [name for name in processed.rows.columns if name not in processed.indicators]
-    return processed.rows.select(*others, indicators.alias("indicators"))
+    width = len(processed.names)
+    lows, highs = F.array_prepend("indicators", -1), F.array_append("indicators", width)
+    flags = F.slice(F.flatten(F.zip_with(lows, highs, run_up_to)), 1, width)
+    return truncate_floats(processed.rows.withColumn("indicators", flags), spec.numeric)
 
 
 def _distinct_ignoring_case(names: Iterable[str], taken: Iterable[str]) -> list[str]:

@@ -16,52 +16,50 @@ from holdfast.operators.ranking import recall_threshold
 from holdfast.operators.records import PREDICTION_ORDER, REPORT_KEY, REPORT_ORDER, latest
 from holdfast.operators.risk import apply_flags, is_newer_than_flag, top_risk, weekly_scores
 from holdfast.operators.validation import is_valid, quarantine, with_bad_fields, with_parsed_numbers
-from holdfast.runtime import checkpoint, concurrently
+from holdfast.runtime import checkpoint, concurrently, small_frame
 from holdfast.sources import files
-from holdfast.sources.export_folder import ExportFolder
-from holdfast.sources.stored_table import StoredTable
+from holdfast.sources.result_folder import ResultFolder
+from holdfast.sources.sinks import Snapshots, append_new
 from holdfast.spec import TELECOM
 
-_FINISHED_WEEKS = "finished_weeks"
+_LEDGER = """
+    report_date date, n_lines bigint, n_superseded bigint, n_quarantined bigint, n_scored bigint,
+    n_flagged bigint, n_updated bigint, n_at_risk bigint"""
 
 
 class WeeklyTables:
-    """The tables that the weekly jobs keep below one folder.
+    """The tables that the weekly jobs keep below one folder, most with a subfolder for each week.
 
     Attributes:
         accepted: Report lines that passed screening, with numeric charges.
         quarantine: All other report lines, raw and with their ``bad_fields``.
         export_quarantine: Likewise, the lines that an export chose but could not score.
-        exports: What the CRM picks up: ``customerid``, ``churn`` and ``scored_at`` as CSV or JSON,
-            in ``exports/week=<report date>``.
+        exports: What the CRM picks up: ``customerid``, ``churn`` and ``scored_at`` as CSV or JSON.
         audit_log: Every prediction with its score.
-        accounts: The copy of the CRM's accounts whose risk flags are kept up to date.
-        unmatched: Predictions that found no account.
-        ledger: What became of the lines of each finished week.
-        call_lists: Each week's riskiest customers, as CSV in ``call_lists/week=<Monday>``.
+        call_lists: Each week's riskiest customers, as CSV.
+        crm: The copy of the CRM's ``accounts`` whose risk flags are kept up to date, and the
+            ``ledger``, which has a row for each week whose cycle is finished.
+        unmatched: The Parquet folder of the predictions that found no account.
     """
 
     def __init__(self, spark: SparkSession, folder: str, export_format: str = "csv") -> None:
-        path = partial(files.join, folder)
-        week = F.col("report_date")
-        self.accepted = StoredTable(spark, path("accepted"), week)
-        self.quarantine = StoredTable(spark, path("quarantine"), week)
-        self.export_quarantine = StoredTable(spark, path("export_quarantine"), week)
-        self.exports = ExportFolder(
-            spark, path("exports"), path("history", "exports"), "report_date", export_format
-        )
-        self.audit_log = StoredTable(spark, path("audit_log"), week)
-        self.accounts = StoredTable(spark, path("accounts"))
-        self.unmatched = StoredTable(spark, path("unmatched"))
-        self.ledger = StoredTable(spark, path("ledger"))
-        self.call_lists = ExportFolder(
-            spark, path("call_lists"), path("history", "call_lists"), "week_start"
-        )
+        def weekly(name: str, form: str = "parquet", week: str = "report_date") -> ResultFolder:
+            history = files.join(folder, "history", name)
+            return ResultFolder(spark, files.join(folder, name), week, form, history)
+
+        self.accepted = weekly("accepted")
+        self.quarantine = weekly("quarantine")
+        self.export_quarantine = weekly("export_quarantine")
+        self.exports = weekly("exports", export_format)
+        self.audit_log = weekly("audit_log")
+        self.call_lists = weekly("call_lists", "csv", "week_start")
+        self.crm = Snapshots(spark, files.join(folder, "crm"), ["accounts", "ledger"])
+        self.unmatched = files.join(folder, "unmatched")
 
 
 def screen_reports(reports: DataFrame, tables: WeeklyTables) -> None:
     """Judge every line on its own, and store it as accepted or quarantined."""
-    weeks = tables.quarantine.partitions_of(reports)
+    weeks = _weeks_of(reports)
     accepted, refused = quarantine(reports)
     concurrently(
         reports.sparkSession,
@@ -109,7 +107,7 @@ def export_scores(
     week again replaces what it wrote before and leaves other weeks alone.
     """
     lines = _stamped_scores(reports, model, threshold, scored_at)
-    _store_runs(lines, tables.audit_log.partitions_of(reports), tables)
+    _store_runs(lines, _weeks_of(reports), tables)
 
 
 def roll_out_threshold(
@@ -120,7 +118,7 @@ def roll_out_threshold(
     as_of: date,
     scored_at: Column,
     recall: float,
-) -> tuple[float, list[str]]:
+) -> tuple[float, list[date]]:
     """Tune the threshold on a year of real outcomes, and export the weeks still open anew with it.
 
     It is the highest that would have caught ``recall`` of the weekly observations that ended in a
@@ -135,7 +133,7 @@ def roll_out_threshold(
     threshold = DEFAULT_THRESHOLD if tuned is None else tuned
 
     still_open = lines.where(F.date_add("report_date", HORIZON_DAYS) >= F.lit(as_of))
-    weeks = tables.audit_log.partitions_of(still_open)
+    weeks = _weeks_of(still_open)
     _store_runs(still_open.withColumn("churn", flag(F.col("score"), threshold)), weeks, tables)
     return threshold, weeks
 
@@ -146,7 +144,7 @@ def merge_predictions(accounts: DataFrame, predictions: DataFrame, tables: Weekl
     ``accounts`` is the starting point while no copy is stored yet. A flag only ever gives way to a
     newer one, so predictions may be merged in any order and more than once.
     """
-    current = _current_accounts(accounts, tables)
+    current, ledger = _crm_state(accounts, tables)
     order = [name for name in PREDICTION_ORDER if name in predictions.columns]
     named = predictions.where(F.isnotnull("customerid")).select("customerid", "churn", *order)
 
@@ -154,13 +152,11 @@ def merge_predictions(accounts: DataFrame, predictions: DataFrame, tables: Weekl
         strangers = predictions.select("customerid").distinct().join(current, "customerid", "anti")
         strays = join_summary(predictions, checkpoint(strangers), ["customerid"])
         fingerprint = F.md5(F.to_json(F.struct(*predictions.columns)))
-        tables.unmatched.insert_new(strays.withColumn("fingerprint", fingerprint), ["fingerprint"])
+        append_new(strays.withColumn("fingerprint", fingerprint), tables.unmatched, ["fingerprint"])
 
-    concurrently(
-        accounts.sparkSession,
-        set_aside,
-        lambda: tables.accounts.replace(apply_flags(current, latest(named, ["customerid"], order))),
-    )
+    merged = apply_flags(current, latest(named, ["customerid"], order))
+    store = partial(tables.crm.write, accounts=merged, ledger=ledger)
+    concurrently(accounts.sparkSession, set_aside, store)
 
 
 def run_cycle(
@@ -174,32 +170,24 @@ def run_cycle(
 ) -> DataFrame:
     """Export and merge every unfinished week in a range, and return the ledger of all weeks.
 
-    The outcome is that of taking the weeks one after another, but they share one pass. The weeks
-    count as finished in the same commit that changes the accounts, so after a stop at any point
-    the job can simply be run again. To take in lines that came after their week was finished, use
-    ``export_scores`` or the ``ReportScores`` stream.
+    The outcome is that of taking the weeks one after another, but they share one pass. A week is
+    finished once it has a row in the ledger, which shares its snapshot with the accounts. So after
+    a stop at any point the job can simply be run again. To take in lines that came after their week
+    was finished, use ``export_scores`` or the ``ReportScores`` stream.
     """
-    finished = tables.accounts.notes().get(_FINISHED_WEEKS, [])
-    is_finished = F.col("report_date").isin([date.fromisoformat(week) for week in finished])
+    current, ledger = _crm_state(accounts, tables)
     in_range = F.col("report_date").between(str(first_week), str(last_week))
-    pending = reports.where(in_range & ~is_finished)
-    weeks = tables.audit_log.partitions_of(pending)
-    if weeks or not tables.ledger.exists():
-        lines = _stamped_scores(pending, model, threshold)
-        current = _current_accounts(accounts, tables)
-        ledger = _ledger(lines, current)
-        if tables.ledger.exists():
-            ledger = tables.ledger.read().where(is_finished).unionByName(ledger)
-        concurrently(
-            reports.sparkSession,
-            partial(_store_runs, lines, weeks, tables),
-            partial(tables.ledger.replace, ledger),
-        )
-        scored = lines.where("fit").select("customerid", "churn", "scored_at")
-        merged = apply_flags(current, latest(scored, ["customerid"], ["scored_at"]))
-        tables.accounts.replace(merged, notes={_FINISHED_WEEKS: sorted([*finished, *weeks])})
-        return tables.ledger.read()
-    return tables.ledger.read().where(is_finished)
+    pending = reports.where(in_range & ~F.col("report_date").isin(_weeks_of(ledger)))
+    if not (weeks := _weeks_of(pending)):
+        return ledger
+    lines = _stamped_scores(pending, model, threshold)
+    _store_runs(lines, weeks, tables)
+    scored = lines.where("fit").select("customerid", "churn", "scored_at")
+    tables.crm.write(
+        accounts=apply_flags(current, latest(scored, ["customerid"], ["scored_at"])),
+        ledger=ledger.unionByName(_ledger(lines, current)),
+    )
+    return tables.crm.read("ledger")
 
 
 def write_call_lists(log: DataFrame, tables: WeeklyTables, fraction: float = 0.10) -> None:
@@ -219,7 +207,7 @@ def _stamped_scores(
     return checkpoint(score_current_lines(reports, model, threshold).withColumn("scored_at", stamp))
 
 
-def _store_runs(lines: DataFrame, weeks: Sequence[str], tables: WeeklyTables) -> None:
+def _store_runs(lines: DataFrame, weeks: Sequence[date], tables: WeeklyTables) -> None:
     scored = lines.where("fit").select(*REPORT_KEY, "churn", "score", "scored_at")
     refused = lines.where(~F.col("fit")).select("line_no", *REPORT_KEY, "extracted_at", "raw.*")
     concurrently(
@@ -230,8 +218,14 @@ def _store_runs(lines: DataFrame, weeks: Sequence[str], tables: WeeklyTables) ->
     )
 
 
-def _current_accounts(accounts: DataFrame, tables: WeeklyTables) -> DataFrame:
-    return tables.accounts.read() if tables.accounts.exists() else accounts
+def _weeks_of(lines: DataFrame) -> list[date]:
+    return sorted(week for (week,) in lines.select("report_date").dropna().distinct().collect())
+
+
+def _crm_state(accounts: DataFrame, tables: WeeklyTables) -> tuple[DataFrame, DataFrame]:
+    """The stored accounts and ledger; at first, ``accounts`` and no finished week."""
+    no_weeks = small_frame(accounts.sparkSession, [], _LEDGER)
+    return tables.crm.read("accounts", accounts), tables.crm.read("ledger", no_weeks)
 
 
 def _ledger(lines: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Preprocessing and classifiers as ``pyspark.ml`` stages.
 
-Preprocessing adds ``features``, an array of doubles. A fitted classifier reads that column and
-adds ``score``, the probability that the customer leaves.
+Preprocessing adds ``features``, an array of doubles or a sparse vector. A fitted classifier reads
+that column and adds ``score``, the probability that the customer leaves.
 """
 
 import sys

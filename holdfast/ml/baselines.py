@@ -14,11 +14,12 @@ from holdfast.ml.features import FEATURES
 from holdfast.ml.layers import cross_entropy, probability
 from holdfast.ml.params import Stage, param
 from holdfast.ml.shards import Shard, Shards
+from holdfast.ml.vectors import concat_sparse, dot
 
 _CONVERGED_STEP = 1e-6
 _LOSS_NOISE = 1e-12
 _SOLVED_SHARE = 1e-6
-_INPUTS_PER_BLOCK = 256
+_FREQUENT_INPUTS = 256
 _ROWS_PER_PART = 2_048
 
 LinearMap = Callable[[np.ndarray], np.ndarray]
@@ -46,8 +47,9 @@ class LogisticClassifier(Estimator):
 
     Full indicators are collinear and rare categories barely constrained, which costs MLlib's
     L-BFGS hundreds of passes and leaves it short of the minimum. Newton's method needs about eight
-    steps. Each is solved by conjugate gradients, so the Hessian is never formed. Its diagonal
-    blocks precondition them, and all that travels grows only in proportion to the inputs.
+    steps. Each is solved by conjugate gradients, so the Hessian is never formed. Its block of
+    the most frequent inputs and its diagonal precondition them. Rows are held sparse, and all that
+    travels grows only in proportion to the inputs.
 
     Args:
         c: The inverse strength of the penalty. The intercept is not penalized.
@@ -64,37 +66,37 @@ class LogisticClassifier(Estimator):
     def _fit(self, dataset: DataFrame) -> "LogisticModel":
         # The minimum does not depend on the shards, so there may be one for every core.
         cores = dataset.sparkSession.sparkContext.defaultParallelism
-        with Shards(dataset, self.key, min_shards=cores) as shards:
+        rows = dataset.withColumn("_intercept", F.lit(1.0))
+        rows = rows.withColumn(FEATURES, concat_sparse(rows, [FEATURES, "_intercept"]))
+        with Shards(rows, self.key, min_shards=cores) as shards:
             *coefficients, intercept = self._minimize(shards).tolist()
         return LogisticModel(coefficients=coefficients, intercept=intercept)
 
     def _minimize(self, shards: Shards) -> np.ndarray:
-        n = shards.width + 1
-        penalty = np.append(np.full(shards.width, 1 / self.c), 0.0)
-        # Frequent inputs interact most, so they share the first block.
-        order = np.argsort(-shards.total(_squares), kind="stable")
-        blocks = np.split(order, range(_INPUTS_PER_BLOCK, n, _INPUTS_PER_BLOCK))
-        cuts = np.cumsum([1, n, *[len(block) ** 2 for block in blocks[:-1]]])
+        n = shards.width
+        penalty = np.append(np.full(n - 1, 1 / self.c), 0.0)
+        block = np.arange(n)
+        if n > _FREQUENT_INPUTS:
+            block = np.argsort(-shards.total(_squares), kind="stable")[:_FREQUENT_INPUTS]
 
         def curvature_times(direction: np.ndarray) -> np.ndarray:
-            # A single block is the whole Hessian, so the same product needs no pass.
-            if len(blocks) == 1:
-                product = hessians[0].reshape(n, n) @ direction[order]
-                return product[np.argsort(order)] + penalty * direction
+            # If the block is the whole Hessian, the same product needs no pass.
+            if len(block) == n:
+                return hessian.reshape(n, n) @ direction + penalty * direction
             product = partial(_hessian_times, weights=weights, direction=direction)
             return shards.total(product) + penalty * direction
 
         weights, step, lowest = np.zeros(n), np.zeros(n), math.inf
         for _ in range(self.max_iterations):
             trial = weights - step
-            sums = shards.total(partial(_derivatives, weights=trial, blocks=blocks))
-            loss, gradient, *hessians = np.split(sums, cuts)
+            sums = shards.total(partial(_derivatives, weights=trial, block=block))
+            loss, gradient, diagonal, hessian = np.split(sums, np.cumsum([1, n, n]))
             objective = loss[0] + penalty @ trial**2 / 2
             if objective > lowest * (1 + _LOSS_NOISE):
                 step /= 2
                 continue
             weights, lowest = trial, objective
-            precondition = _block_solver(blocks, hessians, penalty)
+            precondition = _preconditioner(block, hessian, diagonal, penalty)
             step = _conjugate_gradients(curvature_times, precondition, gradient + penalty * weights)
             if np.abs(step).max() < _CONVERGED_STEP:
                 break
@@ -108,23 +110,20 @@ class LogisticModel(Stage, Model):
     intercept = param("intercept", "the logit of a row of zeros")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        coefficients = np.array(self.getOrDefault(self.coefficients))
-        terms = F.zip_with(FEATURES, F.lit(coefficients), lambda x, weight: x * weight)
-        total = F.aggregate(terms, F.lit(self.getOrDefault(self.intercept)), lambda a, b: a + b)
-        logit = F.when(F.array_size(FEATURES) == len(coefficients), total)
+        coefficients, intercept = map(self.getOrDefault, (self.coefficients, self.intercept))
+        logit = dot(dataset, FEATURES, coefficients) + intercept
         return dataset.withColumn("logit", logit).withColumn("score", sigmoid(F.col("logit")))
 
 
-def _block_solver(blocks: list, hessians: list, penalty: np.ndarray) -> LinearMap:
-    inverses = [
-        np.linalg.pinv(hessian.reshape(len(block), -1) + np.diag(penalty[block]), hermitian=True)
-        for block, hessian in zip(blocks, hessians, strict=True)
-    ]
+def _preconditioner(
+    block: np.ndarray, hessian: np.ndarray, diagonal: np.ndarray, penalty: np.ndarray
+) -> LinearMap:
+    curvature = hessian.reshape(len(block), -1) + np.diag(penalty[block])
+    inverse = np.linalg.pinv(curvature, hermitian=True)
 
     def solve(vector: np.ndarray) -> np.ndarray:
-        solution = np.empty_like(vector)
-        for block, inverse in zip(blocks, inverses, strict=True):
-            solution[block] = inverse @ vector[block]
+        solution = vector / np.maximum(diagonal + penalty, _LOSS_NOISE)
+        solution[block] = inverse @ vector[block]
         return solution
 
     return solve
@@ -146,15 +145,8 @@ def _conjugate_gradients(times: LinearMap, precondition: LinearMap, goal: np.nda
     return solution
 
 
-def _parts(shard: Shard) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A shard's inputs, with a last one for the intercept, and labels, a few rows at a time."""
-    cuts = range(_ROWS_PER_PART, len(shard.labels), _ROWS_PER_PART)
-    for x, labels in zip(np.split(shard.features, cuts), np.split(shard.labels, cuts), strict=True):
-        yield np.column_stack([x, np.ones(len(labels))]), labels
-
-
 def _squares(shard: Shard) -> np.ndarray:
-    return sum(np.square(x).sum(axis=0) for x, _ in _parts(shard))
+    return shard.features.column_sums(np.ones(len(shard.labels)), power=2)
 
 
 def _variance(logit: np.ndarray) -> np.ndarray:
@@ -162,16 +154,19 @@ def _variance(logit: np.ndarray) -> np.ndarray:
 
 
 def _hessian_times(shard: Shard, weights: np.ndarray, direction: np.ndarray) -> np.ndarray:
-    return sum((_variance(x @ weights) * (x @ direction)) @ x for x, _ in _parts(shard))
-
-
-def _derivatives(shard: Shard, weights: np.ndarray, blocks: list[np.ndarray]) -> np.ndarray:
-    """A shard's logistic loss, its gradient and the blocks of its Hessian as one vector."""
-    total = 0.0
-    for x, labels in _parts(shard):
-        logit = x @ weights
-        gradient = (probability(logit) - labels) @ x
-        x *= np.sqrt(_variance(logit))[:, None]
-        hessians = [(inputs.T @ inputs).ravel() for inputs in (x[:, block] for block in blocks)]
-        total += np.concatenate([[cross_entropy(logit, labels)], gradient, *hessians])
-    return total
+    x = shard.features
+    return x.column_sums(_variance(x.times(weights)) * x.times(direction))
+
+
+def _derivatives(shard: Shard, weights: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """A shard's logistic loss, its gradient, and its Hessian's diagonal and block as one vector."""
+    x, hessian = shard.features, 0.0
+    logit = x.times(weights)
+    variance = _variance(logit)
+    for start in range(0, len(logit), _ROWS_PER_PART):
+        stop = start + _ROWS_PER_PART
+        part = x.dense(start, stop, block) * np.sqrt(variance[start:stop, None])
+        hessian += part.T @ part
+    gradient = x.column_sums(probability(logit) - shard.labels)
+    loss = cross_entropy(logit, shard.labels)
+    return np.concatenate([[loss], gradient, x.column_sums(variance, power=2), hessian.ravel()])

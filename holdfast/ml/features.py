@@ -9,10 +9,11 @@ constant columns, and its one-hot encoder drops the last category, not the first
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import ClassVar, Self
 
 import numpy as np
-from pyspark.ml import Estimator, Model, Pipeline, Transformer
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol, HasOutputCols
 from pyspark.ml.stat import Summarizer
@@ -20,11 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.ml.params import Stage, TableStage, param
-from holdfast.operators.encoding import FALSE_WORDS, TRUE_WORDS, binary_codes
+from holdfast.ml.vectors import as_array, concat_sparse, is_sparse, number_list, sparse_vector
+from holdfast.operators.encoding import binary_codes
 from holdfast.operators.joins import broadcast_if_small
 from holdfast.operators.ordering import rank_within
-from holdfast.runtime import checkpoint
-from holdfast.spec import BINARY, CATEGORICAL, TELECOM, FeatureSpec
+from holdfast.runtime import checkpoint, concurrently
+from holdfast.spec import BINARY, CATEGORICAL, NUMERIC, TELECOM, FeatureSpec
 
 FEATURES = "features"
 
@@ -38,9 +40,9 @@ class BinaryEncoder(Stage, Transformer, HasInputCols, HasOutputCol):
     """Turns two-valued columns into an array of 0 and 1, with null for an unrecognized value."""
 
     strict = param("strict", "whether an unrecognized value fails the job")
-    trueWords = param("trueWords", "the lower-case words that mean 1")
-    falseWords = param("falseWords", "the lower-case words that mean 0")
-    defaults: ClassVar = {"strict": False, "trueWords": TRUE_WORDS, "falseWords": FALSE_WORDS}
+    trueWords = param("trueWords", "the values that mean 1, if not the usual ones")
+    falseWords = param("falseWords", "the values that mean 0, if not the usual ones")
+    defaults: ClassVar = {"strict": False, "trueWords": (), "falseWords": ()}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         rules = map(self.getOrDefault, (self.strict, self.trueWords, self.falseWords))
@@ -52,13 +54,16 @@ class CategoryEncoder(Stage, Estimator, HasInputCols, HasOutputCol):
     """Learns each column's non-null values, in code point order, however many there are."""
 
     dropFirst = param("dropFirst", "whether each column's first category gets no indicator")
-    defaults: ClassVar = {"dropFirst": False}
+    sparse = param("sparse", "whether the indicators are given as a sparse vector")
+    defaults: ClassVar = {"dropFirst": False, "sparse": False}
 
     def _fit(self, dataset: DataFrame) -> "CategoryModel":
+        entries = F.posexplode(_texts(self.getInputCols())).alias("column", "category")
+        return self.model_of(checkpoint(dataset.select(entries).dropna().distinct()))
+
+    def model_of(self, seen: DataFrame) -> "CategoryModel":
+        """The model for a stored table that has each ``category`` of each numbered ``column``."""
         columns = self.getInputCols()
-        texts = F.array(*[F.col(name).cast("string") for name in columns]).cast("array<string>")
-        seen = dataset.select(F.posexplode(texts).alias("column", "category")).dropna().distinct()
-        seen = checkpoint(seen)
         sizes = dict(seen.groupBy("column").count().collect())
         if max(sizes.values(), default=0) <= _CATEGORIES_PER_TASK:
             in_order = Window.partitionBy("column").orderBy("category")
@@ -70,19 +75,23 @@ class CategoryEncoder(Stage, Estimator, HasInputCols, HasOutputCol):
             inputCols=columns,
             outputCol=self.getOutputCol(),
             dropFirst=self.getOrDefault(self.dropFirst),
+            sparse=self.getOrDefault(self.sparse),
             sizes=[sizes.get(number, 0) for number in range(len(columns))],
         )
         return model.with_table(ranked.select("column", "category", position))
 
 
 class CategoryModel(TableStage, Model, HasInputCols, HasOutputCol):
-    """Turns text columns into an array of indicators. Null and unseen values set none.
+    """Turns text columns into indicators, dense or sparse. Null and unseen values set none.
 
     Its table has the ``position`` of every ``category`` of every numbered ``column``.
     """
 
     dropFirst = param("dropFirst", "whether each column's first category gets no indicator")
     sizes = param("sizes", "the number of categories of each input column")
+    sparse = param("sparse", "whether the indicators are given as a sparse vector")
+    heights = param("heights", "the value of each indicator when it is set, if that is not 1")
+    defaults: ClassVar = {"sparse": False, "heights": ()}
 
     def widths(self) -> list[int]:
         """The number of indicators of each column."""
@@ -128,10 +137,22 @@ class CategoryModel(TableStage, Model, HasInputCols, HasOutputCol):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         names = [f"_position_{number}" for number in range(len(self.getInputCols()))]
-        indicators = map(_one_hot, map(F.col, names), self.widths())
+        widths, heights = self.widths(), self.getOrDefault(self.heights)
+        *firsts, size = accumulate(widths, initial=0)
+        indices = [F.col(name) + first for name, first in zip(names, firsts, strict=True)]
+
+        def height(index: Column) -> Column:
+            return F.get(number_list(heights), index) if heights else F.lit(1.0)
+
+        if self.getOrDefault(self.sparse):
+            listed = F.array(*[F.coalesce(index, F.lit(-1)) for index in indices])
+            used = F.array_remove(listed.cast("array<int>"), -1)
+            vector = sparse_vector(F.lit(size), used, F.transform(used, height))
+        else:
+            pieces = map(_one_hot, map(F.col, names), widths, map(height, indices))
+            vector = F.concat(_doubles([]), *pieces)
         placed = self.with_positions(dataset, names)
-        encoded = placed.withColumn(self.getOutputCol(), F.concat(_doubles([]), *indicators))
-        return encoded.drop(*names)
+        return placed.withColumn(self.getOutputCol(), vector).drop(*names)
 
 
 class ColumnScaler(Stage, Estimator, HasInputCols, HasOutputCols):
@@ -200,22 +221,24 @@ class ArrayScalerModel(Stage, Model, HasInputCol, HasOutputCol):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         entries, deviations = self.getInputCol(), self.getOrDefault(self.deviations)
-        scaled = F.zip_with(entries, F.lit(np.array(deviations)), lambda x, divisor: x / divisor)
+        if len(deviations) <= _SPELLED_OUT_WIDTH:
+            scaled = _doubles([F.get(entries, at) / by for at, by in enumerate(deviations)])
+        else:
+            scaled = F.zip_with(entries, number_list(deviations), lambda x, divisor: x / divisor)
         # Using the input twice also keeps it a compiled step of its own, outside the lambda.
         checked = F.when(F.array_size(entries) == len(deviations), scaled)
         return dataset.withColumn(self.getOutputCol(), checked)
 
 
 class ArrayAssembler(Stage, Transformer, HasInputCols, HasOutputCol):
-    """Strings numbers and arrays of numbers together into one array of doubles."""
+    """Strings numbers and vectors together: into a sparse vector if any is one, else an array."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        types = dict(dataset.dtypes)
-        pieces = [
-            F.col(name) if types[name].startswith("array") else F.array(name)
-            for name in self.getInputCols()
-        ]
-        joined = F.concat(*[piece.cast("array<double>") for piece in pieces])
+        names = self.getInputCols()
+        if any(is_sparse(dataset, name) for name in names):
+            joined = concat_sparse(dataset, names)
+        else:
+            joined = F.concat(*[as_array(dataset, name) for name in names])
         return dataset.withColumn(self.getOutputCol(), joined)
 
 
@@ -234,17 +257,76 @@ class InputTable(Stage, Transformer):
         return dataset.withColumn(FEATURES, F.array(*entries))
 
 
+class OnePassEncoder(Estimator):
+    """Fits the usual steps of the ``production_pipeline`` from a single aggregation.
+
+    An indicator that is set in a share p of the rows has the deviation sqrt(p (1 - p)). So the
+    counts of the categories give the scale as well, and no indicators are built in order to fit.
+    """
+
+    def __init__(self, spec: FeatureSpec) -> None:
+        super().__init__()
+        self.spec = spec
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        binary, texts, numeric = (self.spec.names(role) for role in (BINARY, CATEGORICAL, NUMERIC))
+        numbers = [*binary_codes(dataset, binary).values(), *map(F.col, numeric)]
+        # Categories and numbers share the rows of one explosion, and the groups of one shuffle.
+        padded = _doubles([*[F.lit(None)] * len(texts), *numbers]).alias("number")
+        entries = F.posexplode(F.arrays_zip(_texts(texts).alias("category"), padded))
+        summary = checkpoint(
+            dataset.select(entries.alias("column", "entry"))
+            .groupBy("column", "entry.category")
+            .agg(F.count("*").alias("n"), _divisor("entry.number").alias("deviation"))
+        )
+        encoder = CategoryEncoder(inputCols=texts, outputCol="_indicators", dropFirst=True)
+        categories, ordered = concurrently(
+            dataset.sparkSession,
+            lambda: encoder.model_of(summary.where(F.isnotnull("category"))),
+            summary.orderBy("column", F.asc_nulls_last("category")).drop("category").toArrow,
+        )
+        if not ordered.num_rows:
+            raise ValueError("There are no rows to fit the scaler on")
+        column, n = ordered["column"].to_numpy(), ordered["n"].to_numpy()
+        shares = [
+            share
+            for number, width in enumerate(categories.widths())
+            for share in (n[column == number] / n[column == 0].sum())[1 : width + 1].tolist()
+        ]
+        deviations = ordered["deviation"].filter(column >= len(texts)).to_pylist()
+        scaled = [f"_scaled_{name}" for name in numeric]
+        return PipelineModel(
+            [
+                BinaryEncoder(inputCols=binary, outputCol="_codes"),
+                ArrayScalerModel(
+                    inputCol="_codes", outputCol="_binary", deviations=deviations[: len(binary)]
+                ),
+                configured(categories, heights=[(p * (1 - p)) ** -0.5 for p in shares]),
+                ColumnScalerModel(
+                    inputCols=numeric,
+                    outputCols=scaled,
+                    centre=False,
+                    means=[0.0] * len(numeric),
+                    deviations=deviations[len(binary) :],
+                ),
+                ArrayAssembler(inputCols=["_binary", "_indicators", *scaled], outputCol=FEATURES),
+            ]
+        )
+
+
 def production_pipeline(
     spec: FeatureSpec = TELECOM,
     binary_encoder: Transformer | Estimator | None = None,
     category_encoder: Transformer | Estimator | None = None,
     scaler: Transformer | Estimator | None = None,
-) -> Pipeline:
+) -> Estimator:
     """The weighted network's inputs: binary codes, indicators less the first, and numbers.
 
     All entries are brought to unit variance without centring. Any of the three steps can be
     replaced by a stage with the same column parameters; the columns are filled in here.
     """
+    if binary_encoder is category_encoder is scaler is None:
+        return OnePassEncoder(spec)
     encoders = {
         BINARY: binary_encoder or BinaryEncoder(),
         CATEGORICAL: category_encoder or CategoryEncoder(dropFirst=True),
@@ -262,13 +344,16 @@ def production_pipeline(
     )
 
 
-def baseline_pipeline(spec: FeatureSpec = TELECOM) -> Pipeline:
-    """The baselines' inputs: standardized numbers, then an unscaled indicator for every value."""
+def baseline_pipeline(spec: FeatureSpec = TELECOM, sparse: bool = False) -> Pipeline:
+    """The baselines' inputs: standardized numbers, then an unscaled indicator for every value.
+
+    As ``sparse`` vectors, which the logistic learner takes, rows do not grow with the vocabulary.
+    """
     standardized = [f"_standard_{name}" for name in spec.numeric]
     return Pipeline(
         stages=[
             ColumnScaler(inputCols=spec.numeric, outputCols=standardized),
-            CategoryEncoder(inputCols=spec.text, outputCol="_indicators"),
+            CategoryEncoder(inputCols=spec.text, outputCol="_indicators", sparse=sparse),
             ArrayAssembler(inputCols=[*standardized, "_indicators"], outputCol=FEATURES),
         ]
     )
@@ -279,12 +364,16 @@ def configured(stage: Transformer | Estimator, **values: object) -> Transformer
     return stage.copy({stage.getParam(name): value for name, value in values.items()})
 
 
-def _one_hot(position: Column, width: int) -> Column:
+def _one_hot(position: Column, width: int, height: Column) -> Column:
     if width <= _SPELLED_OUT_WIDTH:
-        return _doubles([position.eqNullSafe(place).cast("double") for place in range(width)])
+        return _doubles([F.when(position == at, height).otherwise(0.0) for at in range(width)])
     before = F.coalesce(position, F.lit(width))
     lengths = before, position.isNotNull().cast("int"), width - 1 - before
-    return F.concat(*map(F.array_repeat, map(F.lit, (0.0, 1.0, 0.0)), lengths))
+    return F.concat(*map(F.array_repeat, (F.lit(0.0), height, F.lit(0.0)), lengths))
+
+
+def _texts(columns: Sequence[str]) -> Column:
+    return F.array(*[F.col(name).cast("string") for name in columns]).cast("array<string>")
 
 
 def _divisor(column: str) -> Column:

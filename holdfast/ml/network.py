@@ -157,6 +157,11 @@ class NetworkModel(Stage, Model):
         """The epoch that the weights come from; 0 if they were not trained here."""
         return self.getOrDefault(self.bestEpoch)
 
+    @property
+    def best_loss(self) -> float:
+        """The validation loss of the best epoch, if the network was trained here."""
+        return self.history[self.best_epoch - 1].val_loss
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         tensors = {
             name: np.reshape(tensor["vals"], tensor["dims"])

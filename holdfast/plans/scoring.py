@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from holdfast.functions.labels import DEFAULT_THRESHOLD, flag, yes_no
 from holdfast.jobs import weekly
 from holdfast.ml.model import ChurnModel, ModelStore, ModelUnavailableError
-from holdfast.operators import requests
+from holdfast.operators import drift, requests
+from holdfast.operators.cleaning import with_label
+from holdfast.operators.importance import permutation_importance
 from holdfast.operators.risk import RULE_WEIGHTS, with_rule_score
 from holdfast.operators.validation import valid_rows
 from holdfast.plans import DEFAULT_AS_OF
 from holdfast.runtime import scratch_folder
 from holdfast.sources.tables import has_table, read_table
+from holdfast.spec import TELECOM
 
 
 def published_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> ChurnModel:
@@ -70,6 +73,18 @@ def network_scores(
     return scored.select("line_no", "logit", "score", _prediction(threshold))
 
 
+def feature_importance(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """How much the published model depends on each feature, and whether its drift is watched."""
+    rows = with_label(valid_rows(read_table(spark, data_dir, "subscribers")))
+    model = published_model(spark, data_dir, model_dir)
+    needed = rows.select(TELECOM.row_key, *TELECOM.names(), "label")
+    ranked = permutation_importance(needed, model.score, TELECOM.names(), TELECOM.row_key)
+    watched = F.col("feature").isin(*drift.NUMERIC_FEATURES, *drift.CATEGORICAL_FEATURES)
+    return ranked.withColumn("watched", watched)
+
+
 def rule_risk_scores(
     spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
@@ -160,7 +175,7 @@ def merge_risk_flags(
     tables = weekly.WeeklyTables(spark, output_dir or scratch_folder(spark, "weekly"))
     accounts = read_table(spark, data_dir, "crm_accounts")
     weekly.merge_predictions(accounts, read_table(spark, data_dir, "inference_log"), tables)
-    return tables.accounts.read()
+    return tables.crm.read("accounts")
 
 
 def weekly_retention_cycle(

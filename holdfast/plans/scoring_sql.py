@@ -1,7 +1,8 @@
 """The report-scoring queries in DuckDB's SQL."""
 
 from holdfast.plans.retention_sql import LABEL_OBSERVATIONS
-from holdfast.plans.shared_sql import CURRENT_LINES, IS_ALLOWED, IS_VALID, with_network_score
+from holdfast.plans.shared_sql import CURRENT_LINES, IS_ALLOWED, IS_VALID, LABEL, with_network_score
+from holdfast.spec import TELECOM
 
 _PREDICTION = "if(score >= 0.5, 'Yes', 'No') AS prediction"
 _FAULTS = ", ".join(
@@ -86,3 +87,31 @@ SELECT report_date, n_lines, n_superseded, n_lines - n_superseded - n_scored AS
 FROM (SELECT weeks.*, count(churn) AS n_scored, count(*) FILTER (churn = 1) AS n_flagged
       FROM weeks LEFT JOIN scored USING (report_date) GROUP BY ALL) w
 """
+
+_SCRAMBLED = ", ".join(
+    f"if(varied = '{name}', donor.{name}, own.{name}) AS {name}" for name in TELECOM.names()
+)
+
+FEATURE_IMPORTANCE = f"""
+WITH numbered AS (
+    SELECT *, row_number() OVER (ORDER BY line_no) - 1 AS i, count(*) OVER () AS n
+    FROM subscribers WHERE {IS_VALID}),
+variants AS MATERIALIZED (
+    SELECT row_number() OVER () AS line_no, varied, own.churn, {_SCRAMBLED}
+    FROM numbered own JOIN numbered donor ON donor.i = (own.i + own.n // 2) % own.n,
+         unnest({["", *TELECOM.names()]}) names(varied)),
+ranked AS (
+    SELECT varied, {LABEL} AS actual, rank() OVER (PARTITION BY varied ORDER BY score)
+           + (count(*) OVER (PARTITION BY varied, score) - 1) / 2 AS place
+    FROM {with_network_score("variants")}),
+areas AS MATERIALIZED (
+    SELECT varied AS feature, count(*) AS n,
+           (avg(place) FILTER (actual = 1) - (sum(actual) + 1) / 2) / nullif(sum(1 - actual), 0)
+           AS area
+    FROM ranked GROUP BY varied)
+SELECT feature, n, (SELECT area FROM areas WHERE feature = '') AS base_auc, area AS scrambled_auc,
+       (row_number() OVER (ORDER BY area, feature))::INTEGER AS importance_rank,
+       feature IN ('tenure', 'monthlycharges', 'totalcharges', 'contract', 'internetservice',
+                   'paymentmethod') AS watched
+FROM areas WHERE feature <> ''
+"""

@@ -16,7 +16,7 @@ def log_run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None =
     tracked = read_table(spark, data_dir, "training_runs")
     store = ExperimentStore(spark, output_dir or scratch_folder(spark, "runs"))
     parameters = runs.run_parameters(tracked, [*_SETTINGS, *_STOPPING_SETTINGS])
-    store.log_tables(parameters, runs.summary_metrics(tracked))
+    store.log_tables(tracked, parameters, runs.summary_metrics(tracked))
     return store.metrics()
 
 

@@ -63,8 +63,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(small_table(rows, struct), struct)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def concurrently(spark: SparkSession, *actions: Callable[[], T], at_once: int = 32) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

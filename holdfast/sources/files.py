@@ -57,7 +57,8 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 def draft_path(path: str) -> str:
     """A new, hidden path beside ``path``, where its content can be prepared."""
     folder, _, name = path.rstrip("/").rpartition("/")
-    return join(folder or ".", f"_draft-{uuid.uuid4().hex}-{name}")
+    # Spark would take a name with an equals sign for a partition, hidden or not.
+    return join(folder or ".", f"_draft-{uuid.uuid4().hex}-{name.replace('=', '-')}")
 
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
@@ -73,9 +74,9 @@ def move(spark: SparkSession, names: Iterable[str], source: str, target: str) ->
     system, location = _locate(spark, target)
     system.mkdirs(location)
     path = spark._jvm.org.apache.hadoop.fs.Path
-    taken = set(list_names(spark, target))
     for name in names:
-        if name in taken or not system.rename(path(join(source, name)), path(join(target, name))):
+        new_place = path(join(target, name))
+        if system.exists(new_place) or not system.rename(path(join(source, name)), new_place):
             raise FileExistsError(f"Cannot move {name} from {source} to {target}")
 
 

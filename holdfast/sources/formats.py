@@ -45,12 +45,10 @@ def read_files(
     return spark.read.load(path, file_format, schema, **format_options(file_format))
 
 
-def read_back(
-    spark: SparkSession, paths: list[str], schema: StructType, file_format: str
-) -> DataFrame:
+def read_back(spark: SparkSession, path: str, schema: StructType, file_format: str) -> DataFrame:
     """Read files that ``write_files`` made, where nothing need be guessed and empty text stays."""
     options = format_options(file_format) | _OWN_FILE_OPTIONS.get(file_format, {})
-    return spark.read.load(paths, file_format, schema, **options)
+    return spark.read.load(path, file_format, schema, **options)
 
 
 def write_files(

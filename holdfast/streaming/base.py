@@ -1,54 +1,97 @@
 """What all table-keeping streams have in common.
 
-Their inputs arrive days or months late and must still count, exactly once. A watermark would drop
-such rows, and state without a watermark would grow for ever. So the history lives in partitioned
-tables. A micro-batch appends only what it changes, and readers merge the changes. Absorbing the
-same rows twice changes nothing, which makes restarts and repeated deliveries equally harmless.
+Their inputs arrive days or months late and must still count, exactly once, so no watermark on
+event time may drop them. A micro-batch writes only what it changes, under its batch id, and readers
+combine the changes with a ``groupBy``. Where to go on after a stop, and which rows were seen
+before, is known to Spark's checkpoint alone.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Iterator, Sequence
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.sources import files
-from holdfast.sources.stored_table import StoredTable
+from holdfast.sources.sinks import BatchSink
 
 
 class TableStream(ABC):
-    """A stream whose tables and checkpoint lie below ``output_dir``."""
+    """A stream whose tables and checkpoint lie below ``output_dir``.
+
+    Attributes:
+        identity: The columns in which copies of a row agree, if a copy must not be absorbed again.
+    """
+
+    identity: ClassVar[Sequence[str]] = ()
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self._spark = spark
         self._output_dir = output_dir
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        """The rows and columns that matter, picked out before anything is shuffled."""
+        return stream
+
     @abstractmethod
-    def absorb(self, batch: DataFrame) -> None:
-        """Work one batch of input rows into the stored tables."""
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        """Write what one batch of new, narrowed rows changes."""
 
     @abstractmethod
     def read(self) -> DataFrame:
-        """The result as of the last finished batch."""
+        """The result as of the last stored batch."""
 
-    def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
-        """Follow ``stream`` from where the last run stopped. ``trigger`` goes to Spark as it is."""
+    def start(
+        self, stream: DataFrame, remember: str | None = None, **trigger: object
+    ) -> StreamingQuery:
+        """Follow ``stream`` from where the last run stopped.
+
+        ``remember`` goes to ``first_deliveries``, and must be the same for all runs. ``trigger``
+        goes to Spark as it is.
+        """
+        rows = self.narrow(stream)
+        new_rows = first_deliveries(rows, self.identity, remember) if self.identity else rows
         return (
-            stream.writeStream.foreachBatch(lambda batch, _: self.absorb(batch))
+            new_rows.writeStream.foreachBatch(self.absorb)
             .option("checkpointLocation", files.join(self._output_dir, "checkpoint"))
             .trigger(**(trigger or {"processingTime": "1 minute"}))
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, remember: str | None = None) -> DataFrame:
         """Absorb all that has arrived since the last run, stop, and return the result."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(stream, remember, availableNow=True).awaitTermination()
         return self.read()
 
-    def _table(
-        self,
-        name: str,
-        partition: Column | None = None,
-        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> StoredTable:
-        return StoredTable(self._spark, files.join(self._output_dir, name), partition, merge=merge)
+    def _sink(self, name: str) -> BatchSink:
+        return BatchSink(self._spark, files.join(self._output_dir, name))
+
+
+def first_deliveries(
+    stream: DataFrame, identity: Sequence[str], remember: str | None = None
+) -> DataFrame:
+    """The stream without the rows whose ``identity`` has come before.
+
+    Spark's state store keeps the identities: for good, or for a time such as ``90 days`` after
+    they were first read. That bounds the state. A row counts however late it is; only a copy that
+    comes later still is taken for new.
+    """
+    key = list(identity)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table([*batch.select(key).columns, np.arange(len(batch))], [*key, "_row"])
+            firsts = places.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    # On a stream, Spark would send all copies of a row to one task before dropping any.
+    thinned = stream.mapInArrow(thin_out, stream.schema)
+    if remember is None:
+        return thinned.dropDuplicates(key)
+    stamped = thinned.withColumn("_read_at", F.current_timestamp())
+    kept = stamped.withWatermark("_read_at", remember).dropDuplicatesWithinWatermark(key)
+    return kept.drop("_read_at")

@@ -1,11 +1,9 @@
 """Continuous figures on the scoring service and on the predictions that it makes."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.periods import block_of, day_of, hour_number, second_number, start_of
+from holdfast.functions.periods import day_of, hour_number, second_number, start_of
 from holdfast.operators.service_health import (
     finish_health,
     merge_health,
@@ -14,69 +12,58 @@ from holdfast.operators.service_health import (
     summarize_health,
 )
 from holdfast.streaming.base import TableStream
-from holdfast.streaming.tally import Tally
-
-_HOURS_PER_PARTITION = 24
-_DAYS_PER_PARTITION = 28
 
 
 class ApiHealth(TableStream):
     """Hourly volume, errors and latency of the service, with lines counted however late."""
 
+    identity = ("line_id",)
+
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self._lines = Tally(
-            self._table("facts", F.floor(F.col("hour") / _HOURS_PER_PARTITION)),
-            self._table("totals", merge=partial(merge_health, period="hour")),
-            "line_id",
-            partial(partial_health, period="hour"),
-        )
+        self._hours = self._sink("hours")
+
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        return request_events(stream).withColumn("hour", hour_number("logged_at")).drop("logged_at")
 
-    def absorb(self, batch: DataFrame) -> None:
-        events = request_events(batch).withColumn("hour", hour_number("logged_at"))
-        self._lines.add(events.drop("logged_at"))
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        self._hours.write(partial_health(batch, "hour"), batch_id)
 
     def read(self) -> DataFrame:
-        hours = finish_health(self._lines.totals.read())
+        hours = finish_health(merge_health(self._hours.read(), "hour"))
         return hours.select(start_of("HOUR", "hour").alias("hour_start"), *hours.columns[1:])
 
 
 class PositiveRate(TableStream):
     """The daily share of positive predictions and the mean score, counted however late."""
 
+    identity = ("prediction_id",)
+
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self._predictions = Tally(
-            self._table("facts", block_of(F.col("scored_on"), _DAYS_PER_PARTITION)),
-            self._table("totals", merge=self._merge),
-            "prediction_id",
-            self._summarize,
-        )
+        self._days = self._sink("days")
 
-    def absorb(self, batch: DataFrame) -> None:
+    def narrow(self, stream: DataFrame) -> DataFrame:
         day = day_of("scored_at").alias("scored_on")
-        self._predictions.add(batch.select("prediction_id", day, "churn", "score"))
-
-    def read(self) -> DataFrame:
-        return self._predictions.totals.read().select(
-            *("scored_on", "n", "n_positive"),
-            (F.col("n_positive") / F.col("n")).alias("positive_rate"),
-            F.try_divide("score_sum", "n_scores").alias("mean_score"),
-        )
+        return stream.select("prediction_id", day, "churn", "score")
 
-    @staticmethod
-    def _summarize(predictions: DataFrame) -> DataFrame:
-        return predictions.groupBy("scored_on").agg(
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy("scored_on").agg(
             F.count("*").alias("n"),
             F.count_if(F.col("churn") == 1).alias("n_positive"),
             F.count("score").alias("n_scores"),
             F.sum("score").alias("score_sum"),
         )
+        self._days.write(sums, batch_id)
 
-    @staticmethod
-    def _merge(parts: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in parts.drop("scored_on").columns]
-        return parts.groupBy("scored_on").agg(*sums)
+    def read(self) -> DataFrame:
+        days = self._days.read().groupBy("scored_on")
+        return days.agg(
+            F.sum("n").alias("n"),
+            F.sum("n_positive").alias("n_positive"),
+            (F.sum("n_positive") / F.sum("n")).alias("positive_rate"),
+            F.try_divide(F.sum("score_sum"), F.sum("n_scores")).alias("mean_score"),
+        )
 
 
 def live_health(log: DataFrame, window: str = "1 hour", lateness: str = "10 minutes") -> DataFrame:

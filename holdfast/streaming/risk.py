@@ -1,11 +1,9 @@
 """Following each customer's risk, and whether it came true, as predictions stream in."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.periods import block_of, day_of
+from holdfast.functions.periods import day_of
 from holdfast.operators.joins import broadcast_if_small
 from holdfast.operators.outcomes import (
     HORIZON_DAYS,
@@ -15,28 +13,28 @@ from holdfast.operators.outcomes import (
 )
 from holdfast.operators.records import PREDICTION_ORDER, latest
 from holdfast.runtime import checkpoint, concurrently
-from holdfast.sources.stored_table import StoredTable
 from holdfast.streaming.base import TableStream
-from holdfast.streaming.tally import Tally
 
 _CANCELLATION = ["cancel_id", "customerid", "cancelled_on"]
 _PREDICTION = ["prediction_id", "customerid", "scored_at", "churn"]
 
 
 class CurrentRisk(TableStream):
-    """Each customer's latest prediction."""
+    """Each customer's latest prediction. A repeat cannot change that, so no state is kept."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self._risk = self._table("risk", merge=_latest_predictions)
+        self._risk = self._sink("risk")
+
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        named = stream.where(F.isnotnull("customerid"))
+        return named.select("customerid", *PREDICTION_ORDER, "churn", "score")
 
-    def absorb(self, batch: DataFrame) -> None:
-        named = batch.where(F.isnotnull("customerid"))
-        predictions = named.select("customerid", *PREDICTION_ORDER, "churn", "score")
-        self._risk.append(_latest_predictions(predictions))
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        self._risk.write(_latest_predictions(batch), batch_id)
 
     def read(self) -> DataFrame:
-        return self._risk.read().select(
+        return _latest_predictions(self._risk.read()).select(
             "customerid",
             "prediction_id",
             F.col("churn").alias("risk_flag"),
@@ -48,24 +46,19 @@ class CurrentRisk(TableStream):
 class ConfirmedChurn(TableStream):
     """Each cancellation with the warnings that came before it, whichever side arrives first.
 
-    It follows the one stream that ``ConfirmedChurn.events`` makes of the two.
+    It follows the one stream that ``ConfirmedChurn.events`` makes of the two. A batch stores its
+    new cancellations with all predictions so far, and what its predictions add to earlier ones.
     """
 
+    identity = ("cancel_id", "prediction_id")
+
     def __init__(
         self, spark: SparkSession, output_dir: str, horizon_days: int = HORIZON_DAYS
     ) -> None:
         super().__init__(spark, output_dir)
         self._horizon_days = horizon_days
-        self._predictions = Tally(
-            self._table("predictions", block_of(day_of("scored_at"), horizon_days)),
-            self._table("warnings", block_of(F.col("day"), horizon_days), merge_daily_warnings),
-            "prediction_id",
-            daily_warnings,
-        )
-        # Predictions only accumulate, so the outcome that counts most of them is the newest.
-        newest = partial(latest, key=_CANCELLATION, order=["n_predictions"])
-        block = block_of(F.col("cancelled_on"), horizon_days)
-        self._outcomes = self._table("outcomes", block, newest)
+        self._warnings = self._sink("warnings")
+        self._outcomes = self._sink("outcomes")
 
     @staticmethod
     def events(cancellations: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -74,37 +67,41 @@ class ConfirmedChurn(TableStream):
             predictions.select(_PREDICTION), allowMissingColumns=True
         )
 
-    def absorb(self, batch: DataFrame) -> None:
-        batch = checkpoint(batch)
-        predictions = batch.select(_PREDICTION).dropna()
-        cancellations = batch.select(_CANCELLATION).dropna()
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        is_dated = F.isnotnull("cancelled_on") | F.isnotnull("scored_at")
+        return stream.where(F.isnotnull("customerid") & is_dated)
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        batch, horizon = checkpoint(batch), self._horizon_days
+        new_days = daily_warnings(batch.select(_PREDICTION).dropna())
+        day = F.coalesce("cancelled_on", day_of("scored_at"))
         named = batch.select("customerid").distinct()
-        predicted_in, cancelled_in, customers = concurrently(
+        _, reach, customers = concurrently(
             self._spark,
-            partial(self._predictions.add, predictions),
-            partial(self._outcomes.partitions_of, cancellations),
+            lambda: self._warnings.write(new_days, batch_id),
+            batch.agg(F.date_sub(F.min(day), horizon), F.date_add(F.max(day), horizon)).first,
             lambda: broadcast_if_small(named) or named,
         )
 
-        def history(table: StoredTable, blocks: set[int]) -> DataFrame:
-            return table.read(blocks, lambda rows: rows.join(customers, "customerid", "left_semi"))
-
-        # Blocks are one horizon long, so a prediction concerns its own block and the next.
-        affected = {int(block) + step for block in predicted_in for step in (0, 1)}
-        affected |= set(map(int, cancelled_in))
-        earlier = {block - step for block in affected for step in (0, 1)}
-        daily = history(self._predictions.totals, earlier)
-        if not self._outcomes.exists():
-            self._outcomes.append(warnings_before(cancellations, daily, self._horizon_days))
-            return
-        stored = checkpoint(history(self._outcomes, affected))
-        cancellations = cancellations.unionByName(stored.select(_CANCELLATION))
-        outcomes = warnings_before(cancellations, daily, self._horizon_days)
-        changed = outcomes.join(stored, ["cancel_id", "n_predictions"], "left_anti")
-        self._outcomes.append(changed.select(outcomes.columns))
+        def nearby(history: DataFrame, dated_by: str) -> DataFrame:
+            in_reach = history.where(F.col(dated_by).between(*reach))
+            return in_reach.join(customers, "customerid", "left_semi")
+
+        all_days = merge_daily_warnings(nearby(self._warnings.read(range(batch_id + 1)), "day"))
+        changes = warnings_before(batch, all_days, horizon)
+        if self._outcomes.is_started():
+            earlier = nearby(self._outcomes.read(range(batch_id)), "cancelled_on")
+            gains = warnings_before(checkpoint(earlier), new_days, horizon)
+            changes = changes.unionByName(gains.where(F.col("n_predictions") > 0))
+        self._outcomes.write(changes, batch_id)
 
     def read(self) -> DataFrame:
-        return self._outcomes.read()
+        cancellations = self._outcomes.read().groupBy(_CANCELLATION)
+        return cancellations.agg(
+            F.sum("n_predictions").alias("n_predictions"),
+            F.sum("n_warnings").alias("n_warnings"),
+            F.min("first_warning_at").alias("first_warning_at"),
+        )
 
 
 def _latest_predictions(predictions: DataFrame) -> DataFrame:

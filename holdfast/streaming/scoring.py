@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.labels import DEFAULT_THRESHOLD
-from holdfast.functions.periods import day_of
 from holdfast.jobs.weekly import score_current_lines
 from holdfast.ml.model import ChurnModel
 from holdfast.operators.records import REPORT_KEY, REPORT_ORDER, latest
 from holdfast.operators.requests import answer_requests
 from holdfast.operators.validation import quarantine
-from holdfast.runtime import concurrently
+from holdfast.runtime import checkpoint, concurrently
 from holdfast.streaming.base import TableStream
 
 
 class RequestAnswers(TableStream):
     """One stored answer per request, refusals included, however often it is delivered."""
 
+    identity = ("request_id",)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -29,12 +30,16 @@ class RequestAnswers(TableStream):
         super().__init__(spark, output_dir)
         self._model = model
         self._threshold = threshold
-        self._answers = self._table("answers", day_of("received_at"))
+        self._answers = self._sink("answers")
+
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        return stream.select("request_id", "received_at", "body")
 
-    def absorb(self, batch: DataFrame) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        # The bodies are read twice, but a batch must pass through the stream's state only once.
+        batch = checkpoint(batch)
         answers = answer_requests(batch, self._model.score, self._threshold, keep=["received_at"])
-        extent = self._answers.extent_of(batch, "request_id")
-        self._answers.insert_new(answers, ["request_id"], extent)
+        self._answers.write(answers, batch_id)
 
     def read(self) -> DataFrame:
         return self._answers.read()
@@ -43,7 +48,7 @@ class RequestAnswers(TableStream):
 class ReportScores(TableStream):
     """The score of each customer's last extracted line in each report; null if that line is bad.
 
-    Every bad line also goes to the table ``quarantine``, with its ``bad_fields``.
+    A repeated line cannot change which one is the last, so this stream keeps no state.
     """
 
     def __init__(
@@ -56,22 +61,23 @@ class ReportScores(TableStream):
         super().__init__(spark, output_dir)
         self._model = model
         self._threshold = threshold
-        last_line = partial(latest, key=REPORT_KEY, order=REPORT_ORDER)
-        self._scores = self._table("scores", F.col("report_date"), last_line)
-        self.quarantine = self._table("quarantine", F.col("report_date"))
+        self._scores = self._sink("scores")
+        self._quarantine = self._sink("quarantine")
 
-    def absorb(self, batch: DataFrame) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        scored = score_current_lines(batch, self._model, self._threshold)
+        named = scored.where(F.isnotnull("customerid"))
+        scores = named.select(*REPORT_KEY, *REPORT_ORDER, "score", "churn")
         _, refused = quarantine(batch)
         concurrently(
             self._spark,
-            partial(self._upsert_scores, batch),
-            partial(self.quarantine.insert_new, refused, ["line_no"]),
+            partial(self._scores.write, scores, batch_id),
+            partial(self._quarantine.write, refused, batch_id),
         )
 
     def read(self) -> DataFrame:
-        return self._scores.read().drop("extracted_at")
+        return latest(self._scores.read(), REPORT_KEY, REPORT_ORDER).drop("extracted_at")
 
-    def _upsert_scores(self, batch: DataFrame) -> None:
-        scored = score_current_lines(batch, self._model, self._threshold)
-        named = scored.where(F.isnotnull("customerid"))
-        self._scores.append(named.select(*REPORT_KEY, *REPORT_ORDER, "score", "churn"))
+    def quarantined(self) -> DataFrame:
+        """Every bad line once, with its ``bad_fields``."""
+        return self._quarantine.read().dropDuplicates(["line_no"])

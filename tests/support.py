@@ -114,6 +114,11 @@ def rows(frame, *columns):
     return sorted((tuple(record.values()) for record in records(chosen)), key=_sort_key)
 
 
+def files_below(folder):
+    """Every Parquet file below a folder, with the time at which it was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.glob("**/*.parquet")}
+
+
 def plan_of(frame):
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as output:

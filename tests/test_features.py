@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from holdfast.jobs import datasets, processed_table
@@ -17,7 +18,8 @@ from holdfast.ml.model import ChurnModel, ModelStore
 from holdfast.operators import encoding, joins
 from holdfast.operators.validation import valid_rows
 from holdfast.runtime import small_frame
-from holdfast.sources.stored_table import StoredTable
+from holdfast.sources import indicator_csv
+from holdfast.sources.formats import write_files
 from holdfast.sources.tables import read_table
 from holdfast.spec import FeatureSpec
 from tests.support import assert_same_rows, customer, plan_of, rows, table
@@ -48,6 +50,21 @@ def test_binary_values_are_words_in_any_case_or_real_ones_and_zeros(spark):
     ]
 
 
+def test_given_values_replace_the_usual_ones_and_true_wins(spark):
+    words = ["SIM", "não", "talvez", "yes", "no", " sim"]
+    frame = small_frame(spark, enumerate(words), "id int, word string")
+
+    def codes(**values):
+        encoded = encoding.encode_binary(frame, ["word"], **values)
+        return [code for _, code in rows(encoded, "id", "word")]
+
+    both = {"true_values": ["Sim", "talvez"], "false_values": ["NÃO", "talvez"]}
+    assert codes(**both) == [1, 0, 1, None, None, None]
+    assert codes(true_values=["sim"], false_values=[]) == [1, None, None, None, 0, None]
+    numbers = encoding.encode_binary(frame, ["id"], true_values=[2, 3, "4"]).dropna(subset="id")
+    assert rows(numbers, "word", "id") == [("SIM", 0), ("talvez", 1), ("yes", 1)]
+
+
 def test_strict_binary_encoding_names_the_value(spark):
     frame = small_frame(spark, [("perhaps",)], "partner string")
     with pytest.raises(PySparkException, match="partner: 'perhaps' is not a binary value"):
@@ -93,6 +110,31 @@ def test_production_inputs_are_scaled_but_not_centred(spark, pair, spec):
     )
 
 
+def test_deviations_from_counts_equal_those_of_the_built_indicators(spark, small_data):
+    extract = datasets.encodable_rows(read_table(spark, small_data, "subscribers"))
+    many = F.nullif((F.col("line_no") % 40).cast("string"), F.lit("7"))
+    extract = extract.withColumns({"contract": many, "techsupport": F.lit(None).cast("string")})
+    from_counts, from_arrays = (
+        rows(pipeline.fit(extract).transform(extract), "line_no", "features")
+        for pipeline in (
+            features.production_pipeline(),
+            features.production_pipeline(scaler=features.ArrayScaler()),
+        )
+    )
+    assert_same_rows(from_counts, from_arrays)
+
+
+def test_sparse_inputs_equal_the_dense_ones(spark, pair, spec):
+    probes = pair.union(small_frame(spark, [(3, None, "gold", 11, 4.0)], SCHEMA))
+    dense, sparse = (
+        features.baseline_pipeline(spec, sparse).fit(pair).transform(probes).sort("line_no")
+        for sparse in (False, True)
+    )
+    for array, vector in zip(dense.collect(), sparse.collect(), strict=True):
+        size, indices, values = vector.features
+        assert np.bincount(indices, values, size).tolist() == array.features
+
+
 def test_baseline_inputs_are_standardized_with_every_indicator(pair, spec):
     encoded = features.baseline_pipeline(spec).fit(pair).transform(pair)
     assert rows(encoded, "features") == [([-1, 0, 1, 0, 1, 0],), ([1, 0, 0, 1, 0, 1],)]
@@ -153,7 +195,7 @@ def test_splits_are_encoded_by_their_training_rows_alone(spark, small_data, tmp_
     again = datasets.production_splits(altered).rows.where("split = 'train'")
     assert_same_rows(rows(again, "line_no", "split", "features"), training)
 
-    n_quarantined = StoredTable(spark, str(tmp_path / "quarantine")).read().count()
+    n_quarantined = spark.read.parquet(str(tmp_path / "quarantine")).count()
     assert len(prepared) + n_quarantined == extract.count()
     saved = ModelStore(spark, str(tmp_path / "preprocessing")).load_piece("preprocessing")
     reloaded = rows(saved.transform(datasets.encodable_rows(extract)), "line_no", "features")
@@ -173,3 +215,47 @@ def test_the_export_keeps_awkward_indicators_apart_and_is_replaced_by_a_rerun(sp
     parts = [io.StringIO(part.read_bytes().decode(), "") for part in Path(path).glob("*.csv")]
     found = [line["contract_two year#2"] for part in parts for line in csv.DictReader(part)]
     assert sorted(found) == ["0"] * 6 + ["1"]
+
+
+def test_the_export_is_what_the_csv_writer_makes_of_a_column_per_indicator(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(indicator_csv, "_FILE_BYTES", 500)
+    texts = ["plain", " padded ", "a,1", 'say "hi"', "two\nlines", "back\\slash", "é😀", None]
+    lines = [customer(line_no=i, contract=x, customerid=x, churn=x) for i, x in enumerate(texts)]
+    extract = table(spark, "subscribers", lines).coalesce(1)
+    processed_table.export_table(extract, str(tmp_path / "lines"))
+    processed = processed_table.process_table(extract)
+    write_files(processed_table.with_indicator_columns(processed), str(tmp_path / "wide"), "csv")
+
+    (expected,) = (part.read_text() for part in tmp_path.glob("wide/*.csv"))
+    header = expected[: expected.index("\n0,plain") + 1]
+    parts = [part.read_text() for part in sorted(tmp_path.glob("lines/*.csv"))]
+    assert len(parts) > 1 and all(part.startswith(header) for part in parts)
+    assert header + "".join(part.removeprefix(header) for part in parts) == expected
+    exported = processed_table.read_export(spark, str(tmp_path / "lines"))
+    assert (rows(exported.rows), exported.names) == (rows(processed.rows), processed.names)
+
+
+def test_the_plan_of_the_export_does_not_grow_with_the_vocabulary(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.text
+
+    def recorded(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "text", recorded)
+    for size in 10, 25_000:
+        lines = [(1, [0, size - 1]), (2, []), (3, [4, 5])]
+        frame = small_frame(spark, lines, "id int, indicators array<int>")
+        path = str(tmp_path / str(size))
+        indicator_csv.write_indicator_csv(frame, [f"x_{n}" for n in range(size)], path)
+        others = frame.drop("indicators").schema
+        assert rows(indicator_csv.read_indicator_csv(spark, path, others, size)) == lines
+    assert len(plans[1]) < 1.1 * len(plans[0])
+
+
+def test_the_export_of_no_rows_is_a_header(spark, tmp_path):
+    processed_table.export_table(table(spark, "subscribers", []), str(tmp_path))
+    assert [part.read_text()[:19] for part in tmp_path.glob("*.csv")] == ["line_no,customerid,"]
+    assert processed_table.read_export(spark, str(tmp_path)).rows.isEmpty()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.ml import layers, model, network
 from holdfast.ml.baselines import LogisticClassifier, MajorityClassifier
 from holdfast.ml.descent import NetworkSettings, TrainingState
-from holdfast.ml.features import ArrayAssembler
+from holdfast.ml.features import ArrayAssembler, CategoryEncoder
 from holdfast.ml.model import ChurnModel, ModelStore, ModelUnavailableError
 from holdfast.ml.network import NetworkClassifier, NetworkModel
 from holdfast.ml.progress import Progress
@@ -172,6 +172,26 @@ def test_the_logistic_fit_is_the_minimum_at_any_width(spark, points, width):
     assert scores == pytest.approx(errors + labels)
 
 
+def test_training_rows_do_not_grow_with_the_vocabulary(spark):
+    n_rows, sizes = 25_000, []
+    for n_categories in 10, n_rows:
+        plan = (F.col("id") % n_categories).alias("plan")
+        label = (F.hash("id") % 3 == 0).cast("int").alias("label")
+        lines = spark.range(n_rows).select(F.col("id").alias("line_no"), plan, label)
+        encoder = CategoryEncoder(inputCols=["plan"], outputCol="features", sparse=True)
+        examples = encoder.fit(lines).transform(lines)
+        with Shards(examples, "line_no") as shards:
+            assert shards.width == n_categories
+            sizes.append(shards.total(lambda shard: [x.nbytes for x in shard.features[1:]]).sum())
+    assert sizes[0] == sizes[1] < 24 * n_rows
+
+    # With a category for each row, each coefficient at the minimum is its own row's error.
+    fitted = LogisticClassifier().fit(examples)
+    coefficient = F.col("logit") - fitted.getOrDefault("intercept")
+    gap = F.abs(F.col("label") - F.col("score") - coefficient)
+    assert fitted.transform(examples).agg(F.max(gap)).first()[0] < 1e-8
+
+
 def test_a_single_class_is_learned_without_failing(examples):
     stayers = examples.where("label = 0")
     assert LogisticClassifier().fit(stayers).transform(stayers).where("not score < 1e-6").isEmpty()

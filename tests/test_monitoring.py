@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.operators import alerting, drift, service_health
 from holdfast.plans import monitoring
 from holdfast.runtime import small_frame
-from holdfast.sources.stored_table import StoredTable
+from holdfast.sources.result_folder import ResultFolder
 from tests.support import MONDAY, assert_same_rows, prediction, records, rows, table
 
 
@@ -216,6 +216,6 @@ def test_a_new_evaluation_keeps_the_earlier_ones(spark, small_data, tmp_path):
         rows(monitoring.monitoring_cycle_report(spark, small_data, str(tmp_path), day))
         for day in days
     )
-    stored = StoredTable(spark, str(tmp_path))
-    assert rows(stored.read().select("evaluated_on").distinct()) == list(zip(days))
-    assert rows(stored.read(days[:1])) == first
+    stored = spark.read.parquet(str(tmp_path))
+    assert rows(stored.select("evaluated_on").distinct()) == list(zip(days))
+    assert rows(ResultFolder(spark, str(tmp_path), "evaluated_on").read(days[:1])) == first

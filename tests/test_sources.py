@@ -1,36 +1,39 @@
 """Reading extracts, and storing results so that stops and reruns do no harm."""
 
-from functools import partial
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from holdfast.operators.records import latest
 from holdfast.runtime import scratch_folder, shared_folder, small_frame
-from holdfast.sources import files, stored_table
+from holdfast.sources import files
 from holdfast.sources.extract import Source, load_extract
 from holdfast.sources.formats import write_files
-from holdfast.sources.stored_table import StoredTable
+from holdfast.sources.result_folder import ResultFolder
+from holdfast.sources.sinks import BatchSink, Snapshots, append_new
 from holdfast.sources.tracking import ExperimentStore, Run
-from tests.support import customer, rows, table
+from tests.support import customer, files_below, rows, table
 
 # Made-up values that CSV readers and writers tend to damage.
 AWKWARD_TEXT = [
     *(" padded\t", " ", "a,b", 'say "hi"', '"', '""', "back\\slash\\", "#hash", "null", "Débito 😀"),
     *("two\nlines", "windows\r\nbreak", "lone\rreturn", "\n", "ends in a break\n", "x" * 50_000),
 ]
+MON, TUE, WED = (date(2025, 6, day) for day in (2, 3, 4))
 
 
 @pytest.fixture
 def entries(spark):
-    return lambda *values: small_frame(spark, values, "day string, id int, version int")
+    return lambda *values: small_frame(spark, values, "day date, id int, version int")
 
 
 @pytest.fixture
-def stored(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "table"), F.col("day"))
+def failing(entries):
+    """Rows of which some are written before the job fails."""
+    fatal = F.when(F.col("id") == 2, F.raise_error(F.lit("stop"))).otherwise(F.col("version"))
+    return entries((MON, 1, 9), (TUE, 2, 9)).checkpoint().withColumn("version", fatal)
 
 
 def test_values_survive_the_csv_and_its_landed_copy(spark, tmp_path):
@@ -81,49 +84,57 @@ def test_loading_fails_without_any_source(spark, tmp_path):
         load_extract(spark, [Source(str(tmp_path / "nowhere"))])
 
 
-def test_replacing_partitions_leaves_the_others_alone(stored, entries):
-    stored.append(entries(("mon", 1, 1), ("tue", 2, 1), ("a/b: c", 3, 1), (None, 4, 1)))
-    untouched = stored.folders(["a/b: c", None])
-    stored.replace(entries(("mon", 1, 2)), ["mon", "tue"])
-    assert rows(stored.read()) == [("a/b: c", 3, 1), ("mon", 1, 2), (None, 4, 1)]
-    assert stored.folders(["a/b: c", None]) == untouched
-    assert rows(stored.read(["tue"])) == []
+def test_replacing_days_leaves_the_others_alone_and_removes_no_file(spark, tmp_path, entries):
+    result = ResultFolder(spark, str(tmp_path), "day")
+    result.replace(entries((MON, 1, 1), (TUE, 2, 1), (WED, 3, 1), (None, 4, 1)))
+    names = {path.name for path in files_below(tmp_path)}
+    untouched = files_below(tmp_path / f"day={WED}")
+    result.replace(entries((MON, 1, 2)), [TUE])
+    assert rows(result.read()) == [(MON, 1, 2), (WED, 3, 1), (None, 4, 1)]
+    assert rows(spark.read.parquet(str(tmp_path)), "day", "id", "version") == rows(result.read())
+    assert rows(result.read([TUE])) == []
+    assert files_below(tmp_path / f"day={WED}") == untouched
+    assert names < {path.name for path in files_below(tmp_path)}
 
 
-def test_a_folder_is_superseded_once_none_of_its_partitions_is_current(stored, entries):
-    stored.append(entries(("mon", 1, 1), ("tue", 2, 1)))
-    (tuesday,) = stored.folders(["tue"])
-    stored.replace(entries(("mon", 1, 2)), ["mon"])
-    assert stored.superseded_folders() == []
-    stored.replace(entries(("tue", 2, 2)), ["tue"])
-    assert stored.superseded_folders() == [tuesday.rpartition("/")[0]]
-
-
-def test_many_appends_are_compacted_and_seen_by_other_readers(
-    spark, stored, entries, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(stored_table, "_MAX_FOLDERS_PER_TIER", 2)
-    reader = StoredTable(spark, str(tmp_path / "table"))
-    for n, n_folders in enumerate([1, 2, 1, 2, 3, 2, 3, 4, 1], 1):
-        stored.append(entries(("mon", n, 1)))
-        assert (reader.read().count(), len(reader.folders())) == (n, n_folders)
+def test_a_result_that_fails_changes_nothing(spark, tmp_path, entries, failing):
+    result = ResultFolder(spark, str(tmp_path))
+    result.replace(entries((MON, 1, 1)))
+    with pytest.raises(PySparkException):
+        result.replace(failing)
+    assert rows(result.read()) == rows(spark.read.parquet(str(tmp_path))) == [(MON, 1, 1)]
 
 
-def test_inserts_and_updates_can_be_repeated(spark, tmp_path, entries):
-    newest = partial(latest, key=["day", "id"], order=["version"])
-    stored = StoredTable(spark, str(tmp_path), F.col("day"), merge=newest)
-    for _ in range(2):
-        stored.insert_new(entries(("mon", 1, 1), ("mon", 1, 1), ("tue", 2, 5)), ["id"])
-        stored.append(entries(("mon", 1, 2), ("tue", 2, 4)))
-    assert rows(stored.read()) == [("mon", 1, 2), ("tue", 2, 5)]
+def test_a_batch_is_stored_whole_and_only_once(spark, tmp_path, entries, failing):
+    sink = BatchSink(spark, str(tmp_path))
+    sink.write(entries((MON, 1, 1)), 0)
+    with pytest.raises(PySparkException):
+        sink.write(failing, 1)
+    assert rows(spark.read.parquet(str(tmp_path))) == [(MON, 1, 1, 0)]
+    for version in 2, 3:
+        sink.write(entries((MON, 1, version)), 1)
+    assert rows(sink.read()) == [(MON, 1, 1), (MON, 1, 2)]
+    assert rows(sink.read(range(1))) == [(MON, 1, 1)]
+
+
+def test_a_snapshot_counts_once_all_its_tables_are_written(spark, tmp_path, entries, failing):
+    snapshots = Snapshots(spark, str(tmp_path), ["left", "right"])
+    with pytest.raises(FileNotFoundError):
+        snapshots.read("left")
+    snapshots.write(left=entries((MON, 1, 1)), right=entries())
+    raised = snapshots.read("left").withColumn("version", F.col("version") + 1)
+    with pytest.raises(PySparkException):
+        snapshots.write(left=raised, right=failing)
+    assert (rows(snapshots.read("left")), rows(snapshots.read("right"))) == ([(MON, 1, 1)], [])
+    snapshots.write(left=raised, right=entries())
+    assert rows(spark.read.parquet(f"{snapshots.current()}/left")) == [(MON, 1, 2)]
 
 
-def test_a_write_that_fails_changes_nothing(stored, entries):
-    stored.replace(entries(("mon", 1, 1)), notes={"step": 1})
-    failing = entries(("mon", 1, 2)).withColumn("id", F.raise_error(F.lit("stop")).cast("int"))
-    with pytest.raises(PySparkException):
-        stored.replace(failing, notes={"step": 2})
-    assert (rows(stored.read()), stored.notes()) == ([("mon", 1, 1)], {"step": 1})
+def test_appending_again_adds_only_what_is_missing(spark, tmp_path, entries):
+    path = str(tmp_path / "table")
+    append_new(entries((MON, 1, 1), (MON, 1, 1), (None, 2, 1)), path, ["day", "id"])
+    append_new(entries((MON, 1, 2), (None, 2, 2), (TUE, 1, 2)), path, ["day", "id"])
+    assert rows(spark.read.parquet(path)) == [(MON, 1, 1), (TUE, 1, 2), (None, 2, 1)]
 
 
 def test_a_file_is_never_overwritten(spark, tmp_path):
@@ -149,6 +160,28 @@ def test_only_numbers_are_logged_and_each_run_once(spark, tmp_path):
         ("a", "ok", 0, 1.0),
         ("b", "f1", 0, 0.7),
     ]
+    assert rows(spark.read.parquet(str(tmp_path / "metrics"))) == rows(store.metrics())
+    assert rows(spark.read.parquet(str(tmp_path / "statuses")), "status") == [("finished",)] * 2
+
+
+def test_a_run_is_running_until_it_is_closed_also_by_an_error(spark, tmp_path):
+    store = ExperimentStore(spark, str(tmp_path))
+    with store.track("good", {"rate": 0.1}) as run:
+        assert rows(store.runs(), "status", "ended_at") == [("running", None)]
+        assert rows(store.parameters(), "name", "value") == [("rate", "0.1")]
+        for loss in 2, 3:
+            run.log_metrics({"loss": loss, "note": "text"}, step=1)
+    with pytest.raises(OverflowError), store.track("bad", {}) as run:
+        run.log_metrics({"loss": 9}, step=1)
+        raise OverflowError("diverged")
+
+    is_timed = F.col("started_at") < F.col("ended_at")
+    assert rows(store.runs(), "experiment", "status", "error", is_timed) == [
+        ("bad", "failed", "OverflowError: diverged", True),
+        ("good", "finished", None, True),
+    ]
+    metrics = spark.read.parquet(str(tmp_path / "metrics"))
+    assert rows(metrics, "experiment", "step", "value") == [("bad", 1, 9), ("good", 1, 2)]
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):

@@ -1,5 +1,6 @@
 """Streams count late and repeated rows once, across restarts and crashes."""
 
+import time
 from datetime import date, datetime
 from functools import partial
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.plans import streams
 from holdfast.plans.scoring import published_model
+from holdfast.sources.sinks import BatchSink
 from holdfast.sources.tables import read_table, stream_table, table_path
 from holdfast.streaming.monitoring import ApiHealth, PositiveRate
 from holdfast.streaming.risk import ConfirmedChurn, CurrentRisk
@@ -18,6 +20,7 @@ from tests.support import (
     LOYAL_RECORD,
     RISKY_RECORD,
     cancellation,
+    files_below,
     prediction,
     report_line,
     request,
@@ -84,7 +87,7 @@ def test_corrections_win_whenever_they_arrive(follow, model, order):
     deliveries = [originals, corrections][::order]
     job = follow(partial(ReportScores, model=model), "crm_reports", *deliveries, originals)
     assert rows(job.read(), "customerid", "line_no", "churn") == [("a", 4, 0), ("b", 5, None)]
-    assert rows(job.quarantine.read(), "line_no", "bad_fields") == [
+    assert rows(job.quarantined(), "line_no", "bad_fields") == [
         (3, ["customerid"]),
         (5, ["gender"]),
     ]
@@ -99,35 +102,69 @@ def test_an_old_prediction_does_not_replace_a_newer_one(follow):
     assert [row[:4] for row in rows(job.read())] == [("a", 5, 1, None), ("b", 8, 1, 0.9)]
 
 
-def test_a_batch_that_crashes_after_writing_is_not_counted_twice(follow):
+@pytest.mark.parametrize("is_written", [True, False], ids=["after writing", "before writing"])
+def test_a_batch_that_crashes_counts_once(follow, tmp_path, is_written):
     class Crashing(PositiveRate):
-        def absorb(self, batch):
-            super().absorb(batch)
+        def absorb(self, batch, batch_id):
+            if is_written:
+                super().absorb(batch, batch_id)
+            else:
+                batch.collect()
             raise ConnectionError("lost before the checkpoint")
 
     first = [prediction(1, "a", "2025-01-06", 1, 0.75), prediction(2, None, "2025-09-01", 0)]
     with pytest.raises(StreamingQueryException):
         follow(Crashing, "inference_log", first)
-    job = follow(PositiveRate, "inference_log", [prediction(3, "a", "2025-01-06", 0, 0.25)], [])
+    written = files_below(tmp_path / "output")
+    job = follow(PositiveRate, "inference_log", [prediction(3, "a", "2025-01-06", 0, 0.25)], first)
     assert rows(job.read()) == [
         (date(2025, 1, 6), 2, 1, 0.5, 0.5),
         (date(2025, 9, 1), 1, 0, 0, None),
     ]
+    assert bool(written) == is_written
+    assert not written or files_below(tmp_path / "output" / "days" / "batch_id=0") == written
 
 
-def test_a_crash_between_storing_facts_and_counting_them_loses_nothing(
-    spark, tmp_path, monkeypatch
+def test_a_crash_between_the_two_tables_of_a_batch_loses_nothing(
+    spark, tmp_path, deliver, monkeypatch
 ):
-    def crash(*_):
-        raise ConnectionError
-
-    batch = table(spark, "inference_log", [prediction(1, "a", "2025-01-06", 1, 0.75)])
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(PositiveRate, "_summarize", crash)
-        PositiveRate(spark, str(tmp_path)).absorb(batch)
-    job = PositiveRate(spark, str(tmp_path))
-    job.absorb(batch)
-    assert rows(job.read()) == [(date(2025, 1, 6), 1, 1, 1, 0.75)]
+    def catch_up(ends, predictions):
+        job = ConfirmedChurn(spark, str(tmp_path / "output"))
+        arrived = deliver("cancellations", ends), deliver("inference_log", predictions)
+        return job.catch_up(job.events(*arrived))
+
+    def write_only_warnings(sink, changes, batch_id, write=BatchSink.write):
+        if "cancel_id" in changes.columns:
+            raise ConnectionError
+        write(sink, changes, batch_id)
+
+    warning = prediction(1, "a", "2025-03-30", 1)
+    catch_up([cancellation(1, "a", "2025-03-31")], [])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(BatchSink, "write", write_only_warnings)
+        catch_up([cancellation(2, "a", "2025-04-01")], [warning])
+    assert rows(catch_up([], [warning]), "cancel_id", "n_warnings") == [(1, 1), (2, 1)]
+
+
+def test_copies_of_one_row_are_thinned_out_before_the_shuffle(spark, tmp_path, deliver):
+    stream = deliver("inference_log", [prediction(1, "a", "2025-01-06", 1)] * 30_000)
+    job = PositiveRate(spark, str(tmp_path / "output"))
+    query = job.start(stream, availableNow=True)
+    query.awaitTermination()
+    assert rows(job.read(), "n") == [(1,)]
+    (state,) = query.lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
+def test_ids_can_be_forgotten_while_late_rows_still_count(spark, tmp_path, deliver):
+    job = PositiveRate(spark, str(tmp_path / "output"))
+    for number, day in enumerate(["2025-06-02", "2001-01-01"]):
+        time.sleep(number)
+        stream = deliver("inference_log", [prediction(number, "a", day)] * 2)
+        query = job.start(stream, remember="1 second", availableNow=True)
+        query.awaitTermination()
+    assert rows(job.read(), "n") == [(1,), (1,)]
+    assert query.lastProgress.stateOperators[0].numRowsTotal < 2
 
 
 def test_late_lines_are_folded_into_their_hour(follow):
@@ -189,19 +226,21 @@ def test_a_small_batch_writes_little_however_long_the_history(
     everything = read_table(spark, medium_data, name)
     key = everything.columns[0]
     is_new = F.col(key).isin([number for (number,) in rows(everything, key)[-60:]])
-    history, batch = everything.where(~is_new), everything.where(is_new)
-    if kind is ConfirmedChurn:
-        ends = read_table(spark, medium_data, "cancellations")
-        history, batch = kind.events(ends, history), kind.events(ends.limit(0), batch)
-
-    def rows_written():
-        return sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("**/*.parquet"))
-
-    job = kind(spark, str(tmp_path), *([model] if kind is ReportScores else []))
-    job.absorb(history)
-    before = rows_written()
-    job.absorb(batch)
-    assert 0 < rows_written() - before <= 3 * 60 < before / 2
+    inbox, output = str(tmp_path), tmp_path / "output"
+    ends = read_table(spark, medium_data, "cancellations")
+    ends.write.parquet(table_path(inbox, "cancellations"))
+    job = kind(spark, str(output), *([model] if kind is ReportScores else []))
+
+    def rows_written_after(delivery):
+        delivery.write.mode("append").parquet(table_path(inbox, name))
+        stream = stream_table(spark, inbox, name)
+        if kind is ConfirmedChurn:
+            stream = kind.events(stream_table(spark, inbox, "cancellations"), stream)
+        job.catch_up(stream)
+        return sum(pq.read_metadata(path).num_rows for path in files_below(output))
+
+    before = rows_written_after(everything.where(~is_new))
+    assert 0 < rows_written_after(everything.where(is_new)) - before <= min(3 * 60, before / 2)
 
 
 def test_a_table_in_a_single_file_can_be_followed_too(spark, small_data, tmp_path):

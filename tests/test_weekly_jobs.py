@@ -1,10 +1,11 @@
 """The weekly jobs can be rerun, stopped and taken in steps without changing their outcome."""
 
 import json
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
-from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from holdfast.jobs import weekly
@@ -16,6 +17,7 @@ from tests.support import (
     MONDAY,
     assert_matches_sql,
     cancellation,
+    files_below,
     prediction,
     report_line,
     rows,
@@ -35,6 +37,22 @@ def tables(spark, tmp_path):
     return weekly.WeeklyTables(spark, str(tmp_path))
 
 
+@pytest.fixture
+def stopped_merge(monkeypatch):
+    """Within this block, writing the merged accounts fails."""
+
+    def fail(accounts, _):
+        return accounts.withColumn("risk_flag", F.raise_error(F.lit("stop")).cast("int"))
+
+    @contextmanager
+    def stopping():
+        with monkeypatch.context() as patch, pytest.raises(PySparkException):
+            patch.setattr(weekly, "apply_flags", fail)
+            yield
+
+    return stopping
+
+
 def test_the_last_line_decides_even_if_it_is_bad(spark, model, tables):
     lines = [
         report_line(1, "corrected", hour=2, record=LOYAL_RECORD),
@@ -60,15 +78,14 @@ def test_rerunning_a_week_replaces_only_that_week(spark, model, tmp_path):
     rerun = table(spark, "crm_reports", [report_line(4, "b")])
     weekly.export_scores(rerun, model, tables, scored_at=F.lit("2025-06-03 08:00:00"))
 
-    assert rows(tables.audit_log.read(), "customerid", "report_date") == [
+    assert rows(spark.read.parquet(str(tmp_path / "audit_log")), "customerid", "report_date") == [
         ("a", NEXT_MONDAY),
         ("b", MONDAY),
     ]
     assert tables.export_quarantine.read().isEmpty()
     assert rows(spark.read.json(str(tmp_path / "exports")), "customerid") == [("a",), ("b",)]
     assert len(list(tmp_path.glob("exports/**/*.json"))) == 2
-    (folder,) = tables.exports.folders([MONDAY])
-    (export,) = Path(folder).glob("*.json")
+    (export,) = tmp_path.glob(f"exports/report_date={MONDAY}/*.json")
     assert json.loads(export.read_text())["scored_at"] == "2025-06-03T08:00:00.000000"
 
 
@@ -98,12 +115,23 @@ def test_flags_can_be_merged_in_any_order_and_again(spark, tables):
     ]
     for export in (later, [prediction(9, "a", "2025-06-02", 0)], later):
         weekly.merge_predictions(accounts, table(spark, "inference_log", export), tables)
-    assert rows(tables.accounts.read(), "customerid", "risk_flag") == [
+    assert rows(tables.crm.read("accounts"), "customerid", "risk_flag") == [
         ("a", 1),
         ("b", 0),
         ("c", None),
     ]
-    assert rows(tables.unmatched.read(), "customerid") == [("stranger",), (None,)]
+    assert rows(spark.read.parquet(tables.unmatched), "customerid") == [("stranger",), (None,)]
+
+
+def test_a_stopped_merge_leaves_the_accounts_whole(spark, tables, stopped_merge):
+    accounts = table(spark, "crm_accounts", [{"customerid": "a"}, {"customerid": "b"}])
+    first, second = (table(spark, "inference_log", [prediction(1, c, MONDAY, 1)]) for c in "ab")
+    weekly.merge_predictions(accounts, first, tables)
+    with stopped_merge():
+        weekly.merge_predictions(accounts, second, tables)
+    assert rows(tables.crm.read("accounts"), "risk_flag") == [(1,), (None,)]
+    weekly.merge_predictions(accounts, second, tables)
+    assert rows(tables.crm.read("accounts"), "risk_flag") == [(1,), (1,)]
 
 
 def test_the_house_account_is_spread_when_unknown_ids_are_too_many_to_broadcast(
@@ -130,7 +158,7 @@ def test_a_rollout_reissues_only_the_open_weeks(spark, model, tables, tmp_path):
         threshold, weeks = weekly.roll_out_threshold(
             reports, ends, model, tables, late + timedelta(30), F.lit("2025-08-06"), 0.7
         )
-    assert threshold < 0.5 and weeks == [str(late)]
+    assert threshold < 0.5 and weeks == [late]
     exported = spark.read.csv(str(tmp_path / "exports"), header=True)
     assert rows(exported, "customerid", "churn") == [("a", "0"), ("b", "1")]
     assert rows(tables.audit_log.read().drop("score")) == rows(tables.exports.read())
@@ -140,7 +168,7 @@ def test_exports_can_be_merged_as_they_were_written(spark, model, tables):
     weekly.export_scores(table(spark, "crm_reports", [report_line(1, "a")]), model, tables)
     accounts = table(spark, "crm_accounts", [{"customerid": "a"}])
     weekly.merge_predictions(accounts, tables.exports.read(), tables)
-    assert rows(tables.accounts.read()) == [("a", None, 1, datetime(2025, 6, 2))]
+    assert rows(tables.crm.read("accounts")) == [("a", None, 1, datetime(2025, 6, 2))]
 
 
 def test_call_lists_are_written_per_week_with_ids_as_they_are(spark, tables):
@@ -151,25 +179,22 @@ def test_call_lists_are_written_per_week_with_ids_as_they_are(spark, tables):
 
 
 def test_the_cycle_survives_a_stop_and_repeats_no_week(
-    spark, small_data, model, tables, monkeypatch
+    spark, small_data, model, tables, tmp_path, stopped_merge
 ):
     reports, accounts = (
         read_table(spark, small_data, name) for name in ("crm_reports", "crm_accounts")
     )
     summer = date(2025, 7, 7)
     assert weekly.run_cycle(reports, accounts, model, tables, last_week=summer).count() < 30
-    finished = tables.audit_log.folders()
-
-    def stop(*_, **__):
-        raise KeyboardInterrupt
+    finished, early_weeks = files_below(tmp_path / "audit_log"), rows(tables.crm.read("ledger"))
 
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(tables.accounts, "replace", stop)
+    with stopped_merge():
         weekly.run_cycle(reports, accounts, model, tables)
+    assert rows(tables.crm.read("ledger")) == early_weeks
 
     ledger = weekly.run_cycle(reports, accounts, model, tables)
     assert_matches_sql(ledger, small_data, scoring_sql.WEEKLY_RETENTION_CYCLE)
-    written = tables.audit_log.folders()
-    assert set(finished) < set(written)
+    written = files_below(tmp_path)
+    assert finished and finished.items() < written.items()
     assert rows(weekly.run_cycle(reports, accounts, model, tables)) == rows(ledger)
-    assert tables.audit_log.folders() == written
+    assert files_below(tmp_path) == written

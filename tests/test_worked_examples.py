@@ -22,7 +22,7 @@ from holdfast.operators import (
 from holdfast.operators.cleaning import is_unparseable, with_label
 from holdfast.operators.ranking import recall_threshold
 from holdfast.runtime import small_frame
-from holdfast.sources.stored_table import StoredTable
+from holdfast.sources.result_folder import ResultFolder
 from tests.support import (
     MONDAY,
     assert_same_rows,
@@ -72,7 +72,7 @@ def test_the_extract_is_described(extract):
 
 def test_the_readiness_check_leaves_the_first_five_lines(spark, extract, tmp_path):
     check_readiness(extract.union(table(spark, "subscribers", [{"line_no": 1}])), str(tmp_path))
-    preview = StoredTable(spark, str(tmp_path / "preview"), file_format="csv").read()
+    preview = ResultFolder(spark, str(tmp_path / "preview"), file_format="csv").read()
     assert rows(preview, "line_no") == [(1,), (2,), (4,), (5,), (7,)]
 
 
