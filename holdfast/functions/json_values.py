@@ -8,8 +8,8 @@ variants refuse repeated names and forget their order. Two additions close these
 * The document is parsed inside an array that ends with the document's own hash. The parser only
   reaches that element if the document is exactly one value.
 
-Only texts that the parser rejects and that are long enough to pass one of its size limits are
-handed to Python, for a second opinion.
+Texts that could pass one of the parser's size limits take a branch of their own, in which Python
+gives a second opinion on those that it rejects. All others never leave the JVM.
 """
 
 from collections.abc import Callable, Sequence
@@ -26,7 +26,10 @@ from holdfast.functions.oversized_json import ITS_VALUE, LONG_NAME, MARK
 # Tasks carry this module, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(oversized_json)
 
-_SMALLEST_LIMIT = 1000
+# The parser takes 1,000 levels, 1,000 digits in the three parts of a number, and names of 50,000.
+_SAFE_DEPTH = 990
+_SAFE_DIGITS = 300
+_SAFE_BYTES = 49_000
 _WHITE_SPACE = " \t\n\r"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -42,7 +45,7 @@ _MARKING = {"\\\\": "\\u005c", '\\"': "\\u0022", '"': '"' + MARK}
 def with_document(rows: DataFrame, column: str) -> DataFrame:
     """Add ``document``, a ``struct<is_array, tokens>``; null unless the text is one JSON value.
 
-    ``tokens`` holds the elements of an array, or else the value itself.
+    ``tokens`` holds the elements of an array, or else the value itself. ``rows`` are read twice.
     """
 
     @F.arrow_udf("array<string>")
@@ -51,14 +54,24 @@ def with_document(rows: DataFrame, column: str) -> DataFrame:
         return pa.array(tokens, pa.list_(pa.string()))
 
     text = F.col(column)
-    is_doubtful = F.isnull("document") & (F.octet_length(text) >= _SMALLEST_LIMIT)
-    tokens = F.coalesce("document", reparse.asNondeterministic()(F.when(is_doubtful, text)))
-    document = F.struct(_is_array(text).alias("is_array"), F.col("document").alias("tokens"))
-    return (
-        rows.withColumn("document", _parse_tokens(text))
-        .withColumn("document", tokens)
-        .withColumn("document", F.when(F.isnotnull("document"), document))
+    is_oversized = _is_oversized(text)
+    ordinary, oversized = (
+        rows.where(branch).withColumn("document", _parse_tokens(text))
+        for branch in (~is_oversized, is_oversized)
     )
+    second_opinion = reparse.asNondeterministic()(F.when(F.isnull("document"), text))
+    oversized = oversized.withColumn("document", F.coalesce("document", second_opinion))
+    document = F.struct(_is_array(text).alias("is_array"), F.col("document").alias("tokens"))
+    both = ordinary.union(oversized)
+    return both.withColumn("document", F.when(F.isnotnull("document"), document))
+
+
+def _is_oversized(text: Column) -> Column:
+    size = F.octet_length(text)
+    n_containers = size - F.octet_length(F.replace(F.replace(text, F.lit("[")), F.lit("{")))
+    has_long_number = text.rlike(rf"\d(?<!\d\d)\d{{{_SAFE_DIGITS}}}")
+    is_extreme = (size > _SAFE_BYTES) | (n_containers > _SAFE_DEPTH) | has_long_number
+    return text.isNotNull() & (size > _SAFE_DEPTH) & is_extreme
 
 
 def _is_array(text: Column) -> Column:

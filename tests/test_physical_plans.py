@@ -26,8 +26,7 @@ def count(operator, plan):
         (preparation.stratified_folds, 0, 0),
         (scoring.rule_risk_scores, 0, 0),
         (scoring.network_scores, 0, 1),
-        (scoring.request_field_errors, 1, 1),
-        (scoring.answer_predict_requests, 1, 2),
+        (profiling.service_bundle_churn, 1, 0),
         (profiling.weekly_input_quality, 1, 0),
         (profiling.weekly_quartiles_approx, 1, 0),
         (evaluation.classification_report, 1, 0),
@@ -47,8 +46,19 @@ def test_weekly_joins_reuse_the_partitioning_by_customer_and_week(spark, small_d
     assert count("Exchange", plan) == count("Scan", plan) + 1 == 4
 
 
-def test_each_body_and_each_record_is_parsed_once(spark, small_data):
-    assert plan_of(scoring.answer_predict_requests(spark, small_data)).count("from_json(") == 2
+@pytest.mark.parametrize(
+    ("query", "n_scoring_steps"),
+    [(scoring.request_field_errors, 0), (scoring.answer_predict_requests, 1)],
+)
+def test_bodies_are_parsed_once_and_only_oversized_ones_meet_python(
+    spark, small_data, query, n_scoring_steps
+):
+    plan = plan_of(query(spark, small_data))
+    _, ordinary, oversized, both = re.split(r"\n\(\d+\) (?:Scan|Union)", plan)
+    assert [part.count("from_json(") for part in (ordinary, oversized, both)] == [1, 1, 1]
+    n_python_steps = [count(r"\w*Python", part) for part in (ordinary, oversized, both)]
+    assert n_python_steps == [0, 1, n_scoring_steps]
+    assert count("Exchange", plan) == 1
 
 
 def test_filters_and_projections_reach_the_scan(spark, small_data):
