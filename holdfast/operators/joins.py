@@ -72,5 +72,24 @@ def join_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> Data
     return salted_join(facts, lookup, ["_group"], hot, "_row", "inner").drop("_group", "_row")
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match none of the distinct ``keys``, which have one column of theirs.
+
+    Few keys are broadcast. Many are joined, but the rows of hot keys then stay where they are and
+    meet only the few keys that can concern them. Both tables may be read more than once.
+    """
+    (name,) = keys.columns
+    unwanted = f"_unwanted_{name}"
+
+    def anti_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return rows.join(keys.toDF(unwanted), F.col(name) == F.col(unwanted), "anti")
+
+    if (few := broadcast_if_small(keys)) is not None:
+        return anti_join(rows, few)
+    hot = hot_keys(rows, [name])
+    in_place = anti_join(rows.where(hot), F.broadcast(keys.where(hot)))
+    return anti_join(rows.where(~hot), keys).union(in_place)
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

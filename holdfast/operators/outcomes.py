@@ -44,6 +44,31 @@ def label_churn(
     return decided.select(*observations.columns, "label", "cancelled_on")
 
 
+def with_churn_news(
+    observations: DataFrame,
+    cancellations: DataFrame,
+    observed_on: str,
+    horizon_days: int = HORIZON_DAYS,
+) -> DataFrame:
+    """Add ``churn_known_at``: when a cancellation within the horizon was first recorded, if ever.
+
+    It tells a row's label as of any day. There should be only a few rows per customer and day.
+    """
+    days = cancellations.where(F.isnotnull("cancelled_on")).groupBy("customerid", "cancelled_on")
+    weeks = in_reach_of_weeks(days.agg(F.min("recorded_at").alias("recorded_at")), horizon_days)
+    news = F.collect_list(F.struct("cancelled_on", "recorded_at")).alias("_news")
+
+    def is_following(end: Column) -> Column:
+        return F.datediff(end["cancelled_on"], observed_on).between(1, horizon_days)
+
+    first_news = F.array_min(F.filter("_news", is_following)["recorded_at"])
+    return (
+        observations.withColumn("week_start", week_of(observed_on))
+        .join(weeks.groupBy(*_WEEK_KEY).agg(news), _WEEK_KEY, "left")
+        .select(*observations.columns, first_news.alias("churn_known_at"))
+    )
+
+
 def prediction_outcomes(
     log: DataFrame, cancellations: DataFrame, as_of: date, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:

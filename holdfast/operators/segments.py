@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.classification import CONFUSION, confusion_counts
+from holdfast.operators.encoding import BinaryValues, binary_codes
 from holdfast.operators.records import (
     REPORT_KEY,
     current_report_lines,
@@ -90,3 +91,27 @@ def compare_with_logged(outcomes: DataFrame, rescored: DataFrame) -> DataFrame:
         .unpivot(["model_version", "actual"], ["logged", "published"], "source", "predicted")
     )
     return confusion_counts(pairs, ["model_version", "source"])
+
+
+def churn_by_bundle(
+    rows: DataFrame,
+    services: Sequence[str],
+    true_values: BinaryValues = None,
+    false_values: BinaryValues = None,
+) -> DataFrame:
+    """The rate of ``label`` 1 for each ``bundle``: the services that a row holds, joined by ``+``.
+
+    The lists say which values mean that a service is held, as in ``binary_codes``. A row without
+    any service is in the bundle ``none``, and one with a value in neither list in ``unrecognized``.
+    """
+    codes = binary_codes(rows, services, true_values=true_values, false_values=false_values)
+    sizes = F.count("*").alias("n_rows"), F.count_if(F.col("label") == 1).alias("n_churned")
+    n_services = sum(map(F.col, services))
+    held = F.concat_ws("+", *[F.when(F.col(name) == 1, name) for name in services])
+    bundle = F.when(n_services > 0, held).when(n_services == 0, "none").otherwise("unrecognized")
+    return (
+        rows.withColumns(codes)
+        .groupBy(bundle.alias("bundle"), n_services.alias("n_services"))
+        .agg(*sizes)
+        .withColumn("churn_rate", F.col("n_churned") / F.col("n_rows"))
+    )

@@ -1,5 +1,7 @@
 """Getting to know the training extract and the weekly CRM reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +9,17 @@ from holdfast.jobs.datasets import check_readiness
 from holdfast.operators import profiling
 from holdfast.operators.cleaning import columns_of_type, is_unparseable, repair_numbers, with_label
 from holdfast.operators.drift import NUMERIC_FEATURES
+from holdfast.operators.segments import churn_by_bundle
 from holdfast.operators.validation import input_quality
 from holdfast.runtime import scratch_folder
 from holdfast.sources.tables import read_table
 from holdfast.spec import TELECOM
 
+_SERVICES = (
+    *("phoneservice", "multiplelines", "internetservice", "onlinesecurity", "onlinebackup"),
+    *("deviceprotection", "techsupport", "streamingtv", "streamingmovies"),
+)
+
 
 def data_readiness_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -54,6 +62,17 @@ def churn_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.label_by_category(extract, TELECOM.text)
 
 
+def service_bundle_churn(
+    spark: SparkSession,
+    data_dir: str,
+    true_values: Sequence[str] = ("yes", "dsl", "fiber optic"),
+    false_values: Sequence[str] = ("no", "no phone service", "no internet service"),
+) -> DataFrame:
+    """The churn rate of each combination of services that customers hold."""
+    extract = with_label(read_table(spark, data_dir, "subscribers"))
+    return churn_by_bundle(extract, _SERVICES, true_values, false_values)
+
+
 def box_stats_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of tenure and monthly charges, for customers who left and who stayed."""
     extract = with_label(read_table(spark, data_dir, "subscribers"))

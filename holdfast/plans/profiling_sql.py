@@ -109,3 +109,21 @@ WEEKLY_INPUT_QUALITY = " UNION ALL ".join(
     FROM crm_reports GROUP BY report_date"""
     for name, allowed in IS_ALLOWED.items()
 )
+
+_SERVICES = TELECOM.names()[5:14]
+
+SERVICE_BUNDLE_CHURN = f"""
+WITH lowered AS (
+    SELECT churn, [lower(x) FOR x IN [{", ".join(_SERVICES)}]] AS said FROM subscribers),
+holdings AS (
+    SELECT churn, [{_SERVICES}[i] FOR i IN range(1, 10) IF said[i] IN ('yes', 'dsl', 'fiber optic')]
+           AS held,
+           len([x FOR x IN said IF x IN ('no', 'no phone service', 'no internet service')]) AS n_not
+    FROM lowered)
+SELECT CASE WHEN len(held) + n_not < 9 THEN 'unrecognized' WHEN n_not = 9 THEN 'none'
+            ELSE array_to_string(held, '+') END AS bundle,
+       if(len(held) + n_not = 9, len(held), NULL)::INTEGER AS n_services,
+       count(*) AS n_rows, count(*) FILTER (churn = 'Yes') AS n_churned, avg({LABEL}) AS churn_rate
+FROM holdings
+GROUP BY ALL
+"""

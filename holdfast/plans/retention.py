@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.jobs import weekly
+from holdfast.jobs import purge, weekly
 from holdfast.operators import campaigns, kpis, label_checks, outcomes, risk, segments
 from holdfast.operators.records import REPORT_KEY
 from holdfast.plans import DEFAULT_AS_OF
@@ -92,3 +92,17 @@ def monthly_retention_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarterly_cancellation_goal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each quarter had a quarter fewer cancellations than a year before."""
     return kpis.yearly_reduction(read_table(spark, data_dir, "cancellations"))
+
+
+def purge_customer_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    months: int = outcomes.HISTORY_MONTHS,
+) -> DataFrame:
+    """Copy the history tables without expired rows and erased customers; account for each row."""
+    tables = {name: read_table(spark, data_dir, name) for name in purge.DATED_BY}
+    accounts = read_table(spark, data_dir, "crm_accounts")
+    folder = output_dir or scratch_folder(spark, "purged")
+    return purge.purge_history(tables, accounts, as_of, folder, months)

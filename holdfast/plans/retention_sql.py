@@ -154,3 +154,24 @@ SELECT q.quarter_start, q.n AS n_cancellations, b.n AS n_year_before,
        q.n / nullif(b.n, 0) - 1 AS relative_change, 4 * q.n <= 3 * nullif(b.n, 0) AS goal_met
 FROM quarters q LEFT JOIN quarters b ON b.quarter_start = q.quarter_start - INTERVAL 12 MONTH
 """
+
+PURGE_CUSTOMER_HISTORY = f"""
+WITH dated AS (
+    SELECT 'crm_reports' AS table_name, customerid, report_date AS day FROM crm_reports
+    UNION ALL SELECT 'inference_log', customerid, scored_at::DATE FROM inference_log
+    UNION ALL SELECT 'cancellations', customerid, coalesce(cancelled_on, recorded_at::DATE)
+    FROM cancellations
+    UNION ALL SELECT 'campaign_contacts', customerid, coalesce(contacted_on, recorded_at::DATE)
+    FROM campaign_contacts),
+judged AS (
+    SELECT *, CASE WHEN day < {AS_OF} - INTERVAL 12 MONTH THEN 'expired'
+                   WHEN customerid IS NULL OR customerid IN (SELECT customerid FROM crm_accounts)
+                   THEN 'kept' ELSE 'erased' END AS fate
+    FROM dated)
+SELECT table_name, date_trunc('month', day)::DATE AS month_start, count(*) AS n_before,
+       count(*) FILTER (fate = 'expired') AS n_expired,
+       count(*) FILTER (fate = 'erased') AS n_erased, count(*) FILTER (fate = 'kept') AS n_kept,
+       count(DISTINCT customerid) FILTER (fate = 'kept') AS n_customers
+FROM judged
+GROUP BY ALL
+"""
