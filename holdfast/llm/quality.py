@@ -1,12 +1,10 @@
 """Quality filtering: fixed rules, then a calibrated logistic model of hashed n-grams.
 
 A text's features are its words, its word pairs and the character n-grams of its words, hashed
-into a fixed number of slots and divided by its number of words. The labelled sample is dealt into
-shards of bounded size, each is fitted in one task, and the weights are averaged. Training is thus
-one pass, of which only the finished weights leave the executors. Scoring needs no shuffle.
+into a fixed number of slots and divided by its number of words. Tasks build the features of the
+labelled sample side by side, and only their summed gradients leave them. Scoring needs no shuffle.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +15,10 @@ from pyspark.sql import functions as F
 
 from holdfast.llm import arrays
 from holdfast.llm.calibration import platt_scaling, sigmoid
-from holdfast.llm.frames import broadcast, map_texts, parts_for, with_fields
-from holdfast.llm.sparse_logistic import Entries, fit_logistic
-from holdfast.llm.words import Words, text_slices
+from holdfast.llm.frames import broadcast, map_texts, with_fields
+from holdfast.llm.labelled import FeatureBlocks, is_for_calibration, labelled_sample
+from holdfast.llm.sparse_logistic import SparseRows, fit_logistic
+from holdfast.llm.words import Words
 from holdfast.runtime import checkpoint
 
 MIN_WORDS = 20
@@ -29,8 +28,6 @@ SYMBOLS = b"#*$%&|<>"
 
 _N_SLOTS = 1 << 17
 _CHARACTER_GRAMS = (2, 3)
-_SAMPLE_ROWS_PER_TASK = 1024
-_CALIBRATION_FOLDS = 5
 _SCORES = """struct<
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, quality_logit double, quality double>"""
@@ -53,32 +50,27 @@ class QualityModel(NamedTuple):
 
 
 def train_quality_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_rows: int = 8192,
-    penalty: float = 0.02,
-    shard_bytes: int = 24 << 20,
+    docs: DataFrame, labels: DataFrame, max_rows: int = 8192, penalty: float = 0.02
 ) -> QualityModel:
     """Fit on ``labels`` (``doc_id``, ``quality`` 0 or 1) and calibrate on a fifth held out.
 
-    At most ``max_rows`` labelled documents are used, chosen by a hash of their id. Those that
-    fail the fixed rules are left out, since the model never decides them. Null ids and labels are
-    ignored, and of conflicting labels the lower counts. With only one class to learn from, the
-    model gives every text that class; with no labels at all, it gives every text one half. One
-    task fits about ``shard_bytes`` of whole texts.
+    At most ``max_rows`` labelled documents are used, whole, and chosen by a hash of their id. Those
+    that fail the fixed rules are left out, since the model never decides them. Null ids and labels
+    are ignored, and of conflicting labels the lower counts. With only one class to learn from, the
+    model gives every text that class; with empty tables, it gives every text one half.
     """
     untrained = QualityModel(np.zeros(_N_SLOTS), 0.0)
-    judged = score_quality(_labelled_sample(docs, labels, max_rows), untrained)
+    judged = score_quality(labelled_sample(docs, labels, "quality", max_rows), untrained)
     sample = checkpoint(judged.where(~F.col("base_failed")).select("doc_id", "text", "label"))
-    held_out = F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_FOLDS)) == 0
-    training = sample.where(~held_out)
-    classes = [F.count_if(F.col("label") == label) for label in (0, 1)]
-    n_bad, n_good, n_bytes = training.agg(*classes, F.sum(F.octet_length("text"))).first()
+    training = sample.where(~is_for_calibration())
+    n_bad, n_good = training.agg(*[F.count_if(F.col("label") == n) for n in (0, 1)]).first()
     if not n_bad or not n_good:
         return untrained._replace(bias=float(np.log((n_good + 1) / (n_bad + 1))))
 
-    raw = _averaged_fit(training, n_bad + n_good, parts_for(n_bytes, shard_bytes), penalty)
-    margins = score_quality(sample.where(held_out), raw).select("quality_logit", "label").toArrow()
+    features = FeatureBlocks(training, SparseRows, _sparse_features)
+    raw = QualityModel(*fit_logistic(features.total, _N_SLOTS, penalty))
+    held_out = score_quality(sample.where(is_for_calibration()), raw)
+    margins = held_out.select("quality_logit", "label").toArrow()
     slope, shift = platt_scaling(*(column.to_numpy() for column in margins.columns))
     return QualityModel(slope * raw.weights, slope * raw.bias + shift)
 
@@ -90,7 +82,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
     the lines with a word that equal an earlier line, and ``n_repeat_words`` the words in 8-word
     windows that occur twice or more. ``base_failed`` marks texts of under 20 words, null and empty
     ones included, or with over 30% of such words. The others are kept from ``threshold`` on. Each
-    row is judged on its whole text alone, so ids may be null or repeated.
+    row is judged on its whole text alone, however long, so ids may be null or repeated and equal
+    texts tie. An empty table stays empty.
     """
     shared = broadcast(docs.sparkSession, model)
 
@@ -110,43 +103,8 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.
     return scored.where("kept").select("row.*")
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    chosen = (
-        labels.where(F.col("quality").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.min("quality").cast("double").alias("label"))
-        .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
-    )
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-    return sample.coalesce(parts_for(max_rows, _SAMPLE_ROWS_PER_TASK))
-
-
-def _averaged_fit(training: DataFrame, n_rows: int, n_shards: int, penalty: float) -> QualityModel:
-    """The mean of the shards' models, each weighted by its rows. The bias takes one more slot."""
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, labels = [], []
-        for batch in text_slices(batches):
-            parts.append(_sparse_features(Words.of(batch["text"]), len(labels)))
-            labels += batch["label"].to_pylist()
-        if labels:
-            fitted = np.append(*fit_logistic(parts, np.array(labels), _N_SLOTS, penalty))
-            used = np.flatnonzero(fitted)
-            yield pa.record_batch({"slot": used, "weight": fitted[used] * len(labels) / n_rows})
-
-    shards = training.repartitionById(n_shards, F.hash("doc_id", F.lit("shard")))
-    shares = shards.sortWithinPartitions("doc_id").mapInArrow(fit, "slot long, weight double")
-    means = shares.groupBy("slot").agg(F.sum("weight").alias("weight")).toArrow()
-    weights = np.zeros(_N_SLOTS + 1)
-    weights[means["slot"].to_numpy()] = means["weight"].to_numpy()
-    return QualityModel(weights[:-1], float(weights[-1]))
-
-
-def _sparse_features(words: Words, first_row: int) -> Entries:
-    """The feature vectors, as the rows from ``first_row`` on."""
+def _sparse_features(batch: pa.RecordBatch) -> SparseRows:
+    words = Words.of(batch["text"])
     word, slot = _word_slots(words)
     slot = slot[np.argsort(word, kind="stable")]
     n_slots = np.bincount(word, minlength=len(words.vocabulary))
@@ -159,8 +117,9 @@ def _sparse_features(words: Words, first_row: int) -> Entries:
         used, counts = np.unique(np.concatenate([own_words, own_pairs]), return_counts=True)
         slots.append(used)
         values.append(counts / max(len(codes), 1))
-    return Entries(
-        (first_row + arrays.owners_of(list(map(len, slots)))).astype(np.int32),
+    return SparseRows(
+        batch["label"].to_numpy(),
+        np.array(list(map(len, slots))),
         np.concatenate(slots, dtype=np.int32),
         np.concatenate(values, dtype=np.float32),
     )

@@ -1,124 +1,146 @@
-"""Elastic-net logistic regression on the sparse rows of one shard.
+"""Elastic-net logistic regression on sparse rows that are spread over tasks.
 
-Few hashed features end up with a weight. The fit therefore descends on a small working set, and
-reads all features only to find those that should join it. It ends when there are none.
+Few hashed features end up with a weight. Each step therefore sums the gradient of all features,
+picks a small working set by it, sums the Hessian of that set alone, and moves to the minimum of
+this quadratic model. It ends when no feature can lower the objective, which is the same one
+however the rows are dealt.
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple, Self
+import math
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
+from holdfast.llm.arrays import owners_of
 from holdfast.llm.calibration import sigmoid
 
 _TOLERANCE = 1e-4
-_LOSS_NOISE = 1e-12
-_FIRST_WORKING_SET = 256
-_MAX_WORKING_SETS = 40
-_MAX_STEPS = 1000
+_NOISE = 1e-12
+_JOINING_AT_ONCE = 256
+_MAX_WORKING_SET = 1024
+_MAX_STEPS = 200
+_MAX_INNER_STEPS = 5000
 
 
-class Entries(NamedTuple):
-    """Some non-zero entries of a matrix. No row and column comes twice."""
+class SparseRows(NamedTuple):
+    """Labelled rows. Row ``i`` has the next ``lengths[i]`` entries, with no column twice."""
 
-    rows: np.ndarray
+    labels: np.ndarray
+    lengths: np.ndarray
     columns: np.ndarray
     values: np.ndarray
 
 
-def fit_logistic(
-    parts: Sequence[Entries], labels: np.ndarray, width: int, penalty: float
-) -> tuple[np.ndarray, float]:
+Total = Callable[[Callable[[SparseRows], np.ndarray]], np.ndarray]
+
+
+def fit_logistic(total: Total, width: int, penalty: float) -> tuple[np.ndarray, float]:
     """The weights and the bias that minimize the mean logistic loss plus the penalty.
 
-    Half of ``penalty`` is lasso and half is ridge, both on standardized features; the bias is free.
-    A constant feature gets no weight. With one class alone none does, and the bias is its smoothed
-    log-odds.
+    ``total`` adds up a vector that is measured on each part of the rows. Half of ``penalty`` is
+    lasso and half is ridge, both on standardized features; the bias is free. A constant feature
+    gets no weight. With one class alone none does, and the bias is its smoothed log-odds.
     """
-    features = _Standardized.of(parts, len(labels), width)
-    weights = np.zeros(width)
-    bias = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
-    logits = np.full(len(labels), bias)
-    for _ in range(_MAX_WORKING_SETS):
-        pull = np.abs(features.mean_products(sigmoid(logits) - labels))
-        active = np.flatnonzero(weights)
-        pull[active] = 0
-        joining = np.argsort(-pull, kind="stable")[: max(len(active), _FIRST_WORKING_SET)]
-        joining = joining[pull[joining] > penalty / 2 + _TOLERANCE]
-        if not len(joining):
+    (n, n_ones), sums, squares = np.split(total(partial(_moments, width=width)), [2, 2 + width])
+    point = np.append(np.zeros(width), math.log((n_ones + 1) / (n - n_ones + 1)))
+    if n_ones in (0, n):
+        return point[:-1], float(point[-1])
+    variances = squares / n - (sums / n) ** 2
+    varies = variances > _NOISE * squares / n
+    # The last unknown is the bias, whose feature is 1 and stays as it is.
+    scales = np.append(varies / np.sqrt(np.where(varies, variances, 1)), 1)
+    means, strengths = np.append(sums / n, 0), np.append(np.full(width, penalty / 2), 0)
+
+    lowest, step = math.inf, np.zeros(width + 1)
+    for _ in range(_MAX_STEPS):
+        trial = point + step
+        model = _Model.of(trial * scales, means)
+        (loss,), raw = np.split(total(model.loss_and_gradient) / n, [1])
+        if (objective := loss + strengths @ (np.abs(trial) + trial**2 / 2)) > lowest + _NOISE:
+            step /= 2
+            continue
+        point, lowest = trial, objective
+        gradient = (raw - means * raw[-1]) * scales
+        slope = gradient + strengths * (point + np.sign(point))
+        pull = np.abs(slope) - strengths * (point == 0)
+        if pull.max() < _TOLERANCE:
             break
-        chosen = np.concatenate([active, joining])
-        working = features.select(chosen)
-        solution = _descend(working, labels, np.append(weights[chosen], bias), penalty / 2)
-        weights[chosen], bias = solution[:-1], solution[-1]
-        logits = working.times(weights[chosen]) + bias
-    weights *= features.scales
-    return weights, float(bias - weights @ features.means)
-
-
-class _Standardized(NamedTuple):
-    """A sparse matrix that acts as if its columns were centred and scaled, yet stays sparse."""
-
-    parts: Sequence[Entries]
-    n_rows: int
-    means: np.ndarray
-    scales: np.ndarray
+        chosen = np.append(_working_set(pull[:-1], point[:-1] != 0), width)
+        raw = total(partial(model.hessian, chosen=chosen[:-1])).reshape(len(chosen), -1) / n
+        standardize = np.diag(scales[chosen])
+        standardize[:, -1] -= (means * scales)[chosen]
+        hessian = standardize @ raw @ standardize.T
+        step = np.zeros(width + 1)
+        step[chosen] = _quadratic_step(hessian, gradient[chosen], point[chosen], strengths[chosen])
+    model = _Model.of(point * scales, means)
+    return model.weights(), model.bias
+
+
+class _Model(NamedTuple):
+    """Weights of the features as they are, of which only those other than 0 go to the tasks."""
+
+    width: int
+    active: np.ndarray
+    values: np.ndarray
+    bias: float
 
     @classmethod
-    def of(cls, parts: Sequence[Entries], n_rows: int, width: int) -> Self:
-        means, squares = np.zeros((2, width))
-        for part in parts:
-            values = part.values.astype(float)
-            means += np.bincount(part.columns, values, width) / n_rows
-            squares += np.bincount(part.columns, values**2, width) / n_rows
-        variances = squares - means**2
-        varies = variances > _LOSS_NOISE * squares
-        return cls(parts, n_rows, means, varies / np.sqrt(np.where(varies, variances, 1)))
-
-    def select(self, columns: np.ndarray) -> Self:
-        places = np.full(len(self.means), -1, np.int32)
-        places[columns] = np.arange(len(columns))
-        parts = []
-        for part in self.parts:
-            kept = places[part.columns] >= 0
-            parts.append(Entries(part.rows[kept], places[part.columns[kept]], part.values[kept]))
-        return self._replace(parts=parts, means=self.means[columns], scales=self.scales[columns])
-
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        raw = weights * self.scales
-        sums = (np.bincount(p.rows, p.values * raw[p.columns], self.n_rows) for p in self.parts)
-        return sum(sums) - raw @ self.means
-
-    def mean_products(self, errors: np.ndarray) -> np.ndarray:
-        width = len(self.means)
-        sums = (np.bincount(p.columns, p.values * errors[p.rows], width) for p in self.parts)
-        return (sum(sums) - self.means * errors.sum()) * self.scales / self.n_rows
-
-
-def _descend(
-    features: _Standardized, labels: np.ndarray, start: np.ndarray, strength: float
+    def of(cls, centred: np.ndarray, means: np.ndarray) -> "_Model":
+        active = np.flatnonzero(centred[:-1])
+        return cls(len(centred) - 1, active, centred[active], float(centred[-1] - centred @ means))
+
+    def weights(self) -> np.ndarray:
+        return np.bincount(self.active, self.values, self.width).astype(float)
+
+    def loss_and_gradient(self, rows: SparseRows) -> np.ndarray:
+        logits = self._logits(rows)
+        loss = np.sum(np.logaddexp(0.0, logits) - rows.labels * logits)
+        errors = sigmoid(logits) - rows.labels
+        slopes = np.bincount(rows.columns, rows.values * errors.repeat(rows.lengths), self.width)
+        return np.concatenate([[loss], slopes, [errors.sum()]])
+
+    def hessian(self, rows: SparseRows, chosen: np.ndarray) -> np.ndarray:
+        places = np.full(self.width, -1, np.int32)
+        places[chosen] = np.arange(len(chosen))
+        kept = np.flatnonzero(places[rows.columns] >= 0)
+        dense = np.zeros((len(rows.labels), len(chosen) + 1))
+        dense[owners_of(rows.lengths)[kept], places[rows.columns[kept]]] = rows.values[kept]
+        dense[:, -1] = 1
+        logits = self._logits(rows)
+        dense *= np.sqrt(sigmoid(logits) * sigmoid(-logits))[:, None]
+        return (dense.T @ dense).ravel()
+
+    def _logits(self, rows: SparseRows) -> np.ndarray:
+        terms = rows.values * self.weights()[rows.columns]
+        return np.bincount(owners_of(rows.lengths), terms, len(rows.labels)) + self.bias
+
+
+def _moments(rows: SparseRows, width: int) -> np.ndarray:
+    values = rows.values.astype(float)
+    sums = [np.bincount(rows.columns, values**power, width) for power in (1, 2)]
+    return np.concatenate([[len(rows.labels), rows.labels.sum()], *sums])
+
+
+def _working_set(pull: np.ndarray, is_active: np.ndarray) -> np.ndarray:
+    """The features that are pulled on hardest, and as many of those with a weight as fit."""
+    order = np.argsort(-pull, kind="stable")
+    is_urgent = (np.arange(len(pull)) < _JOINING_AT_ONCE) & (pull[order] > 0)
+    return order[is_urgent | is_active[order]][:_MAX_WORKING_SET]
+
+
+def _quadratic_step(
+    hessian: np.ndarray, gradient: np.ndarray, start: np.ndarray, strengths: np.ndarray
 ) -> np.ndarray:
-    """Accelerated proximal gradient descent with restarts. The last unknown is the bias."""
-    strengths = np.append(np.full(len(start) - 1, strength), 0.0)
-
-    def evaluate(unknowns: np.ndarray) -> tuple[float, np.ndarray]:
-        logits = features.times(unknowns[:-1]) + unknowns[-1]
-        return np.mean(np.logaddexp(0.0, logits) - labels * logits), sigmoid(logits) - labels
-
-    point, ahead, step, n_straight = start, start, 1.0, 0
-    for _ in range(_MAX_STEPS):
-        loss, errors = evaluate(ahead)
-        gradient = np.append(features.mean_products(errors), errors.mean())
-        while True:
-            moved, shrink = ahead - step * gradient, step * strengths
-            trial = np.sign(moved) * np.maximum(np.abs(moved) - shrink, 0) / (1 + shrink)
-            change = trial - ahead
-            if evaluate(trial)[0] <= loss + (gradient + change / (2 * step)) @ change + _LOSS_NOISE:
-                break
-            step /= 2
-        if np.abs(change).max() < _TOLERANCE * step:
-            return trial
-        n_straight = n_straight + 1 if change @ (trial - point) > 0 else 0
+    """The way to a penalized quadratic's minimum, by accelerated proximal gradient descent."""
+    rate = 1 / np.linalg.eigvalsh(hessian)[-1]
+    point, ahead, n_straight = start, start, 0
+    for _ in range(_MAX_INNER_STEPS):
+        moved, shrink = ahead - rate * (gradient + hessian @ (ahead - start)), rate * strengths
+        trial = np.sign(moved) * np.maximum(np.abs(moved) - shrink, 0) / (1 + shrink)
+        if np.abs(trial - ahead).max() < _TOLERANCE * rate / 10:
+            break
+        n_straight = n_straight + 1 if (trial - ahead) @ (trial - point) > 0 else 0
         point, ahead = trial, trial + n_straight / (n_straight + 3) * (trial - point)
-        step *= 1.2
-    return point
+    return trial - start

@@ -1,12 +1,16 @@
+import itertools
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.llm import labelled, quality
 from holdfast.llm.calibration import platt_scaling, sigmoid
 from holdfast.llm.quality import drop_low_quality, score_quality, train_quality_model
 from holdfast.llm.tables import read_table
+from holdfast.llm.words import Words
 from holdfast.runtime import small_frame
 from tests.llm.support import documents, odd_rows, prose, unordered, with_clashes, words
 
@@ -58,12 +62,25 @@ def test_unseen_documents_are_judged_well_and_with_calibrated_odds(spark, medium
     assert np.mean([(row.quality - row.truth) ** 2 for row in rows]) < 0.02
 
 
-def test_a_sample_of_several_shards_is_learned_as_well(spark, medium_data):
+def test_verdicts_are_the_same_for_one_task_and_many(spark, medium_data, model, monkeypatch):
     docs, labels = (read_table(spark, medium_data, name) for name in ("documents", "labels"))
-    model = train_quality_model(docs, labels.where("doc_id % 3 > 0"), shard_bytes=200_000)
-    unseen = labels.where("doc_id % 3 = 0").select("doc_id", F.col("quality").alias("truth"))
-    rows = score_quality(docs, model).join(unseen, "doc_id").where("NOT base_failed").collect()
-    assert np.mean([row.kept == row.truth for row in rows]) >= 0.98
+    monkeypatch.setattr(labelled, "_ROWS_PER_TASK", 1 << 20)
+    from_one_task = train_quality_model(docs, labels.where("doc_id % 3 > 0"))
+    one, many = (score_quality(docs, m).sort("doc_id").collect() for m in (from_one_task, model))
+    assert [row.kept for row in one] == [row.kept for row in many]
+    assert [row.quality for row in one] == pytest.approx([row.quality for row in many], abs=1e-4)
+
+
+def test_the_features_are_the_words_pairs_and_character_grams_of_a_text():
+    own = "né no no non né".split()
+    grams = [f" {w} "[at : at + n] for w in own for n in (2, 3) for at in range(len(w) + 3 - n)]
+    counts = Counter([*zip(own), *itertools.pairwise(own), *grams])
+    batch = pa.record_batch({"text": [" ".join(own)], "label": [1.0]})
+    features = quality._sparse_features(batch)
+    assert sorted(features.values * len(own)) == pytest.approx(sorted(counts.values()))
+    weights = np.random.default_rng(0).normal(size=1 << 17)
+    (logit,) = quality.QualityModel(weights, 0.0).logits(Words.of(batch["text"]))
+    assert logit == pytest.approx(weights[features.columns] @ features.values)
 
 
 def test_stuttering_is_recognized_in_words_that_training_never_saw(spark):

@@ -4,7 +4,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 
 from holdfast.llm.calibration import sigmoid
-from holdfast.llm.sparse_logistic import Entries, fit_logistic
+from holdfast.llm.sparse_logistic import SparseRows, fit_logistic
 
 
 def examples(n_rows, width):
@@ -16,9 +16,11 @@ def examples(n_rows, width):
 
 
 def fit(matrix, labels, penalty):
-    rows, columns = np.nonzero(matrix)
-    pieces = (np.array_split(each, 3) for each in (rows, columns, matrix[rows, columns]))
-    return fit_logistic(list(map(Entries, *pieces)), labels, matrix.shape[1], penalty)
+    parts = [
+        SparseRows(own, np.count_nonzero(part, axis=1), np.nonzero(part)[1], part[part != 0])
+        for part, own in zip(np.array_split(matrix, 3), np.array_split(labels, 3), strict=True)
+    ]
+    return fit_logistic(lambda measure: sum(map(measure, parts)), matrix.shape[1], penalty)
 
 
 def test_the_fit_agrees_with_mllib(spark):
