@@ -20,6 +20,7 @@ from holdfast.llm.components import connected_components, merge_roots
 from holdfast.llm.frames import document_key, look_up, map_texts, parts_for, spare_name
 from holdfast.llm.gray_index import GrayIndex, gray_rank
 from holdfast.llm.words import Words
+from holdfast.operators.joins import broadcast_if_small, without_keys
 from holdfast.runtime import checkpoint
 
 _SEED = 42
@@ -43,7 +44,8 @@ def near_duplicate_groups(
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is
     the smallest id that links lead to. All texts without words form one group. Repeated rows get
-    the same answer. A null id names a group only if the group has no other.
+    the same answer. A null id names a group only if the group has no other. Texts may be of any
+    length, and an empty table stays empty.
     """
     groups = _groups(docs, shingle_words, max_distance, page_size)
     return groups.select("key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
@@ -55,9 +57,15 @@ def drop_near_duplicates(
     """Exactly one unchanged row of each of the ``near_duplicate_groups``: that of smallest id."""
     key = spare_name()
     groups = _groups(docs, shingle_words, max_distance, page_size)
-    firsts = groups.where(F.col("key") == F.col("first")).select(F.col("key").alias(key))
-    kept = docs.withColumn(key, document_key("text")).join(firsts, key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    tallies = groups.groupBy("key", (F.col("key") == F.col("first")).alias("is_first")).count()
+    doubled = checkpoint(tallies.where(~F.col("is_first") | (F.col("count") > 1)))
+    keyed = docs.withColumn(key, document_key("text"))
+    kept = without_keys(keyed, doubled.select("key").toDF(key))
+    # Only a first row that is itself repeated has to meet its repeats.
+    if not (repeats := doubled.where("is_first").select("key").toDF(key)).isEmpty():
+        once = keyed.join(broadcast_if_small(repeats) or repeats, key, "semi").dropDuplicates([key])
+        kept = kept.unionByName(once)
+    return kept.drop(key)
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, page_size: int) -> DataFrame:
