@@ -37,6 +37,11 @@ def repeated(values: np.ndarray) -> np.ndarray:
     return np.sort(order[~(starts & np.roll(starts, -1))])
 
 
+def is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    """Whether each value is in a sorted array, which must not be empty."""
+    return ascending[np.searchsorted(ascending[:-1], values)] == values
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one map of 64-bit integers that looks random: the SplitMix64 finalizer."""
     mixed = values.astype(np.uint64) + _GOLDEN_RATIO

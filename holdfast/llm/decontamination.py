@@ -3,30 +3,35 @@
 Every document is cut into half-overlapping passages, and each passage queries an inverted index
 of the items. An indexed piece of an item is at most half a passage long, so some passage holds all
 of it. Words are compared without case and without the punctuation around them. The index is
-broadcast, in shards of bounded size, and the documents are never shuffled.
+broadcast in shards of bounded size, which all score by the statistics of all items.
 """
 
 import string
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from holdfast.llm.arrays import owners_of, ranges
-from holdfast.llm.frames import broadcast, map_texts, parts_for
-from holdfast.llm.wand import Bm25Index
+from holdfast.llm.arrays import is_among, owners_of, ranges, scramble, window_hashes
+from holdfast.llm.frames import broadcast, map_texts, parts_for, spare_name
+from holdfast.llm.wand import Bm25Index, Collection
 from holdfast.llm.words import Words
-from holdfast.runtime import materialize
+from holdfast.operators.joins import broadcast_if_small
+from holdfast.runtime import checkpoint
 
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…–—"
 _ITEM_OVERHEAD_BYTES = 64
+_SCORE_DECIMALS = 9
+# No term has a space in it.
+_TOTALS = ["all pieces", "all words"]
 _LEAKS = "array<struct<item_id long, score double, question_overlap double, answer_overlap double>>"
 
 
@@ -53,16 +58,28 @@ def find_leaks(
     Items have an integer ``item_id``, a ``question`` and an ``answer``; any may be null. The
     overlap of an empty field is null. Repeated items count once, and an item of fewer than
     ``rule.run_words`` words is no evidence and matches nothing. Each document row is judged on its
-    whole text alone, and null or empty texts are clean. Items beyond ``shard_bytes`` take one more
-    pass over the documents per shard.
+    whole text alone, however long, and null or empty texts are clean. Of an item's matches in one
+    text, that with the most covered words counts; ties go to the question's overlap, then to the
+    score. Without items all rows are clean, and an empty table stays empty. Items beyond
+    ``shard_bytes`` take one more pass over the documents per shard, which changes no result.
     """
-    found = docs.withColumn("leaks", F.array().cast(_LEAKS))
-    for number, shard in enumerate(_shards(items, shard_bytes)):
-        if number:
-            found = materialize(found, "leaks")
-        index = broadcast(docs.sparkSession, _ItemIndex(shard, rule))
-        found = found.withColumn("leaks", F.sort_array(F.concat("leaks", _search(index))))
-    return found.withColumn("contaminated", F.size("leaks") > 0)
+    shards, earlier = _Shards(items, rule, shard_bytes), []
+    key, more, digest = spare_name(), spare_name(), F.unhex(F.sha1("text"))
+    for number in range(1, shards.count):
+        index = broadcast(docs.sparkSession, shards.index(number))
+        searched = docs.select(digest.alias(key), _search(index).alias(more))
+        earlier.append(checkpoint(searched.where(F.size(more) > 0).distinct()))
+        index.destroy()
+
+    found = docs.withColumn("leaks", _search(broadcast(docs.sparkSession, shards.index(0))))
+    if earlier:
+        lists = reduce(DataFrame.union, earlier).groupBy(key)
+        leaks = lists.agg(F.flatten(F.collect_list(more)).alias(more))
+        keyed = found.withColumn(key, digest)
+        found = keyed.join(broadcast_if_small(leaks) or leaks, key, "left")
+        found = found.withColumn("leaks", F.coalesce(F.concat("leaks", more), "leaks"))
+    verdict = {"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0}
+    return found.withColumns(verdict).drop(key, more)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -76,20 +93,32 @@ def _search(index: Broadcast) -> Column:
     return map_texts(lambda texts: pa.array(index.value.leaks(texts), arrow_type), _LEAKS)
 
 
-def _shards(items: DataFrame, shard_bytes: int) -> Iterator[list[Row]]:
-    """The distinct items, fetched a shard at a time. A shard ends with the item that fills it."""
-    fields = F.col("item_id").cast("long"), "question", "answer"
-    size = F.octet_length(F.concat_ws("", "question", "answer")) + _ITEM_OVERHEAD_BYTES
-    ordered = items.select(*fields).distinct().orderBy(*fields).withColumn("size", size)
-    shard, filled = [], 0
-    for item in ordered.toLocalIterator():
-        shard.append(item)
-        filled += item.size
-        if filled >= shard_bytes:
-            yield shard
-            shard, filled = [], 0
-    if shard:
-        yield shard
+class _Shards:
+    """The distinct items, dealt into shards by hash, and the statistics of all their pieces."""
+
+    def __init__(self, items: DataFrame, rule: LeakRule, shard_bytes: int):
+        distinct = items.select(F.col("item_id").cast("long"), "question", "answer").distinct()
+        size = F.octet_length(F.concat_ws("", "question", "answer")) + _ITEM_OVERHEAD_BYTES
+        self.count = parts_for(distinct.agg(F.sum(size)).first()[0] or 0, shard_bytes)
+        dealt = distinct.withColumn("shard", F.pmod(F.hash("*"), F.lit(self.count)))
+        self._items = checkpoint(dealt.repartitionById(self.count, "shard"))
+        self._rule = rule
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                counts = _Pieces(batch, rule).counts()
+                yield counts.append_column("shard", pa.repeat(batch["shard"][0], len(counts)))
+
+        counts = self._items.mapInArrow(count, "term string, n long, shard int")
+        in_all = F.sum(F.sum("n")).over(Window.partitionBy("term")).alias("n")
+        self._counts = checkpoint(counts.groupBy("shard", "term").agg(in_all))
+
+    def index(self, number: int) -> "_ItemIndex":
+        """Fetch one shard, with the counts of its own terms, and index it."""
+        items, counts = (
+            table.where(F.col("shard") == number).toArrow() for table in (self._items, self._counts)
+        )
+        return _ItemIndex(_Pieces(items, self._rule), counts)
 
 
 def _terms(texts: pa.Array) -> Words:
@@ -98,28 +127,43 @@ def _terms(texts: pa.Array) -> Words:
     return words._replace(vocabulary=plain).without_empty()
 
 
-class _ItemIndex:
-    """One shard of items: their words in order, and the inverted index of their pieces."""
+class _Pieces:
+    """Some items as their words in order, and the pieces of them that are indexed."""
 
-    def __init__(self, items: list[Row], rule: LeakRule):
-        self._rule = rule
-        self._ids = [item.item_id for item in items]
-        fields = [field for item in items for field in (item.question, item.answer)]
-        words = _terms(pa.array(fields, pa.string()))
+    def __init__(self, items: pa.Table | pa.RecordBatch, rule: LeakRule):
+        self.rule = rule
+        self.ids = items["item_id"].to_pylist()
+        pairs = zip(items["question"].to_pylist(), items["answer"].to_pylist(), strict=True)
+        words = _terms(pa.array([field for pair in pairs for field in pair], pa.string()))
         terms = words.vocabulary.dictionary_encode()
-        self._vocabulary = terms.dictionary
-        self._codes, self._offsets = terms.indices.to_numpy()[words.codes], words.offsets
+        self.vocabulary = terms.dictionary
+        self.codes, self.offsets = terms.indices.to_numpy()[words.codes], words.offsets
 
-        pieces = [(*piece, item) for item in range(len(items)) for piece in self._pieces(item)]
+        pieces = [(*piece, item) for item in range(len(items)) for piece in self._cut(item)]
         # Pieces of similar length have similar impacts, which keeps the block maxima tight.
-        lengths, starts, self._owners = np.array(sorted(pieces), np.int64).reshape(-1, 3).T
-        occurrences = owners_of(lengths), self._codes[ranges(starts, lengths)]
-        self._index = Bm25Index(*occurrences, len(self._vocabulary)) if pieces else None
-
-    def _pieces(self, item: int) -> Iterator[tuple[int, int]]:
+        lengths, starts, self.owners = np.array(sorted(pieces), np.int64).reshape(-1, 3).T
+        self._extents = starts, lengths
+
+    def occurrences(self) -> tuple[np.ndarray, np.ndarray]:
+        """The piece and the term of every indexed word."""
+        return owners_of(self._extents[1]), self.codes[ranges(*self._extents)]
+
+    def counts(self) -> pa.RecordBatch:
+        """How many pieces hold each ``term``; and under ``_TOTALS``, the pieces and their words."""
+        piece, term = self.occurrences()
+        held = np.unique(piece << 32 | term) & 0xFFFFFFFF
+        holders = np.bincount(held, minlength=len(self.vocabulary))
+        totals = len(self.owners), len(term)
+        return pa.record_batch({"term": self.counted(), "n": np.append(holders, totals)})
+
+    def counted(self) -> pa.Array:
+        """The names of the ``counts``."""
+        return pa.concat_arrays([self.vocabulary, pa.array(_TOTALS)])
+
+    def _cut(self, item: int) -> Iterator[tuple[int, int]]:
         """Lengths and starts of what is indexed. A short question is taken with its answer."""
-        rule = self._rule
-        start, middle, end = self._offsets[2 * item : 2 * item + 3].tolist()
+        rule = self.rule
+        start, middle, end = self.offsets[2 * item : 2 * item + 3].tolist()
         fields = [(start, middle if middle - start >= rule.min_words else end)]
         if start < middle and end - middle >= rule.min_words:
             fields.append((middle, end))
@@ -129,12 +173,27 @@ class _ItemIndex:
                 cuts = first + np.arange(n_pieces + 1) * (last - first) // n_pieces
                 yield from zip(np.diff(cuts).tolist(), cuts[:-1].tolist(), strict=True)
 
+
+class _ItemIndex:
+    """One shard of items with the inverted index of their pieces."""
+
+    def __init__(self, pieces: _Pieces, counts: pa.Table):
+        self._pieces, self._rule, self._index = pieces, pieces.rule, None
+        if len(pieces.owners):
+            places = pc.index_in(pieces.counted(), counts["term"].combine_chunks())
+            holders, (n_pieces, n_words) = np.split(counts["n"].take(places).to_numpy(), [-2])
+            collection = Collection(n_pieces, n_words / n_pieces, holders)
+            self._index = Bm25Index(*pieces.occurrences(), collection, self._rule.min_score)
+            runs = _run_hashes(pieces.codes, self._rule.run_words)
+            items = owners_of(np.diff(pieces.offsets[::2]))[: len(runs)].astype(np.uint64)
+            self._runs, self._signed_runs = np.sort(runs), np.sort(runs + items)
+
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the best verified match of every item that it holds."""
         if self._index is None:
             return [[]] * len(texts)
-        words = _terms(texts)
-        known = pc.index_in(words.vocabulary, self._vocabulary)
+        words, pieces = _terms(texts), self._pieces
+        known = pc.index_in(words.vocabulary, pieces.vocabulary)
         codes = pc.fill_null(known, -1).to_numpy()[words.codes]
 
         stride = self._rule.passage_words // 2
@@ -147,26 +206,36 @@ class _ItemIndex:
         queries = owners_of(ends - starts)[terms >= 0], terms[terms >= 0]
 
         best = [{} for _ in range(len(texts))]
-        for passage, piece, score in self._index.retrieve(*queries, self._rule.min_score):
-            item = self._owners[piece]
-            reach = self._offsets[2 * item + 2] - self._offsets[2 * item]
-            first = max(starts[passage] - reach, lowest[passage])
-            last = min(ends[passage] + reach, highest[passage])
-            if overlap := self._verify(item, codes[first:last]):
-                seen = best[text[passage]]
-                seen[item] = max(seen.get(item, ()), (*overlap, score))
+        runs = _run_hashes(codes, self._rule.run_words)
+        shared = np.flatnonzero(is_among(runs, self._runs))
+        for passage, piece, score in self._index.retrieve(*queries):
+            item = pieces.owners[piece]
+            reach = pieces.offsets[2 * item + 2] - pieces.offsets[2 * item]
+            first = np.maximum(starts[passage] - reach, lowest[passage])
+            last = np.minimum(ends[passage] + reach, highest[passage])
+            # Most hits only have words in common with their item, and not one run of them.
+            low, high = np.searchsorted(shared, [first, last])
+            hit = owners_of(high - low)
+            signed = runs[shared[ranges(low, high - low)]] + item[hit].astype(np.uint64)
+            for n in np.unique(hit[is_among(signed, self._signed_runs)]):
+                seen, rounded = best[text[passage[n]]], round(float(score[n]), _SCORE_DECIMALS)
+                earlier = seen.get(item[n], (0,))
+                if earlier[0] == reach[n] and earlier[-1] >= rounded:
+                    continue
+                if overlap := self._verify(item[n], codes[first[n] : last[n]]):
+                    seen[item[n]] = max(earlier, (*overlap, rounded))
         return [
-            [(self._ids[item], score, *shares) for item, (_, shares, score) in seen.items()]
+            [(pieces.ids[item], score, *shares) for item, (_, shares, score) in seen.items()]
             for seen in best
         ]
 
     def _verify(self, item: int, context: np.ndarray) -> tuple[int, list[float | None]] | None:
         """The number of covered words and their share of each field, if they make a leak."""
         rule = self._rule
-        start, middle, end = self._offsets[2 * item : 2 * item + 3]
+        start, middle, end = self._pieces.offsets[2 * item : 2 * item + 3]
         present = set(_runs(context, rule.run_words))
         covered = np.zeros(end - start, bool)
-        for at, run in enumerate(_runs(self._codes[start:end], rule.run_words)):
+        for at, run in enumerate(_runs(self._pieces.codes[start:end], rule.run_words)):
             if run in present:
                 covered[at : at + rule.run_words] = True
         n_covered = np.count_nonzero(covered)
@@ -180,3 +249,7 @@ class _ItemIndex:
 def _runs(codes: np.ndarray, width: int) -> Iterator[tuple[int, ...]]:
     values = codes.tolist()
     return zip(*(values[shift:] for shift in range(width)), strict=False)
+
+
+def _run_hashes(codes: np.ndarray, width: int) -> np.ndarray:
+    return window_hashes(scramble(codes), width)

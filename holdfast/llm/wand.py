@@ -2,73 +2,121 @@
 
 An entry's score is divided by what it would score against itself, so that one threshold serves
 entries of any length. Posting lists are cut at the same entry numbers into blocks of eight, each
-with its largest impact. A query skips every block whose maxima add up to less than the threshold,
-and moves its cursors from pivot to pivot in the others. Nothing above the threshold is lost.
+with its largest impact. WAND moves a query's cursors from pivot to pivot within a block, and leaves
+the block once their maxima add up to less than the threshold.
+
+Most blocks are never touched. The commonest terms of an entry cannot reach the threshold on their
+own, so only the postings of its other terms *lead*. A query reads just those, which leaves out
+nearly all of the long lists. Where the leading postings leave an entry a chance, the query's other
+cursors jump straight to that entry's block. Nothing above the threshold is lost.
 """
 
+import itertools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-from holdfast.llm.arrays import offsets_of, ranges, run_starts
+from holdfast.llm.arrays import is_among, offsets_of, owners_of, ranges, run_starts
 
 _K1 = 1.2
 _B = 0.75
 _BLOCK = 8
-_BOUNDS_AT_ONCE = 1 << 15
+_TRAILING_SHARE = 0.75
+_POSTINGS_AT_ONCE = 1 << 18
 _ROUNDING = 1e-9
 
 
+class Collection(NamedTuple):
+    """What BM25 must know of all entries, of which an index may hold only some."""
+
+    n_entries: int
+    mean_length: float
+    holders: np.ndarray
+
+
 class Bm25Index:
-    """Built from one pair of an ``entry`` and a ``term``, both numbered from 0, per occurrence."""
+    """Built from one pair of an ``entry`` and a ``term``, both numbered from 0, per occurrence.
+
+    It finds the entries that score from a positive ``threshold`` on.
+    """
 
-    def __init__(self, entry: np.ndarray, term: np.ndarray, n_terms: int):
-        lengths = np.bincount(entry)
+    def __init__(
+        self, entry: np.ndarray, term: np.ndarray, collection: Collection, threshold: float
+    ):
+        lengths, n_terms = np.bincount(entry), len(collection.holders)
         postings, frequency = np.unique(term.astype(np.int64) << 32 | entry, return_counts=True)
         term, entry = postings >> 32, postings & 0xFFFFFFFF
-        n_holders = np.bincount(term)[term]
-        rarity = np.log1p((len(lengths) - n_holders + 0.5) / (n_holders + 0.5))
-        damping = _K1 * (1 - _B + _B * lengths[entry] / lengths.mean())
+        n_holders = collection.holders[term]
+        rarity = np.log1p((collection.n_entries - n_holders + 0.5) / (n_holders + 0.5))
+        damping = _K1 * (1 - _B + _B * lengths[entry] / collection.mean_length)
         weights = rarity * frequency * (_K1 + 1) / (frequency + damping)
         self._impacts = weights / np.bincount(entry, weights)[entry]
+        self._threshold = threshold - _ROUNDING
 
-        self._n_blocks = -(-len(lengths) // _BLOCK)
-        self._starts = np.flatnonzero(run_starts(term, entry // _BLOCK))
-        self._numbers = entry[self._starts] // _BLOCK
+        opens_block = run_starts(term, entry // _BLOCK)
+        self._starts, self._terms = np.flatnonzero(opens_block), term[opens_block]
         self._maxima = np.maximum.reduceat(self._impacts, self._starts)
         self._members = np.add.reduceat(1 << entry % _BLOCK, self._starts).astype(np.uint8)
-        self._lists = offsets_of(np.bincount(term[self._starts], minlength=n_terms))
 
-    def retrieve(
-        self, query: np.ndarray, term: np.ndarray, threshold: float
-    ) -> Iterator[tuple[int, int, float]]:
-        """Every query, entry and score from a positive ``threshold`` on, given as the index was."""
+        commonest_first = np.lexsort((-n_holders, entry))
+        self._entry_blocks = (np.cumsum(opens_block) - 1)[commonest_first]
+        self._entry_lists = offsets_of(np.bincount(entry))
+        # The impacts of each entry add up to 1.
+        so_far = np.cumsum(self._impacts[commonest_first]) - entry[commonest_first]
+        leading = np.sort(commonest_first[so_far > _TRAILING_SHARE * threshold])
+        self._leaders, self._leading_impacts = entry[leading], self._impacts[leading]
+        self._leading_lists = offsets_of(np.bincount(term[leading], minlength=n_terms))
+        self._trailing = 1 - np.bincount(self._leaders, self._leading_impacts)
+
+    def retrieve(self, query: np.ndarray, term: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Every query, entry and score that pass, some at a time. Queries come as entries did."""
         pairs = np.sort(query << 32 | term)
         pairs = pairs[run_starts(pairs)]
         query, term = pairs >> 32, pairs & 0xFFFFFFFF
-        step = max(_BOUNDS_AT_ONCE // self._n_blocks, 1)
-        cuts = [*np.flatnonzero(run_starts(query // step)), len(query)]
-        for part in map(slice, cuts, cuts[1:]):
-            first = query[part.start]
-            n_blocks = self._lists[term[part] + 1] - self._lists[term[part]]
-            blocks = ranges(self._lists[term[part]], n_blocks)
-            searches = np.repeat((query[part] - first) * self._n_blocks, n_blocks)
-            searches += self._numbers[blocks]
-            for search, place, score in self._pivot(searches, blocks, threshold - _ROUNDING):
-                asker, number = np.divmod(search, self._n_blocks)
-                found = asker + first, number * _BLOCK + place, score
-                yield from zip(*(column.tolist() for column in found), strict=True)
-
-    def _pivot(
-        self, search: np.ndarray, block: np.ndarray, threshold: float
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        firsts = offsets_of(np.bincount(query))
+        for some in _portions(np.bincount(query, self.n_leading(term))):
+            own = slice(firsts[some.start], firsts[some.stop])
+            askers, entries = self._candidates(query[own], term[own])
+            for part in _portions(self._entry_lists[entries + 1] - self._entry_lists[entries]):
+                yield from self._search_blocks(askers[part], entries[part], pairs[own])
+
+    def n_leading(self, term: np.ndarray) -> np.ndarray:
+        """How many postings a query reads for each of its terms."""
+        return self._leading_lists[term + 1] - self._leading_lists[term]
+
+    def _candidates(self, query: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The queries and entries that would pass if the query had all trailing terms."""
+        n_postings = self.n_leading(term)
+        postings = ranges(self._leading_lists[term], n_postings)
+        pairs = query.repeat(n_postings) << 32 | self._leaders[postings]
+        pairs, pair = np.unique(pairs, return_inverse=True)
+        query, entry = pairs >> 32, pairs & 0xFFFFFFFF
+        bounds = np.bincount(pair, self._leading_impacts[postings]) + self._trailing[entry]
+        may_pass = bounds >= self._threshold - _ROUNDING
+        return query[may_pass], entry[may_pass]
+
+    def _search_blocks(
+        self, query: np.ndarray, entry: np.ndarray, asked: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Search the blocks of some candidates, with a cursor for each term that was ``asked``."""
+        n_terms = self._entry_lists[entry + 1] - self._entry_lists[entry]
+        block = self._entry_blocks[ranges(self._entry_lists[entry], n_terms)]
+        search = owners_of(n_terms)
+        is_asked = is_among(query[search] << 32 | self._terms[block], asked)
+        for hit, place, score in self._pivot(search[is_asked], block[is_asked]):
+            # Any other entry of the block that passes is a candidate with a search of its own.
+            own = place == entry[hit] % _BLOCK
+            yield query[hit[own]], entry[hit[own]], score[own]
+
+    def _pivot(self, search: np.ndarray, block: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Run WAND in step for many searches, each of one query within one block of entries.
 
         There is one cursor per search and term. ``ahead`` has a bit for each posting that the
         cursor has not passed yet, and the cursor stands on the lowest.
         """
         names = np.arange(search.max(initial=-1) + 1)
-        ahead = self._members[block]
+        ahead, threshold = self._members[block], self._threshold
         while len(search):
             alive = np.bincount(search, self._maxima[block], len(names)) >= threshold
             kept = np.flatnonzero(alive[search])
@@ -92,3 +140,9 @@ class Bm25Index:
             ahead = ahead & (0xFF << (pivot + aligned)).astype(np.uint8)[search]
             kept = np.flatnonzero(ahead)
             search, block, ahead = search[kept], block[kept], ahead[kept]
+
+
+def _portions(sizes: np.ndarray) -> Iterator[slice]:
+    """Cut some jobs into runs whose sizes add up to a bounded amount."""
+    firsts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // _POSTINGS_AT_ONCE)).tolist()
+    return itertools.starmap(slice, itertools.pairwise([*firsts, len(sizes)]))

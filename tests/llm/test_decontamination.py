@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ from holdfast.llm.arrays import owners_of
 from holdfast.llm.decontamination import drop_contaminated, find_leaks
 from holdfast.llm.queries import benchmark_leaks
 from holdfast.llm.tables import read_table
-from holdfast.llm.wand import Bm25Index
+from holdfast.llm.wand import Bm25Index, Collection
 from holdfast.runtime import small_frame
 from tests.llm.support import documents, odd_rows, prose, unordered, with_clashes
 
@@ -19,28 +20,81 @@ def occurrences(bags):
     return owners_of(list(map(len, bags))), np.concatenate(bags)
 
 
-@pytest.mark.parametrize("threshold", [0.1, 0.5, 1.0])
-def test_retrieval_equals_scoring_every_entry(threshold):
-    rng = np.random.default_rng(3)
-    entries = [rng.zipf(1.3, rng.integers(1, 30)) % 200 for _ in range(75)]
-    queries = [rng.zipf(1.3, 40) % 200 for _ in range(150)] + entries
+def index_of(entries, n_terms, threshold):
+    holders = np.bincount(np.concatenate(list(map(np.unique, entries))), minlength=n_terms)
+    collection = Collection(len(entries), np.mean(list(map(len, entries))), holders)
+    return Bm25Index(*occurrences(entries), collection, threshold)
+
+
+def score_every_entry(entries, queries, threshold):
     holders = Counter(term for entry in entries for term in set(entry))
     mean = np.mean(list(map(len, entries)))
-    expected = {}
     for number, entry in enumerate(entries):
         weights = {
-            term: math.log(1 + (75 - holders[term] + 0.5) / (holders[term] + 0.5))
+            term: math.log(1 + (len(entries) - holders[term] + 0.5) / (holders[term] + 0.5))
             * (2.2 * n / (n + 1.2 * (0.25 + 0.75 * len(entry) / mean)))
             for term, n in Counter(entry).items()
         }
         for asker, query in enumerate(queries):
             score = sum(weights.get(term, 0) for term in set(query)) / sum(weights.values())
             if score >= threshold - 1e-9:
-                expected[asker, number] = score
-    found = Bm25Index(*occurrences(entries), 200).retrieve(*occurrences(queries), threshold)
+                yield (asker, number), score
+
+
+@pytest.mark.parametrize("threshold", [0.1, 0.5, 1.0])
+def test_retrieval_equals_scoring_every_entry(threshold, monkeypatch):
+    monkeypatch.setattr("holdfast.llm.wand._POSTINGS_AT_ONCE", 500)
+    rng = np.random.default_rng(3)
+    entries = [rng.zipf(1.3, rng.integers(1, 30)) % 200 for _ in range(75)]
+    queries = [rng.zipf(1.3, 40) % 200 for _ in range(150)] + entries
+    expected = dict(score_every_entry(entries, queries, threshold))
+    parts = index_of(entries, 200, threshold).retrieve(*occurrences(queries))
+    found = [hit for part in parts for hit in zip(*part, strict=True)]
     assert {(asker, entry): score for asker, entry, score in found} == pytest.approx(expected)
 
 
+def test_a_query_skips_nearly_all_postings_of_its_terms():
+    rng = np.random.default_rng(0)
+    entries = rng.zipf(1.1, (5000, 30)) % 100_000
+    terms = np.unique(rng.zipf(1.1, 128) % 100_000)
+    n_postings = sum(len(np.intersect1d(entry, terms)) for entry in entries)
+    assert index_of(list(entries), 100_000, 0.5).n_leading(terms).sum() < n_postings / 20
+
+
+def leaks_by_hand(words, items):
+    """For items whose question and answer are each one indexed piece."""
+    starts, best = range(0, max(len(words) - 64, 1), 64), {}
+    pieces = [field for item in items for field in item]
+    for (asker, piece), score in score_every_entry(pieces, [words[s:][:128] for s in starts], 0.5):
+        question, answer = items[piece // 2]
+        item, start = question + answer, starts[asker]
+        context = f" {' '.join(words[max(start - len(item), 0) : start + 128 + len(item)])} "
+        runs = [at for at in range(len(item) - 3) if f" {' '.join(item[at : at + 4])} " in context]
+        covered = {at + k for at in runs for k in range(4)}
+        n_asked = sum(at < len(question) for at in covered)
+        shares = n_asked / len(question), (len(covered) - n_asked) / len(answer)
+        if len(covered) >= 10 and max(shares) >= 0.5:
+            best[piece // 2] = max(best.get(piece // 2, ()), (len(covered), shares, score))
+    return [(item, score, *shares) for item, (_, shares, score) in sorted(best.items())]
+
+
+@pytest.mark.parametrize("shard_bytes", [3000, 1 << 20])
+def test_edited_items_are_judged_as_by_hand_in_any_shards(spark, shard_bytes):
+    rng = random.Random(1)
+    items = [(prose(f"q{n}", 12 + n).split(), prose(f"a{n}", 11).split()) for n in range(30)]
+    texts = []
+    for n in range(120):
+        whole = [*items[n % 30][0], *items[n % 30][1]]
+        quoted = [word if rng.random() > 0.12 else "other" for word in whole[rng.randrange(20) :]]
+        texts.append(prose(n, rng.randrange(200)).split() + quoted + prose(-n, 30).split())
+    table = [(n, *map(" ".join, fields)) for n, fields in enumerate(items)]
+    docs = small_frame(spark, enumerate(map(" ".join, texts)), "n int, text string")
+    found = find_leaks(docs, small_frame(spark, table, ITEMS), shard_bytes=shard_bytes).collect()
+    assert 30 < sum(row.contaminated for row in found) < 115
+    for row in found:
+        assert row.leaks == list(map(pytest.approx, leaks_by_hand(texts[row.n], items)))
+
+
 @pytest.mark.parametrize("shard_bytes", [3000, 1 << 20])
 def test_planted_items_are_found_and_clean_texts_left_alone(spark, shard_bytes):
     items = [(n, prose(f"q{n}", 30), prose(f"a{n}", 12)) for n in range(20)]
