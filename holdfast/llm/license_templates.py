@@ -1,73 +1,93 @@
-"""The notices by which common licences are recognized, under their SPDX names.
+"""The texts by which common licences are recognized, under their SPDX names.
 
-Each licence has its one-line notice and, where one is customary, its title or standard header.
+Each licence has its one-line notice and, where one is customary, its title or standard header. The
+folder ``license_texts`` holds the published full texts, as ``<name>[_<variant>].txt``.
 """
 
-TEMPLATES = {
-    "AGPL-3.0": (
-        "Licensed under the GNU Affero General Public License, version 3.",
-        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
-        """This program is free software: you can redistribute it and/or modify it under the terms
-        of the GNU Affero General Public License as published by the Free Software Foundation,
-        either version 3 of the License, or (at your option) any later version.""",
-    ),
+from importlib import resources
+
+
+class FullText(str):
+    """A template that is a whole licence. Only whole licence files are compared with it."""
+
+
+def _gnu(title: str, version: str, issued: str, work: str = "program") -> tuple[str, ...]:
+    return (
+        f"Licensed under the GNU {title}, version {version}.",
+        f"GNU {title.upper()} Version {version}, {issued}",
+        f"""This {work} is free software: you can redistribute it and/or modify it under the terms
+        of the GNU {title} as published by the Free Software Foundation, either version {version}
+        of the License, or (at your option) any later version.""",
+    )
+
+
+def _documentation(version: str) -> tuple[str, ...]:
+    return (
+        f"Licensed under the GNU Free Documentation License, version {version}.",
+        f"""Permission is granted to copy, distribute and/or modify this document under the terms
+        of the GNU Free Documentation License, Version {version} or any later version published by
+        the Free Software Foundation""",
+    )
+
+
+def _creative_commons(short: str, long: str) -> tuple[str, ...]:
+    return (
+        f"Licensed under CC {short} 4.0.",
+        f"This work is licensed under a Creative Commons {long} 4.0 International License.",
+    )
+
+
+def _full_texts(name: str) -> list[FullText]:
+    paths = sorted(resources.files(__package__).joinpath("license_texts").iterdir(), key=str)
+    own = [path for path in paths if path.name.removesuffix(".txt").partition("_")[0] == name]
+    return [FullText(path.read_text(encoding="utf-8")) for path in own]
+
+
+_NOTICES = {
+    "0BSD": ("Licensed under the BSD Zero Clause License (0BSD).",),
+    "AGPL-3.0": _gnu("Affero General Public License", "3", "19 November 2007"),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "Apache License Version 2.0, January 2004",
+        """Licensed to the Apache Software Foundation (ASF) under one or more contributor license
+        agreements. See the NOTICE file distributed with this work for additional information
+        regarding copyright ownership. The ASF licenses this file to You under the Apache License,
+        Version 2.0""",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
         except in compliance with the License. You may obtain a copy of the License at""",
     ),
+    "Artistic-1.0-Perl": ("Licensed under the Artistic License 1.0, as Perl itself.",),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.",),
     "BSD-3-Clause": (
         "Licensed under the BSD 3-Clause License.",
         """Neither the name of the copyright holder nor the names of its contributors may be used to
         endorse or promote products derived from this software without specific prior written
         permission.""",
     ),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        """This work is licensed under a Creative Commons Attribution-NonCommercial 4.0
-        International License.""",
-    ),
-    "CC-BY-SA-4.0": (
-        "Licensed under CC BY-SA 4.0.",
-        """This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International
-        License.""",
-    ),
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
     "CC0-1.0": (
         "Dedicated to the public domain under CC0 1.0.",
         "Creative Commons CC0 1.0 Universal Public Domain Dedication",
     ),
-    "GPL-2.0": (
-        "Licensed under the GNU General Public License, version 2.",
-        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
-        """This program is free software; you can redistribute it and/or modify it under the terms
-        of the GNU General Public License as published by the Free Software Foundation; either
-        version 2 of the License, or (at your option) any later version.""",
-    ),
-    "GPL-3.0": (
-        "Licensed under the GNU General Public License, version 3.",
-        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
-        """This program is free software: you can redistribute it and/or modify it under the terms
-        of the GNU General Public License as published by the Free Software Foundation, either
-        version 3 of the License, or (at your option) any later version.""",
-    ),
+    "GFDL-1.2": _documentation("1.2"),
+    "GFDL-1.3": _documentation("1.3"),
+    "GPL-1.0": _gnu("General Public License", "1", "February 1989"),
+    "GPL-2.0": _gnu("General Public License", "2", "June 1991"),
+    "GPL-3.0": _gnu("General Public License", "3", "29 June 2007"),
     "ISC": (
         "Licensed under the ISC License.",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or
         without fee is hereby granted, provided that the above copyright notice and this permission
         notice appear in all copies.""",
     ),
-    "LGPL-3.0": (
-        "Licensed under the GNU Lesser General Public License, version 3.",
-        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
-        """This library is free software: you can redistribute it and/or modify it under the terms
-        of the GNU Lesser General Public License as published by the Free Software Foundation,
-        either version 3 of the License, or (at your option) any later version.""",
-    ),
+    "LGPL-2.0": _gnu("Library General Public License", "2", "June 1991", "library"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "February 1999", "library"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3", "29 June 2007", "library"),
     "LicenseRef-Proprietary": (
         "All rights reserved.",
         "Proprietary and confidential. Copying without written permission is strictly prohibited.",
@@ -81,6 +101,12 @@ TEMPLATES = {
         publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
         to whom the Software is furnished to do so, subject to the following conditions:""",
     ),
+    "MPL-1.1": (
+        "Licensed under the Mozilla Public License, Version 1.1.",
+        """The contents of this file are subject to the Mozilla Public License Version 1.1 (the
+        "License"); you may not use this file except in compliance with the License. You may obtain
+        a copy of the License at""",
+    ),
     "MPL-2.0": (
         "Licensed under the Mozilla Public License, Version 2.0.",
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
@@ -88,6 +114,17 @@ TEMPLATES = {
     ),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
+TEMPLATES = {name: (*_full_texts(name), *notices) for name, notices in _NOTICES.items()}
+
+# The words and numbers that tell licences apart whose notices are otherwise nearly the same.
+NAMING_WORDS = (
+    *("0bsd", "affero", "agpl", "apache", "artistic", "bsd", "cc0", "gfdl", "gpl", "isc", "lesser"),
+    *("lgpl", r"library(?=\W++general)", "mit", "mozilla", "nc", "nd", r"no\W?deriv\w*+"),
+    *(r"non\W?commercial", "sa", r"share\W?alike"),
+)
+VERSION = r"(?<![\w.])v?(\d(?:\.[1-9])?+)(?:\.0)?+(?!\w|\.\d)"
 
+# What a text gets that resembles a licence but is none of these.
+UNKNOWN = "LicenseRef-Unknown"
 # Open licences often carry "All rights reserved" too, so this one counts only in their absence.
 FALLBACK = "LicenseRef-Proprietary"

@@ -10,12 +10,20 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.frames import document_key, look_up
-from holdfast.llm.license_templates import FALLBACK, TEMPLATES
+from holdfast.llm.license_templates import (
+    FALLBACK,
+    NAMING_WORDS,
+    TEMPLATES,
+    UNKNOWN,
+    VERSION,
+    FullText,
+)
 from holdfast.runtime import checkpoint, small_frame
 
 # A line, paragraph or run of lines may be a header if it holds one of these, in any case.
@@ -25,21 +33,32 @@ _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*)?(\.(txt|md|rst|
 _COMMENT = r"[ \t]*+[#/*;%-]++[ \t]*+\S"
 _CUE = "|".join(CUES).replace(" ", r"\W++")
 _WORD = r"[\p{L}\p{N}]++"
+_COPYRIGHT_LINE = r"(?m)^[^\w\n]*+(copyright\b.*(\d{4}|\(c\)|©).*|all rights reserved\W*?)$"
+_MATCH = "struct<rank int, distance double, license string, cosine double>"
 _MAX_TEMPLATE_CHARACTERS = 16 << 20
 
 
 def scan_licenses(
-    files: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, min_cosine: float = 0.6
+    files: DataFrame,
+    templates: Mapping[str, Sequence[str]] = TEMPLATES,
+    min_cosine: float = 0.6,
+    same_text: float = 0.95,
+    similar_text: float = 0.3,
 ) -> DataFrame:
     """For each row of ``files`` (``doc_id``, ``path``, ``text``), its licence and the evidence.
 
     Returns ``doc_id``, ``path``, ``license``, ``cosine``, ``evidence`` (header, license_file or
-    inherited) and ``evidence_path``; the last four are null if no licence is found. A header may
-    stand anywhere in a text and be wrapped at any width. Of several matches the highest cosine
-    wins, then the first name. A licence file that matches no template passes nothing on.
+    inherited) and ``evidence_path``; the last four are null if no licence is found.
+
+    A licence file is first compared as a whole, less its copyright lines. It has a template's
+    licence from the cosine ``same_text`` on. If it only reaches ``similar_text`` with a full text,
+    it is ``UNKNOWN``, whichever licences it quotes. Otherwise it is searched for headers like any
+    file, and without one it passes nothing on. A header may stand anywhere and be wrapped at any
+    width. It must reach ``min_cosine`` and name the same licence and version as its template, or
+    else it is ``UNKNOWN``. Of several matches the highest cosine wins, then the first name.
 
     A null or empty text can only inherit, and a null path can neither inherit nor pass on.
-    Repeated rows get the same answer, and ids may be null.
+    Repeated rows get the same answer, ids may be null, and an empty table stays empty.
     """
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     rows = checkpoint(
@@ -51,10 +70,12 @@ def scan_licenses(
             _notices(F.col("text"), is_license_file, templates).alias("notices"),
         )
     )
-    notices = rows.select("key", F.explode("notices").alias("notice"))
-    notices = notices.withColumn("notice_id", F.unhex(F.md5("notice")))
-    matches = _match(notices.dropDuplicates(["notice_id"]), templates, min_cosine)
-    found = look_up(notices.drop("notice"), matches, ["notice_id"], spread_by="key", how="inner")
+    notices = rows.select("key", F.inline("notices"))
+    identity = F.unhex(F.md5(F.concat(F.col("is_whole").cast("string"), "notice")))
+    notices = notices.withColumn("notice_id", identity)
+    limits = _Limits(min_cosine, same_text, similar_text)
+    matches = _match(notices.dropDuplicates(["notice_id"]), templates, limits)
+    found = look_up(notices.select("key", "notice_id"), matches, ["notice_id"], "key", "inner")
     own = found.groupBy("key").agg(F.min("match").alias("own"))
     rows = checkpoint(rows.drop("notices").join(own, "key", "left"))
 
@@ -71,6 +92,12 @@ def scan_licenses(
     )
 
 
+class _Limits(NamedTuple):
+    header: float
+    same_text: float
+    similar_text: float
+
+
 def _has_cue(text: Column) -> Column:
     """The words of a cue may stand on two lines. A plain search spares most texts the pattern."""
     return reduce(or_, (text.contains(cue.split()[-1]) for cue in CUES)) & text.rlike(_CUE)
@@ -90,13 +117,19 @@ def _notices(
     have a cue. In a licence file, the whole text counts as well.
     """
 
+    def tagged(notice: Column, is_whole: bool) -> Column:
+        return F.struct(notice.alias("notice"), F.lit(is_whole).alias("is_whole"))
+
     def parts(lower: Column) -> Column:
         continued = rf"(?m)^({_COMMENT}.*)\r?\n(?={_COMMENT})"
         blocks = F.split(F.regexp_replace(lower, continued, "$1 "), "\n")
         lines, paragraphs = F.split(lower, "\n"), F.split(lower, r"\n[ \t\r]*\n")
-        whole = F.when(is_license_file, F.array(lower)).otherwise(F.array())
-        every = F.concat(lines, blocks, paragraphs, _runs(lower, templates), whole)
-        return F.when(_has_cue(lower), F.array_distinct(F.filter(every, _has_cue)))
+        every = F.concat(lines, blocks, paragraphs, _runs(lower, templates))
+        cued = F.array_distinct(F.filter(every, _has_cue))
+        headers = F.transform(cued, lambda notice: tagged(notice, False))
+        whole = tagged(F.regexp_replace(lower, _COPYRIGHT_LINE, ""), True)
+        both = F.concat(headers, F.when(is_license_file, F.array(whole)).otherwise(F.array()))
+        return F.when(_has_cue(lower), both)
 
     return _let(F.lower(text), parts)
 
@@ -144,7 +177,7 @@ def _reaches(templates: Mapping[str, Sequence[str]]) -> dict[str, list[tuple[int
     reaches = {}
     for text in (text for notices in templates.values() for text in notices):
         words = re.findall(r"[^\W_]+", text.lower())
-        if cue := re.search(_CUE, " ".join(words)):
+        if not isinstance(text, FullText) and (cue := re.search(_CUE, " ".join(words))):
             place = cue.string.count(" ", 0, cue.start())
             reaches.setdefault(words[place], set()).add((place, len(words) - 1 - place))
     return {word: sorted(own) for word, own in reaches.items()}
@@ -160,17 +193,29 @@ def _term_frequencies(texts: DataFrame, column: str, keys: Sequence[str]) -> Dat
     return exploded.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
+def _naming(column: str) -> Column:
+    """A text's ``words`` and ``versions`` that name licences. The first are its ``title``."""
+    words, versions = (
+        F.array_distinct(F.regexp_extract_all(F.lower(column), F.lit(pattern), 1))
+        for pattern in (rf"\b({'|'.join(NAMING_WORDS)})\b", VERSION)
+    )
+    edition = F.get(F.regexp_extract_all(F.lower(column), F.lit(rf"version\s++{VERSION}"), 1), 0)
+    title = F.array_compact(F.array(F.get(words, 0), edition))
+    fields = {"words": F.array_sort(words), "versions": versions, "title": title}
+    return F.struct(*[field.alias(name) for name, field in fields.items()])
+
+
 def _template_index(
     spark: SparkSession, templates: Mapping[str, Sequence[str]]
-) -> tuple[DataFrame, Column]:
-    """Per ``term`` its ``idf`` and its ``postings`` in unit vectors, and the idf of other terms."""
+) -> tuple[DataFrame, DataFrame, Column]:
+    """The templates; per ``term`` its ``idf`` and ``postings``; and the idf of other terms."""
     texts = [
-        (name, text)
+        (name, text, isinstance(text, FullText))
         for name, notices in templates.items()
         for text in (*notices, f"SPDX-License-Identifier: {name}")
     ]
     rows = [(number, *text) for number, text in enumerate(texts)]
-    table = small_frame(spark, rows, "template int, license string, text string")
+    table = small_frame(spark, rows, "template int, license string, text string, is_full boolean")
 
     def idf(n_templates: Column) -> Column:
         return 1 + F.log((1 + len(texts)) / (1 + n_templates))
@@ -178,40 +223,61 @@ def _template_index(
     weight = F.col("tf") * F.col("idf")
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
     index = (
-        _term_frequencies(table.coalesce(1), "text", ["template", "license"])
+        _term_frequencies(table.coalesce(1), "text", ["template"])
         .withColumn("idf", idf(F.count("*").over(Window.partitionBy("term"))))
         .withColumn("unit", weight / length)
         .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("template", "license", "unit")).alias("postings"))
+        .agg(F.collect_list(F.struct("template", "unit")).alias("postings"))
     )
-    is_small = sum(len(text) for _, text in texts) <= _MAX_TEMPLATE_CHARACTERS
-    return F.broadcast(index) if is_small else index, idf(F.lit(0))
+    described = table.withColumn("expected", _naming("text")).drop("text")
+    if sum(len(text) for _, text, _ in texts) <= _MAX_TEMPLATE_CHARACTERS:
+        described, index = F.broadcast(described), F.broadcast(index)
+    return described, index, idf(F.lit(0))
 
 
 def _match(
-    notices: DataFrame, templates: Mapping[str, Sequence[str]], min_cosine: float
+    notices: DataFrame, templates: Mapping[str, Sequence[str]], limits: _Limits
 ) -> DataFrame:
     """Per ``notice_id`` its best ``match``, a struct that sorts better matches first."""
-    index, unseen_idf = _template_index(notices.sparkSession, templates)
+    described, index, unseen_idf = _template_index(notices.sparkSession, templates)
     weight = F.col("tf") * F.coalesce("idf", unseen_idf)
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("notice_id")))
-    cosines = (
+    cosine, is_full = F.col("cosine"), F.col("is_full")
+    close = (
         _term_frequencies(notices, "notice", ["notice_id"])
         .join(index, "term", "left")
         .select("notice_id", "postings", (weight / length).alias("share"))
         .select("notice_id", "share", F.inline("postings"))
-        .groupBy("notice_id", "template", "license")
+        .groupBy("notice_id", "template")
         # Rounding keeps the order of a sum from breaking ties.
         .agg(F.round(F.sum(F.col("share") * F.col("unit")), 9).alias("cosine"))
+        .where(cosine >= min(limits))
+        .join(notices.withColumn("named", _naming("notice")).drop("notice"), "notice_id")
+        .join(described, "template")
     )
-    match = F.struct(
-        (F.col("license") == FALLBACK).alias("is_fallback"),
-        (1 - F.col("cosine")).alias("distance"),
-        "license",
-        "cosine",
-    )
-    close = cosines.where(F.col("cosine") >= min_cosine)
-    return close.groupBy("notice_id").agg(F.min(match).alias("match"))
+
+    def has_expected(field: str) -> Column:
+        return F.size(F.array_except(f"expected.{field}", f"named.{field}")) == 0
+
+    agrees = has_expected("versions") & (F.col("expected.words") == F.col("named.words"))
+    # A full text may mention its siblings, but it names itself first.
+    has_title = F.when(is_full, has_expected("title")).otherwise(agrees)
+    is_header = ~is_full & (cosine >= limits.header)
+    name = F.col("license")
+    # The findings in the order in which they count.
+    findings = [
+        (F.col("is_whole") & (cosine >= limits.same_text) & has_title, name),
+        (F.col("is_whole") & (cosine >= limits.similar_text) & is_full, F.lit(UNKNOWN)),
+        (is_header & (name != FALLBACK) & agrees, name),
+        (is_header & (name != FALLBACK), F.lit(UNKNOWN)),
+        (is_header, name),
+    ]
+    matches = [
+        F.when(holds, F.struct(F.lit(rank), 1 - cosine, license, cosine).cast(_MATCH))
+        for rank, (holds, license) in enumerate(findings)
+    ]
+    best = close.groupBy("notice_id").agg(F.min(F.coalesce(*matches)).alias("match"))
+    return best.where(F.isnotnull("match"))
 
 
 def _inherited(rows: DataFrame) -> DataFrame:

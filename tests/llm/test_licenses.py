@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from holdfast.llm.license_templates import TEMPLATES
+from holdfast.llm.license_templates import TEMPLATES, UNKNOWN, FullText
 from holdfast.llm.licenses import scan_licenses
 from holdfast.runtime import small_frame
 from tests.llm.support import prose, unordered, with_clashes
@@ -67,6 +67,47 @@ def test_wrapped_headers_are_found_in_any_file(spark):
     assert unordered(rows) == unordered((path, *result) for path, _, *result in cases)
 
 
+def licenses_of(spark, texts, name="LICENSE", **options):
+    files = small_frame(spark, [(n, f"{n}/{name}", text) for n, text in enumerate(texts)], FILES)
+    return [row.license for row in scan_licenses(files, **options).sort("doc_id").collect()]
+
+
+def test_whole_licences_keep_their_name_whatever_others_they_quote(spark):
+    # The copyright holders and the added clause are made up for the test.
+    full = {name: own[0] for name, own in TEMPLATES.items() if isinstance(own[0], FullText)}
+    holders = "".join(f"Copyright (c) 20{n} {prose(n, 6)}\n" for n in range(10, 20))
+    cases = [(name, holders + textwrap.fill(text, 55)) for name, text in full.items()]
+    cases += [
+        ("Apache-2.0", full["Apache-2.0"].partition("END OF TERMS")[0]),
+        ("BSD-3-Clause", full["BSD-3-Clause"].replace("the copyright holder", "Nobody Ltd")),
+        (UNKNOWN, full["GPL-3.0"].upper().replace("GNU GENERAL", "GNU AFFERO GENERAL")),
+        (UNKNOWN, f"{full['MIT']}\nCommercial use is forbidden unless {prose(1, 30)}"),
+    ]
+    names, texts = zip(*cases, strict=True)
+    assert licenses_of(spark, texts) == list(names)
+
+
+def test_a_licence_without_a_template_is_unknown_rather_than_its_sibling(spark):
+    missing = ["MPL-1.1", "LGPL-2.0", "GPL-1.0", "GFDL-1.3", "ISC"]
+    rest = {name: own for name, own in TEMPLATES.items() if name not in missing}
+    texts = [TEMPLATES[name][0] for name in missing]
+    assert licenses_of(spark, texts, templates=rest) == [UNKNOWN] * len(missing)
+
+
+def test_a_header_must_name_the_licence_and_version_of_its_template(spark):
+    commons = "This work is licensed under a Creative Commons Attribution{} International License"
+    headers = {
+        commons.format(" 4.0"): "CC-BY-4.0",
+        commons.format("-\nNoDerivatives 4.0"): "CC-BY-ND-4.0",
+        commons.format(" 3.0"): UNKNOWN,
+        commons.format("-NoDerivs 4.0"): UNKNOWN,
+        "It is licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "Licensed under the Apache License, Version 1.1.": UNKNOWN,
+        "Licensed under the Eclipse Public License, Version 2.0.": None,
+    }
+    assert licenses_of(spark, headers, "page.html") == list(headers.values())
+
+
 def test_the_cosine_equals_that_of_dense_vectors_and_ties_go_by_name(spark):
     templates = {"b": ["open open licence terms"], "a": ["open open licence terms"], "c": ["shut"]}
     notice = "an open licence with open terms"
