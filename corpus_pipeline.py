@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns that they were given, extra ones included. An empty table stays
-empty. Nulls outside ``doc_id``, ``text`` and ``source`` are carried along.
+empty. Every text is judged whole, however long. Nulls outside ``doc_id``, ``text`` and ``source``
+are carried along.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights.
 
     A document comes once, under its own id, for every time that the mix takes it or a stretch of
-    it. Texts without words are never taken, and null is a source of its own.
+    it, and ``n_chars`` is set to the length of what is taken. Rows come in the order of the mix.
+    Texts without words are never taken, and null is a source of its own.
     """
     mixed = mix_sources(docs, source_weights).excerpts(docs)
     return mixed.withColumn("n_chars", F.length("text").cast("long"))
@@ -45,8 +47,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(
     spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None
 ) -> DataFrame:
-    """Write every row to token files, and return its place and checksum. No text is one end id."""
-    return export_tokens(docs, token_dir)
+    """Write the rows to token files as they are ordered, and return each one's place and checksum.
+
+    A null or empty text is the end id alone.
+    """
+    return export_tokens(docs, token_dir, keep_order=True)
 
 
 STAGES = [

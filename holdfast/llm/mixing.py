@@ -36,6 +36,7 @@ class Mixture(NamedTuple):
 
     documents: DataFrame
     pieces: DataFrame
+    n_shards: int
 
     def usage(self) -> DataFrame:
         """Per input row: its size, its source's size and target, and the words ``taken`` of it."""
@@ -61,7 +62,8 @@ class Mixture(NamedTuple):
     def excerpts(self, docs: DataFrame) -> DataFrame:
         """The mix as rows of ``docs``: one for each unbroken stretch that an epoch takes of a text.
 
-        A text that is taken whole is unchanged, and an excerpt keeps its own white space.
+        A text that is taken whole is unchanged, and an excerpt keeps its own white space. There is
+        one partition per shard, in which rows are in the order of the slots where they begin.
         """
         key, spans, span, words = (spare_name() for _ in range(4))
         wanted = self._stretches().groupBy("key").agg(F.collect_list("span")).toDF(key, spans)
@@ -72,17 +74,21 @@ class Mixture(NamedTuple):
         cut = F.slice(words, F.col(span)["first_word"] + 1, F.col(span)["n_words"])
         text = F.when(F.col(span)["whole"], F.col("text")).otherwise(F.array_join(cut, ""))
         rows = rows.withColumn(span, F.explode(spans)).withColumn("text", text)
-        return rows.drop(key, spans, span, words)
+        place = F.col(span)["place"]
+        shards = rows.drop(key, spans, words).repartitionById(self.n_shards, place["shard"])
+        return shards.sortWithinPartitions(place["slot"], place["start"]).drop(span)
 
     def _stretches(self) -> DataFrame:
         reading = ["key", "start", "size", "epoch"]
         along = Window.partitionBy(*reading).orderBy("first_word")
         # The number of words passed over so far stays the same along an unbroken stretch.
         skipped = F.col("first_word") + F.col("n_words") - F.sum("n_words").over(along)
+        place = F.struct(F.col("shard").cast("int").alias("shard"), "slot", "start")
         span = F.struct(
             F.min("first_word").alias("first_word"),
             F.sum("n_words").cast("int").alias("n_words"),
             (F.sum("n_words") == F.col("size")).alias("whole"),
+            F.min_by(place, "first_word").alias("place"),
         )
         pieces = self.pieces.repartition("key").withColumn("skipped", skipped)
         return pieces.groupBy(*reading, "skipped").agg(span.alias("span"))
@@ -104,6 +110,7 @@ def mix_sources(
     ``max_epochs`` times; the others share the excess. A source's last slot is cut short, so that it
     meets its target to the word. Texts without words have size 0 and are never taken. Repeated
     rows and rows without an id count like any other. The same rows and seed give the same mix.
+    Texts may be of any length, and an empty table gives an empty mix.
     """
     size = map_texts(lambda texts: pa.array(Words.of(texts).lengths), "long")
     rows = docs.select(_key().alias("key"), "source", size.alias("size"))
@@ -132,7 +139,7 @@ def mix_sources(
         lambda batches: schedule.slots(batches),
         "shard long, slot long, source_no long, epoch long, block long, filled long",
     )
-    return Mixture(documents, _pieces(documents, slots, block_words))
+    return Mixture(documents, _pieces(documents, slots, block_words), max(schedule.n_shards, 1))
 
 
 def share_budget(budget: float, weights: np.ndarray, limits: np.ndarray) -> np.ndarray:

@@ -4,10 +4,12 @@ MLlib fits the trees. They are then written out as one SQL expression, so that s
 projection in generated code and no Python runs on the executors. Only spans are shuffled.
 """
 
+import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,10 +64,7 @@ def train_redaction_model(
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
     learner = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.4, seed=42)
     fitted = learner.fit(vectors.repartition(parts_for(n_spans, _SPANS_PER_FIT_TASK)))
-    margin = " + ".join(
-        _as_sql(tree._call_java("rootNode"), weight, list(features))
-        for tree, weight in zip(fitted.trees, fitted.treeWeights, strict=True)
-    )
+    margin = trees_as_sql(fitted, list(features))
     margins = np.array(sample.where(held_out).select(F.expr(margin), "label").collect())
     return RedactionModel(margin, *platt_scaling(*margins.reshape(-1, 2).T))
 
@@ -80,7 +79,7 @@ def find_personal_data(docs: DataFrame, model: RedactionModel, threshold: float
     spans are redacted under the tag of the first.
 
     Null and empty texts have no spans and are unchanged. Ids may be null or repeated. A text is
-    redacted in one pass, however many spans it has.
+    redacted in one pass, however many spans it has. An empty table stays empty.
     """
     key, cuts = spare_name(), spare_name()
     proposed = propose_spans(docs.select(document_key("text").alias("key"), "text"))
@@ -90,13 +89,17 @@ def find_personal_data(docs: DataFrame, model: RedactionModel, threshold: float
     return rows.withColumn("redacted", _redact(F.col("text"), F.col(cuts))).drop(cuts)
 
 
-def _as_sql(node, weight: float, names: list[str]) -> str:
-    """The weighted prediction below a node of an MLlib regression tree."""
-    if node.numDescendants() == 0:
-        return f"{weight * node.prediction():.17e}D"
-    split = node.split()
-    left, right = (_as_sql(child, weight, names) for child in (node.leftChild(), node.rightChild()))
-    return f"if({names[split.featureIndex()]} <= {split.threshold():.17e}D, {left}, {right})"
+def trees_as_sql(fitted: GBTClassificationModel, names: list[str]) -> str:
+    """The weighted sum of MLlib's trees, as SQL over the features with these names."""
+
+    def subtree(lines: Iterator[str], weight: float) -> str:
+        if not (split := re.search(r"If \(feature (\d+) <= (\S+)\)", line := next(lines))):
+            return f"{weight * float(line.partition('Predict:')[2]):.17e}D"
+        left, _, right = subtree(lines, weight), next(lines), subtree(lines, weight)
+        return f"if({names[int(split[1])]} <= {float(split[2]):.17e}D, {left}, {right})"
+
+    listings = (iter(tree.toDebugString.splitlines()[1:]) for tree in fitted.trees)
+    return " + ".join(map(subtree, listings, fitted.treeWeights))
 
 
 def _select(proposed: DataFrame, model: RedactionModel, threshold: float) -> DataFrame:

@@ -16,7 +16,9 @@ from holdfast.llm.pii_examples import made_up_examples
 from holdfast.llm.simhash import near_duplicate_groups
 from holdfast.llm.substrings import remove_repeated_spans
 from holdfast.llm.tables import read_table, read_test_items
-from holdfast.runtime import scratch_folder
+from holdfast.llm.url_examples import made_up_urls
+from holdfast.runtime import concurrently, scratch_folder
+from holdfast.sources.tables import has_table
 
 URL_RULES = (
     urls.UrlRule("allow", "org", "/"),
@@ -33,6 +35,13 @@ def source_weights(sources: Sequence[str | None]) -> Weights:
     return dict(zip(sources, itertools.cycle((5, 2, 1))))
 
 
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """The tokenizer's definition in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    if not (folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"Set TOKENIZER_DIR or tokenizer_dir to the folder of {TOKENIZER_FILE}")
+    return os.path.join(folder, TOKENIZER_FILE)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule counts, its probability of being good, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -63,12 +72,24 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed. Hosts are split by the words of the pages themselves."""
+def url_verdicts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Whether each page's URL is allowed.
+
+    Hosts are split by the words of the pages and of the tokenizer. The model learns from the
+    folder's ``url_labels`` (``url``, ``blocked``), or else from made-up addresses.
+    """
     pages = read_table(spark, data_dir, "pages")
     visible = pages.select(F.regexp_replace("html", "<[^<>]*+>", " ").alias("text"))
-    tokenized = urls.tokenize_urls(pages, urls.build_lexicon(visible))
-    model = urls.train_url_model(urls.label_by_words(tokenized))
+    lexicon = urls.build_lexicon(visible, urls.tokenizer_words(tokenizer_file(tokenizer_dir)))
+    is_labelled = has_table(spark, data_dir, "url_labels")
+    labels = read_table(spark, data_dir, "url_labels") if is_labelled else made_up_urls(spark)
+    tokenized, model = concurrently(
+        spark,
+        lambda: urls.tokenize_urls(pages, lexicon),
+        lambda: urls.train_url_model(labels, lexicon),
+    )
     judged = urls.judge_urls(pages.select("page_id", "url"), tokenized, model, URL_RULES)
     return judged.select(
         "page_id", "host", "path", "rule", "verdict", "host_words", "block_probability"
@@ -119,15 +140,14 @@ def token_digests(
 
 
 def export_tokens(
-    docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None
+    docs: DataFrame,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+    keep_order: bool = False,
 ) -> DataFrame:
-    """Write token files, and read back each document's place, length and checksum.
-
-    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
-    """
+    """Write token files, and read back each document's place, length and checksum."""
     folder = output_dir or scratch_folder(docs.sparkSession, "tokens")
-    tokenizer_dir = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    token_files.write_tokens(docs, folder, os.path.join(tokenizer_dir, TOKENIZER_FILE))
+    token_files.write_tokens(docs, folder, tokenizer_file(tokenizer_dir), keep_order=keep_order)
     written = token_files.read_tokens(docs.sparkSession, folder)
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -36,7 +36,8 @@ def remove_repeated_spans(
     There is one reference shard per ``shard_bytes`` of input.
 
     A null text has no words. A row without an id has no place in the order, so it neither loses
-    words nor causes a loss. Rows that share an id are not earlier than one another.
+    words nor causes a loss. Rows that share an id are not earlier than one another. Texts may be of
+    any length, and an empty table stays empty.
     """
     # All passes over the texts read one shuffle. Even a needless cast would set one of them apart.
     texts = docs.to(StructType.fromDDL("doc_id long, text string"))

@@ -1,4 +1,4 @@
-"""Token ids on disk, as patched frame-of-reference blocks in ascending order of ``doc_id``.
+"""Token ids on disk, as patched frame-of-reference blocks.
 
 A token folder has ``manifest.json``, which is written last and says where each shard starts, and
 one file per shard in ``shards``. A shard is a sequence of ``pfor`` segments of whole documents,
@@ -36,12 +36,15 @@ def write_tokens(
     end_id: int = 0,
     percentile: float = 0.95,
     shard_bytes: int = 64 << 20,
+    keep_order: bool = False,
 ) -> None:
     """Encode every whole text, append ``end_id`` and write the ids to the new ``folder``.
 
     ``tokenizer_file`` is a definition for the ``tokenizers`` library, on this machine. A shard
-    holds about ``shard_bytes`` of text. A null or empty text is the end id alone. Every row is
-    written: those that share an id in the order of their texts' hashes, and those without one last.
+    holds about ``shard_bytes`` of text. A null or empty text is the end id alone, texts may be of
+    any length, and an empty table gives a folder without ids. Every row is written, in ascending
+    order of ``doc_id``: those that share an id by their texts' hashes, and those without one last.
+    With ``keep_order``, rows stay in the order of their partitions, or of the files they come from.
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -68,6 +71,11 @@ def write_tokens(
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
+    if keep_order:
+        # Spark reads the largest files first. Their names hold the number of their partition.
+        place = {"file": F.input_file_name(), "split": F.input_file_block_start()}
+        texts = texts.withColumns({**place, "row": F.monotonically_increasing_id()})
+        order = F.length("file"), "file", "split", "row"
     sharded = texts.repartitionByRange(parts_for(text_bytes(texts), shard_bytes), *order)
     segments = sharded.sortWithinPartitions(*order).mapInArrow(pack, _SEGMENTS)
     # Rows are megabytes long, so the writer must look at their size after every one.

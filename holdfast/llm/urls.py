@@ -6,6 +6,7 @@ and are joined, so neither has to fit anywhere, and a host is split once however
 """
 
 import itertools
+import json
 import math
 import re
 from collections.abc import Mapping, Sequence
@@ -19,13 +20,8 @@ from holdfast.llm.frames import look_up, spare_name
 from holdfast.llm.words import count_words
 from holdfast.runtime import checkpoint, small_frame
 
-# Words in the names of adult, gambling, pill-selling, advertising and spam sites.
-UNWANTED_WORDS = (
-    *("ads", "adult", "bets", "betting", "casino", "escort", "gambling", "jackpot", "lottery"),
-    *("malware", "payday", "phishing", "pills", "poker", "porn", "slots", "spam", "viagra", "xxx"),
-)
-
-_MAX_WORD_LETTERS = 24
+_KEY_LETTERS = 12
+_MIN_HOST_WORD_LETTERS = 3
 _SMOOTHING = 0.1
 
 
@@ -55,28 +51,49 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"://[^/?#]*([^?#]*)", 1)
 
 
-def build_lexicon(texts: DataFrame, known_words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
-    """``word`` and ``count`` of the runs of a-z in all texts. ``known_words`` count once more."""
+def tokenizer_words(tokenizer_file: str) -> list[str]:
+    """The words that a byte-level tokenizer knows, the most frequent first, and their plurals.
+
+    Those of one or two letters are left out, since most are only the beginnings of others.
+    """
+    with open(tokenizer_file, encoding="utf-8") as file:
+        ids = json.load(file)["model"]["vocab"]
+    # Such tokenizers spell the space before a word as this letter, and merge frequent words first.
+    tokens = filter(re.compile("\u0120[A-Za-z]{3,}").fullmatch, sorted(ids, key=ids.get))
+    words = [token[1:].lower() for token in tokens]
+    return list(dict.fromkeys([*words, *(f"{word}s" for word in words)]))
+
+
+def build_lexicon(texts: DataFrame, common_words: Sequence[str] = ()) -> DataFrame:
+    """``word`` and ``count`` of all runs of a-z in all texts, of any length. Null has none.
+
+    ``common_words`` of the language at large, the most frequent first, are added by Zipf's law as
+    if from a text of their own. They keep a word whole that the corpus happens to lack.
+    """
     runs = F.explode(F.regexp_extract_all("word", F.lit(r"\p{L}+"), 0))
-    once = [(word, 1) for word in known_words]
-    known = small_frame(texts.sparkSession, once, "word string, count long")
-    words = count_words(texts).select(runs.alias("word"), "count").union(known)
-    usable = words.where(F.col("word").rlike(f"^[a-z]{{1,{_MAX_WORD_LETTERS}}}$"))
+    zipf = [(word, len(common_words) // rank) for rank, word in enumerate(common_words, 1)]
+    common = small_frame(texts.sparkSession, zipf, "word string, count long")
+    words = count_words(texts).select(runs.alias("word"), "count").union(common)
+    usable = words.where(F.col("word").rlike("^[a-z]++$"))
     return checkpoint(usable.groupBy("word").agg(F.sum("count").alias("count")))
 
 
 def segment(letters: str, counts: Mapping[str, int], total: int) -> list[str]:
-    """The most probable words that spell ``letters``.
+    """The most probable words that spell ``letters``; on a tie, the longer last word.
 
-    An unknown word is as probable as one seen once, divided by ten for each of its letters.
+    An unknown word is as probable as one seen once, divided by 26 for each of its letters.
     """
-    best = [(0.0, 0)]
+    lengths, letter_cost = set(map(len, counts)), math.log(26)
+    best, unknown = [(0.0, 0)], (math.inf, 0)
     for end in range(1, len(letters) + 1):
-        options = []
-        for start in range(max(end - _MAX_WORD_LETTERS, 0), end):
-            count = counts.get(letters[start:end], 10.0 ** (start - end))
-            options.append((best[start][0] - math.log(count / total), start))
-        best.append(min(options))
+        cost, start = min(unknown, (best[-1][0] + math.log(total), end - 1))
+        unknown = cost + letter_cost, start
+        known = (
+            (best[end - n][0] + math.log(total / counts[letters[end - n : end]]), end - n)
+            for n in lengths
+            if n <= end and letters[end - n : end] in counts
+        )
+        best.append(min([unknown, *known]))
     cuts = [len(letters)]
     while cuts[-1]:
         cuts.append(best[cuts[-1]][1])
@@ -84,7 +101,10 @@ def segment(letters: str, counts: Mapping[str, int], total: int) -> list[str]:
 
 
 def tokenize_urls(pages: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Each distinct ``host`` and ``path`` of the column ``url``, with the words of both."""
+    """Each distinct ``host`` and ``path`` of the column ``url``, with the words of both.
+
+    Null has an empty host and path, and no words.
+    """
     url = F.col("url")
     parts = pages.select(host_of(url).alias("host"), path_of(url).alias("path"))
     urls = checkpoint(parts.distinct())
@@ -94,24 +114,34 @@ def tokenize_urls(pages: DataFrame, lexicon: DataFrame) -> DataFrame:
     return checkpoint(tokens)
 
 
-def label_by_words(urls: DataFrame, unwanted: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
-    """Stand in for missing labels: a tokenized URL is ``blocked`` if its host has such a word.
+def label_by_content(pages: DataFrame, is_bad: Column, min_pages: int = 10) -> DataFrame:
+    """Label each ``url`` by what its site serves: ``blocked`` if most of its host's pages are bad.
 
-    Naive Bayes then also learns the words that keep those company.
+    ``is_bad`` may come from the toxicity or quality operators. Null is not bad. A host of fewer
+    than ``min_pages`` pages gets no label.
     """
-    return urls.withColumn("blocked", F.exists("host_words", lambda word: word.isin(*unwanted)))
+    host = host_of(F.col("url")).alias("host")
+    placed = checkpoint(pages.select("url", host, is_bad.alias("bad")))
+    n_pages = F.count("*")
+    verdict = F.when(n_pages >= min_pages, 2 * F.count_if("bad") > n_pages).alias("blocked")
+    labelled = look_up(placed.distinct(), placed.groupBy("host").agg(verdict), ["host"], "url")
+    return labelled.select("url", "blocked")
 
 
-def train_url_model(labelled: DataFrame) -> UrlModel:
-    """Fit multinomial naive Bayes to all tokenized URLs whose boolean ``blocked`` is not null.
+def train_url_model(labels: DataFrame, lexicon: DataFrame) -> UrlModel:
+    """Fit multinomial naive Bayes to all ``labels``: a ``url``, and whether it is ``blocked``.
 
-    Without both classes there is nothing to tell apart, and only the prior remains.
+    Each host and path counts once, as blocked if any of its labels says so. Null labels are
+    ignored. Without both classes there is nothing to tell apart, and only the prior remains.
     """
-    blocked = F.col("blocked")
+    blocked, url = F.col("blocked"), F.col("url")
+    parts = labels.groupBy(host_of(url).alias("host"), path_of(url).alias("path"))
+    verdicts = parts.agg(F.max(blocked).alias("blocked"))
+    labelled = tokenize_urls(labels, lexicon).join(verdicts, ["host", "path"])
     by_class = F.count_if(blocked).alias("bad"), F.count_if(~blocked).alias("good")
     tokens = labelled.where(blocked.isNotNull()).withColumn("token", F.explode(_tokens()))
     counts = checkpoint(tokens.groupBy("token").agg(*by_class))
-    urls = labelled.agg(*by_class).first()
+    urls = verdicts.agg(*by_class).first()
     n_tokens, n_bad, n_good = counts.agg(F.count("*"), F.sum("bad"), F.sum("good")).first()
 
     def log_share(count: str, total: int) -> Column:
@@ -136,7 +166,8 @@ def judge_urls(
     ``urls`` is ``tokenize_urls`` of these pages. The longest rule that fits decides, and of equally
     long ones the first. Without a rule, the verdict is ``block`` above ``threshold`` and else
     ``allow``. A URL that is null or lacks ``://`` has an empty host and path and gets the prior.
-    Every row is returned, repeated ones too.
+    Every row is returned, repeated ones too. URLs may be of any length, and an empty table stays
+    empty.
     """
     tokens = urls.select("host", "path", F.explode(_tokens()).alias("token"))
     tokens = tokens.withColumn("url", F.xxhash64("host", "path"))
@@ -158,8 +189,9 @@ def judge_urls(
 
 
 def _tokens() -> Column:
-    """A word is another token in a path than in a host."""
-    return F.concat("host_words", F.transform("path_words", lambda w: F.concat(F.lit("/"), w)))
+    """A word is another token in a path than in a host. Crumbs of a split are no evidence."""
+    in_host = F.filter("host_words", lambda word: F.length(word) >= _MIN_HOST_WORD_LETTERS)
+    return F.concat(in_host, F.transform("path_words", lambda w: F.concat(F.lit("/"), w)))
 
 
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
@@ -187,15 +219,16 @@ def _segment_hosts(hosts: DataFrame, lexicon: DataFrame) -> DataFrame:
             words.append([word for run in runs for word in segment(run, counts, total)])
         return pa.array(words, pa.list_(pa.string()))
 
-    # A look-ahead captures the letters from every position on.
-    tails = F.regexp_extract_all("host", F.lit(f"(?=([a-z]{{1,{_MAX_WORD_LETTERS}}}))"), 1)
+    # A look-ahead captures the letters from every position on. Long words are found by their start.
+    tails = F.regexp_extract_all("host", F.lit(f"(?=([a-z]{{1,{_KEY_LETTERS}}}))"), 1)
     substrings = F.transform(
         tails,
         lambda tail: F.transform(F.sequence(F.lit(1), F.length(tail)), lambda n: F.left(tail, n)),
     )
-    wanted = hosts.withColumn("word", F.explode_outer(F.array_distinct(F.flatten(substrings))))
-    found = look_up(checkpoint(wanted), lexicon.select("word", "count"), ["word"], spread_by="host")
-    entries = F.collect_list(F.when(F.col("count") > 0, F.struct("word", "count")))
+    wanted = hosts.withColumn("key", F.explode_outer(F.array_distinct(F.flatten(substrings))))
+    keyed = lexicon.select(F.left("word", F.lit(_KEY_LETTERS)).alias("key"), "word", "count")
+    found = look_up(checkpoint(wanted), keyed, ["key"], spread_by="host")
+    entries = F.collect_list(F.when(F.contains("host", "word"), F.struct("word", "count")))
     return (
         found.groupBy("host")
         .agg(entries.alias("entries"))

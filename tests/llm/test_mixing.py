@@ -3,6 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from holdfast.llm.arrays import scramble
 from holdfast.llm.mixing import mix_sources, permute, share_budget
 from holdfast.llm.queries import source_weights
 from tests.llm.support import documents, odd_rows, unordered, with_clashes, words
@@ -42,6 +43,25 @@ def test_permutations_hit_every_index_once(size):
     assert size < 16 or one != other != sorted(other)
 
 
+def mix_by_hand(targets):
+    """The words taken of each document when every source is read block by block to its target."""
+    taken = Counter()
+    for number, (source, target) in enumerate(targets.items()):
+        packed = [doc_id for doc_id, text, own in ROWS if own == source for _ in words(text)]
+        n_full, read = len(packed) // 32, []
+        for epoch in range(3):
+            key = scramble(scramble(np.full(n_full, number << 32 | epoch)) + np.uint64(42))
+            for block in [*permute(np.arange(n_full), np.full(n_full, n_full), key), n_full]:
+                read += packed[32 * block :][:32]
+        taken.update(read[:target])
+    return taken
+
+
+def test_the_mix_equals_one_done_by_hand(spark):
+    usage = plan(documents(spark, ROWS)).usage().where("taken > 0").select("doc_id", "taken")
+    assert dict(usage.collect()) == mix_by_hand({"Z": 300, "a": 3700, "é": 0, None: 6000})
+
+
 def test_sources_meet_their_targets_and_every_view_agrees(spark, many_partitions):
     docs = documents(spark, ROWS)
     mix = plan(docs)

@@ -4,8 +4,10 @@ import random
 import re
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 
-from holdfast.llm.pii import find_personal_data, train_redaction_model
+from holdfast.llm.pii import find_personal_data, train_redaction_model, trees_as_sql
 from holdfast.llm.pii_examples import made_up_examples
 from tests.llm.support import documents, odd_rows, prose, with_clashes
 
@@ -100,3 +102,13 @@ def test_without_annotations_only_certain_spans_remain(spark):
     docs = documents(spark, [(1, "a@b.cd 202-555-0143")])
     assert find_personal_data(docs, model).first().redacted == "<EMAIL> 202-555-0143"
     assert find_personal_data(documents(spark, []), model).collect() == []
+
+
+def test_the_trees_as_sql_predict_what_mllib_predicts(spark):
+    columns = "sin(id) / 1e6 AS x", "id % 7 AS y", "int(1e6 * x + y / 7 + cos(9 * id) > 1) AS label"
+    vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features")
+    rows = vectors.transform(spark.range(300, numPartitions=1).selectExpr(*columns))
+    fitted = GBTClassifier(maxIter=3, maxDepth=3).fit(rows)
+    both = fitted.transform(rows).selectExpr("rawPrediction", trees_as_sql(fitted, ["x", "y"]))
+    for raw, margin in both.collect():
+        assert margin == pytest.approx(raw[1])

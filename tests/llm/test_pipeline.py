@@ -1,8 +1,11 @@
 from collections import Counter
+from functools import partial
 
 import pytest
 
 import corpus_pipeline
+from holdfast.llm.mixing import mix_sources
+from holdfast.llm.queries import source_weights
 from holdfast.runtime import materialize, small_frame
 from tests.llm.support import documents, odd_rows, prose, with_clashes, words
 
@@ -45,6 +48,16 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, data_dir):
     assert all(row.n_chars == len(row.text) for row in results[3])
 
 
+def test_tokens_are_written_in_the_order_of_the_mix(spark, data_dir, monkeypatch):
+    in_small_shards = partial(mix_sources, block_words=100, shard_blocks=5)
+    monkeypatch.setattr(corpus_pipeline, "mix_sources", in_small_shards)
+    docs = documents(spark, [(n, prose(n, 100), "abc"[n % 3]) for n in range(60)])
+    docs.write.parquet(f"{data_dir}/documents.parquet")
+    slots = in_small_shards(docs, source_weights).pieces.sort("shard", "slot").select("key.doc_id")
+    written = corpus_pipeline.run(spark, data_dir).sort("start").select("doc_id").collect()
+    assert written == slots.collect() != sorted(written)
+
+
 def test_an_empty_corpus_runs_through(spark, data_dir, tmp_path):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir, str(tmp_path / "tokens")).collect() == []

@@ -26,9 +26,18 @@ def texts(database):
     return dict(database.sql("SELECT doc_id, text FROM documents").fetchall())
 
 
-def test_repeated_passages_match_their_sql(spark, medium_data, database):
-    expected = database.sql(queries_sql.REPEATED_PASSAGES).fetchall()
-    assert sorted(queries.repeated_passages(spark, medium_data).collect()) == sorted(expected)
+@pytest.mark.parametrize("name", ["repeated_passages", "collocations", "source_divergence"])
+def test_query_matches_its_sql(spark, medium_data, database, name):
+    expected = database.sql(getattr(queries_sql, name.upper()))
+    found = getattr(queries, name)(spark, medium_data)
+    assert found.columns == expected.columns
+    assert sorted(found.collect()) == sorted(expected.fetchall())
+
+
+def test_a_missing_tokenizer_folder_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="Set TOKENIZER_DIR"):
+        queries.tokenizer_file()
 
 
 def test_unigram_scores_match_their_sql(spark, medium_data, database, texts):

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -9,12 +10,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from holdfast.llm import urls
-from holdfast.llm.queries import URL_RULES, url_verdicts
+from holdfast.llm.queries import URL_RULES, tokenizer_file, url_verdicts
+from holdfast.llm.url_examples import made_up_urls
 from holdfast.runtime import small_frame
 from tests.llm.support import unordered, with_clashes
 
 GOOD = "garden library school recipe museum travel".split()
 BAD = "lucky bonus spin winner cheap prize".split()
+LABELS = "url string, blocked boolean"
 COUNTS = {"a": 50, "ab": 7, "ba": 20, "abb": 3, "c": 1}
 
 
@@ -28,10 +31,9 @@ def pages_of(spark, addresses):
     return small_frame(spark, [(None, url) for url in addresses], "page_id long, url string")
 
 
-def judge(pages, lexicon):
+def judge(pages, labels, lexicon, rules=()):
     tokenized = urls.tokenize_urls(pages, lexicon)
-    model = urls.train_url_model(urls.label_by_words(tokenized))
-    return urls.judge_urls(pages, tokenized, model, URL_RULES)
+    return urls.judge_urls(pages, tokenized, urls.train_url_model(labels, lexicon), rules)
 
 
 def splits(letters):
@@ -43,7 +45,7 @@ def splits(letters):
 @given(st.text("abc", max_size=9))
 def test_no_split_is_more_probable_than_the_one_found(letters):
     def likelihood(words):
-        return sum(math.log(COUNTS.get(word, 0.1 ** len(word)) / 100) for word in words)
+        return sum(math.log(COUNTS.get(word, 26.0 ** -len(word)) / 100) for word in words)
 
     found = urls.segment(letters, COUNTS, 100)
     assert "".join(found) == letters
@@ -65,7 +67,8 @@ def test_the_longest_rule_wins_on_odd_addresses(spark, lexicon):
         *[(url, "", "", None) for url in ("example.org/es/", "", None)],
     ]
     pages = with_clashes(pages_of(spark, [case[0] for case in cases]), "host", "rule", "verdict")
-    found = judge(pages, lexicon).select("url", "host", "path", "rule", "verdict").collect()
+    judged = judge(pages, small_frame(spark, [], LABELS), lexicon, URL_RULES)
+    found = judged.select("url", "host", "path", "rule", "verdict").collect()
     assert unordered(row[:4] for row in found) == unordered(cases)
     assert {row.rule for row in found if row.verdict == "block"} == {"example.org/en/1", "com/de/"}
 
@@ -73,19 +76,62 @@ def test_the_longest_rule_wins_on_odd_addresses(spark, lexicon):
 def test_unseen_hosts_are_judged_by_the_words_in_them(spark, lexicon):
     names = ["".join(pair) for kind in (GOOD, BAD) for pair in itertools.permutations(kind, 2)]
     seen, unseen = (pages_of(spark, [f"http://{n}.test/x" for n in names[k::2]]) for k in (0, 1))
-    is_bad = F.col("host").rlike("|".join(BAD))
-    model = urls.train_url_model(urls.tokenize_urls(seen, lexicon).withColumn("blocked", is_bad))
-    found = urls.judge_urls(unseen, urls.tokenize_urls(unseen, lexicon), model).collect()
+    labels = seen.withColumn("blocked", F.col("url").rlike("|".join(BAD)))
+    found = judge(unseen, labels, lexicon).collect()
     assert len(found) == 30
     for row in found:
         assert set(row.host_words[:2]) <= set(BAD if row.verdict == "block" else GOOD)
 
 
+def test_the_posterior_equals_a_plain_computation(spark, lexicon):
+    labels = [("x://luckyspin/win", True), ("x://cheaptravel", True), ("x://cheaptravel?", False)]
+    labels += [("x://travel/win/win", False), ("x://garden", None), (None, False), ("x://", False)]
+    bad = Counter("lucky spin /win cheap travel".split())
+    good = Counter("travel /win /win".split())
+
+    def likelihood(own):
+        added = 0.2 * own.total() / 8
+        tokens = ["cheap", "travel", "travel", "/win"]
+        return math.prod((own[token] + added) / (own.total() + 5 * added) for token in tokens)
+
+    page = pages_of(spark, ["x://cheaptravel.travel.museum/win"])
+    (found,) = judge(page, small_frame(spark, labels, LABELS), lexicon).collect()
+    assert found.block_probability == pytest.approx(1 / (1 + likelihood(good) / likelihood(bad)))
+
+
+def test_words_of_any_length_are_found(spark):
+    long = "donaudampfschifffahrtsgesellschaft"
+    lexicon = urls.build_lexicon(small_frame(spark, [(f"{long} {long}en wien",)], "text string"))
+    (url,) = urls.tokenize_urls(pages_of(spark, [f"x://{'q' * 40}{long}wien"]), lexicon).collect()
+    assert url.host_words == ["q" * 40, long, "wien"]
+
+
+def test_held_out_hosts_are_judged_well_and_ordinary_words_stay_whole(spark):
+    texts = small_frame(spark, [("thre alpha " * 200,)], "text string")
+    lexicon = urls.build_lexicon(texts, urls.tokenizer_words(tokenizer_file()))
+    labels, is_held_out = made_up_urls(spark), F.hash(urls.host_of(F.col("url"))) % 4 == 0
+    names = {"threads": False, "alphabets": False, "essex": False, "bestcasinodeals": True}
+    hard = {f"http://{name}.example.net/": blocked for name, blocked in names.items()}
+    pages = labels.where(is_held_out).union(small_frame(spark, hard.items(), LABELS))
+    found = judge(pages, labels.where(~is_held_out), lexicon).collect()
+    wrong = {row.url for row in found if row.blocked != (row.verdict == "block")}
+    assert len(wrong) <= 0.01 * len(found) and wrong.isdisjoint(hard)
+
+
+def test_a_host_is_labelled_by_most_of_its_pages(spark):
+    served = {"bad": [True, True, None], "even": [True, True, False, None], "small": [True]}
+    rows = [(f"x://{host}/{n}", bad) for host, own in served.items() for n, bad in enumerate(own)]
+    pages = small_frame(spark, rows, "url string, toxic boolean")
+    labels = urls.label_by_content(pages, F.col("toxic"), min_pages=3).collect()
+    verdicts = {(row.url.split("/")[2], row.blocked) for row in labels}
+    assert verdicts == {("bad", True), ("even", False), ("small", None)}
+
+
 def test_the_sample_loses_only_its_shady_hosts(spark, medium_data):
     found = url_verdicts(spark, medium_data).where("rule IS NULL").collect()
     assert {(row.verdict, "-" in row.host) for row in found} == {("allow", False), ("block", True)}
 
 
 def test_no_pages_give_no_verdicts(spark):
-    lexicon = urls.build_lexicon(small_frame(spark, [], "text string"), known_words=())
-    assert judge(pages_of(spark, []), lexicon).collect() == []
+    lexicon = urls.build_lexicon(small_frame(spark, [], "text string"))
+    assert judge(pages_of(spark, []), small_frame(spark, [], LABELS), lexicon).collect() == []
