@@ -11,19 +11,18 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import repeated, run_starts, scramble, window_hashes
 from holdfast.llm.frames import parts_for
+from holdfast.llm.packets import PACKETS, Post, steps_of
 from holdfast.llm.words import Words, text_slices, words_of
 
 CHUNK_WINDOWS = 128
 
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 _FOLLOWERS_PER_SOURCE = 256
-_PACKETS = "bucket long, columns array<binary>"
 
 # The hash, the document id and the place in the document of some occurrences.
 Occurrences = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -101,14 +100,21 @@ def _link_equal_hashes(
     Occurrences travel to the bucket of their hash, and links to that of their document. There are
     nearly as many of them as words, so they travel as compressed arrays rather than as rows.
     """
+    position = steps_of(np.int64), steps_of(np.int32)
+    by_hash = Post(n_buckets, (steps_of(hash_type), *position))
+    by_document = Post(n_buckets, position * 2)
+
+    def bucket_of(hashes: np.ndarray) -> np.ndarray:
+        return ((hashes >> 32) * n_buckets >> 32).astype(np.int64)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             hashes, ids, places = _salt_repeats(*occurrences(batch))
-            yield _pack(hashes, n_buckets, hashes.astype(hash_type), ids, places.astype(np.int32))
+            columns = hashes.astype(hash_type), ids, places.astype(np.int32)
+            yield by_hash.send(bucket_of(hashes), *columns)
 
     def link(bucket: pa.Table) -> pa.Table:
-        hashes, ids, places = _unpack(bucket, hash_type, np.int64, np.int32)
+        hashes, ids, places = by_hash.open(bucket)
         order = repeated(hashes)
         order = order[np.lexsort((places[order], ids[order], hashes[order]))]
         positions = np.arange(len(order))
@@ -117,19 +123,15 @@ def _link_equal_hashes(
         # Any earlier occurrence will do, so a frequent hash is given many sources.
         later, source = order[later], order[later - 1 - (rank[later] - 1) % _FOLLOWERS_PER_SOURCE]
         links = _distinct(ids[later], places[later], ids[source], places[source])
-        return pa.table(_pack(scramble(links[0]), n_buckets, *links))
+        return pa.table(by_document.send(bucket_of(scramble(links[0])), *links))
 
     def gather(bucket: pa.Table) -> pa.Table:
-        links = _distinct(*_unpack(bucket, np.int64, np.int32, np.int64, np.int32))
+        links = _distinct(*by_document.open(bucket))
         return pa.table(links, ["doc_id", "place", "source_id", "source_place"])
 
-    return (
-        texts.mapInArrow(scatter, _PACKETS)
-        .groupBy("bucket")
-        .applyInArrow(link, _PACKETS)
-        .groupBy("bucket")
-        .applyInArrow(gather, "doc_id long, place int, source_id long, source_place int")
-    )
+    scattered = by_hash.deliver(texts.mapInArrow(scatter, PACKETS)).groupBy("bucket")
+    links = by_document.deliver(scattered.applyInArrow(link, PACKETS)).groupBy("bucket")
+    return links.applyInArrow(gather, "doc_id long, place int, source_id long, source_place int")
 
 
 def _salt_repeats(hashes: np.ndarray, ids: np.ndarray, places: np.ndarray) -> Occurrences:
@@ -152,23 +154,3 @@ def _distinct(*columns: np.ndarray) -> list[np.ndarray]:
     order = np.lexsort(columns[::-1])
     order = order[run_starts(*(column[order] for column in columns))]
     return [column[order] for column in columns]
-
-
-def _pack(hashes: np.ndarray, n_buckets: int, *columns: np.ndarray) -> pa.RecordBatch:
-    """Deal rows out by the upper half of a hash. A bucket gets each column as compressed steps."""
-    buckets = ((hashes >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
-    firsts = np.flatnonzero(run_starts(buckets[order]))
-
-    def deflate(values: np.ndarray) -> bytes:
-        return zstandard.compress(np.ediff1d(values, to_begin=values[0]).tobytes(), 1)
-
-    packed = [[deflate(column[rows]) for column in columns] for rows in np.split(order, firsts)[1:]]
-    numbers = buckets[order[firsts]].astype(np.int64)
-    return pa.record_batch({"bucket": numbers, "columns": pa.array(packed, pa.list_(pa.binary()))})
-
-
-def _unpack(bucket: pa.Table, *types: type) -> Iterator[np.ndarray]:
-    for kind, *parts in zip(types, *bucket["columns"].to_pylist(), strict=True):
-        steps = (np.frombuffer(zstandard.decompress(part), kind) for part in parts)
-        yield np.concatenate([np.cumsum(each, dtype=kind) for each in steps])

@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from holdfast.llm import packets, repeat_routes
 from holdfast.llm.substrings import remove_repeated_spans
 from holdfast.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.support import documents, odd_rows, prose, unordered, with_clashes, words
@@ -63,6 +64,13 @@ def test_texts_of_two_words_repeat_everywhere(spark, width):
     assert_same_as_by_hand(spark, rows, width)
 
 
+def test_packets_that_are_split_on_their_way_lose_no_repeat(spark, monkeypatch):
+    monkeypatch.setattr(packets, "_FAN_OUT", 3)
+    monkeypatch.setattr(repeat_routes, "_TEXT_BYTES_PER_BUCKET", 3000)
+    rows = [(n, f"{prose(n, 90)} {prose(n % 25, 40)}") for n in range(80)]
+    assert_same_as_by_hand(spark, rows, 20)
+
+
 def test_spans_are_maximal_and_belong_to_their_own_text(spark):
     passage = prose("passage", 400)
     rows = [(1, passage), (2, f"a b c {passage} d"), (2, prose("other", 500))]
