@@ -12,19 +12,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import bytes_of, offsets_of, owners_of, pack, scramble, unpack
-from holdfast.llm.exchange import (
-    BOUNDARY,
-    PAIR_PACKETS,
-    Clustering,
-    Numbering,
-    cluster_words,
-    pack_pairs,
-)
-from holdfast.llm.frames import broadcast, materialize_by, parts_for
+from holdfast.llm.exchange import Clustering, cluster_words
+from holdfast.llm.frames import broadcast, look_up
+from holdfast.llm.neighbours import BOUNDARY, NeighbourTable, Numbering, number_words, pack_pairs
+from holdfast.llm.packets import PACKETS
 from holdfast.llm.words import Words, count_words, text_slices
 from holdfast.runtime import materialize
 
@@ -34,7 +29,6 @@ _N_ENDINGS = 512
 _IN_TAIL = -1
 _MAX_FREQUENT_BYTES = 64
 _TAIL_BYTES_PER_PACKET = 16 << 20
-_TOKENS_PER_GROUP = 1 << 20
 _TOKENS_PER_PACKET = 4 << 20
 _PARTIAL_SCORES = """
     doc_id long, n_tokens long, n_known long, log_counts double, log_classes double,
@@ -102,16 +96,23 @@ def endings_of(words: pa.Array) -> np.ndarray:
 
 
 def train_class_model(
-    docs: DataFrame, n_classes: int = 48, *, n_passes: int = 6, n_broadcast: int = 1 << 18
+    docs: DataFrame,
+    n_classes: int = 48,
+    *,
+    n_passes: int = 6,
+    tolerance: float = 1e-5,
+    n_broadcast: int = 1 << 18,
 ) -> ClassModel:
     """Learn from all of every ``text``. Null and empty texts are an end token; repeats count.
 
-    Every word may move once in two passes. ``n_broadcast`` changes only the speed.
+    Every word may move once in two passes, and takes the lowest of equally good classes. Passes end
+    early once the log-likelihood per token changes by less than ``tolerance``. An empty table gives
+    a model that knows no word. ``n_broadcast`` changes only the speed.
     """
-    vocabulary, numbering = _number_words(materialize(count_words(docs), "word-counts"))
+    vocabulary, numbering = number_words(materialize(count_words(docs), "word-counts"))
     frequent = Lexicon.of(vocabulary, "id", n_broadcast)
-    packets = _count_pairs(docs, vocabulary, frequent, numbering)
-    by_id, transitions = cluster_words(packets, numbering, n_classes, n_passes)
+    with NeighbourTable(_count_pairs(docs, vocabulary, frequent, numbering), numbering) as table:
+        by_id, transitions = cluster_words(table, n_classes, n_passes, tolerance)
     words = materialize(vocabulary.join(by_id, "id").drop("id"), "word-classes")
 
     def ending(spellings: pa.Array) -> pa.Array:
@@ -133,16 +134,17 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     ``n_tokens`` includes the end token, and ``n_known`` counts those seen in training.
     ``unigram_score`` is the score under smoothed word counts alone. A null or empty text is the
-    end token. Rows are scored independently, so ids may be null or repeated.
+    end token. Rows are scored independently, so ids may be null or repeated, and equal texts tie.
+    Texts may be of any length, and an empty table stays empty.
     """
     n_classes = len(model.class_words)
     # Once written, the row numbers no longer depend on which executor computes them.
     numbered = _partial_scores(docs, model).withColumn("row", F.monotonically_increasing_id())
     partial = materialize(numbered, "partial-scores")
-    # The first pass took tail words for unseen. Hot words are frequent, so none gets here.
+    # The first pass took tail words for unseen. One that was rare in training may be hot here.
+    tail = partial.select("row", F.posexplode("tail").alias("place", "word"))
     corrections = (
-        partial.select("row", F.posexplode("tail").alias("place", "word"))
-        .join(model.clustering.classes, "word")
+        look_up(tail, model.clustering.classes, ["word"], "row", "inner")
         .groupBy("row")
         .agg(
             F.count("*").alias("tail_known"),
@@ -165,19 +167,13 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
-def _number_words(counts: DataFrame) -> tuple[DataFrame, Numbering]:
-    """Give each word an ``id`` above ``BOUNDARY`` that does not depend on the partitioning."""
-    n_groups = parts_for(counts.agg(F.sum("count")).first()[0] or 0, _TOKENS_PER_GROUP)
-    group = F.pmod(F.xxhash64("word"), F.lit(n_groups))
-    member = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("count"), "word"))
-    words = materialize(counts.withColumn("id", member.cast("long") * n_groups + group), "word-ids")
-    return words, Numbering(n_groups, 1 + (words.agg(F.max("id")).first()[0] or BOUNDARY))
-
-
 def _count_pairs(
     docs: DataFrame, vocabulary: DataFrame, frequent: Lexicon, numbering: Numbering
 ) -> DataFrame:
-    """All word pairs of the texts as ``PAIR_PACKETS``. Only tail words are joined for their ids."""
+    """All word pairs of the texts, as ``pack_pairs`` sends them.
+
+    Only tail words are joined for their ids, and each just once for a run of millions of words.
+    """
     shared = broadcast(docs.sparkSession, frequent)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,10 +192,10 @@ def _count_pairs(
 
     encoded = docs.select("text").mapInArrow(encode, "path binary, tail array<string>")
     numbered = encoded.withColumn("run", F.monotonically_increasing_id())
-    runs = materialize_by(numbered, "run", numbering.n_groups, "word-runs")
+    runs = materialize(numbered, "word-runs")
     tails = runs.select(F.col("run").alias("owner"), F.posexplode("tail").alias("place", "word"))
     ids = tails.join(vocabulary, "word").select("owner", "place", "id").groupBy("owner")
-    return runs.drop("tail").groupBy("run").cogroup(ids).applyInArrow(pair_up, PAIR_PACKETS)
+    return runs.drop("tail").groupBy("run").cogroup(ids).applyInArrow(pair_up, PACKETS)
 
 
 def _id_runs(

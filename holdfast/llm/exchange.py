@@ -1,38 +1,22 @@
 """Exchange clustering: word classes under which a class bigram model fits a corpus best.
 
-Words are numbered and dealt into groups. One table row holds the counts of all successors and
-predecessors of a group's words. It stays where it is, and the groups send each other the classes of
-the words they have as neighbours. In a pass, each word is taken out of its class and put into the
-one where it raises the likelihood most. Words do not see each other's moves, so a random half of
-them moves in one pass and the rest in the next, and the best classes seen are the result.
+In a pass, each word is taken out of its class and put into the one where it raises the likelihood
+most. Words do not see each other's moves, so a random half of them moves in one pass and the rest
+in the next, and the best classes seen are the result. A word moves in the task that holds its
+group. The few hot words move by the same rule, once their counts have been summed across groups.
 """
 
-from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import offsets_of, owners_of, pack, run_starts, scramble, unpack
-from holdfast.llm.frames import materialize_by
-from holdfast.runtime import materialize
+from holdfast.llm.arrays import offsets_of, owners_of, run_starts, scramble
+from holdfast.llm.neighbours import BOUNDARY, Group, NeighbourTable
+from holdfast.runtime import small_frame
 
-BOUNDARY = 0
-PAIR_PACKETS = "group long, cells binary, counts binary"
-
-_CELLS_PER_MERGE = 1 << 20
 _WORDS_PER_STEP = 1024
-_NEIGHBOURS = "group long, lengths binary, slots binary, counts binary, loops binary, routes binary"
-_MESSAGES = "group long, sender long, classes binary"
-
-
-class Numbering(NamedTuple):
-    """Word ``member * n_groups + group`` belongs to ``group``. All numbers are below ``n_ids``."""
-
-    n_groups: int
-    n_ids: int
 
 
 class Clustering(NamedTuple):
@@ -46,44 +30,50 @@ class Clustering(NamedTuple):
         return _x_log_x(self.transitions).sum() - 2 * _x_log_x(self.transitions.sum(axis=1)).sum()
 
 
-def pack_pairs(path: np.ndarray, numbering: Numbering) -> pa.Table:
-    """Count the pairs on a closed path, as ``PAIR_PACKETS`` for the groups of both their words."""
-    n_groups, n_ids = numbering
-    groups = (path % n_groups).astype(np.min_scalar_type(n_groups))
-    order = np.argsort(groups, kind="stable")
-    packets = []
-    for places in np.split(order, np.flatnonzero(run_starts(groups[order]))[1:]):
-        # Line 2m has the successors of member m, and line 2m + 1 its predecessors.
-        lines = 2 * (path[places] // n_groups)
-        after = lines * n_ids + path.take(places + 1, mode="wrap")
-        before = (lines + 1) * n_ids + path[places - 1]
-        cells, counts = np.unique(np.concatenate([after, before]), return_counts=True)
-        gaps = pack(np.diff(cells, prepend=0))
-        packets.append({"group": int(groups[places[0]]), "cells": gaps, "counts": pack(counts)})
-    return pa.Table.from_pylist(packets)
+class _State(NamedTuple):
+    """The messages after a pass, and the ``hot`` words as a group with one cell for each class."""
+
+    clustering: Clustering
+    hot: Group
+
+    def fit(self) -> float:
+        """The likelihood per token."""
+        return self.clustering.likelihood() / max(self.clustering.transitions.sum(), 1)
 
 
 def cluster_words(
-    packets: DataFrame, numbering: Numbering, n_classes: int, n_passes: int, seed: int = 42
+    table: NeighbourTable, n_classes: int, n_passes: int, tolerance: float, seed: int = 42
 ) -> Clustering:
-    """Give each ``id`` of all ``pack_pairs`` a ``class``. ``BOUNDARY`` keeps class 0 to itself."""
+    """Give every ``id`` a ``class``. ``BOUNDARY`` keeps class 0 to itself.
+
+    There are up to ``n_passes``. They end once all words have had a turn that changed the
+    log-likelihood per token by less than ``tolerance``. Of equally good passes, the first counts.
+    """
     if n_classes < 2:
         raise ValueError("Clustering takes at least two classes")
-    n_groups = numbering.n_groups
-    table = materialize_by(_neighbour_table(packets, numbering), "group", n_groups, "neighbours")
+    n_groups, n_hot, _ = table.numbering
+    hot_ids = np.arange(n_hot) * n_groups
 
-    def settle(messages: DataFrame) -> Clustering:
-        stored = materialize(messages, "neighbour-classes")
-        return Clustering(stored, _count_transitions(table, stored, n_classes))
+    def in_turn(ids: np.ndarray) -> np.ndarray:
+        turns = np.append(np.arange(n_hot), ids[n_hot:])
+        return np.where(turns == BOUNDARY, BOUNDARY, 1 + (turns - 1) % (n_classes - 1))
 
     random = np.random.default_rng(seed)
-    best = current = settle(_first_classes(table, n_groups, n_classes))
+    best = current = _count(table, table.assign(in_turn), in_turn(hot_ids), n_classes)
+    fits = [current.fit()]
     for number in range(n_passes):
         if number % 2 == 0:
+            if number and np.ptp(fits[-3:]) < tolerance:
+                break
             draw = int(random.integers(1 << 62))
-        current = settle(_exchange(table, current, n_groups, draw, half=number % 2))
-        best = max(best, current, key=Clustering.likelihood)
-    return best._replace(classes=_classes_by_id(best.classes, n_groups))
+        current = _exchange(table, current, draw, half=number % 2)
+        best = max(best, current, key=_State.fit)
+        fits.append(current.fit())
+
+    messages, transitions = best.clustering
+    hot = zip(hot_ids.tolist(), best.hot.classes.tolist(), strict=True)
+    hot_classes = small_frame(messages.sparkSession, hot, "id long, class int")
+    return Clustering(table.classes(messages).union(hot_classes), transitions)
 
 
 def best_classes(
@@ -96,6 +86,7 @@ def best_classes(
     """Where each word adds most to the likelihood, if it alone is taken out of its class ``own``.
 
     It follows itself ``loops`` times; ``after`` and ``before`` count its other neighbours by class.
+    Of equally good classes, the lowest is taken.
     """
     gains = _row_gains(transitions, own, after, before, loops)
     gains += _row_gains(transitions.T, own, before, after, loops)
@@ -137,142 +128,60 @@ def _row_gains(
     return gains
 
 
-def _neighbour_table(packets: DataFrame, numbering: Numbering) -> DataFrame:
-    """One row of packed arrays per group.
-
-    Its lines have ``lengths`` cells. Each cell has one of the ``counts``, and one of the ``slots``:
-    where its neighbour's class stands in the messages to the group, in the order of their senders.
-    ``routes`` lists which members' classes each group is sent. A group sends itself all of them.
-    """
-    n_groups, n_ids = numbering
-    width = n_ids // n_groups + 1
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, n_waiting = [], 0
-        for packet in (packet for batch in batches for packet in batch.to_pylist()):
-            parts.append((np.cumsum(unpack(packet["cells"])), unpack(packet["counts"])))
-            n_waiting += len(parts[-1][0])
-            if n_waiting > max(_CELLS_PER_MERGE, len(parts[0][0])):
-                parts, n_waiting = [_merge(parts)], 0
-        cells, counts = _merge(parts)
-        parts.clear()
-        lines, neighbours = np.divmod(cells, n_ids)
-        group, members = packet["group"], lines // 2
-        n_members = members[-1] + 1
-        is_loop = (neighbours == members * n_groups + group) & (lines % 2 == 0)
-        # Both its words hold a pair, so sender and receiver list the same members on their own.
-        theirs, everyone = neighbours % n_groups * width, group * width + np.arange(n_members)
-        routes = np.sort(np.append(theirs + members, everyone))
-        routes = routes[run_starts(routes)]
-        wanted = np.append(theirs + neighbours // n_groups, everyone)
-        arrays = {
-            "lengths": np.bincount(lines, minlength=2 * n_members),
-            "slots": np.unique(wanted, return_inverse=True)[1][: len(cells)],
-            "counts": counts,
-            "loops": np.bincount(members[is_loop], counts[is_loop], n_members).astype(np.int64),
-            "routes": np.diff(routes // width * n_members + routes % width, prepend=0),
-        }
-        yield pa.record_batch({"group": [group]} | {name: [pack(arrays[name])] for name in arrays})
-
-    return packets.groupBy("group").applyInArrow(add_up, _NEIGHBOURS)
-
-
-def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct cells of some lists of cells and counts, ascending, with their totals."""
-    cells, counts = map(np.concatenate, zip(*parts, strict=True))
-    order = np.argsort(cells, kind="stable")
-    starts = np.flatnonzero(run_starts(cells[order]))
-    return cells[order[starts]], np.add.reduceat(counts[order], starts)
-
-
-def _messages(row: dict, classes: np.ndarray) -> pa.Table:
-    """Tell each group the classes of those members that it has as neighbours."""
-    receivers, members = np.divmod(np.cumsum(unpack(row["routes"])), len(classes))
-    starts = np.flatnonzero(run_starts(receivers))
-    return pa.table(
-        {
-            "group": receivers[starts],
-            "sender": np.full(len(starts), row["group"]),
-            "classes": [pack(part) for part in np.split(classes[members], starts[1:])],
-        }
+def _count(
+    table: NeighbourTable, messages: DataFrame, hot_classes: np.ndarray, n_classes: int
+) -> _State:
+    """Count the neighbours, by class, of each hot word and of each class's other words."""
+    n_groups, n_hot, _ = table.numbering
+    n_cells = (n_hot + n_classes) * 2 * n_classes
+
+    def count(group: Group) -> np.ndarray:
+        owners = np.append(np.arange(n_hot), n_hot + group.classes[n_hot:])
+        firsts = (2 * owners[:, None] + np.arange(2)).ravel() * n_classes
+        sums = np.bincount(np.repeat(firsts, group.lengths) + group.around, group.counts, n_cells)
+        return np.append(sums.astype(np.int64), group.loops[:n_hot])
+
+    sums, loops = np.split(table.total(messages, count, n_cells + n_hot), [n_cells])
+    of_hot, of_classes = np.split(sums.reshape(-1, 2, n_classes), [n_hot])
+    transitions = of_classes[:, 0].astype(float)
+    np.add.at(transitions, hot_classes, of_hot[:, 0])
+    hot = Group(
+        ids=np.arange(n_hot) * n_groups,
+        classes=hot_classes,
+        loops=loops,
+        lengths=np.full(2 * n_hot, n_classes),
+        counts=of_hot.ravel(),
+        around=np.tile(np.arange(n_classes), 2 * n_hot),
     )
+    return _State(Clustering(messages, transitions), hot)
 
 
-def _visit(
-    table: DataFrame,
-    messages: DataFrame,
-    function: Callable[[dict, np.ndarray, np.ndarray], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Call a function with each group's row, its members' classes and those of its cells."""
-
-    def deliver(rows: pa.Table, inbox: pa.Table) -> pa.Table:
-        (row,) = rows.to_pylist()
-        sent = {each["sender"]: unpack(each["classes"]) for each in inbox.to_pylist()}
-        known = np.concatenate([sent[sender] for sender in sorted(sent)])
-        return function(row, sent[row["group"]], known[unpack(row["slots"])])
-
-    return table.groupBy("group").cogroup(messages.groupBy("group")).applyInArrow(deliver, schema)
-
-
-def _first_classes(table: DataFrame, n_groups: int, n_classes: int) -> DataFrame:
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            ids = np.arange(len(unpack(row["loops"]))) * n_groups + row["group"]
-            classes = np.where(ids == BOUNDARY, BOUNDARY, 1 + (ids - 1) % (n_classes - 1))
-            yield from _messages(row, classes).to_batches()
-
-    return table.select("group", "loops", "routes").mapInArrow(deal, _MESSAGES)
-
-
-def _count_transitions(table: DataFrame, messages: DataFrame, n_classes: int) -> np.ndarray:
-    def count(row: dict, own: np.ndarray, around: np.ndarray) -> pa.Table:
-        firsts = (2 * own[:, None] + np.arange(2)).ravel() * n_classes
-        cells = np.repeat(firsts, unpack(row["lengths"])) + around
-        sums = np.bincount(cells, unpack(row["counts"]), 2 * n_classes**2)
-        totals = sums.reshape(n_classes, 2, n_classes)[:, 0].ravel()
-        return pa.table({"cell": np.flatnonzero(totals), "count": totals[totals > 0]})
-
-    partial = _visit(table.drop("routes"), messages, count, "cell long, count double")
-    sums = partial.groupBy("cell").agg(F.sum("count"))
-    cells, counts = (column.to_numpy() for column in sums.toArrow().columns)
-    return np.bincount(cells, counts, n_classes**2).reshape(n_classes, n_classes).astype(float)
-
-
-def _exchange(
-    table: DataFrame, current: Clustering, n_groups: int, draw: int, half: int
-) -> DataFrame:
-    transitions, n_classes = current.transitions, len(current.transitions)
-
-    def move(row: dict, own: np.ndarray, around: np.ndarray) -> pa.Table:
-        lengths, counts, loops = (unpack(row[name]) for name in ("lengths", "counts", "loops"))
-        ids = np.arange(len(own)) * n_groups + row["group"]
-        movable = (scramble(ids + draw) % 2 == half) & (ids != BOUNDARY)
-        offsets, classes = offsets_of(lengths), own.copy()
-        for first in range(0, len(own), _WORDS_PER_STEP):
-            last = min(first + _WORDS_PER_STEP, len(own))
-            span = slice(offsets[2 * first], offsets[2 * last])
-            cells = owners_of(lengths[2 * first : 2 * last]) * n_classes + around[span]
-            sums = np.bincount(cells, counts[span], (last - first) * 2 * n_classes)
-            words = first + np.flatnonzero(movable[first:last])
-            sums = sums.reshape(-1, 2, n_classes)[words - first].astype(np.int64)
-            sums[np.arange(len(words)), :, own[words]] -= loops[words, None]
-            after, before = sums[:, 0], sums[:, 1]
-            classes[words] = best_classes(transitions, own[words], after, before, loops[words])
-        return _messages(row, classes)
-
-    return _visit(table, current.classes, move, _MESSAGES)
-
-
-def _classes_by_id(messages: DataFrame, n_groups: int) -> DataFrame:
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            classes = unpack(row["classes"]).astype(np.int32)
-            ids = np.arange(len(classes)) * n_groups + row["group"]
-            yield pa.record_batch({"id": ids, "class": classes})
-
-    own = messages.where(F.col("group") == F.col("sender"))
-    return own.mapInArrow(spread, "id long, class int")
+def _exchange(table: NeighbourTable, current: _State, draw: int, half: int) -> _State:
+    messages, transitions = current.clustering
+    move = partial(_move, transitions=transitions, draw=draw, half=half)
+    hot_classes = move(current.hot, np.array([BOUNDARY]))
+    moved = table.reassign(messages, lambda group: move(group, hot_classes))
+    return _count(table, moved, hot_classes, len(transitions))
+
+
+def _move(
+    group: Group, settled: np.ndarray, transitions: np.ndarray, draw: int, half: int
+) -> np.ndarray:
+    """The members' next classes: first those that are ``settled``, and of the rest half move."""
+    n_classes, own, loops = len(transitions), group.classes, group.loops
+    movable = scramble(group.ids + draw) % 2 == half
+    offsets, classes = offsets_of(group.lengths), np.append(settled, own[len(settled) :])
+    for first in range(len(settled), len(own), _WORDS_PER_STEP):
+        last = min(first + _WORDS_PER_STEP, len(own))
+        span = slice(offsets[2 * first], offsets[2 * last])
+        cells = owners_of(group.lengths[2 * first : 2 * last]) * n_classes + group.around[span]
+        sums = np.bincount(cells, group.counts[span], (last - first) * 2 * n_classes)
+        words = first + np.flatnonzero(movable[first:last])
+        sums = sums.reshape(-1, 2, n_classes)[words - first].astype(np.int64)
+        sums[np.arange(len(words)), :, own[words]] -= loops[words, None]
+        after, before = sums[:, 0], sums[:, 1]
+        classes[words] = best_classes(transitions, own[words], after, before, loops[words])
+    return classes
 
 
 def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:

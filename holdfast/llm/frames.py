@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.words import SMALL_SLICE_BYTES, slice_bounds
 from holdfast.operators.joins import hot_keys, salted_join
-from holdfast.runtime import scratch_folder
 
 _LISTS_MERGED_AT_ONCE = 32
 
@@ -95,18 +94,6 @@ def exact_quotient(numerators: Sequence[Column], denominators: Sequence[Column])
     return F.call_function("div", *(reduce(mul, factors) for factors in wide))
 
 
-def materialize_by(rows: DataFrame, key: str, n_keys: int, purpose: str) -> DataFrame:
-    """Like ``materialize``, but in buckets, so that grouping by ``key`` never shuffles the rows."""
-    spark, name = rows.sparkSession, spare_name()
-    n_buckets = min(n_keys, shuffle_partitions(rows))
-    path = scratch_folder(spark, purpose)
-    rows.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=path, compression="zstd")
-    stored = spark.table(name)
-    # Only the catalog's entry goes. The files stay, and the DataFrame knows their buckets.
-    spark.sql(f"DROP TABLE {name}")
-    return stored
-
-
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many partitions the session shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -65,10 +65,6 @@ class Post(NamedTuple):
         """Pack records as ``PACKETS``."""
         return self._pack(buckets, columns, self._spans()[0])
 
-    def together(self, buckets: np.ndarray) -> list[np.ndarray]:
-        """The positions of the records that ``send`` would put into each packet."""
-        return _by_span(buckets, self._spans()[0])
-
     def deliver(self, packets: DataFrame) -> DataFrame:
         """What was sent, in packets that each hold only records for their own ``bucket``."""
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from holdfast.llm import class_model, exchange
+from holdfast.llm import class_model, exchange, neighbours, packets
 from holdfast.llm.class_model import score_texts, train_class_model
 from holdfast.llm.exchange import Clustering
 from tests.llm.support import documents, lower, odd_rows, prose, with_clashes, words
@@ -100,9 +100,15 @@ def test_rare_words_that_end_alike_are_told_apart_by_their_neighbours(spark):
     assert 10 * fluent.perplexity < swapped.perplexity
 
 
-def test_every_word_of_every_group_moves_by_its_own_counts(spark, many_partitions, monkeypatch):
-    monkeypatch.setattr(class_model, "_TOKENS_PER_GROUP", 100)
-    monkeypatch.setattr(exchange, "_CELLS_PER_MERGE", 10)
+@pytest.mark.parametrize(("max_hot_words", "fan_out"), [(0, 128), (12, 3)])
+def test_every_word_of_every_group_moves_by_its_own_counts(
+    spark, many_partitions, monkeypatch, max_hot_words, fan_out
+):
+    monkeypatch.setattr(neighbours, "_PAIRS_PER_GROUP", 100)
+    monkeypatch.setattr(neighbours, "_HOT_SHARE_OF_GROUP", 0.05)
+    monkeypatch.setattr(neighbours, "_MAX_HOT_WORDS", max_hot_words)
+    monkeypatch.setattr(neighbours, "_CELLS_PER_MERGE", 10)
+    monkeypatch.setattr(packets, "_FAN_OUT", fan_out)
     monkeypatch.setattr(exchange, "_WORDS_PER_STEP", 7)
     rows = [(n, f"{prose(n, 30)} so so {'long' * 20}") for n in range(15)] + [(15, None)]
     path = [END, *(token for _, text in rows for token in tokens(text))]
@@ -129,6 +135,33 @@ def test_every_word_of_every_group_moves_by_its_own_counts(spark, many_partition
         assert early or (start[word] == middle[word] and went_to_best(word, middle, end))
 
 
+def test_of_equally_good_classes_the_lowest_is_taken():
+    # One word stands alone in a text, and all three classes are empty without it.
+    transitions = np.zeros((4, 4))
+    transitions[0, 3] = transitions[3, 0] = 1
+    ends = np.array([[1, 0, 0, 0]])
+    assert exchange.best_classes(transitions, np.array([3]), ends, ends, np.array([0])) == [1]
+
+
+def test_passes_end_once_no_word_gains(spark, monkeypatch):
+    passes, run_pass = [], exchange._exchange
+
+    def counted(*arguments, **options):
+        passes.append(options)
+        return run_pass(*arguments, **options)
+
+    monkeypatch.setattr(exchange, "_exchange", counted)
+    model = train_class_model(documents(spark, [(1, "a b a b a b")]), 3, n_passes=50)
+    assert len(passes) == 2
+    assert sorted(classes_of(model, ["a", "b"]).values()) == [1, 2]
+
+
+def test_a_tail_word_that_fills_the_scored_texts_is_known_everywhere(spark, many_partitions):
+    model = train_class_model(documents(spark, [(1, "a a rare")]), 3, n_passes=0, n_broadcast=1)
+    found = score_texts(documents(spark, [(n, "rare " * 100) for n in range(40)]), model)
+    assert found.groupBy("n_known", "score").count().drop("score").collect() == [(101, 40)]
+
+
 def test_a_model_of_nothing_knows_nothing(spark):
     model = train_class_model(documents(spark, []), n_passes=1)
     assert score_texts(documents(spark, []), model).collect() == []
