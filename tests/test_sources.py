@@ -1,6 +1,6 @@
 """Reading extracts, and storing results so that stops and reruns do no harm."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 from types import SimpleNamespace
 
 import pytest
@@ -13,7 +13,7 @@ from holdfast.sources.extract import Source, load_extract
 from holdfast.sources.formats import write_files
 from holdfast.sources.result_folder import ResultFolder
 from holdfast.sources.sinks import BatchSink, Snapshots, append_new
-from holdfast.sources.tracking import ExperimentStore, Run
+from holdfast.sources.tracking import ABANDONED, ExperimentStore, Run
 from tests.support import customer, files_below, rows, table
 
 # Made-up values that CSV readers and writers tend to damage.
@@ -184,6 +184,34 @@ def test_a_run_is_running_until_it_is_closed_also_by_an_error(spark, tmp_path):
     assert rows(metrics, "experiment", "step", "value") == [("bad", 1, 9), ("good", 1, 2)]
 
 
+def test_runs_that_nobody_closed_can_be_failed_afterwards(spark, tmp_path):
+    store = ExperimentStore(spark, str(tmp_path))
+    store.close_abandoned(datetime.now(UTC))
+    store.log(Run("done", {}, {}))
+    with store.track("killed", {}):
+        cutoff = datetime.now(UTC)
+        with store.track("alive", {}):
+            for _ in range(2):
+                store.close_abandoned(cutoff)
+            assert rows(store.runs(), "experiment", "status", "error") == [
+                ("alive", "running", None),
+                ("done", "finished", None),
+                ("killed", "failed", ABANDONED),
+            ]
+            assert spark.read.parquet(str(tmp_path / "statuses")).count() == 4
+    assert rows(store.runs().where("experiment = 'killed'"), "status") == [("failed",)]
+
+
+def test_a_run_is_not_finished_unless_its_metrics_are_stored(spark, tmp_path):
+    store = ExperimentStore(spark, str(tmp_path))
+    runs = spark.range(1).selectExpr("id AS run_id", "'a' AS experiment")
+    value = "CAST(raise_error('lost') AS double) AS value"
+    metrics = runs.selectExpr("*", "'f1' AS metric", "0 AS step", value)
+    with pytest.raises(Exception, match="lost"):
+        store.log_tables(runs, store.parameters(), metrics)
+    assert store.runs().isEmpty()
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     first, second = (scratch_folder(spark, "job") for _ in range(2))
     assert first != second
