@@ -17,6 +17,7 @@ from holdfast.functions.periods import month_of, quarter_of
 from holdfast.operators.classification import RATES, confusion_counts, with_rates
 from holdfast.operators.drift import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from holdfast.operators.outcomes import HORIZON_DAYS, weekly_outcomes
+from holdfast.operators.records import latest
 
 # The quality at release, and the levels below which the monitoring plan raises alerts.
 RELEASE_QUALITY = {"recall": 0.53, "accuracy": 0.82, "precision": 0.70, "f1": 0.60}
@@ -85,6 +86,22 @@ def raised_alerts(checks: DataFrame) -> DataFrame:
     )
 
 
+def status_changes(checks: DataFrame, earlier: DataFrame | None, key: Sequence[str]) -> DataFrame:
+    """The checks whose status is not the last one that ``earlier`` changes gave to their key.
+
+    Every key starts as ok. Adds its ``previous_status``, and the ``revision``, counted from 1.
+    """
+    if earlier is None:
+        earlier = checks.limit(0).withColumn("revision", F.lit(0))
+    previous = earlier.select(*key, F.col("status").alias("previous_status"), "revision")
+    return (
+        checks.join(latest(previous, key, ["revision"]), list(key), "left")
+        .fillna({"previous_status": OK, "revision": 0})
+        .where(F.col("status") != F.col("previous_status"))
+        .withColumn("revision", F.col("revision") + 1)
+    )
+
+
 def with_response(
     alerts: DataFrame, playbook: Mapping[tuple[str, str], Response] = PLAYBOOK
 ) -> DataFrame:

@@ -49,30 +49,9 @@ def hourly_volume(
 ) -> DataFrame:
     """Each hour's requests against the mean of the hours before it, silent hours included."""
     started = log.where(F.col("event_name") == STARTED)
-    lag = F.col("lag")
-    sums = (
-        _distinct_lines(started)
-        .groupBy("hour")
-        .count()
-        .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(trailing_hours))))
-        .groupBy((F.col("hour") + lag).alias("hour"))
-        .agg(
-            F.sum(F.when(lag == 0, F.col("count"))).alias("n"),
-            F.sum(F.when(lag > 0, F.col("count"))).alias("n_before"),
-        )
-    )
-    hours_before = F.least(F.col("hour") - F.col("first_hour"), F.lit(trailing_hours))
-    return (
-        _every_hour(started)
-        .join(sums, "hour", "left")
-        .fillna(0)
-        .select(
-            _hour_start(),
-            "n",
-            F.try_divide("n_before", hours_before).alias("trailing_mean"),
-            limits.below(F.try_divide(F.col("n") * hours_before, "n_before")).alias("status"),
-        )
-    )
+    period = started.agg(hour_number(F.min("logged_at")), hour_number(F.max("logged_at")))
+    counts = _distinct_lines(started).groupBy("hour").count()
+    return _judge_volume(counts, period, trailing_hours, limits)
 
 
 def client_latency(log: DataFrame) -> DataFrame:
@@ -131,6 +110,63 @@ def finish_health(merged: DataFrame) -> DataFrame:
     return _with_statuses(merged.withColumn("p95_ms", p95).drop("latencies"))
 
 
+def response_checks(merged: DataFrame) -> DataFrame:
+    """The latency and error rate of each ``hour`` of ``merge_health``, one ``metric`` a row."""
+    rates = F.try_divide("n_errors", "n_ended")
+    checks = F.stack(
+        F.lit(2),
+        *(F.lit("latency"), "p95_ms", "latency_status"),
+        *(F.lit("error_rate"), rates, "error_status"),
+    )
+    return finish_health(merged).select(_hour_start(), checks.alias("metric", "value", "status"))
+
+
+def volume_checks(
+    parts: DataFrame, trailing_hours: int = 24, limits: Limits = VOLUME_SHARE
+) -> DataFrame:
+    """Like ``response_checks``, each hour's requests as a share of the mean before it.
+
+    ``parts`` is the hourly ``partial_health`` of a log that is still growing. Its newest hour is
+    not judged, since it may have only just begun. Silent hours before that are.
+    """
+    first_hour = F.min(F.when(F.col("n_started") > 0, F.col("hour")))
+    period = parts.agg(first_hour, F.max("hour") - 1)
+    counts = parts.groupBy("hour").agg(F.sum("n_started").alias("count"))
+    return _judge_volume(counts, period, trailing_hours, limits).select(
+        "hour_start",
+        F.lit("volume").alias("metric"),
+        F.try_divide("n", "trailing_mean").alias("value"),
+        "status",
+    )
+
+
+def _judge_volume(
+    counts: DataFrame, period: DataFrame, trailing_hours: int, limits: Limits
+) -> DataFrame:
+    """Judge every hour from the first to the last that the one row of ``period`` names."""
+    lag = F.col("lag")
+    sums = (
+        counts.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(trailing_hours))))
+        .groupBy((F.col("hour") + lag).alias("hour"))
+        .agg(
+            F.sum(F.when(lag == 0, F.col("count"))).alias("n"),
+            F.sum(F.when(lag > 0, F.col("count"))).alias("n_before"),
+        )
+    )
+    hours_before = F.least(F.col("hour") - F.col("first_hour"), F.lit(trailing_hours))
+    return (
+        _every_hour(period)
+        .join(sums, "hour", "left")
+        .fillna(0)
+        .select(
+            _hour_start(),
+            "n",
+            F.try_divide("n_before", hours_before).alias("trailing_mean"),
+            limits.below(F.try_divide(F.col("n") * hours_before, "n_before")).alias("status"),
+        )
+    )
+
+
 def _event_counts() -> list[Column]:
     return [
         F.count_if(~F.col("has_ended")).alias("n_started"),
@@ -172,16 +208,16 @@ def _is_timed_scoring() -> Column:
     return _has_ended() & (F.col("url_path") == SCORING_PATH) & F.isnotnull("duration_ms")
 
 
-def _every_hour(log: DataFrame) -> DataFrame:
-    """Every ``hour`` from the log's ``first_hour`` to its last.
+def _every_hour(period: DataFrame) -> DataFrame:
+    """Every ``hour`` from a period's ``first_hour`` to its last.
 
     It is generated span by span, so that a timestamp that is centuries off builds no huge array.
     """
-    first, last = hour_number(F.min("logged_at")), hour_number(F.max("logged_at"))
     span_starts = F.sequence("first_hour", "last_hour", F.lit(_HOURS_PER_SPAN))
     span = F.sequence("start", F.least(F.col("start") + (_HOURS_PER_SPAN - 1), "last_hour"))
     return (
-        log.agg(first.alias("first_hour"), last.alias("last_hour"))
+        period.toDF("first_hour", "last_hour")
+        .where(F.col("first_hour") <= F.col("last_hour"))
         .withColumn("start", F.explode(span_starts))
         .select("first_hour", F.explode(span).alias("hour"))
     )

@@ -11,7 +11,13 @@ from holdfast.plans.scoring import published_model
 from holdfast.runtime import scratch_folder
 from holdfast.sources import files
 from holdfast.sources.tables import read_table, stream_table
-from holdfast.streaming.monitoring import ApiHealth, PositiveRate, account_for_feed, live_health
+from holdfast.streaming.monitoring import (
+    ApiHealth,
+    PositiveRate,
+    ServiceAlerts,
+    account_for_feed,
+    live_health,
+)
 from holdfast.streaming.risk import ConfirmedChurn, CurrentRisk
 from holdfast.streaming.scoring import ReportScores, RequestAnswers
 
@@ -73,6 +79,14 @@ def follow_api_health(
     return job.catch_up(stream_table(spark, data_dir, "api_log"))
 
 
+def follow_service_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give notice of latency, error and volume alerts as they change, and list those that stand."""
+    job = ServiceAlerts(spark, output_dir or scratch_folder(spark, "alerts"))
+    return job.catch_up(stream_table(spark, data_dir, "api_log"))
+
+
 def follow_live_health(
     spark: SparkSession,
     data_dir: str,

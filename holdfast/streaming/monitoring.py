@@ -3,16 +3,23 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.labels import OK
 from holdfast.functions.periods import day_of, hour_number, second_number, start_of
+from holdfast.operators.alerting import status_changes, with_response
+from holdfast.operators.records import latest
 from holdfast.operators.service_health import (
     finish_health,
     merge_health,
     partial_health,
     request_events,
+    response_checks,
     summarize_health,
+    volume_checks,
 )
 from holdfast.streaming.base import TableStream
 
+_CHECK = ["metric", "hour_start"]
+
 
 class ApiHealth(TableStream):
     """Hourly volume, errors and latency of the service, with lines counted however late."""
@@ -34,6 +41,36 @@ class ApiHealth(TableStream):
         return hours.select(start_of("HOUR", "hour").alias("hour_start"), *hours.columns[1:])
 
 
+class ServiceAlerts(ApiHealth):
+    """Tells the people on call, once, whenever an hour's latency, errors or volume change level.
+
+    Late lines may raise an old hour's alert, escalate it or clear it, and each is a notice of its
+    own. A batch's notices are one folder below ``notices``, which a pager can pick up.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        super().__init__(spark, output_dir)
+        self._notices = self._sink("notices")
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        super().absorb(batch, batch_id)
+        parts = self._hours.read(range(batch_id + 1))
+        touched = self._hours.read(range(batch_id, batch_id + 1)).select("hour")
+        merged = merge_health(parts.join(touched, "hour", "left_semi"), "hour")
+        checks = response_checks(merged).unionByName(volume_checks(parts))
+        told = self._notices.read(range(batch_id)) if self._notices.is_started() else None
+        self._notices.write(with_response(status_changes(checks, told, _CHECK)), batch_id)
+
+    def notices(self) -> DataFrame:
+        """Every notice so far, with the ``value`` that caused it."""
+        return self._notices.read()
+
+    def read(self) -> DataFrame:
+        """The alerts that stand, with the playbook's response."""
+        standing = latest(self.notices(), _CHECK, ["revision"]).where(F.col("status") != OK)
+        return standing.drop("value", "previous_status", "revision")
+
+
 class PositiveRate(TableStream):
     """The daily share of positive predictions and the mean score, counted however late."""
 

@@ -13,7 +13,7 @@ from holdfast.plans import streams
 from holdfast.plans.scoring import published_model
 from holdfast.sources.sinks import BatchSink
 from holdfast.sources.tables import read_table, stream_table, table_path
-from holdfast.streaming.monitoring import ApiHealth, PositiveRate
+from holdfast.streaming.monitoring import ApiHealth, PositiveRate, ServiceAlerts
 from holdfast.streaming.risk import ConfirmedChurn, CurrentRisk
 from holdfast.streaming.scoring import ReportScores, RequestAnswers
 from tests.support import (
@@ -180,6 +180,51 @@ def test_late_lines_are_folded_into_their_hour(follow):
     ]
 
 
+def notices_of(job):
+    told = job.notices().withColumn("hour", F.hour("hour_start"))
+    return rows(told, "metric", "hour", "revision", "previous_status", "status", "recipients")
+
+
+def test_late_lines_raise_escalate_and_clear_alerts_with_one_notice_each(follow):
+    def started(hour, n_lines):
+        numbers = range(100 * hour, 100 * hour + n_lines)
+        return [log_line(number, hour, "request_started", None, None) for number in numbers]
+
+    # Hour 2 seems silent at first, and hour 4 has only just begun.
+    first = [*started(1, 10), *started(3, 10), *started(4, 1), log_line(1, 1, duration=900.0)]
+    late = [*started(2, 3), log_line(2, 1, status=500, duration=2500.0)]
+    job = follow(ServiceAlerts, "api_log", first, late, [*first, *started(2, 10)])
+    assert notices_of(job) == [
+        ("error_rate", 1, 1, "ok", "critical", None),
+        ("latency", 1, 1, "ok", "alert", None),
+        ("latency", 1, 2, "alert", "critical", ["ml", "infra"]),
+        ("volume", 2, 1, "ok", "critical", ["ml", "infra"]),
+        ("volume", 2, 2, "critical", "alert", None),
+        ("volume", 2, 3, "alert", "ok", None),
+    ]
+    assert rows(job.read(), "metric", "status", "deadline_days") == [
+        ("error_rate", "critical", None),
+        ("latency", "critical", 0),
+    ]
+
+
+@pytest.mark.parametrize("is_told", [True, False], ids=["after the notices", "before them"])
+def test_a_crash_neither_loses_nor_repeats_a_notice(follow, monkeypatch, is_told):
+    def crash_at_the_notices(sink, changes, batch_id, write=BatchSink.write):
+        if is_told or "revision" not in changes.columns:
+            write(sink, changes, batch_id)
+        if "revision" in changes.columns:
+            raise ConnectionError
+
+    slow = [log_line(1, 2, duration=2500.0)]
+    assert follow(ServiceAlerts, "api_log", [log_line(9, 1, "other")]).read().isEmpty()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(BatchSink, "write", crash_at_the_notices)
+        follow(ServiceAlerts, "api_log", slow)
+    job = follow(ServiceAlerts, "api_log", slow)
+    assert notices_of(job) == [("latency", 2, 1, "ok", "critical", ["ml", "infra"])]
+
+
 def test_cancellations_and_predictions_meet_whichever_comes_first(spark, tmp_path, deliver):
     deliveries = [
         ([cancellation(1, "a", "2025-03-31"), cancellation(2, "a", None)], []),
