@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from holdfast.llm import pfor
 from holdfast.llm.arrays import binary_array, offsets_of
-from holdfast.llm.frames import parts_for, text_bytes
+from holdfast.llm.frames import broadcast, parts_for, text_bytes
 from holdfast.llm.tokenizing import TextEncoder
-from holdfast.llm.words import text_slices
+from holdfast.llm.words import SMALL_SLICE_BYTES, text_slices
 from holdfast.sources import files
 
 _SEGMENTS = """
@@ -48,14 +48,16 @@ def write_tokens(
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
-        definition = spark.sparkContext.broadcast(file.read())
+        encoder = broadcast(spark, TextEncoder(file.read()))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, offset = TextEncoder(definition.value), 0
-        for batch in text_slices(batches):
-            ids, cuts = encoder.encode(batch["text"])
+        offset = 0
+        for batch in text_slices(batches, SMALL_SLICE_BYTES):
+            # Arrow keeps what it has freed, where neither NumPy nor the tokenizer can use it.
+            pa.default_memory_pool().release_unused()
+            ids, cuts = encoder.value.encode(batch["text"])
             ids = np.insert(ids, cuts[1:], end_id)
             yield pa.record_batch(
                 {

@@ -31,9 +31,13 @@ class TextEncoder:
     A plain byte-level tokenizer always splits before the white space that leads a word, and
     between a letter and a punctuation mark. Texts are cut there, and the ids of the pieces are
     remembered. Any other kind of tokenizer is given whole texts. Truncation and padding are off.
+
+    Every tokenizer that a process builds leaves megabytes behind, even after it is dropped. So
+    broadcast an encoder, which each worker then builds once for all its tasks.
     """
 
     def __init__(self, definition: str):
+        self._definition = definition
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -50,6 +54,9 @@ class TextEncoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._forget()
 
+    def __reduce__(self) -> tuple:
+        return type(self), (self._definition,)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the offsets at which they are cut."""
         texts = pc.fill_null(texts, "")

@@ -81,6 +81,22 @@ def test_files_hold_all_ids_in_order_of_id(spark, tmp_path, tokenizer_dir, ids_o
     assert read_token_range(spark, folder, 777, 30_000).tolist() == stream[777:30_000]
 
 
+def test_a_worker_builds_one_tokenizer_for_all_its_shards(
+    spark, tmp_path, tokenizer_dir, monkeypatch
+):
+    def recorded(self, definition, build=TextEncoder.__init__):
+        with open(tmp_path / "builds", "a") as log:
+            print(os.getpid(), file=log)
+        build(self, definition)
+
+    monkeypatch.setattr(TextEncoder, "__init__", recorded)
+    docs = documents(spark, [(n, prose(n, 20)) for n in range(60)])
+    write_tokens(docs, str(tmp_path / "ids"), str(tokenizer_dir / TOKENIZER_FILE), shard_bytes=150)
+    builders = (tmp_path / "builds").read_text().split()
+    assert len(list(tmp_path.glob("ids/shards/*.parquet"))) > 30
+    assert 1 < len(builders) == len(set(builders))
+
+
 def test_digests_are_read_from_the_files(spark, ids_of):
     found = export_tokens(documents(spark, [(2, "Hello world"), (1, None)])).collect()
     checksum = zlib.crc32(np.array(ids_of("Hello world"), "<u4"))
