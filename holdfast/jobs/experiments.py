@@ -201,7 +201,7 @@ def _fit_baselines(rows: DataFrame) -> dict[str, ChurnModel]:
 
 
 def _fit_plain(rows: DataFrame, output_dir: str, settings: NetworkSettings) -> ChurnModel:
-    prepared = encode(rows, baseline_pipeline(), in_split(TRAIN))
+    prepared = encode(rows, baseline_pipeline(sparse=True), in_split(TRAIN))
     learner = NetworkClassifier(settings, progress_dir=files.join(output_dir, "progress"))
     return ChurnModel(prepared.preprocessing, learner.fit(prepared.rows))
 

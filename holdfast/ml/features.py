@@ -264,9 +264,10 @@ class OnePassEncoder(Estimator):
     counts of the categories give the scale as well, and no indicators are built in order to fit.
     """
 
-    def __init__(self, spec: FeatureSpec) -> None:
+    def __init__(self, spec: FeatureSpec, sparse: bool = False) -> None:
         super().__init__()
         self.spec = spec
+        self.sparse = sparse
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         binary, texts, numeric = (self.spec.names(role) for role in (BINARY, CATEGORICAL, NUMERIC))
@@ -279,7 +280,9 @@ class OnePassEncoder(Estimator):
             .groupBy("column", "entry.category")
             .agg(F.count("*").alias("n"), _divisor("entry.number").alias("deviation"))
         )
-        encoder = CategoryEncoder(inputCols=texts, outputCol="_indicators", dropFirst=True)
+        encoder = CategoryEncoder(
+            inputCols=texts, outputCol="_indicators", dropFirst=True, sparse=self.sparse
+        )
         categories, ordered = concurrently(
             dataset.sparkSession,
             lambda: encoder.model_of(summary.where(F.isnotnull("category"))),
@@ -319,14 +322,18 @@ def production_pipeline(
     binary_encoder: Transformer | Estimator | None = None,
     category_encoder: Transformer | Estimator | None = None,
     scaler: Transformer | Estimator | None = None,
+    sparse: bool = False,
 ) -> Estimator:
     """The weighted network's inputs: binary codes, indicators less the first, and numbers.
 
     All entries are brought to unit variance without centring. Any of the three steps can be
-    replaced by a stage with the same column parameters; the columns are filled in here.
+    replaced by a stage with the same column parameters; the columns are filled in here. The usual
+    steps can also give ``sparse`` vectors, which do not grow with the vocabulary.
     """
     if binary_encoder is category_encoder is scaler is None:
-        return OnePassEncoder(spec)
+        return OnePassEncoder(spec, sparse)
+    if sparse:
+        raise ValueError("Replaced steps work on dense arrays, so they cannot give sparse vectors")
     encoders = {
         BINARY: binary_encoder or BinaryEncoder(),
         CATEGORICAL: category_encoder or CategoryEncoder(dropFirst=True),
@@ -347,7 +354,8 @@ def production_pipeline(
 def baseline_pipeline(spec: FeatureSpec = TELECOM, sparse: bool = False) -> Pipeline:
     """The baselines' inputs: standardized numbers, then an unscaled indicator for every value.
 
-    As ``sparse`` vectors, which the logistic learner takes, rows do not grow with the vocabulary.
+    As ``sparse`` vectors, which all learners but the trees take, rows do not grow with the
+    vocabulary.
     """
     standardized = [f"_standard_{name}" for name in spec.numeric]
     return Pipeline(

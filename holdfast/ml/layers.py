@@ -7,6 +7,8 @@ A network is a dict of tensors. Layer k, from 1, has ``linear{k}.weight`` (outpu
 
 import numpy as np
 
+from holdfast.ml.vectors import Matrix, as_dense
+
 Tensors = dict[str, np.ndarray]
 
 _NORM_EPSILON = 1e-5
@@ -32,24 +34,23 @@ def fold_normalization(tensors: Tensors) -> list[tuple[np.ndarray, np.ndarray]]:
     return layers
 
 
-def logits(layers: list[tuple[np.ndarray, np.ndarray]], features: np.ndarray) -> np.ndarray:
-    """The output of folded layers for each row.
+def logits(layers: list[tuple[np.ndarray, np.ndarray]], features: Matrix) -> np.ndarray:
+    """The output of folded layers for each dense or sparse row.
 
     Rows go through in blocks of one shape. These fit the processor's cache, and a row's result
     does not depend, even in the last bit, on the rows that came with it.
     """
-    result = np.empty(len(features))
-    block = np.zeros((_ROWS_PER_BLOCK, features.shape[1]), layers[0][0].dtype)
-    for start in range(0, len(features), _ROWS_PER_BLOCK):
-        rows = features[start : start + _ROWS_PER_BLOCK]
-        block[: len(rows)] = rows
-        x = block
+    n_rows = features.shape[0]
+    result = np.empty(n_rows)
+    for start in range(0, n_rows, _ROWS_PER_BLOCK):
+        rows = np.minimum(start + np.arange(_ROWS_PER_BLOCK), n_rows - 1)
+        x = features.take(rows, axis=0)
         for matrix, bias in layers[:-1]:
             x = x @ matrix
             x += bias
             np.maximum(x, 0, out=x)
         matrix, bias = layers[-1]
-        result[start : start + len(rows)] = (x[: len(rows)] * matrix.T).sum(axis=1) + bias
+        result[rows] = (as_dense(x) * matrix.T).sum(axis=1) + bias
     return result
 
 

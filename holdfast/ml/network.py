@@ -27,6 +27,7 @@ from holdfast.ml.layers import Tensors, depth, fold_normalization, logits
 from holdfast.ml.params import Stage, param
 from holdfast.ml.progress import EpochLosses, Progress
 from holdfast.ml.shards import Shard, Shards
+from holdfast.ml.vectors import matrix_of
 from holdfast.operators.splitting import TRAIN, VALIDATION
 from holdfast.sources import files
 
@@ -49,7 +50,8 @@ SMALL_NETWORK = NetworkSettings(
 class NetworkClassifier(Estimator):
     """Trains on the rows whose ``split`` is train and stops early by those of validation.
 
-    The fitted model has the weights of the best epoch. Other splits are not read.
+    The fitted model has the weights of the best epoch. Other splits are not read. Sparse features
+    give the same weights as dense ones, and stay sparse in the shuffle, the cache and in scoring.
 
     Args:
         settings: Architecture and hyperparameters.
@@ -172,11 +174,9 @@ class NetworkModel(Stage, Model):
         @F.arrow_udf("double")
         def network_logit(features: pa.Array) -> pa.Array:
             present = features.is_valid().to_numpy(zero_copy_only=False)
-            values = features.flatten().to_numpy(zero_copy_only=False)
-            if len(values) != width * present.sum():
-                raise ValueError(f"The network takes {width} inputs, but preprocessing gave others")
             outputs = np.full(len(features), np.nan)
-            outputs[present] = logits(layers, values.reshape(-1, width))
+            if present.any():
+                outputs[present] = logits(layers, matrix_of(features.drop_null(), width))
             return pa.array(outputs, from_pandas=True)
 
         with_logit = dataset.withColumn("logit", network_logit(FEATURES))
@@ -185,7 +185,8 @@ class NetworkModel(Stage, Model):
 
 def _census(shard: Shard) -> np.ndarray:
     """A shard's training rows, their positives, its validation rows and a checksum of it all."""
-    checksum = zlib.crc32(b"".join(array.tobytes() for array in shard[1:]))
+    arrays = [shard.features] if isinstance(shard.features, np.ndarray) else shard.features[1:]
+    checksum = zlib.crc32(b"".join(array.tobytes() for array in (*arrays, *shard[2:])))
     training = shard.labels[~shard.held_out]
     return np.array([len(training), np.count_nonzero(training), shard.held_out.sum(), checksum])
 

@@ -6,7 +6,7 @@ Unlike MLlib's vector type, it can be built and read by SQL expressions and pass
 import json
 from collections.abc import Sequence
 from itertools import accumulate
-from typing import NamedTuple, Self
+from typing import Literal, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +66,10 @@ def dot(rows: DataFrame, name: str, weights: Sequence[float]) -> Column:
 
 
 class SparseMatrix(NamedTuple):
-    """Sparse vectors inside a task. Row ``i`` has the entries ``cuts[i]:cuts[i + 1]``."""
+    """Sparse vectors inside a task. Row ``i`` has the entries ``cuts[i]:cuts[i + 1]``.
+
+    ``shape``, ``take`` and ``@`` work as they do for a NumPy matrix.
+    """
 
     width: int
     cuts: np.ndarray
@@ -81,10 +84,33 @@ class SparseMatrix(NamedTuple):
         entries = (each.flatten().to_numpy(zero_copy_only=False) for each in (indices, values))
         return cls(size[0].as_py(), cuts, *entries)
 
+    @property
+    def shape(self) -> tuple[int, int]:
+        """The numbers of rows and of columns."""
+        return len(self.cuts) - 1, self.width
+
+    def take(self, rows: np.ndarray, axis: Literal[0]) -> Self:
+        """The matrix of some rows."""
+        lengths = self.cuts[rows + 1] - self.cuts[rows]
+        cuts = np.concatenate([[0], np.cumsum(lengths)])
+        entries = np.repeat(self.cuts[rows] - cuts[:-1], lengths) + np.arange(cuts[-1])
+        return self._replace(cuts=cuts, columns=self.columns[entries], values=self.values[entries])
+
+    def __matmul__(self, matrix: np.ndarray) -> np.ndarray:
+        """Each row adds its own terms in order, at a cost that does not depend on the width."""
+        lengths = np.diff(self.cuts)
+        product = np.zeros((len(lengths), matrix.shape[1]), matrix.dtype)
+        for place in range(lengths.max(initial=0)):
+            entries = np.where(place < lengths, self.cuts[:-1] + place, 0)
+            factors = np.where(place < lengths, self.values[entries], 0).astype(matrix.dtype)
+            terms = matrix[self.columns[entries]]
+            terms *= factors[:, None]
+            product += terms
+        return product
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Each row's product with ``weights``."""
-        n_rows = len(self.cuts) - 1
-        return np.bincount(self._rows(), self.values * weights[self.columns], n_rows)
+        return np.bincount(self._rows(), self.values * weights[self.columns], self.shape[0])
 
     def column_sums(self, factors: np.ndarray, power: int = 1) -> np.ndarray:
         """The sum of all rows, each raised to a power and multiplied by its own factor."""
@@ -102,5 +128,30 @@ class SparseMatrix(NamedTuple):
         block[rows, places[self.columns[entries]]] = self.values[entries]
         return block[:, :-1]
 
+    def spread(self) -> np.ndarray:
+        """The matrix with its zeros."""
+        matrix = np.zeros(self.shape, self.values.dtype)
+        matrix[self._rows(), self.columns] = self.values
+        return matrix
+
     def _rows(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.cuts) - 1), np.diff(self.cuts))
+        return np.repeat(np.arange(self.shape[0]), np.diff(self.cuts))
+
+
+Matrix = np.ndarray | SparseMatrix
+
+
+def matrix_of(vectors: pa.Array, width: int) -> Matrix:
+    """One or more dense or sparse vectors as a matrix. Null entries become NaN."""
+    sparse = pa.types.is_struct(vectors.type)
+    sizes = vectors.field("size") if sparse else vectors.value_lengths()
+    if sizes.unique().to_pylist() != [width]:
+        raise ValueError(f"The model takes {width} inputs, but preprocessing gave others")
+    if sparse:
+        return SparseMatrix.of(vectors)
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
+def as_dense(matrix: Matrix) -> np.ndarray:
+    """A few rows with their zeros."""
+    return matrix if isinstance(matrix, np.ndarray) else matrix.spread()
