@@ -50,8 +50,12 @@ class Lexicon(NamedTuple):
         return cls(head["word"].combine_chunks(), head["count"].to_numpy(), head[label].to_numpy())
 
     def ranks(self, words: pa.Array) -> np.ndarray:
-        """Each word's rank, or -1 in the tail."""
-        return pc.fill_null(pc.index_in(words, self.words), -1).to_numpy()
+        """The rank of each of some distinct words, or -1 in the tail."""
+        # Arrow hashes the second argument anew in every call, and a batch has the fewer words.
+        places = pc.fill_null(pc.index_in(self.words, words), -1).to_numpy()
+        ranks = np.full(len(words), -1)
+        ranks[places[places >= 0]] = np.flatnonzero(places >= 0)
+        return ranks
 
 
 class ClassModel(NamedTuple):
