@@ -8,24 +8,34 @@ MLlib's own stages would give other numbers: its scaler divides by the sample de
 constant columns, and its one-hot encoder drops the last category, not the first.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import ClassVar, Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol, HasOutputCols
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from holdfast.ml.params import Stage, TableStage, param
-from holdfast.ml.vectors import as_array, concat_sparse, is_sparse, number_list, sparse_vector
+from holdfast.ml.vectors import (
+    concat_dense,
+    concat_sparse,
+    constant,
+    is_sparse,
+    number_list,
+    sparse_vector,
+)
 from holdfast.operators.encoding import binary_codes
 from holdfast.operators.joins import broadcast_if_small
 from holdfast.operators.ordering import rank_within
-from holdfast.runtime import checkpoint, concurrently
+from holdfast.runtime import checkpoint, concurrently, small_frame
 from holdfast.spec import BINARY, CATEGORICAL, NUMERIC, TELECOM, FeatureSpec
 
 FEATURES = "features"
@@ -58,19 +68,13 @@ class CategoryEncoder(Stage, Estimator, HasInputCols, HasOutputCol):
     defaults: ClassVar = {"dropFirst": False, "sparse": False}
 
     def _fit(self, dataset: DataFrame) -> "CategoryModel":
-        entries = F.posexplode(_texts(self.getInputCols())).alias("column", "category")
+        entries = category_entries(self.getInputCols())
         return self.model_of(checkpoint(dataset.select(entries).dropna().distinct()))
 
     def model_of(self, seen: DataFrame) -> "CategoryModel":
         """The model for a stored table that has each ``category`` of each numbered ``column``."""
         columns = self.getInputCols()
-        sizes = dict(seen.groupBy("column").count().collect())
-        if max(sizes.values(), default=0) <= _CATEGORIES_PER_TASK:
-            in_order = Window.partitionBy("column").orderBy("category")
-            ranked = seen.withColumn("rank", F.row_number().over(in_order))
-        else:
-            ranked = rank_within(seen, ["column"], ["category"])
-        position = (F.col("rank") - 1).cast("int").alias("position")
+        table, sizes = _with_positions(seen.select("column", "category"))
         model = CategoryModel(
             inputCols=columns,
             outputCol=self.getOutputCol(),
@@ -78,10 +82,50 @@ class CategoryEncoder(Stage, Estimator, HasInputCols, HasOutputCol):
             sparse=self.getOrDefault(self.sparse),
             sizes=[sizes.get(number, 0) for number in range(len(columns))],
         )
-        return model.with_table(ranked.select("column", "category", position))
+        return model.with_table(table)
+
 
+class CategoryLookup(TableStage, Model, HasInputCols, HasOutputCol):
+    """A fitted stage whose table has a ``column`` number, a ``category`` and one value for it."""
 
-class CategoryModel(TableStage, Model, HasInputCols, HasOutputCol):
+    def with_table(self, table: DataFrame) -> Self:
+        value = table.schema[2]
+        if (short := _if_short(table)) is not None:
+            # Searching a short list costs less than even planning a join.
+            lists = [{} for _ in self.getInputCols()]
+            for row in short.to_pylist():
+                lists[row["column"]][row["category"]] = row[value.name]
+            self._lookup = [
+                (
+                    F.lit(list(values)).cast("array<string>"),
+                    constant([None, *values.values()], ArrayType(value.dataType)),
+                )
+                for values in lists
+            ]
+        else:
+            # All columns join this same table, so that it is broadcast at most once.
+            values = F.map_from_entries(F.collect_list(F.struct("column", value.name)))
+            lookup = table.groupBy("category").agg(values.alias("values"))
+            self._lookup = broadcast_if_small(lookup) or lookup
+        return super().with_table(table)
+
+    def look_up(self, dataset: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Add for each column, under these names, its category's value; null if it has none."""
+        texts = [F.col(column).cast("string") for column in self.getInputCols()]
+        if isinstance(self._lookup, list):
+            found = [
+                F.get(values, F.array_position(categories, text).cast("int"))
+                for (categories, values), text in zip(self._lookup, texts, strict=True)
+            ]
+            return dataset.withColumns(dict(zip(names, found, strict=True)))
+        keys = [f"{name}_category" for name in names]
+        for text, key, name in zip(texts, keys, names, strict=True):
+            dataset = dataset.join(self._lookup.toDF(key, name), text == F.col(key), "left")
+        own_values = {name: F.col(name)[number] for number, name in enumerate(names)}
+        return dataset.withColumns(own_values).drop(*keys)
+
+
+class CategoryModel(CategoryLookup):
     """Turns text columns into indicators, dense or sparse. Null and unseen values set none.
 
     Its table has the ``position`` of every ``category`` of every numbered ``column``.
@@ -103,35 +147,6 @@ class CategoryModel(TableStage, Model, HasInputCols, HasOutputCol):
         rows = sorted(named.select("column", "position", "category").collect())
         return [(self.getInputCols()[column], category) for column, _, category in rows]
 
-    def with_positions(self, dataset: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Add for each column, under these names, which of its indicators is set; else null."""
-        texts = [F.col(column).cast("string") for column in self.getInputCols()]
-        keys = [f"{name}_category" for name in names]
-        if isinstance(self._lookup, list):
-            found = [F.array_position(*pair) - 1 for pair in zip(self._lookup, texts, strict=True)]
-        else:
-            for text, key, name in zip(texts, keys, names, strict=True):
-                dataset = dataset.join(self._lookup.toDF(key, name), text == F.col(key), "left")
-            found = [F.col(name)[number] for number, name in enumerate(names)]
-        shifted = [(position - self._skipped()).cast("int") for position in found]
-        positions = [F.when(position >= 0, position) for position in shifted]
-        return dataset.withColumns(dict(zip(names, positions, strict=True))).drop(*keys)
-
-    def with_table(self, table: DataFrame) -> Self:
-        head = table.limit(_LISTED_CATEGORIES + 1).toArrow()
-        if head.num_rows <= _LISTED_CATEGORIES and head.nbytes <= _LISTED_BYTES:
-            # Searching a short list costs less than even planning a join.
-            lists = [[] for _ in self.getInputCols()]
-            for row in head.sort_by("position").to_pylist():
-                lists[row["column"]].append(row["category"])
-            self._lookup = [F.lit(categories).cast("array<string>") for categories in lists]
-        else:
-            # All columns join this same table, so that it is broadcast at most once.
-            positions = F.map_from_entries(F.collect_list(F.struct("column", "position")))
-            lookup = table.groupBy("category").agg(positions.alias("positions"))
-            self._lookup = broadcast_if_small(lookup) or lookup
-        return super().with_table(table)
-
     def _skipped(self) -> int:
         return int(self.getOrDefault(self.dropFirst))
 
@@ -139,20 +154,25 @@ class CategoryModel(TableStage, Model, HasInputCols, HasOutputCol):
         names = [f"_position_{number}" for number in range(len(self.getInputCols()))]
         widths, heights = self.widths(), self.getOrDefault(self.heights)
         *firsts, size = accumulate(widths, initial=0)
-        indices = [F.col(name) + first for name, first in zip(names, firsts, strict=True)]
-
-        def height(index: Column) -> Column:
-            return F.get(number_list(heights), index) if heights else F.lit(1.0)
-
+        skipped, positions = self._skipped(), list(map(F.col, names))
         if self.getOrDefault(self.sparse):
-            listed = F.array(*[F.coalesce(index, F.lit(-1)) for index in indices])
-            used = F.array_remove(listed.cast("array<int>"), -1)
-            vector = sparse_vector(F.lit(size), used, F.transform(used, height))
+            indices = [
+                F.when(position >= skipped, position + (first - skipped)).otherwise(-1)
+                for position, first in zip(positions, firsts, strict=True)
+            ]
+            used = F.array_remove(F.array(*indices).cast("array<int>"), -1)
+            if heights:
+                values = F.transform(used, lambda index: F.get(number_list(heights), index))
+            else:
+                values = F.array_repeat(F.lit(1.0), F.array_size(used))
+            vector = sparse_vector(F.lit(size), used, values)
         else:
-            pieces = map(_one_hot, map(F.col, names), widths, map(height, indices))
+            pieces = [
+                _one_hot(position, skipped, width, heights[first : first + width])
+                for position, first, width in zip(positions, firsts, widths, strict=True)
+            ]
             vector = F.concat(_doubles([]), *pieces)
-        placed = self.with_positions(dataset, names)
-        return placed.withColumn(self.getOutputCol(), vector).drop(*names)
+        return self.look_up(dataset, names).withColumn(self.getOutputCol(), vector).drop(*names)
 
 
 class ColumnScaler(Stage, Estimator, HasInputCols, HasOutputCols):
@@ -235,11 +255,8 @@ class ArrayAssembler(Stage, Transformer, HasInputCols, HasOutputCol):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         names = self.getInputCols()
-        if any(is_sparse(dataset, name) for name in names):
-            joined = concat_sparse(dataset, names)
-        else:
-            joined = F.concat(*[as_array(dataset, name) for name in names])
-        return dataset.withColumn(self.getOutputCol(), joined)
+        concat = concat_sparse if any(is_sparse(dataset, name) for name in names) else concat_dense
+        return dataset.withColumn(self.getOutputCol(), concat(dataset, names))
 
 
 class InputTable(Stage, Transformer):
@@ -283,10 +300,11 @@ class OnePassEncoder(Estimator):
         encoder = CategoryEncoder(
             inputCols=texts, outputCol="_indicators", dropFirst=True, sparse=self.sparse
         )
+        in_order = summary.orderBy("column", F.asc_nulls_last("category")).drop("category")
         categories, ordered = concurrently(
             dataset.sparkSession,
             lambda: encoder.model_of(summary.where(F.isnotnull("category"))),
-            summary.orderBy("column", F.asc_nulls_last("category")).drop("category").toArrow,
+            lambda: _if_short(summary) or in_order.toArrow(),
         )
         if not ordered.num_rows:
             raise ValueError("There are no rows to fit the scaler on")
@@ -354,8 +372,7 @@ def production_pipeline(
 def baseline_pipeline(spec: FeatureSpec = TELECOM, sparse: bool = False) -> Pipeline:
     """The baselines' inputs: standardized numbers, then an unscaled indicator for every value.
 
-    As ``sparse`` vectors, which all learners but the trees take, rows do not grow with the
-    vocabulary.
+    As ``sparse`` vectors, rows do not grow with the vocabulary. For trees, ``rates`` does that.
     """
     standardized = [f"_standard_{name}" for name in spec.numeric]
     return Pipeline(
@@ -372,11 +389,49 @@ def configured(stage: Transformer | Estimator, **values: object) -> Transformer
     return stage.copy({stage.getParam(name): value for name, value in values.items()})
 
 
-def _one_hot(position: Column, width: int, height: Column) -> Column:
+def category_entries(columns: Sequence[str]) -> Column:
+    """Explodes a row into the ``category`` of each numbered ``column``."""
+    return F.posexplode(_texts(columns)).alias("column", "category")
+
+
+def _if_short(table: DataFrame) -> pa.Table | None:
+    """A table of categories in order, with nulls last, if it is short enough to be listed."""
+    head = table.limit(_LISTED_CATEGORIES + 1).toArrow()
+    if head.num_rows > _LISTED_CATEGORIES or head.nbytes > _LISTED_BYTES:
+        return None
+    return head.sort_by([("column", "ascending"), ("category", "ascending")])
+
+
+def _with_positions(seen: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """Each category with its ``position`` in its column, and how many each column has."""
+    if (short := _if_short(seen)) is not None:
+        columns, categories = short.to_pydict().values()
+        sizes = Counter(columns)
+        positions = [position for size in sizes.values() for position in range(size)]
+        rows = zip(columns, categories, positions, strict=True)
+        schema = "column int, category string, position int"
+        return small_frame(seen.sparkSession, rows, schema).coalesce(1), sizes
+    sizes = dict(seen.groupBy("column").count().collect())
+    if max(sizes.values(), default=0) <= _CATEGORIES_PER_TASK:
+        in_order = Window.partitionBy("column").orderBy("category")
+        ranked = seen.withColumn("rank", F.row_number().over(in_order))
+    else:
+        ranked = rank_within(seen, ["column"], ["category"])
+    position = (F.col("rank") - 1).cast("int").alias("position")
+    return ranked.select("column", "category", position), sizes
+
+
+def _one_hot(position: Column, skipped: int, width: int, heights: Sequence[float]) -> Column:
+    """The indicators of one column: all zeros for null and for the first ``skipped`` positions."""
     if width <= _SPELLED_OUT_WIDTH:
-        return _doubles([F.when(position == at, height).otherwise(0.0) for at in range(width)])
-    before = F.coalesce(position, F.lit(width))
-    lengths = before, position.isNotNull().cast("int"), width - 1 - before
+        # Picking a ready-made row keeps the generated code short enough to be compiled as a whole.
+        zeros = [0.0] * width
+        choices = [*[zeros] * skipped, *np.diag(heights or [1.0] * width).tolist(), zeros]
+        choice = F.coalesce(position, F.lit(len(choices) - 1))
+        return F.get(constant(choices, "array<array<double>>"), choice)
+    place = F.coalesce(position - skipped, F.lit(-1))
+    lengths = place, (place >= 0).cast("int"), width - 1 - place
+    height = F.get(number_list(heights), place) if heights else F.lit(1.0)
     return F.concat(*map(F.array_repeat, (F.lit(0.0), height, F.lit(0.0)), lengths))
 
 

@@ -4,20 +4,26 @@ Unlike MLlib's vector type, it can be built and read by SQL expressions and pass
 """
 
 import json
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Iterable, Sequence
+from functools import partial
+from itertools import groupby
 from typing import Literal, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+
+def constant(numbers: list, data_type: DataType | str) -> Column:
+    """A list of numbers, or of lists, as a single constant that is as quick to plan at any size."""
+    return F.from_json(F.lit(json.dumps(numbers)), data_type)
 
 
 def number_list(numbers: Sequence[float]) -> Column:
-    """An array of doubles as a single constant, which is as quick to plan at any length."""
-    return F.from_json(F.lit(json.dumps(list(map(float, numbers)))), "array<double>")
+    """An array of doubles as a ``constant``."""
+    return constant(list(map(float, numbers)), "array<double>")
 
 
 def sparse_vector(size: Column, indices: Column, values: Column) -> Column:
@@ -30,28 +36,36 @@ def is_sparse(rows: DataFrame, name: str) -> bool:
     return isinstance(rows.schema[name].dataType, StructType)
 
 
-def as_array(rows: DataFrame, name: str) -> Column:
-    """A column of numbers, or of arrays of numbers, as arrays of doubles."""
-    is_array = isinstance(rows.schema[name].dataType, ArrayType)
-    return (F.col(name) if is_array else F.array(name)).cast("array<double>")
+def concat_dense(rows: DataFrame, names: Iterable[str]) -> Column:
+    """Columns of numbers and of arrays of numbers, strung together into one array of doubles."""
+    pieces = []
+    for is_array, run in groupby(names, lambda n: isinstance(rows.schema[n].dataType, ArrayType)):
+        if is_array:
+            pieces += [F.col(name).cast("array<double>") for name in run]
+        else:
+            pieces.append(F.array(*[F.col(name).cast("double") for name in run]))
+    return pieces[0] if len(pieces) == 1 else F.concat(*pieces)
 
 
 def concat_sparse(rows: DataFrame, names: Sequence[str]) -> Column:
     """Columns of numbers, arrays and sparse vectors, strung together into one sparse vector."""
-
-    def parts(name: str) -> tuple[Column, Column | None, Column]:
-        if is_sparse(rows, name):
-            return F.col(name)["size"], F.col(name)["indices"], F.col(name)["values"]
-        return F.array_size(as_array(rows, name)), None, as_array(rows, name)
-
-    def placed(first: Column, size: Column, indices: Column | None) -> Column:
-        if indices is None:
-            return F.slice(F.sequence(first, first + size), 1, size)
-        return F.transform(indices, lambda index: index + first)
-
-    sizes, indices, values = zip(*map(parts, names), strict=True)
-    *firsts, size = accumulate(sizes, initial=F.lit(0))
-    return sparse_vector(size, F.concat(*map(placed, firsts, sizes, indices)), F.concat(*values))
+    size, indices, values = F.lit(0), [], []
+    for are_sparse, run in groupby(names, partial(is_sparse, rows)):
+        if are_sparse:
+            for vector in map(F.col, run):
+                indices.append(_shifted(vector["indices"], size))
+                values.append(vector["values"])
+                size += vector["size"]
+        else:
+            values.append(concat_dense(rows, run))
+            width = F.array_size(values[-1])
+            indices.append(F.slice(F.sequence(size, size + width), 1, width))
+            size += width
+    return sparse_vector(size, F.concat(*indices), F.concat(*values))
+
+
+def _shifted(indices: Column, offset: Column) -> Column:
+    return F.transform(indices, lambda index: index + offset)
 
 
 def dot(rows: DataFrame, name: str, weights: Sequence[float]) -> Column:

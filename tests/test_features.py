@@ -65,6 +65,16 @@ def test_given_values_replace_the_usual_ones_and_true_wins(spark):
     assert rows(numbers, "word", "id") == [("SIM", 0), ("talvez", 1), ("yes", 1)]
 
 
+@pytest.mark.parametrize("true_values", [["Yes", "male"], ["ok"], ["it's"], ["certainly", "yes"]])
+def test_words_match_exactly_the_texts_that_lower_case_to_them(spark, true_values):
+    texts = ["yEs", "ye\u017f", "MALE", "males", "OK", "o\u212a", "IT'S", "CERTAINLY", "yes ", ""]
+    frame = small_frame(spark, enumerate(texts), "id int, `the word` string")
+    (code,) = encoding.binary_codes(frame, ["the word"], true_values=true_values).values()
+    words = [word.lower() for word in true_values]
+    expected = [(number,) for number, text in enumerate(texts) if text.lower() in words]
+    assert rows(frame.where(code == 1), "id") == expected
+
+
 def test_strict_binary_encoding_names_the_value(spark):
     frame = small_frame(spark, [("perhaps",)], "partner string")
     with pytest.raises(PySparkException, match="partner: 'perhaps' is not a binary value"):
