@@ -11,12 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.labels import DEFAULT_THRESHOLD, flag
-from holdfast.jobs.datasets import Prepared, encode, in_split, labelled_rows, production_splits
-from holdfast.jobs.processed_table import ProcessedTable, as_integers
+from holdfast.jobs.datasets import (
+    Prepared,
+    encode,
+    encode_for_trees,
+    in_split,
+    labelled_rows,
+    production_splits,
+)
+from holdfast.jobs.processed_table import ProcessedTable, as_integer_vectors
 from holdfast.jobs.training import network_run
 from holdfast.ml.baselines import LogisticClassifier, MajorityClassifier
 from holdfast.ml.descent import NetworkSettings
-from holdfast.ml.features import FEATURES, ArrayAssembler, baseline_pipeline
+from holdfast.ml.features import FEATURES, baseline_pipeline
 from holdfast.ml.model import ChurnModel, ModelStore
 from holdfast.ml.network import PLAIN_NETWORK, SMALL_NETWORK, WEIGHTED_NETWORK, NetworkClassifier
 from holdfast.ml.shards import in_shards
@@ -45,6 +52,7 @@ PLAIN = "plain_network"
 WEIGHTED = "weighted_network"
 
 _KEY = TELECOM.row_key
+_ENCODED = (_KEY, "split", "label", FEATURES)
 
 
 def compare_baselines(extract: DataFrame, output_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -135,11 +143,9 @@ def judge_small_network(
     processed: ProcessedTable, settings: NetworkSettings = SMALL_NETWORK
 ) -> DataFrame:
     """Train one hidden layer on a processed table's integer features; report the test error."""
-    assembler = ArrayAssembler(inputCols=["indicators", *TELECOM.numeric], outputCol=FEATURES)
-    complete = with_label(as_integers(processed).dropna(subset=TELECOM.numeric))
+    labelled = with_label(as_integer_vectors(processed))
     # Every pass over the export would parse its CSV again.
-    rows = checkpoint(complete.select(_KEY, "label", *assembler.getInputCols()))
-    rows = assembler.transform(_three_way_split(rows, settings))
+    rows = _three_way_split(checkpoint(labelled.select(_KEY, "label", FEATURES)), settings)
     network = NetworkClassifier(settings).fit(rows)
     test_label = F.when(in_split(TEST), F.col("label"))
     test_features = F.when(in_split(TEST), F.col(FEATURES))
@@ -154,21 +160,21 @@ def judge_small_network(
 def score_with_trees(extract: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Fit the three tree models on four fifths of the extract, and score every row with each."""
     rows = stratified_split(labelled_rows(extract), _KEY, validation=0, seed=settings.seed)
-    encoded = _encoded_once(encode(rows, baseline_pipeline(), in_split(TRAIN)))
-    classifiers = _fit_each(tree_classifiers(settings), encoded.where(in_split(TRAIN)))
-    return _score_with_each(classifiers, encoded).withColumn("prediction", flag(F.col("score")))
+    return _tree_scores(rows, F.lit(True), settings).withColumn("prediction", flag(F.col("score")))
 
 
 def compare_families(extract: DataFrame, settings: NetworkSettings = WEIGHTED_NETWORK) -> DataFrame:
     """Judge and price the production network, logistic regression and the three tree models."""
-    encoded = _encoded_once(production_splits(extract, seed=settings.seed))
-    others = {LOGISTIC: LogisticClassifier(), **tree_classifiers(TreeSettings(seed=settings.seed))}
-    network, classifiers = concurrently(
+    prepared = production_splits(extract, seed=settings.seed, sparse=True)
+    encoded, trees = _encoded_once(prepared), TreeSettings(seed=settings.seed)
+    network, logistic, by_trees = concurrently(
         extract.sparkSession,
         lambda: NetworkClassifier(settings).fit(encoded),
-        lambda: _fit_each(others, encoded.where(in_split(TRAIN))),
+        lambda: LogisticClassifier().fit(encoded.where(in_split(TRAIN))),
+        lambda: _tree_scores(prepared.rows.drop(FEATURES), in_split(TEST), trees),
     )
-    scored = _score_with_each({WEIGHTED: network, **classifiers}, encoded.where(in_split(TEST)))
+    tested = encoded.where(in_split(TEST))
+    scored = _score_with_each({WEIGHTED: network, LOGISTIC: logistic}, tested).unionByName(by_trees)
     comparison = _comparison(scored.withColumn("predicted", flag(F.col("score"))))
     return with_costs(comparison).select(*comparison.columns, "cost")
 
@@ -184,7 +190,7 @@ def _three_way_split(rows: DataFrame, settings: NetworkSettings) -> DataFrame:
 
 def _encoded_once(prepared: Prepared) -> DataFrame:
     """The encoded rows, stored in a repeatable layout for several learners to share."""
-    rows = prepared.rows.select(_KEY, "split", "label", FEATURES)
+    rows = prepared.rows.select(*_ENCODED)
     return checkpoint(in_shards(rows, _KEY, shard_count(rows.count())).drop("shard"))
 
 
@@ -193,6 +199,14 @@ def _fit_each(learners: Mapping[str, Estimator], rows: DataFrame) -> dict[str, T
     return dict(zip(learners, concurrently(rows.sparkSession, *fits), strict=True))
 
 
+def _tree_scores(rows: DataFrame, is_scored: Column, settings: TreeSettings) -> DataFrame:
+    """Fit the tree models on the training split, and score some of the rows with each."""
+    prepared = encode_for_trees(rows.where(in_split(TRAIN)))
+    classifiers = _fit_each(tree_classifiers(settings), _encoded_once(prepared))
+    encoded = prepared.preprocessing.transform(rows.where(is_scored))
+    return _score_with_each(classifiers, encoded.select(*_ENCODED))
+
+
 def _fit_baselines(rows: DataFrame) -> dict[str, ChurnModel]:
     prepared = encode(rows, baseline_pipeline(sparse=True), ~in_split(TEST))
     learners = {MAJORITY: MajorityClassifier(), LOGISTIC: LogisticClassifier()}

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.ml.features import CategoryEncoder, ColumnScaler
+from holdfast.ml.features import FEATURES, ArrayAssembler, CategoryEncoder, ColumnScaler
+from holdfast.ml.vectors import sparse_vector
 from holdfast.operators.cleaning import (
     booleans_to_integers,
     columns_of_type,
@@ -102,6 +103,15 @@ def as_integers(processed: ProcessedTable, spec: FeatureSpec = TELECOM) -> DataF
     return truncate_floats(processed.rows.withColumn("indicators", flags), spec.numeric)
 
 
+def as_integer_vectors(processed: ProcessedTable, spec: FeatureSpec = TELECOM) -> DataFrame:
+    """The rows without null numbers, with what ``as_integers`` gives as sparse ``features``."""
+    ones = F.array_repeat(F.lit(1.0), F.array_size("indicators"))
+    indicators = sparse_vector(F.lit(len(processed.names)), F.col("indicators"), ones)
+    rows = truncate_floats(processed.rows.withColumn("indicators", indicators), spec.numeric)
+    assembler = ArrayAssembler(inputCols=["indicators", *spec.numeric], outputCol=FEATURES)
+    return assembler.transform(rows.dropna(subset=spec.numeric))
+
+
 def _distinct_ignoring_case(names: Iterable[str], taken: Iterable[str]) -> list[str]:
     """Number the names that Spark, like most readers of the file, would mistake for another."""
     used, distinct = {name.casefold() for name in taken}, []

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.ml.features import FEATURES, configured
 from holdfast.ml.params import Stage
+from holdfast.ml.vectors import is_sparse
 from holdfast.operators.splitting import DEFAULT_SEED
 
 _VECTOR = "_vector"
@@ -27,6 +28,8 @@ class TreeClassifier(Estimator):
         self.learner = learner
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
+        if is_sparse(dataset, FEATURES):
+            raise ValueError("Trees would spread out sparse features; encode the text as rates")
         label = F.col("label").alias("label", metadata=_TWO_CLASSES)
         vectors = ToVector().transform(dataset).select(_VECTOR, label)
         model = configured(self.learner, featuresCol=_VECTOR).fit(vectors)

@@ -8,6 +8,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from holdfast.jobs.datasets import production_splits
+from holdfast.jobs.processed_table import as_integer_vectors, as_integers, process_table
 from holdfast.ml import layers
 from holdfast.ml.descent import NetworkSettings, TrainingState
 from holdfast.ml.features import ArrayScaler, production_pipeline
@@ -16,7 +17,7 @@ from holdfast.ml.network import NetworkClassifier, NetworkModel
 from holdfast.ml.vectors import SparseMatrix
 from holdfast.runtime import small_frame
 from holdfast.sources.tables import read_table
-from holdfast.spec import FeatureSpec
+from holdfast.spec import TELECOM, FeatureSpec
 from tests.support import assert_same_rows, rows
 
 TINY = NetworkSettings(hidden=(8, 4), learning_rate=0.03, max_epochs=3, n_shards=2)
@@ -94,6 +95,17 @@ def test_missing_sparse_features_get_no_score_and_another_width_is_refused(spark
         scores((4, [3], [1.0]))
 
 
+def test_integer_vectors_hold_the_entries_of_the_integer_table(spark, small_data):
+    processed = process_table(read_table(spark, small_data, "subscribers"))
+    integers = rows(as_integers(processed), "line_no", "indicators", *TELECOM.numeric)
+    expected = {line: [*flags, *numbers] for line, flags, *numbers in integers}
+    found, vectors = {}, as_integer_vectors(processed).select("line_no", "features.*")
+    for line, size, indices, values in rows(vectors):
+        assert len(indices) <= len(TELECOM.features)
+        found[line] = np.bincount(indices, values, size).tolist()
+    assert found == {line: entries for line, entries in expected.items() if None not in entries}
+
+
 def test_replaced_steps_cannot_give_sparse_vectors():
     with pytest.raises(ValueError, match="dense arrays"):
         production_pipeline(scaler=ArrayScaler(), sparse=True)
