@@ -112,13 +112,8 @@ def answer_requests(
     """
     records = _with_values(_with_members(_parse_bodies(requests, keep), spec), spec)
     request = ["request_id", *keep, "kind"]
-    faults = F.array_compact("faults")
-    checked = (
-        records.select(*request, "pos", *spec.names(), _faults(spec).alias("faults"))
-        .withColumns({"is_faulty": F.array_size(faults) > 0, "fault": F.get(faults, 0)})
-        .drop("faults")
-    )
-    is_record, is_faulty = F.isnotnull("pos"), F.col("is_faulty")
+    checked = records.select(*request, "pos", *spec.names(), _first_fault(spec).alias("fault"))
+    is_record, is_faulty = F.isnotnull("pos"), F.isnotnull("fault")
     label = yes_no(flag(F.col("score"), threshold)).alias("label")
     answers = (
         score(checked, ~is_faulty)
@@ -225,6 +220,13 @@ def _faults(spec: FeatureSpec) -> Column:
     return F.when(F.col("is_object"), faults).otherwise(F.array(_not_object_fault()))
 
 
+def _first_fault(spec: FeatureSpec) -> Column:
+    """The first of a record's ``_faults``, found without listing the others; else null."""
+    extra = F.get(_extra_names(spec), 0)
+    fault = F.coalesce(*map(_feature_fault, spec), F.when(extra.isNotNull(), _extra_fault(extra)))
+    return F.when(F.col("is_object"), fault).otherwise(_not_object_fault())
+
+
 def _extra_fault(name: Column) -> Column:
     return _fault(json_values.as_string(name), "extra", EXTRA_MESSAGE)
 
