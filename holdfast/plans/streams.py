@@ -4,14 +4,17 @@ Each call works in what has arrived since the last call with the same ``output_d
 returns the result so far. To keep a stream running instead, start its job from ``streaming``.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.labels import DEFAULT_THRESHOLD
 from holdfast.plans.scoring import published_model
-from holdfast.runtime import scratch_folder
+from holdfast.runtime import scratch_folder, small_frame
 from holdfast.sources import files
 from holdfast.sources.tables import read_table, stream_table
 from holdfast.streaming.monitoring import (
+    DEFAULT_GRACE,
     ApiHealth,
     PositiveRate,
     ServiceAlerts,
@@ -80,10 +83,23 @@ def follow_api_health(
 
 
 def follow_service_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: str | None = None,
+    grace: str = DEFAULT_GRACE,
 ) -> DataFrame:
-    """Give notice of latency, error and volume alerts as they change, and list those that stand."""
-    job = ServiceAlerts(spark, output_dir or scratch_folder(spark, "alerts"))
+    """Give notice of latency, error and volume alerts as they change, and list those that stand.
+
+    Given the UTC time ``now``, such as ``2026-04-01T09:30``, it also judges the hours that ended at
+    least ``grace`` ago although the log has not reached them, and so reports a log that stopped.
+    """
+    folder = output_dir or scratch_folder(spark, "alerts")
+    path, schema = files.join(folder, "clock"), "now timestamp_ntz"
+    if now or not files.exists(spark, path):
+        ticks = [(datetime.fromisoformat(now),)] if now else []
+        small_frame(spark, ticks, schema).write.parquet(path, mode="append")
+    job = ServiceAlerts(spark, folder, spark.readStream.schema(schema).parquet(path), grace)
     return job.catch_up(stream_table(spark, data_dir, "api_log"))
 
 

@@ -18,6 +18,8 @@ from holdfast.operators.service_health import (
 )
 from holdfast.streaming.base import TableStream
 
+DEFAULT_GRACE = "15 minutes"
+
 _CHECK = ["metric", "hour_start"]
 
 
@@ -46,11 +48,40 @@ class ServiceAlerts(ApiHealth):
 
     Late lines may raise an old hour's alert, escalate it or clear it, and each is a notice of its
     own. A batch's notices are one folder below ``notices``, which a pager can pick up.
+
+    An hour's volume is judged once the log has a later hour. A log that has stopped never will, so
+    only a ``clock`` can report that outage.
+
+    Args:
+        spark: The session.
+        output_dir: The folder for the tables and the checkpoint.
+        clock: A stream of the UTC time as ``now``, such as ``wall_clock``. Either all runs with one
+            folder have it, or none.
+        grace: How long after an hour's end the clock waits for that hour's lines.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+    # A tick of the clock has no line id, so one tick an hour gets through.
+    identity = ("line_id", "hour")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        clock: DataFrame | None = None,
+        grace: str = DEFAULT_GRACE,
+    ) -> None:
         super().__init__(spark, output_dir)
         self._notices = self._sink("notices")
+        self._clock = clock
+        self._grace = grace
+
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        events = super().narrow(stream)
+        if self._clock is None:
+            return events
+        reached = hour_number(F.col("now") - F.expr(f"interval {self._grace}"))
+        ticks = self._clock.select(reached.alias("hour"))
+        return events.unionByName(ticks, allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         super().absorb(batch, batch_id)
@@ -103,6 +134,12 @@ class PositiveRate(TableStream):
         )
 
 
+def wall_clock(spark: SparkSession) -> DataFrame:
+    """A stream of the UTC time as ``now``, for ``ServiceAlerts`` that are kept running."""
+    ticks = spark.readStream.format("rate").load()
+    return ticks.select(start_of("SECOND", F.unix_seconds("timestamp")).alias("now"))
+
+
 def live_health(log: DataFrame, window: str = "1 hour", lateness: str = "10 minutes") -> DataFrame:
     """A stream of service health that emits each window once, ``lateness`` after its end.
 

@@ -1,7 +1,7 @@
 """Streams count late and repeated rows once, across restarts and crashes."""
 
 import time
-from datetime import date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -13,7 +13,7 @@ from holdfast.plans import streams
 from holdfast.plans.scoring import published_model
 from holdfast.sources.sinks import BatchSink
 from holdfast.sources.tables import read_table, stream_table, table_path
-from holdfast.streaming.monitoring import ApiHealth, PositiveRate, ServiceAlerts
+from holdfast.streaming.monitoring import ApiHealth, PositiveRate, ServiceAlerts, wall_clock
 from holdfast.streaming.risk import ConfirmedChurn, CurrentRisk
 from holdfast.streaming.scoring import ReportScores, RequestAnswers
 from tests.support import (
@@ -208,6 +208,36 @@ def test_late_lines_raise_escalate_and_clear_alerts_with_one_notice_each(follow)
     ]
 
 
+def test_the_clock_reports_a_stopped_log_once_and_late_lines_clear_it(spark, tmp_path, deliver):
+    output = str(tmp_path / "output")
+
+    def silent_hours(now=None):
+        standing = streams.follow_service_alerts(spark, str(tmp_path), output, now)
+        return rows(standing.select("metric", F.hour("hour_start"), "status"))
+
+    deliver("api_log", [log_line(1, 1, "request_started", None, None)])
+    assert silent_hours() == []
+    # Hour 3 has ended, but its lines still have a minute to come.
+    assert silent_hours("2026-03-08T04:14") == [("volume", 2, "critical")]
+    deliver("api_log", [log_line(2, 2, "request_started", None, None)])
+    assert silent_hours("2026-03-08T04:15") == [("volume", 3, "critical")]
+    assert [notice[1:5] for notice in notices_of(ServiceAlerts(spark, output))] == [
+        (2, 1, "ok", "critical"),
+        (2, 2, "critical", "ok"),
+        (3, 1, "ok", "critical"),
+    ]
+
+
+def test_the_wall_clock_tells_utc_in_any_session_zone(spark):
+    ticks, deadline = [], time.monotonic() + 60
+    writer = wall_clock(spark).writeStream.foreachBatch(lambda batch, _: ticks.extend(rows(batch)))
+    query = writer.trigger(processingTime="1 second").start()
+    while not ticks and time.monotonic() < deadline:
+        query.awaitTermination(0.3)
+    query.stop()
+    assert abs(ticks[0][0].replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(minutes=5)
+
+
 @pytest.mark.parametrize("is_told", [True, False], ids=["after the notices", "before them"])
 def test_a_crash_neither_loses_nor_repeats_a_notice(follow, monkeypatch, is_told):
     def crash_at_the_notices(sink, changes, batch_id, write=BatchSink.write):
