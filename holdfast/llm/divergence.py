@@ -6,7 +6,7 @@ the same share. So a pair is first measured as if its sources had no term in com
 only a histogram of each one's shares. The terms that they do have in common then correct this.
 Each term is a row of its non-zero counts in source order. The rows are inserted into a
 frequent-pattern tree, and a correction is computed once per node and ancestor, however many terms
-pass that way. The rows are sorted across the cluster, so every task builds a few adjacent branches.
+pass that way. The rows are dealt out by how they start, so every task builds a few branches.
 """
 
 from collections.abc import Iterator
@@ -28,6 +28,7 @@ SHARE_UNIT = 1_000_000_000
 
 _NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 _GROUP = ["lang", "source"]
+_BRANCH_DEPTH = 3
 
 
 def audit_sources(
@@ -145,7 +146,11 @@ def _corrections(shares: DataFrame) -> DataFrame:
     # The largest sources have the smallest absent share. They come first, so most paths share them.
     path = F.sort_array(F.collect_list(F.struct("absent", "source", "p"))).alias("path")
     rows = shares.groupBy("lang", "term").agg(path).groupBy("lang", "path").count()
-    ordered = rows.repartitionByRange("lang", "path").sortWithinPartitions("lang", "path")
+    # Spark samples the range keys on the driver, so they hold only a path's start. The hash lets a
+    # branch that many paths share be cut among tasks.
+    branch = F.slice("path", 1, _BRANCH_DEPTH)
+    dealt = rows.repartitionByRange("lang", branch["absent"], branch["p"], F.xxhash64("path"))
+    ordered = dealt.sortWithinPartitions("lang", "path")
     return ordered.mapInArrow(_correct, "lang string, source string, other string, value long")
 
 
