@@ -6,7 +6,7 @@ the same share. So a pair is first measured as if its sources had no term in com
 only a histogram of each one's shares. The terms that they do have in common then correct this.
 Each term is a row of its non-zero counts in source order. The rows are inserted into a
 frequent-pattern tree, and a correction is computed once per node and ancestor, however many terms
-pass that way. The rows are sorted across the cluster, so every task builds a few adjacent branches.
+pass that way. The rows are dealt out by their first two nodes, so every task builds a few branches.
 """
 
 from collections.abc import Iterator
@@ -55,13 +55,7 @@ def audit_sources(
         }
     )
 
-    halves = _as_if_disjoint(shares, groups).unionByName(_corrections(shares))
-    ends = F.array("source", "other")
-    pairs = (
-        halves.select("lang", "value", F.explode(F.array(ends, F.reverse(ends))).alias("ends"))
-        .groupBy("lang", F.col("ends")[0].alias("source"), F.col("ends")[1].alias("item"))
-        .agg(F.sum("value").alias("value"))
-    )
+    pairs = _both_ways(_as_if_disjoint(shares, groups).unionByName(_corrections(shares)))
     overused = shares.where(F.col("p") > F.col("q")).select(
         *_GROUP, F.col("term").alias("item"), _gap(F.col("p"), F.col("q")).alias("value")
     )
@@ -144,8 +138,11 @@ def _corrections(shares: DataFrame) -> DataFrame:
     """What the terms that two sources have in common change in their divergence."""
     # The largest sources have the smallest absent share. They come first, so most paths share them.
     path = F.sort_array(F.collect_list(F.struct("absent", "source", "p"))).alias("path")
-    rows = shares.groupBy("lang", "term").agg(path).groupBy("lang", "path").count()
-    ordered = rows.repartitionByRange("lang", "path").sortWithinPartitions("lang", "path")
+    shared = shares.groupBy("lang", "term").agg(path).where(F.array_size("path") > 1)
+    branch = F.xxhash64("lang", F.slice("path", 1, 2))
+    rows = shared.groupBy("lang", "path").count().withColumn("branch", branch)
+    # Corrections add up however the rows are divided, so Spark is free to split a large branch.
+    ordered = rows.hint("rebalance", "branch").sortWithinPartitions("lang", "path")
     return ordered.mapInArrow(_correct, "lang string, source string, other string, value long")
 
 
@@ -170,6 +167,14 @@ def _correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, [*_GROUP, "other", "value"])
 
 
+def _both_ways(parts: DataFrame) -> DataFrame:
+    """Add up the parts of each pair's ``value``, then list it under each of its two sources."""
+    ends = F.least("source", "other").alias("first"), F.greatest("source", "other").alias("last")
+    totals = parts.groupBy("lang", *ends).agg(F.sum("value").alias("value"))
+    directions = F.stack(F.lit(2), "first", "last", "last", "first").alias("source", "item")
+    return totals.select("lang", directions, "value")
+
+
 def _first_of_group(lang: pa.Array, source: pa.Array) -> np.ndarray:
     """Numbers each row's lang and source by the first row that has both."""
     high, low = (each.dictionary_encode().indices.to_numpy() for each in (lang, source))

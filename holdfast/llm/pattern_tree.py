@@ -29,8 +29,10 @@ class PatternTree:
         self.weights = np.add.reduceat(multiplicities[row[by_level]], firsts)
         self._depths = depth[self.nodes]
 
-    def ancestry(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Every node once with each of its ancestors, and its weight; a generation at a time."""
-        for distance in range(1, self._depths.max(initial=0) + 1):
-            deep = np.searchsorted(self._depths, distance)
-            yield self.nodes[deep:], self.nodes[deep:] - distance, self.weights[deep:]
+    def ancestry(self, at_once: int = 1 << 17) -> Iterator[tuple[np.ndarray, ...]]:
+        """Every node once with each of its ancestors, and its weight; about ``at_once`` a time."""
+        part = offsets_of(self._depths)[:-1] // at_once
+        for chosen in np.split(np.arange(len(part)), np.flatnonzero(np.diff(part)) + 1):
+            nodes, depths = self.nodes[chosen], self._depths[chosen]
+            ancestors = ranges(nodes - depths, depths)
+            yield np.repeat(nodes, depths), ancestors, np.repeat(self.weights[chosen], depths)

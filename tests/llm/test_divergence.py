@@ -62,20 +62,36 @@ def test_the_audit_equals_comparing_every_term_of_every_pair(spark, many_partiti
     assert unordered(found) == unordered(audit_by_hand(ROWS, min_documents, 3))
 
 
+def test_many_sources_with_one_crowded_branch_are_compared_without_sampling_paths(spark, capsys):
+    words = ["".join(letters) for letters in itertools.product("abcdefg", repeat=3)]
+    chosen = np.random.default_rng(0).choice(words, (60, 30))
+    # Both large sources use every term once, so all paths begin with the same two nodes.
+    rows = [("en", source, " ".join(words)) for source in ("large", "larger")]
+    rows += [("en", f"s{number}", " ".join(some)) for number, some in enumerate(chosen)]
+    audit = audit_sources(corpus(spark, rows), min_documents=2, top_terms=3)
+    assert unordered(audit.collect()) == unordered(audit_by_hand(rows, 2, 3))
+    audit.explain()
+    assert "rangepartitioning" not in capsys.readouterr().out
+
+
 def test_an_empty_table_has_nothing_to_audit(spark):
     assert audit_sources(corpus(spark, [])).collect() == []
 
 
-@given(st.lists(st.sets(st.integers(0, 5), min_size=1).map(sorted), min_size=1, max_size=12))
-def test_the_tree_has_a_node_per_prefix_and_weighs_every_pair_of_items(paths):
+@given(
+    st.lists(st.sets(st.integers(0, 5), min_size=1).map(sorted), min_size=1, max_size=12),
+    st.integers(1, 40),
+)
+def test_the_tree_has_a_node_per_prefix_and_weighs_every_pair_of_items(paths, at_once):
     paths = sorted(paths)
     items, multiplicities = np.concatenate(paths), np.arange(1, len(paths) + 1)
     tree = PatternTree(items, np.array(list(map(len, paths))), multiplicities)
     assert len(tree.nodes) == len({tuple(p[: n + 1]) for p in paths for n in range(len(p))})
 
     found, expected = Counter(), Counter()
-    for generation in tree.ancestry():
-        for node, above, weight in zip(*generation, strict=True):
+    for part in tree.ancestry(at_once):
+        assert len(part[0]) < at_once + max(map(len, paths))
+        for node, above, weight in zip(*part, strict=True):
             found[items[above], items[node]] += weight
     for path, multiplicity in zip(paths, multiplicities, strict=True):
         expected.update(dict.fromkeys(itertools.combinations(path, 2), multiplicity))
