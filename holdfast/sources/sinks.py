@@ -50,24 +50,39 @@ class BatchSink:
         self._path = path
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the output of one batch."""
-        if not write_once(rows, files.join(self._path, f"{_BATCH}={batch_id}")):
+        """Store the output of one batch, which must not be older than the last one stored."""
+        if files.exists(self._spark, self._folder(batch_id + 1)):
+            raise FileExistsError(
+                f"{self._path} is past batch {batch_id}, so the checkpoint is not its latest"
+            )
+        if not write_once(rows, self._folder(batch_id)):
             # The stream's state takes in a batch only as its rows are computed.
             rows.write.format("noop").mode("append").save()
 
     def is_started(self) -> bool:
         """Whether any batch has been stored."""
-        return bool(files.list_names(self._spark, self._path))
+        return bool(self._batch_ids())
 
     def read(self, batch_ids: range | None = None) -> DataFrame:
-        """The rows of all stored batches, or of some."""
-        if not self.is_started():
+        """The rows of all stored batches, or of some.
+
+        Readers add batches up, so one that is missing from among the others is an error.
+        """
+        if not (stored := self._batch_ids()):
             raise FileNotFoundError(f"No batch has been written to {self._path}")
+        if lost := set(range(min(stored), max(stored))) - stored:
+            raise FileNotFoundError(f"{self._path} has lost batch {min(lost)}")
         rows = self._spark.read.parquet(self._path)
         if batch_ids is not None:
             rows = rows.where(F.col(_BATCH).between(batch_ids.start, batch_ids.stop - 1))
         return rows.drop(_BATCH)
 
+    def _batch_ids(self) -> set[int]:
+        return set(_numbered(self._spark, self._path, f"{_BATCH}="))
+
+    def _folder(self, batch_id: int) -> str:
+        return files.join(self._path, f"{_BATCH}={batch_id}")
+
 
 class Snapshots:
     """Numbered copies of some tables that change together, in ``snapshot=<n>/<table>``.
@@ -106,8 +121,12 @@ class Snapshots:
         concurrently(self._spark, *writes)
 
     def _numbers(self) -> list[int]:
-        names = files.list_names(self._spark, self._path)
-        return sorted(int(n.removeprefix(_SNAPSHOT)) for n in names if n.startswith(_SNAPSHOT))
+        return _numbered(self._spark, self._path, _SNAPSHOT)
 
     def _folder(self, number: int) -> str:
         return files.join(self._path, f"{_SNAPSHOT}{number}")
+
+
+def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    names = files.list_names(spark, folder)
+    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))

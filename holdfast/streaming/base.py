@@ -32,6 +32,7 @@ class TableStream(ABC):
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self._spark = spark
         self._output_dir = output_dir
+        self._sinks: list[BatchSink] = []
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         """The rows and columns that matter, picked out before anything is shuffled."""
@@ -51,13 +52,17 @@ class TableStream(ABC):
         """Follow ``stream`` from where the last run stopped.
 
         ``remember`` goes to ``first_deliveries``, and must be the same for all runs. ``trigger``
-        goes to Spark as it is.
+        goes to Spark as it is. Results that have lost their checkpoint are refused: batch ids would
+        start again at 0, and new rows would be taken for replays and dropped.
         """
+        state = files.join(self._output_dir, "checkpoint")
+        if not files.exists(self._spark, state) and any(s.is_started() for s in self._sinks):
+            raise FileNotFoundError(f"{state} is gone; follow the stream anew into another folder")
         rows = self.narrow(stream)
         new_rows = first_deliveries(rows, self.identity, remember) if self.identity else rows
         return (
             new_rows.writeStream.foreachBatch(self.absorb)
-            .option("checkpointLocation", files.join(self._output_dir, "checkpoint"))
+            .option("checkpointLocation", state)
             .trigger(**(trigger or {"processingTime": "1 minute"}))
             .start()
         )
@@ -68,7 +73,8 @@ class TableStream(ABC):
         return self.read()
 
     def _sink(self, name: str) -> BatchSink:
-        return BatchSink(self._spark, files.join(self._output_dir, name))
+        self._sinks.append(BatchSink(self._spark, files.join(self._output_dir, name)))
+        return self._sinks[-1]
 
 
 def first_deliveries(

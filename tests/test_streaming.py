@@ -1,5 +1,6 @@
 """Streams count late and repeated rows once, across restarts and crashes."""
 
+import shutil
 import time
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
@@ -146,6 +147,29 @@ def test_a_crash_between_the_two_tables_of_a_batch_loses_nothing(
     assert rows(catch_up([], [warning]), "cancel_id", "n_warnings") == [(1, 1), (2, 1)]
 
 
+def test_results_and_checkpoint_that_are_out_of_step_are_refused(spark, tmp_path, deliver):
+    def catch_up(folder, number):
+        stream = deliver("inference_log", [prediction(number, f"c{number}", "2025-06-02")])
+        return CurrentRisk(spark, str(folder)).catch_up(stream)
+
+    def restored(name, without):
+        return shutil.copytree(output, tmp_path / name, ignore=shutil.ignore_patterns(without))
+
+    output = tmp_path / "output"
+    catch_up(output, 0)
+    outdated = restored("outdated", without="risk")
+    catch_up(output, 1)
+    assert catch_up(output, 2).count() == 3
+
+    with pytest.raises(FileNotFoundError, match="checkpoint is gone"):
+        catch_up(restored("forgetful", without="checkpoint"), 3)
+    with pytest.raises(FileNotFoundError, match="lost batch 1"):
+        CurrentRisk(spark, str(restored("gapped", without="batch_id=1"))).read()
+    shutil.copytree(output / "risk", outdated / "risk")
+    with pytest.raises(StreamingQueryException, match="is past batch 1"):
+        catch_up(outdated, 4)
+
+
 def test_copies_of_one_row_are_thinned_out_before_the_shuffle(spark, tmp_path, deliver):
     stream = deliver("inference_log", [prediction(1, "a", "2025-01-06", 1)] * 30_000)
     job = PositiveRate(spark, str(tmp_path / "output"))
