@@ -134,11 +134,12 @@ def name_token(name: str) -> str:
 
 def pick(members: Column, names: Sequence[str]) -> Column:
     """Some of an object's ``members`` as a struct keyed by ``name_token``; the last repeat wins."""
-    backwards = F.reverse(members["names"])
+    backwards, values = F.reverse(members["names"]), members["values"]
+    n_members = F.array_size(backwards)
 
     def value(token: str) -> Column:
         from_end = F.array_position(backwards, token).cast("int")
-        return F.get(members["values"], F.array_size(backwards) - from_end).alias(token)
+        return F.get(values, n_members - from_end).alias(token)
 
     return F.struct(*[value(name_token(name)) for name in names])
 

@@ -23,15 +23,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from holdfast.functions.constants import constant
 from holdfast.ml.params import Stage, TableStage, param
-from holdfast.ml.vectors import (
-    concat_dense,
-    concat_sparse,
-    constant,
-    is_sparse,
-    number_list,
-    sparse_vector,
-)
+from holdfast.ml.vectors import concat_dense, concat_sparse, is_sparse, number_list, sparse_vector
 from holdfast.operators.encoding import binary_codes
 from holdfast.operators.joins import broadcast_if_small
 from holdfast.operators.ordering import rank_within
@@ -97,7 +91,7 @@ class CategoryLookup(TableStage, Model, HasInputCols, HasOutputCol):
                 lists[row["column"]][row["category"]] = row[value.name]
             self._lookup = [
                 (
-                    F.lit(list(values)).cast("array<string>"),
+                    constant(list(values), "array<string>"),
                     constant([None, *values.values()], ArrayType(value.dataType)),
                 )
                 for values in lists
@@ -207,12 +201,11 @@ class ColumnScalerModel(Stage, Model, HasInputCols, HasOutputCols):
         centre = self.getOrDefault(self.centre)
         means, deviations = self.getOrDefault(self.means), self.getOrDefault(self.deviations)
         fitted = zip(self.getOutputCols(), self.getInputCols(), means, deviations, strict=True)
-        return dataset.withColumns(
-            {
-                output: (F.col(name).cast("double") - (mean if centre else 0.0)) / deviation
-                for output, name, mean, deviation in fitted
-            }
-        )
+        scaled = {}
+        for output, name, mean, deviation in fitted:
+            number = F.col(name).cast("double")
+            scaled[output] = (number - mean if centre else number) / deviation
+        return dataset.withColumns(scaled)
 
 
 class ArrayScaler(Stage, Estimator, HasInputCol, HasOutputCol):

@@ -3,7 +3,6 @@
 Unlike MLlib's vector type, it can be built and read by SQL expressions and passed through Arrow.
 """
 
-import json
 from collections.abc import Iterable, Sequence
 from functools import partial
 from itertools import groupby
@@ -13,12 +12,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
-
-def constant(numbers: list, data_type: DataType | str) -> Column:
-    """A list of numbers, or of lists, as a single constant that is as quick to plan at any size."""
-    return F.from_json(F.lit(json.dumps(numbers)), data_type)
+from holdfast.functions.constants import constant
 
 
 def number_list(numbers: Sequence[float]) -> Column:
@@ -53,7 +49,7 @@ def concat_sparse(rows: DataFrame, names: Sequence[str]) -> Column:
     for are_sparse, run in groupby(names, partial(is_sparse, rows)):
         if are_sparse:
             for vector in map(F.col, run):
-                indices.append(_shifted(vector["indices"], size))
+                indices.append(_shifted(vector["indices"], size) if indices else vector["indices"])
                 values.append(vector["values"])
                 size += vector["size"]
         else:

@@ -5,12 +5,14 @@ exactly the features) or an array of records. Rows with the same id are copies.
 from the results, which are much smaller than the bodies, so that no body is ever shuffled.
 """
 
-from collections.abc import Callable, Sequence
+import itertools
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions import json_values
+from holdfast.functions.constants import constant
 from holdfast.functions.labels import DEFAULT_THRESHOLD, flag, yes_no
 from holdfast.functions.numbers import is_blank
 from holdfast.operators.validation import is_choice, is_in_range, is_right_kind
@@ -26,6 +28,8 @@ MISSING_MESSAGE = "Field required"
 EXTRA_MESSAGE = "Extra inputs are not permitted"
 NOT_OBJECT_MESSAGE = "Input should be an object"
 
+_FEATURE_FAULTS = ("missing", "choice", "type", "range")
+
 
 def classify_bodies(requests: DataFrame) -> DataFrame:
     """Each request's ``kind``, the ``error`` that refuses this kind, and ``n_records``.
@@ -209,13 +213,16 @@ def _is_present(feature: Feature) -> Column:
 
 
 def _extra_names(spec: FeatureSpec) -> Column:
-    return F.array_except("names", F.lit([json_values.name_token(f.field) for f in spec]))
+    expected = [json_values.name_token(feature.field) for feature in spec]
+    return F.array_except("names", constant(expected, "array<string>"))
 
 
 def _faults(spec: FeatureSpec) -> Column:
     """A record's faults, with a null for each feature that is in order."""
+    catalogue = _fault_catalogue(spec)
     faults = F.concat(
-        F.array(*map(_feature_fault, spec)), F.transform(_extra_names(spec), _extra_fault)
+        F.transform(F.array(*_fault_numbers(spec)), lambda number: catalogue[number]),
+        F.transform(_extra_names(spec), _extra_fault),
     )
     return F.when(F.col("is_object"), faults).otherwise(F.array(_not_object_fault()))
 
@@ -223,7 +230,8 @@ def _faults(spec: FeatureSpec) -> Column:
 def _first_fault(spec: FeatureSpec) -> Column:
     """The first of a record's ``_faults``, found without listing the others; else null."""
     extra = F.get(_extra_names(spec), 0)
-    fault = F.coalesce(*map(_feature_fault, spec), F.when(extra.isNotNull(), _extra_fault(extra)))
+    of_feature = _fault_catalogue(spec)[F.coalesce(*_fault_numbers(spec))]
+    fault = F.coalesce(of_feature, F.when(extra.isNotNull(), _extra_fault(extra)))
     return F.when(F.col("is_object"), fault).otherwise(_not_object_fault())
 
 
@@ -235,22 +243,33 @@ def _not_object_fault() -> Column:
     return _fault("", "not_object", NOT_OBJECT_MESSAGE)
 
 
-def _feature_fault(feature: Feature) -> Column:
-    value, field = F.col(feature.name), feature.field
-    missing = _fault(field, "missing", MISSING_MESSAGE)
-    if feature.role != NUMERIC:
-        return (
-            F.when(is_choice(value, feature), None)
-            .when(_is_present(feature), _fault(field, "choice", _choice_message(feature)))
-            .otherwise(missing)
-        )
-    kind = "a whole number" if feature.whole else "a number"
-    out_of_range = _fault(field, "range", _range_message(feature))
-    return (
-        F.when(is_right_kind(value, feature), F.when(~is_in_range(value, feature), out_of_range))
-        .when(_is_present(feature), _fault(field, "type", f"Input should be {kind}"))
-        .otherwise(missing)
-    )
+def _fault_catalogue(spec: FeatureSpec) -> Column:
+    """The ``_FEATURE_FAULTS`` of each feature in turn, so that a check need only give a number."""
+
+    def entries(feature: Feature) -> list[dict[str, str]]:
+        wrong_type = f"Input should be {'a whole number' if feature.whole else 'a number'}"
+        messages = MISSING_MESSAGE, _choice_message(feature), wrong_type, _range_message(feature)
+        return [
+            {"field": feature.field, "fault": fault, "message": message}
+            for fault, message in zip(_FEATURE_FAULTS, messages, strict=True)
+        ]
+
+    listed = [entry for feature in spec for entry in entries(feature)]
+    return constant(listed, "array<struct<field string, fault string, message string>>")
+
+
+def _fault_numbers(spec: FeatureSpec) -> Iterator[Column]:
+    """For each feature, the place of its fault in the catalogue; null if it is in order."""
+    places = itertools.count()
+    for feature in spec:
+        missing, choice, wrong_type, out_of_range = itertools.islice(places, len(_FEATURE_FAULTS))
+        value = F.col(feature.name)
+        if feature.role == NUMERIC:
+            beyond = F.when(~is_in_range(value, feature), out_of_range)
+            if_readable, unreadable = F.when(is_right_kind(value, feature), beyond), wrong_type
+        else:
+            if_readable, unreadable = F.when(is_choice(value, feature), None), choice
+        yield if_readable.when(_is_present(feature), unreadable).otherwise(missing)
 
 
 def _fault(field: Column | str, fault: str, message: str) -> Column:

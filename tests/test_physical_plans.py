@@ -41,6 +41,12 @@ def test_one_scan_and_no_needless_shuffle(spark, small_data, query, n_shuffles,
     assert count(r"\w*Python", plan) == n_python_steps
 
 
+def test_the_production_encoding_is_short_enough_to_be_compiled_whole(spark, small_data, capsys):
+    preparation.production_features(spark, small_data).explain("codegen")
+    (n_bytes,) = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert int(n_bytes) <= int(spark.conf.get("spark.sql.codegen.hugeMethodLimit"))
+
+
 def test_weekly_joins_reuse_the_partitioning_by_customer_and_week(spark, small_data):
     plan = plan_of(monitoring.missed_churner_profile(spark, small_data))
     assert count("Exchange", plan) == count("Scan", plan) + 1 == 4
