@@ -11,6 +11,7 @@ from holdfast.llm.divergence import audit_sources
 from holdfast.llm.pattern_tree import PatternTree
 from holdfast.runtime import small_frame
 from tests.llm.support import lower, odd_rows, prose, unordered, with_clashes
+from tests.support import plan_of
 
 ROWS = [
     *[("en", f"s{n % 7 * (n % 3)}", prose(n, 10 + 9 * n).title()) for n in range(40)],
@@ -62,7 +63,7 @@ def test_the_audit_equals_comparing_every_term_of_every_pair(spark, many_partiti
     assert unordered(found) == unordered(audit_by_hand(ROWS, min_documents, 3))
 
 
-def test_many_sources_with_one_crowded_branch_are_compared_without_sampling_paths(spark, capsys):
+def test_many_sources_with_one_crowded_branch_are_compared_without_sampling_paths(spark):
     words = ["".join(letters) for letters in itertools.product("abcdefg", repeat=3)]
     chosen = np.random.default_rng(0).choice(words, (60, 30))
     # Both large sources use every term once, so all paths begin with the same two nodes.
@@ -70,8 +71,7 @@ def test_many_sources_with_one_crowded_branch_are_compared_without_sampling_path
     rows += [("en", f"s{number}", " ".join(some)) for number, some in enumerate(chosen)]
     audit = audit_sources(corpus(spark, rows), min_documents=2, top_terms=3)
     assert unordered(audit.collect()) == unordered(audit_by_hand(rows, 2, 3))
-    audit.explain()
-    assert "rangepartitioning" not in capsys.readouterr().out
+    assert "rangepartitioning" not in plan_of(audit)
 
 
 def test_an_empty_table_has_nothing_to_audit(spark):
