@@ -1,8 +1,18 @@
-"""The report-scoring queries in DuckDB's SQL."""
+"""The queries that score reports and requests, in DuckDB's SQL."""
 
 from holdfast.plans.retention_sql import LABEL_OBSERVATIONS
-from holdfast.plans.shared_sql import CURRENT_LINES, IS_ALLOWED, IS_VALID, LABEL, with_network_score
-from holdfast.spec import TELECOM
+from holdfast.plans.shared_sql import (
+    CURRENT_LINES,
+    IS_ALLOWED,
+    IS_VALID,
+    LABEL,
+    is_blank,
+    json_members,
+    parsed_number,
+    standard_json,
+    with_network_score,
+)
+from holdfast.spec import NUMERIC, TELECOM, Feature
 
 _PREDICTION = "if(score >= 0.5, 'Yes', 'No') AS prediction"
 _FAULTS = ", ".join(
@@ -115,3 +125,109 @@ SELECT feature, n, (SELECT area FROM areas WHERE feature = '') AS base_auc, area
                    'paymentmethod') AS watched
 FROM areas WHERE feature <> ''
 """
+
+
+def _rule(place: int, feature: Feature) -> str:
+    bounds = ("NULL" if bound is None else bound for bound in (feature.minimum, feature.maximum))
+    fields = place, f"'{feature.field}'", list(feature.choices), feature.whole, *bounds
+    return f"({', '.join(map(str, fields))}, {feature.blank_is_zero})"
+
+
+def _side_by_side(number: str) -> str:
+    """A record's rows of ``readings`` as one column per feature."""
+    return ", ".join(
+        f"max({number if f.role == NUMERIC else 'text'}) FILTER (field = '{f.field}') AS {f.name}"
+        for f in TELECOM
+    )
+
+
+_PARSED_REQUESTS = f"""
+WITH rules(rule_no, field, choices, whole, minimum, maximum, blank_is_zero) AS (
+    VALUES {", ".join(_rule(place, feature) for place, feature in enumerate(TELECOM))}
+), documents AS (
+    SELECT DISTINCT request_id, coalesce(body, '') = '' AS is_empty, {standard_json("body")} AS doc
+    FROM predict_requests
+), bodies AS (
+    SELECT request_id,
+           CASE WHEN is_empty THEN 'empty' WHEN doc IS NULL THEN 'malformed'
+                WHEN json_type(doc) IN ('OBJECT', 'ARRAY') THEN lower(json_type(doc))
+                ELSE 'scalar' END AS kind,
+           CASE kind WHEN 'empty' THEN 'Request body is required'
+                     WHEN 'malformed' THEN 'Malformed JSON'
+                     WHEN 'scalar' THEN 'JSON body must be an object or a list of objects'
+           END AS body_error,
+           CASE kind WHEN 'object' THEN [doc] WHEN 'array' THEN doc -> '$[*]' END AS elements
+    FROM documents
+), records AS (
+    SELECT request_id, ordinal - 1 AS pos, element, json_type(element) = 'OBJECT' AS is_object
+    FROM bodies, unnest(elements) WITH ORDINALITY listed(element, ordinal)
+), members AS {json_members("records", "request_id, pos", "element")}, readings AS (
+    SELECT r.request_id, r.pos, is_object, rules.*, name IS NOT NULL AS is_present, text,
+           coalesce(number, {parsed_number("text")}) AS spelled,
+           coalesce(spelled, truth, if(blank_is_zero AND {is_blank("text")}, 0, NULL)) AS amount
+    FROM records r CROSS JOIN rules
+    LEFT JOIN members m ON m.request_id = r.request_id AND m.pos = r.pos AND name = field
+), faults AS (
+    SELECT request_id, pos, [0, rule_no] AS turn, field,
+           CASE WHEN NOT is_present THEN 'missing'
+                WHEN len(choices) > 0 THEN if(list_contains(choices, text), NULL, 'choice')
+                WHEN amount IS NULL OR whole AND amount <> floor(amount) THEN 'type'
+                WHEN amount < minimum OR amount > maximum THEN 'range' END AS fault,
+           if(fault = 'missing', 'Field required', 'Input should be ' || CASE fault
+               WHEN 'choice' THEN format(
+                   $$'{{}}' or '{{}}'$$, array_to_string(choices[:-2], $$', '$$), choices[-1])
+               WHEN 'type' THEN if(whole, 'a whole number', 'a number')
+               WHEN 'range' THEN concat('at least ', minimum, ' and at most ' || maximum)
+           END) AS message
+    FROM readings WHERE is_object AND fault IS NOT NULL
+    UNION ALL SELECT request_id, pos, [1, place], name, 'extra', 'Extra inputs are not permitted'
+    FROM members ANTI JOIN rules ON name = field
+    UNION ALL SELECT request_id, pos, [], '', 'not_object', 'Input should be an object'
+    FROM records WHERE NOT is_object
+)"""
+
+CLASSIFY_REQUEST_BODIES = f"""{_PARSED_REQUESTS}
+SELECT request_id, kind, body_error AS error, len(elements) AS n_records FROM bodies
+"""
+
+EXPLODE_REQUEST_RECORDS = f"""{_PARSED_REQUESTS}
+SELECT *, if(is_object, (
+    SELECT count(*) FROM faults f
+    WHERE f.request_id = r.request_id AND f.pos = r.pos AND fault = 'extra'), NULL) AS n_extra
+FROM (SELECT request_id, pos, is_object, {_side_by_side("spelled")} FROM readings GROUP BY ALL) r
+"""
+
+REQUEST_FIELD_ERRORS = f"""{_PARSED_REQUESTS}
+SELECT request_id, pos, field, fault, message FROM faults
+"""
+
+NORMALIZE_REQUEST_CHARGES = f"""{_PARSED_REQUESTS}
+SELECT request_id, pos, field,
+       CASE WHEN NOT is_present THEN 'missing' WHEN amount IS NULL THEN 'error'
+            WHEN text IS NULL THEN 'number' WHEN spelled IS NULL THEN 'blank'
+            ELSE 'text' END AS outcome,
+       amount
+FROM readings WHERE is_object AND blank_is_zero
+"""
+
+ANSWER_PREDICT_REQUESTS = f"""{_PARSED_REQUESTS}, first_faults AS (
+    SELECT * FROM faults QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY pos, turn) = 1
+), accepted AS (
+    SELECT * REPLACE (totalcharges::VARCHAR AS totalcharges), [request_id, pos] AS line_no
+    FROM (
+        SELECT request_id, pos, {_side_by_side("amount")}
+        FROM readings ANTI JOIN faults USING (request_id) GROUP BY ALL)
+), labels AS (
+    SELECT request_id, list(prediction ORDER BY pos) AS labels
+    FROM (SELECT request_id, pos, {_PREDICTION} FROM {with_network_score("accepted")})
+    GROUP BY request_id
+), answers AS (
+    SELECT *, coalesce(
+        body_error, if(kind = 'array', pos || '.', '') || field || ': ' || message) AS error
+    FROM bodies LEFT JOIN first_faults USING (request_id) LEFT JOIN labels USING (request_id)
+)
+SELECT request_id, if(error IS NULL, 200, 400) AS status_code, kind = 'array' AS is_batch,
+       if(error IS NULL, coalesce(labels, []), NULL) AS predictions,
+       pos AS error_pos, field AS error_field, error
+FROM answers
+"""

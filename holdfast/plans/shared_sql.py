@@ -10,16 +10,25 @@ LABEL = "coalesce(churn = 'Yes', false)::INTEGER"
 _SPACE = r"[ \t\n\r\f\v]*"
 _NUMERIC_TEXT = rf"{_SPACE}[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?{_SPACE}"
 
-PARSED_CHARGES = f"""
-    CASE WHEN regexp_full_match(totalcharges, '{_NUMERIC_TEXT}')
-          AND isfinite(try_cast(totalcharges AS DOUBLE))
-         THEN try_cast(totalcharges AS DOUBLE) END"""
+
+def parsed_number(text: str) -> str:
+    """The finite value of plain decimal text, or else null."""
+    value = f"try_cast({text} AS DOUBLE)"
+    return f"if(regexp_full_match({text}, '{_NUMERIC_TEXT}') AND isfinite({value}), {value}, NULL)"
+
+
+def is_blank(text: str) -> str:
+    """Whether text is empty or only ASCII white space."""
+    return f"regexp_full_match({text}, '{_SPACE}')"
+
+
+PARSED_CHARGES = parsed_number("totalcharges")
 
 _NUMERIC_RULES = {
     "seniorcitizen": "seniorcitizen IN (0, 1)",
     "tenure": "tenure >= 0",
     "monthlycharges": "monthlycharges >= 0",
-    "totalcharges": f"(regexp_full_match(totalcharges, '{_SPACE}') OR {PARSED_CHARGES} >= 0)",
+    "totalcharges": f"({is_blank('totalcharges')} OR {PARSED_CHARGES} >= 0)",
 }
 IS_ALLOWED = {f.name: _NUMERIC_RULES.get(f.name) or f"{f.name} IN {f.choices}" for f in TELECOM}
 IS_VALID = f"coalesce({' AND '.join(IS_ALLOWED.values())}, false)"
@@ -66,6 +75,33 @@ def long_form(table: str, features: list[str] | tuple[str, ...], keep: str = "li
     return f"({' UNION ALL '.join(parts)})"
 
 
+def standard_json(text: str) -> str:
+    """Text that is one standard JSON value, or else null.
+
+    DuckDB's parser also takes trailing commas, NaN and infinities, so these are looked for apart.
+    """
+    without_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '""', 'g')"""
+    is_lax = rf"regexp_matches({without_strings}, '(?i),\s*[\]}}]|nan|inf')"
+    return f"if(json_valid({text}) AND NOT {is_lax}, {text}, NULL)::JSON"
+
+
+def json_members(rows: str, key: str, document: str) -> str:
+    """The members of the JSON objects in a column; of a repeated ``name`` the last counts.
+
+    A value is a ``text``, a ``number`` or a ``truth`` of 1 or 0, or else none of these. ``place``
+    orders the names by their first appearance.
+    """
+    return f"""(
+        SELECT {key}, m.key AS name, min(m.id) OVER same_name AS place,
+               if(m.type = 'VARCHAR', m.value ->> '$', NULL) AS text,
+               {parsed_number("m.value::VARCHAR")} AS number,
+               if(m.type = 'BOOLEAN', (m.value::VARCHAR = 'true')::DOUBLE, NULL) AS truth
+        FROM {rows}, json_each(if(json_type({document}) = 'OBJECT', {document}, NULL)) m
+        WINDOW same_name AS (PARTITION BY {key}, m.key)
+        QUALIFY m.id = max(m.id) OVER same_name
+    )"""
+
+
 def with_actual(predictions: str) -> str:
     """Logged predictions with their ``actual`` outcome."""
     return f"""(

@@ -1,4 +1,14 @@
-"""The loss-history queries in DuckDB's SQL."""
+"""The queries on tracked runs in DuckDB's SQL."""
+
+from holdfast.plans.shared_sql import json_members, standard_json
+
+_SUMMARIES = f"(SELECT *, {standard_json('summary_json')} AS summary FROM training_runs)"
+
+LOG_RUN_METRICS = f"""
+SELECT run_id, experiment, name AS metric, 0 AS step, coalesce(number, truth) AS value
+FROM {json_members(_SUMMARIES, "run_id, experiment", "summary")}
+WHERE value IS NOT NULL
+"""
 
 LOSS_CURVES = """
 SELECT run_id, epoch,
