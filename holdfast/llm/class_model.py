@@ -115,7 +115,8 @@ def train_class_model(
     """
     vocabulary, numbering = number_words(materialize(count_words(docs), "word-counts"))
     frequent = Lexicon.of(vocabulary, "id", n_broadcast)
-    with NeighbourTable(_count_pairs(docs, vocabulary, frequent, numbering), numbering) as table:
+    pairs = _count_pairs(docs, vocabulary, frequent, numbering)
+    with NeighbourTable(pairs, numbering, n_classes) as table:
         by_id, transitions = cluster_words(table, n_classes, n_passes, tolerance)
     words = materialize(vocabulary.join(by_id, "id").drop("id"), "word-classes")
 

@@ -9,6 +9,7 @@ lies with the other word, or anywhere if that is hot too, and its counts are sum
 """
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import pack, run_starts, scramble, unpack
 from holdfast.llm.frames import parts_for, shuffle_partitions
-from holdfast.llm.packets import PACKETS, RISING, SMALL, Post, steps_of
+from holdfast.llm.packets import FEW, PACKETS, RISING, SMALL, STRINGS, Post
 from holdfast.runtime import materialize
 
 BOUNDARY = 0
@@ -48,8 +49,8 @@ class Numbering(NamedTuple):
 
     @property
     def class_post(self) -> Post:
-        """Carries senders and their members' classes to the groups."""
-        return Post(self.n_groups, (steps_of(np.int32), SMALL))
+        """Carries one record from a group to another: the sender, and its classes as bytes."""
+        return Post(self.n_groups, (FEW, STRINGS))
 
 
 class Group(NamedTuple):
@@ -100,9 +101,7 @@ def number_words(counts: DataFrame) -> tuple[DataFrame, Numbering]:
 def pack_pairs(path: np.ndarray, numbering: Numbering) -> pa.Table:
     """Count the pairs on a closed path, as ``PACKETS`` for the groups of both their words."""
     n_groups, n_hot, n_ids = numbering
-    encoded = pa.array(path).dictionary_encode()
-    ids, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    codes = ranks.astype(np.uint32)[encoded.indices.to_numpy()]
+    ids, codes = _dense_ranks(path)
     members, groups = ids // n_groups, (ids % n_groups).astype(np.int32)
     is_hot = members < n_hot
 
@@ -127,7 +126,7 @@ class NeighbourTable:
     ``messages``: stored packets in which each group finds those of its members and neighbours.
     """
 
-    def __init__(self, packets: DataFrame, numbering: Numbering) -> None:
+    def __init__(self, packets: DataFrame, numbering: Numbering, n_classes: int) -> None:
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _group_row(*_total_cells(batches, numbering.pair_post), numbering)
 
@@ -135,6 +134,7 @@ class NeighbourTable:
         stored = materialize(groups.applyInArrow(add_up, _GROUPS), "neighbours")
         n_partitions = min(numbering.n_groups, shuffle_partitions(stored))
         self._rows = stored.repartition(n_partitions, "bucket")
+        self._class_type = np.min_scalar_type(n_classes)
         self.numbering = numbering
 
     def __enter__(self) -> Self:
@@ -147,23 +147,24 @@ class NeighbourTable:
 
     def assign(self, classes_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
         """The messages after each group has given classes to its members by their ids."""
-        numbering = self.numbering
+        numbering, kind = self.numbering, self._class_type
 
         def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (row for batch in batches for row in batch.to_pylist()):
                 ids = _member_ids(row["bucket"], len(unpack(row["loops"])), numbering)
-                yield _messages(row, classes_of(ids), numbering)
+                yield _messages(row, classes_of(ids).astype(kind), numbering)
 
         rows = self._rows.select("bucket", "loops", "routes")
         return self._deliver(rows.mapInArrow(announce, PACKETS))
 
     def reassign(self, messages: DataFrame, classes_of: Callable[[Group], np.ndarray]) -> DataFrame:
         """The messages after each group has given its members new classes."""
-        numbering = self.numbering
+        numbering, kind = self.numbering, self._class_type
 
         def announce(rows: pa.Table, inbox: pa.Table) -> pa.Table:
             (row,) = rows.to_pylist()
-            return pa.table(_messages(row, classes_of(_open(row, inbox, numbering)), numbering))
+            classes = classes_of(_open(row, inbox, numbering, kind))
+            return pa.table(_messages(row, classes.astype(kind), numbering))
 
         both = self._rows.groupBy("bucket").cogroup(messages.groupBy("bucket"))
         return self._deliver(both.applyInArrow(announce, PACKETS))
@@ -172,10 +173,10 @@ class NeighbourTable:
         self, messages: DataFrame, counts_of: Callable[[Group], np.ndarray], size: int
     ) -> np.ndarray:
         """The sum of one vector of ``size`` counts from each group."""
-        numbering = self.numbering
+        numbering, kind = self.numbering, self._class_type
 
         def count(rows: pa.Table, inbox: pa.Table) -> pa.Table:
-            counts = counts_of(_open(*rows.to_pylist(), inbox, numbering))
+            counts = counts_of(_open(*rows.to_pylist(), inbox, numbering, kind))
             return pa.table({"place": np.flatnonzero(counts), "count": counts[counts != 0]})
 
         both = self._rows.drop("routes").groupBy("bucket").cogroup(messages.groupBy("bucket"))
@@ -187,11 +188,11 @@ class NeighbourTable:
 
     def classes(self, messages: DataFrame) -> DataFrame:
         """The ``id`` and ``class`` of every word that is not hot."""
-        numbering = self.numbering
+        numbering, kind = self.numbering, self._class_type
 
         def spread(inbox: pa.Table) -> pa.Table:
             group, (senders, classes) = inbox["bucket"][0].as_py(), numbering.class_post.open(inbox)
-            own = classes[senders == group].astype(np.int32)
+            own = _joined(classes[senders == group], kind).astype(np.int32)
             ids = _member_ids(group, len(own), numbering)
             return pa.table({"id": ids, "class": own}).slice(numbering.n_hot)
 
@@ -232,39 +233,58 @@ def _group_row(
     """
     n_groups, n_hot, n_ids = numbering
     width = n_ids // n_groups
-    lines, neighbours = np.divmod(cells, n_ids)
-    members = lines // 2
+    lines, neighbours = _divide(cells, n_ids)
+    members, sides = _divide(lines, 2)
     n_members = max(members[-1] + 1, n_hot)
-    is_loop = (neighbours == members * n_groups + group) & (lines % 2 == 0)
+    is_loop = (neighbours == members * n_groups + group) & (sides == 0)
     # Both its words hold a pair, so sender and receiver list the same members on their own.
-    theirs, everyone = neighbours % n_groups * width, group * width + np.arange(n_members)
-    routes = np.sort(np.append(theirs + members, everyone))
-    routes = routes[run_starts(routes)]
-    wanted = np.append(theirs + neighbours // n_groups, everyone)
+    their_members, their_groups = _divide(neighbours, n_groups)
+    everyone = np.arange(n_members)
+    routes = np.sort(np.append(their_groups * n_members + members, group * n_members + everyone))
+    wanted = np.append(their_groups * width + their_members, group * width + everyone)
     arrays = {
         "lengths": np.bincount(lines, minlength=2 * n_members),
-        "slots": np.unique(wanted, return_inverse=True)[1][: len(cells)],
+        "slots": _dense_ranks(wanted)[1][: len(cells)],
         "counts": counts,
         "loops": np.bincount(members[is_loop], counts[is_loop], n_members).astype(np.int64),
-        "routes": np.diff(routes // width * n_members + routes % width, prepend=0),
+        "routes": np.diff(routes[run_starts(routes)], prepend=0),
     }
     return pa.record_batch({"bucket": [group]} | {name: [pack(arrays[name])] for name in arrays})
 
 
+def _dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and the place of each value among them."""
+    encoded = pa.array(values).dictionary_encode()
+    distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, ranks.astype(np.uint32)[encoded.indices.to_numpy()]
+
+
+def _divide(values: np.ndarray, divisor: int) -> tuple[np.ndarray, np.ndarray]:
+    # NumPy has a fast way to divide by one number, which its ``divmod`` and ``%`` do not take.
+    quotients = values // divisor
+    return quotients, values - quotients * divisor
+
+
 def _member_ids(group: int, n_members: int, numbering: Numbering) -> np.ndarray:
     return np.arange(n_members) * numbering.n_groups + group
 
 
 def _messages(row: dict, classes: np.ndarray, numbering: Numbering) -> pa.RecordBatch:
     """Tell each group the classes of those members that it has as neighbours."""
-    receivers, members = np.divmod(np.cumsum(unpack(row["routes"])), len(classes))
-    senders = np.full(len(members), row["bucket"], np.int32)
-    return numbering.class_post.send(receivers, senders, classes[members])
+    receivers, members = _divide(np.cumsum(unpack(row["routes"])), len(classes))
+    starts, sent = np.flatnonzero(run_starts(receivers)), classes[members]
+    runs = [sent[a:b].tobytes() for a, b in pairwise([*starts.tolist(), len(sent)])]
+    senders = np.full(len(runs), row["bucket"], np.int64)
+    return numbering.class_post.send(receivers[starts], senders, np.array(runs, object))
 
 
-def _open(row: dict, inbox: pa.Table, numbering: Numbering) -> Group:
+def _open(row: dict, inbox: pa.Table, numbering: Numbering, kind: np.dtype) -> Group:
     senders, classes = numbering.class_post.open(inbox)
-    own = classes[senders == row["bucket"]]
-    around = classes[np.argsort(senders, kind="stable")][unpack(row["slots"])]
+    own = _joined(classes[senders == row["bucket"]], kind).astype(np.int64)
+    around = _joined(classes[np.argsort(senders)], kind)[unpack(row["slots"])]
     arrays = (unpack(row[name]) for name in ("loops", "lengths", "counts"))
     return Group(_member_ids(row["bucket"], len(own), numbering), own, *arrays, around)
+
+
+def _joined(runs: np.ndarray, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(runs), kind)

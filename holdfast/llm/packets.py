@@ -7,6 +7,7 @@ merged with others and split again on its way. The number of packets thus follow
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -39,9 +40,23 @@ def _unpack_gaps(data: bytes) -> np.ndarray:
     return np.cumsum(folded >> 1 ^ -(folded & 1))
 
 
+def _pack_strings(strings: np.ndarray) -> bytes:
+    lengths = np.array([len(strings), *map(len, strings)], np.uint32)
+    return lengths.tobytes() + zstandard.compress(b"".join(strings), 1)
+
+
+def _unpack_strings(data: bytes) -> np.ndarray:
+    lengths = np.frombuffer(data, np.uint32, np.frombuffer(data, np.uint32, 1)[0], 4).tolist()
+    joined = zstandard.decompress(data[4 + 4 * len(lengths) :])
+    return np.array([joined[a:b] for a, b in pairwise(accumulate(lengths, initial=0))], object)
+
+
 # For 64-bit integers that are not negative: small ones, and ones that mostly rise by little.
 SMALL = Codec(pack, unpack)
 RISING = Codec(_pack_gaps, _unpack_gaps)
+# For 64-bit integers that are too few to be worth compressing, and for an array of ``bytes``.
+FEW = Codec(lambda values: values.tobytes(), lambda data: np.frombuffer(data, np.int64))
+STRINGS = Codec(_pack_strings, _unpack_strings)
 
 
 def steps_of(kind: type) -> Codec:

@@ -168,3 +168,27 @@ def test_a_model_of_nothing_knows_nothing(spark):
     (row,) = score_texts(documents(spark, [(1, "a b")]), model).collect()
     assert (row.n_tokens, row.n_known, row.unigram_score) == (3, 0, pytest.approx(0))
     assert math.isfinite(row.score)
+
+
+@pytest.mark.parametrize("kind", [np.uint8, np.uint16])
+def test_a_group_sends_each_other_one_record_however_many_words_they_share(kind):
+    numbering = neighbours.Numbering(n_groups=3, n_hot=1, n_ids=600)
+    path = np.append(np.random.default_rng(0).permutation(np.tile(np.arange(3, 600), 5)), 0)
+    pairs, class_of = neighbours.pack_pairs(path, numbering), np.arange(600).astype(kind)
+    class_of[:3] = neighbours.BOUNDARY
+
+    def inbox(sent, group):
+        return sent.filter(sent["bucket"].to_numpy() == group)
+
+    totals = [
+        neighbours._total_cells(inbox(pairs, group).to_batches(), numbering.pair_post)
+        for group in range(3)
+    ]
+    rows = [neighbours._group_row(*total, numbering).to_pylist()[0] for total in totals]
+    messages = pa.Table.from_batches(
+        neighbours._messages(row, class_of[row["bucket"] :: 3], numbering) for row in rows
+    )
+    assert len(numbering.class_post.open(messages)[0]) == 3 * 3
+    for row, (group, cells, _) in zip(rows, totals, strict=True):
+        opened = neighbours._open(row, inbox(messages, group), numbering, kind)
+        assert opened.around.tolist() == class_of[cells % 600].tolist()
