@@ -1,7 +1,9 @@
 """A Spark session with the settings that the jobs work best under."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -21,6 +23,15 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark sizes tasks by compressed bytes. Rows of ids, dates and categories are some thirty times
+# larger in a sort or a hash table, so its defaults put millions of them into one task.
+TASK_BYTES = 8 << 20
+_TASK_LIMITS = {
+    "spark.sql.files.maxPartitionBytes": TASK_BYTES,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES,
+    "spark.sql.autoBroadcastJoinThreshold": 1 << 20,
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,3 +42,26 @@ def build_session(
     """
     builder = SparkSession.builder.appName("holdfast").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def with_small_tasks(spark: SparkSession, n_tasks: int) -> SparkSession:
+    """A session like ``spark``, in which a job gets more tasks as it grows and not larger ones.
+
+    It shuffles into at least ``n_tasks`` partitions, and keeps limits that are lower already.
+    ``spark`` is left as it is. The two share their cache, but not their temporary views.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Some settings belong to the whole application, and no session may set them.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    for name, limit in _TASK_LIMITS.items():
+        session.conf.set(name, min(_as_bytes(spark.conf.get(name)), limit))
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    session.conf.set("spark.sql.shuffle.partitions", max(n_partitions, n_tasks))
+    return session
+
+
+def _as_bytes(size: str) -> int:
+    number = size.strip().lower().removesuffix("b")
+    return int(number.rstrip("kmgtp")) * 1024 ** ("kmgtp".find(number[-1]) + 1)

@@ -1,7 +1,10 @@
 """The tables of a retention data folder, each stored as ``<name>.parquet``."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.session import TASK_BYTES, with_small_tasks
 from holdfast.sources import files
 from holdfast.sources.formats import format_options, read_files
 
@@ -64,15 +67,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
     Ask for ``spread`` ahead of work that is heavy per row. A table in a few small files, which
     would occupy only a few cores, is then dealt out to all; a large table is left as it lies.
+
+    A table that is too large for one task, and all that is derived from it, belongs to a session
+    ``with_small_tasks``. Use the table's own ``sparkSession`` for temporary views of it.
     """
     path = table_path(data_dir, name)
+    n_bytes = files.size(spark, path) if files.exists(spark, path) else 0
+    if n_bytes > TASK_BYTES:
+        spark = with_small_tasks(spark, math.ceil(n_bytes / TASK_BYTES))
     table = read_files(spark, path, SCHEMAS[name], "parquet")
     cores = spark.sparkContext.defaultParallelism
-    if (
-        spread
-        and len(table.inputFiles()) < cores
-        and files.size(spark, path) < cores * _SPREAD_BELOW_BYTES_PER_CORE
-    ):
+    is_small = n_bytes < cores * _SPREAD_BELOW_BYTES_PER_CORE
+    if spread and is_small and len(table.inputFiles()) < cores:
         return table.repartition(cores)
     return table
 
