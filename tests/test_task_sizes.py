@@ -49,3 +49,8 @@ def test_tasks_grow_in_number_with_the_table(spark, small_data, tmp_path, monkey
 def test_labels_are_checked_without_all_cancellations_in_each_task(spark, small_data, monkeypatch):
     found = run_as_if_large(retention.label_validation, spark, small_data, monkeypatch)
     assert "SortMergeJoin LeftOuter" in plan_of(found)
+
+
+def test_outcomes_are_found_without_all_cancellations_in_each_task(spark, small_data, monkeypatch):
+    found = run_as_if_large(retention.attach_outcomes, spark, small_data, monkeypatch)
+    assert "SortMergeJoin LeftOuter" in plan_of(found)
