@@ -124,9 +124,10 @@ class NeighbourTable:
 
     Executors cache it, and rebuild what they lose from a stored copy. The words' classes live in
     ``messages``: stored packets in which each group finds those of its members and neighbours.
+    A bound on ``n_classes`` makes them smaller.
     """
 
-    def __init__(self, packets: DataFrame, numbering: Numbering, n_classes: int) -> None:
+    def __init__(self, packets: DataFrame, numbering: Numbering, n_classes: int = 1 << 31) -> None:
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _group_row(*_total_cells(batches, numbering.pair_post), numbering)
 
