@@ -3,21 +3,22 @@
 A model may only learn from what was known on its day. Corrections to a report and cancellations
 both arrive late, so the reports are first turned into one table that says from when to when each
 line was current, and since when its customer was known to have left. Every month's training rows
-are then a mere filter on that table.
+are then a mere filter on that table, so its lines are encoded and shuffled once for all months.
 """
 
 from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
+from operator import or_
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import softplus
 from holdfast.functions.periods import midnight_of, month_of
-from holdfast.jobs.datasets import encode
-from holdfast.ml.baselines import LogisticClassifier
-from holdfast.ml.features import baseline_pipeline
+from holdfast.ml.baselines import LogisticClassifier, Subset
+from holdfast.ml.features import baseline_pipeline, configured
 from holdfast.ml.model import ChurnModel
 from holdfast.operators.outcomes import HORIZON_DAYS, is_decided, with_churn_news, within_history
 from holdfast.operators.ranking import ranking_metrics
@@ -48,14 +49,14 @@ def backtest_retraining(
     if not sizes:
         return small_frame(spark, [], _RESULT)
 
-    def fit(month: date) -> ChurnModel:
-        prepared = encode(known_on(history, month), baseline_pipeline(sparse=True), F.lit(True))
-        return ChurnModel(prepared.preprocessing, LogisticClassifier().fit(prepared.rows))
+    months, models = list(sizes), {}
+    for first in range(0, len(months), _FITS_AT_ONCE):
+        models |= _fit_months(history, months[first : first + _FITS_AT_ONCE])
 
     def scores_of_model(month: date) -> DataFrame:
         is_frozen, start = month == min(sizes), F.col("month_start")
         tested = known_on(history, as_of).withColumn("month_start", month_of("report_date"))
-        scored = fit(month).score(tested.where(start.isin(list(sizes) if is_frozen else [month])))
+        scored = models[month].score(tested.where(start.isin(months if is_frozen else [month])))
         roles = F.array(F.when(start == month, "retrained"), F.lit("frozen" if is_frozen else None))
         return scored.select(
             *("month_start", F.explode(F.array_compact(roles)).alias("strategy")),
@@ -63,8 +64,7 @@ def backtest_retraining(
             *(F.col("label").alias("actual"), "logit", "score"),
         )
 
-    fits = [partial(scores_of_model, month) for month in sizes]
-    scores = checkpoint(reduce(DataFrame.union, concurrently(spark, *fits, at_once=_FITS_AT_ONCE)))
+    scores = checkpoint(reduce(DataFrame.union, map(scores_of_model, months)))
     means = scores.groupBy(_GROUP).agg(
         F.count("*").alias("n_test"),
         F.sum("actual").alias("n_churners"),
@@ -94,6 +94,29 @@ def known_on(history: DataFrame, day: date) -> DataFrame:
     return history.where(_is_known(day)).withColumn("label", _has_left(day).cast("int"))
 
 
+def _fit_months(history: DataFrame, months: Sequence[date]) -> dict[date, ChurnModel]:
+    """Each month's logistic baseline, with the scaling and the labels of its own rows.
+
+    The months share the numbering of the categories. One that a month has not seen weighs exactly
+    0 in its model, which is the same as setting no indicator.
+    """
+    scaler, encoder, assembler = baseline_pipeline(sparse=True).getStages()
+    rows = history.where(reduce(or_, map(_is_known, months)))
+    fits = [partial(scaler.fit, known_on(history, month)) for month in months]
+    categories, *scalers = concurrently(history.sparkSession, partial(encoder.fit, rows), *fits)
+    subsets = [
+        Subset(_is_known(month), _has_left(month), *map(own.getOrDefault, ("means", "deviations")))
+        for month, own in zip(months, scalers, strict=True)
+    ]
+    unscaled = configured(assembler, inputCols=[*scaler.getInputCols(), encoder.getOutputCol()])
+    encoded = unscaled.transform(categories.transform(rows))
+    classifiers = LogisticClassifier().fit_subsets(encoded, subsets)
+    return {
+        month: ChurnModel(PipelineModel([own, categories, assembler]), classifier)
+        for month, own, classifier in zip(months, scalers, classifiers, strict=True)
+    }
+
+
 def _is_before(moment: str, day: date) -> Column:
     return F.col(moment) < midnight_of(F.lit(day))
 

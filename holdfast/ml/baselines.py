@@ -1,12 +1,13 @@
 """The two models that any other must beat: the majority class and logistic regression."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import sigmoid
@@ -16,6 +17,8 @@ from holdfast.ml.params import Stage, param
 from holdfast.ml.shards import Shard, Shards
 from holdfast.ml.vectors import concat_sparse, dot
 
+MAX_SUBSETS = 31
+
 _CONVERGED_STEP = 1e-6
 _LOSS_NOISE = 1e-12
 _SOLVED_SHARE = 1e-6
@@ -42,6 +45,43 @@ class MajorityModel(Stage, Model):
         return dataset.withColumn("score", F.lit(float(self.getOrDefault(self.majority))))
 
 
+class Subset(NamedTuple):
+    """The rows that one of several models learns from, and how it sees them.
+
+    Attributes:
+        rows: Whether a row belongs to it.
+        is_positive: Whether the row has the label 1 in it.
+        means: What is subtracted from each of the first inputs, which every row must have.
+        deviations: What those are then divided by.
+    """
+
+    rows: Column
+    is_positive: Column
+    means: Sequence[float] = ()
+    deviations: Sequence[float] = ()
+
+
+class _Trial(NamedTuple):
+    """Weights to be judged on a subset. Two bits of a row's marks say if it is in, and positive."""
+
+    subset: int
+    means: np.ndarray
+    deviations: np.ndarray
+    weights: np.ndarray
+
+    def rows_and_labels(self, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        own = marks >> 2 * self.subset
+        rows = np.flatnonzero(own & 1 == 1)
+        return rows, (own[rows] >> 1 & 1).astype(float)
+
+    def view(self, shard: Shard) -> Shard:
+        rows, labels = self.rows_and_labels(shard.marks)
+        x = shard.features.take(rows, axis=0)
+        at = np.flatnonzero(x.columns < len(self.means))
+        x.values[at] = (x.values[at] - self.means[x.columns[at]]) / self.deviations[x.columns[at]]
+        return Shard(shard.index, x, labels, shard.held_out[rows])
+
+
 class LogisticClassifier(Estimator):
     """Minimizes the summed logistic loss plus the squared coefficients divided by ``2 * c``.
 
@@ -64,43 +104,48 @@ class LogisticClassifier(Estimator):
         self.key = key
 
     def _fit(self, dataset: DataFrame) -> "LogisticModel":
+        return self.fit_subsets(dataset, [Subset(F.lit(True), F.col("label") == 1)])[0]
+
+    def fit_subsets(self, dataset: DataFrame, subsets: Sequence[Subset]) -> list["LogisticModel"]:
+        """The model that each subset gives alone. All share one shuffle, and their passes."""
+        if not 0 < len(subsets) <= MAX_SUBSETS:
+            raise ValueError(f"1 to {MAX_SUBSETS} models can be fitted at once, not {len(subsets)}")
+        bits = [bit for subset in subsets for bit in (subset.rows, subset.is_positive)]
+        marks = sum(F.when(bit, 1 << at).otherwise(0).cast("long") for at, bit in enumerate(bits))
         # The minimum does not depend on the shards, so there may be one for every core.
         cores = dataset.sparkSession.sparkContext.defaultParallelism
-        rows = dataset.withColumn("_intercept", F.lit(1.0))
-        rows = rows.withColumn(FEATURES, concat_sparse(rows, [FEATURES, "_intercept"]))
-        with Shards(rows, self.key, min_shards=cores) as shards:
-            *coefficients, intercept = self._minimize(shards).tolist()
-        return LogisticModel(coefficients=coefficients, intercept=intercept)
-
-    def _minimize(self, shards: Shards) -> np.ndarray:
+        rows = dataset.withColumns({"_intercept": F.lit(1.0), "_marks": marks})
+        features = concat_sparse(rows, [FEATURES, "_intercept"])
+        rows = rows.withColumns({FEATURES: features, "label": F.lit(0)})
+        with Shards(rows, self.key, min_shards=cores, marks=F.col("_marks")) as shards:
+            minima = self._minimize(shards, subsets).tolist()
+        return [LogisticModel(coefficients=own[:-1], intercept=own[-1]) for own in minima]
+
+    def _minimize(self, shards: Shards, subsets: Sequence[Subset]) -> np.ndarray:
         n = shards.width
         penalty = np.append(np.full(n - 1, 1 / self.c), 0.0)
         block = np.arange(n)
         if n > _FREQUENT_INPUTS:
             block = np.argsort(-shards.total(_squares), kind="stable")[:_FREQUENT_INPUTS]
+        derivatives = _dense_derivatives if len(block) == n else _sparse_derivatives
 
-        def curvature_times(direction: np.ndarray) -> np.ndarray:
-            # If the block is the whole Hessian, the same product needs no pass.
-            if len(block) == n:
-                return hessian.reshape(n, n) @ direction + penalty * direction
-            product = partial(_hessian_times, weights=weights, direction=direction)
-            return shards.total(product) + penalty * direction
-
-        weights, step, lowest = np.zeros(n), np.zeros(n), math.inf
+        unsettled = {k: np.array([own.means, own.deviations]) for k, own in enumerate(subsets)}
+        (weights, steps), lowest = np.zeros((2, len(subsets), n)), [math.inf] * len(subsets)
         for _ in range(self.max_iterations):
-            trial = weights - step
-            sums = shards.total(partial(_derivatives, weights=trial, block=block))
-            loss, gradient, diagonal, hessian = np.split(sums, np.cumsum([1, n, n]))
-            objective = loss[0] + penalty @ trial**2 / 2
-            if objective > lowest * (1 + _LOSS_NOISE):
-                step /= 2
-                continue
-            weights, lowest = trial, objective
-            precondition = _preconditioner(block, hessian, diagonal, penalty)
-            step = _conjugate_gradients(curvature_times, precondition, gradient + penalty * weights)
-            if np.abs(step).max() < _CONVERGED_STEP:
+            trials = [_Trial(k, *scale, weights[k] - steps[k]) for k, scale in unsettled.items()]
+            totals = shards.total(partial(derivatives, trials=trials, block=block))
+            for trial, sums in zip(trials, totals.reshape(len(trials), -1), strict=True):
+                k, objective = trial.subset, sums[0] + penalty @ trial.weights**2 / 2
+                if objective > lowest[k] * (1 + _LOSS_NOISE):
+                    steps[k] /= 2
+                    continue
+                weights[k], lowest[k] = trial.weights, objective
+                steps[k] = _newton_step(shards, trial, sums[1:], block, penalty)
+                if np.abs(steps[k]).max() < _CONVERGED_STEP:
+                    del unsettled[k]
+            if not unsettled:
                 break
-        return weights - step
+        return weights - steps
 
 
 class LogisticModel(Stage, Model):
@@ -115,6 +160,26 @@ class LogisticModel(Stage, Model):
         return dataset.withColumn("logit", logit).withColumn("score", sigmoid(F.col("logit")))
 
 
+def _newton_step(
+    shards: Shards, trial: _Trial, sums: np.ndarray, block: np.ndarray, penalty: np.ndarray
+) -> np.ndarray:
+    n = shards.width
+    gradient, diagonal, hessian = np.split(sums, [n, 2 * n])
+
+    def curvature_times(direction: np.ndarray) -> np.ndarray:
+        # If the block is the whole Hessian, the same product needs no pass.
+        if len(block) == n:
+            return hessian.reshape(n, n) @ direction + penalty * direction
+        product = partial(_hessian_times, trial=trial, direction=direction)
+        return shards.total(product) + penalty * direction
+
+    precondition = _preconditioner(block, hessian, diagonal, penalty)
+    goal = gradient + penalty * trial.weights
+    step = _conjugate_gradients(curvature_times, precondition, goal)
+    # An input that only other subsets have keeps a weight of exactly 0.
+    return np.where((diagonal == 0) & (goal == 0), 0, step)
+
+
 def _preconditioner(
     block: np.ndarray, hessian: np.ndarray, diagonal: np.ndarray, penalty: np.ndarray
 ) -> LinearMap:
@@ -153,9 +218,36 @@ def _variance(logit: np.ndarray) -> np.ndarray:
     return probability(logit) * probability(-logit)
 
 
-def _hessian_times(shard: Shard, weights: np.ndarray, direction: np.ndarray) -> np.ndarray:
-    x = shard.features
-    return x.column_sums(_variance(x.times(weights)) * x.times(direction))
+def _hessian_times(shard: Shard, trial: _Trial, direction: np.ndarray) -> np.ndarray:
+    x = trial.view(shard).features
+    return x.column_sums(_variance(x.times(trial.weights)) * x.times(direction))
+
+
+def _dense_derivatives(shard: Shard, trials: Sequence[_Trial], block: np.ndarray) -> np.ndarray:
+    """Each trial's ``_derivatives`` if ``block`` is all inputs. Rows get their zeros only once."""
+    n, n_trials = len(block), len(trials)
+    losses, gradients = np.zeros(n_trials), np.zeros((n_trials, n))
+    hessians = np.zeros((n_trials, n, n))
+    for start in range(0, len(shard.marks), _ROWS_PER_PART):
+        stop = start + _ROWS_PER_PART
+        part = np.ascontiguousarray(shard.features.dense(start, stop, block))
+        for at, trial in enumerate(trials):
+            rows, labels = trial.rows_and_labels(shard.marks[start:stop])
+            x, scaled = part.take(rows, axis=0), slice(len(trial.means))
+            x[:, scaled] = (x[:, scaled] - trial.means) / trial.deviations
+            logit = x @ trial.weights
+            root_odds = np.exp(-np.abs(logit) / 2)
+            likelier = 1 / (1 + root_odds**2)
+            losses[at] += cross_entropy(logit, labels)
+            gradients[at] += (np.where(logit > 0, likelier, likelier * root_odds**2) - labels) @ x
+            x *= (likelier * root_odds)[:, None]
+            hessians[at] += x.T @ x
+    diagonals = hessians.diagonal(axis1=1, axis2=2)
+    return np.column_stack([losses, gradients, diagonals, hessians.reshape(n_trials, -1)]).ravel()
+
+
+def _sparse_derivatives(shard: Shard, trials: Sequence[_Trial], block: np.ndarray) -> np.ndarray:
+    return np.concatenate([_derivatives(own.view(shard), own.weights, block) for own in trials])
 
 
 def _derivatives(shard: Shard, weights: np.ndarray, block: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from holdfast.jobs.backtest import backtest_retraining, known_on, line_history
+from holdfast.ml import baselines, shards
 from holdfast.plans import training
 from holdfast.plans.training_sql import KNOWN_ROWS
 from holdfast.spec import TELECOM
@@ -87,3 +88,20 @@ def test_corrections_and_cancellations_count_from_when_they_arrived(spark, day,
 def test_without_churners_no_month_is_judged(spark):
     tables = table(spark, "crm_reports", [report_line(1, "a")]), table(spark, "cancellations", [])
     assert backtest_retraining(*tables, MONDAY, date(2025, 9, 1), date(2026, 1, 1)).isEmpty()
+
+
+def test_all_months_share_one_shuffle_whether_their_inputs_are_few_or_many(
+    spark, medium_data, monkeypatch
+):
+    shuffles, in_shards, months = [], shards.in_shards, (date(2025, 5, 1), date(2025, 6, 1))
+
+    def counted(*arguments):
+        shuffles.append(arguments)
+        return in_shards(*arguments)
+
+    monkeypatch.setattr(shards, "in_shards", counted)
+    few = rows(training.retraining_backtest(spark, medium_data, *months))
+    assert (len(few), len(shuffles)) == (4, 1)
+    monkeypatch.setattr(baselines, "_dense_derivatives", baselines._sparse_derivatives)
+    many = rows(training.retraining_backtest(spark, medium_data, *months))
+    assert_same_rows(many, few, tolerance=1e-7)
