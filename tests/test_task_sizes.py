@@ -3,7 +3,8 @@
 import pytest
 
 from holdfast import session
-from holdfast.plans import retention
+from holdfast.jobs import weekly
+from holdfast.plans import retention, scoring
 from holdfast.sources import tables
 from tests.support import assert_same_rows, plan_of, rows
 
@@ -54,3 +55,20 @@ def test_labels_are_checked_without_all_cancellations_in_each_task(spark, small_
 def test_outcomes_are_found_without_all_cancellations_in_each_task(spark, small_data, monkeypatch):
     found = run_as_if_large(retention.attach_outcomes, spark, small_data, monkeypatch)
     assert "SortMergeJoin LeftOuter" in plan_of(found)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        scoring.weekly_retention_cycle,
+    ],
+)
+def test_large_reports_are_sorted_in_many_tasks(spark, small_data, monkeypatch, query):
+    def counted(lines, *arguments, score=weekly.score_current_lines):
+        n_tasks.append(lines.rdd.getNumPartitions())
+        return score(lines, *arguments)
+
+    n_tasks = []
+    monkeypatch.setattr(weekly, "score_current_lines", counted)
+    run_as_if_large(query, spark, small_data, monkeypatch)
+    assert n_tasks[1] > 10 * n_tasks[0]
