@@ -62,6 +62,7 @@ def test_outcomes_are_found_without_all_cancellations_in_each_task(spark, small_
     [
         scoring.weekly_retention_cycle,
         scoring.weekly_scoring_export,
+        scoring.threshold_rollout,
     ],
 )
 def test_large_reports_are_sorted_in_many_tasks(spark, small_data, monkeypatch, query):
