@@ -63,8 +63,8 @@ class BatchSink:
         """Whether any batch has been stored."""
         return bool(self._batch_ids())
 
-    def read(self, batch_ids: range | None = None) -> DataFrame:
-        """The rows of all stored batches, or of some.
+    def read(self, batch_ids: range | None = None, spark: SparkSession | None = None) -> DataFrame:
+        """The rows of all stored batches, or of some; in the sink's own session unless given one.
 
         Readers add batches up, so one that is missing from among the others is an error.
         """
@@ -72,7 +72,7 @@ class BatchSink:
             raise FileNotFoundError(f"No batch has been written to {self._path}")
         if lost := set(range(min(stored), max(stored))) - stored:
             raise FileNotFoundError(f"{self._path} has lost batch {min(lost)}")
-        rows = self._spark.read.parquet(self._path)
+        rows = (spark or self._spark).read.parquet(self._path)
         if batch_ids is not None:
             rows = rows.where(F.col(_BATCH).between(batch_ids.start, batch_ids.stop - 1))
         return rows.drop(_BATCH)

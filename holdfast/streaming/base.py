@@ -6,6 +6,8 @@ combine the changes with a ``groupBy``. Where to go on after a stop, and which r
 before, is known to Spark's checkpoint alone.
 """
 
+import math
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from typing import ClassVar
@@ -16,9 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from holdfast.runtime import checkpoint
+from holdfast.session import with_small_tasks
 from holdfast.sources import files
 from holdfast.sources.sinks import BatchSink
 
+_ROWS_PER_TASK = 250_000
+
 
 class TableStream(ABC):
     """A stream whose tables and checkpoint lie below ``output_dir``.
@@ -72,6 +78,24 @@ class TableStream(ABC):
         self.start(stream, remember, availableNow=True).awaitTermination()
         return self.read()
 
+    def _stored(self, batch: DataFrame) -> DataFrame:
+        """A batch that can be read many times, and a large one in a session ``with_small_tasks``.
+
+        A stream keeps the number of partitions that it began with, however large a batch is.
+        """
+        batch = checkpoint(batch)
+        n_tasks = math.ceil(batch.count() / _ROWS_PER_TASK)
+        if n_tasks <= 1:
+            return batch
+        if n_tasks > batch.rdd.getNumPartitions():
+            batch = checkpoint(batch.repartition(n_tasks, *self.identity))
+        session, view = with_small_tasks(self._spark, n_tasks), f"batch_{uuid.uuid4().hex}"
+        batch.createGlobalTempView(view)
+        try:
+            return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        finally:
+            session.catalog.dropGlobalTempView(view)
+
     def _sink(self, name: str) -> BatchSink:
         self._sinks.append(BatchSink(self._spark, files.join(self._output_dir, name)))
         return self._sinks[-1]

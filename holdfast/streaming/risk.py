@@ -13,6 +13,7 @@ from holdfast.operators.outcomes import (
 )
 from holdfast.operators.records import PREDICTION_ORDER, latest
 from holdfast.runtime import checkpoint, concurrently
+from holdfast.sources.sinks import BatchSink
 from holdfast.streaming.base import TableStream
 
 _CANCELLATION = ["cancel_id", "customerid", "cancelled_on"]
@@ -72,7 +73,7 @@ class ConfirmedChurn(TableStream):
         return stream.where(F.isnotnull("customerid") & is_dated)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        batch, horizon = checkpoint(batch), self._horizon_days
+        batch, horizon = self._stored(batch), self._horizon_days
         new_days = daily_warnings(batch.select(_PREDICTION).dropna())
         day = F.coalesce("cancelled_on", day_of("scored_at"))
         named = batch.select("customerid").distinct()
@@ -83,14 +84,15 @@ class ConfirmedChurn(TableStream):
             lambda: broadcast_if_small(named) or named,
         )
 
-        def nearby(history: DataFrame, dated_by: str) -> DataFrame:
+        def nearby(sink: BatchSink, n_batches: int, dated_by: str) -> DataFrame:
+            history = sink.read(range(n_batches), batch.sparkSession)
             in_reach = history.where(F.col(dated_by).between(*reach))
             return in_reach.join(customers, "customerid", "left_semi")
 
-        all_days = merge_daily_warnings(nearby(self._warnings.read(range(batch_id + 1)), "day"))
+        all_days = merge_daily_warnings(nearby(self._warnings, batch_id + 1, "day"))
         changes = warnings_before(batch, all_days, horizon)
         if self._outcomes.is_started():
-            earlier = nearby(self._outcomes.read(range(batch_id)), "cancelled_on")
+            earlier = nearby(self._outcomes, batch_id, "cancelled_on")
             gains = warnings_before(checkpoint(earlier), new_days, horizon)
             changes = changes.unionByName(gains.where(F.col("n_predictions") > 0))
         self._outcomes.write(changes, batch_id)

@@ -14,6 +14,7 @@ from holdfast.plans import streams
 from holdfast.plans.scoring import published_model
 from holdfast.sources.sinks import BatchSink
 from holdfast.sources.tables import read_table, stream_table, table_path
+from holdfast.streaming import base
 from holdfast.streaming.monitoring import ApiHealth, PositiveRate, ServiceAlerts, wall_clock
 from holdfast.streaming.risk import ConfirmedChurn, CurrentRisk
 from holdfast.streaming.scoring import ReportScores, RequestAnswers
@@ -147,6 +148,26 @@ def test_a_crash_between_the_two_tables_of_a_batch_loses_nothing(
     assert rows(catch_up([], [warning]), "cancel_id", "n_warnings") == [(1, 1), (2, 1)]
 
 
+def test_a_large_batch_is_matched_in_more_tasks_than_the_stream_has(
+    spark, tmp_path, deliver, monkeypatch
+):
+    def counted(sink, changes, batch_id, write=BatchSink.write):
+        n_partitions.append(int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        write(sink, changes, batch_id)
+
+    n_partitions = []
+    monkeypatch.setattr(base, "_ROWS_PER_TASK", 2)
+    monkeypatch.setattr(BatchSink, "write", counted)
+    for cancel_id, ids in (1, range(19)), (2, range(19, 42)):
+        job = ConfirmedChurn(spark, str(tmp_path / "output"))
+        ends = deliver("cancellations", [cancellation(cancel_id, "a", "2025-03-31")])
+        warnings = deliver("inference_log", [prediction(n, "a", "2025-03-30", 1) for n in ids])
+        job.catch_up(job.events(ends, warnings))
+    assert n_partitions == [10, 10, 12, 12]
+    assert rows(job.read(), "cancel_id", "n_warnings") == [(1, 42), (2, 42)]
+    assert spark.catalog.listTables("global_temp", "batch_*") == []
+
+
 def test_results_and_checkpoint_that_are_out_of_step_are_refused(spark, tmp_path, deliver):
     def catch_up(folder, number):
         stream = deliver("inference_log", [prediction(number, f"c{number}", "2025-06-02")])
