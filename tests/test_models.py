@@ -129,6 +129,26 @@ def test_a_stopped_run_resumes_to_the_same_model(examples, trained, tmp_path, mo
     assert (weights_of(resumed), resumed.history) == (weights_of(trained), trained.history)
 
 
+@pytest.mark.parametrize(
+    ("val_losses", "max_epochs"), [([3, 4, 4], 100), ([3, 4, 2, 4, 4], 100), ([3, 2], 2)]
+)
+def test_no_epoch_is_trained_beyond_the_last(examples, monkeypatch, val_losses, max_epochs):
+    epochs = []
+
+    def scripted_pass(shards, task):
+        if "epoch" not in task.keywords:
+            return np.ones(4)
+        epoch, state = task.keywords["epoch"], task.keywords["vector"]
+        val_loss = [0, *val_losses][int(state[-1])]
+        epochs.extend([epoch] if epoch else [])
+        return np.concatenate([[val_loss, epoch or 0], state + bool(epoch)])
+
+    monkeypatch.setattr(Shards, "total_together", scripted_pass)
+    fitted = NetworkClassifier(replace(TINY, patience=2, max_epochs=max_epochs)).fit(examples)
+    assert fitted.history == [(epoch, epoch, loss) for epoch, loss in enumerate(val_losses, 1)]
+    assert epochs == list(range(1, len(val_losses) + 1))
+
+
 def test_training_needs_validation_rows(examples):
     with pytest.raises(ValueError, match="validation split"):
         NetworkClassifier(TINY).fit(examples.where("split = 'train'"))
