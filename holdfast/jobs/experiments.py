@@ -166,7 +166,8 @@ def score_with_trees(extract: DataFrame, settings: TreeSettings = TreeSettings()
 def compare_families(extract: DataFrame, settings: NetworkSettings = WEIGHTED_NETWORK) -> DataFrame:
     """Judge and price the production network, logistic regression and the three tree models."""
     prepared = production_splits(extract, seed=settings.seed, sparse=True)
-    encoded, trees = _encoded_once(prepared), TreeSettings(seed=settings.seed)
+    # The network and the logistic model lay out their own shards, so the rows stay where they are.
+    encoded, trees = checkpoint(prepared.rows.select(*_ENCODED)), TreeSettings(seed=settings.seed)
     network, logistic, by_trees = concurrently(
         extract.sparkSession,
         lambda: NetworkClassifier(settings).fit(encoded),
