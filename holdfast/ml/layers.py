@@ -19,6 +19,7 @@ Tensors = dict[str, np.ndarray]
 _NORM_EPSILON = 1e-5
 _NORM_MOMENTUM = 0.1
 _ROWS_PER_BLOCK = 256
+_DENSE_WIDTH = 256
 _EACH_ROW = np.s_[..., None, :]
 
 
@@ -44,13 +45,16 @@ def logits(layers: list[tuple[np.ndarray, np.ndarray]], features: Matrix) -> np.
     """The output of folded layers for each dense or sparse row.
 
     Rows go through in blocks of one shape. These fit the processor's cache, and a row's result
-    does not depend, even in the last bit, on the rows that came with it.
+    does not depend, even in the last bit, on the rows that came with it. Sparse rows are given
+    their zeros unless they are wide, since one matrix product is quicker than skipping them.
     """
-    n_rows = features.shape[0]
+    n_rows, width = features.shape
     result = np.empty(n_rows)
     for start in range(0, n_rows, _ROWS_PER_BLOCK):
         rows = np.minimum(start + np.arange(_ROWS_PER_BLOCK), n_rows - 1)
         x = features.take(rows, axis=0)
+        if width <= _DENSE_WIDTH:
+            x = as_dense(x)
         for matrix, bias in layers[:-1]:
             x = x @ matrix
             x += bias

@@ -41,6 +41,18 @@ def test_a_sparse_row_scores_as_its_dense_twin_whatever_comes_with_it(hidden):
     assert layers.logits(folded, sparse(dense[::-7])).tolist() == found[::-7].tolist()
 
 
+@pytest.mark.parametrize(("width", "unused"), [(40, "__matmul__"), (400, "spread")])
+def test_only_wide_sparse_rows_are_scored_entry_by_entry(monkeypatch, width, unused):
+    random = np.random.default_rng(1)
+    dense = random.normal(size=(300, width)) * (random.random((300, width)) < 0.05)
+    tensors = TrainingState(width, TINY).tensors
+    folded = layers.fold_normalization({name: each.astype(float) for name, each in tensors.items()})
+    monkeypatch.delattr(SparseMatrix, unused)
+    found = layers.logits(folded, sparse(dense))
+    assert found == pytest.approx(layers.logits(folded, dense), abs=1e-12)
+    assert layers.logits(folded, sparse(dense[::-7])).tolist() == found[::-7].tolist()
+
+
 def test_sparse_and_dense_features_train_the_same_network(spark, small_data, tmp_path):
     extract = read_table(spark, small_data, "subscribers")
     dense, lean = (production_splits(extract, sparse=form) for form in (False, True))
