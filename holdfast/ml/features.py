@@ -257,6 +257,11 @@ class InputTable(Stage, Transformer):
 
     inputs = param("inputs", "[feature, category, sigma] per input; no category for a number")
 
+    def slots_of(self, feature: str) -> list[int]:
+        """The inputs that a feature fills. They depend on no other."""
+        rules = enumerate(self.getOrDefault(self.inputs))
+        return [slot for slot, (name, *_) in rules if name.lower() == feature.lower()]
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         entries = [
             F.when(F.equal_null(feature, F.lit(category)), 1 / sigma).otherwise(0.0)

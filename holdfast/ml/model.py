@@ -1,6 +1,6 @@
 """A complete churn model, and the two places it can come from: a store or published tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -62,6 +62,24 @@ class ChurnModel:
         added = [name for name in ("logit", "score") if name in scored.columns]
         return scored.select(*customers.drop(*added).columns, *added)
 
+    @property
+    def can_swap(self) -> bool:
+        """Whether it is known which inputs each feature fills, as ``score_swaps`` needs."""
+        is_network = isinstance(self.classifier, NetworkModel)
+        return is_network and isinstance(self.preprocessing, InputTable)
+
+    def score_swaps(self, customers: DataFrame, donor: str, features: Sequence[str]) -> DataFrame:
+        """Add ``scores``: for each feature, the score with its value from the struct ``donor``.
+
+        It is null where that changes no input. A row and its donor are each encoded only once.
+        """
+        own = self.preprocessing.transform(customers.withColumn("_row", F.struct("*")))
+        donated = {name: F.col(donor)[name] for name in features}
+        both = self.preprocessing.transform(own.withColumns({"_own": F.col(FEATURES), **donated}))
+        swaps = list(map(self.preprocessing.slots_of, features))
+        scores = self.classifier.swapped_scores(F.col("_own"), F.col(FEATURES), swaps)
+        return both.select("_row.*", scores.alias("scores"))
+
 
 class ModelStore:
     """A folder of numbered model packages.

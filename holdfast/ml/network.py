@@ -10,14 +10,14 @@ import hashlib
 import logging
 import time
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import sigmoid
@@ -177,12 +177,37 @@ class NetworkModel(Stage, Model):
         """The validation loss of the best epoch, if the network was trained here."""
         return self.history[self.best_epoch - 1].val_loss
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def swapped_scores(self, own: Column, other: Column, swaps: Sequence[list[int]]) -> Column:
+        """For each list of slots, the score of dense inputs that take these slots from ``other``.
+
+        Gives an array, with null where the swap changes no input.
+        """
+        layers, width = self._layers(), self.width
+
+        @F.arrow_udf("array<double>")
+        def swapped_logits(own: pa.Array, other: pa.Array) -> pa.Array:
+            own, other = matrix_of(own, width), matrix_of(other, width)
+            outputs, differs = np.full((len(own), len(swaps)), np.nan), own != other
+            for number, slots in enumerate(swaps):
+                changed = np.flatnonzero(differs[:, slots].any(axis=1))
+                mixed = own[changed]
+                mixed[:, slots] = other[:, slots][changed]
+                outputs[changed, number] = logits(layers, mixed)
+            values = pa.array(outputs.ravel(), from_pandas=True)
+            return pa.ListArray.from_arrays(np.arange(len(own) + 1) * len(swaps), values)
+
+        found = swapped_logits(own, other)
+        return F.array(*[sigmoid(found[number]) for number in range(len(swaps))])
+
+    def _layers(self) -> list[tuple[np.ndarray, np.ndarray]]:
         tensors = {
             name: np.reshape(tensor["vals"], tensor["dims"])
             for name, tensor in self.getOrDefault(self.tensors).items()
         }
-        layers, width = fold_normalization(tensors), self.width
+        return fold_normalization(tensors)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        layers, width = self._layers(), self.width
 
         @F.arrow_udf("double")
         def network_logit(features: pa.Array) -> pa.Array:

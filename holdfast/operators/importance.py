@@ -10,10 +10,15 @@ from holdfast.operators.ranking import ranking_metrics
 from holdfast.runtime import checkpoint, small_frame
 
 Score = Callable[[DataFrame, Column | None], DataFrame]
+ScoreSwaps = Callable[[DataFrame, str, Sequence[str]], DataFrame]
 
 
 def permutation_importance(
-    rows: DataFrame, score: Score, features: Sequence[str], key: str
+    rows: DataFrame,
+    score: Score,
+    features: Sequence[str],
+    key: str,
+    score_swaps: ScoreSwaps | None = None,
 ) -> DataFrame:
     """Each ``feature`` with the exact ROC-AUC before and after scrambling it, and its rank.
 
@@ -26,10 +31,15 @@ def permutation_importance(
         score: Adds ``score`` to the rows that meet a condition, as ``ChurnModel.score`` does.
         features: The columns to scramble, one at a time.
         key: A column that is unique to each row.
+        score_swaps: Scores all scrambled forms of a row at once, as ``ChurnModel.score_swaps``
+            does. Without it, each form is a row of its own for ``score``.
     """
-    variants = _scores_by_variant(_with_donors(rows, features, key), score, features)
-    counts = checkpoint(variants.select("variant", "score", F.col("label").alias("actual")))
-    areas = checkpoint(ranking_metrics(counts, ["variant"]))
+    paired = _with_donors(rows, features, key)
+    if score_swaps:
+        variants = _scores_from_arrays(score_swaps(score(paired, None), "donor", features))
+    else:
+        variants = _scores_by_variant(paired, score, features)
+    areas = checkpoint(ranking_metrics(variants.withColumnRenamed("label", "actual"), ["variant"]))
     untouched = areas.where(F.col("variant") == len(features))
     names = small_frame(rows.sparkSession, enumerate(features), "variant int, feature string")
     n = untouched.agg(F.zeroifnull(F.sum(F.col("n_positive") + F.col("n_negative")))).scalar()
@@ -65,4 +75,13 @@ def _scores_by_variant(rows: DataFrame, score: Score, features: Sequence[str]) -
     )
     # Most features have few values, so the donor's is often the same and the score is known.
     rescored = score(scrambled, F.col("differs"))
-    return rescored.withColumn("score", F.coalesce("score", "own_score"))
+    known = F.coalesce("score", "own_score").alias("score")
+    return checkpoint(rescored.select("variant", known, "label"))
+
+
+def _scores_from_arrays(scored: DataFrame) -> DataFrame:
+    """The same from each row's own ``score`` and its ``scores``, which are stored as one row."""
+    stored = checkpoint(scored.select("label", "score", "scores"))
+    each = F.posexplode(F.array_append("scores", F.col("score"))).alias("variant", "swapped")
+    variants = stored.select("label", "score", each)
+    return variants.select("variant", F.coalesce("swapped", "score").alias("score"), "label")

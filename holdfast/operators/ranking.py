@@ -21,6 +21,7 @@ from holdfast.operators.classification import (
 )
 from holdfast.operators.joins import join_summary
 from holdfast.operators.ordering import running_totals
+from holdfast.operators.stretches import curve_stretches, stretch_areas
 from holdfast.runtime import checkpoint
 
 AREAS = ("roc_auc", "pr_auc")
@@ -47,10 +48,13 @@ def score_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def ranking_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Exact ``roc_auc`` and ``pr_auc`` (average precision), with the counts behind them.
 
-    ``roc_auc`` counts ties half and is null unless both classes occur.
+    ``roc_auc`` counts ties half and is null unless both classes occur. The rows are read twice, so
+    costly scores should be stored.
     """
-    totals = _accumulate(_class_counts(scored, by, F.col("score")), by)
-    return totals.groupBy(*by).agg(*_class_sizes(), F.count("*").alias("n_thresholds"), *_areas())
+    totals = _accumulate(curve_stretches(scored, by), by).withColumn("_area", stretch_areas())
+    n_steps = F.zeroifnull(F.sum(F.array_size("pos_steps"))).alias("n_thresholds")
+    areas = _scaled_areas(F.col("_area.roc"), F.col("_area.pr"))
+    return totals.groupBy(*by).agg(*_class_sizes(), n_steps, *areas)
 
 
 def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -171,8 +175,13 @@ def _curve_columns() -> list[Column]:
 
 def _areas() -> list[Column]:
     pos, neg, tp, fp = _curve_columns()
-    roc = F.try_divide(F.sum(neg * (tp - pos / 2)), F.sum(pos) * F.sum(neg))
-    precision_recall = ratio(F.sum(pos * ratio(tp, tp + fp)), F.sum(pos))
+    return _scaled_areas(neg * (tp - pos / 2), pos * ratio(tp, tp + fp))
+
+
+def _scaled_areas(roc_part: Column, pr_part: Column) -> list[Column]:
+    pos, neg, *_ = _curve_columns()
+    roc = F.try_divide(F.sum(roc_part), F.sum(pos) * F.sum(neg))
+    precision_recall = ratio(F.sum(pr_part), F.sum(pos))
     return [roc.alias("roc_auc"), F.when(F.sum(pos + neg) > 0, precision_recall).alias("pr_auc")]
 
 

@@ -80,7 +80,8 @@ def feature_importance(
     rows = with_label(valid_rows(read_table(spark, data_dir, "subscribers")))
     model = published_model(spark, data_dir, model_dir)
     needed = rows.select(TELECOM.row_key, *TELECOM.names(), "label")
-    ranked = permutation_importance(needed, model.score, TELECOM.names(), TELECOM.row_key)
+    swaps = model.score_swaps if model.can_swap else None
+    ranked = permutation_importance(needed, model.score, TELECOM.names(), TELECOM.row_key, swaps)
     watched = F.col("feature").isin(*drift.NUMERIC_FEATURES, *drift.CATEGORICAL_FEATURES)
     return ranked.withColumn("watched", watched)
 

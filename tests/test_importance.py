@@ -3,8 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.operators.cleaning import with_label
 from holdfast.operators.importance import permutation_importance
+from holdfast.operators.validation import valid_rows
+from holdfast.plans.scoring import published_model
 from holdfast.runtime import small_frame
+from holdfast.sources.tables import read_table
+from holdfast.spec import TELECOM
 from tests.support import rows
 
 FEATURES = ["used", "idle", "also_idle"]
@@ -33,3 +38,12 @@ def test_each_row_takes_the_value_half_the_table_further_on(spark, many_partitio
 def test_without_both_labels_features_are_ranked_by_name(spark, labels):
     ranked = enumerate(sorted(FEATURES), 1)
     assert importance(spark, labels) == [(name, len(labels), None, None, n) for n, name in ranked]
+
+
+def test_swapping_encoded_inputs_ranks_exactly_as_scoring_each_scrambled_row(spark, small_data):
+    model = published_model(spark, small_data, None)
+    lines = with_label(valid_rows(read_table(spark, small_data, "subscribers")))
+    arguments = lines, model.score, TELECOM.names(), TELECOM.row_key
+    assert model.can_swap
+    found = rows(permutation_importance(*arguments, model.score_swaps))
+    assert found == rows(permutation_importance(*arguments))
