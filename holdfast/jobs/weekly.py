@@ -17,6 +17,7 @@ from holdfast.operators.records import PREDICTION_ORDER, REPORT_KEY, REPORT_ORDE
 from holdfast.operators.risk import apply_flags, is_newer_than_flag, top_risk, weekly_scores
 from holdfast.operators.validation import is_valid, quarantine, with_bad_fields, with_parsed_numbers
 from holdfast.runtime import checkpoint, concurrently, small_frame
+from holdfast.session import sized_for
 from holdfast.sources import files
 from holdfast.sources.result_folder import ResultFolder
 from holdfast.sources.sinks import Snapshots, append_new
@@ -144,7 +145,7 @@ def merge_predictions(accounts: DataFrame, predictions: DataFrame, tables: Weekl
     ``accounts`` is the starting point while no copy is stored yet. A flag only ever gives way to a
     newer one, so predictions may be merged in any order and more than once.
     """
-    current, ledger = _crm_state(accounts, tables)
+    current, ledger = _crm_state(accounts, tables, predictions)
     order = [name for name in PREDICTION_ORDER if name in predictions.columns]
     named = predictions.where(F.isnotnull("customerid")).select("customerid", "churn", *order)
 
@@ -175,7 +176,7 @@ def run_cycle(
     a stop at any point the job can simply be run again. To take in lines that came after their week
     was finished, use ``export_scores`` or the ``ReportScores`` stream.
     """
-    current, ledger = _crm_state(accounts, tables)
+    current, ledger = _crm_state(accounts, tables, reports)
     in_range = F.col("report_date").between(str(first_week), str(last_week))
     pending = reports.where(in_range & ~F.col("report_date").isin(_weeks_of(ledger)))
     if not (weeks := _weeks_of(pending)):
@@ -222,10 +223,14 @@ def _weeks_of(lines: DataFrame) -> list[date]:
     return sorted(week for (week,) in lines.select("report_date").dropna().distinct().collect())
 
 
-def _crm_state(accounts: DataFrame, tables: WeeklyTables) -> tuple[DataFrame, DataFrame]:
-    """The stored accounts and ledger; at first, ``accounts`` and no finished week."""
+def _crm_state(accounts: DataFrame, tables: WeeklyTables, news: DataFrame) -> list[DataFrame]:
+    """The stored accounts and ledger; at first, ``accounts`` and no finished week.
+
+    Their tasks are sized for merging ``news`` into them, which may be the larger table by far.
+    """
     no_weeks = small_frame(accounts.sparkSession, [], _LEDGER)
-    return tables.crm.read("accounts", accounts), tables.crm.read("ledger", no_weeks)
+    state = tables.crm.read("accounts", accounts), tables.crm.read("ledger", no_weeks)
+    return [sized_for(table, news, accounts) for table in state]
 
 
 def _ledger(lines: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from contextlib import suppress
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -57,11 +57,23 @@ def with_small_tasks(spark: SparkSession, n_tasks: int) -> SparkSession:
             session.conf.set(name, value)
     for name, limit in _TASK_LIMITS.items():
         session.conf.set(name, min(_as_bytes(spark.conf.get(name)), limit))
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    session.conf.set("spark.sql.shuffle.partitions", max(n_partitions, n_tasks))
+    session.conf.set("spark.sql.shuffle.partitions", max(_shuffle_partitions(spark), n_tasks))
     return session
 
 
+def sized_for(rows: DataFrame, *tables: DataFrame) -> DataFrame:
+    """``rows`` in the session of the first of ``tables`` that shuffles into the most partitions.
+
+    A join or union runs with the settings of its left side, however small that is.
+    """
+    session = max((table.sparkSession for table in tables), key=_shuffle_partitions)
+    return session.range(0).select().to(rows.schema.toNullable()).union(rows)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _as_bytes(size: str) -> int:
     number = size.strip().lower().removesuffix("b")
     return int(number.rstrip("kmgtp")) * 1024 ** ("kmgtp".find(number[-1]) + 1)

@@ -6,6 +6,7 @@ from holdfast import session
 from holdfast.jobs import weekly
 from holdfast.plans import retention, scoring
 from holdfast.sources import tables
+from holdfast.sources.sinks import Snapshots
 from tests.support import assert_same_rows, plan_of, rows
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -74,3 +75,21 @@ def test_large_reports_are_sorted_in_many_tasks(spark, small_data, monkeypatch,
     monkeypatch.setattr(weekly, "score_current_lines", counted)
     run_as_if_large(query, spark, small_data, monkeypatch)
     assert n_tasks[1] > 10 * n_tasks[0]
+
+
+@pytest.mark.parametrize(
+    ("query", "name"),
+    [(scoring.weekly_retention_cycle, "crm_reports"), (scoring.merge_risk_flags, "inference_log")],
+)
+def test_accounts_are_updated_in_tasks_sized_for_the_larger_table(
+    spark, small_data, monkeypatch, query, name
+):
+    def counted(snapshots, write=Snapshots.write, **state):
+        n_tasks[:] = [table.sparkSession.conf.get(PARTITIONS) for table in state.values()]
+        write(snapshots, **state)
+
+    n_tasks = []
+    monkeypatch.setattr(Snapshots, "write", counted)
+    run_as_if_large(query, spark, small_data, monkeypatch)
+    larger = tables.read_table(spark, small_data, name)
+    assert n_tasks == [larger.sparkSession.conf.get(PARTITIONS)] * 2
