@@ -15,7 +15,7 @@ from holdfast.operators.risk import RULE_WEIGHTS, with_rule_score
 from holdfast.operators.validation import valid_rows
 from holdfast.plans import DEFAULT_AS_OF
 from holdfast.runtime import scratch_folder
-from holdfast.sources.tables import has_table, read_table
+from holdfast.sources.tables import has_table, read_for_sorting, read_table
 from holdfast.spec import TELECOM
 
 
@@ -132,7 +132,7 @@ def weekly_scoring_export(
     Runs are stamped ``scored_at``, or else each with the midnight of its report.
     """
     tables = weekly.WeeklyTables(spark, output_dir or scratch_folder(spark, "weekly"))
-    reports = read_table(spark, data_dir, "crm_reports")
+    reports = read_for_sorting(spark, data_dir, "crm_reports")
     model = published_model(spark, data_dir, model_dir)
     weekly.export_scores(reports, model, tables, threshold, scored_at and _timestamp(scored_at))
     return tables.audit_log.read()
@@ -190,7 +190,7 @@ def weekly_retention_cycle(
 ) -> DataFrame:
     """Take every unfinished week from report to CRM flags, and account for each of its lines."""
     return weekly.run_cycle(
-        read_table(spark, data_dir, "crm_reports"),
+        read_for_sorting(spark, data_dir, "crm_reports"),
         read_table(spark, data_dir, "crm_accounts"),
         published_model(spark, data_dir, model_dir),
         weekly.WeeklyTables(spark, output_dir or scratch_folder(spark, "weekly")),

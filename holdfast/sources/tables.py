@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.session import TASK_BYTES, with_small_tasks
 from holdfast.sources import files
@@ -50,6 +51,7 @@ SCHEMAS = {
 }
 
 _SPREAD_BELOW_BYTES_PER_CORE = 4 << 20
+_TASK_ROWS = 1 << 19
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -83,6 +85,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return table
 
 
+def read_for_sorting(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, ahead of a sort or a hash table that holds all the rows of a task.
+
+    Spark cannot split a row group, and one may have millions of rows. If that would overload a
+    task, the rows are dealt out by their first column. Counting them reads none of their values.
+    """
+    table = read_table(spark, data_dir, name)
+    if files.size(spark, table_path(data_dir, name)) <= TASK_BYTES:
+        return table
+    per_task = table.groupBy(F.spark_partition_id()).count()
+    n_rows, most = per_task.agg(F.sum("count"), F.zeroifnull(F.max("count"))).first()
+    if most <= 2 * _TASK_ROWS:
+        return table
+    n_tasks = math.ceil(n_rows / _TASK_ROWS)
+    table = read_table(with_small_tasks(spark, n_tasks), data_dir, name)
+    return table.repartition(n_tasks, table.columns[0])
+
+
 def stream_table(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,7 @@
 """Larger tables get more tasks, not larger ones, and the same results."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast import session
 from holdfast.jobs import weekly
@@ -93,3 +94,28 @@ def test_accounts_are_updated_in_tasks_sized_for_the_larger_table(
     run_as_if_large(query, spark, small_data, monkeypatch)
     larger = tables.read_table(spark, small_data, name)
     assert n_tasks == [larger.sparkSession.conf.get(PARTITIONS)] * 2
+
+
+def run_with_large_row_groups(query, spark, data_dir, monkeypatch):
+    expected = rows(query(spark, data_dir))
+    monkeypatch.setattr(tables, "TASK_BYTES", 10_000)
+    monkeypatch.setattr(tables, "_TASK_ROWS", 300)
+    found = query(spark, data_dir)
+    assert expected
+    assert_same_rows(rows(found), expected)
+
+
+def watch_task_rows(monkeypatch, module, name):
+    def counted(lines, *arguments, step=getattr(module, name)):
+        most.append(max(rows(lines.groupBy(F.spark_partition_id()).count(), "count"))[0])
+        return step(lines, *arguments)
+
+    most = []
+    monkeypatch.setattr(module, name, counted)
+    return most
+
+
+def test_a_large_row_group_is_dealt_out_before_an_export(spark, small_data, monkeypatch):
+    most = watch_task_rows(monkeypatch, weekly, "score_current_lines")
+    run_with_large_row_groups(scoring.weekly_scoring_export, spark, small_data, monkeypatch)
+    assert most[0] > 600 > most[1]
