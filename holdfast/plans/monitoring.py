@@ -14,7 +14,7 @@ from holdfast.operators.outcomes import weekly_outcomes
 from holdfast.plans import DEFAULT_AS_OF
 from holdfast.plans.scoring import published_model
 from holdfast.runtime import scratch_folder
-from holdfast.sources.tables import read_table
+from holdfast.sources.tables import read_for_sorting, read_table
 from holdfast.spec import TELECOM
 
 
@@ -78,7 +78,7 @@ def missed_churner_profile(
 ) -> DataFrame:
     """The customer groups in which each model version misses those who really leave."""
     outcomes = weekly_outcomes(*_history(spark, data_dir), as_of, "model_version")
-    reports = read_table(spark, data_dir, "crm_reports")
+    reports = read_for_sorting(spark, data_dir, "crm_reports")
     return segments.missed_churners(
         outcomes, reports, drift.CATEGORICAL_FEATURES, ["model_version"]
     )
@@ -89,7 +89,7 @@ def rollback_comparison(
 ) -> DataFrame:
     """Each retired version against the published model, on the same customers and outcomes."""
     outcomes = weekly_outcomes(*_history(spark, data_dir), as_of, "model_version")
-    reports = read_table(spark, data_dir, "crm_reports")
+    reports = read_for_sorting(spark, data_dir, "crm_reports")
     model = published_model(spark, data_dir, model_dir)
     rescored = score_current_lines(reports, model).where("fit")
     return with_costs(with_rates(segments.compare_with_logged(outcomes, rescored))).select(

@@ -10,7 +10,7 @@ from holdfast.operators import campaigns, kpis, label_checks, outcomes, risk, se
 from holdfast.operators.records import REPORT_KEY
 from holdfast.plans import DEFAULT_AS_OF
 from holdfast.runtime import scratch_folder
-from holdfast.sources.tables import read_table
+from holdfast.sources.tables import read_for_sorting, read_table
 
 
 def weekly_top_risk(
@@ -46,7 +46,8 @@ def customer_risk_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers and how much monthly revenue are flagged, per week and contract type."""
     return segments.revenue_at_risk(
-        read_table(spark, data_dir, "crm_reports"), read_table(spark, data_dir, "inference_log")
+        read_for_sorting(spark, data_dir, "crm_reports"),
+        read_for_sorting(spark, data_dir, "inference_log"),
     )
 
 
@@ -55,7 +56,7 @@ def label_observations(
 ) -> DataFrame:
     """A year of weekly customer observations, labelled by a cancellation within 30 days."""
     observations = (
-        read_table(spark, data_dir, "crm_reports")
+        read_for_sorting(spark, data_dir, "crm_reports")
         .where(F.isnotnull("customerid") & outcomes.within_history("report_date", as_of))
         .select(*REPORT_KEY)
         .distinct()
@@ -66,14 +67,16 @@ def label_observations(
 
 def label_validation(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The churn labels that the CRM's own reports and cancellations cast doubt on, and why."""
-    reports, ends = (read_table(spark, data_dir, name) for name in ("crm_reports", "cancellations"))
+    reports = read_for_sorting(spark, data_dir, "crm_reports")
+    ends = read_table(spark, data_dir, "cancellations")
     return label_checks.doubtful_labels(label_observations(spark, data_dir, as_of), reports, ends)
 
 
 def offer_outcomes(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """What each retention offer cost per contract type, and how often the customer then stayed."""
     names = ("campaign_contacts", "crm_reports", "cancellations")
-    return campaigns.offer_outcomes(*[read_table(spark, data_dir, name) for name in names], as_of)
+    tables = [read_for_sorting(spark, data_dir, name) for name in names]
+    return campaigns.offer_outcomes(*tables, as_of)
 
 
 def attach_outcomes(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

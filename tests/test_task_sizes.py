@@ -119,3 +119,9 @@ def test_a_large_row_group_is_dealt_out_before_an_export(spark, small_data, monk
     most = watch_task_rows(monkeypatch, weekly, "score_current_lines")
     run_with_large_row_groups(scoring.weekly_scoring_export, spark, small_data, monkeypatch)
     assert most[0] > 600 > most[1]
+
+
+def test_a_large_row_group_is_dealt_out_before_a_rollout(spark, small_data, monkeypatch):
+    most = watch_task_rows(monkeypatch, weekly, "score_current_lines")
+    run_with_large_row_groups(scoring.threshold_rollout, spark, small_data, monkeypatch)
+    assert most[0] > 600 > most[1]
