@@ -42,13 +42,13 @@ def new_category_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's mean score, confident share and uncertain share against the first week's."""
-    log = read_table(spark, data_dir, "inference_log")
+    log = read_for_sorting(spark, data_dir, "inference_log")
     return drift.prediction_shifts(log, drift.SCORE_METRICS).drop("n")
 
 
 def positive_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's share of customers predicted to leave against the first week's."""
-    log = read_table(spark, data_dir, "inference_log")
+    log = read_for_sorting(spark, data_dir, "inference_log")
     shifts = drift.prediction_shifts(log, ["positive_rate"])
     rate = F.col("value").alias("positive_rate")
     return shifts.select("week_start", "n", rate, "baseline", "status")
@@ -56,7 +56,7 @@ def positive_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's exact test of whether scores are distributed as in the first week."""
-    return drift.score_distribution_shift(read_table(spark, data_dir, "inference_log"))
+    return drift.score_distribution_shift(read_for_sorting(spark, data_dir, "inference_log"))
 
 
 def performance_alerts(
@@ -165,7 +165,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def _history(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in ("inference_log", "cancellations")]
+    return [read_for_sorting(spark, data_dir, name) for name in ("inference_log", "cancellations")]
 
 
 def _monitored(spark: SparkSession, data_dir: str, as_of: date) -> monitoring.MonitoredData:

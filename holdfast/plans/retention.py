@@ -18,29 +18,31 @@ def weekly_top_risk(
 ) -> DataFrame:
     """Write each week's call list of the customers most likely to leave, and return the lists."""
     tables = weekly.WeeklyTables(spark, output_dir or scratch_folder(spark, "weekly"))
-    weekly.write_call_lists(read_table(spark, data_dir, "inference_log"), tables, fraction)
+    weekly.write_call_lists(read_for_sorting(spark, data_dir, "inference_log"), tables, fraction)
     return tables.call_lists.read()
 
 
 def top_risk_cutoffs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores that mark off about the riskiest 10% and 15% each week, for sizing campaigns."""
-    return risk.estimate_cutoffs(risk.weekly_scores(read_table(spark, data_dir, "inference_log")))
+    log = read_for_sorting(spark, data_dir, "inference_log")
+    return risk.estimate_cutoffs(risk.weekly_scores(log))
 
 
 def campaign_return(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Whether calling the riskiest 10% or 15% each week reaches enough churners to pay off."""
-    log, ends = (read_table(spark, data_dir, name) for name in ("inference_log", "cancellations"))
+    log = read_for_sorting(spark, data_dir, "inference_log")
+    ends = read_table(spark, data_dir, "cancellations")
     return risk.campaign_return(outcomes.weekly_outcomes(log, ends, as_of, "score"))
 
 
 def weekly_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer base's mean risk and flagged share, week over week."""
-    return risk.risk_trend(read_table(spark, data_dir, "inference_log"))
+    return risk.risk_trend(read_for_sorting(spark, data_dir, "inference_log"))
 
 
 def customer_risk_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whose risk flag was raised or cleared since the week before."""
-    return risk.flag_changes(read_table(spark, data_dir, "inference_log"))
+    return risk.flag_changes(read_for_sorting(spark, data_dir, "inference_log"))
 
 
 def segment_revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +83,8 @@ def offer_outcomes(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_
 
 def attach_outcomes(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Every logged prediction with what the customer really did, once that is known."""
-    log, ends = (read_table(spark, data_dir, name) for name in ("inference_log", "cancellations"))
+    log = read_for_sorting(spark, data_dir, "inference_log")
+    ends = read_table(spark, data_dir, "cancellations")
     return outcomes.prediction_outcomes(log, ends, as_of)
 
 

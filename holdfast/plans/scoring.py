@@ -175,7 +175,7 @@ def merge_risk_flags(
     """Update a stored copy of the accounts from the logged predictions, and return it."""
     tables = weekly.WeeklyTables(spark, output_dir or scratch_folder(spark, "weekly"))
     accounts = read_table(spark, data_dir, "crm_accounts")
-    weekly.merge_predictions(accounts, read_table(spark, data_dir, "inference_log"), tables)
+    weekly.merge_predictions(accounts, read_for_sorting(spark, data_dir, "inference_log"), tables)
     return tables.crm.read("accounts")
 
 

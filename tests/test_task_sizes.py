@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast import session
 from holdfast.jobs import weekly
+from holdfast.operators import outcomes
 from holdfast.plans import retention, scoring
 from holdfast.sources import tables
 from holdfast.sources.sinks import Snapshots
@@ -125,3 +126,9 @@ def test_a_large_row_group_is_dealt_out_before_a_rollout(spark, small_data, monk
     most = watch_task_rows(monkeypatch, weekly, "score_current_lines")
     run_with_large_row_groups(scoring.threshold_rollout, spark, small_data, monkeypatch)
     assert most[0] > 600 > most[1]
+
+
+def test_a_large_row_group_is_dealt_out_before_repeats_are_dropped(spark, small_data, monkeypatch):
+    most = watch_task_rows(monkeypatch, outcomes, "prediction_outcomes")
+    run_with_large_row_groups(retention.attach_outcomes, spark, small_data, monkeypatch)
+    assert most[0] > 600 > most[1]
