@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.ml import descent
+from holdfast.ml import descent, layers
 from holdfast.ml.descent import TrainingState, validate_and_train
 from holdfast.ml.network import PLAIN_NETWORK, WEIGHTED_NETWORK
 from holdfast.ml.shards import Shard, Shards
@@ -44,6 +44,28 @@ def test_shards_share_their_steps_and_every_row_is_in_one_batch(monkeypatch):
     assert batches == [(3, 64)] * 9 + [(1, 64), (1, 65), (1, 64), (1, 10)]
 
 
+def test_six_weighted_networks_share_their_steps_and_end_as_they_would_alone(monkeypatch):
+    shards, stacks, backpropagate = [shard(n, 192) for n in range(6)], [], descent.backpropagate
+    alone = [one_epoch([own], WEIGHTED_NETWORK)[0] for own in shards]
+
+    def counted(tensors, gradients, x, *rest):
+        stacks.append(len(x))
+        return backpropagate(tensors, gradients, x, *rest)
+
+    monkeypatch.setattr(descent, "backpropagate", counted)
+    assert one_epoch(shards, WEIGHTED_NETWORK) == alone
+    assert stacks == [6, 6] + [1] * 6
+
+
+@pytest.mark.parametrize("dropout", [1e-9, 0.3, 0.5, 1 - 1e-9])
+def test_dropout_spares_the_units_that_uniform_numbers_would(dropout):
+    randoms, twins = ([np.random.default_rng(seed) for seed in range(3)] for _ in range(2))
+    # Odd sizes leave half a word for the next draw.
+    for n in (0, 4096, 1, 0, 4096, 2, 4097, 333, 1):
+        expected = [(twin.random(n, np.float32) >= dropout).tolist() for twin in twins]
+        assert layers._spared(n, dropout, randoms).tolist() == expected
+
+
 def test_shards_beyond_the_cores_share_tasks_evenly(spark):
     n_shards = 3 * spark.sparkContext.defaultParallelism
     columns = {"features": F.array(F.lit(1.0)), "label": F.lit(0)}
